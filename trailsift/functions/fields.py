@@ -41,3 +41,8 @@ def quoted_field(line: str | Column, position: int) -> Column:
     pattern = rf"\A(?:{_CSV_FIELD},){{{position}}}({_CSV_FIELD})"
     unwrapped = F.regexp_replace(F.regexp_extract(line, pattern, 1), r'\A"|"\z', "")
     return F.when(F.regexp_like(line, F.lit(pattern)), F.replace(unwrapped, F.lit('""'), F.lit('"')))
+
+
+def computed_once(value: Column) -> Column:
+    """``value`` as a column that later filters read, where Spark would copy the expression into each of them."""
+    return F.explode(F.array(value))

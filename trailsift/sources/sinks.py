@@ -39,6 +39,12 @@ def write_once(spark: SparkSession, path: str, write: Callable[[str], object]) -
     storage.rename(spark, draft, path)
 
 
+def stored_once(spark: SparkSession, path: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The Parquet table at ``path``, computed and written first unless an earlier run finished it."""
+    write_once(spark, path, lambda draft: compute().write.parquet(draft))
+    return spark.read.parquet(path)
+
+
 def replace_partitions(rows: DataFrame, path: str, column: str, values: Iterable[object]) -> None:
     """Make ``rows`` the content of the partitions ``column=value`` of a table, and leave the others alone.
 

@@ -74,16 +74,15 @@ class JobState:
         return self._versioned(table).drop(_VERSION)
 
     def unseen(self, table: StateTable, rows: DataFrame) -> DataFrame:
-        """Those ``rows`` that are not yet in a table without a key.
+        """Those ``rows`` that, in their own columns, equal no row of a table without a key.
 
         The stored rows are first narrowed to the given ones, so a small step scans the table but doesn't
         shuffle it.
         """
         if table.name not in self._folders:
             return rows
-        stored = self.read_with_replaced(table)
-        known = stored.join(rows.select(*stored.columns), stored.columns, "left_semi")
-        return rows.join(known, stored.columns, "left_anti")
+        known = self.read_with_replaced(table).join(rows, rows.columns, "left_semi")
+        return rows.join(known, rows.columns, "left_anti")
 
     def accumulated(self, table: StateTable, deltas: DataFrame, **merge: Callable[[str], Column]) -> DataFrame:
         """``deltas``, one per key, merged with the stored rows: by sum, or as ``merge`` says for a column."""

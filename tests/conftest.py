@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from tests.awkward_tables import write_awkward_tables
+from trailsift.operators import crowds
 from trailsift.scaling import skew
 from trailsift.session import build_session
 
@@ -51,6 +52,12 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def small_crowds(monkeypatch):
+    """Treat every link with more than three entities as too popular for its pairs to be listed."""
+    monkeypatch.setattr(crowds, "CROWDED_DEGREE", 3)
+
+
 @pytest.fixture
 def as_if_huge(spark, monkeypatch):
     """Send small inputs down the paths meant for large ones: no broadcasts, and any repeated key is hot."""

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
+from itertools import count
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from trailsift.sources.tables import SCHEMAS
+from trailsift.sources.tables import SCHEMAS, local_table
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -75,3 +78,37 @@ def text_lines(folder: Path) -> list[str]:
 def query_name(value) -> str:
     """A test id for a ``(query, sql)`` parameter."""
     return getattr(value, "__name__", "sql")
+
+
+def frame(spark: SparkSession, schema: str, *rows: Sequence) -> DataFrame:
+    """Hand-written rows as a DataFrame."""
+    return local_table(spark, rows, schema)
+
+
+def link_frame(spark: SparkSession, pairs: str | Iterable[Sequence[str]]) -> DataFrame:
+    """A link table from ``(entity, link)`` pairs, or from text such as ``"A:l1 B:l1"``."""
+    rows = [pair.split(":") for pair in pairs.split()] if isinstance(pairs, str) else pairs
+    return local_table(spark, rows, "entity_id string, link_id string")
+
+
+def executed_plan(result: DataFrame) -> str:
+    """The physical plan that ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+def stop_at_call(monkeypatch, owner: object, name: str, number: int) -> None:
+    """Make the ``number``-th call of ``owner.name`` raise ``Stopped``. Earlier and later calls go through."""
+    original, calls = getattr(owner, name), count(1)
+
+    def stopping(*args, **kwargs):
+        if next(calls) == number:
+            raise Stopped
+        return original(*args, **kwargs)
+
+    monkeypatch.setattr(owner, name, stopping)

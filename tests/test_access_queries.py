@@ -1,6 +1,9 @@
+from collections import Counter
+
 import pytest
 
-from tests.support import assert_matches_sql, query_name
+from tests import brute_force
+from tests.support import assert_matches_sql, query_name, run_sql
 from trailsift.plans import access, access_sql
 
 EXACT = [
@@ -24,3 +27,18 @@ EXACT = [
 @pytest.mark.parametrize(("query", "sql"), EXACT, ids=query_name)
 def test_query_matches_sql(spark, data_dir, query, sql):
     assert_matches_sql(query(spark, data_dir), data_dir, sql)
+
+
+def test_orgs_that_swap_labels_for_ever_settle_in_one_community(spark, sample_dir):
+    links = run_sql(sample_dir, f"WITH {access_sql.ACCESS_TABLES} SELECT org_id, link_kind, link_id FROM base")
+    *_, odd, even = brute_force.label_history(brute_force.votes_between(links), 60)
+    orgs = [vertex for vertex in odd if vertex[1] == "Org"]
+    swapping = [(a[0], b[0]) for a in orgs for b in orgs if odd[a] == even[b] != odd[b] == even[a]]
+    rows = access.settled_org_communities(spark, sample_dir).collect()
+    labels = {row.org_id: (row.label_name, row.label_kind) for row in rows}
+
+    assert len(rows) == len(labels) == len(orgs)
+    assert swapping
+    assert all(labels[a] == labels[b] for a, b in swapping)
+    sizes = Counter(labels.values())
+    assert all(row.community_size == sizes[labels[row.org_id]] for row in rows)

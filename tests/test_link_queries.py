@@ -1,6 +1,8 @@
+import math
+
 import pytest
 
-from tests.support import assert_matches_sql, query_name
+from tests.support import assert_matches_sql, query_name, run_sql
 from trailsift.plans import links, links_sql, raw_links, raw_links_sql
 
 EXACT = [
@@ -35,3 +37,35 @@ EXACT = [
 @pytest.mark.parametrize(("query", "sql"), EXACT, ids=query_name)
 def test_query_matches_sql(spark, data_dir, query, sql):
     assert_matches_sql(query(spark, data_dir), data_dir, sql)
+
+
+def test_hashed_graph_gives_each_vertex_one_id_of_its_own(spark, data_dir):
+    edges = links.hashed_link_graph(spark, data_dir)
+    assert_matches_sql(edges.drop("src", "dst"), data_dir, links_sql.PERIOD_EDGES)
+    rows = edges.collect()
+    named = {(("entity", row.entity_id), row.src) for row in rows} | {(("link", row.link_id), row.dst) for row in rows}
+    assert len(named) == len({vertex for vertex, _ in named}) == len({number for _, number in named})
+
+
+def test_fanout_estimates_are_close_and_zero_is_exact(spark, data_dir):
+    exact = {link: counts for link, *counts in run_sql(data_dir, links_sql.EXACT_FANOUT)}
+    rows = links.approx_link_fanout(spark, data_dir).collect()
+    assert sorted(row.link_id for row in rows) == sorted(exact)
+    for row in rows:
+        n_days, in_baseline, in_union, _ = exact[row.link_id]
+        assert row.n_days == n_days
+        assert row.baseline_estimate == pytest.approx(in_baseline, rel=0.05)
+        assert row.union_estimate == pytest.approx(in_union, rel=0.05)
+
+
+def test_growth_screen_raises_no_false_alert_and_misses_few(spark, data_dir):
+    exact = {
+        link: (in_detection, in_union - in_baseline)
+        for link, _, in_baseline, in_union, in_detection in run_sql(data_dir, links_sql.EXACT_FANOUT)
+        if in_union - in_baseline >= 3
+    }
+    rows = links.approx_link_growth_screen(spark, data_dir).collect()
+    assert len(exact) - len(rows) <= math.ceil(0.02 * len(exact))
+    for row in rows:
+        assert row.detection_degree == exact[row.link_id][0]
+        assert 3 <= row.new_entities <= exact[row.link_id][1]

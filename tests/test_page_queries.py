@@ -1,6 +1,9 @@
+from collections import defaultdict
+from statistics import fmean
+
 import pytest
 
-from tests.support import assert_matches_sql, query_name
+from tests.support import assert_matches_sql, assert_near_position, query_name, run_sql
 from trailsift.plans import pages, pages_sql
 
 EXACT = [
@@ -15,3 +18,30 @@ EXACT = [
 @pytest.mark.parametrize(("query", "sql"), EXACT, ids=query_name)
 def test_query_matches_sql(spark, data_dir, query, sql):
     assert_matches_sql(query(spark, data_dir), data_dir, sql)
+
+
+@pytest.mark.parametrize(("query", "sql"), EXACT[:3], ids=query_name)
+def test_hot_sessions_cut_into_slices_give_the_same(spark, awkward_dir, as_if_huge, query, sql):
+    assert_matches_sql(query(spark, awkward_dir), awkward_dir, sql)
+
+
+def test_lapse_quantiles_are_lapses_near_their_fraction(spark, data_dir):
+    lapses = defaultdict(list)
+    for *_, from_page, to_page, lapse in run_sql(data_dir, pages_sql.PAGE_TRANSITIONS):
+        lapses[from_page, to_page].append(lapse)
+    rows = pages.approx_lapse_quantiles(spark, data_dir).collect()
+    assert len(rows) == len(lapses)
+    for row in rows:
+        values = lapses[row.from_page, row.to_page]
+        assert (row.n_transitions, row.mean_lapse) == (len(values), pytest.approx(fmean(values)))
+        for quantile, fraction in ((row.p05, 0.05), (row.p50, 0.5), (row.p95, 0.95)):
+            assert_near_position(values, quantile, fraction, slack=0.01)
+
+
+def test_session_errors_cover_every_later_session_and_rival_the_mean_vector(spark, data_dir):
+    expected = {key: rest for key, *rest in run_sql(data_dir, pages_sql.PLAIN_SESSION_ERRORS)}
+    rows = pages.page_events_to_session_errors(spark, data_dir).collect()
+    assert sorted(row.session_key for row in rows) == sorted(expected)
+    for row in rows:
+        assert [row.n_transitions, row.plain_rmse] == pytest.approx(expected[row.session_key], rel=1e-6)
+    assert fmean(row.rmse for row in rows) <= 1.5 * fmean(row.plain_rmse for row in rows)

@@ -1,6 +1,8 @@
+from statistics import fmean
+
 import pytest
 
-from tests.support import assert_matches_sql, query_name
+from tests.support import assert_matches_sql, query_name, run_sql
 from trailsift.plans import sequences_sql, streams, streams_sql
 
 EXACT = [
@@ -18,3 +20,14 @@ EXACT = [
 @pytest.mark.parametrize(("query", "sql"), EXACT, ids=query_name)
 def test_query_matches_sql(spark, data_dir, query, sql):
     assert_matches_sql(query(spark, data_dir), data_dir, sql)
+
+
+def test_arriving_vectors_are_scored_before_they_are_learned_from(spark, larger_sample_dir):
+    stored = {key: rmse for key, rmse, _ in run_sql(larger_sample_dir, streams_sql.VECTOR_VERDICTS) if rmse}
+    rows = streams.stream_autoencoder_updates(spark, larger_sample_dir).collect()
+    assert sorted(row.vector_id for row in rows) == sorted(stored)
+    first, second, third = ([row for row in rows if row.batch_no == number] for number in range(3))
+
+    assert all((row.n_learned, row.rmse) == (0, pytest.approx(stored[row.vector_id])) for row in first)
+    assert {row.n_learned for row in third} == {len(first) + len(second)}
+    assert fmean(row.rmse**2 for row in third) < fmean(stored[row.vector_id] ** 2 for row in third)

@@ -1,6 +1,8 @@
+from statistics import fmean, stdev
+
 import pytest
 
-from tests.support import assert_matches_sql, query_name
+from tests.support import assert_matches_sql, assert_near_position, assert_rows, query_name, run_sql
 from trailsift.plans import vectors, vectors_sql
 
 EXACT = [
@@ -16,3 +18,52 @@ EXACT = [
 @pytest.mark.parametrize(("query", "sql"), EXACT, ids=query_name)
 def test_query_matches_sql(spark, data_dir, query, sql):
     assert_matches_sql(query(spark, data_dir), data_dir, sql)
+
+
+def test_in_bag_sample_is_as_large_as_the_test_split_and_typical(spark, larger_sample_dir):
+    errors = dict(run_sql(larger_sample_dir, vectors_sql.TRAINING_ERRORS))
+    sample = vectors.in_bag_sample_errors(spark, larger_sample_dir).collect()
+    assert len(dict(sample)) == len(sample) == len(run_sql(larger_sample_dir, vectors_sql.PLAIN_ERRORS))
+    assert_rows(sample, [(row.vector_id, errors[row.vector_id]) for row in sample])
+    standard_error = stdev(errors.values()) / len(sample) ** 0.5
+    assert abs(fmean(row.rmse for row in sample) - fmean(errors.values())) < 5 * standard_error
+
+
+def test_calibrated_cutoff_is_a_training_error_near_the_top(spark, data_dir):
+    flagged = vectors.calibrated_vector_outliers(spark, data_dir)
+    assert_matches_sql(flagged.select("vector_id", "rmse"), data_dir, vectors_sql.TEST_ERRORS)
+    rows = flagged.collect()
+    (cutoff,) = {row.cutoff for row in rows}
+    assert_near_position([rmse for _, rmse in run_sql(data_dir, vectors_sql.TRAINING_ERRORS)], cutoff, 0.99, 0.001)
+    assert all(row.is_outlier == (row.rmse > cutoff) for row in rows)
+
+
+def test_trained_autoencoder_beats_the_mean_vector_on_held_out_vectors(spark, larger_sample_dir):
+    errors = vectors.train_and_evaluate_autoencoder(spark, larger_sample_dir)
+    assert_matches_sql(errors.drop("rmse"), larger_sample_dir, vectors_sql.PLAIN_ERRORS)
+    rows = errors.collect()
+    assert fmean(row.rmse for row in rows) < 0.9 * fmean(row.plain_rmse for row in rows)
+
+
+def test_loss_history_falls_and_uses_every_vector(spark, data_dir):
+    n_train = len(run_sql(data_dir, vectors_sql.TRAINING_ERRORS))
+    rows = sorted(vectors.autoencoder_loss_history(spark, data_dir).collect())
+    assert [row[:3] for row in rows] == [(epoch, "0.01-20-256", n_train) for epoch in range(1, 21)]
+    assert 0 <= rows[-1].loss < rows[0].loss
+
+
+def test_settings_sweep_has_three_runs_that_all_learn(spark, sample_dir):
+    counts = tuple(len(run_sql(sample_dir, sql)) for sql in (vectors_sql.TRAINING_ERRORS, vectors_sql.TEST_ERRORS))
+    rows = vectors.autoencoder_settings_sweep(spark, sample_dir).collect()
+    assert sorted(row.run_tag for row in rows) == ["0.001-20-256", "0.01-10-128", "0.01-20-256"]
+    for row in rows:
+        assert (row.n_train, row.n_test) == counts
+        assert row.last_loss < row.first_loss
+        assert row.in_bag_rmse == pytest.approx(row.test_rmse, rel=0.25)
+
+
+def test_refinement_starts_from_the_loss_of_the_stored_network(spark, data_dir):
+    (train,) = (row for row in run_sql(data_dir, vectors_sql.ERRORS_BY_SPLIT) if row[0] == "train")
+    rows = vectors.refine_stored_autoencoder(spark, data_dir).collect()
+    assert [row[:2] for row in rows] == [(step, train[1]) for step in range(11)]
+    assert rows[0].loss == pytest.approx(train[-1], rel=1e-12)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 # One CSV field: wholly quoted with inner quotes doubled, or free of quotes and commas.
 # The quantifiers are possessive, so matching needs no stack however long the line is.
 _CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_PLAIN_FIELD = r'(?:"[^",]*+"|[^",]*+)'
 
 
 def is_present(column: str | Column) -> Column:
@@ -36,6 +37,12 @@ def is_well_quoted(line: str | Column) -> Column:
     return F.regexp_like(line, F.lit(rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD})*+\z"))
 
 
+def starts_plainly(line: str | Column, n_fields: int) -> Column:
+    """Whether the line is well quoted and has ``n_fields`` leading fields that ``comma_fields`` gets right."""
+    leading = ",".join([_PLAIN_FIELD] * n_fields)
+    return F.regexp_like(line, F.lit(rf"\A{leading}(?:,{_CSV_FIELD})*+\z"))
+
+
 def quoted_field(line: str | Column, position: int) -> Column:
     """The unquoted field at ``position`` of a well-quoted line, or null if the line is too short."""
     pattern = rf"\A(?:{_CSV_FIELD},){{{position}}}({_CSV_FIELD})"

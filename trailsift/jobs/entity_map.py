@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from trailsift.jobs.daily import apply_days
 from trailsift.jobs.link_tables import read_daily_links
 from trailsift.operators.links import distinct_links
-from trailsift.operators.resolution import resolve_edges, spanning_edges
-from trailsift.scaling import lookup, materialize
+from trailsift.operators.resolution import resolve_edges
+from trailsift.scaling import fits_broadcast, lookup, materialize
 from trailsift.sources.entity_maps import read_entity_map
 from trailsift.sources.state import JobState, StateTable
 from trailsift.storage import Paths
 
 ENTITY_MAP = StateTable("entity_map", "entity_id string, canonical_id string", key=("entity_id",))
-LINK_ANCHORS = StateTable("link_anchors", "entity_id string, link_id string")
+LINK_ANCHORS = StateTable("link_anchors", "link_id string, anchor string")
 SAVED_ENTRIES = StateTable("saved_entries", "entity_id string, canonical_id string")
 
 _LOAD_STEP = "saved-map"
@@ -28,36 +28,40 @@ _LOAD_STEP = "saved-map"
 def merge_links(state: JobState, pairs: DataFrame) -> dict[StateTable, DataFrame]:
     """What stored distinct ``pairs`` change in the state: new entities, new links and groups that merge.
 
-    Components are found among the new rows and the groups that they touch, each of those as a single vertex.
+    Components are found among the new rows and the groups that they touch, never over the whole map.
     """
-    anchors = state.read(LINK_ANCHORS, pairs.select("link_id").distinct())
-    members = materialize(
-        pairs.withColumn("is_anchor", F.lit(False)).unionByName(anchors.withColumn("is_anchor", F.lit(True)))
+    stored = state.read(LINK_ANCHORS, pairs.select("link_id") if fits_broadcast(pairs) else None)
+    anchor = F.coalesce("anchor", "smallest")
+    links = materialize(
+        pairs.groupBy("link_id")
+        .agg(F.min("entity_id").alias("smallest"), F.count("*").alias("degree"))
+        .join(stored, "link_id", "left")
+        .select(
+            "link_id",
+            anchor.alias("anchor"),
+            F.col("anchor").isNull().alias("is_new"),
+            ((F.col("degree") > 1) | (anchor != F.col("smallest"))).alias("is_shared"),
+        )
+        .where(F.col("is_new") | F.col("is_shared"))
     )
+    edges = lookup(pairs, links.where("is_shared"), "link_id").select("entity_id", "anchor")
+
     # A group's smallest entity only ever falls, so the current one is the least that an entity ever had.
     history = state.read_with_replaced(ENTITY_MAP)
-    entities = members.select("entity_id").distinct()
-    touched = materialize(
-        history.join(entities, "entity_id", "left_semi")
-        .unionByName(entities, allowMissingColumns=True)
-        .groupBy("entity_id")
-        .agg(F.min("canonical_id").alias("canonical_id"))
+    ends = edges.select(F.explode(F.array(*edges.columns)).alias("entity_id")).distinct()
+    current = materialize(
+        history.join(ends, "entity_id", "left_semi").groupBy("entity_id").agg(F.min("canonical_id").alias("canonical_id"))
     )
-    groups = touched.select("entity_id", F.coalesce("canonical_id", "entity_id").alias("group"))
-    group_links = lookup(members, groups, "entity_id").select(F.col("group").alias("entity_id"), "link_id")
-    merges = resolve_edges(spanning_edges(materialize(group_links))).toDF("canonical_id", "merged_id")
-    merges = merges.where(F.col("canonical_id") != F.col("merged_id"))
+    components = resolve_edges(edges.union(current).toDF("src", "dst").distinct())
+    merges = components.toDF("canonical_id", "merged_id").where(F.col("canonical_id") != F.col("merged_id"))
 
-    # Replaced rows name a former smallest entity, which stands for no group any more and so matches no merge.
-    moved = lookup(history, merges, "canonical_id").select("entity_id", "merged_id")
-    newcomers = touched.where(F.col("canonical_id").isNull()).withColumn("canonical_id", F.col("entity_id"))
+    # Only current rows name the head of a current group, so the replaced ones match no merge.
+    moved = lookup(history, merges.join(current, "canonical_id", "left_semi"), "canonical_id")
+    entities = pairs.select("entity_id").distinct()
+    newcomers = state.unseen(ENTITY_MAP, entities).withColumn("canonical_id", F.col("entity_id"))
     inserted = newcomers.join(merges, "canonical_id", "left").select("entity_id", F.coalesce("merged_id", "entity_id"))
-    new_anchors = (
-        members.groupBy("link_id")
-        .agg(F.min("entity_id").alias("entity_id"), F.bool_or("is_anchor").alias("has_anchor"))
-        .where(~F.col("has_anchor"))
-    )
-    return {ENTITY_MAP: moved.union(inserted).toDF("entity_id", "canonical_id"), LINK_ANCHORS: new_anchors}
+    changed = moved.select("entity_id", "merged_id").union(inserted).toDF("entity_id", "canonical_id")
+    return {ENTITY_MAP: changed, LINK_ANCHORS: links.where("is_new")}
 
 
 def update_entity_map(spark: SparkSession, saved_map: str, log: Paths, state_path: str) -> DataFrame:

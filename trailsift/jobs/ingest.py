@@ -16,13 +16,13 @@ from trailsift.sources.tables import SchemaError, read_checked
 from trailsift.storage import Paths
 
 
-def _route(parsed: DataFrame, output: str, table: Sequence[str], quarantine: Sequence[str]) -> None:
-    """Write the given columns of the ``ok`` lines to the table, and those of the others to the quarantine."""
+def _route(parsed: DataFrame, output: str, table: Sequence[str], quarantine: Sequence[str]) -> list[DataFrame]:
+    """Store the given columns of the ``ok`` lines as the table, and those of the others as the quarantine."""
     is_ok = F.col("status") == "ok"
-    run_together(
+    return run_together(
         parsed.sparkSession,
-        lambda: parsed.where(is_ok).select(*table).write.parquet(f"{output}/table"),
-        lambda: parsed.where(~is_ok).select(*quarantine, "status").write.parquet(f"{output}/quarantine"),
+        lambda: write_table(parsed.where(is_ok).select(*table), f"{output}/table"),
+        lambda: write_table(parsed.where(~is_ok).select(*quarantine, "status"), f"{output}/quarantine"),
     )
 
 
@@ -76,8 +76,9 @@ def ingest_quoted_link_lines(
     require_absent(spark, output)
     archived = read_checked(spark, lines, "line_id bigint, raw_line string")
     parsed = link_logs.parse_quoted_link_lines(archived, layout)
-    _route(parsed, output, table=["line_id", "link_id", "entity_id", "differs"], quarantine=archived.columns)
-    return parsed.drop("raw_line")
+    table, quarantine = _route(parsed, output, ["line_id", "link_id", "entity_id", "differs"], archived.columns)
+    loaded = table.withColumn("status", F.lit("ok"))
+    return loaded.unionByName(quarantine.drop("raw_line"), allowMissingColumns=True)
 
 
 def ingest_access_logs(spark: SparkSession, logs: Paths, output: str, strict: bool = False) -> DataFrame:

@@ -89,7 +89,7 @@ def explain_scores(spark: SparkSession, model: str, sessions: Paths, output: str
 
 
 def explain_scores_by_owner(spark: SparkSession, model: str, sessions: Paths, output: str) -> DataFrame:
-    """Store session scores and their transitions in owner order, so that one owner's rows are quick to pull."""
+    """Store session scores and their transitions, each file in owner order so that one owner is quick to pull."""
     require_absent(spark, output)
     rows = evidence.owner_evidence(read_sequences(spark, sessions), load_transitions(spark, model))
-    return write_table(rows.orderBy("owner_id", "session_key", *PAIR), output)
+    return write_table(rows.sortWithinPartitions("owner_id", "session_key"), output)

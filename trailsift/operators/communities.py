@@ -132,7 +132,7 @@ def _voting_graph(links: DataFrame, by: Sequence[str], entity_kind: str) -> _Vot
         numbered.select("entity", "id", "degree", "copies").toDF("entity_id", "link_id", "link_degree", "copies")
     )
     edges, crowds = run_together(links.sparkSession, lambda: materialize(_listed_edges(members)), lambda: find_crowds(members))
-    return _VotingGraph(vertices.drop("degree"), Ballots(edges, crowds))
+    return _VotingGraph(vertices.drop("degree"), Ballots.of(edges, crowds))
 
 
 def _listed_edges(members: DataFrame) -> DataFrame:

@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trailsift.operators.links import link_set_digest
 from trailsift.scaling import lookup, materialize
 
 CROWDED_DEGREE = 200
@@ -31,7 +32,7 @@ class Crowds:
     side_links: DataFrame
 
 
-def is_crowded():
+def is_crowded() -> Column:
     """Whether a row's ``link_degree`` is too large for its link's pairs to be listed."""
     return F.col("link_degree") > CROWDED_DEGREE
 
@@ -41,11 +42,9 @@ def find_crowds(memberships: DataFrame) -> Crowds | None:
     crowded = memberships.where(is_crowded())
     if crowded.isEmpty():
         return None
-    # A 128-bit digest of the set of links. Unlike the set itself, it has a fixed size and merges map-side.
-    digest = F.concat_ws(":", *(F.hex(F.bit_xor(F.xxhash64(F.lit(half), "link_id"))) for half in (1, 2)))
     entities = materialize(
         crowded.groupBy("entity_id").agg(
-            digest.alias("crowd"),
+            link_set_digest().alias("crowd"),
             F.max(F.struct("link_degree", "link_id"))["link_id"].alias("main_link"),
             F.count("*").alias("n_crowded_links"),
         )

@@ -51,8 +51,8 @@ def owner_evidence(
     sequences: DataFrame, model: DataFrame, floor: float = UNSEEN_PROBABILITY, separator: str = "-"
 ) -> DataFrame:
     """Each session's distinct pairs with ``n_pairs`` and ``cp``, beside its ``score`` and its ``owner_id``."""
-    counts = materialize(bigram_counts(bigrams(sequences.select("session_key", "token")), ["session_key"]))
-    scored = materialize(lookup_transitions(counts, model, floor))
+    pairs = lookup_transitions(bigrams(sequences.select("session_key", "token")), model, floor)
+    scored = materialize(bigram_counts(pairs, ["session_key", "cp", "is_seen"]))
     scores = session_likelihood(scored, F.col("n_pairs")).select("session_key", "score")
     owner = session_owner(separator=separator).alias("owner_id")
     return lookup(scored, scores, "session_key").select(owner, "session_key", *PAIR, "n_pairs", "cp", "score")

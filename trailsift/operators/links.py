@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailsift.functions.fields import is_present
@@ -89,6 +89,11 @@ def entity_degrees(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("entity_id").agg(F.count("*").alias("entity_degree"))
 
 
+def link_set_digest() -> Column:
+    """A 128-bit aggregate that identifies a set of distinct links. Unlike the set, it has a fixed size."""
+    return F.concat_ws(":", *(F.hex(F.bit_xor(F.xxhash64(F.lit(half), "link_id"))) for half in (1, 2)))
+
+
 def shared_memberships(pairs: DataFrame) -> DataFrame:
     """Of stored distinct pairs, those whose link has other entities too, stored with their ``link_degree``.
 

@@ -83,8 +83,11 @@ class Network:
         """``inputs``, followed by the outputs of all layers or the first ``n_layers``."""
         outputs = [inputs]
         for weights, biases in self.layers()[:n_layers]:
+            values = outputs[-1] @ weights
             with np.errstate(over="ignore"):
-                outputs.append(1 / (1 + np.exp(-(outputs[-1] @ weights + biases))))
+                np.exp(np.subtract(-biases, values, out=values), out=values)
+            values += 1
+            outputs.append(np.reciprocal(values, out=values))
         return outputs
 
     def encode(self, inputs: np.ndarray) -> np.ndarray:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import islice
 
 from pyspark.sql import DataFrame
@@ -28,19 +29,25 @@ PATIENCE = 40
 class Ballots:
     """Who votes for whom.
 
-    Along each stored edge, ``src`` casts ``votes`` for its label at ``dst``, or ``first_votes`` in the first
+    Along each stored edge, ``src`` casts ``votes`` for its label at vertex ``id``, or ``first_votes`` in the first
     round. In ``crowds``, every two members of a link cast one vote at each other without an edge being listed.
     """
 
     edges: DataFrame
-    crowds: Crowds | None = None
+    crowds: Crowds | None
+
+    @classmethod
+    def of(cls, edges: DataFrame, crowds: Crowds | None = None) -> Ballots:
+        """From stored distinct directed edges ``(src, dst, votes, first_votes)``."""
+        edges = edges.withColumnRenamed("dst", "id")
+        return cls(materialize(_with_crowd(edges, crowds)) if crowds else edges, crowds)
 
 
 def label_rounds(ballots: Ballots) -> Iterator[DataFrame]:
     """The stored ``(id, label)`` after the first round, the second, and so on without end."""
     own_labels = ballots.crowds and ballots.crowds.entities.select("entity_id", "entity_id").toDF("id", "label")
-    first_tally = ballots.edges.select("dst", "src", "first_votes").toDF("id", "label", "votes")
-    labels = materialize(_elect(first_tally, ballots.crowds, own_labels))
+    cast = ballots.edges.withColumns({"label": F.col("src"), "votes": F.col("first_votes")})
+    labels = materialize(_elect(cast, ballots.crowds, own_labels, is_tallied=True))
     while True:
         yield labels
         labels = materialize(next_labels(ballots, labels))
@@ -55,10 +62,10 @@ def labels_after(ballots: Ballots, n_rounds: int) -> DataFrame:
 
 def next_labels(ballots: Ballots, labels: DataFrame, keep_on_tie: bool = False) -> DataFrame:
     """The labels one round after the stored ``labels``. With ``keep_on_tie``, only an outvoted label changes."""
-    cast = lookup(ballots.edges, labels.toDF("src", "label"), "src").select(F.col("dst").alias("id"), "label", "votes")
+    cast = lookup(ballots.edges, labels.toDF("src", "label"), "src").drop("src", "first_votes")
     if keep_on_tie:
-        cast = cast.union(labels.withColumn("votes", F.lit(0.5)))
-    return _elect(cast.groupBy("id", "label").agg(F.sum("votes").alias("votes")), ballots.crowds, labels)
+        cast = cast.unionByName(_with_crowd(labels, ballots.crowds).withColumn("votes", F.lit(0.5)))
+    return _elect(cast, ballots.crowds, labels)
 
 
 def settled_labels(ballots: Ballots, patience: int = PATIENCE) -> DataFrame:
@@ -90,7 +97,8 @@ def label_propagation(graph: Graph, iterations: int = ROUNDS) -> DataFrame:
     votes = F.col("votes") if "votes" in graph.edges.columns else F.lit(1)
     edges = graph.edges.where(F.col("src") != F.col("dst")).select("src", "dst", votes.alias("votes"))
     both_ways = edges.union(edges.select("dst", "src", "votes")).groupBy("src", "dst")
-    ballots = Ballots(materialize(both_ways.agg(F.sum("votes").alias("votes"), F.sum("votes").alias("first_votes"))))
+    summed = materialize(both_ways.agg(F.sum("votes").alias("votes")))
+    ballots = Ballots.of(summed.withColumn("first_votes", F.col("votes")))
     labelled = graph.vertices.join(labels_after(ballots, iterations), "id", "left")
     return labelled.withColumn("label", F.coalesce("label", "id"))
 
@@ -101,9 +109,20 @@ def _differences(labels: DataFrame, others: DataFrame) -> DataFrame:
     return paired.where(F.col("src") != F.col("dst")).drop("id")
 
 
-def _elect(tally: DataFrame, crowds: Crowds | None, labels: DataFrame | None) -> DataFrame:
+def _with_crowd(rows: DataFrame, crowds: Crowds | None) -> DataFrame:
+    """If there are crowds, add the ``crowd`` and ``main_link`` of vertex ``id``, null for one outside them."""
+    if not crowds:
+        return rows
+    return lookup(rows, crowds.entities.select(F.col("entity_id").alias("id"), "crowd", "main_link"), "id", "left")
+
+
+def _elect(cast: DataFrame, crowds: Crowds | None, labels: DataFrame | None, is_tallied: bool = False) -> DataFrame:
+    """Each vertex's winning label. ``is_tallied`` says that ``cast`` has no label twice for a vertex."""
+    tally = (cast.where(F.col("crowd").isNull()) if crowds else cast).select("id", "label", "votes")
+    if not is_tallied:
+        tally = tally.groupBy("id", "label").agg(F.sum("votes").alias("votes"))
     if crowds:
-        tally = _add_crowd_votes(tally, crowds, labels)
+        tally = tally.union(_tally_in_crowds(cast.where(F.col("crowd").isNotNull()), crowds, labels))
     return tally.groupBy("id").agg(F.min(F.struct(-F.col("votes"), "label"))["label"].alias("label"))
 
 
@@ -112,8 +131,8 @@ def _two_leading(tally: DataFrame, group: str) -> DataFrame:
     return leading.select(group, "label", F.lit(0).alias("votes"))
 
 
-def _add_crowd_votes(tally: DataFrame, crowds: Crowds, labels: DataFrame) -> DataFrame:
-    """``tally`` with the votes cast over crowded links, for every label that can win.
+def _tally_in_crowds(cast: DataFrame, crowds: Crowds, labels: DataFrame) -> DataFrame:
+    """For the vertices in crowds: the votes ``cast`` plus those over crowded links, for every label that can win.
 
     A label that gets no listed vote can only win as the one that leads the crowd's votes, or as the runner-up
     when the leader is the vertex's own label and loses its own votes. The same holds between a crowd's side
@@ -139,11 +158,12 @@ def _add_crowd_votes(tally: DataFrame, crowds: Crowds, labels: DataFrame) -> Dat
     )
 
     voters = crowds.entities.withColumnRenamed("entity_id", "id")
-    proposals = lookup(voters, _two_leading(crowd_votes, "crowd"), "crowd").select("id", "label", "votes")
-    own_votes = voters.join(labels, "id").select("id", "label", -F.col("n_crowded_links"))
-    candidates = tally.union(proposals).union(own_votes).groupBy("id", "label").agg(F.sum("votes").alias("votes"))
-    placed = materialize(lookup(candidates, voters.drop("n_crowded_links"), "id", "left"))
-    by_crowd = lookup(placed, crowd_votes.toDF("crowd", "label", "crowd_votes"), ["crowd", "label"], "left")
-    by_link = lookup(by_crowd, main_votes, ["main_link", "label"], "left", like=placed)
+    proposals = lookup(voters, _two_leading(crowd_votes, "crowd"), "crowd")
+    own_votes = voters.join(labels, "id").withColumn("votes", -F.col("n_crowded_links"))
+    candidate = ("id", "crowd", "main_link", "label")
+    terms = reduce(DataFrame.union, (rows.select(*candidate, "votes") for rows in (cast, proposals, own_votes)))
+    candidates = materialize(terms.groupBy(*candidate).agg(F.sum("votes").alias("votes")))
+    by_crowd = lookup(candidates, crowd_votes.toDF("crowd", "label", "crowd_votes"), ["crowd", "label"], "left")
+    by_link = lookup(by_crowd, main_votes, ["main_link", "label"], "left", like=candidates)
     total = F.col("votes") + F.coalesce("crowd_votes", "main_votes", F.lit(0))
     return by_link.select("id", "label", total.alias("votes"))

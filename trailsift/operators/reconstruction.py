@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from trailsift.functions.vectors import UNUSABLE_STATUSES, vector_status
 from trailsift.operators.network import Network
-from trailsift.scaling import number_rows
+from trailsift.scaling import materialize, number_rows, spread
 
 # Vectors go through the network this many at a time, which keeps the activations in the processor's cache.
 CHUNK_ROWS = 512
@@ -82,7 +82,7 @@ def _apply(
                 results = compute(local, local.inputs(chunk["features"]))
                 yield pa.record_batch([*(chunk[field.name] for field in kept), *map(to_column, results)], schema.names)
 
-    return vectors.mapInArrow(apply_to_batches, schema)
+    return spread(vectors).mapInArrow(apply_to_batches, schema)
 
 
 def _rmse(gaps: np.ndarray) -> np.ndarray:
@@ -139,7 +139,7 @@ def draw_vectors(vectors: DataFrame, n: int, key: str = "vector_id", seed: int =
     They are those whose unique ``key`` hashes lowest. Only keys are sorted; the vectors are merely filtered.
     """
     lot = F.xxhash64(F.lit(seed), F.lit("draw"), key)
-    numbered = number_rows(vectors.select(lot.alias("lot"), key), ["lot", key], "place")
+    numbered = number_rows(materialize(vectors.select(lot.alias("lot"), key)), ["lot", key], "place")
     first_left_out = numbered.where(F.col("place") == n + 1).first()
     if first_left_out is None:
         return vectors

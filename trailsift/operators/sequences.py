@@ -18,7 +18,7 @@ from trailsift.functions.tokens import (
     geometric_mean,
     session_owner,
 )
-from trailsift.scaling import lookup, materialize, top_rows
+from trailsift.scaling import lookup, materialize, run_together, spread, top_rows
 
 PAIR = ("unigram", "next_token")
 
@@ -33,7 +33,8 @@ def bigrams(sequences: DataFrame) -> DataFrame:
     """One row per occurrence of a pair: ``pos``, ``unigram`` and ``next_token`` in place of ``token``."""
     others = [name for name in sequences.columns if name != "token"]
     return (
-        sequences.select(*others, F.posexplode(adjacent_pairs("token")).alias("pos", "pair"))
+        spread(sequences)
+        .select(*others, F.posexplode(adjacent_pairs("token")).alias("pos", "pair"))
         .select(*others, "pos", "pair.*")
         .where(F.col("unigram").isNotNull() & F.col("next_token").isNotNull())
     )
@@ -117,8 +118,11 @@ def rank_sessions(scores: DataFrame, k: int | None = None) -> DataFrame:
 
 def add_one_scores(sequences: DataFrame, training: DataFrame) -> DataFrame:
     """``session_likelihood`` with add-one smoothing over the training tokens and one unknown token."""
-    n_tokens = known_tokens(training).count() + 1
-    counts = materialize(bigram_counts(bigrams(training.select("token"))))
+    n_tokens, counts = run_together(
+        training.sparkSession,
+        lambda: known_tokens(training).count() + 1,
+        lambda: materialize(bigram_counts(bigrams(training.select("token")))),
+    )
     pairs = bigrams(sequences.select("session_key", "token")).drop("pos")
     matched = lookup(lookup(pairs, counts, PAIR, "left"), context_counts(counts), "unigram", "left", like=pairs)
     cp = (F.coalesce("n_pairs", F.lit(0)) + 1) / (F.coalesce("n_context", F.lit(0)) + n_tokens)

@@ -4,6 +4,9 @@ Candidates come from prefix filtering (Xiao, Wang, Lin and Yu, "Efficient simila
 detection", WWW 2008). With every entity's links ordered from rare to popular, two similar entities must meet
 within their first few links. A popular link comes last, so it only brings together entities that have hardly
 another, and no qualifying pair is missed.
+
+Entities with the same shared links and as many links in all are *twins*: they compare alike with everyone. The
+search runs on one of each set of twins, so a mass of identical entities costs no more than its result rows.
 """
 
 from __future__ import annotations
@@ -11,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailsift.operators.links import distinct_links, entity_degrees, shared_memberships
+from trailsift.operators.links import distinct_links, entity_degrees, link_set_digest, shared_memberships
 from trailsift.scaling import lookup, materialize, rank_within, shuffle_width
 
 
@@ -21,49 +24,75 @@ def similar_entities(links: DataFrame, threshold: float = 0.5) -> DataFrame:
         raise ValueError(f"the similarity threshold must lie in (0, 1], not {threshold}")
     pairs = materialize(distinct_links(links))
     members = shared_memberships(pairs)
-    ordered = rank_within(members, ["entity_id"], ["link_degree", "link_id"])
-    # n_left counts a link and the entity's more popular ones: the most it can share if it first meets there.
-    ordered = materialize(
-        lookup(ordered, entity_degrees(pairs), "entity_id", like=members).select(
-            "link_id", "entity_id", "entity_degree", (F.col("n_after") + 1).alias("n_left")
-        )
+    entities = materialize(
+        members.groupBy("entity_id")
+        .agg(link_set_digest().alias("digest"), F.count("*").alias("n_shared"))
+        .join(entity_degrees(pairs), "entity_id")
+        .where(_at_least(F.col("n_shared"), threshold * F.col("entity_degree")))
+        .withColumn("twins", F.concat_ws(":", "digest", F.col("entity_degree").cast("string")))
+        .drop("digest")
+    )
+    twins = entities.groupBy("twins", "entity_degree", "n_shared").agg(
+        F.min("entity_id").alias("entity_id"), F.count("*").alias("n_twins")
     )
-    candidates = materialize(_candidates(ordered, threshold))
+    # With its size in front, the greater of two sets of twins is the one that is worth spreading.
+    twins = twins.withColumn("twins", F.struct("n_twins", F.col("twins").alias("name")))
+    twin_links = materialize(lookup(members, twins, "entity_id").drop("entity_id", "n_shared", "n_twins"))
 
-    links_of_smaller = lookup(candidates, members.select("entity_id", "link_id").toDF("small", "link_id"), "small")
-    links_of_larger = members.select("entity_id", "link_id").toDF("large", "link_id")
-    similarity = F.col("shared_links") / (F.col("large_degree") + F.col("small_degree") - F.col("shared_links"))
-    return (
-        links_of_smaller.join(links_of_larger, ["large", "link_id"], "left_semi")
-        .groupBy(*candidates.columns)
-        .agg(F.count("*").alias("shared_links"))
-        .select(
-            F.least("small", "large").alias("entity_a"),
-            F.greatest("small", "large").alias("entity_b"),
-            "shared_links",
-            similarity.alias("similarity"),
-        )
-        .where(F.col("similarity") >= threshold)
+    among_twins = twins.where(F.col("n_twins") > 1).select("twins", "twins", 2 * F.col("entity_degree"), "n_shared")
+    matches = _overlaps(twin_links, threshold).union(among_twins)
+    matches = matches.select(
+        F.greatest("large", "small")["name"].alias("many"),
+        F.least("large", "small")["name"].alias("few"),
+        "shared_links",
+        (F.col("shared_links") / (F.col("degree_sum") - F.col("shared_links"))).alias("similarity"),
     )
+    return _expand(materialize(matches.where(F.col("similarity") >= threshold)), entities)
 
 
-def _candidates(ordered: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of a ``large`` entity and a ``small`` one, with no more links, that can still reach the threshold."""
+def _at_least(count: Column, bound: Column) -> Column:
+    return count >= bound * (1 - 1e-9)
 
-    def at_least(count: Column, bound: Column) -> Column:
-        return count >= bound * (1 - 1e-9)
 
-    share_of_both = threshold / (1 + threshold)
-    n_left, degree = F.col("n_left"), F.col("entity_degree")
-    large = ordered.where(at_least(n_left, threshold * degree))
-    small = ordered.where(at_least(n_left, 2 * share_of_both * degree))
-    large = large.toDF("link_id", "large", "large_degree", "large_left")
-    small = small.toDF("link_id", "small", "small_degree", "small_left")
-    needed = share_of_both * (F.col("large_degree") + F.col("small_degree"))
-    return (
-        lookup(large.repartition(shuffle_width(ordered.sparkSession), "large"), small, "link_id", like=large)
+def _overlaps(twin_links: DataFrame, threshold: float) -> DataFrame:
+    """``large``, ``small``, ``degree_sum`` and ``shared_links`` of the sets of twins that may reach ``threshold``."""
+    # n_left counts a link and the more popular ones: the most that can be shared by two that first meet there.
+    ordered = rank_within(twin_links, ["twins"], ["link_degree", "link_id"]).select(
+        "link_id", "twins", "entity_degree", (F.col("n_after") + 1).alias("n_left")
+    )
+    share_of_both, n_left, degree = threshold / (1 + threshold), F.col("n_left"), F.col("entity_degree")
+    prefixes = materialize(ordered.where(_at_least(n_left, threshold * degree)))
+    large = prefixes.toDF("link_id", "large", "large_degree", "large_left")
+    small = prefixes.where(_at_least(n_left, 2 * share_of_both * degree))
+    candidates = materialize(
+        lookup(large, small.toDF("link_id", "small", "small_degree", "small_left"), "link_id")
+        .withColumn("degree_sum", F.col("large_degree") + F.col("small_degree"))
         .where(F.struct("small_degree", "small") < F.struct("large_degree", "large"))
-        .where(at_least(F.least("large_left", "small_left"), needed))
-        .select("large", "large_degree", "small", "small_degree")
+        .where(_at_least(F.least("large_left", "small_left"), share_of_both * F.col("degree_sum")))
+        .select("large", "small", "degree_sum")
         .distinct()
     )
+    links = twin_links.select("twins", "link_id")
+    return (
+        lookup(links.toDF("small", "link_id"), candidates, "small")
+        .join(links.toDF("large", "link_id"), ["large", "link_id"], "left_semi")
+        .groupBy(*candidates.columns)
+        .agg(F.count("*").alias("shared_links"))
+    )
+
+
+def _expand(matches: DataFrame, entities: DataFrame) -> DataFrame:
+    """The pairs of entities behind matching sets of twins. They are produced spread out, and never shuffled."""
+    members = entities.select("twins", "entity_id")
+    halves = materialize(lookup(members.toDF("many", "one"), matches, "many"))
+    dealt = halves.repartition(shuffle_width(halves.sparkSession), "one")
+    return (
+        lookup(dealt, members.toDF("few", "other"), "few", like=halves)
+        .where((F.col("many") != F.col("few")) | (F.col("one") < F.col("other")))
+        .select(
+            F.least("one", "other").alias("entity_a"),
+            F.greatest("one", "other").alias("entity_b"),
+            "shared_links",
+            "similarity",
+        )
+    )

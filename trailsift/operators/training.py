@@ -67,10 +67,14 @@ class TrainingState:
 
 
 def rmsprop_update(parameters: np.ndarray, mean_square: np.ndarray, gradient: np.ndarray, rate: float) -> None:
-    """Move ``parameters`` and ``mean_square`` one step, in place."""
+    """Move ``parameters`` and ``mean_square`` one step, in place. ``gradient`` is used up."""
+    buffer = np.square(gradient)
+    buffer *= 1 - DECAY
     mean_square *= DECAY
-    mean_square += (1 - DECAY) * gradient * gradient
-    parameters -= rate * gradient / np.sqrt(mean_square + EPSILON)
+    mean_square += buffer
+    gradient /= np.sqrt(np.add(mean_square, EPSILON, out=buffer), out=buffer)
+    gradient *= rate
+    parameters -= gradient
 
 
 def train_epoch(shards: Shards, state: TrainingState, settings: Settings, seed: int = 0) -> TrainingState:

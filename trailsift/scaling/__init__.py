@@ -3,10 +3,11 @@
 from trailsift.scaling.concurrency import run_together
 from trailsift.scaling.lineage import materialize, scratch_path, scratch_scope
 from trailsift.scaling.ordering import first_per_group, number_rows, rank_within, top_rows
-from trailsift.scaling.skew import hot_key_test, lookup, shuffle_width
+from trailsift.scaling.skew import fits_broadcast, hot_key_test, lookup, shuffle_width, spread
 
 __all__ = [
     "first_per_group",
+    "fits_broadcast",
     "hot_key_test",
     "lookup",
     "materialize",
@@ -16,5 +17,6 @@ __all__ = [
     "scratch_path",
     "scratch_scope",
     "shuffle_width",
+    "spread",
     "top_rows",
 ]

@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Keeping tasks balanced, above all in joins where one key holds a large share of the rows."""
 
 from __future__ import annotations
 
@@ -12,6 +12,10 @@ HOT_KEY_ROWS = 20_000
 SAMPLE_FRACTION = 0.005
 MAX_HOT_KEYS = 4096
 
+# Spark cuts no file split below the first size; a task of heavy work pays from the second.
+MIN_SPLIT_BYTES = 4 << 20
+MIN_TASK_BYTES = 256 << 10
+
 _SALT = "_salt"
 
 
@@ -20,10 +24,23 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether ``table``, judged by the files it reads, is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return _estimated_bytes(table) <= limit
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Before work that is heavy per row, deal out an input too small for Spark to give each core a split."""
+    if rows.isStreaming:
+        return rows
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, _estimated_bytes(rows)
+    wanted = min(cores, size // MIN_TASK_BYTES)
+    return rows.repartition(wanted) if wanted > max(1, size // MIN_SPLIT_BYTES) else rows
 
 
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:

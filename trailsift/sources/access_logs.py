@@ -28,9 +28,11 @@ def read_access_lines(spark: SparkSession, paths: Paths) -> DataFrame:
 
 
 def _read_path(spark: SparkSession, path: str) -> DataFrame:
-    n_parents = storage.absolute_path(spark, path).count("/") - 1
-    below_parents = rf"\A[^/]*+(?://[^/]*+)?+(?:/[^/]++){{{n_parents}}}/(.+?)(?:/part-[^/]*+)?\z"
-    encoded = F.regexp_extract("_metadata.file_path", below_parents, 1)
+    uri, leaf = F.col("_metadata.file_path"), F.col("_metadata.file_name")
+    depth = storage.absolute_path(spark, path).count("/")
+    parents = F.when(uri.contains("://"), F.substring_index(uri, "/", depth + 2))
+    relative = F.replace(uri, F.concat(parents.otherwise(F.substring_index(uri, "/", depth)), F.lit("/")))
+    encoded = F.replace(relative, F.when(leaf.startswith("part-"), F.concat(F.lit("/"), leaf)).otherwise(""))
     # In a path, unlike in a form, a plus sign stands for itself.
     file_name = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
     lines = spark.read.text(path, recursiveFileLookup=True)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailsift import storage
-from trailsift.functions.fields import comma_fields, computed_once, is_well_quoted, quoted_field
+from trailsift.functions.fields import comma_fields, computed_once, is_well_quoted, quoted_field, starts_plainly
 from trailsift.scaling import lookup
 from trailsift.sources.malformed import handle_malformed
 from trailsift.sources.tables import SchemaError, local_table
@@ -95,13 +95,17 @@ def parse_quoted_link_lines(lines: DataFrame, layout: LinkLayout = DEFAULT_LAYOU
 
     Quotes are honoured. ``differs`` marks the lines in which ``parse_link_lines`` finds another link or entity.
     """
-    wanted = F.array(quoted_field("raw_line", layout.link), quoted_field("raw_line", layout.entity))
+    positions = (layout.link, layout.entity)
+    # Nearly all lines take the first branch, which costs one pattern match.
+    wanted = F.when(
+        starts_plainly("raw_line", max(positions) + 1), F.array(*(F.get("plain", at) for at in positions))
+    ).when(is_well_quoted("raw_line"), F.array(*(quoted_field("raw_line", at) for at in positions)))
     link, entity = F.get("wanted", 0), F.get("wanted", 1)
     is_ok = link.isNotNull() & entity.isNotNull()
     differs = (link != F.get("plain", layout.link)) | (entity != F.get("plain", layout.entity))
     return (
-        lines.withColumn("wanted", computed_once(F.when(is_well_quoted("raw_line"), wanted)))
-        .withColumn("plain", comma_fields("raw_line"))
+        lines.withColumn("plain", computed_once(comma_fields("raw_line")))
+        .withColumn("wanted", computed_once(wanted))
         .select(
             *lines.columns,
             F.when(is_ok, link).alias("link_id"),

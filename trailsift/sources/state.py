@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trailsift import storage
-from trailsift.scaling import first_per_group, lookup, run_together
+from trailsift.scaling import first_per_group, fits_broadcast, lookup, run_together
 from trailsift.sources.tables import local_table
 
 # A table that has grown to this many folders is rewritten as one by its next step.
@@ -74,14 +74,15 @@ class JobState:
         return self._versioned(table).drop(_VERSION)
 
     def unseen(self, table: StateTable, rows: DataFrame) -> DataFrame:
-        """Those ``rows`` that, in their own columns, equal no row of a table without a key.
+        """Those ``rows`` that, in their own columns, equal no row that ``table`` has had.
 
-        The stored rows are first narrowed to the given ones, so a small step scans the table but doesn't
-        shuffle it.
+        For a small step the stored rows are first narrowed to the given ones, so they need no shuffle.
         """
         if table.name not in self._folders:
             return rows
-        known = self.read_with_replaced(table).join(rows, rows.columns, "left_semi")
+        known = self.read_with_replaced(table)
+        if fits_broadcast(rows):
+            known = lookup(known, rows, rows.columns, "left_semi")
         return rows.join(known, rows.columns, "left_anti")
 
     def accumulated(self, table: StateTable, deltas: DataFrame, **merge: Callable[[str], Column]) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import io
 import math
 from collections.abc import Iterable, Sequence
@@ -75,6 +76,14 @@ def text_lines(folder: Path) -> list[str]:
     return [line for part in sorted(folder.glob("part-*")) for line in part.read_text().splitlines()]
 
 
+def write_lines(path: Path, *lines: str) -> str:
+    """Write a text file, gzipped if its name says so, and return its path."""
+    content = "".join(f"{line}\n" for line in lines).encode()
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(gzip.compress(content) if path.suffix == ".gz" else content)
+    return str(path)
+
+
 def query_name(value) -> str:
     """A test id for a ``(query, sql)`` parameter."""
     return getattr(value, "__name__", "sql")

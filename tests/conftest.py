@@ -1,6 +1,8 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -23,6 +25,7 @@ def spark(tmp_path_factory):
             # Clocks change here on 9 March 2025, which must not show in any result.
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.ui.retainedExecutions": "10",
+            "spark.driver.memory": "3g",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -52,6 +55,21 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def finished(spark, sample_dir, awkward_dir, request):
+    """The module's selected queries by ``(query, data_dir)``, run side by side since each leaves most cores idle."""
+
+    def run(query, data_dir):
+        result = query(spark, data_dir)
+        result.collect()
+        return result
+
+    tests = [item for item in request.session.items if item.module is request.module]
+    queries = dict.fromkeys(item.callspec.params["query"] for item in tests if "finished" in item.fixturenames)
+    with ThreadPoolExecutor(6) as pool:
+        return {case: pool.submit(run, *case) for case in product(queries, (sample_dir, awkward_dir))}
+
+
 @pytest.fixture
 def small_crowds(monkeypatch):
     """Treat every link with more than three entities as too popular for its pairs to be listed."""

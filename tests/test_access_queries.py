@@ -25,8 +25,8 @@ EXACT = [
 
 
 @pytest.mark.parametrize(("query", "sql"), EXACT, ids=query_name)
-def test_query_matches_sql(spark, data_dir, query, sql):
-    assert_matches_sql(query(spark, data_dir), data_dir, sql)
+def test_query_matches_sql(finished, data_dir, query, sql):
+    assert_matches_sql(finished[query, data_dir].result(), data_dir, sql)
 
 
 def test_orgs_that_swap_labels_for_ever_settle_in_one_community(spark, sample_dir):

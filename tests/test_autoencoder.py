@@ -49,7 +49,8 @@ def numeric_gradient(widths, parameters, inputs) -> np.ndarray:
 @pytest.fixture
 def vector_files(spark, tmp_path):
     rows = [(n, "test" if n % 5 == 0 else "train", vector) for n, vector in enumerate(habits(100))]
-    frame(spark, SESSION_VECTORS, *rows, (-1, "train", None), (-2, "test", [math.nan] * WIDTH)).write.parquet(f"{tmp_path}/in")
+    rows += [(-1, "train", None), (-2, "test", [math.nan] * WIDTH)]
+    frame(spark, SESSION_VECTORS, *rows).write.parquet(f"{tmp_path}/in")
     return f"{tmp_path}/in"
 
 
@@ -69,12 +70,13 @@ def test_a_network_too_large_to_broadcast_is_refused():
 
 def test_sparse_and_dense_vectors_score_alike(spark):
     cells = [[], [(0, 0.5)], [(11, 1.0), (3, 0.25), (4, 0.75)]]
-    rows = frame(spark, "vector_id bigint, cells array<struct<cell: bigint, cell_value: double>>", *enumerate(cells * 400))
+    schema = "vector_id bigint, cells array<struct<cell: bigint, cell_value: double>>"
+    rows = frame(spark, schema, *enumerate(cells * 400))
     sparse = rows.coalesce(1).select("vector_id", sparse_vector(WIDTH, F.col("cells")).alias("features"))
     dense = sparse.withColumn("features", dense_vector(F.col("features")))
     assert_rows(dense.limit(3), enumerate([dict(row).get(cell, 0.0) for cell in range(WIDTH)] for row in cells))
-    from_sparse, from_dense = (reconstruction.reconstruction_error(vectors, tiny_network()) for vectors in (sparse, dense))
-    assert_rows(from_sparse, from_dense.collect())
+    from_dense = reconstruction.reconstruction_error(dense, tiny_network()).collect()
+    assert_rows(reconstruction.reconstruction_error(sparse, tiny_network()), from_dense)
 
 
 def test_refinement_over_many_shards_follows_the_numeric_gradient(spark, monkeypatch):
@@ -138,7 +140,8 @@ def test_a_run_stores_its_losses_errors_and_summary_under_its_tag(spark, vector_
     errors = jobs.train_and_evaluate(spark, vector_files, vector_files, output, Settings.parse("0.01,3,16"), WIDTH)
     sizes = {"losses": 3, "test_errors": 20, "in_bag_errors": 20, "networks": 4}
     assert {table: spark.read.parquet(f"{output}/{table}/run_tag=0.01-3-16").count() for table in sizes} == sizes
-    assert_rows(spark.read.parquet(f"{output}/quarantine").select("vector_id", "status"), [(-1, "missing"), (-2, "bad_cell")])
+    quarantine = spark.read.parquet(f"{output}/quarantine")
+    assert_rows(quarantine.select("vector_id", "status"), [(-1, "missing"), (-2, "bad_cell")])
     summary = spark.read.parquet(f"{output}/runs").select("width", "n_train", "n_test", "test_rmse")
     assert_rows(summary, [(WIDTH, 80, 20, errors.agg(F.avg("rmse")).first()[0])])
     with pytest.raises(ValueError, match="no usable training vector"):
@@ -190,7 +193,8 @@ def test_every_session_with_a_transition_gets_a_vector_of_the_vocabulary_width(s
 
 def test_the_page_detector_goes_on_from_its_last_finished_stage(spark, awkward_dir, tmp_path, monkeypatch):
     def detect(test_start=TEST_START, output="out"):
-        return pages.detect_odd_sessions(spark, table_path(awkward_dir, "page_events"), test_start, f"{tmp_path}/{output}", QUICK)
+        events = table_path(awkward_dir, "page_events")
+        return pages.detect_odd_sessions(spark, events, test_start, f"{tmp_path}/{output}", QUICK)
 
     with pytest.raises(ValueError, match="vocabulary is empty"):
         detect(date(2020, 1, 1), "too-early")

@@ -35,9 +35,9 @@ def test_an_alert_can_improve_without_going_away(spark, two_families):
 
 def test_unknown_orgs_drop_out_or_stand_alone(spark, two_families):
     activity = link_frame(spark, "C:w Z:w Z:w")
-    known = ("C", "w", "A", "Org", True)
+    known, unknown = ("C", "w", "A", "Org", True), ("Z", "w", "Z", "Org", False)
     assert_rows(efficacy.label_activity(activity, two_families), [known])
-    assert_rows(efficacy.label_activity(activity, two_families, keep_unknown=True), [known, ("Z", "w", "Z", "Org", False)])
+    assert_rows(efficacy.label_activity(activity, two_families, keep_unknown=True), [known, unknown])
 
 
 def test_two_orgs_with_one_browser_swap_labels_until_settled(spark):
@@ -75,7 +75,8 @@ def test_no_vertex_is_outvoted_once_labels_are_settled(spark, patience):
 def test_any_graph_votes_by_edge_with_ties_to_the_smallest_label(spark):
     vertices = frame(spark, "id bigint", *((n,) for n in range(1, 8)))
     edges = [(1, 3, 1), (2, 3, 9), (4, 6, 1), (5, 6, 1), (6, 5, 1), (7, 7, 1)]
-    labelled = propagation.label_propagation(Graph(vertices, frame(spark, "src bigint, dst bigint, weight int", *edges)), 1)
+    graph = Graph(vertices, frame(spark, "src bigint, dst bigint, weight int", *edges))
+    labelled = propagation.label_propagation(graph, iterations=1)
     assert_rows(labelled, [(1, 3), (2, 3), (3, 1), (4, 6), (5, 6), (6, 5), (7, 7)])
 
 

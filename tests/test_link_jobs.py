@@ -32,7 +32,8 @@ def daily_log(spark, path, days: dict[int, str]) -> str:
 def logs(tmp_path):
     baseline = [*csv_lines("A:l1 A:l1 B:l1 A:l2 B:l2 B:l3 C:l3 D:l4"), "short", "short"]
     detection = [*csv_lines("A:l5 B:l5 C:l5 A:l6 D:l6 E:l6 A:l1 C:l1"), ""]
-    return write_lines(tmp_path / "2025-03-09.csv.gz", *baseline), write_lines(tmp_path / "2025-03-10.csv.gz", *detection)
+    days = {"2025-03-09": baseline, "2025-03-10": detection}
+    return [write_lines(tmp_path / f"{day}.csv.gz", *lines) for day, lines in days.items()]
 
 
 def test_growth_job_writes_alerts_quarantine_and_graph_size(spark, logs, tmp_path):
@@ -119,7 +120,8 @@ def test_efficacy_job_reports_counts_communities_and_ordered_alerts(spark, tmp_p
     write_lines(tmp_path / "baseline/1", "only`short")
     write_lines(tmp_path / "testing/2", *sign_ins("DEF", "i2", "b2"), *sign_ins("G", "i3", "b3"))
     uses = {"x": "AB", "y": "ABD", "z": "AG", "w": "CZ"}
-    write_lines(tmp_path / "testing/3", *(line for browser, orgs in uses.items() for line in sign_ins(orgs, "i", browser)))
+    detection = [line for browser, orgs in uses.items() for line in sign_ins(orgs, "i", browser)]
+    write_lines(tmp_path / "testing/3", *detection)
     output = tmp_path / "out"
     paths = [seed, f"{tmp_path}/baseline", f"{tmp_path}/testing"]
 

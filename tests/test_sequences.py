@@ -13,7 +13,8 @@ SEQUENCES = "session_key string, token array<string>"
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return sequences.fit_transitions(frame(spark, SEQUENCES, *(("k", list(text)) for text in ("abc", "aba", "ac", "a"))))
+    training = [("k", list(text)) for text in ("abc", "aba", "ac", "a")]
+    return sequences.fit_transitions(frame(spark, SEQUENCES, *training))
 
 
 def test_probabilities_are_shares_of_the_pairs_with_one_first_token(model):

@@ -67,7 +67,8 @@ def test_a_late_event_splits_the_transition_that_it_falls_into(spark, deliver):
 
 def test_a_score_is_revised_when_its_session_continues(spark, deliver, tmp_path):
     frame(spark, TRANSITION_MODEL, ("a", "b", "a b", 0.25), ("b", "a", "b a", 1.0)).write.parquet(f"{tmp_path}/model")
-    send = partial(deliver, partial(sessions.score_arriving_sessions, spark, f"{tmp_path}/model"), tables.DAILY_SEQUENCES)
+    job = partial(sessions.score_arriving_sessions, spark, f"{tmp_path}/model")
+    send = partial(deliver, job, tables.DAILY_SEQUENCES)
     send(("s", ["a", "b"], DETECTION_DAY), ("other", ["x", "y"], DETECTION_DAY))
     state = send(("s", ["b", "a"], DETECTION_DAY), ("short", ["a"], DETECTION_DAY))
     assert_rows(state.read(sessions.SCORES), [("s", 2, 0.5), ("other", 1, 1e-6)])
@@ -75,7 +76,8 @@ def test_a_score_is_revised_when_its_session_continues(spark, deliver, tmp_path)
 
 def test_a_link_gets_one_notice_in_the_batch_where_it_reaches_the_threshold(spark, deliver, tmp_path):
     frame(spark, tables.LINK_LOG, *sightings("A:l", day=BASELINE_DAY)).write.parquet(f"{tmp_path}/history")
-    send = partial(deliver, partial(links.watch_link_growth, spark, f"{tmp_path}/history", DETECTION_DAY), tables.LINK_LOG)
+    job = partial(links.watch_link_growth, spark, f"{tmp_path}/history", DETECTION_DAY)
+    send = partial(deliver, job, tables.LINK_LOG)
     assert_rows(send(*sightings("A:l B:l C:l")).read(links.GROWTH_ALERTS), [])
     send(*sightings("C:l D:l"))
     state = send(*sightings("E:l"))
@@ -110,12 +112,12 @@ def test_a_browser_alerts_once_a_second_community_uses_it(spark, deliver, tmp_pa
 
 
 def test_each_vector_gets_one_verdict_in_the_folder_of_its_kind(spark, deliver, sample_dir, tmp_path):
-    job = partial(vectors.judge_arriving_vectors, spark, tables.table_path(sample_dir, "autoencoder_weights"), 0.2)
+    job = partial(vectors.score_arriving_vectors, spark, tables.table_path(sample_dir, "autoencoder_weights"), 0.2)
     deliver(job, tables.SESSION_VECTORS, (1, "test", [0.1] * 64), (2, "test", None))
     deliver(job, tables.SESSION_VECTORS, (3, "test", [1.0] * 64))
     expected = [(1, "normal"), (2, "unusable"), (3, "outlier")]
-    assert_rows(vectors.read_verdicts(spark, f"{tmp_path}/out").drop("rmse"), expected)
-    assert_rows(spark.read.parquet(f"{tmp_path}/out/verdicts/verdict=outlier").drop("rmse"), [(3,)])
+    assert_rows(vectors.read_verdicts(spark, f"{tmp_path}/out").select("vector_id", "verdict"), expected)
+    assert_rows(spark.read.parquet(f"{tmp_path}/out/verdicts/verdict=outlier").drop("rmse"), [(3, [1.0] * 64)])
 
 
 def test_a_repeated_batch_is_not_learned_twice(spark, deliver, sample_dir):

@@ -75,7 +75,7 @@ STREAMING_JOBS = (
     link_streams.watch_link_growth,
     link_streams.watch_hourly_sharing,
     link_streams.track_entity_map,
-    vector_streams.judge_arriving_vectors,
+    vector_streams.score_arriving_vectors,
     vector_streams.learn_from_arrivals,
 )
 
@@ -104,7 +104,8 @@ def _option_for(kind: Any) -> dict[str, Any]:
 
 def _add_job(commands, job: Callable) -> argparse.ArgumentParser:
     description = inspect.getdoc(job).replace("``", "")
-    command = commands.add_parser(job.__name__.replace("_", "-"), help=description.splitlines()[0], description=description)
+    summary = description.splitlines()[0]
+    command = commands.add_parser(job.__name__.replace("_", "-"), help=summary, description=description)
     command.set_defaults(job=job)
     kinds = get_type_hints(job)
     for name, parameter in list(inspect.signature(job).parameters.items())[1:]:
@@ -118,7 +119,7 @@ def _add_job(commands, job: Callable) -> argparse.ArgumentParser:
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all jobs."""
-    parser = argparse.ArgumentParser("trailsift", description="Anomaly detection and entity resolution on activity logs.")
+    parser = argparse.ArgumentParser("trailsift", description="Find anomalies and resolve entities in activity logs.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for job in BATCH_JOBS:
         _add_job(commands, job).add_argument("--show", type=int, metavar="N", help="print N rows of the result")

@@ -54,7 +54,9 @@ def find_org_communities(
     return write_table(labels.withColumnRenamed("entity_id", "org_id"), output)
 
 
-def measure_community_efficacy(spark: SparkSession, logs: Paths, output: str, duration: int = BASELINE_FILES) -> DataFrame:
+def measure_community_efficacy(
+    spark: SparkSession, logs: Paths, output: str, duration: int = BASELINE_FILES
+) -> DataFrame:
     """From raw access logs, show which shared-browser alerts remain once each org community counts as one.
 
     ``logs`` are the file ``baseline.df`` and the folders of daily files, of which the first ``duration`` by name
@@ -78,7 +80,9 @@ def measure_community_efficacy(spark: SparkSession, logs: Paths, output: str, du
     return delivered
 
 
-def measure_component_efficacy(spark: SparkSession, log: Paths, output: str, duration: int = BASELINE_FILES) -> DataFrame:
+def measure_component_efficacy(
+    spark: SparkSession, log: Paths, output: str, duration: int = BASELINE_FILES
+) -> DataFrame:
     """Show which shared-browser alerts remain when orgs merge along every chain of shared IPs and browsers.
 
     Writes ``alerts`` and ``alert_counts.json``.

@@ -49,14 +49,14 @@ def merge_links(state: JobState, pairs: DataFrame) -> dict[StateTable, DataFrame
     # A group's smallest entity only ever falls, so the current one is the least that an entity ever had.
     history = state.read_with_replaced(ENTITY_MAP)
     ends = edges.select(F.explode(F.array(*edges.columns)).alias("entity_id")).distinct()
-    current = materialize(
-        history.join(ends, "entity_id", "left_semi").groupBy("entity_id").agg(F.min("canonical_id").alias("canonical_id"))
-    )
+    touched = history.join(ends, "entity_id", "left_semi")
+    current = materialize(touched.groupBy("entity_id").agg(F.min("canonical_id").alias("canonical_id")))
     components = resolve_edges(edges.union(current).toDF("src", "dst").distinct())
     merges = components.toDF("canonical_id", "merged_id").where(F.col("canonical_id") != F.col("merged_id"))
 
     # Only current rows name the head of a current group, so the replaced ones match no merge.
-    moved = lookup(history, merges.join(current, "canonical_id", "left_semi"), "canonical_id")
+    heads = current.select("canonical_id").distinct()
+    moved = lookup(history, merges.join(heads, "canonical_id", "left_semi"), "canonical_id")
     entities = pairs.select("entity_id").distinct()
     newcomers = state.unseen(ENTITY_MAP, entities).withColumn("canonical_id", F.col("entity_id"))
     inserted = newcomers.join(merges, "canonical_id", "left").select("entity_id", F.coalesce("merged_id", "entity_id"))

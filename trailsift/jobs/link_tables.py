@@ -12,9 +12,9 @@ from trailsift import storage
 from trailsift.jobs.daily import apply_days
 from trailsift.jobs.links import ENTITY_AND_LINK
 from trailsift.operators import sketches
-from trailsift.operators.graph import build_graph, require_distinct_ids
+from trailsift.operators.graph import Graph, build_graph, require_distinct_ids
 from trailsift.operators.growth import GROWTH_THRESHOLD, check_threshold
-from trailsift.operators.links import distinct_links, entity_links
+from trailsift.operators.links import distinct_links, entity_links, link_degrees
 from trailsift.operators.periods import split_at_day
 from trailsift.operators.resolution import canonicalize
 from trailsift.scaling import materialize, run_together
@@ -41,17 +41,16 @@ def build_hashed_graphs(spark: SparkSession, log: Paths, detection_start: date,
     Writes ``vertices`` and ``edges`` under ``baseline`` and ``detection``, unless two vertices share an id.
     """
     require_absent(spark, output)
-    periods = ("baseline", "detection")
-    links = split_at_day(read_daily_links(spark, log), detection_start)
-    graphs = run_together(spark, *(partial(build_graph, rows, "hash", ENTITY_AND_LINK) for rows in links))
+    periods = split_at_day(read_daily_links(spark, log), detection_start)
+    graphs = run_together(spark, *(partial(build_graph, links, "hash", ENTITY_AND_LINK) for links in periods))
     require_distinct_ids(*(graph.vertices for graph in graphs))
-    writes = [
-        partial(write_table, getattr(graph, table), f"{output}/{period}/{table}")
-        for table in ("edges", "vertices")
-        for period, graph in zip(periods, graphs, strict=True)
-    ]
-    baseline, detection = (
-        edges.select(F.lit(period).alias("period_name"), "*") for period, edges in zip(periods, run_together(spark, *writes))
+
+    def store(period: str, graph: Graph) -> DataFrame:
+        graph.vertices.write.parquet(f"{output}/{period}/vertices")
+        return write_table(graph.edges, f"{output}/{period}/edges").select(F.lit(period).alias("period_name"), "*")
+
+    baseline, detection = run_together(
+        spark, partial(store, "baseline", graphs[0]), partial(store, "detection", graphs[1])
     )
     return baseline.union(detection).withColumnsRenamed({"src_name": "entity_id", "dst_name": "link_id"})
 
@@ -79,9 +78,8 @@ def detect_daily_growth(spark: SparkSession, log: Paths, output: str, threshold:
         if day.isoformat() < state.steps[-1]:
             raise ValueError(f"{day} comes too late: the history already holds {state.steps[-1]}")
         new_pairs = materialize(state.unseen(SEEN_PAIRS, distinct_links(links)))
-        gains = new_pairs.groupBy("link_id").agg(F.count("*").alias("new_entities"))
-        grown = gains.where(F.col("new_entities") >= threshold)
-        prior = state.read(SEEN_PAIRS, grown.select("link_id")).groupBy("link_id").agg(F.count("*").alias("prior_degree"))
+        grown = link_degrees(new_pairs).toDF("link_id", "new_entities").where(F.col("new_entities") >= threshold)
+        prior = link_degrees(state.read(SEEN_PAIRS, grown.select("link_id"))).toDF("link_id", "prior_degree")
         alerts = grown.join(prior, "link_id", "left").fillna(0).withColumn("log_day", F.lit(day))
         replace_partitions(alerts, alerts_path, "log_day", [day])
         return {SEEN_PAIRS: new_pairs}
@@ -93,7 +91,7 @@ def detect_daily_growth(spark: SparkSession, log: Paths, output: str, threshold:
 
 def sketch_link_days(spark: SparkSession, log: Paths, summaries: str) -> DataFrame:
     """Store one small summary of the entities per link and day. A day that is sketched again is replaced."""
-    replace_partitions(sketches.daily_entity_sketches(read_daily_links(spark, log)), summaries, "log_day", [])
+    replace_partitions(sketches.daily_entity_sketches(read_daily_links(spark, log)), summaries, "log_day")
     return spark.read.schema(ENTITY_SKETCHES).parquet(summaries)
 
 

@@ -154,8 +154,9 @@ def export_hub_graph(
         lambda: nodes.orderBy("node_id").write.json(f"{output}/nodes"),
         lambda: links.write.json(f"{output}/links"),
     )
-    targets = links.groupBy(F.col("source").alias("node_id")).agg(F.sort_array(F.collect_list("target")).alias("targets"))
-    return nodes.join(targets, "node_id", "left").select(*nodes.columns, F.coalesce("targets", F.array()).alias("targets"))
+    targets = links.groupBy("source").agg(F.sort_array(F.collect_list("target"))).toDF("node_id", "targets")
+    listed = nodes.join(targets, "node_id", "left")
+    return listed.select(*nodes.columns, F.coalesce("targets", F.array()).alias("targets"))
 
 
 def export_link_graph(spark: SparkSession, logs: Paths, output: str, layout: LinkLayout = DEFAULT_LAYOUT) -> DataFrame:

@@ -67,7 +67,12 @@ def assemble_sequences(spark: SparkSession, events: Paths, output: str) -> DataF
 
 
 def build_vectors(
-    spark: SparkSession, transitions: Paths, test_start: date, output: str, measure: str = "mean_lapse", dense: bool = False
+    spark: SparkSession,
+    transitions: Paths,
+    test_start: date,
+    output: str,
+    measure: str = "mean_lapse",
+    dense: bool = False,
 ) -> DataFrame:
     """Turn stored transitions into a ``vocabulary``, and into train and test ``vectors`` of equal width.
 

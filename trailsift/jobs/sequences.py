@@ -85,7 +85,7 @@ def explain_scores(spark: SparkSession, model: str, sessions: Paths, output: str
     """Store each session's score beside its events and their probabilities, lowest score first."""
     require_absent(spark, output)
     rows = evidence.score_evidence(read_sequences(spark, sessions), load_transitions(spark, model))
-    return write_table(rows.orderBy("score", "session_key", F.xxhash64("token")), output)
+    return write_table(rows, output)
 
 
 def explain_scores_by_owner(spark: SparkSession, model: str, sessions: Paths, output: str) -> DataFrame:

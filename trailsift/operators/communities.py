@@ -104,37 +104,41 @@ def label_changes(links: DataFrame, iterations: int = ROUNDS, entity_kind: str =
 
 
 def _voting_graph(links: DataFrame, by: Sequence[str], entity_kind: str) -> _VotingGraph:
-    """The graph on ids that sort like ``(name, kind)``.
-
-    Most links have one entity, and from the first round on all such links of an entity hold the same label. Per
-    kind they are folded into their smallest, which has ``copies`` of its vote. In the first round it has one:
-    the others would then vote for larger labels of their own, which cannot win.
-    """
     pairs = materialize(links.select(*by, "entity_id", "link_kind", "link_id").distinct())
-    per_link = pairs.groupBy(*by, "link_kind", "link_id").agg(
-        F.count("*").alias("degree"), F.min("entity_id").alias("owner")
-    )
-    is_private = F.col("degree") == 1
-    link_vertices = per_link.groupBy(
-        *by, "link_kind", "degree", F.when(is_private, F.col("owner")).otherwise(F.col("link_id"))
-    ).agg(F.min("link_id").alias("name"), F.count("*").alias("copies"))
-    entities = pairs.select(*by, "entity_id").distinct().select("*", F.lit(entity_kind), F.lit(1), F.lit(None))
-    vertices = number_rows(
-        link_vertices.select(*by, "name", F.col("link_kind").alias("kind"), "copies", "degree").union(entities),
-        [*by, "name", "kind"],
-        "id",
-    )
-
+    vertices = _numbered_vertices(pairs, by, entity_kind)
     entity_ids = vertices_of_kind(vertices, entity_kind).select(*by, "name", "id").toDF(*by, "entity_id", "entity")
     link_ids = vertices.dropna(subset="degree").withColumnsRenamed({"name": "link_id", "kind": "link_kind"})
-    numbered = lookup(lookup(pairs, link_ids, [*by, "link_kind", "link_id"]), entity_ids, [*by, "entity_id"], like=pairs)
+    with_link_ids = lookup(pairs, link_ids, [*by, "link_kind", "link_id"])
     members = materialize(
-        numbered.select("entity", "id", "degree", "copies").toDF("entity_id", "link_id", "link_degree", "copies")
+        lookup(with_link_ids, entity_ids, [*by, "entity_id"], like=pairs)
+        .select("entity", "id", "degree", "copies")
+        .toDF("entity_id", "link_id", "link_degree", "copies")
+    )
+    edges, crowds = run_together(
+        links.sparkSession, lambda: materialize(_listed_edges(members)), lambda: find_crowds(members)
     )
-    edges, crowds = run_together(links.sparkSession, lambda: materialize(_listed_edges(members)), lambda: find_crowds(members))
     return _VotingGraph(vertices.drop("degree"), Ballots.of(edges, crowds))
 
 
+def _numbered_vertices(pairs: DataFrame, by: Sequence[str], entity_kind: str) -> DataFrame:
+    """The vertices with an ``id`` that sorts like ``(name, kind)``, their ``copies`` and, for links, ``degree``.
+
+    Most links have one entity, and from the first round on all such links of an entity hold the same label. Per
+    kind they are folded into their smallest, which casts a vote for each of its copies. In the first round it
+    casts one: the others would then vote for larger labels of their own, which cannot win.
+    """
+    folded_under = F.when(F.col("degree") == 1, F.col("owner")).otherwise(F.col("link_id"))
+    links = (
+        pairs.groupBy(*by, F.col("link_kind").alias("kind"), "link_id")
+        .agg(F.count("*").alias("degree"), F.min("entity_id").alias("owner"))
+        .groupBy(*by, "kind", "degree", folded_under)
+        .agg(F.min("link_id").alias("name"), F.count("*").alias("copies"))
+        .select(*by, "name", "kind", "copies", "degree")
+    )
+    entities = pairs.select(*by, "entity_id").distinct().select("*", F.lit(entity_kind), F.lit(1), F.lit(None))
+    return number_rows(links.union(entities), [*by, "name", "kind"], "id")
+
+
 def _listed_edges(members: DataFrame) -> DataFrame:
     """Both directions of every edge to a link, and of the edges between entities over uncrowded links."""
 
@@ -152,4 +156,5 @@ def _listed_edges(members: DataFrame) -> DataFrame:
 def _named_labels(graph: _VotingGraph, labels: DataFrame, by: Sequence[str], entity_kind: str) -> DataFrame:
     entities = vertices_of_kind(graph.vertices, entity_kind).select(*by, "id", F.col("name").alias("entity_id"))
     names = graph.vertices.select("id", "name", "kind").toDF("label", *LABEL)
-    return materialize(lookup(entities.join(labels, "id"), names, "label", like=labels).select(*by, "entity_id", *LABEL))
+    named = lookup(entities.join(labels, "id"), names, "label", like=labels)
+    return materialize(named.select(*by, "entity_id", *LABEL))

@@ -28,7 +28,8 @@ CUTOFF_ACCURACY = 20_000
 def score_evidence(sequences: DataFrame, model: DataFrame, floor: float = UNSEEN_PROBABILITY) -> DataFrame:
     """Each row of a scored session with the ``score``, its ``token`` and its own ``bigrams`` and their ``cps``.
 
-    Trails are gathered per input row, never per session, so none is longer than the row it explains.
+    The lowest scores come first. Trails are gathered per input row, never per session, so none is longer than the
+    row it explains.
     """
     numbered = sequences.select("session_key", "token", F.monotonically_increasing_id().alias("row_id"))
     rows, scores = run_together(
@@ -43,6 +44,7 @@ def score_evidence(sequences: DataFrame, model: DataFrame, floor: float = UNSEEN
     return (
         lookup(rows, scores, "session_key")
         .join(trails, "row_id", "left")
+        .orderBy("score", "session_key", "row_id")
         .select("session_key", "score", "token", texts.alias("bigrams"), trail["cp"].alias("cps"))
     )
 
@@ -86,7 +88,7 @@ def unseen_pairs(sequences: DataFrame, training: DataFrame) -> DataFrame:
 
 
 def backtest(sequences: DataFrame, floor: float = UNSEEN_PROBABILITY) -> DataFrame:
-    """Each ``batch_day`` judged by a model of the days before it, from one pass over the sequences.
+    """Each ``batch_day`` scored by a model of the days before it, from one pass over the sequences.
 
     The models are running totals of daily counts, so every window below holds one row per day.
     """

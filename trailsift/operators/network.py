@@ -51,7 +51,9 @@ class Network:
             raise ValueError(f"{self.parameters.size} parameters don't fit layers of {list(self.widths)} cells")
 
     @classmethod
-    def random(cls, width: int, hidden: Sequence[int] = HIDDEN_WIDTHS, seed: int = 0, gain: float = START_GAIN) -> Network:
+    def random(
+        cls, width: int, hidden: Sequence[int] = HIDDEN_WIDTHS, seed: int = 0, gain: float = START_GAIN
+    ) -> Network:
         """A fresh single-precision autoencoder for vectors of ``width`` cells, with normal start values."""
         widths = (width, *hidden, *hidden[-2::-1], width)
         network = cls(widths, np.random.default_rng(seed).standard_normal(count_parameters(widths), np.float32))

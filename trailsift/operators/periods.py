@@ -1,4 +1,4 @@
-"""Cut a log into the baseline, which is learned from, and the detection period, which is judged."""
+"""Cut a log into the baseline, which is learned from, and the detection period, which is examined."""
 
 from __future__ import annotations
 

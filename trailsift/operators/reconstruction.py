@@ -1,4 +1,4 @@
-"""Judge vectors by how badly an autoencoder reconstructs them. High errors are anomalous.
+"""Score vectors by how badly an autoencoder reconstructs them. High errors are anomalous.
 
 Vectors are in the column ``features``, dense or sparse; every other column is passed through.
 """
@@ -125,12 +125,19 @@ def flag_outliers(vectors: DataFrame, network: Network, threshold: float) -> Dat
     return scored.where(F.col("rmse") > threshold)
 
 
-def judge_vectors(vectors: DataFrame, network: Network, threshold: float) -> DataFrame:
-    """Every vector, usable or not, with its ``rmse`` and a ``verdict`` of normal, outlier or unusable."""
-    scored = reconstruction_error(usable_vectors(vectors, network.width), network)
-    unscored = unusable_vectors(vectors, network.width).drop("features", "status")
+def classify_vectors(vectors: DataFrame, network: Network, threshold: float) -> DataFrame:
+    """Every vector with its ``rmse`` and a ``verdict`` of ``normal``, ``outlier`` or ``unusable``.
+
+    Only the last two, which someone will look at, keep their ``features``.
+    """
+
+    def compute(local: Network, inputs: np.ndarray) -> list[np.ndarray]:
+        return [_rmse(local.reconstruct(inputs) - inputs)]
+
+    scored = _apply(usable_vectors(vectors, network.width), network, "rmse double", compute, keep_features=True)
+    rows = scored.unionByName(unusable_vectors(vectors, network.width).drop("status"), allowMissingColumns=True)
     verdict = F.when(F.col("rmse").isNull(), "unusable").when(F.col("rmse") > threshold, "outlier").otherwise("normal")
-    return scored.unionByName(unscored, allowMissingColumns=True).withColumn("verdict", verdict)
+    return rows.withColumns({"verdict": verdict, "features": F.when(verdict != "normal", F.col("features"))})
 
 
 def draw_vectors(vectors: DataFrame, n: int, key: str = "vector_id", seed: int = 0) -> DataFrame:
@@ -143,7 +150,8 @@ def draw_vectors(vectors: DataFrame, n: int, key: str = "vector_id", seed: int =
     first_left_out = numbered.where(F.col("place") == n + 1).first()
     if first_left_out is None:
         return vectors
-    return vectors.where((lot < first_left_out.lot) | ((lot == first_left_out.lot) & (F.col(key) < first_left_out[key])))
+    wins_tie = (lot == first_left_out.lot) & (F.col(key) < first_left_out[key])
+    return vectors.where((lot < first_left_out.lot) | wins_tie)
 
 
 def in_bag_error(train: DataFrame, network: Network, n: int, key: str = "vector_id", seed: int = 0) -> DataFrame:

@@ -45,14 +45,9 @@ def session_transitions(events: DataFrame) -> DataFrame:
     usable = usable_events(events)
     is_hot = hot_key_test(usable, ["session_key"])
     rows = usable.select("session_key", F.struct(*EVENT).alias("event"))
-    if is_hot is None:
-        pairs = _consecutive(rows, ["session_key"])
-    else:
-        sliced = rows.where(is_hot).distinct().withColumn("slice", time_slice(F.col("event.event_time"), SLICE_SECONDS))
-        ends = sliced.groupBy("session_key", "slice").agg(F.min("event").alias("first"), F.max("event").alias("last"))
-        seams = ends.select("session_key", "last", F.lead("first").over(Window.partitionBy("session_key").orderBy("slice")))
-        within = _consecutive(sliced, ["session_key", "slice"])
-        pairs = _consecutive(rows.where(~is_hot), ["session_key"]).union(within).union(seams)
+    pairs = _consecutive(rows if is_hot is None else rows.where(~is_hot), ["session_key"])
+    if is_hot is not None:
+        pairs = pairs.union(_consecutive_by_slices(rows.where(is_hot).distinct()))
     # This drops a session's last event, and a copy that is followed by another copy.
     return pairs.where(F.col("event.event_id") != F.col("next.event_id")).select(
         "event.event_id",
@@ -70,6 +65,13 @@ def _consecutive(rows: DataFrame, group: Sequence[str]) -> DataFrame:
     return rows.select("session_key", "event", F.lead("event").over(in_order).alias("next"))
 
 
+def _consecutive_by_slices(rows: DataFrame) -> DataFrame:
+    sliced = rows.withColumn("slice", time_slice(F.col("event.event_time"), SLICE_SECONDS))
+    ends = sliced.groupBy("session_key", "slice").agg(F.min("event").alias("first"), F.max("event").alias("last"))
+    next_first = F.lead("first").over(Window.partitionBy("session_key").orderBy("slice"))
+    return _consecutive(sliced, ["session_key", "slice"]).union(ends.select("session_key", "last", next_first))
+
+
 def daily_sequences(events: DataFrame) -> DataFrame:
     """Per session and calendar ``batch_day``: that day's pages in order as ``token``.
 

@@ -102,7 +102,9 @@ def train_epoch(shards: Shards, state: TrainingState, settings: Settings, seed:
     return TrainingState(Network(widths, parameters), mean_square, (*state.losses, float(result[-1])))
 
 
-def fit_shards(shards: Shards, settings: Settings, hidden: Sequence[int] = HIDDEN_WIDTHS, seed: int = 0) -> TrainingState:
+def fit_shards(
+    shards: Shards, settings: Settings, hidden: Sequence[int] = HIDDEN_WIDTHS, seed: int = 0
+) -> TrainingState:
     """Train a fresh autoencoder on vectors that are already dealt into shards."""
     state = TrainingState.starting_from(Network.random(shards.width, hidden, seed))
     for _ in range(settings.epochs):
@@ -138,7 +140,8 @@ def mean_vector(shards: Shards) -> np.ndarray:
     width = shards.width
 
     def shard_mean(_shard: int, blocks: Blocks, _shared: np.ndarray) -> np.ndarray:
-        return weighted_mean((len(chunk), to_matrix(chunk, width, np.float64).mean(axis=0)) for chunk in _chunks(blocks))
+        matrices = (to_matrix(chunk, width, np.float64) for chunk in _chunks(blocks))
+        return weighted_mean((len(matrix), matrix.mean(axis=0)) for matrix in matrices)
 
     return shards.average(shard_mean, np.zeros(0))
 

@@ -35,5 +35,6 @@ def scale_cells(profiles: DataFrame, vocabulary: DataFrame, measure: str) -> Dat
 def assemble_vectors(cells: DataFrame, width: int) -> DataFrame:
     """From ``scale_cells``: each session's ``split``, all its ``n_transitions`` and its sparse ``features``."""
     filled = F.collect_list(F.when(F.col("cell_value") > 0, F.struct("cell", "cell_value")))
-    sessions = cells.groupBy("session_key", "split").agg(F.sum("n_transitions").alias("n_transitions"), filled.alias("cells"))
-    return sessions.withColumn("features", sparse_vector(width, F.col("cells"))).drop("cells")
+    return cells.groupBy("session_key", "split").agg(
+        F.sum("n_transitions").alias("n_transitions"), sparse_vector(width, filled).alias("features")
+    )

@@ -72,7 +72,7 @@ def settled_org_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_changes_by_round(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many labels change or swing back in each round, to judge whether five are enough."""
+    """How many labels change or swing back in each round, to see whether five are enough."""
     baseline, _ = _periods(spark, data_dir)
     return communities.label_changes(typed_links(baseline))
 

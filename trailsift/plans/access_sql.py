@@ -24,7 +24,8 @@ typed AS (
         UNION ALL SELECT org_id, in_baseline, 'browserId', browser_id FROM sign_ins)
     WHERE org_id <> '' AND link_id <> ''),
 base AS MATERIALIZED (SELECT org_id, link_kind, link_id, count(*) AS weight FROM typed WHERE in_baseline GROUP BY ALL),
-browsers AS (SELECT DISTINCT org_id, link_id AS browser_id FROM typed WHERE NOT in_baseline AND link_kind = 'browserId'),
+browsers AS (
+    SELECT DISTINCT org_id, link_id AS browser_id FROM typed WHERE NOT in_baseline AND link_kind = 'browserId'),
 multigraph AS MATERIALIZED (
     SELECT org_id AS src_name, link_id AS dst_name, link_kind AS dst_kind, weight, CAST(1 AS BIGINT) AS votes FROM base
     UNION ALL
@@ -136,7 +137,9 @@ COMMUNITY_FANOUT = f"""
 WITH {ACCESS_TABLES}
 SELECT browser_id, count(*) AS n_communities, string_agg(written, ';' ORDER BY written) AS label_list,
        row_number() OVER (ORDER BY count(*) DESC, browser_id) AS fanout_rank
-FROM (SELECT DISTINCT browser_id, label_kind || ':' || label_name AS written FROM browsers JOIN communities USING (org_id))
+FROM (
+    SELECT DISTINCT browser_id, label_kind || ':' || label_name AS written
+    FROM browsers JOIN communities USING (org_id))
 GROUP BY browser_id
 """
 

@@ -12,7 +12,7 @@ from trailsift.operators.sequences import rank_sessions
 from trailsift.scaling import scratch_path
 from trailsift.sources.tables import load_table, table_path
 
-# Sessions that start on this day or later are judged by those that started before it.
+# Sessions that start on this day or later are scored against those that started before it.
 TEST_START = date(2025, 3, 8)
 
 REPORTED_SESSIONS = 20

@@ -8,8 +8,8 @@ views AS (
         WHERE session_key IS NOT NULL AND page IS NOT NULL AND event_time IS NOT NULL)),
 transitions AS (
     SELECT event_id, lead(event_id) OVER w AS next_event_id, session_key, event_time, page AS from_page,
-           lead(page) OVER w AS to_page, (epoch_us(lead(event_time) OVER w) - epoch_us(event_time)) / 1e6 AS lapse_seconds,
-           split
+           lead(page) OVER w AS to_page, split,
+           (epoch_us(lead(event_time) OVER w) - epoch_us(event_time)) / 1e6 AS lapse_seconds
     FROM views WINDOW w AS (PARTITION BY session_key ORDER BY event_time, event_id) QUALIFY next_event_id IS NOT NULL),
 profiles AS (
     SELECT session_key, split, from_page, to_page, count(*) AS n_transitions, avg(lapse_seconds) AS mean_lapse
@@ -31,7 +31,8 @@ FROM views GROUP BY ALL
 
 LAPSE_CELLS = f"""
 WITH {_TRANSITIONS}
-SELECT session_key, cell, split, from_page, to_page, if(max_lapse = 0, 0, least(mean_lapse / max_lapse, 1)) AS cell_value
+SELECT session_key, cell, split, from_page, to_page,
+       if(max_lapse = 0, 0, least(mean_lapse / max_lapse, 1)) AS cell_value
 FROM profiles JOIN vocabulary USING (from_page, to_page)
 """
 

@@ -14,7 +14,7 @@ from trailsift.scaling import run_together, scratch_path
 from trailsift.sources import archive
 from trailsift.sources.tables import load_table, table_path
 
-# The link logs of this day and later are judged against those before it.
+# The link logs of this day and later are compared with those before it.
 DETECTION_START = date(2025, 3, 10)
 
 

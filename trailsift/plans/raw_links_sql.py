@@ -56,13 +56,13 @@ LINES_BY_HEADER = f"""
 WITH positions AS (
     SELECT layout, list_position(h, 'linkId') AS l, list_position(h, 'entityId') AS e, list_position(h, 'action') AS a
     FROM (SELECT layout, string_split(header_line, ',') AS h FROM link_headers)),
-judged AS (
+checked AS (
     SELECT *, CASE WHEN l + e + a IS NULL THEN 'no_header' WHEN len(f) < greatest(l, e, a) THEN 'short'
                    ELSE 'ok' END AS status
     FROM {_FIELDS} LEFT JOIN positions USING (layout))
 SELECT layout, raw_line, if(status = 'ok', f[l], NULL) AS link_id, if(status = 'ok', f[e], NULL) AS entity_id,
        if(status = 'ok', f[a], NULL) AS activity, status
-FROM judged
+FROM checked
 """
 
 QUOTED_LINES = f"""
@@ -70,13 +70,13 @@ WITH unquoted AS (
     SELECT *, list_transform(regexp_extract_all(raw_line || ',', '({_CSV_FIELD}),', 1),
                              lambda x: if(x LIKE '"%', replace(x[2:-2], '""', '"'), x)) AS q
     FROM {_FIELDS}),
-judged AS (
+checked AS (
     SELECT *, CASE WHEN NOT regexp_full_match(raw_line || ',', '(?:(?:{_CSV_FIELD}),)+') THEN 'bad_quotes'
                    WHEN len(q) < 4 THEN 'short' ELSE 'ok' END AS status
     FROM unquoted)
 SELECT line_id, if(status = 'ok', q[1], NULL) AS link_id, if(status = 'ok', q[4], NULL) AS entity_id,
        if(status = 'ok', q[1] <> f[1] OR q[4] <> f[4], NULL) AS differs, status
-FROM judged
+FROM checked
 """
 
 SAVED_MAP_ENTRIES = f"""

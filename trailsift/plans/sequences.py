@@ -1,4 +1,4 @@
-"""Queries that learn event transitions from ``training_seqs`` and judge ``testing_seqs`` by them."""
+"""Queries that learn event transitions from ``training_seqs`` and score ``testing_seqs`` by them."""
 
 from __future__ import annotations
 

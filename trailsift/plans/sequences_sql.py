@@ -122,11 +122,11 @@ past AS (
     FROM (SELECT DISTINCT batch_day FROM training_pairs) days
     JOIN training_pairs earlier ON earlier.batch_day < days.batch_day
     GROUP BY days.batch_day, unigram, next_token),
-judged AS (
+tested AS (
     SELECT batch_day, count(*) AS n_pairs, count(*) - count(cp) AS n_unseen,
            exp(-avg(ln(coalesce(cp, 1e-6)))) AS perplexity
     FROM training_pairs LEFT JOIN past USING (batch_day, unigram, next_token) GROUP BY batch_day)
-SELECT batch_day, (SELECT count(*) FROM training_pairs p WHERE p.batch_day < judged.batch_day) AS history_pairs,
+SELECT batch_day, (SELECT count(*) FROM training_pairs p WHERE p.batch_day < tested.batch_day) AS history_pairs,
        n_pairs, n_unseen, perplexity
-FROM judged
+FROM tested
 """

@@ -85,8 +85,8 @@ def stream_shared_browser_alerts(spark: SparkSession, data_dir: str) -> DataFram
 def stream_vector_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every arriving vector's error under the stored autoencoder, and its verdict."""
     rows, network = load_table(spark, data_dir, "session_vectors"), table_path(data_dir, "autoencoder_weights")
-    state = _replayed(rows, F.col("vector_id"), vectors.judge_arriving_vectors, network, OUTLIER_RMSE)
-    return vectors.read_verdicts(spark, state.path)
+    state = _replayed(rows, F.col("vector_id"), vectors.score_arriving_vectors, network, OUTLIER_RMSE)
+    return vectors.read_verdicts(spark, state.path).drop("features")
 
 
 def stream_autoencoder_updates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,6 +29,7 @@ CROSS_COMMUNITY_BROWSERS = f"WITH {ACCESS_TABLES} SELECT * FROM compared WHERE n
 
 VECTOR_VERDICTS = f"""
 WITH {RECONSTRUCTION}
-SELECT vector_id, rmse, CASE WHEN rmse IS NULL THEN 'unusable' WHEN rmse > 0.2 THEN 'outlier' ELSE 'normal' END AS verdict
+SELECT vector_id, rmse,
+       CASE WHEN rmse IS NULL THEN 'unusable' WHEN rmse > 0.2 THEN 'outlier' ELSE 'normal' END AS verdict
 FROM session_vectors LEFT JOIN errors USING (vector_id)
 """

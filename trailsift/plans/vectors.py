@@ -69,8 +69,9 @@ def flag_outlier_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def calibrated_vector_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test vector's error against that of about 99% of the training vectors, so no threshold is guessed."""
     network = _network(spark, data_dir)
-    errors = (reconstruction.reconstruction_error(_usable(spark, data_dir, split), network) for split in ("train", "test"))
-    return reconstruction.calibrate_outliers(*errors)
+    train_errors = reconstruction.reconstruction_error(_usable(spark, data_dir, "train"), network)
+    test_errors = reconstruction.reconstruction_error(_usable(spark, data_dir, "test"), network)
+    return reconstruction.calibrate_outliers(train_errors, test_errors)
 
 
 def train_and_evaluate_autoencoder(spark: SparkSession, data_dir: str) -> DataFrame:

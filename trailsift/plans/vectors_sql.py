@@ -3,7 +3,8 @@
 _LAYERS = ",".join(
     f"""
 {name} AS MATERIALIZED (
-    SELECT vector_id, split, cells, list(1 / (1 + exp(-bias - list_dot_product(outputs, incoming))) ORDER BY j) AS outputs
+    SELECT vector_id, split, cells,
+           list(1 / (1 + exp(-bias - list_dot_product(outputs, incoming))) ORDER BY j) AS outputs
     FROM {previous} JOIN units ON layer_name = '{name}' GROUP BY vector_id, split, cells)"""
     for previous, name in [
         ("usable", "encoder_1"),

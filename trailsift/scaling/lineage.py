@@ -46,13 +46,12 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Clear the intermediate tables made inside the block on leaving it, so endless jobs pile up none."""
-    folder = TemporaryFolder(spark, shared_folder(spark))
-    token = _scope.set(folder)
-    try:
-        yield
-    finally:
-        _scope.reset(token)
-        folder.cleanup()
+    with TemporaryFolder(spark, shared_folder(spark)) as folder:
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:

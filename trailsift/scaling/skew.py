@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +13,9 @@ HOT_KEY_ROWS = 20_000
 SAMPLE_FRACTION = 0.005
 MAX_HOT_KEYS = 4096
 
+# The hot keys of a join share about this many salts for each shuffle partition, in proportion to their rows.
+SALTS_PER_PARTITION = 8
+
 # Spark cuts no file split below the first size; a task of heavy work pays from the second.
 MIN_SPLIT_BYTES = 4 << 20
 MIN_TASK_BYTES = 256 << 10
@@ -29,7 +33,7 @@ def _estimated_bytes(rows: DataFrame) -> int:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether ``table``, judged by the files it reads, is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    """Whether ``table``, going by the files it reads, is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return _estimated_bytes(table) <= limit
 
@@ -43,23 +47,34 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(wanted) if wanted > max(1, size // MIN_SPLIT_BYTES) else rows
 
 
-def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A predicate on the columns ``keys`` that holds for their most frequent values, or None without any.
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
+    """The estimated rows of each hot key, most frequent first.
 
-    Keys are told by their hash, so the predicate is small however long they are. A key that isn't among the
+    Keys are told by their hash, so the result is small however long they are. A key that isn't among the
     ``MAX_HOT_KEYS`` most frequent cannot hold more than about ``1 / MAX_HOT_KEYS`` of the rows.
     """
-    key_hash = F.xxhash64(*keys)
     frequent = (
         rows.select(*keys)
         .sample(SAMPLE_FRACTION, seed=0)
-        .groupBy(key_hash.alias("key_hash"))
-        .count()
-        .where(F.col("count") >= HOT_KEY_ROWS * SAMPLE_FRACTION)
-        .orderBy(F.desc("count"))
-        .take(MAX_HOT_KEYS)
+        .groupBy(F.xxhash64(*keys))
+        .agg((F.count("*") / SAMPLE_FRACTION).alias("n_rows"))
+        .where(F.col("n_rows") >= HOT_KEY_ROWS)
     )
-    return key_hash.isin([row.key_hash for row in frequent]) if frequent else None
+    return dict(frequent.orderBy(F.desc("n_rows")).take(MAX_HOT_KEYS))
+
+
+def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A predicate on the columns ``keys`` that holds for their most frequent values, or None without any."""
+    hot = _hot_keys(rows, keys)
+    return F.xxhash64(*keys).isin(list(hot)) if hot else None
+
+
+def _salt_count(keys: Sequence[str], hot: dict[int, float], partitions: int) -> Column:
+    """Over how many partitions a row's key is spread: the hotter, the more, and 1 for any other key."""
+    rows_per_salt = sum(hot.values()) / (SALTS_PER_PARTITION * partitions)
+    entries = ", ".join(f"{key}L, {min(partitions, math.ceil(n / rows_per_salt))}" for key, n in hot.items())
+    key_hash = F.xxhash64(*keys)
+    return F.when(key_hash.isin(list(hot)), F.expr(f"map({entries})")[key_hash]).otherwise(1)
 
 
 def lookup(
@@ -73,7 +88,7 @@ def lookup(
     """Join ``rows``, whose keys may be skewed, to a ``table`` with few rows per key.
 
     A table that is stored, or is a filter or aggregate of a stored one, is broadcast if its size allows.
-    Otherwise the rows of hot keys are salted over all shuffle partitions and only their table rows are copied.
+    Otherwise the rows of hot keys are salted over the shuffle partitions and only their table rows are copied.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. ``like`` is a cheaper frame with the key
     frequencies of ``rows`` to find the hot keys in. A stream cannot be sampled, so it is salted only with
@@ -86,14 +101,13 @@ def lookup(
         return rows.join(F.broadcast(table), keys, how)
 
     sampled = rows if like is None else like
-    is_hot = None if sampled.isStreaming else hot_key_test(sampled, keys)
-    if is_hot is None:
+    hot = {} if sampled.isStreaming else _hot_keys(sampled, keys)
+    if not hot:
         return rows.join(table, keys, how)
 
     # The input partition as salt also spreads identical rows, and is the same when a lost task runs again.
-    salts = shuffle_width(rows.sparkSession)
-    salted = rows.withColumn(_SALT, F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+    n_salts = _salt_count(keys, hot, shuffle_width(rows.sparkSession))
+    salted = rows.withColumn(_SALT, F.spark_partition_id() % n_salts)
     hashed_alike = table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
-    last_salt = F.when(is_hot, salts - 1).otherwise(0)
-    copied = hashed_alike.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
+    copied = hashed_alike.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(copied, [*keys, _SALT], how).drop(_SALT)

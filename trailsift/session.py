@@ -13,7 +13,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    # Recording the Python call site of every column expression slows down iterative jobs.
+    # Iterative jobs build the same plans many times: keep their compiled code, and record no Python call sites.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

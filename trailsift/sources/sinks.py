@@ -1,10 +1,11 @@
-"""Ways to store a result. Apart from ``replace_partitions``, none of them touches existing data."""
+"""Ways to store a result. None of them deletes existing data."""
 
 from __future__ import annotations
 
 import json
 import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,19 +46,22 @@ def stored_once(spark: SparkSession, path: str, compute: Callable[[], DataFrame]
     return spark.read.parquet(path)
 
 
-def replace_partitions(rows: DataFrame, path: str, column: str, values: Iterable[object]) -> None:
-    """Make ``rows`` the content of the partitions ``column=value`` of a table, and leave the others alone.
+def replace_partitions(rows: DataFrame, path: str, column: str, values: Iterable[object] = ()) -> None:
+    """Make ``rows`` the content of their partitions ``column=value`` of a table, and leave the others alone.
 
-    Spark's dynamic overwrite skips a partition that gets no rows, so those of ``values`` are emptied here.
-    The values are dates or run tags, which stand in folder names as they are.
+    The partitions of ``values`` are replaced even if they get no rows; these are dates or run tags, which stand in
+    folder names as they are. Earlier content is kept under ``_replaced``, where readers of the table don't see it.
     """
     spark = rows.sparkSession
-    folders = [f"{path}/{column}={value}" for value in values]
-    files_before = {folder: storage.list_names(spark, folder) for folder in folders}
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
-    for folder, files in files_before.items():
-        if files and storage.list_names(spark, folder) == files:
-            rows.drop(column).limit(0).write.mode("overwrite").parquet(folder)
+    with storage.TemporaryFolder(spark, path, prefix="_draft") as draft:
+        rows.write.partitionBy(column).parquet(f"{draft.path}/rows")
+        written = storage.list_names(spark, f"{draft.path}/rows")
+        shelf = f"{path}/_replaced/{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}"
+        for name in sorted({*written, *(f"{column}={value}" for value in values)}):
+            if storage.exists(spark, f"{path}/{name}"):
+                storage.rename(spark, f"{path}/{name}", f"{shelf}/{name}")
+            if name in written:
+                storage.rename(spark, f"{draft.path}/rows/{name}", f"{path}/{name}")
 
 
 def write_report(spark: SparkSession, path: str, figures: Mapping[str, object]) -> None:

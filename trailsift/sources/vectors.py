@@ -28,8 +28,10 @@ def read_vectors(spark: SparkSession, paths: Paths, split: str | None = None, ke
     Given ``split``, only that split's rows are read; files without the column count as that split throughout.
     """
     rows = spark.read.parquet(*storage.as_list(paths))
-    if split is not None:
-        rows = rows.where(F.col("split") == split) if "split" in rows.columns else rows.withColumn("split", F.lit(split))
+    if split is not None and "split" in rows.columns:
+        rows = rows.where(F.col("split") == split)
+    elif split is not None:
+        rows = rows.withColumn("split", F.lit(split))
     types = dict(rows.dtypes)
     if key not in types or types.get("split") != "string" or types.get("features") not in _FEATURE_TYPES:
         raise SchemaError(f"{paths} should have {key}, split and features, but has {rows.schema.simpleString()}")
@@ -45,14 +47,14 @@ def load_network(spark: SparkSession, path: str, width: int = VECTOR_WIDTH) -> N
 
     It has a row per layer. With ``m`` biases, the weight from input ``i`` to output ``j`` is at ``i * m + j``.
     """
-    weights = F.when(F.size("weights") <= MAX_PARAMETERS, F.col("weights")).alias("weights")
-    table = read_checked(spark, path, NETWORK_LAYERS).select("layer_name", weights, "biases").limit(MAX_LAYERS + 1).toArrow()
+    stored = read_checked(spark, path, NETWORK_LAYERS)
+    table = stored.where(F.size("weights") + F.size("biases") <= MAX_PARAMETERS).limit(MAX_LAYERS + 1).toArrow()
     found, names = table["layer_name"].to_pylist(), _layer_names(len(table))
     if not names or sorted(found, key=str) != sorted(names):
-        raise SchemaError(f"{path} should hold as many encoder as decoder layers, but holds {found}")
+        raise SchemaError(f"{path} should hold as many encoder as decoder layers, but those that fit are {found}")
     widths, parts = [width], []
     for name in names:
-        weights, biases = (table[column].slice(found.index(name), 1).combine_chunks().flatten() for column in ("weights", "biases"))
+        weights, biases = (table[column][found.index(name)].values for column in ("weights", "biases"))
         if not 0 < len(weights) == widths[-1] * len(biases):
             raise SchemaError(f"{name} has {len(weights)} weights and {len(biases)} biases, but {widths[-1]} inputs")
         widths.append(len(biases))
@@ -76,8 +78,7 @@ def network_table(spark: SparkSession, network: Network) -> DataFrame:
 def save_training_state(spark: SparkSession, folder: str, state: TrainingState) -> None:
     """Keep ``state`` as a file named by its number of epochs."""
     content = io.BytesIO()
-    network = state.network
-    np.savez(content, widths=network.widths, parameters=network.parameters, mean_square=state.mean_square, losses=state.losses)
+    np.savez(content, **vars(state.network), mean_square=state.mean_square, losses=state.losses)
     storage.write_bytes(spark, f"{folder}/epoch-{len(state.losses):08d}.npz", content.getvalue())
 
 

@@ -86,15 +86,17 @@ def read_bytes(spark: SparkSession, path: str, limit: int | None = None) -> byte
 
 
 class TemporaryFolder:
-    """A new folder under ``parent`` that lasts until ``cleanup()`` or the end of the application."""
+    """A new folder under ``parent``, removed on leaving its ``with`` block or else when the application ends."""
 
-    def __init__(self, spark: SparkSession, parent: str) -> None:
-        self.path = f"{parent.rstrip('/')}/trailsift-{uuid.uuid4().hex}"
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = "trailsift") -> None:
+        self.path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
         self._files, self._location = _locate(spark, self.path)
         self._files.mkdirs(self._location)
         self._files.deleteOnExit(self._location)
 
-    def cleanup(self) -> None:
-        """Remove the folder that this object made."""
+    def __enter__(self) -> TemporaryFolder:
+        return self
+
+    def __exit__(self, *_error: object) -> None:
         self._files.cancelDeleteOnExit(self._location)
         self._files.delete(self._location, True)

@@ -28,19 +28,26 @@ BROWSER_ALERTS = StateTable("alerts", "browser_id string, n_orgs bigint, n_commu
 
 def ingest_sign_ins(spark: SparkSession, inbox: str, output: str) -> StreamingQuery:
     """Load arriving access lines into a table of distinct sign-ins, setting each short line aside once."""
+    # Each short line is a group of its own, so one running aggregate feeds both tables.
+    short_line = F.when(F.col("status") == "short", F.struct("line_id", "raw_line")).alias("short_line")
+    groups = (
+        parse_access_lines(read_arrivals(spark, inbox, ACCESS_LINES))
+        .groupBy(*SIGN_INS.key, short_line)
+        .agg(F.min("line_id").alias("first_line_id"), F.count("*").alias("n_lines"))
+    )
 
-    def changes_of(state: JobState, lines: DataFrame, _number: int) -> Changes:
-        is_ok = F.col("status") == "ok"
-        counts = F.min("line_id").alias("first_line_id"), F.count("*").alias("n_lines")
-        arrived = materialize(lines.where(is_ok).groupBy(*SIGN_INS.key).agg(*counts), spark)
-        return {SIGN_INS: state.accumulated(SIGN_INS, arrived, first_line_id=F.min), SHORT_LINES: lines.where(~is_ok)}
+    def changes_of(_state: JobState, revised: DataFrame, _number: int) -> Changes:
+        revised = materialize(revised, spark)
+        short = revised.where(F.col("short_line").isNotNull()).select("file_name", "short_line.*")
+        return {SIGN_INS: revised.where(F.col("short_line").isNull()), SHORT_LINES: short}
 
-    return start_upserts(parse_access_lines(read_arrivals(spark, inbox, ACCESS_LINES)), output, changes_of)
+    return start_upserts(groups, output, changes_of)
 
 
 def watch_shared_browsers(spark: SparkSession, labels: str, inbox: str, output: str) -> StreamingQuery:
     """Alert on browsers that orgs of different communities use, by the org labels stored beforehand."""
-    communities = read_checked(spark, labels, "org_id string, label_name string, label_kind string").toDF("entity_id", *LABEL)
+    stored = read_checked(spark, labels, "org_id string, label_name string, label_kind string")
+    communities = stored.withColumnRenamed("org_id", "entity_id")
 
     def changes_of(state: JobState, links: DataFrame, _number: int) -> Changes:
         arrived = materialize(lookup(links.distinct(), communities, "entity_id", like=links), spark)

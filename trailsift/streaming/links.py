@@ -34,7 +34,12 @@ SHARED_HOURS = StateTable(
 
 
 def watch_link_growth(
-    spark: SparkSession, history: Paths, detection_start: date, inbox: str, output: str, threshold: int = GROWTH_THRESHOLD
+    spark: SparkSession,
+    history: Paths,
+    detection_start: date,
+    inbox: str,
+    output: str,
+    threshold: int = GROWTH_THRESHOLD,
 ) -> StreamingQuery:
     """Give notice once a link gains its ``threshold``-th new entity, and keep its degree current afterwards.
 
@@ -73,7 +78,10 @@ def watch_hourly_sharing(spark: SparkSession, inbox: str, output: str, min_entit
     def changes_of(state: JobState, links: DataFrame, _number: int) -> Changes:
         hourly = links.groupBy(hour_start(F.col("logged_at")).alias("hour_start"), "link_id", "entity_id")
         arrived = materialize(hourly.agg(F.count("*").alias("n_rows")), spark)
-        stored = state.read(HOURLY_PAIRS, arrived.select(*SHARED_HOURS.key).distinct())
+        # The bound lets Parquet statistics skip every stored file that ends before the batch's earliest hour.
+        earliest = arrived.agg(F.min("hour_start").cast("string")).first()[0]
+        is_recent = F.col("hour_start") >= F.lit(earliest).cast("timestamp_ntz")
+        stored = state.read(HOURLY_PAIRS, arrived.select(*SHARED_HOURS.key).distinct()).where(is_recent)
         hours = stored.unionByName(arrived).groupBy(*SHARED_HOURS.key).agg(
             F.count_distinct("entity_id").alias("n_entities"), F.sum("n_rows").alias("n_rows")
         )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trailsift.operators.network import Network
-from trailsift.operators.reconstruction import judge_vectors, reconstruction_error, unusable_vectors, usable_vectors
+from trailsift.operators.reconstruction import classify_vectors, reconstruction_error, unusable_vectors, usable_vectors
 from trailsift.operators.shards import sharded
 from trailsift.operators.training import Settings, TrainingState, train_epoch
 from trailsift.sources.state import JobState, StateTable
@@ -16,7 +16,7 @@ from trailsift.sources.tables import SESSION_VECTORS, local_table
 from trailsift.sources.vectors import VECTOR_WIDTH, load_network
 from trailsift.streaming.runner import Changes, read_arrivals, start_upserts
 
-VERDICTS = "vector_id bigint, rmse double, verdict string"
+VERDICTS = "vector_id bigint, features array<float>, rmse double, verdict string"
 
 ONLINE_ERRORS = StateTable("errors", "vector_id bigint, batch_no bigint, n_learned bigint, rmse double")
 UNUSABLE_VECTORS = StateTable("quarantine", f"{SESSION_VECTORS}, status string")
@@ -27,7 +27,7 @@ LEARNER = StateTable(
 )
 
 
-def judge_arriving_vectors(
+def score_arriving_vectors(
     spark: SparkSession, network: str, threshold: float, inbox: str, output: str, width: int = VECTOR_WIDTH
 ) -> StreamingQuery:
     """Score vectors with a stored autoencoder as they arrive, appending each verdict exactly once.
@@ -35,13 +35,13 @@ def judge_arriving_vectors(
     ``output/verdicts`` has a folder each for the ``normal``, the ``outlier`` and the ``unusable`` vectors.
     """
     vectors = read_arrivals(spark, inbox, SESSION_VECTORS).drop("split")
-    verdicts = judge_vectors(vectors, load_network(spark, network, width), threshold)
+    verdicts = classify_vectors(vectors, load_network(spark, network, width), threshold)
     writer = verdicts.writeStream.partitionBy("verdict").option("checkpointLocation", f"{output}/checkpoint")
     return writer.start(f"{output}/verdicts", format="parquet")
 
 
 def read_verdicts(spark: SparkSession, output: str) -> DataFrame:
-    """The verdicts that ``judge_arriving_vectors`` has committed to ``output``."""
+    """The verdicts that ``score_arriving_vectors`` has committed to ``output``."""
     return spark.read.schema(VERDICTS).parquet(f"{output}/verdicts")
 
 

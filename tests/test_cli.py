@@ -39,6 +39,18 @@ def test_training_and_scoring_are_separate_commands(spark, sample_dir, tmp_path,
     assert "score_rank" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("command", ["--help", "query --help", "sweep-settings --help"])
+def test_help_says_what_each_command_is_for(command, capsys):
+    with pytest.raises(SystemExit, match="0"):
+        parse(command)
+    assert "settings" in capsys.readouterr().out
+
+
+def test_a_ready_made_query_is_written_as_a_table(spark, sample_dir, tmp_path):
+    cli.main(["query", "link-graph-sizes", "--data-dir", sample_dir, "--output", f"{tmp_path}/sizes"])
+    assert spark.read.parquet(f"{tmp_path}/sizes").count() == 3
+
+
 def test_a_streaming_job_can_run_once(spark, tmp_path):
     frame(spark, ACCESS_LINES, (1, "f", "o`u`i`b`c")).write.parquet(f"{tmp_path}/inbox")
     cli.main(["ingest-sign-ins", "--inbox", f"{tmp_path}/inbox", "--output", f"{tmp_path}/out", "--once"])

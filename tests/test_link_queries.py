@@ -20,6 +20,7 @@ EXACT = [
     (links.entity_similarity, links_sql.ENTITY_SIMILARITY),
     (links.cooccurrence_degrees, links_sql.COOCCURRENCE_DEGREES),
     (links.link_graph_triplets, links_sql.LINK_TRIPLETS),
+    (links.link_graph_core, links_sql.GRAPH_CORE),
     (links.link_graph_sizes, links_sql.GRAPH_SIZES),
     (links.canonical_link_log, links_sql.CANONICAL_LOG),
     (links.entity_cluster_profiles, links_sql.CLUSTER_PROFILES),

@@ -9,11 +9,13 @@ from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from typing import Any, get_args, get_origin, get_type_hints
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from trailsift.jobs import access, entity_map, ingest, link_tables, links, pages, sequences, training, vectors
+from trailsift.plans.catalog import list_queries
 from trailsift.session import build_session
+from trailsift.sources.sinks import require_absent, write_table
 from trailsift.storage import Paths
 from trailsift.streaming import access as access_streams
 from trailsift.streaming import links as link_streams
@@ -80,6 +82,11 @@ STREAMING_JOBS = (
 )
 
 
+def _run_query(spark: SparkSession, query: Callable, data_dir: str, output: str) -> DataFrame:
+    require_absent(spark, output)
+    return write_table(query(spark, data_dir), output)
+
+
 class _StoreMapping(argparse.Action):
     def __call__(self, parser, namespace, values, option_string=None) -> None:
         if not all("=" in value for value in values):
@@ -102,10 +109,14 @@ def _option_for(kind: Any) -> dict[str, Any]:
     return {"type": getattr(kind, "parse", kind)}
 
 
+def _add_command(commands, function: Callable) -> argparse.ArgumentParser:
+    description = inspect.getdoc(function).replace("``", "")
+    summary = description.splitlines()[0].replace("%", "%%")
+    return commands.add_parser(function.__name__.replace("_", "-"), help=summary, description=description)
+
+
 def _add_job(commands, job: Callable) -> argparse.ArgumentParser:
-    description = inspect.getdoc(job).replace("``", "")
-    summary = description.splitlines()[0]
-    command = commands.add_parser(job.__name__.replace("_", "-"), help=summary, description=description)
+    command = _add_command(commands, job)
     command.set_defaults(job=job)
     kinds = get_type_hints(job)
     for name, parameter in list(inspect.signature(job).parameters.items())[1:]:
@@ -117,14 +128,30 @@ def _add_job(commands, job: Callable) -> argparse.ArgumentParser:
     return command
 
 
+def _add_show_option(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--show", type=int, metavar="N", help="print N rows of the result")
+
+
+def _add_queries(commands) -> None:
+    parent = commands.add_parser("query", help="Run a ready-made query on a folder of the standard tables.")
+    queries = parent.add_subparsers(required=True, metavar="QUERY")
+    for query in list_queries():
+        command = _add_command(queries, query)
+        command.set_defaults(job=_run_query, query=query)
+        command.add_argument("--data-dir", required=True)
+        command.add_argument("--output", required=True, help="the Parquet table to write")
+        _add_show_option(command)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all jobs."""
     parser = argparse.ArgumentParser("trailsift", description="Find anomalies and resolve entities in activity logs.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for job in BATCH_JOBS:
-        _add_job(commands, job).add_argument("--show", type=int, metavar="N", help="print N rows of the result")
+        _add_show_option(_add_job(commands, job))
     for job in STREAMING_JOBS:
         _add_job(commands, job).add_argument("--once", action="store_true", help="stop when no file is waiting")
+    _add_queries(commands)
     return parser
 
 
@@ -135,7 +162,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("trailsift").setLevel(logging.INFO)
 
-    result = job(SparkSession.getActiveSession() or build_session(job.__name__), **arguments)
+    result = job(SparkSession.getActiveSession() or build_session(), **arguments)
     if not isinstance(result, StreamingQuery):
         if show:
             result.show(show)

@@ -9,18 +9,19 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailsift.scaling import scratch_scope
+from trailsift import storage
+from trailsift.scaling import scratch_path, scratch_scope
 from trailsift.sources.state import JobState, StateTable
 
 log = logging.getLogger(__name__)
 
+_STEP_PREFIX = "day-"
 
-def list_days(rows: DataFrame, column: str) -> list[date]:
-    """The distinct days in ``column``, earliest first."""
-    days = [row[0] for row in rows.select(column).distinct().collect()]
-    if None in days:
-        raise ValueError(f"some rows have no {column}")
-    return sorted(days)
+
+def applied_days(state: JobState) -> list[date]:
+    """The days that ``state`` holds, in the order in which they were applied."""
+    steps = (step for step in state.steps if step.startswith(_STEP_PREFIX))
+    return [date.fromisoformat(step.removeprefix(_STEP_PREFIX)) for step in steps]
 
 
 def apply_days(
@@ -29,13 +30,18 @@ def apply_days(
     column: str,
     changes_of: Callable[[date, DataFrame], Mapping[StateTable, DataFrame]],
 ) -> None:
-    """Commit ``changes_of(day, its rows)`` for each day that ``state`` lacks.
+    """Commit ``changes_of(day, its stored rows)`` for each day in ``column`` that ``state`` lacks, earliest first.
 
-    A day is applied once and wholly, so a repeated run changes nothing and a stopped one goes on.
+    A day is applied once and wholly, so a repeated run changes nothing and a stopped one goes on. However many
+    days are waiting, ``rows`` is computed once; it is best reduced to what the job needs of each day.
     """
-    for day in list_days(rows, column):
-        if day.isoformat() in state.steps:
-            log.info("%s is already applied to %s", day, state.path)
-            continue
-        with scratch_scope(state.spark):
-            state.commit(day.isoformat(), changes_of(day, rows.where(F.col(column) == day)))
+    spark = state.spark
+    with scratch_scope(spark):
+        waiting = scratch_path(spark, "days")
+        rows.where(~F.col(column).isin(applied_days(state))).write.partitionBy(column).parquet(waiting)
+        for folder in storage.list_names(spark, waiting):
+            day = date.fromisoformat(folder.removeprefix(f"{column}="))
+            day_rows = spark.read.schema(rows.drop(column).schema).parquet(f"{waiting}/{folder}")
+            with scratch_scope(spark):
+                state.commit(f"{_STEP_PREFIX}{day}", changes_of(day, day_rows))
+            log.info("applied %s to %s", day, state.path)

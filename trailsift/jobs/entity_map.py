@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from trailsift.jobs.daily import apply_days
 from trailsift.jobs.link_tables import read_daily_links
-from trailsift.operators.links import distinct_links
 from trailsift.operators.resolution import resolve_edges
 from trailsift.scaling import fits_broadcast, lookup, materialize
 from trailsift.sources.entity_maps import read_entity_map
@@ -73,12 +72,7 @@ def update_entity_map(spark: SparkSession, saved_map: str, log: Paths, state_pat
     if _LOAD_STEP not in state.steps:
         entries = read_entity_map(spark, saved_map).select("entity_id", "canonical_id")
         state.commit(_LOAD_STEP, {SAVED_ENTRIES: entries, ENTITY_MAP: resolve_edges(entries.toDF("src", "dst"))})
-    apply_days(
-        state,
-        read_daily_links(spark, log),
-        "log_day",
-        lambda _, links: merge_links(state, materialize(distinct_links(links))),
-    )
+    apply_days(state, read_daily_links(spark, log).distinct(), "log_day", lambda _, pairs: merge_links(state, pairs))
     saved_id = F.col("saved_id")
     change = F.when(saved_id.isNull(), "inserted").when(saved_id == F.col("canonical_id"), "unchanged")
     return (

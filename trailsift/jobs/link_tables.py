@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailsift import storage
-from trailsift.jobs.daily import apply_days
-from trailsift.jobs.links import ENTITY_AND_LINK
+from trailsift.jobs.daily import applied_days, apply_days
 from trailsift.operators import sketches
-from trailsift.operators.graph import Graph, build_graph, require_distinct_ids
+from trailsift.operators.graph import ENTITY_AND_LINK, Graph, build_graph, require_distinct_ids
 from trailsift.operators.growth import GROWTH_THRESHOLD, check_threshold
-from trailsift.operators.links import distinct_links, entity_links, link_degrees
+from trailsift.operators.links import entity_links, link_degrees
 from trailsift.operators.periods import split_at_day
 from trailsift.operators.resolution import canonicalize
 from trailsift.scaling import materialize, run_together
@@ -72,19 +71,20 @@ def detect_daily_growth(spark: SparkSession, log: Paths, output: str, threshold:
     state, alerts_path = JobState(spark, f"{output}/history"), f"{output}/alerts"
     storage.make_folder(spark, alerts_path)
 
-    def changes_of(day: date, links: DataFrame) -> dict[StateTable, DataFrame]:
-        if not state.steps:
-            return {SEEN_PAIRS: distinct_links(links)}
-        if day.isoformat() < state.steps[-1]:
-            raise ValueError(f"{day} comes too late: the history already holds {state.steps[-1]}")
-        new_pairs = materialize(state.unseen(SEEN_PAIRS, distinct_links(links)))
+    def changes_of(day: date, pairs: DataFrame) -> dict[StateTable, DataFrame]:
+        earlier = applied_days(state)
+        if not earlier:
+            return {SEEN_PAIRS: pairs}
+        if day < earlier[-1]:
+            raise ValueError(f"{day} comes too late: the history already holds {earlier[-1]}")
+        new_pairs = materialize(state.unseen(SEEN_PAIRS, pairs))
         grown = link_degrees(new_pairs).toDF("link_id", "new_entities").where(F.col("new_entities") >= threshold)
         prior = link_degrees(state.read(SEEN_PAIRS, grown.select("link_id"))).toDF("link_id", "prior_degree")
         alerts = grown.join(prior, "link_id", "left").fillna(0).withColumn("log_day", F.lit(day))
         replace_partitions(alerts, alerts_path, "log_day", [day])
         return {SEEN_PAIRS: new_pairs}
 
-    apply_days(state, read_daily_links(spark, log), "log_day", changes_of)
+    apply_days(state, read_daily_links(spark, log).distinct(), "log_day", changes_of)
     alerts = spark.read.schema(DAILY_ALERTS).parquet(alerts_path)
     return alerts.select("log_day", "link_id", "prior_degree", "new_entities")
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from trailsift.jobs.ingest import read_map_with_quarantine
 from trailsift.operators import growth, resolution
-from trailsift.operators.graph import HUB_DEGREE, Graph, build_graph, endpoints, graph_size
+from trailsift.operators.graph import ENTITY_AND_LINK, HUB_DEGREE, Graph, build_graph, endpoints, graph_size
 from trailsift.operators.growth import GROWTH_THRESHOLD
 from trailsift.operators.links import combine_periods, entity_links
 from trailsift.scaling import materialize, run_together
@@ -22,8 +22,6 @@ from trailsift.sources.link_logs import DEFAULT_LAYOUT, LinkLayout, parse_link_l
 from trailsift.sources.sinks import require_absent, stored_once, write_once, write_report, write_table
 from trailsift.storage import Paths
 
-ENTITY_AND_LINK = ("entity", "link")
-
 
 def _scan_pairs(spark: SparkSession, baseline: Paths, detection: Paths, output: str, layout: LinkLayout) -> DataFrame:
     """The stored ``growth.pair_periods`` of raw logs, with ``n_lines``.
@@ -163,10 +161,9 @@ def export_link_graph(spark: SparkSession, logs: Paths, output: str, layout: Lin
     """Export the weighted entity-to-link graph with consecutive ids, as ``vertices`` and JSON ``edges``."""
     require_absent(spark, output)
     graph = build_graph(_scan_pairs(spark, logs, [], output, layout), "dense", ENTITY_AND_LINK, weight="n_lines")
-    edges = materialize(graph.edges)
     run_together(
         spark,
         lambda: graph.vertices.write.parquet(f"{output}/vertices"),
-        lambda: edges.select("src", "dst", "weight").write.json(f"{output}/edges"),
+        lambda: graph.edges.select("src", "dst", "weight").write.json(f"{output}/edges"),
     )
-    return edges.withColumnsRenamed({"src_name": "entity_id", "dst_name": "link_id"})
+    return graph.edges.withColumnsRenamed({"src_name": "entity_id", "dst_name": "link_id"})

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from trailsift.jobs.daily import apply_days
 from trailsift.operators import evidence, sequences
 from trailsift.operators.sequences import PAIR, UNSEEN_PROBABILITY
-from trailsift.scaling import materialize
 from trailsift.sources.sequences import (
     MODEL_FILES,
     SCORE_FILES,
@@ -48,12 +47,12 @@ def merge_training_days(spark: SparkSession, sessions: Paths, state_path: str) -
     """Merge each new day's pair counts into a stored model, without rereading earlier days."""
     state = JobState(spark, state_path)
 
-    def changes_of(day: date, rows: DataFrame) -> dict[StateTable, DataFrame]:
-        counts = materialize(sequences.bigram_counts(sequences.bigrams(rows.select("token"))))
+    def changes_of(day: date, counts: DataFrame) -> dict[StateTable, DataFrame]:
         dated = counts.withColumns({"first_day": F.lit(day), "last_day": F.lit(day)})
         return {PAIR_COUNTS: state.accumulated(PAIR_COUNTS, dated, first_day=F.min, last_day=F.max)}
 
-    apply_days(state, read_checked(spark, sessions, DAILY_SEQUENCES), "batch_day", changes_of)
+    pairs = sequences.bigrams(read_checked(spark, sessions, DAILY_SEQUENCES).select("batch_day", "token"))
+    apply_days(state, sequences.bigram_counts(pairs, ["batch_day"]), "batch_day", changes_of)
     model = sequences.transition_probabilities(state.read(PAIR_COUNTS))
     return model.select(*PAIR, "n_pairs", "cp", "first_day", "last_day")
 

@@ -14,6 +14,9 @@ from trailsift.scaling import lookup, materialize, number_rows
 # A vertex with more incoming edges than this is a hub.
 HUB_DEGREE = 10
 
+# The kinds of vertex in the graph of a link table.
+ENTITY_AND_LINK = ("entity", "link")
+
 _COUNTED_ENDS = {"in": ["dst"], "out": ["src"], "both": ["src", "dst"]}
 
 
@@ -73,6 +76,7 @@ def build_graph(
         for end, kind in zip(("src", "dst"), kinds, strict=True):
             numbers = vertices_of_kind(vertices, kind).select("name", "id").toDF(f"{end}_name", end)
             edges = lookup(edges, numbers, f"{end}_name", like=named)
+        edges = materialize(edges)
     return Graph(vertices, edges.select("src_name", "dst_name", "src", "dst", "weight"))
 
 

@@ -7,8 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from trailsift.jobs import entity_map, link_tables
-from trailsift.operators import cooccurrence, growth, links, resolution, similarity
-from trailsift.operators.graph import HUB_DEGREE
+from trailsift.operators import cooccurrence, graph, growth, links, resolution, similarity
 from trailsift.operators.periods import split_at_day
 from trailsift.plans.raw_links import DETECTION_START, saved_map_folder
 from trailsift.scaling import scratch_path
@@ -48,6 +47,16 @@ def link_graph_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
     return links.link_triplets(_baseline(spark, data_dir))
 
 
+def link_graph_core(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The baseline's entities and links with over ten edges, as plot nodes with the component that they form.
+
+    The whole graph is too large to draw; this is the part that holds its giant clusters together.
+    """
+    whole = graph.build_graph(_baseline(spark, data_dir), kinds=graph.ENTITY_AND_LINK)
+    nodes, _ = graph.node_link_tables(graph.degree_subgraph(whole, direction="both"))
+    return nodes
+
+
 def link_graph_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of the baseline, detection and combined graphs, and how many entity pairs each would give."""
     return links.period_graph_sizes(*_periods(spark, data_dir))
@@ -98,7 +107,7 @@ def daily_link_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolved_growth_without_hubs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Growth alerts with hubs left out of the resolution, so that one giant group hides no intrusion."""
-    return growth.resolved_degree_growth(*_periods(spark, data_dir), hub_threshold=HUB_DEGREE)
+    return growth.resolved_degree_growth(*_periods(spark, data_dir), hub_threshold=graph.HUB_DEGREE)
 
 
 def growth_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

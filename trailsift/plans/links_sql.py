@@ -79,6 +79,20 @@ SELECT entity_id, link_id, count(*) AS weight, count(*) OVER (PARTITION BY entit
 FROM used WHERE in_baseline GROUP BY entity_id, link_id
 """
 
+GRAPH_CORE = f"""
+WITH RECURSIVE {LINK_TABLES},
+nodes AS (
+    SELECT row_number() OVER (ORDER BY name, kind) - 1 AS node_id, name, kind, count(*) AS degree
+    FROM (SELECT entity_id AS name, 'entity' AS kind FROM base UNION ALL SELECT link_id, 'link' FROM base)
+    GROUP BY name, kind HAVING degree > 10),
+kept AS (
+    SELECT e.node_id AS entity_a, l.node_id AS entity_b
+    FROM base JOIN nodes e ON e.name = entity_id AND e.kind = 'entity'
+    JOIN nodes l ON l.name = link_id AND l.kind = 'link'),
+{groups_of("kept")}
+SELECT nodes.*, coalesce(canonical_id, node_id) AS component FROM nodes LEFT JOIN resolved ON entity_id = node_id
+"""
+
 GRAPH_SIZES = f"""
 WITH {LINK_TABLES},
 tagged AS (SELECT *, unnest([if(in_baseline, 'baseline', 'detection'), 'combined']) AS graph_name FROM used),

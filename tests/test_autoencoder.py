@@ -110,6 +110,15 @@ def test_training_is_the_same_whatever_the_row_order_and_finds_planted_anomalies
     assert_rows(worst.select("vector_id"), zip(range(10)))
 
 
+def test_losing_the_cached_shards_changes_nothing(spark):
+    start = training.TrainingState.starting_from(Network.random(WIDTH, hidden=(4, 2)))
+    with shards.sharded(frame(spark, VECTORS, *enumerate(habits(200))), WIDTH, n_shards=3) as dealt:
+        cached = training.train_epoch(dealt, start, QUICK)
+        spark.catalog.clearCache()
+        recomputed = training.train_epoch(dealt, start, QUICK)
+    assert np.array_equal(cached.network.parameters, recomputed.network.parameters)
+
+
 def test_a_draw_is_exact_repeatable_and_bounded_by_the_vectors(spark):
     vectors = spark.range(200).toDF("vector_id")
     drawn = reconstruction.draw_vectors(vectors, 50).collect()

@@ -12,7 +12,6 @@ import pytest
 from tests.support import assert_rows, frame
 from trailsift.jobs.entity_map import ENTITY_MAP
 from trailsift.sources import tables
-from trailsift.sources.sequences import TRANSITION_MODEL
 from trailsift.sources.state import JobState
 from trailsift.streaming import access, links, sessions, vectors
 from trailsift.streaming.runner import drain
@@ -66,7 +65,8 @@ def test_a_late_event_splits_the_transition_that_it_falls_into(spark, deliver):
 
 
 def test_a_score_is_revised_when_its_session_continues(spark, deliver, tmp_path):
-    frame(spark, TRANSITION_MODEL, ("a", "b", "a b", 0.25), ("b", "a", "b a", 1.0)).write.parquet(f"{tmp_path}/model")
+    model = frame(spark, "bigram string, unigram string, cp double", ("a b", "a", 0.25), ("b a", "b", 1.0))
+    model.write.parquet(f"{tmp_path}/model")
     job = partial(sessions.score_arriving_sessions, spark, f"{tmp_path}/model")
     send = partial(deliver, job, tables.DAILY_SEQUENCES)
     send(("s", ["a", "b"], DETECTION_DAY), ("other", ["x", "y"], DETECTION_DAY))

@@ -112,7 +112,9 @@ def _option_for(kind: Any) -> dict[str, Any]:
 def _add_command(commands, function: Callable) -> argparse.ArgumentParser:
     description = inspect.getdoc(function).replace("``", "")
     summary = description.splitlines()[0].replace("%", "%%")
-    return commands.add_parser(function.__name__.replace("_", "-"), help=summary, description=description)
+    command = commands.add_parser(function.__name__.replace("_", "-"), help=summary, description=description)
+    command.add_argument("--conf", **_option_for(Mapping[str, str]), default={}, help="Spark settings")
+    return command
 
 
 def _add_job(commands, job: Callable) -> argparse.ArgumentParser:
@@ -158,11 +160,13 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that ``argv`` names."""
     arguments = vars(build_parser().parse_args(argv))
-    job, show, once = (arguments.pop(name, None) for name in ("job", "show", "once"))
+    job, settings, show, once = (arguments.pop(name, None) for name in ("job", "conf", "show", "once"))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("trailsift").setLevel(logging.INFO)
 
-    result = job(SparkSession.getActiveSession() or build_session(), **arguments)
+    # Left to itself, an idle stream lists its inbox a hundred times a second.
+    settings = {"spark.sql.streaming.pollingDelay": "2s", **settings}
+    result = job(SparkSession.getActiveSession() or build_session(settings=settings), **arguments)
     if not isinstance(result, StreamingQuery):
         if show:
             result.show(show)

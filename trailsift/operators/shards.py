@@ -142,6 +142,7 @@ def _result(part: int, n_vectors: int, total: np.ndarray) -> pa.RecordBatch:
 
 
 def _add(parts: pa.Table, dtype: np.dtype) -> pa.RecordBatch:
-    parts = parts.sort_by("part")
-    total = sum(np.frombuffer(value.as_buffer(), dtype) for value in parts["total"])
-    return _result(parts["part"][0].as_py() // FAN_IN, sum(parts["n_vectors"].to_pylist()), total)
+    """The sum of up to ``FAN_IN`` results, taken in the order of their numbers."""
+    numbers = parts["part"].to_numpy()
+    total = sum(np.frombuffer(parts["total"][row].as_buffer(), dtype) for row in np.argsort(numbers))
+    return _result(numbers[0] // FAN_IN, sum(parts["n_vectors"].to_pylist()), total)

@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from trailsift.sources.tables import read_checked
 from trailsift.storage import Paths
 
-TRANSITION_MODEL = "unigram string, next_token string, bigram string, cp double"
-
 # The most files that a stored model and a stored ranking consist of.
 MODEL_FILES = 200
 SCORE_FILES = 10
@@ -27,8 +25,10 @@ def save_transitions(model: DataFrame, path: str, files: int = MODEL_FILES) -> N
 
 
 def load_transitions(spark: SparkSession, path: str) -> DataFrame:
-    """The model that ``save_transitions`` stored."""
-    return read_checked(spark, path, TRANSITION_MODEL)
+    """A stored model. ``next_token`` follows from the other columns, so models saved without it load too."""
+    model = read_checked(spark, path, "unigram string, bigram string, cp double")
+    next_token = F.substr("bigram", F.length("unigram") + 2).alias("next_token")
+    return model.select("unigram", next_token, "bigram", "cp")
 
 
 def write_ranked_scores(ranked: DataFrame, path: str, files: int = SCORE_FILES) -> None:

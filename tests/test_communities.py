@@ -5,7 +5,7 @@ import pytest
 
 from tests import brute_force
 from tests.support import assert_rows, frame, link_frame
-from trailsift.operators import communities, efficacy, periods, propagation
+from trailsift.operators import communities, crowds, efficacy, periods, propagation
 from trailsift.operators.graph import Graph
 from trailsift.operators.links import typed_links
 
@@ -59,6 +59,23 @@ def test_votes_over_crowded_links_equal_those_along_listed_edges(spark, small_cr
     assert_rows(communities.entity_communities(frame(spark, TYPED_LINKS, *rows), n_rounds), expected)
 
 
+@pytest.mark.parametrize("crowded_degree", [3, 12], ids=["overlapping crowded links", "one crowded link"])
+def test_communities_are_the_same_without_any_broadcast(spark, monkeypatch, as_if_huge, crowded_degree):
+    monkeypatch.setattr(crowds, "CROWDED_DEGREE", crowded_degree)
+    rows = [(org, "IP", link) for org, link in brute_force.skewed_links(9, 25, 30, 35)]
+    rows += [(f"e{n}", "IP", "proxy") for n in range(5, 30)]
+    labels = brute_force.label_history(brute_force.votes_between(rows), 2)[-1]
+    expected = [(name, *label) for (name, kind), label in labels.items() if kind == "Org"]
+    assert_rows(communities.entity_communities(frame(spark, TYPED_LINKS, *rows), 2), expected)
+
+
+def test_a_crowd_settles_like_its_listed_edges(spark, monkeypatch):
+    links = typed_links(frame(spark, SIGN_INS, *((org, "proxy", f"b{org}") for org in "ABCDE"), ("F", "i", "bA")))
+    listed = communities.settled_communities(links).collect()
+    monkeypatch.setattr(crowds, "CROWDED_DEGREE", 3)
+    assert_rows(communities.settled_communities(links), listed)
+
+
 @pytest.mark.parametrize("patience", [3, 40])
 def test_no_vertex_is_outvoted_once_labels_are_settled(spark, patience):
     votes = defaultdict(Counter)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from trailsift.operators.crowds import Crowds, find_crowds, is_crowded
 from trailsift.operators.graph import HUB_DEGREE
 from trailsift.operators.links import distinct_links, entity_degrees, link_key, shared_memberships
-from trailsift.scaling import first_per_group, lookup, materialize, rank_within, run_together, shuffle_width
+from trailsift.scaling import first_per_group, lookup, materialize, rank_within, shuffle_width
 
 # A link's entities are paired in tiles of about this many by this many.
 TILE_ENTITIES = 256
@@ -99,9 +99,7 @@ def neighbour_counts(memberships: DataFrame) -> DataFrame:
     listed = edges.select(F.inline(F.array(*both_ways)))
     counts = []
     if crowds := find_crowds(memberships):
-        beyond_main = _neighbours_beyond_main_link(crowds)
-        listed = _outside_crowds(materialize(listed), crowds, beyond_main)
-        counts = _crowd_neighbour_counts(crowds, beyond_main)
+        listed, counts = _count_by_rank(materialize(listed), crowds)
     is_smaller = (F.col("neighbour") < F.col("entity_id")).cast("bigint")
     counts.append(listed.select("entity_id", is_smaller.alias("n_before"), (1 - is_smaller).alias("n_after")))
     return (
@@ -125,38 +123,26 @@ def cooccurrence_degrees(links: DataFrame, hub_threshold: int = HUB_DEGREE) -> D
     )
 
 
-def _neighbours_beyond_main_link(crowds: Crowds) -> DataFrame:
-    """Each ``crowd`` with every ``neighbour`` that is on one of its side links but not on its main link."""
-    members = crowds.members.toDF("neighbour", "link_id")
-    reached = lookup(members, crowds.side_links, "link_id").drop("link_id").distinct()
-    on_main = members.toDF("neighbour", "main_link")
-    return materialize(reached.join(on_main, on_main.columns, "left_anti").select("crowd", "neighbour"))
+def _count_by_rank(listed: DataFrame, crowds: Crowds) -> tuple[DataFrame, list[DataFrame]]:
+    """The ``listed`` neighbours that are met on no crowded link, and terms that sum to the count of those that are.
 
-
-def _outside_crowds(listed: DataFrame, crowds: Crowds, beyond_main: DataFrame) -> DataFrame:
-    """The listed neighbours that an entity doesn't also meet on a crowded link."""
-    placed = materialize(lookup(listed, crowds.entities.drop("n_crowded_links"), "entity_id", "left"))
-    off_main = lookup(placed, crowds.members.toDF("neighbour", "main_link"), ["neighbour", "main_link"], "left_anti")
-    return lookup(off_main, beyond_main, ["crowd", "neighbour"], "left_anti", like=placed)
-
-
-def _crowd_neighbour_counts(crowds: Crowds, beyond_main: DataFrame) -> list[DataFrame]:
-    """Terms that sum to each entity's smaller and larger neighbours on crowded links.
-
-    On the main link these are given by its rank there. Beyond it, they are its rank when its crowd is sorted in
-    among those further neighbours, less its rank within the crowd alone.
+    On an entity's main link, its rank says how many neighbours are smaller and larger. For those met only on side
+    links, it is its rank when its crowd is sorted in among them, less its rank within the crowd alone.
     """
-    own = crowds.entities.where(F.col("n_crowded_links") > 1).select("crowd", "entity_id")
-    mixed = own.withColumn("is_own", F.lit(True)).union(beyond_main.withColumn("is_own", F.lit(False)))
-    on_links, among_all, among_own = run_together(
-        own.sparkSession,
-        lambda: rank_within(crowds.members.toDF("entity_id", "main_link"), ["main_link"], ["entity_id"]),
-        lambda: rank_within(mixed, ["crowd"], ["entity_id"]),
-        lambda: rank_within(own, ["crowd"], ["entity_id"]),
-    )
-    terms = [
-        on_links.join(crowds.entities, ["entity_id", "main_link"], "left_semi"),
-        among_all.where("is_own"),
-        among_own.withColumns({"n_before": -F.col("n_before"), "n_after": -F.col("n_after")}),
-    ]
-    return [term.select("entity_id", "n_before", "n_after") for term in terms]
+    on_main = crowds.members.toDF("neighbour", "main_link")
+    placed = materialize(lookup(listed, crowds.entities.drop("n_crowded_links"), "entity_id", "left"))
+    remaining = lookup(placed, on_main, on_main.columns, "left_anti")
+    ranked = rank_within(crowds.members.toDF("entity_id", "main_link"), ["main_link"], ["entity_id"])
+    terms = [ranked.join(crowds.entities, ["entity_id", "main_link"], "left_semi")]
+
+    if crowds.side_links is not None:
+        on_sides = lookup(crowds.members.toDF("neighbour", "link_id"), crowds.side_links, "link_id").drop("link_id")
+        further = on_sides.distinct().join(on_main, on_main.columns, "left_anti")
+        further = materialize(further.select("crowd", "neighbour"))
+        remaining = lookup(remaining, further, further.columns, "left_anti", like=placed)
+        own = crowds.entities.where(F.col("n_crowded_links") > 1).select("crowd", "entity_id")
+        mixed = own.withColumn("is_own", F.lit(True)).union(further.withColumn("is_own", F.lit(False)))
+        among_all, among_own = (rank_within(rows, ["crowd"], ["entity_id"]) for rows in (mixed, own))
+        negated = {name: -F.col(name) for name in ("n_before", "n_after")}
+        terms += [among_all.where("is_own"), among_own.withColumns(negated)]
+    return remaining, [term.select("entity_id", "n_before", "n_after") for term in terms]

@@ -24,12 +24,13 @@ class Crowds:
     """The crowded part of a link table.
 
     ``members`` has ``entity_id`` and ``link_id``. ``entities`` has, per ``entity_id``, its ``crowd``,
-    ``main_link`` and ``n_crowded_links``. ``side_links`` has ``crowd``, ``main_link`` and ``link_id``.
+    ``main_link`` and ``n_crowded_links``. ``side_links`` has ``crowd``, ``main_link`` and ``link_id``; it is None
+    if no entity is on two crowded links.
     """
 
     members: DataFrame
     entities: DataFrame
-    side_links: DataFrame
+    side_links: DataFrame | None
 
 
 def is_crowded() -> Column:
@@ -50,6 +51,8 @@ def find_crowds(memberships: DataFrame) -> Crowds | None:
         )
     )
     members = crowded.select("entity_id", "link_id")
+    if entities.where(F.col("n_crowded_links") > 1).isEmpty():
+        return Crowds(members, entities, None)
     delegates = entities.groupBy("crowd", "main_link").agg(F.min("entity_id").alias("entity_id"))
     side_links = lookup(members, delegates, "entity_id").where(F.col("link_id") != F.col("main_link"))
     return Crowds(members, entities, materialize(side_links.select("crowd", "main_link", "link_id")))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from trailsift.operators.components import connected_components
 from trailsift.operators.crowds import Crowds
 from trailsift.operators.graph import Graph
-from trailsift.scaling import first_per_group, lookup, materialize
+from trailsift.scaling import first_per_group, lookup, materialize, run_together
 
 ROUNDS = 5
 
@@ -47,10 +47,10 @@ def label_rounds(ballots: Ballots) -> Iterator[DataFrame]:
     """The stored ``(id, label)`` after the first round, the second, and so on without end."""
     own_labels = ballots.crowds and ballots.crowds.entities.select("entity_id", "entity_id").toDF("id", "label")
     cast = ballots.edges.withColumns({"label": F.col("src"), "votes": F.col("first_votes")})
-    labels = materialize(_elect(cast, ballots.crowds, own_labels, is_tallied=True))
+    labels = _elect(cast, ballots.crowds, own_labels, is_tallied=True)
     while True:
         yield labels
-        labels = materialize(next_labels(ballots, labels))
+        labels = next_labels(ballots, labels)
 
 
 def labels_after(ballots: Ballots, n_rounds: int) -> DataFrame:
@@ -61,7 +61,7 @@ def labels_after(ballots: Ballots, n_rounds: int) -> DataFrame:
 
 
 def next_labels(ballots: Ballots, labels: DataFrame, keep_on_tie: bool = False) -> DataFrame:
-    """The labels one round after the stored ``labels``. With ``keep_on_tie``, only an outvoted label changes."""
+    """The stored labels one round after ``labels``. With ``keep_on_tie``, only an outvoted label changes."""
     cast = lookup(ballots.edges, labels.toDF("src", "label"), "src").drop("src", "first_votes")
     if keep_on_tie:
         cast = cast.unionByName(_with_crowd(labels, ballots.crowds).withColumn("votes", F.lit(0.5)))
@@ -85,7 +85,7 @@ def settled_labels(ballots: Ballots, patience: int = PATIENCE) -> DataFrame:
     while not (changes := _differences(labels, after)).isEmpty():
         merged = lookup(labels, connected_components(changes.distinct()).toDF("label", "merged"), "label", "left")
         labels = materialize(merged.select("id", F.coalesce("merged", "label").alias("label")))
-        after = materialize(next_labels(ballots, labels, keep_on_tie=True))
+        after = next_labels(ballots, labels, keep_on_tie=True)
     return labels
 
 
@@ -117,16 +117,26 @@ def _with_crowd(rows: DataFrame, crowds: Crowds | None) -> DataFrame:
 
 
 def _elect(cast: DataFrame, crowds: Crowds | None, labels: DataFrame | None, is_tallied: bool = False) -> DataFrame:
-    """Each vertex's winning label. ``is_tallied`` says that ``cast`` has no label twice for a vertex."""
-    tally = (cast.where(F.col("crowd").isNull()) if crowds else cast).select("id", "label", "votes")
+    """Each vertex's winning label, stored. ``is_tallied`` says that ``cast`` has no label twice for a vertex."""
+    tally = cast.where(F.col("crowd").isNull()) if crowds else cast
     if not is_tallied:
         tally = tally.groupBy("id", "label").agg(F.sum("votes").alias("votes"))
-    if crowds:
-        tally = tally.union(_tally_in_crowds(cast.where(F.col("crowd").isNotNull()), crowds, labels))
-    return tally.groupBy("id").agg(F.min(F.struct(-F.col("votes"), "label"))["label"].alias("label"))
+    if not crowds:
+        return _winners(tally)
+    outside, inside = run_together(
+        cast.sparkSession,
+        lambda: _winners(tally),
+        lambda: _winners(_tally_in_crowds(cast.where(F.col("crowd").isNotNull()), crowds, labels)),
+    )
+    return outside.union(inside)
+
+
+def _winners(tally: DataFrame) -> DataFrame:
+    return materialize(tally.groupBy("id").agg(F.min(F.struct(-F.col("votes"), "label"))["label"].alias("label")))
 
 
 def _two_leading(tally: DataFrame, group: str) -> DataFrame:
+    """The two labels with most votes in each group, as candidates that bring no votes of their own."""
     leading = first_per_group(tally, [group], [F.desc("votes"), "label"], 2)
     return leading.select(group, "label", F.lit(0).alias("votes"))
 
@@ -135,35 +145,42 @@ def _tally_in_crowds(cast: DataFrame, crowds: Crowds, labels: DataFrame) -> Data
     """For the vertices in crowds: the votes ``cast`` plus those over crowded links, for every label that can win.
 
     A label that gets no listed vote can only win as the one that leads the crowd's votes, or as the runner-up
-    when the leader is the vertex's own label and loses its own votes. The same holds between a crowd's side
-    links and its main link. So two more candidates per vertex make the election exact.
+    when the leader is the vertex's own label and loses its own votes. So two more candidates per vertex make the
+    election exact.
     """
-    own = labels.toDF("entity_id", "label")
-    link_votes = materialize(
-        lookup(crowds.members, own, "entity_id").groupBy("link_id", "label").agg(F.count("*").alias("votes"))
-    )
-    main_votes = link_votes.toDF("main_link", "label", "main_votes")
+    held = lookup(crowds.members, labels.toDF("entity_id", "label"), "entity_id")
+    link_votes = materialize(held.groupBy("link_id", "label").agg(F.count("*").alias("votes")))
+    # Where a vertex finds a label's votes over its crowded links: in the first of these that has the label.
+    tallies = {"main_link": link_votes.withColumnRenamed("link_id", "main_link")}
+    if crowds.side_links is not None:
+        tallies = {"crowd": _crowd_votes(link_votes, crowds), **tallies}
+
+    voters = crowds.entities.withColumnRenamed("entity_id", "id")
+    group = next(iter(tallies))
+    proposals = lookup(voters, _two_leading(tallies[group], group), group)
+    own_votes = voters.join(labels, "id").withColumn("votes", -F.col("n_crowded_links"))
+    candidate = ("id", "crowd", "main_link", "label")
+    terms = reduce(DataFrame.union, (rows.select(*candidate, "votes") for rows in (cast, proposals, own_votes)))
+    counted = candidates = materialize(terms.groupBy(*candidate).agg(F.sum("votes").alias("votes")))
+    for key, tally in tallies.items():
+        found = tally.withColumnRenamed("votes", f"{key}_votes")
+        counted = lookup(counted, found, [key, "label"], "left", like=candidates)
+    total = F.col("votes") + F.coalesce(*(f"{key}_votes" for key in tallies), F.lit(0))
+    return counted.select("id", "label", total.alias("votes"))
 
+
+def _crowd_votes(link_votes: DataFrame, crowds: Crowds) -> DataFrame:
+    """Each crowd's votes over all its links, for the labels on its side links and the two that lead its main link.
+
+    Any other label has votes on the main link only, and fewer than those two.
+    """
     mains = crowds.entities.select("crowd", "main_link", F.col("main_link").alias("link_id")).distinct()
-    crowd_candidates = (
+    side_votes = (
         lookup(link_votes, crowds.side_links, "link_id")
         .unionByName(lookup(mains, _two_leading(link_votes, "link_id"), "link_id"))
         .groupBy("crowd", "main_link", "label")
-        .agg(F.sum("votes").alias("votes"))
+        .agg(F.sum("votes").alias("side_votes"))
     )
-    crowd_votes = materialize(
-        lookup(crowd_candidates, main_votes, ["main_link", "label"], "left").select(
-            "crowd", "label", (F.col("votes") + F.coalesce("main_votes", F.lit(0))).alias("votes")
-        )
-    )
-
-    voters = crowds.entities.withColumnRenamed("entity_id", "id")
-    proposals = lookup(voters, _two_leading(crowd_votes, "crowd"), "crowd")
-    own_votes = voters.join(labels, "id").withColumn("votes", -F.col("n_crowded_links"))
-    candidate = ("id", "crowd", "main_link", "label")
-    terms = reduce(DataFrame.union, (rows.select(*candidate, "votes") for rows in (cast, proposals, own_votes)))
-    candidates = materialize(terms.groupBy(*candidate).agg(F.sum("votes").alias("votes")))
-    by_crowd = lookup(candidates, crowd_votes.toDF("crowd", "label", "crowd_votes"), ["crowd", "label"], "left")
-    by_link = lookup(by_crowd, main_votes, ["main_link", "label"], "left", like=candidates)
-    total = F.col("votes") + F.coalesce("crowd_votes", "main_votes", F.lit(0))
-    return by_link.select("id", "label", total.alias("votes"))
+    both = lookup(side_votes, link_votes.toDF("main_link", "label", "main_votes"), ["main_link", "label"], "left")
+    total = F.col("side_votes") + F.coalesce("main_votes", F.lit(0))
+    return materialize(both.select("crowd", "label", total.alias("votes")))

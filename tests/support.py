@@ -13,7 +13,8 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
-from trailsift.sources.tables import SCHEMAS, local_table
+from trailsift.frames import local_table
+from trailsift.sources.tables import SCHEMAS
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:

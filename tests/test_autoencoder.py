@@ -110,6 +110,13 @@ def test_training_is_the_same_whatever_the_row_order_and_finds_planted_anomalies
     assert_rows(worst.select("vector_id"), zip(range(10)))
 
 
+def test_the_largest_finite_cells_leave_the_network_finite(spark):
+    vectors = frame(spark, VECTORS, *enumerate(habits(40)), (-1, [3e38, -3e38] * (WIDTH // 2)))
+    state = training.fit_autoencoder(vectors, WIDTH, QUICK)
+    assert np.isfinite(state.losses).all()
+    assert np.isfinite(state.network.parameters).all()
+
+
 def test_losing_the_cached_shards_changes_nothing(spark):
     start = training.TrainingState.starting_from(Network.random(WIDTH, hidden=(4, 2)))
     with shards.sharded(frame(spark, VECTORS, *enumerate(habits(200))), WIDTH, n_shards=3) as dealt:

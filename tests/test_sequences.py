@@ -88,3 +88,6 @@ def test_daily_merge_survives_stops_repeats_and_late_days(spark, tmp_path, monke
     expected = [("a", "b", 3, 0.75, first, third), ("a", "c", 1, 0.25, third, third), ("b", "a", 1, 1.0, third, third)]
     assert_rows(jobs.merge_training_days(spark, sessions, state), expected)
     assert_rows(jobs.merge_training_days(spark, sessions, state), expected)
+    deliver(("k", ["a", "b"], None))
+    with pytest.raises(ValueError, match="no batch_day"):
+        jobs.merge_training_days(spark, sessions, state)

@@ -38,7 +38,10 @@ def apply_days(
     spark = state.spark
     with scratch_scope(spark):
         waiting = scratch_path(spark, "days")
-        rows.where(~F.col(column).isin(applied_days(state))).write.partitionBy(column).parquet(waiting)
+        is_waiting = ~F.col(column).isin(applied_days(state)) | F.col(column).isNull()
+        rows.where(is_waiting).write.partitionBy(column).parquet(waiting)
+        if storage.exists(spark, f"{waiting}/{column}=__HIVE_DEFAULT_PARTITION__"):
+            raise ValueError(f"some rows have no {column}")
         for folder in storage.list_names(spark, waiting):
             day = date.fromisoformat(folder.removeprefix(f"{column}="))
             day_rows = spark.read.schema(rows.drop(column).schema).parquet(f"{waiting}/{folder}")

@@ -14,14 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailsift import storage
+from trailsift.frames import local_table
 from trailsift.operators import reconstruction, training
-from trailsift.operators.network import Network
 from trailsift.operators.reconstruction import unusable_vectors, usable_vectors
 from trailsift.operators.shards import Shards, sharded
 from trailsift.operators.training import DEFAULT_SETTINGS, Settings, TrainingState
 from trailsift.scaling import run_together
 from trailsift.sources.sinks import replace_partitions, require_absent, write_once
-from trailsift.sources.tables import local_table
 from trailsift.sources.vectors import (
     VECTOR_WIDTH,
     load_network,
@@ -63,35 +62,34 @@ def run_and_evaluate(
     The runs share the cached training shards and the drawn in-bag vectors, and go side by side.
     """
     spark = train.sparkSession
-    n_test = test.count()
-
-    def run(shards: Shards, settings: Settings) -> DataFrame:
-        state = training.fit_shards(shards, settings)
-        test_errors, in_bag_errors, *_ = run_together(
-            spark,
-            *(
-                partial(write_run_metrics, rows, output, table, settings)
-                for table, rows in {
-                    "test_errors": reconstruction.reconstruction_error(test, state.network, plain),
-                    "in_bag_errors": reconstruction.reconstruction_error(in_bag, state.network),
-                    "losses": _losses(spark, state, shards),
-                    "networks": network_table(spark, state.network),
-                }.items()
-            ),
-        )
-        means = [errors.agg(F.avg("rmse")).first()[0] for errors in (test_errors, in_bag_errors)]
-        figures = (width, shards.n_vectors, n_test, state.losses[0], state.losses[-1], *means, settings.tag)
-        summary = local_table(spark, [figures], RUNS)
-        write_run_metrics(summary, output, "runs", settings)
-        log.info("finished %s", summary.first().asDict())
-        return test_errors
-
     with sharded(train, width, key) as shards:
-        log.info("%d training and %d test vectors of %d cells", shards.n_vectors, n_test, width)
-        plain, in_bag = run_together(
-            spark, lambda: training.mean_vector(shards), lambda: reconstruction.draw_vectors(train, n_test, key)
+        mean, (n_test, in_bag) = run_together(
+            spark, lambda: training.mean_vector(shards), lambda: _count_and_draw(test, train, key)
         )
-        return run_together(spark, *(partial(run, shards, settings) for settings in runs))
+        log.info("%d training and %d test vectors of %d cells", shards.n_vectors, n_test, width)
+
+        def run(settings: Settings) -> DataFrame:
+            state = training.fit_shards(shards, settings)
+            results = {
+                "test_errors": reconstruction.reconstruction_error(test, state.network, mean),
+                "in_bag_errors": reconstruction.reconstruction_error(in_bag, state.network),
+                "losses": _losses(spark, state, shards),
+                "networks": network_table(spark, state.network),
+            }
+            writes = [partial(write_run_metrics, rows, output, table, settings) for table, rows in results.items()]
+            test_errors, in_bag_errors, *_ = run_together(spark, *writes)
+            means = [errors.agg(F.avg("rmse")).first()[0] for errors in (test_errors, in_bag_errors)]
+            log.info("run %s has a mean test error of %s and a mean in-bag error of %s", settings.tag, *means)
+            figures = (width, shards.n_vectors, n_test, state.losses[0], state.losses[-1], *means, settings.tag)
+            write_run_metrics(local_table(spark, [figures], RUNS), output, "runs", settings)
+            return test_errors
+
+        return run_together(spark, *(partial(run, settings) for settings in runs))
+
+
+def _count_and_draw(test: DataFrame, train: DataFrame, key: str) -> tuple[int, DataFrame]:
+    n_test = test.count()
+    return n_test, reconstruction.draw_vectors(train, n_test, key)
 
 
 def _losses(spark: SparkSession, state: TrainingState, shards: Shards) -> DataFrame:
@@ -148,8 +146,8 @@ def train_resumably(
 ) -> DataFrame:
     """Run a long training that saves its state after each epoch and goes on from there after a stop."""
     states = f"{output}/states/{settings.tag}"
-    state = load_training_state(spark, states) or TrainingState.starting_from(Network.random(width))
     with sharded(usable_vectors(read_vectors(spark, train, "train", key), width), width, key) as shards:
+        state = load_training_state(spark, states) or training.fresh_state(shards)
         while len(state.losses) < settings.epochs:
             state = training.train_epoch(shards, state, settings)
             save_training_state(spark, states, state)

@@ -7,12 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trailsift.frames import local_table
 from trailsift.operators.communities import LABEL, community_sizes, entity_communities
 from trailsift.operators.links import ORG, entity_links, typed_links
 from trailsift.operators.periods import BASELINE_FILES, in_baseline, leading_periods, split_periods
 from trailsift.operators.resolution import canonicalize, resolve_entities
 from trailsift.scaling import lookup, materialize, top_rows
-from trailsift.sources.tables import local_table
 
 TOP_COMMUNITIES = 50
 

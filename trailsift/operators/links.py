@@ -11,9 +11,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trailsift.frames import local_table
 from trailsift.functions.fields import is_present
 from trailsift.scaling import lookup, materialize
-from trailsift.sources.tables import local_table
 
 ORG = "Org"
 

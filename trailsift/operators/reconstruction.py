@@ -33,9 +33,14 @@ def n_cells(vectors: DataFrame) -> Column:
     return F.col("features.size") if _is_sparse(vectors) else F.array_size("features")
 
 
+def cell_values(vectors: DataFrame) -> Column:
+    """The stored cells of each of ``vectors``."""
+    return F.col("features.values" if _is_sparse(vectors) else "features")
+
+
 def status_of(vectors: DataFrame, width: int) -> Column:
     """The ``functions.vectors.vector_status`` of each of ``vectors``."""
-    return vector_status(n_cells(vectors), F.col("features.values" if _is_sparse(vectors) else "features"), width)
+    return vector_status(n_cells(vectors), cell_values(vectors), width)
 
 
 def usable_vectors(vectors: DataFrame, width: int) -> DataFrame:

@@ -1,7 +1,7 @@
 """Training vectors dealt into shards, over which a computation is run many times and averaged.
 
 Which shard a vector goes to, its place there and the order in which shards are summed follow from the data and a
-seed alone. So results are the same to the last bit on any cluster, and when a lost task is run again.
+seed alone. So results are the same whatever the size of the cluster, and when a lost task is run again.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from pyspark import StorageLevel, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trailsift.operators.reconstruction import cell_values
+
 # A shard is cached, and streamed through its task, in blocks of this many vectors.
 BLOCK_ROWS = 8192
 
@@ -44,6 +46,7 @@ class Shards:
     width: int
     n_vectors: int
     n_shards: int
+    largest_cell: float
 
     def average(self, work: ShardWork, shared: np.ndarray) -> np.ndarray:
         """The mean of ``work(shard number, its blocks of features, shared)``, weighted by the shards' vectors."""
@@ -91,7 +94,8 @@ def sharded(
     vectors: DataFrame, width: int, key: str = "vector_id", seed: int = 0, n_shards: int | None = None
 ) -> Iterator[Shards]:
     """Deal usable vectors with a unique ``key`` at random into shards, which stay cached inside the block."""
-    n_vectors = vectors.count()
+    magnitude = F.greatest(F.array_max(cell_values(vectors)), -F.array_min(cell_values(vectors)), F.lit(0.0))
+    n_vectors, largest_cell = vectors.agg(F.count("*"), F.max(magnitude)).first()
     if n_vectors == 0:
         raise ValueError("there is no usable training vector")
     n_shards = n_shards or shard_count(n_vectors)
@@ -105,7 +109,7 @@ def sharded(
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     try:
-        yield Shards(blocks, width, n_vectors, n_shards)
+        yield Shards(blocks, width, n_vectors, n_shards, largest_cell)
     finally:
         blocks.unpersist()
 

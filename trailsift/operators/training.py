@@ -15,15 +15,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from trailsift.frames import local_table
 from trailsift.operators.network import HIDDEN_WIDTHS, Network, to_matrix
 from trailsift.operators.reconstruction import CHUNK_ROWS
 from trailsift.operators.shards import BLOCK_ROWS, Blocks, Shards, sharded, weighted_mean
-from trailsift.sources.tables import local_table
 
 # RMSProp's memory of squared gradients, and what keeps its divisor from 0.
 DECAY = 0.9
 EPSILON = 1e-10
 
+# With a cell beyond this, squared errors and gradients could overflow in single precision.
+SINGLE_PRECISION_LIMIT = 1e6
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -66,6 +69,14 @@ class TrainingState:
         return cls(network, np.zeros_like(network.parameters))
 
 
+def fresh_state(shards: Shards, hidden: Sequence[int] = HIDDEN_WIDTHS, seed: int = 0) -> TrainingState:
+    """The start of a new training, in single precision where that is safe since it is twice as fast."""
+    network = Network.random(shards.width, hidden, seed)
+    if shards.largest_cell > SINGLE_PRECISION_LIMIT:
+        network = Network(network.widths, network.parameters.astype(np.float64))
+    return TrainingState.starting_from(network)
+
+
 def rmsprop_update(parameters: np.ndarray, mean_square: np.ndarray, gradient: np.ndarray, rate: float) -> None:
     """Move ``parameters`` and ``mean_square`` one step, in place. ``gradient`` is used up."""
     buffer = np.square(gradient)
@@ -106,7 +117,7 @@ def fit_shards(
     shards: Shards, settings: Settings, hidden: Sequence[int] = HIDDEN_WIDTHS, seed: int = 0
 ) -> TrainingState:
     """Train a fresh autoencoder on vectors that are already dealt into shards."""
-    state = TrainingState.starting_from(Network.random(shards.width, hidden, seed))
+    state = fresh_state(shards, hidden, seed)
     for _ in range(settings.epochs):
         state = train_epoch(shards, state, settings, seed)
     return state

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailsift import storage
+from trailsift.frames import local_table
 from trailsift.functions.fields import backtick_fields, computed_once
 from trailsift.sources.malformed import handle_malformed
-from trailsift.sources.tables import local_table
 from trailsift.storage import Paths
 
 # The fields of a line, in order.

@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailsift import storage
+from trailsift.frames import local_table
 from trailsift.functions.fields import comma_fields, computed_once, is_well_quoted, quoted_field, starts_plainly
 from trailsift.scaling import lookup
 from trailsift.sources.malformed import handle_malformed
-from trailsift.sources.tables import SchemaError, local_table
+from trailsift.sources.tables import SchemaError
 from trailsift.storage import Paths
 
 # The columns that are loaded by default, and their names in a header file.

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trailsift import storage
+from trailsift.frames import local_table
 from trailsift.scaling import first_per_group, fits_broadcast, lookup, run_together
-from trailsift.sources.tables import local_table
 
 # A table that has grown to this many folders is rewritten as one by its next step.
 MAX_FOLDERS = 32

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailsift import storage
+from trailsift.frames import local_table
 from trailsift.operators.network import MAX_PARAMETERS, Network
 from trailsift.operators.training import TrainingState
-from trailsift.sources.tables import NETWORK_LAYERS, SchemaError, local_table, read_checked
+from trailsift.sources.tables import NETWORK_LAYERS, SchemaError, read_checked
 from trailsift.storage import Paths
 
 # The number of cells of a ready-made session vector.

@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from trailsift.frames import local_table
 from trailsift.operators.network import Network
 from trailsift.operators.reconstruction import classify_vectors, reconstruction_error, unusable_vectors, usable_vectors
 from trailsift.operators.shards import sharded
 from trailsift.operators.training import Settings, TrainingState, train_epoch
 from trailsift.sources.state import JobState, StateTable
-from trailsift.sources.tables import SESSION_VECTORS, local_table
+from trailsift.sources.tables import SESSION_VECTORS
 from trailsift.sources.vectors import VECTOR_WIDTH, load_network
 from trailsift.streaming.runner import Changes, read_arrivals, start_upserts
 

@@ -110,6 +110,12 @@ def test_an_entity_map_survives_saving_or_is_refused(spark, tmp_path):
         write_entity_map(frame(spark, schema, ("a,b", "c")), f"{tmp_path}/ambiguous")
 
 
+def test_archived_files_come_back_under_their_odd_names(spark, tmp_path):
+    rows = [(name, name) for name in ("a[1]", "a:b", "k=v/part-1", " back\\slash ", "x/*")]
+    paths = archive.restore_access_files(frame(spark, "file_name string, raw_line string", *rows), f"{tmp_path}/logs")
+    assert_rows(read_access_lines(spark, paths), rows)
+
+
 @pytest.mark.parametrize("name", ["../outside", "/absolute", "_hidden", ""])
 def test_archived_file_names_cannot_leave_their_folder_or_vanish(spark, tmp_path, name):
     with pytest.raises(ValueError, match="visible file"):

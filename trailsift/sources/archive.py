@@ -1,6 +1,7 @@
 """Restore a collector's files from the tables that archive their lines, so that jobs can be run on the past.
 
-Lines come back unchanged. A large file comes back in parts, one for each task that holds some of its lines.
+Lines are written unchanged, though Spark's text reader drops a byte-order mark that happens to open a file. A large
+file comes back in parts, one for each task that holds some of its lines.
 """
 
 from __future__ import annotations
@@ -44,7 +45,7 @@ def restore_access_files(lines: DataFrame, folder: str) -> list[str]:
         if any(not step or step.startswith(("_", ".")) for step in name.split("/")):
             raise ValueError(f"{name!r} is not the name of a visible file inside a log folder")
         storage.rename(spark, parts, f"{folder}/{name}")
-    return [f"{folder}/{name}" for name in storage.list_names(spark, folder)]
+    return [f"{folder}/{storage.escape_glob(name)}" for name in storage.list_names(spark, folder)]
 
 
 def restore_entity_map(lines: DataFrame, folder: str) -> str:

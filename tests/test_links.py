@@ -87,6 +87,14 @@ def test_a_link_shared_by_everyone_is_never_expanded_into_pairs(spark):
     assert similarity.similar_entities(table).isEmpty()
 
 
+def test_a_mass_of_twins_is_paired_without_storing_the_pairs(spark):
+    twins = link_frame(spark, [(f"twin{n}", "popular") for n in range(2000)])
+    chained = link_frame(spark, [(f"c{n}", link) for n in range(1000) for link in ("popular", f"couple{n // 2}")])
+    similar = similarity.similar_entities(twins.union(chained))
+    assert similar.count() == 2000 * 1999 // 2 + 2000 * 1000 + 500
+    assert spark.read.parquet(*similar.inputFiles()).count() < 10_000
+
+
 def test_replacing_entities_twice_changes_nothing(spark):
     mapping = resolution.resolve_entities(link_frame(spark, BASELINE))
     once = resolution.canonicalize(link_frame(spark, "C:x D:x"), mapping)

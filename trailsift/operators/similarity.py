@@ -35,7 +35,7 @@ def similar_entities(links: DataFrame, threshold: float = 0.5) -> DataFrame:
     twins = entities.groupBy("twins", "entity_degree", "n_shared").agg(
         F.min("entity_id").alias("entity_id"), F.count("*").alias("n_twins")
     )
-    # With its size in front, the greater of two sets of twins is the one that is worth spreading.
+    # With its size in front, of two sets of twins the one with more entities compares as the greater.
     twins = twins.withColumn("twins", F.struct("n_twins", F.col("twins").alias("name")))
     twin_links = materialize(lookup(members, twins, "entity_id").drop("entity_id", "n_shared", "n_twins"))
 
@@ -82,12 +82,16 @@ def _overlaps(twin_links: DataFrame, threshold: float) -> DataFrame:
 
 
 def _expand(matches: DataFrame, entities: DataFrame) -> DataFrame:
-    """The pairs of entities behind matching sets of twins. They are produced spread out, and never shuffled."""
+    """The pairs of entities behind matching sets of twins.
+
+    Only the side with ``few`` twins is written out. The ``many`` are dealt over all tasks and meet their partners
+    there, so the pairs themselves are never stored or shuffled.
+    """
     members = entities.select("twins", "entity_id")
-    halves = materialize(lookup(members.toDF("many", "one"), matches, "many"))
-    dealt = halves.repartition(shuffle_width(halves.sparkSession), "one")
+    partners = materialize(lookup(members.toDF("few", "other"), matches, "few"))
+    many = members.toDF("many", "one")
     return (
-        lookup(dealt, members.toDF("few", "other"), "few", like=halves)
+        lookup(many.repartition(shuffle_width(many.sparkSession), "one"), partners, "many", like=many)
         .where((F.col("many") != F.col("few")) | (F.col("one") < F.col("other")))
         .select(
             F.least("one", "other").alias("entity_a"),

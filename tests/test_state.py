@@ -43,11 +43,13 @@ def test_a_stopped_step_leaves_nothing_to_see(spark, tmp_path, monkeypatch):
     assert_rows(state.read(SEEN), [("kept",)])
 
 
-def test_a_table_of_many_steps_is_rewritten_as_one_folder(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(state_module, "MAX_FOLDERS", 2)
-    state = JobState(spark, str(tmp_path))
-    for n, name in enumerate("aba"):
+def test_the_folders_of_many_steps_are_merged_tier_by_tier(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(state_module, "TIER_FOLDERS", 2)
+    names, n_folders = "abacabd", []
+    for n, name in enumerate(names):
+        state = JobState(spark, str(tmp_path))
         state.commit(str(n), step(spark, (name, n)))
-    assert len({file.rpartition("/")[0] for file in state.read(TOTALS).inputFiles()}) == 1
-    assert_rows(state.read(TOTALS), [("a", 2), ("b", 1)])
-    assert_rows(state.read(SEEN), zip("aab"))
+        n_folders.append(len({file.rpartition("/")[0] for file in state.read(TOTALS).inputFiles()}))
+    assert n_folders == [1, 1, 2, 1, 2, 2, 3]
+    assert_rows(state.read(TOTALS), [("a", 4), ("b", 5), ("c", 3), ("d", 6)])
+    assert_rows(state.read(SEEN), zip(names))

@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain, takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +22,9 @@ from trailsift import storage
 from trailsift.frames import local_table
 from trailsift.scaling import first_per_group, fits_broadcast, lookup, run_together
 
-# A table that has grown to this many folders is rewritten as one by its next step.
-MAX_FOLDERS = 32
+# This many folders of one tier are written again as one folder of the next. So both the folders that a reader opens
+# and the times that a row is written grow only with the logarithm of the number of steps.
+TIER_FOLDERS = 16
 
 _VERSION = "_version"
 
@@ -44,7 +46,7 @@ class JobState:
         self.path = path
         commits = storage.list_names(spark, f"{path}/commits")
         self.steps = [name.removesuffix(".json").partition("_")[2] for name in commits]
-        self._folders: dict[str, list[str]] = (
+        self._tiers: dict[str, list[list[str]]] = (
             json.loads(storage.read_bytes(spark, f"{path}/commits/{commits[-1]}")) if commits else {}
         )
 
@@ -54,31 +56,32 @@ class JobState:
             raise ValueError(f"step {step} is already applied to {self.path}")
         writes = [partial(self._write, table, rows) for table, rows in changes.items()]
         written = zip(changes, run_together(self.spark, *writes), strict=True)
-        folders = self._folders | {table.name: names for table, names in written}
+        tiers = self._tiers | {table.name: folders for table, folders in written}
         commit_file = f"{self.path}/commits/{len(self.steps):010d}_{step}.json"
-        storage.write_bytes(self.spark, commit_file, json.dumps(folders).encode())
+        storage.write_bytes(self.spark, commit_file, json.dumps(tiers).encode())
         self.steps.append(step)
-        self._folders = folders
+        self._tiers = tiers
 
     def read(self, table: StateTable, keys: DataFrame | None = None) -> DataFrame:
         """The current rows of ``table``, or only those that match a row of ``keys`` in its columns."""
-        rows = self._versioned(table)
+        folders = self._folders(table)
+        rows = self._versioned(table, folders)
         if keys is not None:
             rows = lookup(rows, keys, keys.columns, "left_semi").select(*rows.columns)
-        if len(self._folders.get(table.name, [])) > 1:
+        if len(folders) > 1:
             rows = _newest(table, rows)
         return rows.drop(_VERSION)
 
     def read_with_replaced(self, table: StateTable) -> DataFrame:
         """The current rows of ``table`` along with some that they replaced. It takes no shuffle."""
-        return self._versioned(table).drop(_VERSION)
+        return self._versioned(table, self._folders(table)).drop(_VERSION)
 
     def unseen(self, table: StateTable, rows: DataFrame) -> DataFrame:
         """Those ``rows`` that, in their own columns, equal no row that ``table`` has had.
 
         For a small step the stored rows are first narrowed to the given ones, so they need no shuffle.
         """
-        if table.name not in self._folders:
+        if table.name not in self._tiers:
             return rows
         known = self.read_with_replaced(table)
         if fits_broadcast(rows):
@@ -87,27 +90,33 @@ class JobState:
 
     def accumulated(self, table: StateTable, deltas: DataFrame, **merge: Callable[[str], Column]) -> DataFrame:
         """``deltas``, one per key, merged with the stored rows: by sum, or as ``merge`` says for a column."""
-        if table.name not in self._folders:
+        if table.name not in self._tiers:
             return deltas
         stored = self.read(table, deltas.select(*table.key))
         values = [merge.get(name, F.sum)(name).alias(name) for name in stored.columns if name not in table.key]
         return stored.unionByName(deltas).groupBy(*table.key).agg(*values)
 
-    def _versioned(self, table: StateTable) -> DataFrame:
+    def _folders(self, table: StateTable) -> list[str]:
+        return [folder for tier in self._tiers.get(table.name, []) for folder in tier]
+
+    def _versioned(self, table: StateTable, folders: list[str]) -> DataFrame:
         schema = f"{table.schema}, {_VERSION} int"
-        paths = [f"{self.path}/{folder}" for folder in self._folders.get(table.name, [])]
+        paths = [f"{self.path}/{folder}" for folder in folders]
         return self.spark.read.schema(schema).parquet(*paths) if paths else local_table(self.spark, [], schema)
 
-    def _write(self, table: StateTable, rows: DataFrame) -> list[str]:
+    def _write(self, table: StateTable, rows: DataFrame) -> list[list[str]]:
+        """Write a step's rows along with the tiers that they fill up, and return the table's new tiers."""
         version = len(self.steps)
         columns = [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(table.schema)]
         rows = rows.select(*columns, F.lit(version).alias(_VERSION))
-        kept = self._folders.get(table.name, [])
-        if len(kept) >= MAX_FOLDERS:
-            rows, kept = _newest(table, rows.unionByName(self._versioned(table))), []
+        tiers = self._tiers.get(table.name, [])
+        full = list(takewhile(lambda tier: len(tier) + 1 >= TIER_FOLDERS, tiers))
+        if full:
+            rows = _newest(table, rows.unionByName(self._versioned(table, list(chain(*full)))))
         folder = f"{table.name}/{version:010d}-{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.path}/{folder}")
-        return [*kept, folder]
+        receiving, *higher = tiers[len(full) :] or [[]]
+        return [*([] for _ in full), [*receiving, folder], *higher]
 
 
 def _newest(table: StateTable, rows: DataFrame) -> DataFrame:

@@ -70,6 +70,13 @@ def finished(spark, sample_dir, awkward_dir, request):
         return {case: pool.submit(run, *case) for case in product(queries, (sample_dir, awkward_dir))}
 
 
+@pytest.fixture
+def many_partitions(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 @pytest.fixture
 def small_crowds(monkeypatch):
     """Treat every link with more than three entities as too popular for its pairs to be listed."""

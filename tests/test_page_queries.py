@@ -2,8 +2,10 @@ from collections import defaultdict
 from statistics import fmean
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_near_position, query_name, run_sql
+from trailsift.operators import sessions
 from trailsift.plans import pages, pages_sql
 
 EXACT = [
@@ -21,10 +23,22 @@ def test_query_matches_sql(finished, data_dir, query, sql):
 
 
 @pytest.mark.parametrize(("query", "sql"), EXACT[:3], ids=query_name)
-def test_hot_sessions_cut_into_slices_give_the_same(spark, awkward_dir, as_if_huge, query, sql):
+def test_hot_sessions_cut_into_slices_give_the_same(spark, awkward_dir, as_if_huge, monkeypatch, query, sql):
+    monkeypatch.setattr(sessions, "SLICE_EVENTS", 5)
     assert_matches_sql(query(spark, awkward_dir), awkward_dir, sql)
 
 
+def test_a_hot_session_is_spread_even_if_its_clock_stands_still(spark, many_partitions):
+    n = 200_000
+    events = spark.range(n).selectExpr(
+        "id AS event_id", "'robot' AS session_key", "'home' AS page", "TIMESTAMP_NTZ '2025-03-01' AS event_time"
+    )
+    steps = sessions.session_transitions(events).where("next_event_id = event_id + 1")
+    sizes = [row["count"] for row in steps.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == n - 1
+    assert max(sizes) < n / 3
+
+
 def test_lapse_quantiles_are_lapses_near_their_fraction(spark, data_dir):
     lapses = defaultdict(list)
     for *_, from_page, to_page, lapse in run_sql(data_dir, pages_sql.PAGE_TRANSITIONS):

@@ -19,13 +19,6 @@ from trailsift.scaling import (
 from trailsift.scaling.lineage import shared_folder
 
 
-@pytest.fixture
-def many_partitions(spark):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-
-
 def skewed(spark, n_rows):
     key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 100 != 1, F.col("id"))
     return spark.range(0, n_rows, numPartitions=8).select(key.alias("key"))

@@ -11,11 +11,6 @@ def seconds_between(earlier: Column, later: Column) -> Column:
     return (later - earlier).cast("decimal(18, 6)").cast("double")
 
 
-def time_slice(time: Column, seconds: int) -> Column:
-    """The number of the span of ``seconds`` that holds ``time``; it never falls as time goes on."""
-    return F.floor(seconds_between(F.lit("1970-01-01").cast("timestamp_ntz"), time) / seconds)
-
-
 def hour_start(time: Column) -> Column:
     """The start of the clock hour that holds ``time``."""
     return time.cast("date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(time))

@@ -12,15 +12,15 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trailsift.functions.times import seconds_between, time_slice
+from trailsift.functions.times import seconds_between
 from trailsift.operators import sequences
-from trailsift.scaling import hot_key_test, materialize
+from trailsift.scaling import hot_key_test, materialize, number_rows
 
 # What orders a session's events, followed by what else is kept of them.
 EVENT = ("event_time", "event_id", "page")
 
-# A hot session is put in order in slices of this length, which are spread over all tasks.
-SLICE_SECONDS = 60
+# Hot sessions are worked on in slices of this many events, which are spread over all tasks.
+SLICE_EVENTS = 4096
 
 # A quantile lies within one part in this many of the wanted position.
 QUANTILE_ACCURACY = 500
@@ -39,15 +39,14 @@ def usable_events(events: DataFrame) -> DataFrame:
 def session_transitions(events: DataFrame) -> DataFrame:
     """One row per two consecutive events of a session, with the ``lapse_seconds`` between them.
 
-    Ordinary sessions take a single shuffle. Hot ones are ordered in short slices of time, and the last event of
-    each slice is then paired with the first of the next, so that no task sees more than a slice or their ends.
+    Ordinary sessions take a single shuffle. The events of hot ones are numbered and cut into slices that overlap
+    by one, so that every pair lies within a slice, even if all the events bear the same time.
     """
-    usable = usable_events(events)
-    is_hot = hot_key_test(usable, ["session_key"])
-    rows = usable.select("session_key", F.struct(*EVENT).alias("event"))
-    pairs = _consecutive(rows if is_hot is None else rows.where(~is_hot), ["session_key"])
-    if is_hot is not None:
-        pairs = pairs.union(_consecutive_by_slices(rows.where(is_hot).distinct()))
+    ordinary, hot = _split_hot_sessions(events)
+    pairs = _consecutive(ordinary, ["session_key"])
+    if hot is not None:
+        slices = F.sequence(_slice_of(F.col("place") - 1), _slice_of(F.col("place")))
+        pairs = pairs.union(_consecutive(hot.withColumn("slice", F.explode(slices)), ["session_key", "slice"]))
     # This drops a session's last event, and a copy that is followed by another copy.
     return pairs.where(F.col("event.event_id") != F.col("next.event_id")).select(
         "event.event_id",
@@ -60,16 +59,22 @@ def session_transitions(events: DataFrame) -> DataFrame:
     )
 
 
-def _consecutive(rows: DataFrame, group: Sequence[str]) -> DataFrame:
-    in_order = Window.partitionBy(*group).orderBy("event.event_time", "event.event_id")
-    return rows.select("session_key", "event", F.lead("event").over(in_order).alias("next"))
+def _split_hot_sessions(events: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The usable events of ordinary sessions, and the distinct ones of hot sessions with their ``place`` in order."""
+    usable = usable_events(events)
+    is_hot = hot_key_test(usable, ["session_key"])
+    if is_hot is None:
+        return usable, None
+    return usable.where(~is_hot), number_rows(usable.where(is_hot).distinct(), ["session_key", *EVENT], "place")
+
+
+def _slice_of(place: Column) -> Column:
+    return F.floor(place / SLICE_EVENTS)
 
 
-def _consecutive_by_slices(rows: DataFrame) -> DataFrame:
-    sliced = rows.withColumn("slice", time_slice(F.col("event.event_time"), SLICE_SECONDS))
-    ends = sliced.groupBy("session_key", "slice").agg(F.min("event").alias("first"), F.max("event").alias("last"))
-    next_first = F.lead("first").over(Window.partitionBy("session_key").orderBy("slice"))
-    return _consecutive(sliced, ["session_key", "slice"]).union(ends.select("session_key", "last", next_first))
+def _consecutive(events: DataFrame, group: Sequence[str]) -> DataFrame:
+    event, in_order = F.struct(*EVENT), Window.partitionBy(*group).orderBy("event_time", "event_id")
+    return events.select("session_key", event.alias("event"), F.lead(event).over(in_order).alias("next"))
 
 
 def daily_sequences(events: DataFrame) -> DataFrame:
@@ -78,15 +83,12 @@ def daily_sequences(events: DataFrame) -> DataFrame:
     A day's row has to hold all its pages. For a hot session they are put in order slice by slice, so the task
     that builds the row only strings finished pieces together.
     """
-    usable = usable_events(events)
-    is_hot = hot_key_test(usable, ["session_key"])
+    ordinary, hot = _split_hot_sessions(events)
     day = F.to_date("event_time").alias("batch_day")
     pages = F.sort_array(F.collect_list(F.struct(*EVENT)))["page"].alias("token")
-    ordinary = usable if is_hot is None else usable.where(~is_hot)
     days = ordinary.repartition("session_key").distinct().groupBy("session_key", day).agg(pages)
-    if is_hot is not None:
-        piece = time_slice(F.col("event_time"), SLICE_SECONDS).alias("slice")
-        pieces = usable.where(is_hot).distinct().groupBy("session_key", day, piece).agg(pages)
+    if hot is not None:
+        pieces = hot.groupBy("session_key", day, _slice_of(F.col("place")).alias("slice")).agg(pages)
         joined = F.flatten(F.sort_array(F.collect_list(F.struct("slice", "token")))["token"])
         days = days.union(pieces.groupBy("session_key", "batch_day").agg(joined))
     return days

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from trailsift.jobs.ingest import read_map_with_quarantine
 from trailsift.operators import growth, resolution
-from trailsift.operators.graph import ENTITY_AND_LINK, HUB_DEGREE, Graph, build_graph, endpoints, graph_size
+from trailsift.operators.graph import ENTITY_AND_LINK, HUB_DEGREE, build_graph
 from trailsift.operators.growth import GROWTH_THRESHOLD
-from trailsift.operators.links import combine_periods, entity_links
+from trailsift.operators.links import combine_periods, entity_links, link_graph_size
 from trailsift.scaling import materialize, run_together
 from trailsift.sources.entity_maps import read_entity_map, write_entity_map
 from trailsift.sources.link_logs import DEFAULT_LAYOUT, LinkLayout, parse_link_lines, read_link_lines, read_link_log
@@ -56,12 +56,10 @@ def detect_growth(
     require_absent(spark, output)
     pairs = _scan_pairs(spark, baseline, detection, output, layout)
     alerts = growth.growing_links(growth.period_degrees(pairs), threshold)
-    edges = pairs.select("entity_id", "link_id").toDF("src_name", "dst_name")
-    size = graph_size(Graph(endpoints(edges, ENTITY_AND_LINK), edges))
     stored, _ = run_together(
         spark,
         lambda: write_table(alerts, f"{output}/alerts"),
-        lambda: write_report(spark, f"{output}/graph_size.json", size.first().asDict()),
+        lambda: write_report(spark, f"{output}/graph_size.json", link_graph_size(pairs).first().asDict()),
     )
     return stored
 

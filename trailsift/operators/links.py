@@ -112,6 +112,12 @@ def link_triplets(links: DataFrame) -> DataFrame:
     return with_both.select(*edges.columns, "entity_degree", "link_degree")
 
 
+def link_graph_size(pairs: DataFrame) -> DataFrame:
+    """One row with ``n_vertices`` and ``n_edges`` of the graph of distinct pairs."""
+    n_vertices = F.count_distinct("entity_id") + F.count_distinct(*link_key(pairs))
+    return pairs.agg(n_vertices.alias("n_vertices"), F.count("*").alias("n_edges"))
+
+
 def period_graph_sizes(baseline: DataFrame, detection: DataFrame) -> DataFrame:
     """The size of the ``baseline``, ``detection`` and ``combined`` link graphs, one row each.
 

@@ -68,6 +68,8 @@ def day_of_file(path: str) -> date:
 
 def read_link_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     """Each ``raw_line`` with its ``source_file`` and ``log_day``: the date in that file's name, if it has one."""
+    if not paths:
+        return local_table(spark, [], "log_day date, source_file string, raw_line string")
     file_name = F.col("_metadata.file_name")
     day = F.regexp_extract(file_name, _DAY_PATTERN, 0).try_cast("date")
     lines = spark.read.text(storage.as_list(paths))

@@ -65,27 +65,26 @@ def test_hub_subgraph_keeps_degrees_above_ten_and_renumbers_for_plotting(spark):
     assert_rows(graph.graph_size(graph.degree_subgraph(built, keep="at_most")), [(12, 10)])
 
 
-@pytest.mark.parametrize("remainder", [100_000, 40])
-def test_components_of_a_long_path_a_star_and_loose_ends(spark, monkeypatch, remainder):
-    monkeypatch.setattr(components, "REMAINDER_EDGES", remainder)
+@pytest.mark.parametrize("batch_edges", [components.BATCH_EDGES, 40])
+def test_components_of_a_long_path_a_star_and_loose_ends(spark, batch_edges):
     rng = random.Random(1)
     path = [f"p{n}" for n in rng.sample(range(1000), 1000)]
     edges = [*pairwise(path), *(("star", f"s{n}") for n in range(300)), ("loop", "loop"), ("\U0001f600", "～")]
     edges += [(f"r{rng.randrange(200)}", f"r{rng.randrange(200)}") for _ in range(120)]
-    assert_rows(components.connected_components(frame(spark, EDGES, *edges)), brute_force.components(edges).items())
+    labels = components.connected_components(frame(spark, EDGES, *edges), batch_edges=batch_edges)
+    assert_rows(labels, brute_force.components(edges).items())
 
 
-def test_contraction_alone_finishes_a_graph(spark, monkeypatch, as_if_huge):
-    monkeypatch.setattr(components, "REMAINDER_EDGES", 0)
+def test_contraction_finishes_a_graph_whose_edges_never_share_a_batch(spark, as_if_huge):
     edges = [(3, 1), (1, 3), (2, 3), (3, 4), (7, 7), (9, 8)]
-    labels = components.connected_components(frame(spark, "src bigint, dst bigint", *edges))
+    labels = components.connected_components(frame(spark, "src bigint, dst bigint", *edges), batch_edges=1)
     assert_rows(labels, brute_force.components(edges).items())
 
 
-def test_unfinished_components_are_never_returned(spark, monkeypatch):
-    monkeypatch.setattr(components, "REMAINDER_EDGES", 0)
+def test_unfinished_components_are_never_returned(spark):
+    chain = frame(spark, EDGES, *pairwise(map(str, range(100))))
     with pytest.raises(components.NotConvergedError):
-        components.connected_components(frame(spark, EDGES, *pairwise(map(str, range(100)))), max_passes=1)
+        components.connected_components(chain, max_passes=1, batch_edges=10)
 
 
 def test_a_graph_without_edges_has_no_components(spark):

@@ -1,9 +1,9 @@
 """Connected components by randomised contraction.
 
-The method is that of Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020). Every
-pass merges each vertex into the one that hashes lowest among itself and its neighbours. That removes a constant
-share of the vertices whatever the graph's shape, so a chain of millions takes few more passes than a star, and
-the graph never grows on the way.
+The method follows Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020), with a
+map-side step. In every pass each batch of edges offers its vertices the smallest vertex that they reach within the
+batch, and each vertex merges into one of its offers, drawn at random. The draw shrinks a chain of millions about
+as fast as a star, and the graph never grows on the way. Passes go on until no edge is left.
 """
 
 from __future__ import annotations
@@ -16,10 +16,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailsift.scaling import lookup, materialize
+from trailsift.scaling import lookup, materialize, rebatch, release
 
-# What is left of a graph is finished in memory once it is counted to have no more edges than this.
-REMAINDER_EDGES = 100_000
+# Bounds a task's memory. It has no bearing on the result.
+BATCH_EDGES = 500_000
 
 MAX_PASSES = 100
 
@@ -28,35 +28,47 @@ class NotConvergedError(RuntimeError):
     """An iterative operator reached its limit before its result was final."""
 
 
-def connected_components(edges: DataFrame, max_passes: int = MAX_PASSES) -> DataFrame:
+def connected_components(edges: DataFrame, max_passes: int = MAX_PASSES, batch_edges: int = BATCH_EDGES) -> DataFrame:
     """Each ``vertex`` of the edges ``(src, dst)`` with its ``component``: the smallest vertex it can reach.
 
     Direction is ignored, and an edge to itself lists a vertex that has no other. The result is stored.
     """
     edges = materialize(edges.select("src", "dst"))
     contractions = []
-    while edges.count() > REMAINDER_EDGES:
-        if len(contractions) == max_passes:
-            raise NotConvergedError(f"components are unfinished after {max_passes} passes")
-        leaders = materialize(_choose_leaders(edges, seed=len(contractions)))
-        contractions.append(leaders)
-        edges = materialize(_contract(edges, leaders))
-
-    remainder = edges.toDF("vertex", "component")
-    labels = materialize(remainder.coalesce(1).mapInArrow(_finish_remainder, remainder.schema))
-    if not contractions:
-        return labels
-    for leaders in reversed(contractions):
-        merged = lookup(leaders, labels.toDF("leader", "component"), "leader", "left")
-        labels = materialize(merged.select("vertex", F.coalesce("component", "leader").alias("component")))
-    smallest = labels.groupBy("component").agg(F.min("vertex").alias("smallest"))
-    return materialize(lookup(labels, smallest, "component").select("vertex", F.col("smallest").alias("component")))
+    for seed in range(max_passes):
+        contractions.append(materialize(_choose_leaders(edges, seed, batch_edges)))
+        spent, edges = edges, materialize(_contract(edges, contractions[-1]))
+        release(spent)
+        if edges.isEmpty():
+            release(edges)
+            return _follow_leaders(contractions)
+    raise NotConvergedError(f"components are unfinished after {max_passes} passes")
+
+
+def smallest_reachable(left: np.ndarray, right: np.ndarray, n_vertices: int) -> np.ndarray:
+    """For vertices numbered from 0 and a batch of edges between them, the smallest number that each can reach."""
+    root = np.arange(n_vertices)
+    while (apart := left != right).any():
+        left, right = left[apart], right[apart]
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(higher := root[root], root):
+            root = higher
+        left, right = root[left], root[right]
+    return root
+
 
+def _choose_leaders(edges: DataFrame, seed: int, batch_edges: int) -> DataFrame:
+    """No offer exceeds its vertex, so the smallest vertex of a component leads itself to the end."""
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    draws = [F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("name")) for end in edges.columns]
-    offers = edges.select(F.explode(F.array("src", "dst")).alias("vertex"), F.least(*draws).alias("offer"))
-    return offers.groupBy("vertex").agg(F.min("offer")["name"].alias("leader"))
+    def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rebatch(batches, batch_edges):
+            vertices = pc.unique(pa.chunked_array(batch.columns)).sort()
+            left, right = (pc.index_in(ends, vertices).to_numpy() for ends in batch.columns)
+            leaders = vertices.take(smallest_reachable(left, right, len(vertices)))
+            yield pa.record_batch({"vertex": vertices, "leader": leaders})
+
+    offers = edges.mapInArrow(offer, edges.toDF("vertex", "leader").schema)
+    return offers.groupBy("vertex").agg(F.min_by("leader", F.xxhash64(F.lit(seed), "leader")).alias("leader"))
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -67,18 +79,10 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     return moved.where(F.col("new_src") != F.col("new_dst")).select(*ends).distinct()
 
 
-def _finish_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    received = list(batches)
-    if not received:
-        return
-    sources, targets = pa.Table.from_batches(received).columns
-    vertices = pc.unique(pa.chunked_array(sources.chunks + targets.chunks)).sort()
-    left, right = (pc.index_in(ends, vertices).to_numpy() for ends in (sources, targets))
-    root = np.arange(len(vertices))
-    while (apart := left != right).any():
-        left, right = left[apart], right[apart]
-        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
-        while not np.array_equal(higher := root[root], root):
-            root = higher
-        left, right = root[left], root[right]
-    yield pa.record_batch({"vertex": vertices, "component": vertices.take(root)})
+def _follow_leaders(contractions: list[DataFrame]) -> DataFrame:
+    *earlier, labels = contractions
+    for leaders in reversed(earlier):
+        merged = lookup(leaders, labels.toDF("leader", "component"), "leader", "left")
+        spent, labels = labels, materialize(merged.select("vertex", F.coalesce("component", "leader").alias("leader")))
+        release(spent, leaders)
+    return labels.toDF("vertex", "component")

@@ -1,7 +1,8 @@
 """The recipes that keep jobs distributed: lineage cuts, joins on hot keys and global row numbers."""
 
+from trailsift.scaling.batches import rebatch
 from trailsift.scaling.concurrency import run_together
-from trailsift.scaling.lineage import materialize, scratch_path, scratch_scope
+from trailsift.scaling.lineage import materialize, materialize_alone, release, scratch_path, scratch_scope
 from trailsift.scaling.ordering import first_per_group, number_rows, rank_within, top_rows
 from trailsift.scaling.skew import fits_broadcast, hot_key_test, lookup, shuffle_width, spread
 
@@ -11,8 +12,11 @@ __all__ = [
     "hot_key_test",
     "lookup",
     "materialize",
+    "materialize_alone",
     "number_rows",
     "rank_within",
+    "rebatch",
+    "release",
     "run_together",
     "scratch_path",
     "scratch_scope",

@@ -7,29 +7,33 @@ steps read only the columns they need, and its exact size is known when a join i
 from __future__ import annotations
 
 import functools
-import tempfile
-import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
-from trailsift.storage import TemporaryFolder
+from trailsift.storage import ScratchPath, TemporaryFolder
 
 _scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
+_stored_at: WeakKeyDictionary[DataFrame, ScratchPath] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named in ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The folder named in ``spark.checkpoint.dir``.
+
+    Only a local session, whose tasks run in its own process, may leave it unset. It then uses the folder that
+    Spark keeps for the application's files.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
     if context.master.partition("[")[0] != "local":
         raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="trailsift-"))
-    return context.getCheckpointDir()
+    return SparkFiles.getRootDirectory()
 
 
 @functools.lru_cache(maxsize=8)
@@ -37,10 +41,14 @@ def _session_folder(spark: SparkSession, parent: str) -> TemporaryFolder:
     return TemporaryFolder(spark, parent)
 
 
+def _new_place(spark: SparkSession, name: str) -> ScratchPath:
+    folder = _scope.get() or _session_folder(spark, shared_folder(spark))
+    return ScratchPath(spark, folder.path, name)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """An unused path on shared storage, cleared when the ``scratch_scope`` or the application ends."""
-    folder = _scope.get() or _session_folder(spark, shared_folder(spark))
-    return f"{folder.path}/{name}-{uuid.uuid4().hex}"
+    return _new_place(spark, name).path
 
 
 @contextmanager
@@ -54,9 +62,28 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope.reset(token)
 
 
+def _store(rows: DataFrame, spark: SparkSession, place: ScratchPath) -> DataFrame:
+    rows.write.parquet(place.path)
+    table = spark.read.schema(rows.schema).parquet(place.path)
+    _stored_at[table] = place
+    return table
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once and return them as a stored table, read by ``spark`` or by their own session."""
     spark = spark or rows.sparkSession
-    path = scratch_path(spark, "table")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, spark, _new_place(spark, "table"))
+
+
+def materialize_alone(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``compute`` returns, and clear every intermediate table that it made on the way."""
+    place = _new_place(spark, "table")
+    with scratch_scope(spark):
+        return _store(compute(), spark, place)
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the storage of spent results of ``materialize``. Any other DataFrame is left as it is."""
+    for table in tables:
+        if place := _stored_at.pop(table, None):
+            place.remove()

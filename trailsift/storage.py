@@ -91,12 +91,23 @@ def read_bytes(spark: SparkSession, path: str, limit: int | None = None) -> byte
         stream.close()
 
 
-class TemporaryFolder:
-    """A new folder under ``parent``, removed on leaving its ``with`` block or else when the application ends."""
+class ScratchPath:
+    """A name under ``parent`` that nobody else has, so that what is written there may be removed again."""
 
-    def __init__(self, spark: SparkSession, parent: str, prefix: str = "trailsift") -> None:
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
         self.path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
         self._files, self._location = _locate(spark, self.path)
+
+    def remove(self) -> None:
+        """Remove whatever was written under this name."""
+        self._files.delete(self._location, True)
+
+
+class TemporaryFolder(ScratchPath):
+    """A new folder under ``parent``, removed on leaving its ``with`` block or else when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = "trailsift") -> None:
+        super().__init__(spark, parent, prefix)
         self._files.mkdirs(self._location)
         self._files.deleteOnExit(self._location)
 
@@ -105,4 +116,4 @@ class TemporaryFolder:
 
     def __exit__(self, *_error: object) -> None:
         self._files.cancelDeleteOnExit(self._location)
-        self._files.delete(self._location, True)
+        self.remove()

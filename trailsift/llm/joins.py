@@ -14,14 +14,14 @@ BROADCAST_CELLS = 2_000_000
 
 
 def lookup_numbers(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Join wide or many ``rows`` to a stored ``table`` of numbers with few rows per key.
+    """Join wide or many ``rows`` to a stored ``table`` of numbers, which only in a semi join may repeat a key often.
 
     The table is counted. If it is small it is broadcast, so that ``rows`` are not shuffled; otherwise this is a
     shuffled join with hot keys salted.
     """
     if table.count() * len(table.columns) <= BROADCAST_CELLS:
         return rows.join(F.broadcast(table), [on] if isinstance(on, str) else list(on), how)
-    return lookup(rows, table, on, how)
+    return lookup(rows, table.distinct() if how == "left_semi" else table, on, how)
 
 
 def columns_of(rows: DataFrame) -> list[Column]:

@@ -19,7 +19,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailsift.llm.arrays import distinct, unpack_rows
@@ -30,7 +30,7 @@ from trailsift.llm.words import text_batches
 from trailsift.operators.components import connected_components
 from trailsift.scaling import first_per_group, lookup, materialize, materialize_alone, spread
 
-PIVOT_CHUNKS = 8
+PIVOT_CHUNKS = 16
 PIVOTS_TRIED = 2
 
 
@@ -47,8 +47,8 @@ class Likeness:
 
 
 def _with_both_ends(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
-    """Stored pairs ``(src, dst)`` with the value of ``column`` for ``src``, and as ``other`` that for ``dst``."""
-    ends = pairs.withColumn("doc_id", F.explode(F.array("src", "dst")))
+    """The pairs ``(src, dst)`` with the value of ``column`` for ``src``, and as ``other`` that for ``dst``."""
+    ends = materialize(pairs.withColumn("doc_id", F.explode(F.array("src", "dst"))))
     wanted = lookup_numbers(table.select("doc_id", column), ends.select("doc_id"), "doc_id", "left_semi")
     values = {end: F.collect_set(F.when(F.col("doc_id") == F.col(end), F.col(column))) for end in ("src", "dst")}
     both = lookup(ends, wanted, "doc_id").groupBy("src", "dst")
@@ -67,15 +67,21 @@ def _confirm(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFram
             similar = (n_union > 0) & (100 * (n_both - n_union) >= likeness.percent * n_union)
             yield batch.select(["src", "dst"]).filter(similar)
 
-    return materialize(_with_both_ends(materialize(pairs), texts, "text").mapInArrow(compare, "src bigint, dst bigint"))
+    return materialize(_with_both_ends(pairs, texts, "text").mapInArrow(compare, "src bigint, dst bigint"))
 
 
 def _pivot_pairs(sketches: DataFrame, likeness: Likeness) -> DataFrame:
-    """Each document with its nearest pivots. A bucket's pivot is drawn at random, so no outlier leads them all."""
+    """Each document with its nearest pivots.
+
+    A bucket's pivot is the member with most company over all its buckets. In a crowd that is the least edited copy,
+    which is within reach of more members than any other.
+    """
     chunks = MultiIndex(min(PIVOT_CHUNKS, likeness.index.chunks), likeness.index.chunk_length, chunk_errors=0)
     members = materialize(bucket_members(sketches.select("doc_id", "signature"), chunks, sketches.count()))
-    pivot = F.min_by("doc_id", F.xxhash64("bucket", "doc_id"))
-    pivots = members.groupBy("bucket").agg(F.when(F.count("*") > 1, pivot).alias("dst")).dropna()
+    members = materialize(lookup(members, members.groupBy("bucket").count().where("count > 1"), "bucket"))
+    company = F.sum("count").over(Window.partitionBy("doc_id"))
+    standing = members.withColumn("standing", F.struct(company, F.xxhash64("bucket", "doc_id")))
+    pivots = standing.groupBy("bucket").agg(F.max_by("doc_id", "standing").alias("dst"))
     pairs = lookup(members, pivots, "bucket").select(F.col("doc_id").alias("src"), "dst").where("src != dst").distinct()
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,7 +94,7 @@ def _pivot_pairs(sketches: DataFrame, likeness: Likeness) -> DataFrame:
             yield batch.select(["src", "dst"]).append_column("distance", distances).filter(possible)
 
     packed = sketches.select("doc_id", F.struct("n_shingles", "signature", "parities").alias("sketch"))
-    measured = _with_both_ends(materialize(pairs), packed, "sketch")
+    measured = _with_both_ends(pairs, packed, "sketch")
     measured = measured.mapInArrow(measure, "src bigint, dst bigint, distance bigint")
     near = measured.where(F.col("distance") <= likeness.index.radius)
     nearest = first_per_group(near, ["src"], ["distance", "dst"], PIVOTS_TRIED)

@@ -80,14 +80,15 @@ def test_odd_rows_score_alike_with_the_model_broadcast_or_not(spark, monkeypatch
     model = language_model.fit_ngram_model(documents.where("doc_id < 30"))
     broadcast, shuffled = (language_model.score_texts(documents, model, limit) for limit in (1 << 30, 0))
     assert "CoGroups" in executed_plan(shuffled) and "CoGroups" not in executed_plan(broadcast)
+    broadcast, shuffled = (language_model.score_with_baseline(documents, model, limit) for limit in (1 << 30, 0))
     assert_rows(shuffled, broadcast.collect())
     assert_rows(broadcast.drop("score"), base_scores([text for i, text, _ in rows[1:] if i < 30], rows))
 
 
 def test_a_model_of_nothing_knows_no_token(spark):
     model = language_model.fit_ngram_model(frame(spark, TEXTS))
-    assert_rows(language_model.score_texts(frame(spark, TEXTS, (1, "a b")), model), [(1, 3, 0, 0.0, 0.0)])
-    assert_rows(language_model.score_texts(frame(spark, TEXTS), model), [])
+    assert_rows(language_model.score_with_baseline(frame(spark, TEXTS, (1, "a b")), model), [(1, 3, 0, 0.0, 0.0)])
+    assert_rows(language_model.score_with_baseline(frame(spark, TEXTS), model), [])
 
 
 def test_language_model_scores_beat_the_baseline_on_held_out_texts(spark, larger_sample_dir):

@@ -20,7 +20,7 @@ from trailsift.llm import bloom
 from trailsift.llm.arrays import GOLDEN, mix, pack_cells, ragged_range, run_bounds, tally, unpack_cells
 from trailsift.llm.sharded import BROADCAST_BYTES, ShardedModel, shard_of
 from trailsift.llm.words import Words, text_batches
-from trailsift.scaling import materialize, rebatch, spread
+from trailsift.scaling import lookup, materialize, rebatch, spread
 
 ORDER = 2
 
@@ -35,23 +35,27 @@ CONTEXT_PRIOR = 2.0
 COUNT_BYTES = 16 << 20
 MIN_SHARDS = 32
 
-SCORES = "n_tokens bigint, n_known bigint, base_score double, score double"
-
 # The key of the end token: any even number that no word hashes to.
 _END = GOLDEN - 1
 
 
 @dataclass(frozen=True)
 class NgramModel:
-    """The shards of a model of ``order``, learned from ``n_tokens`` tokens of which ``n_types`` differ.
+    """A model of ``order``, learned from ``n_tokens`` tokens of which ``n_types`` differ.
 
-    A shard holds its part of the filter, and for the unigram baseline the exact counts of its words.
+    ``levels`` is the filter of all n-grams. ``word_counts`` has the exact counts of single tokens, for the baseline.
     """
 
     order: int
     n_tokens: int
     n_types: int
-    counts: ShardedModel
+    levels: ShardedModel
+    word_counts: ShardedModel
+
+    @property
+    def word_mass(self) -> float:
+        """What the counts of all words add up to, priors included."""
+        return self.n_tokens + WORD_PRIOR * (self.n_types + 1)
 
 
 class _Ngrams:
@@ -95,23 +99,22 @@ def _build_shard(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch])
         more_keys, more_counts = unpack_cells(batch["keys"], np.uint64)[0], unpack_cells(batch["counts"], np.uint32)[0]
         keys, counts = tally(np.concatenate([keys, more_keys]), np.concatenate([counts, more_counts]))
     words = np.flatnonzero(keys & 1 == 0)
-    parts = np.uint64(len(words)), keys[words], counts[words], bloom.build_filter(keys, counts)
-    content = b"".join(part.tobytes() for part in parts)
-    totals = {"n_tokens": [int(counts[words].sum())], "n_types": [len(words)], "n_bytes": [len(content)]}
-    yield pa.record_batch({"shard": pa.array([key[0]]), "content": [content], **totals})
+    contents = {
+        "levels": [bloom.build_filter(keys, counts).tobytes()],
+        "word_counts": [keys[words].tobytes() + counts[words].tobytes()],
+    }
+    totals = {"n_tokens": [int(counts[words].sum())], "n_types": [len(words)]}
+    yield pa.record_batch({"shard": pa.array([key[0]]), **contents, **totals})
+
 
+def _read_levels(content: bytes, keys: np.ndarray) -> np.ndarray:
+    return bloom.probe_levels(np.frombuffer(content, np.uint64), keys).astype(np.int64)
 
-def _read_shard(content: bytes, keys: np.ndarray) -> np.ndarray:
-    """For each key, its level in the filter in the low byte, and above that its exact count if it is a word."""
-    cells = np.frombuffer(content, np.uint64)
-    n_words = int(cells[0])
-    words, counts, bits = np.split(cells[1:], [n_words, 2 * n_words])
-    answers = bloom.probe_levels(bits, keys).astype(np.int64)
-    if n_words:
-        asked = np.flatnonzero(keys & 1 == 0)
-        places = np.searchsorted(words, keys[asked], side="right") - 1
-        answers[asked] |= np.where(words[places] == keys[asked], counts[places].view(np.int64) << 8, 0)
-    return answers
+
+def _read_word_counts(content: bytes, keys: np.ndarray) -> np.ndarray:
+    words, counts = np.frombuffer(content, np.uint64).reshape(2, -1)
+    places = np.searchsorted(words, keys, side="right") - 1
+    return np.where(words[places] == keys, counts[places].view(np.int64), 0)
 
 
 def fit_ngram_model(documents: DataFrame, order: int = ORDER) -> NgramModel:
@@ -126,10 +129,16 @@ def fit_ngram_model(documents: DataFrame, order: int = ORDER) -> NgramModel:
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_shards = max(MIN_SHARDS, math.ceil(order * n_bytes / COUNT_BYTES))
     counts = _count_ngrams(spread(texts), order, n_shards).groupBy("shard")
-    schema = "shard int, content binary, n_tokens bigint, n_types bigint, n_bytes bigint"
+    schema = "shard int, levels binary, word_counts binary, n_tokens bigint, n_types bigint"
     shards = materialize(counts.applyInArrow(_build_shard, schema))
-    n_tokens, n_types, size = (n or 0 for n in shards.agg(*map(F.sum, ("n_tokens", "n_types", "n_bytes"))).first())
-    return NgramModel(order, n_tokens, n_types, ShardedModel(shards, n_shards, size, _read_shard))
+    readers = {"levels": _read_levels, "word_counts": _read_word_counts}
+    totals = shards.agg(F.sum("n_tokens"), F.sum("n_types"), *(F.sum(F.length(name)) for name in readers)).first()
+    n_tokens, n_types, *sizes = (total or 0 for total in totals)
+    tables = (
+        ShardedModel(shards.select("shard", F.col(name).alias("content")), n_shards, size, read)
+        for (name, read), size in zip(readers.items(), sizes)
+    )
+    return NgramModel(order, n_tokens, n_types, *tables)
 
 
 def _interpolate(ngrams: _Ngrams, levels: np.ndarray, word_mass: float) -> np.ndarray:
@@ -144,31 +153,56 @@ def _interpolate(ngrams: _Ngrams, levels: np.ndarray, word_mass: float) -> np.nd
     return probabilities
 
 
-def score_texts(documents: DataFrame, model: NgramModel, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """For each row its ``doc_id``, its tokens, those seen in training, and two log10 probabilities of its whole text.
-
-    ``score`` is that of the smoothed model read from the filter. ``base_score`` takes the words as independent,
-    with their exact counts, so the difference says how much word order explains. A null text is scored as an empty
-    one. Repeated rows and null ids stay, and other columns are ignored. The model is broadcast if it has at most
-    ``broadcast_bytes``; the scores are the same either way.
-    """
-    order, word_mass = model.order, model.n_tokens + WORD_PRIOR * (model.n_types + 1)
+def _sum_over_tokens(
+    documents: DataFrame,
+    table: ShardedModel,
+    order: int,
+    terms: Callable[[_Ngrams, np.ndarray], list[np.ndarray]],
+    sums: str,
+    broadcast_bytes: int,
+) -> DataFrame:
+    """``doc_id``, ``n_tokens`` and the columns ``sums``, which add up the ``terms`` made of the table's answers."""
+    schema = StructType([documents.select("doc_id").schema[0], *StructType.fromDDL(f"n_tokens bigint, {sums}")])
 
     def enquire(batch: pa.RecordBatch) -> tuple[np.ndarray, Callable[[np.ndarray], pa.RecordBatch]]:
         ngrams = _Ngrams(batch["text"], order)
 
         def finish(answers: np.ndarray) -> pa.RecordBatch:
-            answers, starts = answers.reshape(order, -1), ngrams.bounds[:-1]
-            word_counts = answers[0] >> 8
-            scores = {
-                "n_tokens": np.diff(ngrams.bounds),
-                "n_known": np.add.reduceat(word_counts > 0, starts, dtype=np.int64),
-                "base_score": np.add.reduceat(np.log10((word_counts + WORD_PRIOR) / word_mass), starts),
-                "score": np.add.reduceat(np.log10(_interpolate(ngrams, answers & 255, word_mass)), starts),
-            }
-            return pa.record_batch({"doc_id": batch["doc_id"], **scores})
+            added = (np.add.reduceat(term, ngrams.bounds[:-1]) for term in terms(ngrams, answers.reshape(order, -1)))
+            return pa.record_batch([batch["doc_id"], np.diff(ngrams.bounds), *added], schema.names)
 
         return np.concatenate(ngrams.keys), finish
 
-    schema = StructType([documents.select("doc_id").schema[0], *StructType.fromDDL(SCORES)])
-    return model.counts.consult(spread(documents.select("doc_id", "text")), enquire, schema, broadcast_bytes)
+    return table.consult(spread(documents.select("doc_id", "text")), enquire, schema, broadcast_bytes)
+
+
+def score_texts(documents: DataFrame, model: NgramModel, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """For each row its ``doc_id``, ``n_tokens``, and as ``score`` the log10 probability of its whole text.
+
+    A null text is scored as an empty one. Repeated rows and null ids stay, and other columns are ignored. The
+    filter is broadcast if it has at most ``broadcast_bytes``; the scores are the same either way.
+    """
+    word_mass = model.word_mass
+
+    def terms(ngrams: _Ngrams, levels: np.ndarray) -> list[np.ndarray]:
+        return [np.log10(_interpolate(ngrams, levels, word_mass))]
+
+    return _sum_over_tokens(documents, model.levels, model.order, terms, "score double", broadcast_bytes)
+
+
+def score_with_baseline(documents: DataFrame, model: NgramModel, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """``score_texts`` with ``n_known``, the tokens seen in training, and ``base_score``.
+
+    That is the log10 probability of the words taken as independent, by their exact counts, so the difference says
+    how much word order explains. It takes a pass of its own, so that no worker holds both tables.
+    """
+    word_mass = model.word_mass
+
+    def terms(_ngrams: _Ngrams, counts: np.ndarray) -> list[np.ndarray]:
+        return [np.sign(counts[0]), np.log10((counts[0] + WORD_PRIOR) / word_mass)]
+
+    rows = documents.select(F.struct("doc_id", F.xxhash64("text").alias("version")).alias("doc_id"), "text")
+    base = _sum_over_tokens(rows, model.word_counts, 1, terms, "n_known bigint, base_score double", broadcast_bytes)
+    base = base.groupBy("doc_id").agg(*(F.min(name).alias(name) for name in ("n_known", "base_score")))
+    both = lookup(materialize(score_texts(rows, model, broadcast_bytes)), materialize(base), "doc_id")
+    return both.select("doc_id.doc_id", "n_tokens", "n_known", "base_score", "score")

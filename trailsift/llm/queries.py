@@ -59,7 +59,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10).eqNullSafe(0)
     model = language_model.fit_ngram_model(documents.where(~held_out))
     train_tokens = F.lit(model.n_tokens).cast("bigint").alias("train_tokens")
-    scores = language_model.score_texts(documents, model).withColumn("held_out", held_out)
+    scores = language_model.score_with_baseline(documents, model).withColumn("held_out", held_out)
     return scores.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
 
 

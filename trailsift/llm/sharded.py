@@ -23,7 +23,7 @@ from trailsift.llm.words import text_batches
 from trailsift.scaling import materialize
 
 BROADCAST_BYTES = 256 << 20
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 3 << 19
 
 # A copy of a shard answers at most this many batches, and fewer if there are so few shards that each gets many keys.
 MAX_BATCHES_PER_COPY = 200_000
@@ -60,7 +60,7 @@ class _Questions:
 class ShardedModel:
     """A stored table ``(shard, content)`` of ``n_bytes`` in all, and how to read one shard.
 
-    ``answer`` gives a bigint for each of some keys. A shard that the table lacks answers 0 to everything.
+    ``answer`` gives a bigint for each of some keys. A shard that is missing or empty answers 0 to everything.
     """
 
     shards: DataFrame
@@ -75,7 +75,7 @@ class ShardedModel:
         read = self.answer
 
         def answer(content: bytes | None, keys: np.ndarray) -> np.ndarray:
-            return np.zeros(len(keys), np.int64) if content is None else read(content, keys)
+            return read(content, keys) if content else np.zeros(len(keys), np.int64)
 
         way = _by_broadcast if self.n_bytes <= broadcast_bytes else _by_shuffle
         return way(self.shards.select("shard", "content"), self.n_shards, answer, texts, enquire, schema)
@@ -87,6 +87,8 @@ def _by_broadcast(
     contents = texts.sparkSession.sparkContext.broadcast(dict(shards.toLocalIterator(prefetchPartitions=True)))
 
     def consult_copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Make room for the copy: a reused worker may still hold the buffers of earlier tasks.
+        pa.default_memory_pool().release_unused()
         for batch in text_batches(batches, BATCH_BYTES):
             keys, finish = enquire(batch)
             asked = _Questions(keys, n_shards)

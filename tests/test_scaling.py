@@ -2,6 +2,7 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,8 +14,12 @@ from trailsift.scaling import (
     materialize,
     number_rows,
     rank_within,
+    rebatch,
+    release,
     run_together,
     scratch_scope,
+    skew,
+    tiled_join,
 )
 from trailsift.scaling.lineage import shared_folder
 
@@ -87,3 +92,26 @@ def test_a_cluster_must_name_its_shared_folder(master):
     with pytest.raises(ValueError, match=r"spark\.checkpoint\.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
     assert shared_folder(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "/shared"})) == "/shared"
+
+
+def test_a_tiled_join_spreads_the_output_of_one_key(spark, monkeypatch):
+    monkeypatch.setattr(skew, "TILE_ROWS", 10)
+    left, right = (spark.range(150).select(F.greatest("id", F.lit(120)), "id").toDF("key", name) for name in "ab")
+    joined = tiled_join(left, right, "key")
+    assert_rows(joined, left.join(right, "key").collect())
+    sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < sum(sizes) / 4
+
+
+def test_only_stored_intermediate_tables_can_be_released(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/given")
+    tables = materialize(spark.range(3)), spark.read.parquet(f"{tmp_path}/given")
+    files = [Path(urlparse(table.inputFiles()[0]).path) for table in tables]
+    release(*tables)
+    assert [file.exists() for file in files] == [False, True]
+
+
+def test_batches_are_cut_and_joined_by_weight():
+    batches = [pa.record_batch({"n": pa.array(part, pa.int64())}) for part in ([1, 2], [], [3, 9, 1, 1], [1])]
+    regrouped = rebatch(batches, 5, lambda batch: batch["n"].to_numpy())
+    assert [batch["n"].to_pylist() for batch in regrouped] == [[1, 2, 3], [9], [1, 1, 1]]

@@ -8,13 +8,16 @@ from functools import partial
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame
 from trailsift.jobs.entity_map import ENTITY_MAP
+from trailsift.operators import sequences
 from trailsift.sources import tables
+from trailsift.sources.sequences import load_transitions, save_transitions
 from trailsift.sources.state import JobState
 from trailsift.streaming import access, links, sessions, vectors
-from trailsift.streaming.runner import drain
+from trailsift.streaming.runner import drain, read_arrivals
 
 BASELINE_DAY, DETECTION_DAY = date(2025, 3, 9), date(2025, 3, 10)
 
@@ -132,3 +135,17 @@ def test_a_repeated_batch_is_not_learned_twice(spark, deliver, sample_dir):
     first, second = sorted(state.read(vectors.ONLINE_ERRORS).collect())
     assert second.rmse < first.rmse
     assert_rows(state.read(vectors.UNUSABLE_VECTORS), [(2, "train", [], "wrong_width")])
+
+
+def test_a_pair_that_holds_a_third_of_a_batch_is_spread_over_tasks(spark, tmp_path, as_if_huge, many_partitions):
+    second = F.when(F.col("id") % 3 == 0, "hot").otherwise(F.col("id").cast("string"))
+    rows = spark.range(0, 9000, numPartitions=8).select(F.array(F.lit("start"), second).alias("token"))
+    rows.write.parquet(f"{tmp_path}/inbox")
+    save_transitions(sequences.fit_transitions(rows), f"{tmp_path}/model")
+
+    pairs = sequences.bigrams(read_arrivals(spark, f"{tmp_path}/inbox", "token array<string>"))
+    scored = sequences.lookup_transitions(pairs, load_transitions(spark, f"{tmp_path}/model", with_counts=True))
+    writer = scored.select(F.spark_partition_id().alias("task")).writeStream
+    drain(writer.start(f"{tmp_path}/out", checkpointLocation=f"{tmp_path}/checkpoint"))
+    sizes = [row["count"] for row in spark.read.parquet(f"{tmp_path}/out").groupBy("task").count().collect()]
+    assert sum(sizes) == 9000 and max(sizes) < 9000 / 4

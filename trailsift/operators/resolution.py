@@ -54,9 +54,13 @@ def with_group_sizes(mapping: DataFrame) -> DataFrame:
     return lookup(mapping, sizes, "canonical_id").select(*mapping.columns, "group_size")
 
 
-def canonicalize(links: DataFrame, mapping: DataFrame) -> DataFrame:
-    """Add ``canonical_id``, looked up once or else the entity itself, and ``is_mapped``."""
-    return lookup(links, mapping.select("entity_id", "canonical_id"), "entity_id", "left").select(
+def canonicalize(links: DataFrame, mapping: DataFrame, tally: DataFrame | None = None) -> DataFrame:
+    """Add ``canonical_id``, looked up once or else the entity itself, and ``is_mapped``.
+
+    A stored ``tally`` of the links, with ``entity_id`` and ``n_lines``, spares a pass over them to find hot entities.
+    """
+    frequencies = {} if tally is None else {"like": tally, "weight": "n_lines"}
+    return lookup(links, mapping.select("entity_id", "canonical_id"), "entity_id", "left", **frequencies).select(
         *links.columns,
         F.coalesce("canonical_id", "entity_id").alias("canonical_id"),
         F.col("canonical_id").isNotNull().alias("is_mapped"),

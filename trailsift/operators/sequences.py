@@ -81,7 +81,9 @@ def lookup_transitions(
     """Add each pair's ``cp`` and ``is_seen``. Unseen pairs get ``floor``; nothing is renormalised."""
     if not 0 < floor <= 1:
         raise ValueError(f"the probability of an unseen pair must lie in (0, 1], not {floor}")
-    matched = lookup(pairs, model.select(*by, *PAIR, "cp"), [*by, *PAIR], "left")
+    # A stream cannot be sampled, but the model knows which pairs are frequent.
+    frequencies = {"like": model, "weight": "n_pairs"} if pairs.isStreaming and "n_pairs" in model.columns else {}
+    matched = lookup(pairs, model.select(*by, *PAIR, "cp"), [*by, *PAIR], "left", **frequencies)
     return matched.select(
         *pairs.columns, F.coalesce("cp", F.lit(floor)).alias("cp"), F.col("cp").isNotNull().alias("is_seen")
     )

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trailsift.scaling.lineage import materialize
+
 # A key is hot from about this many rows on. The sample only decides how rows are routed, never what they give.
 HOT_KEY_ROWS = 20_000
 SAMPLE_FRACTION = 0.005
@@ -20,8 +23,13 @@ SALTS_PER_PARTITION = 8
 MIN_SPLIT_BYTES = 4 << 20
 MIN_TASK_BYTES = 256 << 10
 
+# Where a key has many rows on both sides of a join, they meet in tiles of about this many by this many.
+TILE_ROWS = 256
+
 _SALT = "_salt"
 
+_known_hot_keys: WeakKeyDictionary[DataFrame, dict[tuple, dict[int, float]]] = WeakKeyDictionary()
+
 
 def shuffle_width(spark: SparkSession) -> int:
     """How many partitions a shuffle has in this session."""
@@ -47,22 +55,26 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(wanted) if wanted > max(1, size // MIN_SPLIT_BYTES) else rows
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
-    """The estimated rows of each hot key, most frequent first.
+def _find_hot_keys(rows: DataFrame, keys: Sequence[str], weight: str | None) -> dict[int, float]:
+    """The estimated rows of each hot key, most frequent first, by a sample or by the counts in column ``weight``.
 
     Keys are told by their hash, so the result is small however long they are. A key that isn't among the
     ``MAX_HOT_KEYS`` most frequent cannot hold more than about ``1 / MAX_HOT_KEYS`` of the rows.
     """
-    frequent = (
-        rows.select(*keys)
-        .sample(SAMPLE_FRACTION, seed=0)
-        .groupBy(F.xxhash64(*keys))
-        .agg((F.count("*") / SAMPLE_FRACTION).alias("n_rows"))
-        .where(F.col("n_rows") >= HOT_KEY_ROWS)
-    )
+    counted = rows if weight else rows.select(*keys).sample(SAMPLE_FRACTION, seed=0)
+    n_rows = F.sum(weight) if weight else F.count("*") / SAMPLE_FRACTION
+    frequent = counted.groupBy(F.xxhash64(*keys)).agg(n_rows.alias("n_rows")).where(F.col("n_rows") >= HOT_KEY_ROWS)
     return dict(frequent.orderBy(F.desc("n_rows")).take(MAX_HOT_KEYS))
 
 
+def _hot_keys(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> dict[int, float]:
+    """``_find_hot_keys``, once per frame, so that a loop doesn't read its unchanging side again in every round."""
+    found, question = _known_hot_keys.setdefault(rows, {}), (*keys, weight)
+    if question not in found:
+        found[question] = _find_hot_keys(rows, keys, weight)
+    return found[question]
+
+
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A predicate on the columns ``keys`` that holds for their most frequent values, or None without any."""
     hot = _hot_keys(rows, keys)
@@ -84,6 +96,7 @@ def lookup(
     how: str = "inner",
     *,
     like: DataFrame | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to a ``table`` with few rows per key.
 
@@ -91,8 +104,8 @@ def lookup(
     Otherwise the rows of hot keys are salted over the shuffle partitions and only their table rows are copied.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. ``like`` is a cheaper frame with the key
-    frequencies of ``rows`` to find the hot keys in. A stream cannot be sampled, so it is salted only with
-    ``like``; without, its batch size bounds the skew.
+    frequencies of ``rows`` to find the hot keys in, and ``weight`` its column of counts if it is a tally. A stream
+    cannot be sampled, so it is salted only with ``like``; without, its batch size bounds the skew.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
@@ -101,7 +114,7 @@ def lookup(
         return rows.join(F.broadcast(table), keys, how)
 
     sampled = rows if like is None else like
-    hot = {} if sampled.isStreaming else _hot_keys(sampled, keys)
+    hot = {} if sampled.isStreaming else _hot_keys(sampled, keys, weight)
     if not hot:
         return rows.join(table, keys, how)
 
@@ -111,3 +124,23 @@ def lookup(
     hashed_alike = table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
     copied = hashed_alike.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(copied, [*keys, _SALT], how).drop(_SALT)
+
+
+def tiled_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """An inner join of distinct rows in which a key may have many on both sides. Both are read twice.
+
+    Each key's rectangle is cut into tiles that are joined apart, so tasks are balanced by what they put out. The
+    partition count is fixed because the join's input is no measure of that.
+    """
+    keys, sides = [on] if isinstance(on, str) else list(on), {"_row": left, "_column": right}
+    counts = [rows.groupBy(*keys).agg(F.ceil(F.count("*") / TILE_ROWS).alias(f"{a}s")) for a, rows in sides.items()]
+    grid = materialize(counts[0].join(counts[1], keys))
+
+    def dealt(axis: str, across: str) -> DataFrame:
+        rows = sides[axis]
+        stripe = F.pmod(F.xxhash64(*rows.columns), F.col(f"{axis}s")).alias(axis)
+        tiles = F.explode(F.sequence(F.lit(0), F.col(f"{across}s") - 1)).alias(across)
+        placed = lookup(rows, grid, keys).select(*rows.columns, stripe, tiles)
+        return placed.repartition(shuffle_width(rows.sparkSession), *keys, *sides)
+
+    return dealt("_row", "_column").join(dealt("_column", "_row").hint("merge"), [*keys, *sides]).drop(*sides)

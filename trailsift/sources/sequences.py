@@ -21,14 +21,19 @@ def read_sequences(spark: SparkSession, paths: Paths, key: str = "session_key")
 
 def save_transitions(model: DataFrame, path: str, files: int = MODEL_FILES) -> None:
     """Store a transition model as a new Parquet table of at most ``files`` files."""
-    model.select("unigram", "next_token", "bigram", "cp").coalesce(files).write.parquet(path)
+    counts = ["n_pairs"] if "n_pairs" in model.columns else []
+    model.select("unigram", "next_token", "bigram", "cp", *counts).coalesce(files).write.parquet(path)
 
 
-def load_transitions(spark: SparkSession, path: str) -> DataFrame:
-    """A stored model. ``next_token`` follows from the other columns, so models saved without it load too."""
-    model = read_checked(spark, path, "unigram string, bigram string, cp double")
+def load_transitions(spark: SparkSession, path: str, with_counts: bool = False) -> DataFrame:
+    """A stored model, and ``with_counts`` its ``n_pairs`` if it has them.
+
+    ``next_token`` follows from the other columns, so models saved without it load too.
+    """
+    counts = ", n_pairs bigint" if with_counts and "n_pairs" in spark.read.parquet(path).columns else ""
+    model = read_checked(spark, path, f"unigram string, bigram string, cp double{counts}")
     next_token = F.substr("bigram", F.length("unigram") + 2).alias("next_token")
-    return model.select("unigram", next_token, "bigram", "cp")
+    return model.select("unigram", next_token, *model.columns[1:])
 
 
 def write_ranked_scores(ranked: DataFrame, path: str, files: int = SCORE_FILES) -> None:

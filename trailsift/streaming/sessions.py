@@ -25,7 +25,7 @@ INCOMPLETE_EVENTS = StateTable("quarantine", PAGE_EVENTS)
 def score_arriving_sessions(spark: SparkSession, model: str, inbox: str, output: str) -> StreamingQuery:
     """Score sessions against a stored model as they arrive, revising a score when its session continues."""
     pairs = bigrams(read_arrivals(spark, inbox, DAILY_SEQUENCES).select("session_key", "token")).drop("pos")
-    scores = lookup_transitions(pairs, load_transitions(spark, model)).groupBy("session_key").agg(
+    scores = lookup_transitions(pairs, load_transitions(spark, model, with_counts=True)).groupBy("session_key").agg(
         F.count("*").alias("n_pairs"), geometric_mean(F.sum(F.log2("cp")), F.count("*")).alias("score")
     )
     return start_upserts(scores, output, lambda _state, revised, _number: {SCORES: revised})

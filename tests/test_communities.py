@@ -4,10 +4,11 @@ from datetime import date
 import pytest
 
 from tests import brute_force
-from tests.support import assert_rows, frame, link_frame
+from tests.support import assert_rows, frame, link_frame, stop_at_call
 from trailsift.operators import communities, crowds, efficacy, periods, propagation
-from trailsift.operators.graph import Graph
+from trailsift.operators.components import NotConvergedError
 from trailsift.operators.links import typed_links
+from trailsift.scaling import skew
 
 SIGN_INS = "org_id string, ip string, browser_id string"
 TYPED_LINKS = "entity_id string, link_kind string, link_id string"
@@ -76,25 +77,25 @@ def test_a_crowd_settles_like_its_listed_edges(spark, monkeypatch):
     assert_rows(communities.settled_communities(links), listed)
 
 
-@pytest.mark.parametrize("patience", [3, 40])
-def test_no_vertex_is_outvoted_once_labels_are_settled(spark, patience):
+def test_no_vertex_is_outvoted_once_labels_are_settled(spark):
     votes = defaultdict(Counter)
     for (a, b), n in brute_force.shared_links(brute_force.skewed_links(8, 200, 400, 250)).items():
         votes[a][b] = votes[b][a] = n
     edges = [(a, b, n, n) for a in votes for b, n in votes[a].items()]
     ballots = propagation.Ballots.of(frame(spark, "src string, dst string, votes bigint, first_votes bigint", *edges))
-    labels = dict(propagation.settled_labels(ballots, patience).collect())
+    with pytest.raises(NotConvergedError, match="after 3 rounds"):
+        propagation.settled_labels(ballots, max_rounds=3)
+    labels = dict(propagation.settled_labels(ballots).collect())
     for vertex, neighbours in votes.items():
         totals = brute_force.tally(neighbours, labels)
         assert totals[labels[vertex]] == max(totals.values())
 
 
-def test_any_graph_votes_by_edge_with_ties_to_the_smallest_label(spark):
-    vertices = frame(spark, "id bigint", *((n,) for n in range(1, 8)))
-    edges = [(1, 3, 1), (2, 3, 9), (4, 6, 1), (5, 6, 1), (6, 5, 1), (7, 7, 1)]
-    graph = Graph(vertices, frame(spark, "src bigint, dst bigint, weight int", *edges))
-    labelled = propagation.label_propagation(graph, iterations=1)
-    assert_rows(labelled, [(1, 3), (2, 3), (3, 1), (4, 6), (5, 6), (6, 5), (7, 7)])
+def test_ties_go_to_the_smallest_label_and_edges_are_sampled_once(spark, as_if_huge, monkeypatch):
+    edges = [(a, b, n, n) for *ends, n in [(1, 3, 1), (2, 3, 1), (4, 6, 1), (5, 6, 2)] for a, b in (ends, ends[::-1])]
+    ballots = propagation.Ballots.of(frame(spark, "src bigint, dst bigint, votes bigint, first_votes bigint", *edges))
+    stop_at_call(monkeypatch, skew, "_find_hot_keys", 2)
+    assert_rows(propagation.labels_after(ballots, 5), [(1, 3), (2, 3), (3, 1), (4, 6), (5, 6), (6, 5)])
 
 
 @pytest.mark.parametrize(("duration", "n_baseline"), [(0, 1), (1, 3), (9, 4)])

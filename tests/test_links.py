@@ -138,3 +138,35 @@ def test_the_pair_filter_knows_every_old_pair_and_hardly_a_new_one(spark):
     assert alert.detection_degree == 70_000
     assert 49_950 <= alert.new_entities <= 50_000
     assert sketches.screen_growth(popular_link(spark, 20_000), known, threshold=1).isEmpty()
+
+
+def grid(spark, side):
+    """Every entity is on the link of its row and on that of its column."""
+    cells = [(f"{row:02d}/{column:02d}", f"r{row}", f"c{column}") for row in range(side) for column in range(side)]
+    return link_frame(spark, [(entity, link) for entity, *both in cells for link in both])
+
+
+def test_entities_on_two_popular_links_each_get_their_degrees_without_a_list_of_pairs(spark, small_crowds, monkeypatch):
+    stored, store = [], cooccurrence.materialize
+    monkeypatch.setattr(cooccurrence, "materialize", lambda rows: stored.append(store(rows)) or stored[-1])
+    degrees = cooccurrence.cooccurrence_degrees(grid(spark, 30)).select("entity_id", "in_degree", "degree")
+    assert_rows(degrees, [(f"{row:02d}/{column:02d}", row + column, 58) for row in range(30) for column in range(30)])
+    assert max(table.count() for table in stored) <= grid(spark, 30).count()
+
+
+@pytest.mark.parametrize("threshold", [0.3, 0.5])
+def test_matching_on_two_popular_links_misses_no_similar_pair(spark, monkeypatch, threshold):
+    monkeypatch.setattr(similarity, "POPULAR_DEGREE", 5)
+    monkeypatch.setattr(similarity, "PAIRED_LINKS", 3)
+    pairs = brute_force.skewed_links(11, 120, 25, 450)
+    own = brute_force.links_by_entity(pairs)
+    scored = [(a, b, n, n / len(own[a] | own[b])) for (a, b), n in brute_force.shared_links(pairs).items()]
+    found = similarity.similar_entities(link_frame(spark, pairs), threshold)
+    assert_rows(found, [pair for pair in scored if pair[-1] >= threshold])
+
+
+def test_sharing_one_of_two_popular_links_makes_no_candidate(spark, monkeypatch):
+    found, find = [], similarity._candidates
+    monkeypatch.setattr(similarity, "_candidates", lambda *given: found.append(find(*given)) or found[-1])
+    assert_rows(similarity.similar_entities(grid(spark, 30)), [])
+    assert found[0].count() == 0

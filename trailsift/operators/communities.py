@@ -19,7 +19,7 @@ from trailsift.operators.cooccurrence import cooccurrence_edges
 from trailsift.operators.crowds import find_crowds, is_crowded
 from trailsift.operators.graph import vertices_of_kind
 from trailsift.operators.links import ORG, shared_memberships, weighted_links
-from trailsift.operators.propagation import ROUNDS, Ballots, label_rounds, labels_after, settled_labels
+from trailsift.operators.propagation import MAX_ROUNDS, ROUNDS, Ballots, label_rounds, labels_after, settled_labels
 from trailsift.scaling import lookup, materialize, number_rows, run_together
 
 LABEL = ("label_name", "label_kind")
@@ -63,10 +63,10 @@ def entity_communities(
     return _named_labels(graph, labels_after(graph.ballots, iterations), by, entity_kind)
 
 
-def settled_communities(links: DataFrame, entity_kind: str = ORG) -> DataFrame:
+def settled_communities(links: DataFrame, entity_kind: str = ORG, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """Like ``entity_communities``, but with labels that no further round changes."""
     graph = _voting_graph(links, (), entity_kind)
-    return _named_labels(graph, settled_labels(graph.ballots), (), entity_kind)
+    return _named_labels(graph, settled_labels(graph.ballots, max_rounds), (), entity_kind)
 
 
 def community_sizes(communities: DataFrame) -> DataFrame:
@@ -79,6 +79,21 @@ def with_community_sizes(communities: DataFrame) -> DataFrame:
     return lookup(communities, community_sizes(communities), LABEL).select(*communities.columns, "community_size")
 
 
+def community_overlap(communities: DataFrame) -> DataFrame:
+    """From stored labels by ``in_baseline``: the size of each entity's community in both periods, and their overlap.
+
+    ``n_kept`` counts the entities that share its label both times. A period without a label for it counts 0.
+    """
+    label, in_baseline = F.struct(*LABEL), F.col("in_baseline")
+    periods = F.max(F.when(in_baseline, label)).alias("before"), F.max(F.when(~in_baseline, label)).alias("after")
+    sized = entities = materialize(communities.groupBy("entity_id").agg(*periods))
+    sizes = {"baseline_size": ["before"], "detection_size": ["after"], "n_kept": ["before", "after"]}
+    for name, key in sizes.items():
+        counts = entities.dropna(subset=key).groupBy(*key).agg(F.count("*").alias(name))
+        sized = lookup(sized, counts, key, "left", like=entities)
+    return sized.select("entity_id", *sizes).fillna(0)
+
+
 def label_changes(links: DataFrame, iterations: int = ROUNDS, entity_kind: str = ORG) -> DataFrame:
     """Per ``round_no`` and ``kind``: the vertices, their labels, and how many changed or swung back."""
     graph = _voting_graph(links, (), entity_kind)

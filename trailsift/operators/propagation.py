@@ -6,23 +6,24 @@ neighbours. Ties go to the smallest label, so a result never depends on partitio
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailsift.operators.components import connected_components
+from trailsift.operators.components import NotConvergedError, connected_components
 from trailsift.operators.crowds import Crowds
-from trailsift.operators.graph import Graph
-from trailsift.scaling import first_per_group, lookup, materialize, run_together
+from trailsift.scaling import first_per_group, lookup, materialize, release, tiled_join
+
+log = logging.getLogger(__name__)
 
 ROUNDS = 5
 
-# A label can creep along a chain for as many rounds as the chain is long; after this many, merging takes over.
-PATIENCE = 40
+# A label can creep along a chain for as many rounds as the chain is long. Settling fails after this many.
+MAX_ROUNDS = 1000
 
 
 @dataclass(frozen=True)
@@ -57,7 +58,12 @@ def labels_after(ballots: Ballots, n_rounds: int) -> DataFrame:
     """The stored ``(id, label)`` after exactly ``n_rounds``, settled or not."""
     if n_rounds < 1:
         raise ValueError(f"labels need at least one round, not {n_rounds}")
-    return next(islice(label_rounds(ballots), n_rounds - 1, None))
+    rounds = label_rounds(ballots)
+    labels = next(rounds)
+    for _ in range(n_rounds - 1):
+        spent, labels = labels, next(rounds)
+        release(spent)
+    return labels
 
 
 def next_labels(ballots: Ballots, labels: DataFrame, keep_on_tie: bool = False) -> DataFrame:
@@ -68,41 +74,35 @@ def next_labels(ballots: Ballots, labels: DataFrame, keep_on_tie: bool = False)
     return _elect(cast, ballots.crowds, labels)
 
 
-def settled_labels(ballots: Ballots, patience: int = PATIENCE) -> DataFrame:
+def settled_labels(ballots: Ballots, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """Stored labels under which no vertex is outvoted: none has more votes for another label than for its own.
 
     Simultaneous rounds on symmetric votes always end in a swing between at most two states (Poljak and Sůra,
-    1983). The rounds run until then, or until ``patience`` runs out. From there on, a vertex that would change
-    its label merges the two labels instead. Communities then only grow, so vertices that swapped labels stay
+    1983). The rounds run until then, and fail if that takes over ``max_rounds``. From there on, a vertex that would
+    change its label merges the two labels instead. Communities then only grow, so vertices that swapped labels stay
     together, and each merge leaves fewer labels, so this ends.
     """
     rounds = label_rounds(ballots)
     labels, after = next(rounds), next(rounds)
-    for _ in range(patience - 2):
+    for number in range(3, max_rounds + 1):
         before, labels, after = labels, after, next(rounds)
-        if _differences(before, after).isEmpty():
+        swings = _differences(before, after).isEmpty()
+        release(before)
+        if swings:
+            log.info("labels swing between two states from round %d on", number)
             break
+    else:
+        raise NotConvergedError(f"labels still spread after {max_rounds} rounds")
     while not (changes := _differences(labels, after)).isEmpty():
+        spent = labels, after
         merged = lookup(labels, connected_components(changes.distinct()).toDF("label", "merged"), "label", "left")
         labels = materialize(merged.select("id", F.coalesce("merged", "label").alias("label")))
         after = next_labels(ballots, labels, keep_on_tie=True)
+        release(*spent)
+    release(after)
     return labels
 
 
-def label_propagation(graph: Graph, iterations: int = ROUNDS) -> DataFrame:
-    """The vertices of any graph with their ``label``. A vertex without a neighbour keeps its own id.
-
-    Each edge votes once in either direction, or as often as its column ``votes`` says. Weights play no role.
-    """
-    votes = F.col("votes") if "votes" in graph.edges.columns else F.lit(1)
-    edges = graph.edges.where(F.col("src") != F.col("dst")).select("src", "dst", votes.alias("votes"))
-    both_ways = edges.union(edges.select("dst", "src", "votes")).groupBy("src", "dst")
-    summed = materialize(both_ways.agg(F.sum("votes").alias("votes")))
-    ballots = Ballots.of(summed.withColumn("first_votes", F.col("votes")))
-    labelled = graph.vertices.join(labels_after(ballots, iterations), "id", "left")
-    return labelled.withColumn("label", F.coalesce("label", "id"))
-
-
 def _differences(labels: DataFrame, others: DataFrame) -> DataFrame:
     """For each vertex that two states label differently, the two labels as ``src`` and ``dst``."""
     paired = labels.toDF("id", "src").join(others.toDF("id", "dst"), "id")
@@ -121,17 +121,9 @@ def _elect(cast: DataFrame, crowds: Crowds | None, labels: DataFrame | None, is_
     tally = cast.where(F.col("crowd").isNull()) if crowds else cast
     if not is_tallied:
         tally = tally.groupBy("id", "label").agg(F.sum("votes").alias("votes"))
-    if not crowds:
-        return _winners(tally)
-    outside, inside = run_together(
-        cast.sparkSession,
-        lambda: _winners(tally),
-        lambda: _winners(_tally_in_crowds(cast.where(F.col("crowd").isNotNull()), crowds, labels)),
-    )
-    return outside.union(inside)
-
-
-def _winners(tally: DataFrame) -> DataFrame:
+    if crowds:
+        inside = _tally_in_crowds(cast.where(F.col("crowd").isNotNull()), crowds, labels)
+        tally = tally.select(*inside.columns).union(inside)
     return materialize(tally.groupBy("id").agg(F.min(F.struct(-F.col("votes"), "label"))["label"].alias("label")))
 
 
@@ -150,37 +142,37 @@ def _tally_in_crowds(cast: DataFrame, crowds: Crowds, labels: DataFrame) -> Data
     """
     held = lookup(crowds.members, labels.toDF("entity_id", "label"), "entity_id")
     link_votes = materialize(held.groupBy("link_id", "label").agg(F.count("*").alias("votes")))
-    # Where a vertex finds a label's votes over its crowded links: in the first of these that has the label.
-    tallies = {"main_link": link_votes.withColumnRenamed("link_id", "main_link")}
+    group, leading = "main_link", _two_leading(link_votes, "link_id").withColumnRenamed("link_id", "main_link")
     if crowds.side_links is not None:
-        tallies = {"crowd": _crowd_votes(link_votes, crowds), **tallies}
+        group, leading = "crowd", _leading_in_crowds(link_votes, leading, crowds)
 
     voters = crowds.entities.withColumnRenamed("entity_id", "id")
-    group = next(iter(tallies))
-    proposals = lookup(voters, _two_leading(tallies[group], group), group)
+    proposals = lookup(voters, leading, group, like=crowds.entities)
     own_votes = voters.join(labels, "id").withColumn("votes", -F.col("n_crowded_links"))
     candidate = ("id", "crowd", "main_link", "label")
     terms = reduce(DataFrame.union, (rows.select(*candidate, "votes") for rows in (cast, proposals, own_votes)))
-    counted = candidates = materialize(terms.groupBy(*candidate).agg(F.sum("votes").alias("votes")))
-    for key, tally in tallies.items():
-        found = tally.withColumnRenamed("votes", f"{key}_votes")
-        counted = lookup(counted, found, [key, "label"], "left", like=candidates)
-    total = F.col("votes") + F.coalesce(*(f"{key}_votes" for key in tallies), F.lit(0))
-    return counted.select("id", "label", total.alias("votes"))
+    candidates = materialize(terms.groupBy(*candidate).agg(F.sum("votes").alias("votes")))
+    counted = _plus_votes(candidates, link_votes, "main_link")
+    if crowds.side_links is not None:
+        asked = materialize(tiled_join(candidates.select("crowd", "label").distinct(), crowds.side_links, "crowd"))
+        side_votes = lookup(asked, link_votes, ["link_id", "label"]).groupBy("crowd", "label").agg(F.sum("votes"))
+        counted = _plus_votes(counted, materialize(side_votes), "crowd", like=candidates)
+    return counted.select("id", "label", "votes")
+
+
+def _plus_votes(rows: DataFrame, tally: DataFrame, key: str, like: DataFrame | None = None) -> DataFrame:
+    """Raise each row's ``votes`` by those that ``tally``, a table of key, label and votes, has for it."""
+    joined = lookup(rows, tally.toDF(key, "label", "more"), [key, "label"], "left", like=like)
+    return joined.withColumn("votes", F.col("votes") + F.coalesce("more", F.lit(0))).drop("more")
 
 
-def _crowd_votes(link_votes: DataFrame, crowds: Crowds) -> DataFrame:
-    """Each crowd's votes over all its links, for the labels on its side links and the two that lead its main link.
+def _leading_in_crowds(link_votes: DataFrame, leading_on_main: DataFrame, crowds: Crowds) -> DataFrame:
+    """The two labels with most votes over all the links of each crowd. Only these are stored.
 
-    Any other label has votes on the main link only, and fewer than those two.
+    They are among the labels on its side links and the two that lead its main link: any other has votes on the main
+    link only, and fewer than those two.
     """
-    mains = crowds.entities.select("crowd", "main_link", F.col("main_link").alias("link_id")).distinct()
-    side_votes = (
-        lookup(link_votes, crowds.side_links, "link_id")
-        .unionByName(lookup(mains, _two_leading(link_votes, "link_id"), "link_id"))
-        .groupBy("crowd", "main_link", "label")
-        .agg(F.sum("votes").alias("side_votes"))
-    )
-    both = lookup(side_votes, link_votes.toDF("main_link", "label", "main_votes"), ["main_link", "label"], "left")
-    total = F.col("side_votes") + F.coalesce("main_votes", F.lit(0))
-    return materialize(both.select("crowd", "label", total.alias("votes")))
+    mains = lookup(crowds.entities.select("crowd", "main_link").distinct(), leading_on_main, "main_link")
+    on_sides = tiled_join(link_votes, crowds.side_links, "link_id").drop("link_id")
+    side_votes = on_sides.unionByName(mains).groupBy("crowd", "main_link", "label").agg(F.sum("votes").alias("votes"))
+    return materialize(_two_leading(_plus_votes(side_votes, link_votes, "main_link"), "crowd"))

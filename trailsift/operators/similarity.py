@@ -3,7 +3,7 @@
 Candidates come from prefix filtering (Xiao, Wang, Lin and Yu, "Efficient similarity joins for near duplicate
 detection", WWW 2008). With every entity's links ordered from rare to popular, two similar entities must meet
 within their first few links. A popular link comes last, so it only brings together entities that have hardly
-another, and no qualifying pair is missed.
+another, and those must agree on a second link too if one would not be enough. No qualifying pair is missed.
 
 Entities with the same shared links and as many links in all are *twins*: they compare alike with everyone. The
 search runs on one of each set of twins, so a mass of identical entities costs no more than its result rows.
@@ -15,7 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailsift.operators.links import distinct_links, entity_degrees, link_set_digest, shared_memberships
-from trailsift.scaling import lookup, materialize, rank_within, shuffle_width
+from trailsift.scaling import lookup, materialize, rank_within, shuffle_width, tiled_join
+
+# Entities that first meet on a link of more entities than this are matched on two links at once, provided that the
+# smaller has at most so many links left, since it is then listed under every pair of them.
+POPULAR_DEGREE = 16
+PAIRED_LINKS = 8
 
 
 def similar_entities(links: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -54,24 +59,40 @@ def _at_least(count: Column, bound: Column) -> Column:
     return count >= bound * (1 - 1e-9)
 
 
-def _overlaps(twin_links: DataFrame, threshold: float) -> DataFrame:
-    """``large``, ``small``, ``degree_sum`` and ``shared_links`` of the sets of twins that may reach ``threshold``."""
+def _candidates(twin_links: DataFrame, threshold: float) -> DataFrame:
+    """``large``, ``small`` and ``degree_sum`` of the sets of twins that may reach ``threshold``, stored."""
     # n_left counts a link and the more popular ones: the most that can be shared by two that first meet there.
-    ordered = rank_within(twin_links, ["twins"], ["link_degree", "link_id"]).select(
-        "link_id", "twins", "entity_degree", (F.col("n_after") + 1).alias("n_left")
-    )
+    ordered = rank_within(twin_links, ["twins"], ["link_degree", "link_id"]).withColumn("n_left", F.col("n_after") + 1)
+    ordered = materialize(ordered.drop("n_before", "n_after"))
     share_of_both, n_left, degree = threshold / (1 + threshold), F.col("n_left"), F.col("entity_degree")
-    prefixes = materialize(ordered.where(_at_least(n_left, threshold * degree)))
-    large = prefixes.toDF("link_id", "large", "large_degree", "large_left")
-    small = prefixes.where(_at_least(n_left, 2 * share_of_both * degree))
-    candidates = materialize(
-        lookup(large, small.toDF("link_id", "small", "small_degree", "small_left"), "link_id")
+
+    is_popular, near_end = F.col("link_degree") > POPULAR_DEGREE, _at_least(F.lit(PAIRED_LINKS), threshold * n_left)
+    seconds = ordered.where(is_popular & near_end).selectExpr("twins", "link_id AS second", "n_left AS second_left")
+    prefixes = ordered.where(_at_least(n_left, threshold * degree))
+    doubles = prefixes.where(is_popular & near_end).join(seconds, "twins").where(F.col("second_left") < n_left)
+    keys = materialize(prefixes.withColumn("second", F.col("link_id")).unionByName(doubles.drop("second_left")))
+
+    least_shared = 2 * share_of_both * degree
+    needs_two = is_popular & (n_left <= PAIRED_LINKS) & ~_at_least(F.lit(1), least_shared)
+    small = keys.where(_at_least(n_left, least_shared) & (needs_two == (F.col("second") != F.col("link_id"))))
+
+    def as_side(rows: DataFrame, side: str) -> DataFrame:
+        named = F.col("twins").alias(side), degree.alias(f"{side}_degree"), n_left.alias(f"{side}_left")
+        return rows.select("link_id", "second", *named)
+
+    return materialize(
+        tiled_join(as_side(keys, "large"), as_side(small, "small"), ["link_id", "second"])
         .withColumn("degree_sum", F.col("large_degree") + F.col("small_degree"))
         .where(F.struct("small_degree", "small") < F.struct("large_degree", "large"))
         .where(_at_least(F.least("large_left", "small_left"), share_of_both * F.col("degree_sum")))
         .select("large", "small", "degree_sum")
         .distinct()
     )
+
+
+def _overlaps(twin_links: DataFrame, threshold: float) -> DataFrame:
+    """The ``_candidates`` with their exact number of ``shared_links``."""
+    candidates = _candidates(twin_links, threshold)
     links = twin_links.select("twins", "link_id")
     return (
         lookup(links.toDF("small", "link_id"), candidates, "small")

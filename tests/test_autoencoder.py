@@ -12,6 +12,7 @@ from trailsift.jobs import training as jobs
 from trailsift.operators import reconstruction, sessions, shards, training, vectorize
 from trailsift.operators.network import Network, count_parameters
 from trailsift.operators.training import Settings
+from trailsift.sources.sinks import ChangedInputError
 from trailsift.sources.tables import SESSION_VECTORS, SchemaError, table_path
 from trailsift.sources.vectors import load_network, network_table, read_vectors
 
@@ -29,8 +30,12 @@ def habits(n_vectors: int, seed: int = 0) -> np.ndarray:
 
 
 def tiny_network() -> Network:
-    network = Network.random(WIDTH, hidden=(3, 2), seed=5)
-    return Network(network.widths, network.parameters.astype(np.float64))
+    return Network.random(WIDTH, hidden=(3, 2), seed=5)
+
+
+def fit(vectors, settings, n_shards=shards.SHARDS, **shape) -> training.TrainingState:
+    with shards.sharded(vectors, WIDTH, n_shards=n_shards) as dealt:
+        return training.fit_shards(dealt, settings, **shape)
 
 
 def plain_loss(widths, parameters, inputs) -> float:
@@ -98,7 +103,7 @@ def test_refinement_over_many_shards_follows_the_numeric_gradient(spark, monkeyp
 def test_training_is_the_same_whatever_the_row_order_and_finds_planted_anomalies(spark):
     rows, settings = list(enumerate(habits(600))), Settings(0.01, 6, 16)
     one, other = (
-        training.fit_autoencoder(vectors, WIDTH, settings, hidden=(16, 8), n_shards=3)
+        fit(vectors, settings, hidden=(16, 8), n_shards=3)
         for vectors in (frame(spark, VECTORS, *rows), frame(spark, VECTORS, *rows[::-1]).repartition(5))
     )
     assert np.array_equal(one.network.parameters, other.network.parameters)
@@ -112,7 +117,7 @@ def test_training_is_the_same_whatever_the_row_order_and_finds_planted_anomalies
 
 def test_the_largest_finite_cells_leave_the_network_finite(spark):
     vectors = frame(spark, VECTORS, *enumerate(habits(40)), (-1, [3e38, -3e38] * (WIDTH // 2)))
-    state = training.fit_autoencoder(vectors, WIDTH, QUICK)
+    state = fit(vectors, QUICK)
     assert np.isfinite(state.losses).all()
     assert np.isfinite(state.network.parameters).all()
 
@@ -158,8 +163,8 @@ def test_a_run_stores_its_losses_errors_and_summary_under_its_tag(spark, vector_
     assert {table: spark.read.parquet(f"{output}/{table}/run_tag=0.01-3-16").count() for table in sizes} == sizes
     quarantine = spark.read.parquet(f"{output}/quarantine")
     assert_rows(quarantine.select("vector_id", "status"), [(-1, "missing"), (-2, "bad_cell")])
-    summary = spark.read.parquet(f"{output}/runs").select("width", "n_train", "n_test", "test_rmse")
-    assert_rows(summary, [(WIDTH, 80, 20, errors.agg(F.avg("rmse")).first()[0])])
+    summary = spark.read.parquet(f"{output}/runs").select("width", "n_shards", "n_train", "n_test", "test_rmse")
+    assert_rows(summary, [(WIDTH, shards.SHARDS, 80, 20, errors.agg(F.avg("rmse")).first()[0])])
     with pytest.raises(ValueError, match="no usable training vector"):
         jobs.train_and_evaluate(spark, vector_files, vector_files, f"{tmp_path}/other", QUICK, WIDTH + 1)
 
@@ -172,6 +177,8 @@ def test_a_stopped_training_goes_on_from_its_last_epoch_to_the_same_result(spark
     stop_at_call(monkeypatch, training, "train_epoch", 2)
     assert jobs.train_resumably(spark, vector_files, f"{tmp_path}/stopped", QUICK, WIDTH).collect() == unbroken
     assert load_network(spark, f"{tmp_path}/stopped/networks/run_tag={QUICK.tag}", WIDTH).widths[1:4] == (256, 128, 256)
+    with pytest.raises(ChangedInputError, match="n_shards was 8 and is 2"):
+        jobs.train_resumably(spark, vector_files, f"{tmp_path}/stopped", QUICK, WIDTH, n_shards=2)
 
 
 def test_a_sweep_skips_finished_runs_and_repeats_only_those_asked_for(spark, vector_files, tmp_path):
@@ -190,6 +197,9 @@ def test_a_sweep_skips_finished_runs_and_repeats_only_those_asked_for(spark, vec
     assert_rows(sweep(QUICK, repeat=True), first)
     assert files_of(QUICK).isdisjoint(first_files)
     assert files_of(slower) == slower_files
+    frame(spark, SESSION_VECTORS, (500, "train", [0.5] * WIDTH)).write.mode("append").parquet(vector_files)
+    with pytest.raises(ChangedInputError, match="train was"):
+        sweep(QUICK)
 
 
 def test_every_session_with_a_transition_gets_a_vector_of_the_vocabulary_width(spark, awkward_dir, tmp_path):
@@ -226,3 +236,28 @@ def test_the_page_detector_goes_on_from_its_last_finished_stage(spark, awkward_d
     stop_at_call(monkeypatch, training, "train_epoch", 1)
     assert errors
     assert_rows(detect(), errors)
+    with pytest.raises(ChangedInputError, match="test_start"):
+        detect(date(2025, 3, 9))
+
+
+def test_the_page_detector_finds_unusual_combinations_that_the_mean_vector_misses(spark, tmp_path):
+    # Made-up sessions of four habits meet at one page. The planted ones go on from there in another habit's way.
+    n_train, n_sessions = 8000, 8400
+    visits = spark.range(n_sessions).select("id", F.explode(F.sequence(F.lit(0), F.lit(4))).alias("step"))
+    is_planted, step = F.col("id") >= n_sessions - 40, F.col("step")
+    habit = (F.col("id") + (is_planted & (step > 2)).cast("int")) % 4
+    day = F.when(F.col("id") < n_train, 1).otherwise(9)
+    when = F.format_string("2025-03-%02d 12:00:%02d", day, step).cast("timestamp_ntz")
+    visits.select(
+        (F.col("id") * 5 + step).alias("event_id"),
+        F.concat(F.when(is_planted, "planted-").otherwise("usual-"), "id").alias("session_key"),
+        F.when(step == 2, "hub").otherwise(F.concat_ws("/", habit, step)).alias("page"),
+        when.alias("event_time"),
+        when.alias("received_at"),
+        F.lit("agent").alias("agent"),
+    ).write.parquet(f"{tmp_path}/events")
+
+    rows = pages.detect_odd_sessions(spark, f"{tmp_path}/events", TEST_START, f"{tmp_path}/out").collect()
+    planted, usual = ([row for row in rows if row.session_key.startswith(kind)] for kind in ("planted", "usual"))
+    assert min(row.rmse for row in planted) > 2 * max(row.rmse for row in usual)
+    assert max(row.plain_rmse for row in planted) == pytest.approx(min(row.plain_rmse for row in usual))

@@ -11,9 +11,10 @@ from trailsift import storage
 from trailsift.functions.vectors import dense_vector
 from trailsift.jobs.training import is_finished, run_and_evaluate
 from trailsift.operators import sessions, vectorize
+from trailsift.operators.shards import SHARDS
 from trailsift.operators.training import DEFAULT_SETTINGS, Settings
 from trailsift.scaling import materialize, run_together
-from trailsift.sources.sinks import require_absent, stored_once, write_once, write_table
+from trailsift.sources.sinks import claim_folder, require_absent, stored_once, write_once, write_table
 from trailsift.sources.tables import PAGE_EVENTS, PAGE_TRANSITIONS, read_checked
 from trailsift.storage import Paths
 
@@ -84,12 +85,19 @@ def build_vectors(
 
 
 def detect_odd_sessions(
-    spark: SparkSession, events: Paths, test_start: date, output: str, settings: Settings = DEFAULT_SETTINGS
+    spark: SparkSession,
+    events: Paths,
+    test_start: date,
+    output: str,
+    settings: Settings = DEFAULT_SETTINGS,
+    n_shards: int = SHARDS,
 ) -> DataFrame:
     """From page views, train an autoencoder on the sessions before ``test_start`` and score the later ones.
 
     Transitions, vectors and the run are stored in turn; after a stop, the job goes on from the last finished stage.
+    A folder that was begun with other events, another ``test_start`` or another number of shards is refused.
     """
+    claim_folder(spark, output, {"events": events}, test_start=test_start, n_shards=n_shards)
     if not is_finished(spark, output, settings):
         if not storage.exists(spark, f"{output}/vectors"):
             store_vectors(_store_transitions(spark, events, output), test_start, output)
@@ -98,5 +106,5 @@ def detect_odd_sessions(
             raise ValueError(f"the vocabulary is empty: no session with a transition starts before {test_start}")
         vectors = spark.read.parquet(f"{output}/vectors")
         train, test = (vectors.where(F.col("split") == split).drop("split") for split in ("train", "test"))
-        run_and_evaluate(train, test, width, output, [settings], key="session_key")
+        run_and_evaluate(train, test, width, output, [settings], "session_key", n_shards)
     return spark.read.schema(SESSION_ERRORS).parquet(f"{output}/test_errors/run_tag={settings.tag}")

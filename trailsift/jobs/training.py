@@ -1,7 +1,8 @@
 """Train autoencoders and store each run's results under its tag, ``rate-epochs-batch``.
 
 The tables ``losses``, ``networks``, ``test_errors``, ``in_bag_errors`` and ``runs`` of an output folder are laid
-out by ``run_tag``, so many runs can share it and repeating one replaces only its own rows.
+out by ``run_tag``, so many runs can share it and repeating one replaces only its own rows. The runs of a folder
+have the same vectors and the same ``n_shards``, the number of tasks that train side by side; others are refused.
 """
 
 from __future__ import annotations
@@ -17,10 +18,10 @@ from trailsift import storage
 from trailsift.frames import local_table
 from trailsift.operators import reconstruction, training
 from trailsift.operators.reconstruction import unusable_vectors, usable_vectors
-from trailsift.operators.shards import Shards, sharded
+from trailsift.operators.shards import SHARDS, Shards, sharded
 from trailsift.operators.training import DEFAULT_SETTINGS, Settings, TrainingState
 from trailsift.scaling import run_together
-from trailsift.sources.sinks import replace_partitions, require_absent, write_once
+from trailsift.sources.sinks import claim_folder, replace_partitions, require_absent, write_once
 from trailsift.sources.vectors import (
     VECTOR_WIDTH,
     load_network,
@@ -36,7 +37,7 @@ log = logging.getLogger(__name__)
 SWEEP = (Settings(0.01, 20, 256), Settings(0.001, 20, 256), Settings(0.01, 10, 128))
 
 RUNS = (
-    "width int, n_train bigint, n_test bigint, first_loss double, last_loss double, "
+    "width int, n_shards int, n_train bigint, n_test bigint, first_loss double, last_loss double, "
     "test_rmse double, in_bag_rmse double, run_tag string"
 )
 
@@ -55,14 +56,14 @@ def is_finished(spark: SparkSession, output: str, settings: Settings) -> bool:
 
 
 def run_and_evaluate(
-    train: DataFrame, test: DataFrame, width: int, output: str, runs: Sequence[Settings], key: str = "vector_id"
+    train: DataFrame, test: DataFrame, width: int, output: str, runs: Sequence[Settings], key: str, n_shards: int
 ) -> list[DataFrame]:
     """Train a fresh network under each of ``runs`` on usable vectors, and return each one's test errors.
 
     The runs share the cached training shards and the drawn in-bag vectors, and go side by side.
     """
     spark = train.sparkSession
-    with sharded(train, width, key) as shards:
+    with sharded(train, width, key, n_shards=n_shards) as shards:
         mean, (n_test, in_bag) = run_together(
             spark, lambda: training.mean_vector(shards), lambda: _count_and_draw(test, train, key)
         )
@@ -80,7 +81,8 @@ def run_and_evaluate(
             test_errors, in_bag_errors, *_ = run_together(spark, *writes)
             means = [errors.agg(F.avg("rmse")).first()[0] for errors in (test_errors, in_bag_errors)]
             log.info("run %s has a mean test error of %s and a mean in-bag error of %s", settings.tag, *means)
-            figures = (width, shards.n_vectors, n_test, state.losses[0], state.losses[-1], *means, settings.tag)
+            sizes = width, n_shards, shards.n_vectors, n_test
+            figures = (*sizes, state.losses[0], state.losses[-1], *means, settings.tag)
             write_run_metrics(local_table(spark, [figures], RUNS), output, "runs", settings)
             return test_errors
 
@@ -112,9 +114,12 @@ def train_and_evaluate(
     settings: Settings = DEFAULT_SETTINGS,
     width: int = VECTOR_WIDTH,
     key: str = "vector_id",
+    n_shards: int = SHARDS,
 ) -> DataFrame:
     """Train an autoencoder, give each held-out vector its error, and store the run's losses and errors."""
-    return run_and_evaluate(*_read_splits(spark, train, test, output, width, key), width, output, [settings], key)[0]
+    claim_folder(spark, output, {"train": train, "test": test}, width=width, key=key, n_shards=n_shards)
+    splits = _read_splits(spark, train, test, output, width, key)
+    return run_and_evaluate(*splits, width, output, [settings], key, n_shards)[0]
 
 
 def sweep_settings(
@@ -126,12 +131,14 @@ def sweep_settings(
     repeat: bool = False,
     width: int = VECTOR_WIDTH,
     key: str = "vector_id",
+    n_shards: int = SHARDS,
 ) -> DataFrame:
     """Train under several settings and compare the runs. Finished runs are skipped, unless asked to ``repeat``."""
+    claim_folder(spark, output, {"train": train, "test": test}, width=width, key=key, n_shards=n_shards)
     pending = [settings for settings in dict.fromkeys(runs) if repeat or not is_finished(spark, output, settings)]
     if pending:
-        run_and_evaluate(*_read_splits(spark, train, test, output, width, key), width, output, pending, key)
-    summaries = spark.read.schema(RUNS).parquet(f"{output}/runs").drop("width")
+        run_and_evaluate(*_read_splits(spark, train, test, output, width, key), width, output, pending, key, n_shards)
+    summaries = spark.read.schema(RUNS).parquet(f"{output}/runs").drop("width", "n_shards")
     wanted = summaries.where(F.col("run_tag").isin([settings.tag for settings in runs]))
     return wanted.select("run_tag", *summaries.columns[:-1])
 
@@ -143,10 +150,13 @@ def train_resumably(
     settings: Settings = DEFAULT_SETTINGS,
     width: int = VECTOR_WIDTH,
     key: str = "vector_id",
+    n_shards: int = SHARDS,
 ) -> DataFrame:
     """Run a long training that saves its state after each epoch and goes on from there after a stop."""
     states = f"{output}/states/{settings.tag}"
-    with sharded(usable_vectors(read_vectors(spark, train, "train", key), width), width, key) as shards:
+    claim_folder(spark, states, {"train": train}, width=width, key=key, n_shards=n_shards)
+    vectors = usable_vectors(read_vectors(spark, train, "train", key), width)
+    with sharded(vectors, width, key, n_shards=n_shards) as shards:
         state = load_training_state(spark, states) or training.fresh_state(shards)
         while len(state.losses) < settings.epochs:
             state = training.train_epoch(shards, state, settings)
@@ -166,6 +176,7 @@ def refine_network(
     rate: float = 0.01,
     width: int = VECTOR_WIDTH,
     key: str = "vector_id",
+    n_shards: int = SHARDS,
 ) -> DataFrame:
     """Adapt a stored network to the training vectors with a few exact updates, and store it as a new one.
 
@@ -175,7 +186,7 @@ def refine_network(
     state, n_vectors = TrainingState.starting_from(load_network(spark, network, width)), 0
     vectors = usable_vectors(read_vectors(spark, train, "train", key), width)
     if not vectors.isEmpty():
-        with sharded(vectors, width, key) as shards:
+        with sharded(vectors, width, key, n_shards=n_shards) as shards:
             state, n_vectors = training.refine(shards, state.network, steps, rate), shards.n_vectors
     network_table(spark, state.network).write.parquet(output)
     rows = [(step, n_vectors, loss) for step, loss in enumerate(state.losses)]

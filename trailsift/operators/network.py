@@ -28,13 +28,13 @@ def count_parameters(widths: Sequence[int]) -> int:
     return count
 
 
-def to_matrix(features: pa.Array, width: int, dtype: np.dtype) -> np.ndarray:
-    """An Arrow column of usable dense or sparse vectors as a matrix with a row for each."""
+def to_matrix(features: pa.Array, width: int) -> np.ndarray:
+    """An Arrow column of usable dense or sparse vectors as a double-precision matrix with a row for each."""
     if not pa.types.is_struct(features.type):
-        return features.flatten().to_numpy().astype(dtype, copy=False).reshape(len(features), width)
+        return features.flatten().to_numpy().astype(np.float64, copy=False).reshape(len(features), width)
     indices, values = features.field("indices"), features.field("values")
     rows = np.repeat(np.arange(len(features)), np.diff(indices.offsets))
-    matrix = np.zeros((len(features), width), dtype)
+    matrix = np.zeros((len(features), width))
     matrix[rows, indices.flatten().to_numpy()] = values.flatten().to_numpy()
     return matrix
 
@@ -54,9 +54,9 @@ class Network:
     def random(
         cls, width: int, hidden: Sequence[int] = HIDDEN_WIDTHS, seed: int = 0, gain: float = START_GAIN
     ) -> Network:
-        """A fresh single-precision autoencoder for vectors of ``width`` cells, with normal start values."""
+        """A fresh autoencoder for vectors of ``width`` cells, with normal start values."""
         widths = (width, *hidden, *hidden[-2::-1], width)
-        network = cls(widths, np.random.default_rng(seed).standard_normal(count_parameters(widths), np.float32))
+        network = cls(widths, np.random.default_rng(seed).standard_normal(count_parameters(widths)))
         for weights, biases in network.layers():
             deviation = min(1.0, gain / len(weights) ** 0.5)
             weights *= deviation
@@ -78,14 +78,16 @@ class Network:
         return layers
 
     def inputs(self, features: pa.Array) -> np.ndarray:
-        """An Arrow column of vectors as a matrix in the network's precision."""
-        return to_matrix(features, self.width, self.parameters.dtype)
+        """An Arrow column of vectors as a matrix of the network's width."""
+        return to_matrix(features, self.width)
 
-    def activations(self, inputs: np.ndarray, n_layers: int | None = None) -> list[np.ndarray]:
-        """``inputs``, followed by the outputs of all layers or the first ``n_layers``."""
+    def activations(
+        self, inputs: np.ndarray, n_layers: int | None = None, filled: np.ndarray | slice = slice(None)
+    ) -> list[np.ndarray]:
+        """``inputs``, which are 0 outside the ``filled`` cells, and the outputs of all layers or ``n_layers``."""
         outputs = [inputs]
-        for weights, biases in self.layers()[:n_layers]:
-            values = outputs[-1] @ weights
+        for index, (weights, biases) in enumerate(self.layers()[:n_layers]):
+            values = outputs[-1] @ weights if index else inputs[:, filled] @ weights[filled]
             with np.errstate(over="ignore"):
                 np.exp(np.subtract(-biases, values, out=values), out=values)
             values += 1
@@ -102,14 +104,18 @@ class Network:
 
     def loss_and_gradient(self, inputs: np.ndarray) -> tuple[float, np.ndarray]:
         """The mean squared reconstruction error over all cells, and its gradient laid out like ``parameters``."""
-        outputs, layers = self.activations(inputs), self.layers()
-        gradient = Network(self.widths, np.empty_like(self.parameters))
+        # A batch of sparse vectors touches few of the first layer's rows.
+        filled = np.flatnonzero(inputs.any(axis=0))
+        outputs, layers = self.activations(inputs, filled=filled), self.layers()
+        gradient = Network(self.widths, np.zeros_like(self.parameters))
         gaps = outputs[-1] - inputs
         slope = gaps * (2 / gaps.size)
         for index, (by_weight, by_bias) in reversed(list(enumerate(gradient.layers()))):
             slope *= outputs[index + 1] * (1 - outputs[index + 1])
-            np.matmul(outputs[index].T, slope, out=by_weight)
             slope.sum(axis=0, out=by_bias)
             if index:
+                np.matmul(outputs[index].T, slope, out=by_weight)
                 slope = slope @ layers[index][0].T
-        return float(np.square(gaps).mean(dtype=np.float64)), gradient.parameters
+            else:
+                by_weight[filled] = inputs[:, filled].T @ slope
+        return float(np.square(gaps).mean()), gradient.parameters

@@ -80,7 +80,7 @@ def _apply(
         return pa.ListArray.from_arrays(np.arange(len(values) + 1, dtype=np.int32) * values.shape[1], values.ravel())
 
     def apply_to_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        local = Network(widths, parameters.value.astype(np.float64))
+        local = Network(widths, parameters.value)
         for batch in batches:
             for start in range(0, len(batch), CHUNK_ROWS):
                 chunk = batch.slice(start, CHUNK_ROWS)

@@ -18,16 +18,14 @@ from pyspark import StorageLevel, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailsift.operators.reconstruction import cell_values
+from trailsift.scaling import rebatch
 
 # A shard is cached, and streamed through its task, in blocks of this many vectors.
 BLOCK_ROWS = 8192
 
-# Up to FEW_SHARDS are made as soon as each gets MIN_SHARD_ROWS. More follow once they exceed FULL_SHARD_ROWS.
-MIN_SHARD_ROWS = 1024
-FULL_SHARD_ROWS = 65_536
-FEW_SHARDS = 8
-MAX_SHARDS = 8192
+# Each shard is one task. More of them use more of a cluster but make fewer updates per epoch, so the number is a
+# setting of the run and never follows from the data or the cluster. A shard should get several batches.
+SHARDS = 8
 
 # Results are summed in a tree, this many at a time.
 FAN_IN = 8
@@ -46,7 +44,6 @@ class Shards:
     width: int
     n_vectors: int
     n_shards: int
-    largest_cell: float
 
     def average(self, work: ShardWork, shared: np.ndarray) -> np.ndarray:
         """The mean of ``work(shard number, its blocks of features, shared)``, weighted by the shards' vectors."""
@@ -82,23 +79,16 @@ def weighted_mean(terms: Iterable[tuple[int, np.ndarray]]) -> np.ndarray:
     return total / count
 
 
-def shard_count(n_vectors: int) -> int:
-    """How many shards ``n_vectors`` are dealt into. It doesn't depend on the cluster, and so neither do results."""
-    if n_vectors <= FEW_SHARDS * FULL_SHARD_ROWS:
-        return max(1, min(FEW_SHARDS, n_vectors // MIN_SHARD_ROWS))
-    return min(MAX_SHARDS, FEW_SHARDS * math.ceil(n_vectors / (FEW_SHARDS * FULL_SHARD_ROWS)))
-
-
 @contextmanager
 def sharded(
-    vectors: DataFrame, width: int, key: str = "vector_id", seed: int = 0, n_shards: int | None = None
+    vectors: DataFrame, width: int, key: str = "vector_id", seed: int = 0, n_shards: int = SHARDS
 ) -> Iterator[Shards]:
     """Deal usable vectors with a unique ``key`` at random into shards, which stay cached inside the block."""
-    magnitude = F.greatest(F.array_max(cell_values(vectors)), -F.array_min(cell_values(vectors)), F.lit(0.0))
-    n_vectors, largest_cell = vectors.agg(F.count("*"), F.max(magnitude)).first()
+    if n_shards < 1:
+        raise ValueError(f"training needs at least one shard, not {n_shards}")
+    n_vectors = vectors.count()
     if n_vectors == 0:
         raise ValueError("there is no usable training vector")
-    n_shards = n_shards or shard_count(n_vectors)
     lot = F.xxhash64(F.lit(seed), key)
     blocks = (
         vectors.select(key, "features")
@@ -109,28 +99,18 @@ def sharded(
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     try:
-        yield Shards(blocks, width, n_vectors, n_shards, largest_cell)
+        yield Shards(blocks, width, n_vectors, n_shards)
     finally:
         blocks.unpersist()
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Blocks of ``BLOCK_ROWS`` vectors as single values, which later passes get without converting each cell."""
-
-    def packed(rows: pa.RecordBatch) -> pa.RecordBatch:
+    for rows in rebatch(batches, BLOCK_ROWS):
         sink = pa.BufferOutputStream()
         with pa.ipc.new_stream(sink, rows.schema) as stream:
             stream.write_batch(rows)
-        return pa.record_batch({"block": [sink.getvalue().to_pybytes()]})
-
-    pending = None
-    for batch in batches:
-        pending = batch if pending is None else pa.concat_batches([pending, batch])
-        while len(pending) >= BLOCK_ROWS:
-            yield packed(pending.slice(0, BLOCK_ROWS))
-            pending = pending.slice(BLOCK_ROWS)
-    if pending:
-        yield packed(pending)
+        yield pa.record_batch({"block": [sink.getvalue().to_pybytes()]})
 
 
 def _unpack(batches: Iterator[pa.RecordBatch], sizes: list[int]) -> Blocks:

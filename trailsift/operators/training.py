@@ -2,7 +2,8 @@
 
 One Spark job per mini-batch would be nearly all overhead. Instead, in each epoch every shard runs its own
 mini-batches from the shared network, and the resulting networks and optimiser states are averaged (McMahan et
-al., "Communication-efficient learning of deep networks from decentralized data", 2017).
+al., "Communication-efficient learning of deep networks from decentralized data", 2017). Averaging n shards cuts the
+noise of their updates by the root of n, so each makes its batches that much smaller and gets more updates per epoch.
 """
 
 from __future__ import annotations
@@ -18,15 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from trailsift.frames import local_table
 from trailsift.operators.network import HIDDEN_WIDTHS, Network, to_matrix
 from trailsift.operators.reconstruction import CHUNK_ROWS
-from trailsift.operators.shards import BLOCK_ROWS, Blocks, Shards, sharded, weighted_mean
+from trailsift.operators.shards import BLOCK_ROWS, Blocks, Shards, weighted_mean
 
 # RMSProp's memory of squared gradients, and what keeps its divisor from 0.
 DECAY = 0.9
 EPSILON = 1e-10
 
-# With a cell beyond this, squared errors and gradients could overflow in single precision.
-SINGLE_PRECISION_LIMIT = 1e6
-
 
 @dataclass(frozen=True)
 class Settings:
@@ -70,11 +68,8 @@ class TrainingState:
 
 
 def fresh_state(shards: Shards, hidden: Sequence[int] = HIDDEN_WIDTHS, seed: int = 0) -> TrainingState:
-    """The start of a new training, in single precision where that is safe since it is twice as fast."""
-    network = Network.random(shards.width, hidden, seed)
-    if shards.largest_cell > SINGLE_PRECISION_LIMIT:
-        network = Network(network.widths, network.parameters.astype(np.float64))
-    return TrainingState.starting_from(network)
+    """The start of a new training."""
+    return TrainingState.starting_from(Network.random(shards.width, hidden, seed))
 
 
 def rmsprop_update(parameters: np.ndarray, mean_square: np.ndarray, gradient: np.ndarray, rate: float) -> None:
@@ -91,6 +86,7 @@ def rmsprop_update(parameters: np.ndarray, mean_square: np.ndarray, gradient: np
 def train_epoch(shards: Shards, state: TrainingState, settings: Settings, seed: int = 0) -> TrainingState:
     """Use every vector once. The epoch's loss measures each vector at the moment it is used."""
     widths, epoch = state.network.widths, len(state.losses)
+    batch_size = math.ceil(settings.batch_size / math.sqrt(shards.n_shards))
 
     def train_shard(shard: int, blocks: Blocks, shared: np.ndarray) -> np.ndarray:
         parameters, mean_square = moving = shared.copy()
@@ -104,7 +100,7 @@ def train_epoch(shards: Shards, state: TrainingState, settings: Settings, seed:
         loss = weighted_mean(
             step(block.take(rows))
             for block in blocks
-            for rows in np.array_split(shuffler.permutation(len(block)), math.ceil(len(block) / settings.batch_size))
+            for rows in np.array_split(shuffler.permutation(len(block)), math.ceil(len(block) / batch_size))
         )
         return np.append(moving, shared.dtype.type(loss))
 
@@ -123,20 +119,6 @@ def fit_shards(
     return state
 
 
-def fit_autoencoder(
-    vectors: DataFrame,
-    width: int,
-    settings: Settings = DEFAULT_SETTINGS,
-    hidden: Sequence[int] = HIDDEN_WIDTHS,
-    key: str = "vector_id",
-    seed: int = 0,
-    n_shards: int | None = None,
-) -> TrainingState:
-    """Train a fresh autoencoder on usable vectors of ``width`` cells."""
-    with sharded(vectors, width, key, seed, n_shards) as shards:
-        return fit_shards(shards, settings, hidden, seed)
-
-
 def loss_history(spark: SparkSession, state: TrainingState) -> DataFrame:
     """One ``loss`` per ``epoch``, counted from 1."""
     return local_table(spark, enumerate(state.losses, 1), "epoch int, loss double")
@@ -151,14 +133,14 @@ def mean_vector(shards: Shards) -> np.ndarray:
     width = shards.width
 
     def shard_mean(_shard: int, blocks: Blocks, _shared: np.ndarray) -> np.ndarray:
-        matrices = (to_matrix(chunk, width, np.float64) for chunk in _chunks(blocks))
+        matrices = (to_matrix(chunk, width) for chunk in _chunks(blocks))
         return weighted_mean((len(matrix), matrix.mean(axis=0)) for matrix in matrices)
 
     return shards.average(shard_mean, np.zeros(0))
 
 
 def refine(shards: Shards, network: Network, steps: int, rate: float) -> TrainingState:
-    """Make ``steps`` updates, each along the exact gradient over all vectors, in double precision.
+    """Make ``steps`` updates, each along the exact gradient over all vectors.
 
     The state's losses are those before the first update and after each.
     """
@@ -170,7 +152,7 @@ def refine(shards: Shards, network: Network, steps: int, rate: float) -> Trainin
             (len(chunk), np.hstack(local.loss_and_gradient(local.inputs(chunk)))) for chunk in _chunks(blocks)
         )
 
-    parameters = network.parameters.astype(np.float64)
+    parameters = network.parameters.copy()
     mean_square, losses = np.zeros_like(parameters), []
     for step in range(steps + 1):
         result = shards.average(shard_gradient, parameters)

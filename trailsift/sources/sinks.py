@@ -8,8 +8,10 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trailsift import storage
+from trailsift.storage import Paths
 
 log = logging.getLogger(__name__)
 
@@ -20,6 +22,34 @@ def require_absent(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"{path} exists and will not be overwritten")
 
 
+class ChangedInputError(ValueError):
+    """A job was asked to go on from results that other inputs or parameters gave."""
+
+
+def _describe_files(spark: SparkSession, paths: Paths) -> str:
+    """The number and size of the files under ``paths``, and a hash of their names, sizes and times. None is read."""
+    if not paths:
+        return "no files"
+    files = spark.read.load(storage.as_list(paths), "binaryFile", recursiveFileLookup=True)
+    listing = F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
+    return "{} files of {} bytes, listing {}".format(*files.agg(F.count("*"), F.sum("length"), listing).first())
+
+
+def claim_folder(spark: SparkSession, folder: str, inputs: Mapping[str, Paths], **parameters: object) -> None:
+    """Note what a resumable job's ``folder`` is made from, or stop if it was begun with anything else."""
+    wanted = {name: _describe_files(spark, paths) for name, paths in inputs.items()}
+    wanted |= {name: str(value) for name, value in parameters.items()}
+    note = f"{folder}/_made_from.json"
+    if not storage.exists(spark, note):
+        if storage.list_names(spark, folder):
+            raise ChangedInputError(f"{folder} holds results of unknown origin")
+        storage.write_bytes(spark, note, json.dumps(wanted).encode())
+    found = json.loads(storage.read_bytes(spark, note))
+    if changed := sorted(name for name in found | wanted if found.get(name) != wanted.get(name)):
+        details = "; ".join(f"{name} was {found.get(name)} and is {wanted.get(name)}" for name in changed)
+        raise ChangedInputError(f"{folder} was begun with other inputs: {details}")
+
+
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a new Parquet table and return the rows as stored."""
     rows.write.partitionBy(*partition_by).parquet(path)

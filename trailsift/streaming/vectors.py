@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from trailsift.frames import local_table
 from trailsift.operators.network import Network
 from trailsift.operators.reconstruction import classify_vectors, reconstruction_error, unusable_vectors, usable_vectors
-from trailsift.operators.shards import sharded
+from trailsift.operators.shards import SHARDS, sharded
 from trailsift.operators.training import Settings, TrainingState, train_epoch
 from trailsift.sources.state import JobState, StateTable
 from trailsift.sources.tables import SESSION_VECTORS
@@ -23,7 +23,7 @@ ONLINE_ERRORS = StateTable("errors", "vector_id bigint, batch_no bigint, n_learn
 UNUSABLE_VECTORS = StateTable("quarantine", f"{SESSION_VECTORS}, status string")
 LEARNER = StateTable(
     "learner",
-    "name string, n_learned bigint, widths array<int>, parameters binary, mean_square binary",
+    "name string, n_learned bigint, n_shards int, widths array<int>, parameters binary, mean_square binary",
     key=("name",),
 )
 
@@ -63,6 +63,7 @@ def learn_from_arrivals(
     rate: float = 0.001,
     batch_size: int = 256,
     width: int = VECTOR_WIDTH,
+    n_shards: int = SHARDS,
 ) -> StreamingQuery:
     """Keep training a stored autoencoder on arriving vectors, scoring each before it is learned from.
 
@@ -78,10 +79,10 @@ def learn_from_arrivals(
             return {UNUSABLE_VECTORS: rejected}
         before, n_learned = current_learner(state) or (initial, 0)
         errors = reconstruction_error(usable, before.network)
-        with sharded(usable, width) as shards:
+        with sharded(usable, width, n_shards=n_shards) as shards:
             after = train_epoch(shards, before, settings, seed=number)
         arrays = after.network.parameters.tobytes(), after.mean_square.tobytes()
-        learner = ("autoencoder", n_learned + shards.n_vectors, after.network.widths, *arrays)
+        learner = ("autoencoder", n_learned + shards.n_vectors, n_shards, after.network.widths, *arrays)
         return {
             ONLINE_ERRORS: errors.withColumns({"batch_no": F.lit(number), "n_learned": F.lit(n_learned)}),
             UNUSABLE_VECTORS: rejected,

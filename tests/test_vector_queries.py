@@ -12,6 +12,7 @@ EXACT = [
     (vectors.held_out_errors, vectors_sql.TEST_ERRORS),
     (vectors.compare_split_errors, vectors_sql.ERRORS_BY_SPLIT),
     (vectors.flag_outlier_vectors, vectors_sql.OUTLIERS),
+    (vectors.planted_anomaly_detection, vectors_sql.DETECTION_CURVE),
 ]
 
 
@@ -38,9 +39,10 @@ def test_calibrated_cutoff_is_a_training_error_near_the_top(spark, data_dir):
     assert all(row.is_outlier == (row.rmse > cutoff) for row in rows)
 
 
-def test_trained_autoencoder_beats_the_mean_vector_on_held_out_vectors(spark, larger_sample_dir):
-    errors = vectors.train_and_evaluate_autoencoder(spark, larger_sample_dir)
-    assert_matches_sql(errors.drop("rmse"), larger_sample_dir, vectors_sql.PLAIN_ERRORS)
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"], ids=["over 2,000 vectors", "over 20,000 vectors"])
+def test_trained_autoencoder_beats_the_mean_vector_on_held_out_vectors(spark, samples, scale):
+    errors = vectors.train_and_evaluate_autoencoder(spark, str(samples / scale))
+    assert_matches_sql(errors.drop("rmse"), str(samples / scale), vectors_sql.PLAIN_ERRORS)
     rows = errors.collect()
     assert fmean(row.rmse for row in rows) < 0.9 * fmean(row.plain_rmse for row in rows)
 

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from trailsift.operators import reconstruction
+from trailsift.operators import planting, reconstruction
 from trailsift.operators.reconstruction import unusable_vectors, usable_vectors
 from trailsift.scaling import run_together
 from trailsift.sources.sinks import require_absent, write_table
@@ -62,3 +63,18 @@ def flag_outliers(
     require_absent(spark, output)
     usable = usable_vectors(read_vectors(spark, vectors, key=key), width)
     return write_table(reconstruction.flag_outliers(usable, load_network(spark, network, width), threshold), output)
+
+
+def measure_detection(
+    spark: SparkSession, network: str, test: Paths, output: str, width: int = VECTOR_WIDTH, key: str = "vector_id"
+) -> DataFrame:
+    """Count how many planted anomalies a stored autoencoder catches at each threshold, and its false alarms.
+
+    An anomaly is planted by joining the halves of two dense test vectors. Every error is stored in ``output``.
+    """
+    require_absent(spark, output)
+    stored = load_network(spark, network, width)
+    vectors = planting.with_planted_vectors(usable_vectors(read_vectors(spark, test, "test", key), width), width, key)
+    rounded = F.round("rmse", planting.ERROR_DECIMALS)
+    errors = write_table(reconstruction.reconstruction_error(vectors, stored).withColumn("rmse", rounded), output)
+    return planting.detection_curve(errors)

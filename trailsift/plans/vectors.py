@@ -74,6 +74,11 @@ def calibrated_vector_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconstruction.calibrate_outliers(train_errors, test_errors)
 
 
+def planted_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """At each threshold: the planted mixtures of two test vectors that the stored network catches, and false alarms."""
+    return vectors.measure_detection(spark, *_paths(data_dir), scratch_path(spark, "errors"))
+
+
 def train_and_evaluate_autoencoder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test vector's error under a freshly trained autoencoder, beside its distance from the training mean."""
     path = table_path(data_dir, "session_vectors")

@@ -20,10 +20,14 @@ CASE WHEN features IS NULL THEN 'missing'
      WHEN len(list_filter(features, lambda x: isfinite(x))) < 64 THEN 'bad_cell'
      WHEN list_min(features) < 0 OR list_max(features) > 1 THEN 'out_of_range' ELSE 'ok' END"""
 
-RECONSTRUCTION = f"""
-usable AS MATERIALIZED (
-    SELECT vector_id, split, CAST(features AS DOUBLE[]) AS cells, cells AS outputs
-    FROM session_vectors WHERE {_STATUS} IN ('ok', 'out_of_range')),
+_USABLE = f"""
+SELECT vector_id, split, CAST(features AS DOUBLE[]) AS cells
+FROM session_vectors WHERE {_STATUS} IN ('ok', 'out_of_range')"""
+
+
+def _reconstruction(vectors: str) -> str:
+    return f"""
+usable AS MATERIALIZED (SELECT *, cells AS outputs FROM ({vectors})),
 units AS MATERIALIZED (
     SELECT layer_name, j, bias, list(weight ORDER BY i) AS incoming
     FROM (SELECT layer_name, unnest(biases) AS bias, unnest(range(len(biases))) AS j FROM autoencoder_weights)
@@ -37,6 +41,25 @@ errors AS (
     SELECT *, list_transform(cells, lambda x, i: abs(x - outputs[i])) AS gaps, list_distance(cells, outputs) / 8 AS rmse
     FROM decoder_2)"""
 
+
+RECONSTRUCTION = _reconstruction(_USABLE)
+
+_REAL_AND_PLANTED = f"""
+SELECT vector_id, unnest(['real', 'planted']) AS split, unnest([cells, cells[:32] || next_cells[33:]]) AS cells
+FROM (
+    SELECT *, coalesce(lead(cells) OVER by_id, first_value(cells) OVER by_id) AS next_cells
+    FROM ({_USABLE}) WHERE split = 'test' WINDOW by_id AS (ORDER BY vector_id))"""
+
+DETECTION_CURVE = f"""
+WITH {_reconstruction(_REAL_AND_PLANTED)},
+rounded AS MATERIALIZED (SELECT split = 'planted' AS is_planted, round(rmse, 9) AS rmse FROM errors)
+SELECT CAST(percent_no AS INTEGER) AS threshold_pct, count(*) FILTER (NOT is_planted) AS n_real,
+       count(*) FILTER (is_planted AND rmse > percent_no / 100) AS n_caught,
+       count(*) FILTER (NOT is_planted AND rmse > percent_no / 100) AS n_false,
+       (SELECT avg(sign(a.rmse - b.rmse) + 1) / 2 FROM rounded a, rounded b WHERE a.is_planted > b.is_planted) AS auc
+FROM rounded, range(101) thresholds(percent_no) GROUP BY percent_no
+"""
+
 VECTOR_STATUSES = f"""
 SELECT split, {_STATUS} AS status, count(*) AS n_vectors, CAST(min(len(features)) AS INTEGER) AS min_width,
        CAST(max(len(features)) AS INTEGER) AS max_width
@@ -68,7 +91,7 @@ FROM errors WHERE rmse > 0.2
 
 # Each test vector's distance from the mean training vector.
 PLAIN_ERRORS = f"""
-WITH {RECONSTRUCTION},
+WITH usable AS ({_USABLE}),
 means AS (
     SELECT i, avg(x) AS mean
     FROM (SELECT unnest(cells) AS x, unnest(range(64)) AS i FROM usable WHERE split = 'train') GROUP BY i)

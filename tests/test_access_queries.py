@@ -9,6 +9,7 @@ from trailsift.plans import access, access_sql
 EXACT = [
     (access.ingest_access_lines, access_sql.LOADED_LINES),
     (access.community_alert_efficacy, access_sql.COMMUNITY_ALERTS),
+    (access.community_drift, access_sql.COMMUNITY_OVERLAP),
     (access.split_access_periods, access_sql.FILE_PERIODS),
     (access.browser_and_ip_growth, access_sql.TYPED_GROWTH),
     (access.org_risk_overview, access_sql.ORG_RISKS),

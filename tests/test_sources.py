@@ -8,11 +8,13 @@ from pyspark.errors import PySparkException
 
 from tests.support import assert_rows, frame, write_lines
 from trailsift.jobs import ingest
+from trailsift.jobs.links import detect_growth
+from trailsift.plans import access, raw_links
 from trailsift.sources import archive
 from trailsift.sources.access_logs import read_access_lines, read_access_log
 from trailsift.sources.entity_maps import read_entity_map, write_entity_map
 from trailsift.sources.link_logs import LinkLayout, read_link_log
-from trailsift.sources.tables import SchemaError
+from trailsift.sources.tables import SCHEMAS, SchemaError, table_path
 
 DAY_1, DAY_2 = date(2025, 3, 1), date(2025, 3, 2)
 
@@ -67,14 +69,14 @@ def test_unknown_field_names_are_reported_before_any_line_is_read(spark, tmp_pat
     assert_rows(spark.read.parquet(f"{output}/quarantine"), [("v1", "1", "short"), ("v2", "1,2", "no_header")])
 
 
-def test_access_lines_keep_their_file_name_across_folders_and_parts(spark, tmp_path):
-    names = ["baseline.df", "baseline/day 1", "testing/day+2%"]
+def test_access_lines_keep_their_file_name_across_folders_patterns_and_parts(spark, tmp_path):
+    names = ["baseline.df", "baseline/day 1", "testing/day 1", "testing/day+2%", "old/part-00000", "old/part-00001"]
     for name in names:
         write_lines(tmp_path / "some logs" / name, name)
-    write_lines(tmp_path / "elsewhere/late/big/part-00000.txt", "late/big")
-    paths = [f"{tmp_path}/some logs/baseline.df", f"{tmp_path}/some logs/baseline/", f"{tmp_path}/some logs/test*"]
-    lines = read_access_lines(spark, [*paths, f"file://{tmp_path}/elsewhere/late"])
-    assert_rows(lines, [(name, name) for name in [*names, "late/big"]])
+    write_lines(tmp_path / "elsewhere/la[te/big/one", "la[te/big/one")
+    paths = [f"{tmp_path}/some logs/{given}" for given in ("baseline.df", "baseline/*", "testing/day*", "old/")]
+    lines = read_access_lines(spark, [*paths, rf"file://{tmp_path}/elsewhere/la\[te"])
+    assert_rows(lines, [(name, name) for name in [*names, "la[te/big/one"]])
 
 
 def test_short_access_lines_are_quarantined_or_stop_a_strict_load(spark, tmp_path):
@@ -110,13 +112,35 @@ def test_an_entity_map_survives_saving_or_is_refused(spark, tmp_path):
         write_entity_map(frame(spark, schema, ("a,b", "c")), f"{tmp_path}/ambiguous")
 
 
-def test_archived_files_come_back_under_their_odd_names(spark, tmp_path):
-    rows = [(name, name) for name in ("a[1]", "a:b", "k=v/part-1", " back\\slash ", "x/*")]
+def test_archived_files_come_back_under_any_name_and_stay_inside_their_folder(spark, tmp_path):
+    names = ["a[1]", "a:b", "k=v/part-1", " back\\slash ", "x/*", "x", "../outside", "/absolute", "_hidden", "", "/"]
+    rows = [(name, name) for name in [*names, "a+/=b%2F", "x/part+00000.txt", "é" * 600]]
     paths = archive.restore_access_files(frame(spark, "file_name string, raw_line string", *rows), f"{tmp_path}/logs")
-    assert_rows(read_access_lines(spark, paths), rows)
-
-
-@pytest.mark.parametrize("name", ["../outside", "/absolute", "_hidden", ""])
-def test_archived_file_names_cannot_leave_their_folder_or_vanish(spark, tmp_path, name):
-    with pytest.raises(ValueError, match="visible file"):
-        archive.restore_access_files(frame(spark, "file_name string, raw_line string", (name, "x")), f"{tmp_path}/logs")
+    assert_rows(read_access_lines(spark, paths, archived=True), rows)
+    assert [path.name for path in tmp_path.iterdir()] == ["logs"]
+
+
+def test_a_line_keeps_its_byte_order_mark_even_if_it_opens_a_restored_file(spark, tmp_path):
+    mark, day = archive.BYTE_ORDER_MARK, date(2025, 3, 10)
+    links = [(n, day, "v1", f"{mark}l,t,v,e{n}") for n in range(20)] + [(20, day, "v1", mark * 2), (21, day, "v1", "")]
+    tables = {
+        "link_lines": links,
+        "access_lines": [(n, f"file{n % 2}", row[-1]) for n, row in enumerate(links)],
+        "entity_map_lines": [(n, f"{mark}e{n},c)") for n in range(3)],
+    }
+    for name, rows in tables.items():
+        frame(spark, SCHEMAS[name], *rows).write.parquet(table_path(tmp_path, name))
+
+    lines = [row[-1:] for row in links]
+    assert_rows(raw_links.ingest_link_lines(spark, tmp_path).select("raw_line"), lines)
+    assert_rows(access.ingest_access_lines(spark, tmp_path).select("raw_line"), lines)
+    assert_rows(raw_links.link_growth_alerts(spark, tmp_path), [(f"{mark}l", 0, 20)])
+    assert_rows(raw_links.load_saved_entity_map(spark, tmp_path).select("entity_id"), [("e0",), ("e1",), ("e2",)])
+
+
+def test_the_loader_and_the_detector_find_reordered_fields_by_name(spark, tmp_path):
+    layout = LinkLayout.parse(f"device,user@{write_lines(tmp_path / 'header.csv', 'user,note,device')}")
+    log = write_lines(tmp_path / "links-2025-03-01.csv.gz", "a,x,l", "b,x,l", "c,x,l", 'd,"y,z",l')
+    assert_rows(detect_growth(spark, [], log, f"{tmp_path}/alerts", layout=layout), [("l", 0, 3)])
+    ingest.ingest_link_logs(spark, log, f"{tmp_path}/out", layout, quoted=True)
+    assert_rows(spark.read.parquet(f"{tmp_path}/out/table"), [("l", entity, DAY_1) for entity in "abcd"])

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailsift.operators import communities, efficacy, periods
-from trailsift.operators.links import typed_links
+from trailsift.operators.links import combine_periods, typed_links
 from trailsift.operators.periods import BASELINE_FILES
+from trailsift.operators.propagation import MAX_ROUNDS
 from trailsift.scaling import materialize, run_together
 from trailsift.sources.access_logs import parse_access_lines, read_access_lines
 from trailsift.sources.sinks import require_absent, write_report, write_table
@@ -41,21 +44,57 @@ def export_org_graph(spark: SparkSession, log: Paths, output: str, duration: int
 
 
 def find_org_communities(
-    spark: SparkSession, log: Paths, output: str, duration: int = BASELINE_FILES, settle: bool = False
+    spark: SparkSession,
+    log: Paths,
+    output: str,
+    duration: int = BASELINE_FILES,
+    settle: bool = False,
+    max_rounds: int = MAX_ROUNDS,
 ) -> DataFrame:
     """Group the baseline's orgs into communities by shared browsers and IPs, and store each org's label.
 
-    Labels spread for five rounds, or with ``settle`` until none changes any more.
+    Labels spread for five rounds, or with ``settle`` until none changes any more; the job fails rather than
+    deliver labels that still spread after ``max_rounds``.
     """
     require_absent(spark, output)
     baseline, _ = periods.split_periods(read_checked(spark, log, ACCESS_LOG), duration)
-    find = communities.settled_communities if settle else communities.entity_communities
+    find = partial(communities.settled_communities, max_rounds=max_rounds) if settle else communities.entity_communities
     labels = communities.with_community_sizes(find(typed_links(baseline)))
     return write_table(labels.withColumnRenamed("entity_id", "org_id"), output)
 
 
+def _scan_sign_ins(spark: SparkSession, logs: Paths, output: str, archived: bool) -> DataFrame:
+    """The stored distinct sign-ins of each raw file, after writing the short lines to ``quarantine``.
+
+    The logs are read once: short lines ride along as groups of their own, without an org.
+    """
+    short_line = F.when(F.col("status") == "short", F.col("raw_line")).alias("raw_line")
+    parsed = parse_access_lines(read_access_lines(spark, logs, archived))
+    tally = materialize(
+        parsed.groupBy("file_name", "org_id", "ip", "browser_id", short_line).agg(F.count("*").alias("n_lines"))
+    )
+    tally.dropna(subset="raw_line").select("file_name", "raw_line", "n_lines").write.parquet(f"{output}/quarantine")
+    return tally
+
+
+def measure_community_drift(
+    spark: SparkSession, logs: Paths, output: str, duration: int = BASELINE_FILES, archived: bool = False
+) -> DataFrame:
+    """From raw access logs, show per org how much of its baseline community still holds in the detection period.
+
+    ``logs`` are the file ``baseline.df`` and patterns such as ``baseline/*`` and ``testing/*``, of whose files the
+    first ``duration`` by name join the baseline. Writes both periods' ``labels``, the ``drift`` and ``quarantine``.
+    """
+    require_absent(spark, output)
+    both = periods.split_periods(_scan_sign_ins(spark, logs, output, archived), duration)
+    labels = communities.entity_communities(combine_periods(*map(typed_links, both)), by=["in_baseline"])
+    labels.withColumnRenamed("entity_id", "org_id").write.parquet(f"{output}/labels")
+    drift = communities.community_overlap(labels).withColumnRenamed("entity_id", "org_id")
+    return write_table(drift, f"{output}/drift")
+
+
 def measure_community_efficacy(
-    spark: SparkSession, logs: Paths, output: str, duration: int = BASELINE_FILES
+    spark: SparkSession, logs: Paths, output: str, duration: int = BASELINE_FILES, archived: bool = False
 ) -> DataFrame:
     """From raw access logs, show which shared-browser alerts remain once each org community counts as one.
 
@@ -63,19 +102,11 @@ def measure_community_efficacy(
     join the baseline. Writes ``alerts``, ``alert_counts.json``, ``largest_communities`` and ``quarantine``.
     """
     require_absent(spark, output)
-    # The logs are read once: short lines ride along as groups of their own.
-    short_line = F.when(F.col("status") == "short", F.col("raw_line")).alias("raw_line")
-    parsed = parse_access_lines(read_access_lines(spark, logs))
-    tally = materialize(
-        parsed.groupBy("file_name", "org_id", "ip", "browser_id", short_line).agg(F.count("*").alias("n_lines"))
-    )
-    short = tally.dropna(subset="raw_line").select("file_name", "raw_line", "n_lines")
-    labels, alerts = efficacy.alert_efficacy(tally, duration)
+    labels, alerts = efficacy.alert_efficacy(_scan_sign_ins(spark, logs, output, archived), duration)
     delivered, *_ = run_together(
         spark,
         lambda: _deliver(alerts, output, "n_communities"),
         lambda: efficacy.top_communities(labels).write.json(f"{output}/largest_communities"),
-        lambda: short.write.parquet(f"{output}/quarantine"),
     )
     return delivered
 

@@ -26,14 +26,16 @@ def _route(parsed: DataFrame, output: str, table: Sequence[str], quarantine: Seq
     )
 
 
-def ingest_link_logs(spark: SparkSession, logs: Paths, output: str, layout: LinkLayout = DEFAULT_LAYOUT) -> DataFrame:
-    """Load daily link logs by field position. Loading a day again replaces that day and no other."""
+def ingest_link_logs(
+    spark: SparkSession, logs: Paths, output: str, layout: LinkLayout = DEFAULT_LAYOUT, quoted: bool = False
+) -> DataFrame:
+    """Load daily link logs, with quotes honoured if ``quoted``. Loading a day again replaces that day and no other."""
     lines = link_logs.read_link_lines(spark, logs)
     days = {link_logs.day_of_file(path) for path in lines.inputFiles()}
-    parsed = link_logs.parse_link_lines(lines, layout)
+    parsed = (link_logs.parse_quoted_link_lines if quoted else link_logs.parse_link_lines)(lines, layout)
     is_ok = F.col("status") == "ok"
     accepted = parsed.where(is_ok).select("link_id", "entity_id", "log_day")
-    rejected = parsed.where(~is_ok).select("source_file", "raw_line", "n_fields", "status", "log_day")
+    rejected = parsed.where(~is_ok).drop("link_id", "entity_id", "differs")
     run_together(
         spark,
         lambda: replace_partitions(accepted, f"{output}/table", "log_day", days),
@@ -81,11 +83,13 @@ def ingest_quoted_link_lines(
     return loaded.unionByName(quarantine.drop("raw_line"), allowMissingColumns=True)
 
 
-def ingest_access_logs(spark: SparkSession, logs: Paths, output: str, strict: bool = False) -> DataFrame:
+def ingest_access_logs(
+    spark: SparkSession, logs: Paths, output: str, strict: bool = False, archived: bool = False
+) -> DataFrame:
     """Load backtick-delimited access logs into a table laid out by source file. ``strict`` stops on a short line."""
     require_absent(spark, output)
-    sign_ins = read_access_log(spark, logs, on_malformed="fail" if strict else "drop")
-    parsed = parse_access_lines(read_access_lines(spark, logs))
+    sign_ins = read_access_log(spark, logs, "fail" if strict else "drop", archived)
+    parsed = parse_access_lines(read_access_lines(spark, logs, archived))
     short = parsed.where(F.col("status") == "short").drop(*ACCESS_FIELDS)
     run_together(
         spark,

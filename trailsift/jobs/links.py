@@ -19,7 +19,7 @@ from trailsift.operators.links import combine_periods, entity_links, link_graph_
 from trailsift.scaling import materialize, run_together
 from trailsift.sources.entity_maps import read_entity_map, write_entity_map
 from trailsift.sources.link_logs import DEFAULT_LAYOUT, LinkLayout, parse_link_lines, read_link_lines, read_link_log
-from trailsift.sources.sinks import require_absent, stored_once, write_once, write_report, write_table
+from trailsift.sources.sinks import claim_folder, require_absent, stored_once, write_once, write_report, write_table
 from trailsift.storage import Paths
 
 
@@ -77,7 +77,7 @@ def resolve_entities(
 
     def rewrite(period: str, logs: Paths) -> None:
         links = entity_links(read_link_log(spark, logs, layout, on_malformed="drop"), keep=["log_day"])
-        replaced = resolution.canonicalize(links, mapping).withColumn("entity_id", F.col("canonical_id"))
+        replaced = resolution.canonicalize(links, mapping, pairs).withColumn("entity_id", F.col("canonical_id"))
         replaced.select(*links.columns).write.parquet(f"{output}/{period}")
 
     run_together(
@@ -99,9 +99,11 @@ def detect_resolved_growth(
 ) -> DataFrame:
     """Resolve entities on the baseline, then flag links that gained at least ``threshold`` unrelated ones.
 
-    Writes the text ``entity_map`` and the ``alerts``. Run again after a stop, it goes on from a finished map.
+    Writes the text ``entity_map`` and the ``alerts``. Run again after a stop, it goes on from a finished map,
+    provided that the logs and their layout are the same.
     """
     require_absent(spark, f"{output}/alerts")
+    claim_folder(spark, output, {"baseline": baseline, "detection": detection}, layout=layout.located(spark))
     pairs = _scan_pairs(spark, baseline, detection, output, layout)
     write_once(
         spark,

@@ -30,12 +30,19 @@ def _labels_and_detection(spark: SparkSession, data_dir: str) -> tuple[DataFrame
 
 def ingest_access_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every access line with its five fields and its load status."""
-    return ingest.ingest_access_logs(spark, _log_files(spark, data_dir), scratch_path(spark, "access"))
+    return ingest.ingest_access_logs(spark, _log_files(spark, data_dir), scratch_path(spark, "access"), archived=True)
 
 
 def community_alert_efficacy(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw lines: the browsers that several orgs share, and how many communities those orgs make."""
-    return access.measure_community_efficacy(spark, _log_files(spark, data_dir), scratch_path(spark, "efficacy"))
+    logs = _log_files(spark, data_dir)
+    return access.measure_community_efficacy(spark, logs, scratch_path(spark, "efficacy"), archived=True)
+
+
+def community_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From raw lines: how much of each org's baseline community holds later, to tell when to learn them anew."""
+    logs = _log_files(spark, data_dir)
+    return access.measure_community_drift(spark, logs, scratch_path(spark, "drift"), archived=True)
 
 
 def split_access_periods(spark: SparkSession, data_dir: str) -> DataFrame:

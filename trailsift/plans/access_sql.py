@@ -12,7 +12,7 @@ labels_{n} AS MATERIALIZED (
 )
 
 
-def _access_tables(log: str) -> str:
+def _access_tables(log: str, learned_from: str) -> str:
     return f"""
 files AS (
     SELECT file_name, row_number() OVER (ORDER BY file_name) AS file_no
@@ -23,7 +23,8 @@ typed AS (
         SELECT org_id, in_baseline, 'IP' AS link_kind, ip AS link_id FROM sign_ins
         UNION ALL SELECT org_id, in_baseline, 'browserId', browser_id FROM sign_ins)
     WHERE org_id <> '' AND link_id <> ''),
-base AS MATERIALIZED (SELECT org_id, link_kind, link_id, count(*) AS weight FROM typed WHERE in_baseline GROUP BY ALL),
+base AS MATERIALIZED (
+    SELECT org_id, link_kind, link_id, count(*) AS weight FROM typed WHERE {learned_from} GROUP BY ALL),
 browsers AS (
     SELECT DISTINCT org_id, link_id AS browser_id FROM typed WHERE NOT in_baseline AND link_kind = 'browserId'),
 multigraph AS MATERIALIZED (
@@ -47,8 +48,8 @@ compared AS (
     FROM browsers JOIN communities USING (org_id) GROUP BY browser_id)"""
 
 
-def _with_baseline(duration: int, log: str = "access_log") -> str:
-    return f"duration AS (SELECT {duration}), {_access_tables(log)}"
+def _with_baseline(duration: int, log: str = "access_log", learned_from: str = "in_baseline") -> str:
+    return f"duration AS (SELECT {duration}), {_access_tables(log, learned_from)}"
 
 
 ACCESS_TABLES = _with_baseline(5)
@@ -63,6 +64,15 @@ LOADED_LINES = f"SELECT * EXCLUDE (line_id) FROM ({PARSED_LINES})"
 
 COMMUNITY_ALERTS = f"WITH {_with_baseline(5, f'({PARSED_LINES})')} SELECT * FROM compared WHERE n_orgs >= 2"
 
+COMMUNITY_OVERLAP = f"""
+WITH earlier AS (WITH {_with_baseline(5, f"({PARSED_LINES})")} SELECT org_id, label AS was FROM communities),
+later AS (WITH {_with_baseline(5, f"({PARSED_LINES})", "NOT in_baseline")} SELECT org_id, label FROM communities)
+SELECT org_id, count(was) OVER (PARTITION BY was) AS baseline_size,
+       count(label) OVER (PARTITION BY label) AS detection_size,
+       count(was + label) OVER (PARTITION BY was, label) AS n_kept
+FROM earlier FULL JOIN later USING (org_id)
+"""
+
 FILE_PERIODS = f"""
 WITH {ACCESS_TABLES}
 SELECT file_name, file_no, if(in_baseline, 'baseline', 'detection') AS period_name, count(*) AS n_rows,

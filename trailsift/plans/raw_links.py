@@ -9,7 +9,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trailsift.jobs import ingest, links
+from trailsift.jobs import fields, ingest, links
 from trailsift.scaling import run_together, scratch_path
 from trailsift.sources import archive
 from trailsift.sources.tables import load_table, table_path
@@ -18,8 +18,9 @@ from trailsift.sources.tables import load_table, table_path
 DETECTION_START = date(2025, 3, 10)
 
 
-def _period_files(spark: SparkSession, data_dir: str) -> tuple[list[str], list[str]]:
-    files = archive.restore_link_files(load_table(spark, data_dir, "link_lines"), scratch_path(spark, "logs"))
+def _period_files(spark: SparkSession, data_dir: str, by_layout: bool = False) -> tuple[list[str], list[str]]:
+    lines = load_table(spark, data_dir, "link_lines")
+    files = archive.restore_link_files(lines, scratch_path(spark, "logs"), by_layout)
     baseline = [path for day, paths in files.items() if day < DETECTION_START for path in paths]
     detection = [path for day, paths in files.items() if day >= DETECTION_START for path in paths]
     return baseline, detection
@@ -65,6 +66,14 @@ def baseline_graph_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return links.export_link_graph(spark, baseline, scratch_path(spark, "graph"))
 
 
+def screen_link_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every named field tried as the link: its values, how widely they are shared, and the alerts they would raise."""
+    headers = archive.restore_headers(load_table(spark, data_dir, "link_headers"), scratch_path(spark, "headers"))
+    by_folder = {archive.layout_folder(layout): path for layout, path in headers.items()}
+    periods = _period_files(spark, data_dir, by_layout=True)
+    return fields.screen_fields(spark, *periods, by_folder, scratch_path(spark, "fields"))
+
+
 def ingest_link_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every link line with the fields found by position and its load status."""
     baseline, detection = _period_files(spark, data_dir)

@@ -83,3 +83,20 @@ SAVED_MAP_ENTRIES = f"""
 WITH {SAVED_MAP}
 SELECT *, canonical_id IN (SELECT entity_id FROM saved WHERE entity_id <> canonical_id) AS is_chained FROM saved
 """
+
+FIELD_SUMMARIES = f"""
+WITH named AS (
+    SELECT layout, unnest(list_distinct(h)) AS field_name, h
+    FROM (SELECT layout, string_split(header_line, ',') AS h FROM link_headers)),
+sightings AS (
+    SELECT field_name, f[list_position(h, field_name)] AS link, f[list_position(h, 'entityId')] AS entity, log_day
+    FROM {_FIELDS} JOIN named USING (layout)),
+degrees AS (
+    SELECT field_name, count(*) AS n_lines, count(DISTINCT entity) AS degree,
+           count(DISTINCT entity) FILTER (log_day < DATE '2025-03-10') AS baseline_degree
+    FROM sightings WHERE field_name NOT IN ('', 'entityId') AND link <> '' AND entity <> '' GROUP BY field_name, link)
+SELECT field_name, CAST(sum(n_lines) AS BIGINT) AS n_lines, count(*) AS n_links,
+       count(*) FILTER (degree > 1) AS n_shared_links, max(degree) AS max_degree,
+       count(*) FILTER (degree - baseline_degree >= 3) AS n_alerts
+FROM degrees GROUP BY field_name
+"""

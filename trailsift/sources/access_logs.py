@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from trailsift import storage
 from trailsift.frames import local_table
 from trailsift.functions.fields import backtick_fields, computed_once
+from trailsift.sources.archive import archived_name
 from trailsift.sources.malformed import handle_malformed
 from trailsift.storage import Paths
 
@@ -17,24 +19,26 @@ from trailsift.storage import Paths
 ACCESS_FIELDS = ("org_id", "user_id", "ip", "browser_id", "chad")
 
 
-def read_access_lines(spark: SparkSession, paths: Paths) -> DataFrame:
-    """Each ``raw_line`` of the given files and folders, with its ``file_name``.
+def read_access_lines(spark: SparkSession, paths: Paths, archived: bool = False) -> DataFrame:
+    """Each ``raw_line`` of the given files, folders and patterns, with its ``file_name``.
 
-    The name starts at the last part of the given path: the folder ``/logs/testing`` gives names such as
-    ``testing/2025-03-05``. A large log file may itself be a folder of ``part-*`` files, which share its name.
+    The name starts at the last part of the given path before any wildcard: ``/logs/testing`` and ``/logs/testing/*``
+    both give names such as ``testing/2025-03-05``. Logs that ``archive.restore_access_files`` wrote are ``archived``:
+    their parts take the name of the file that they were archived under.
     """
-    frames = [_read_path(spark, path) for path in storage.as_list(paths)]
+    frames = [_read_path(spark, path, archived) for path in storage.as_list(paths)]
     return reduce(DataFrame.union, frames) if frames else local_table(spark, [], "file_name string, raw_line string")
 
 
-def _read_path(spark: SparkSession, path: str) -> DataFrame:
-    uri, leaf = F.col("_metadata.file_path"), F.col("_metadata.file_name")
-    depth = storage.absolute_path(spark, path).count("/")
+def _read_path(spark: SparkSession, path: str, archived: bool) -> DataFrame:
+    uri, absolute = F.col("_metadata.file_path"), storage.absolute_path(spark, path)
+    before_wildcard = re.match(r"(?:\\.|[^*?\[{])*", absolute)[0]
+    depth = max(1, before_wildcard.count("/") - (before_wildcard != absolute))
     parents = F.when(uri.contains("://"), F.substring_index(uri, "/", depth + 2))
     relative = F.replace(uri, F.concat(parents.otherwise(F.substring_index(uri, "/", depth)), F.lit("/")))
-    encoded = F.replace(relative, F.when(leaf.startswith("part-"), F.concat(F.lit("/"), leaf)).otherwise(""))
     # In a path, unlike in a form, a plus sign stands for itself.
-    file_name = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    file_name = F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))
+    file_name = archived_name(file_name) if archived else file_name
     lines = spark.read.text(path, recursiveFileLookup=True)
     return lines.select(file_name.alias("file_name"), F.col("value").alias("raw_line"))
 
@@ -50,8 +54,8 @@ def parse_access_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def read_access_log(spark: SparkSession, paths: Paths, on_malformed: str = "fail") -> DataFrame:
+def read_access_log(spark: SparkSession, paths: Paths, on_malformed: str = "fail", archived: bool = False) -> DataFrame:
     """The five fields and ``file_name`` of every line. Short lines ``fail`` the job or ``drop`` out."""
-    parsed = parse_access_lines(read_access_lines(spark, paths))
+    parsed = parse_access_lines(read_access_lines(spark, paths, archived))
     checked = handle_malformed(parsed, F.col("status") == "short", "file_name", on_malformed)
     return checked.select(*ACCESS_FIELDS, "file_name")

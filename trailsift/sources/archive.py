@@ -1,56 +1,106 @@
 """Restore a collector's files from the tables that archive their lines, so that jobs can be run on the past.
 
-Lines are written unchanged, though Spark's text reader drops a byte-order mark that happens to open a file. A large
-file comes back in parts, one for each task that holds some of its lines.
+Lines read back exactly as they were archived. A text reader takes a byte-order mark that opens a file for the file's
+own, so a file whose first line starts with one is given another in front. A large file comes back in parts, one for
+each task that holds some of its lines.
 """
 
 from __future__ import annotations
 
+import hashlib
+import re
 from datetime import date
-from urllib.parse import unquote
+from urllib.parse import quote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from trailsift import storage
 from trailsift.scaling import scratch_path
 
 MAX_LAYOUTS = 10_000
 
+BYTE_ORDER_MARK = "\ufeff"
 
-def _write_lines_by(lines: DataFrame, column: str, compression: str) -> dict[str, str]:
-    """Write ``raw_line`` into one scratch folder per value of ``column``, and return them by value."""
+# File systems limit a name to 255 bytes.
+_NAME_CHARS = 200
+
+
+def _opened_safely(is_first: Column) -> Column:
+    needs_mark = is_first & F.col("raw_line").startswith(BYTE_ORDER_MARK)
+    return F.concat(F.when(needs_mark, BYTE_ORDER_MARK).otherwise(""), "raw_line").alias("raw_line")
+
+
+def _write_lines_by(lines: DataFrame, file_key: Column, compression: str) -> dict[str, list[str]]:
+    """Write ``raw_line`` into scratch files and return them by ``file_key``, which must be fit for a folder name."""
     spark = lines.sparkSession
+    keyed, is_marked = lines.select(file_key.alias("key"), "raw_line"), F.col("raw_line").startswith(BYTE_ORDER_MARK)
+    # The rare lines with a mark go to parts of their own, whose first line is known.
+    place = F.row_number().over(Window.partitionBy("key").orderBy("raw_line"))
+    marked = keyed.where(is_marked).withColumn("key", F.concat_ws("~", "key", F.spark_partition_id().cast("string")))
+    placed = keyed.where(~is_marked).withColumn("place", F.lit(0)).union(marked.withColumn("place", place))
+    opened = placed.sortWithinPartitions("key", "place").select("key", _opened_safely(F.col("place") == 1))
     root = scratch_path(spark, "lines")
-    lines.select(column, "raw_line").write.partitionBy(column).text(root, compression=compression)
-    return {unquote(name.removeprefix(f"{column}=")): f"{root}/{name}" for name in storage.list_names(spark, root)}
+    opened.write.partitionBy("key").text(root, compression=compression)
 
+    parts: dict[str, list[str]] = {}
+    for folder in storage.list_names(spark, root):
+        found = (f"{root}/{folder}/{name}" for name in storage.list_names(spark, f"{root}/{folder}"))
+        parts.setdefault(folder.removeprefix("key=").partition("~")[0], []).extend(found)
+    return parts
 
-def restore_link_files(lines: DataFrame, folder: str) -> dict[date, list[str]]:
-    """Write archived link lines as ``links-<day>-<part>.csv.gz``, and return each day's files."""
-    spark = lines.sparkSession
-    storage.make_folder(spark, folder)
+
+def layout_folder(layout: str) -> str:
+    """The name of the folder that ``restore_link_files`` keeps a layout's files in."""
+    return hashlib.sha256(layout.encode()).hexdigest()
+
+
+def restore_link_files(lines: DataFrame, folder: str, by_layout: bool = False) -> dict[date, list[str]]:
+    """Write archived link lines as ``links-<day>-<part>.csv.gz``, and return each day's files.
+
+    With ``by_layout``, each file has lines of one layout and lies in its ``layout_folder``.
+    """
+    subfolder = F.sha2("layout", 256) if by_layout else F.lit("all")
     files: dict[date, list[str]] = {}
-    for day, parts in _write_lines_by(lines, "log_day", "gzip").items():
-        for number, part in enumerate(storage.list_names(spark, parts)):
-            path = f"{folder}/links-{day}-{number:05d}.csv.gz"
-            storage.rename(spark, f"{parts}/{part}", path)
+    for key, parts in _write_lines_by(lines, F.concat_ws("_", subfolder, "log_day"), "gzip").items():
+        layout, day = key.split("_")
+        for number, part in enumerate(parts):
+            path = f"{folder}/{layout}/links-{day}-{number:05d}.csv.gz"
+            storage.rename(lines.sparkSession, part, path)
             files.setdefault(date.fromisoformat(day), []).append(path)
     return files
 
 
+def _escaped_name(name: str) -> str:
+    """Any text as a relative path of visible folders. It has no ``=`` of its own, so that can serve as padding."""
+    steps = (quote(step, safe="").replace("_", "%5F") for step in name.split("/"))
+    visible = (f"={step}" if step[:1] in ("", ".") else step for step in steps)
+    return "/".join(re.sub(f".{{{_NAME_CHARS}}}(?=.)", r"\g<0>+/=", step) for step in visible)
+
+
+def archived_name(path: Column) -> Column:
+    """The ``file_name`` that a part written by ``restore_access_files`` belongs to, from its path in that folder."""
+    return F.url_decode(F.regexp_replace(path, r"/[^/]*$|\+/|=", ""))
+
+
 def restore_access_files(lines: DataFrame, folder: str) -> list[str]:
-    """Write archived access lines under their ``file_name``, and return the paths right inside ``folder``."""
-    spark = lines.sparkSession
-    for name, parts in _write_lines_by(lines, "file_name", "none").items():
-        if any(not step or step.startswith(("_", ".")) for step in name.split("/")):
-            raise ValueError(f"{name!r} is not the name of a visible file inside a log folder")
-        storage.rename(spark, parts, f"{folder}/{name}")
-    return [f"{folder}/{storage.escape_glob(name)}" for name in storage.list_names(spark, folder)]
+    """Write archived access lines under their ``file_name``, and return the paths right inside ``folder``.
+
+    Each file becomes a folder of parts with an escaped name, so readers must be told that the logs are ``archived``.
+    """
+    spark, file_key = lines.sparkSession, F.sha2("file_name", 256)
+    names = dict(lines.select("file_name").distinct().select(file_key, "file_name").collect())
+    for key, parts in _write_lines_by(lines, file_key, "none").items():
+        for number, part in enumerate(parts):
+            storage.rename(spark, part, f"{folder}/{_escaped_name(names[key])}/part+{number:05d}.txt")
+    return [f"{folder}/{name}" for name in storage.list_names(spark, folder)]
 
 
 def restore_entity_map(lines: DataFrame, folder: str) -> str:
     """Write archived map lines as text files in ``line_id`` order, and return their folder."""
-    lines.orderBy("line_id").select("raw_line").write.text(folder)
+    numbered = lines.orderBy("line_id").withColumn("serial", F.monotonically_increasing_id())
+    # The low 33 bits of a serial number count the rows of its task, and so of its file.
+    numbered.select(_opened_safely(F.col("serial") % (1 << 33) == 0)).write.text(folder)
     return folder
 
 

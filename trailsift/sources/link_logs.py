@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailsift import storage
@@ -35,16 +35,22 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
 
 @dataclass(frozen=True)
 class LinkLayout:
-    """Which fields of a line, counted from 0, hold the link and the entity."""
+    """Which fields of a line hold the link and the entity: by position from 0, or by name in a ``header`` file."""
 
-    link: int = 0
-    entity: int = 3
+    link: int | str = 0
+    entity: int | str = 3
+    header: str | None = None
 
     @classmethod
     def parse(cls, text: str) -> LinkLayout:
-        """From ``link,entity``, such as ``0,3``."""
-        link, entity = map(int, text.split(","))
-        return cls(link, entity)
+        """From positions, such as ``0,3``, or from names and a header file, such as ``linkId,entityId@header.csv``."""
+        fields, _, header = text.partition("@")
+        link, entity = fields.split(",")
+        return cls(link, entity, header) if header else cls(int(link), int(entity))
+
+    def located(self, spark: SparkSession) -> LinkLayout:
+        """The same fields by position."""
+        return self.from_header(spark, self.header, self.link, self.entity) if self.header else self
 
     @classmethod
     def from_header(cls, spark: SparkSession, path: str, link: str = "linkId", entity: str = "entityId") -> LinkLayout:
@@ -76,11 +82,22 @@ def read_link_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     return lines.select(day.alias("log_day"), file_name.alias("source_file"), F.col("value").alias("raw_line"))
 
 
+def read_layout_lines(spark: SparkSession, paths: Paths) -> DataFrame:
+    """Each ``raw_line`` with its ``source_file``, and as its ``layout`` the name of the folder that holds the file."""
+    if not paths:
+        return local_table(spark, [], "layout string, source_file string, raw_line string")
+    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+    layout = F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B")))
+    lines = spark.read.text(storage.as_list(paths)).select(layout, "_metadata.file_name", "value")
+    return lines.toDF("layout", "source_file", "raw_line")
+
+
 def parse_link_lines(lines: DataFrame, layout: LinkLayout = DEFAULT_LAYOUT) -> DataFrame:
     """Add ``link_id``, ``entity_id``, ``n_fields`` and a ``status`` of ``ok``, ``empty_id`` or ``short``.
 
     Quotes are deleted before the split, so a quoted comma shifts the fields after it.
     """
+    layout = layout.located(lines.sparkSession)
     is_short = F.size("fields") <= max(layout.link, layout.entity)
     link, entity = (F.when(~is_short, F.get("fields", position)) for position in (layout.link, layout.entity))
     status = F.when(is_short, "short").when((link == "") | (entity == ""), "empty_id").otherwise("ok")
@@ -98,6 +115,7 @@ def parse_quoted_link_lines(lines: DataFrame, layout: LinkLayout = DEFAULT_LAYOU
 
     Quotes are honoured. ``differs`` marks the lines in which ``parse_link_lines`` finds another link or entity.
     """
+    layout = layout.located(lines.sparkSession)
     positions = (layout.link, layout.entity)
     # Nearly all lines take the first branch, which costs one pattern match.
     wanted = F.when(
@@ -145,6 +163,28 @@ def parse_lines_by_header(
     )
 
 
+def parse_named_links(
+    lines: DataFrame, headers: Mapping[str, Sequence[str]], entity: str, names: Sequence[str]
+) -> DataFrame:
+    """Add ``entity_id``, and as ``links`` the ``link_kind`` and ``link_id`` of each of ``names`` in the line's header.
+
+    A repeated name means its first position. What a line or its header lacks is null.
+    """
+    positions = [
+        (layout, header.index(entity), [(name, header.index(name)) for name in names if name in header])
+        for layout, header in headers.items()
+        if entity in header
+    ]
+    schema = "layout string, entity_at int, wanted array<struct<name: string, position: int>>"
+
+    def link(field: Column) -> Column:
+        return F.struct(field["name"].alias("link_kind"), F.get("fields", field["position"]).alias("link_id"))
+
+    values = F.get("fields", F.col("entity_at")).alias("entity_id"), F.transform("wanted", link).alias("links")
+    located = lookup(lines, local_table(lines.sparkSession, positions, schema), "layout", "left")
+    return located.withColumn("fields", computed_once(comma_fields("raw_line"))).select(*lines.columns, *values)
+
+
 def read_link_log(
     spark: SparkSession,
     paths: Paths,

@@ -38,6 +38,12 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return files.makeQualified(location).toUri().getPath()
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and host, and from the root of its file system."""
+    files, location = _locate(spark, path)
+    return files.makeQualified(location).toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names in ``folder``, without those that Spark hides. A missing folder has none."""
     files, location = _locate(spark, folder)

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import Stopped, assert_rows, frame, stop_at_call
+from tests.support import Stopped, assert_rows, executed_plan, frame, stop_at_call
 from trailsift import storage
 from trailsift.sources import state as state_module
 from trailsift.sources.state import JobState, StateTable
@@ -53,3 +53,14 @@ def test_the_folders_of_many_steps_are_merged_tier_by_tier(spark, tmp_path, monk
     assert n_folders == [1, 1, 2, 1, 2, 2, 3]
     assert_rows(state.read(TOTALS), [("a", 4), ("b", 5), ("c", 3), ("d", 6)])
     assert_rows(state.read(SEEN), zip(names))
+
+
+def test_a_step_too_large_to_broadcast_shuffles_only_its_own_rows(spark, tmp_path, as_if_huge):
+    state, found = JobState(spark, f"{tmp_path}/it's here"), StateTable("found", "name string", found_by=("name",))
+    for n, name in enumerate("aba"):
+        state.commit(str(n), dict.fromkeys((TOTALS, found), frame(spark, TOTALS.schema, (name, n))))
+    names = frame(spark, found.schema, *zip("ac"))
+    for result, expected in ((state.read(TOTALS, names), ("a", 2)), (state.unseen(found, names), ("c",))):
+        plan = executed_plan(result)
+        assert "Bucketed: true" in plan and plan.count("Exchange ") == 1
+        assert_rows(result, [expected])

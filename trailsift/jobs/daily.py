@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from trailsift import storage
 from trailsift.scaling import scratch_path, scratch_scope
+from trailsift.sources.sinks import ChangedInputError
 from trailsift.sources.state import JobState, StateTable
 
 log = logging.getLogger(__name__)
@@ -18,10 +19,16 @@ log = logging.getLogger(__name__)
 _STEP_PREFIX = "day-"
 
 
-def applied_days(state: JobState) -> list[date]:
-    """The days that ``state`` holds, in the order in which they were applied."""
-    steps = (step for step in state.steps if step.startswith(_STEP_PREFIX))
-    return [date.fromisoformat(step.removeprefix(_STEP_PREFIX)) for step in steps]
+def applied_days(state: JobState) -> dict[date, int]:
+    """The days that ``state`` holds, in the order in which they were applied, each with its number of rows."""
+    steps = (step.removeprefix(_STEP_PREFIX).split("-rows-") for step in state.steps if step.startswith(_STEP_PREFIX))
+    return {date.fromisoformat(day): int(n_rows) for day, n_rows in steps}
+
+
+def _require_unchanged(applied: Mapping[date, int], rows: DataFrame, column: str) -> None:
+    for day, n_rows in rows.where(F.col(column).isin(list(applied))).groupBy(column).count().collect():
+        if n_rows != applied[day]:
+            raise ChangedInputError(f"{day} was applied with {applied[day]} rows but now has {n_rows}")
 
 
 def apply_days(
@@ -32,13 +39,16 @@ def apply_days(
 ) -> None:
     """Commit ``changes_of(day, its stored rows)`` for each day in ``column`` that ``state`` lacks, earliest first.
 
-    A day is applied once and wholly, so a repeated run changes nothing and a stopped one goes on. However many
-    days are waiting, ``rows`` is computed once; it is best reduced to what the job needs of each day.
+    A day is applied once and wholly, so a repeated run changes nothing and a stopped one goes on. If ``rows`` has
+    an applied day with another number of rows, the job stops. However many days are waiting, each is computed once;
+    ``rows`` is best reduced to what the job needs of it.
     """
-    spark = state.spark
+    spark, applied = state.spark, applied_days(state)
+    if applied:
+        _require_unchanged(applied, rows, column)
     with scratch_scope(spark):
         waiting = scratch_path(spark, "days")
-        is_waiting = ~F.col(column).isin(applied_days(state)) | F.col(column).isNull()
+        is_waiting = ~F.col(column).isin(list(applied)) | F.col(column).isNull()
         rows.where(is_waiting).write.partitionBy(column).parquet(waiting)
         if storage.exists(spark, f"{waiting}/{column}=__HIVE_DEFAULT_PARTITION__"):
             raise ValueError(f"some rows have no {column}")
@@ -46,5 +56,5 @@ def apply_days(
             day = date.fromisoformat(folder.removeprefix(f"{column}="))
             day_rows = spark.read.schema(rows.drop(column).schema).parquet(f"{waiting}/{folder}")
             with scratch_scope(spark):
-                state.commit(f"{_STEP_PREFIX}{day}", changes_of(day, day_rows))
+                state.commit(f"{_STEP_PREFIX}{day}-rows-{day_rows.count()}", changes_of(day, day_rows))
             log.info("applied %s to %s", day, state.path)

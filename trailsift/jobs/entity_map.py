@@ -14,11 +14,12 @@ from trailsift.jobs.link_tables import read_daily_links
 from trailsift.operators.resolution import resolve_edges
 from trailsift.scaling import fits_broadcast, lookup, materialize
 from trailsift.sources.entity_maps import read_entity_map
+from trailsift.sources.sinks import claim_folder
 from trailsift.sources.state import JobState, StateTable
 from trailsift.storage import Paths
 
 ENTITY_MAP = StateTable("entity_map", "entity_id string, canonical_id string", key=("entity_id",))
-LINK_ANCHORS = StateTable("link_anchors", "link_id string, anchor string")
+LINK_ANCHORS = StateTable("link_anchors", "link_id string, anchor string", found_by=("link_id",))
 SAVED_ENTRIES = StateTable("saved_entries", "entity_id string, canonical_id string")
 
 _LOAD_STEP = "saved-map"
@@ -55,7 +56,7 @@ def merge_links(state: JobState, pairs: DataFrame) -> dict[StateTable, DataFrame
 
     # Only current rows name the head of a current group, so the replaced ones match no merge.
     heads = current.select("canonical_id").distinct()
-    moved = lookup(history, merges.join(heads, "canonical_id", "left_semi"), "canonical_id")
+    moved = lookup(history, materialize(merges.join(heads, "canonical_id", "left_semi")), "canonical_id")
     entities = pairs.select("entity_id").distinct()
     newcomers = state.unseen(ENTITY_MAP, entities).withColumn("canonical_id", F.col("entity_id"))
     inserted = newcomers.join(merges, "canonical_id", "left").select("entity_id", F.coalesce("merged_id", "entity_id"))
@@ -68,6 +69,7 @@ def update_entity_map(spark: SparkSession, saved_map: str, log: Paths, state_pat
 
     Returns the map, with a ``change_kind`` of ``inserted``, ``updated`` or ``unchanged`` against the saved one.
     """
+    claim_folder(spark, state_path, {"saved_map": saved_map})
     state = JobState(spark, state_path)
     if _LOAD_STEP not in state.steps:
         entries = read_entity_map(spark, saved_map).select("entity_id", "canonical_id")

@@ -2,7 +2,8 @@
 
 A step writes only its new and changed rows, into folders of its own, and then a small file that lists the
 folders making up each table. That file is the commit: a stopped step leaves nothing that a reader sees, and
-all the tables of a job move on together.
+all the tables of a job move on together. Tables are bucketed by the columns that steps look them up by, so a step of
+any size shuffles only its own rows and never the history.
 """
 
 from __future__ import annotations
@@ -20,7 +21,8 @@ from pyspark.sql.types import StructType
 
 from trailsift import storage
 from trailsift.frames import local_table
-from trailsift.scaling import first_per_group, fits_broadcast, lookup, run_together
+from trailsift.scaling import first_per_group, fits_broadcast, lookup, run_together, shuffle_width
+from trailsift.sources.buckets import read_buckets, write_buckets
 
 # This many folders of one tier are written again as one folder of the next. So both the folders that a reader opens
 # and the times that a row is written grow only with the logarithm of the number of steps.
@@ -31,11 +33,20 @@ _VERSION = "_version"
 
 @dataclass(frozen=True)
 class StateTable:
-    """A table of a job's state. A row replaces earlier ones with the same ``key``; without one, rows add up."""
+    """A table of a job's state. A row replaces earlier ones with the same ``key``; without one, rows add up.
+
+    A table without a key may name the columns that it is ``found_by``, in which few rows may be equal.
+    """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
+    found_by: tuple[str, ...] = ()
+
+    @property
+    def bucket_columns(self) -> tuple[str, ...]:
+        """The columns that its files are bucketed by, if any."""
+        return self.key or self.found_by
 
 
 class JobState:
@@ -46,9 +57,9 @@ class JobState:
         self.path = path
         commits = storage.list_names(spark, f"{path}/commits")
         self.steps = [name.removesuffix(".json").partition("_")[2] for name in commits]
-        self._tiers: dict[str, list[list[str]]] = (
-            json.loads(storage.read_bytes(spark, f"{path}/commits/{commits[-1]}")) if commits else {}
-        )
+        last = json.loads(storage.read_bytes(spark, f"{path}/commits/{commits[-1]}")) if commits else None
+        self._tiers: dict[str, list[list[str]]] = last["tiers"] if last else {}
+        self._n_buckets: int = last["n_buckets"] if last else shuffle_width(spark)
 
     def commit(self, step: str, changes: Mapping[StateTable, DataFrame]) -> None:
         """Upsert ``changes`` and record ``step`` as applied, all of it or nothing."""
@@ -58,7 +69,8 @@ class JobState:
         written = zip(changes, run_together(self.spark, *writes), strict=True)
         tiers = self._tiers | {table.name: folders for table, folders in written}
         commit_file = f"{self.path}/commits/{len(self.steps):010d}_{step}.json"
-        storage.write_bytes(self.spark, commit_file, json.dumps(tiers).encode())
+        content = json.dumps({"n_buckets": self._n_buckets, "tiers": tiers})
+        storage.write_bytes(self.spark, commit_file, content.encode())
         self.steps.append(step)
         self._tiers = tiers
 
@@ -67,7 +79,8 @@ class JobState:
         folders = self._folders(table)
         rows = self._versioned(table, folders)
         if keys is not None:
-            rows = lookup(rows, keys, keys.columns, "left_semi").select(*rows.columns)
+            join = rows.join if set(keys.columns) == set(table.bucket_columns) else partial(lookup, rows)
+            rows = join(keys, keys.columns, "left_semi").select(*rows.columns)
         if len(folders) > 1:
             rows = _newest(table, rows)
         return rows.drop(_VERSION)
@@ -79,7 +92,7 @@ class JobState:
     def unseen(self, table: StateTable, rows: DataFrame) -> DataFrame:
         """Those ``rows`` that, in their own columns, equal no row that ``table`` has had.
 
-        For a small step the stored rows are first narrowed to the given ones, so they need no shuffle.
+        For a small step the stored rows are first narrowed to the given ones, so they need no sorting.
         """
         if table.name not in self._tiers:
             return rows
@@ -101,8 +114,12 @@ class JobState:
 
     def _versioned(self, table: StateTable, folders: list[str]) -> DataFrame:
         schema = f"{table.schema}, {_VERSION} int"
-        paths = [f"{self.path}/{folder}" for folder in folders]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else local_table(self.spark, [], schema)
+        parent = f"{self.path}/{table.name}"
+        if not folders:
+            return local_table(self.spark, [], schema)
+        if table.bucket_columns:
+            return read_buckets(self.spark, parent, folders, schema, table.bucket_columns, self._n_buckets)
+        return self.spark.read.schema(schema).parquet(*(f"{parent}/{folder}" for folder in folders))
 
     def _write(self, table: StateTable, rows: DataFrame) -> list[list[str]]:
         """Write a step's rows along with the tiers that they fill up, and return the table's new tiers."""
@@ -113,8 +130,11 @@ class JobState:
         full = list(takewhile(lambda tier: len(tier) + 1 >= TIER_FOLDERS, tiers))
         if full:
             rows = _newest(table, rows.unionByName(self._versioned(table, list(chain(*full)))))
-        folder = f"{table.name}/{version:010d}-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.path}/{folder}")
+        folder = f"{version:010d}-{uuid.uuid4().hex}"
+        if table.bucket_columns:
+            write_buckets(rows, f"{self.path}/{table.name}/{folder}", table.bucket_columns, self._n_buckets)
+        else:
+            rows.write.parquet(f"{self.path}/{table.name}/{folder}")
         receiving, *higher = tiers[len(full) :] or [[]]
         return [*([] for _ in full), [*receiving, folder], *higher]
 

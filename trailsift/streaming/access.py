@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trailsift.operators.communities import LABEL
 from trailsift.operators.efficacy import browser_links
-from trailsift.scaling import lookup, materialize
+from trailsift.scaling import lookup, materialize, run_together
 from trailsift.sources.access_logs import ACCESS_FIELDS, parse_access_lines
 from trailsift.sources.state import JobState, StateTable
 from trailsift.sources.tables import ACCESS_LINES, ACCESS_LOG, read_checked
@@ -22,8 +22,13 @@ SIGN_INS = StateTable(
 )
 SHORT_LINES = StateTable("quarantine", ACCESS_LINES)
 
-BROWSER_ORGS = StateTable("browser_orgs", "link_id string, entity_id string, label_name string, label_kind string")
-BROWSER_ALERTS = StateTable("alerts", "browser_id string, n_orgs bigint, n_communities bigint", key=("browser_id",))
+_COUNTS = "browser_id string, n_orgs bigint, n_communities bigint"
+BROWSER_ORGS = StateTable("browser_orgs", "link_id string, entity_id string", found_by=("link_id", "entity_id"))
+BROWSER_LABELS = StateTable(
+    "browser_labels", "link_id string, label_name string, label_kind string", found_by=("link_id", *LABEL)
+)
+BROWSER_COUNTS = StateTable("browser_counts", _COUNTS, key=("browser_id",))
+BROWSER_ALERTS = StateTable("alerts", _COUNTS, key=("browser_id",))
 
 
 def ingest_sign_ins(spark: SparkSession, inbox: str, output: str) -> StreamingQuery:
@@ -51,11 +56,15 @@ def watch_shared_browsers(spark: SparkSession, labels: str, inbox: str, output:
 
     def changes_of(state: JobState, links: DataFrame, _number: int) -> Changes:
         arrived = materialize(lookup(links.distinct(), communities, "entity_id", like=links), spark)
-        new = materialize(state.unseen(BROWSER_ORGS, arrived))
-        orgs = state.read(BROWSER_ORGS, new.select("link_id").distinct()).unionByName(new)
-        counts = orgs.groupBy(F.col("link_id").alias("browser_id")).agg(
-            F.count("*").alias("n_orgs"), F.count_distinct(*LABEL).alias("n_communities")
+        new_orgs, new_labels = run_together(
+            spark,
+            lambda: materialize(state.unseen(BROWSER_ORGS, arrived.drop(*LABEL))),
+            lambda: materialize(state.unseen(BROWSER_LABELS, arrived.drop("entity_id").distinct())),
         )
-        return {BROWSER_ORGS: new, BROWSER_ALERTS: counts.where(F.col("n_communities") > 1)}
+        news = new_orgs.unionByName(new_labels, allowMissingColumns=True).groupBy(F.col("link_id").alias("browser_id"))
+        deltas = news.agg(F.count("entity_id").alias("n_orgs"), F.count("label_name").alias("n_communities"))
+        counts = materialize(state.accumulated(BROWSER_COUNTS, deltas))
+        alerts = counts.where(F.col("n_communities") > 1)
+        return {BROWSER_ORGS: new_orgs, BROWSER_LABELS: new_labels, BROWSER_COUNTS: counts, BROWSER_ALERTS: alerts}
 
     return start_upserts(browser_links(read_arrivals(spark, inbox, ACCESS_LOG)), output, changes_of)

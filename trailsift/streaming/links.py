@@ -12,16 +12,17 @@ from trailsift.functions.times import hour_start
 from trailsift.jobs.entity_map import merge_links
 from trailsift.jobs.link_tables import read_daily_links
 from trailsift.operators.growth import GROWTH_THRESHOLD, check_threshold
-from trailsift.operators.links import distinct_links, entity_links
+from trailsift.operators.links import distinct_links, entity_links, link_degrees
 from trailsift.operators.periods import split_at_day
-from trailsift.scaling import materialize
+from trailsift.scaling import materialize, scratch_scope
 from trailsift.sources.state import JobState, StateTable
 from trailsift.sources.tables import LINK_LOG
 from trailsift.storage import Paths
 from trailsift.streaming.runner import Changes, read_arrivals, start_upserts
 
 _DEGREES = "link_id string, baseline_degree bigint, union_degree bigint"
-KNOWN_PAIRS = StateTable("pairs", "entity_id string, link_id string, in_baseline boolean")
+KNOWN_PAIRS = StateTable("pairs", "entity_id string, link_id string", found_by=("entity_id", "link_id"))
+LINK_DEGREES = StateTable("degrees", _DEGREES, key=("link_id",))
 GROWTH_ALERTS = StateTable("alerts", _DEGREES, key=("link_id",))
 GROWTH_NOTICES = StateTable("notices", f"{_DEGREES}, batch_no bigint")
 
@@ -49,25 +50,21 @@ def watch_link_growth(
     seeded = JobState(spark, output)
     if not seeded.steps:
         baseline, _ = split_at_day(read_daily_links(spark, history), detection_start)
-        seeded.commit("baseline", {KNOWN_PAIRS: distinct_links(baseline).withColumn("in_baseline", F.lit(True))})
+        with scratch_scope(spark):
+            pairs = materialize(distinct_links(baseline))
+            degrees = link_degrees(pairs).select("*", "link_degree").toDF("link_id", "baseline_degree", "union_degree")
+            seeded.commit("baseline", {KNOWN_PAIRS: pairs, LINK_DEGREES: degrees})
 
     def changes_of(state: JobState, links: DataFrame, number: int) -> Changes:
         arrived = materialize(distinct_links(links), spark)
-        new = materialize(state.unseen(KNOWN_PAIRS, arrived)).withColumn("in_baseline", F.lit(False))
-        known = state.read(KNOWN_PAIRS, new.select("link_id").distinct())
+        new = materialize(state.unseen(KNOWN_PAIRS, arrived))
+        gained = link_degrees(new).toDF("link_id", "just_gained")
+        deltas = gained.toDF("link_id", "union_degree").withColumn("baseline_degree", F.lit(0))
+        degrees = materialize(state.accumulated(LINK_DEGREES, deltas))
         growth = F.col("union_degree") - F.col("baseline_degree")
-        alerts = materialize(
-            known.unionByName(new.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
-            .groupBy("link_id")
-            .agg(
-                F.count_if("in_baseline").alias("baseline_degree"),
-                F.count("*").alias("union_degree"),
-                F.count("is_new").alias("just_gained"),
-            )
-            .where(growth >= threshold)
-        )
+        alerts = degrees.where(growth >= threshold).join(gained, "link_id")
         notices = alerts.where(growth - F.col("just_gained") < threshold).withColumn("batch_no", F.lit(number))
-        return {KNOWN_PAIRS: new, GROWTH_ALERTS: alerts, GROWTH_NOTICES: notices}
+        return {KNOWN_PAIRS: new, LINK_DEGREES: degrees, GROWTH_ALERTS: alerts, GROWTH_NOTICES: notices}
 
     return start_upserts(entity_links(read_arrivals(spark, inbox, LINK_LOG)), output, changes_of)
 

@@ -53,7 +53,7 @@ def test_triplets_carry_the_attributes_of_both_ends(cooccurrence):
 
 
 def test_a_component_is_named_after_its_smallest_vertex(cooccurrence):
-    assert_rows(graph.entity_map(graph.vertex_components(cooccurrence)), [("A", "A"), ("B", "A"), ("C", "A")])
+    assert_rows(graph.vertex_components(cooccurrence).select("name", "component"), [("A", 1), ("B", 1), ("C", 1)])
 
 
 def test_hub_subgraph_keeps_degrees_above_ten_and_renumbers_for_plotting(spark):

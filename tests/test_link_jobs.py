@@ -7,8 +7,10 @@ import pytest
 
 from tests.support import Stopped, assert_rows, frame, stop_at_call, text_lines, write_lines
 from trailsift import storage
-from trailsift.jobs import access, entity_map, link_tables, links
+from trailsift.jobs import access, entity_map, fields, link_tables, links
 from trailsift.operators import growth, resolution
+from trailsift.scaling import skew
+from trailsift.sources.sinks import ChangedInputError
 from trailsift.sources.tables import ACCESS_LOG
 
 DAILY_LINKS = "entity_id string, link_id string, log_day date"
@@ -68,6 +70,8 @@ def test_resolved_growth_goes_on_from_a_finished_map_but_not_from_half_of_one(sp
     with pytest.raises(Stopped):
         links.detect_resolved_growth(spark, *logs, output)
     stop_at_call(monkeypatch, resolution, "resolve_entities", 1)
+    with pytest.raises(ChangedInputError, match="baseline was"):
+        links.detect_resolved_growth(spark, *reversed(logs), output)
     assert_rows(links.detect_resolved_growth(spark, *logs, output), [("l6", 0, 3, 3)])
 
 
@@ -99,6 +103,8 @@ def test_daily_growth_survives_a_stop_between_alerts_and_history(spark, tmp_path
     assert_rows(link_tables.detect_daily_growth(spark, log, output), expected)
     with pytest.raises(ValueError, match="too late"):
         link_tables.detect_daily_growth(spark, daily_log(spark, tmp_path / "late", {1: "D:l"}), output)
+    with pytest.raises(ChangedInputError, match="2025-03-02 was applied with 3 rows but now has 4"):
+        link_tables.detect_daily_growth(spark, daily_log(spark, tmp_path / "grown", {2: "A:l B:l C:l D:l"}), output)
 
 
 def test_entity_map_merges_later_days_without_the_earlier_logs(spark, tmp_path):
@@ -139,3 +145,34 @@ def test_split_job_writes_every_row_to_one_of_the_periods(spark, tmp_path):
     assert_rows(files, [("a", 1, "baseline", 1, 1, 1), ("b", 2, "detection", 2, 1, 0)])
     assert_rows(spark.read.parquet(f"{tmp_path}/out/baseline"), rows[:1])
     assert_rows(spark.read.parquet(f"{tmp_path}/out/detection"), rows[1:])
+
+
+def test_resolution_never_reads_the_logs_to_find_hot_entities(spark, logs, tmp_path, as_if_huge, monkeypatch):
+    sampled, find = [], skew._find_hot_keys
+    monkeypatch.setattr(skew, "_find_hot_keys", lambda *given: sampled.extend(given[0].inputFiles()) or find(*given))
+    links.resolve_entities(spark, *logs, str(tmp_path / "out"))
+    assert sampled and not any(path.endswith(".gz") for path in sampled)
+
+
+def test_core_export_has_the_busy_vertices_and_the_links_among_them(spark, tmp_path):
+    log = daily_log(spark, tmp_path / "log", {2: "A:l A:l A:m B:l C:n C:o"})
+    link_tables.export_graph_core(spark, log, date(2025, 3, 3), f"{tmp_path}/out", threshold=1)
+    nodes = json_rows(tmp_path / "out/nodes")
+    assert [(node["name"], node["component"]) for node in nodes] == [("A", 0), ("C", 1), ("l", 0)]
+    link = {"source": 0, "target": 2, "weight": 2, "entity_id": "A", "link_id": "l"}
+    assert json_rows(tmp_path / "out/links") == [link]
+    assert json.loads((tmp_path / "out/graph_size.json").read_text()) == {"n_vertices": 3, "n_edges": 1}
+
+
+def test_field_screen_pools_layouts_and_reports_what_it_cannot_use(spark, tmp_path):
+    names = {"v 1": "entityId,ip,ip,,note", "v2": "note,ip,entityId"}
+    headers = {layout: write_lines(tmp_path / f"{layout}.csv", header) for layout, header in names.items()}
+    baseline = write_lines(tmp_path / "old/v 1/log.csv.gz", "a,i,second", ",i")
+    write_lines(tmp_path / "new/v2/log.csv.gz", "n,i,b", '"n","i","c"', "n,,d")
+    write_lines(tmp_path / "new/v3/log.csv.gz", "no,header")
+    output = tmp_path / "out"
+    summary = fields.screen_fields(spark, baseline, f"{tmp_path}/new/*", headers, str(output), ["ip", "x"], threshold=2)
+    assert_rows(summary, [("ip", 3, 1, 1, 3, 1)])
+    assert_rows(spark.read.parquet(f"{output}/alerts"), [("ip", "i", 1, 3)])
+    assert_rows(spark.read.parquet(f"{output}/quarantine").select("raw_line"), [(",i",), ("no,header",)])
+    assert json.loads((output / "unknown_fields.json").read_text()) == {"unknown": ["x"]}

@@ -1,8 +1,9 @@
 import math
+from collections import Counter
 
 import pytest
 
-from tests.support import assert_matches_sql, query_name, run_sql
+from tests.support import assert_matches_sql, assert_rows, query_name, run_sql
 from trailsift.plans import links, links_sql, raw_links, raw_links_sql
 
 EXACT = [
@@ -16,6 +17,7 @@ EXACT = [
     (raw_links.ingest_link_lines_by_header, raw_links_sql.LINES_BY_HEADER),
     (raw_links.ingest_quoted_link_lines, raw_links_sql.QUOTED_LINES),
     (raw_links.load_saved_entity_map, raw_links_sql.SAVED_MAP_ENTRIES),
+    (raw_links.screen_link_fields, raw_links_sql.FIELD_SUMMARIES),
     (links.shared_link_pairs, links_sql.SHARED_LINK_PAIRS),
     (links.entity_similarity, links_sql.ENTITY_SIMILARITY),
     (links.cooccurrence_degrees, links_sql.COOCCURRENCE_DEGREES),
@@ -70,3 +72,16 @@ def test_growth_screen_raises_no_false_alert_and_misses_few(spark, data_dir):
     for row in rows:
         assert row.detection_degree == exact[row.link_id][0]
         assert 3 <= row.new_entities <= exact[row.link_id][1]
+
+
+def test_merge_evidence_is_what_taking_sightings_in_rank_order_keeps(spark, data_dir):
+    groups, kept = {}, []
+    for entity, link, weight in run_sql(data_dir, links_sql.RANKED_SIGHTINGS):
+        one, other = (groups.setdefault(end, {end}) for end in (("entity", entity), ("link", link)))
+        if one is not other:
+            kept.append((entity, link, weight))
+            one |= other
+            groups.update(dict.fromkeys(other, one))
+    n_kept = Counter(link for _, link, _ in kept)
+    expected = [(*edge, min(groups["entity", edge[0]])[1]) for edge in kept if n_kept[edge[1]] > 1]
+    assert_rows(links.merge_evidence_forest(spark, data_dir), expected)

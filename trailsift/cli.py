@@ -12,7 +12,7 @@ from typing import Any, get_args, get_origin, get_type_hints
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from trailsift.jobs import access, entity_map, ingest, link_tables, links, pages, sequences, training, vectors
+from trailsift.jobs import access, entity_map, fields, ingest, link_tables, links, pages, sequences, training, vectors
 from trailsift.plans.catalog import list_queries
 from trailsift.session import build_session
 from trailsift.sources.sinks import require_absent, write_table
@@ -42,7 +42,10 @@ BATCH_JOBS = (
     links.detect_with_saved_map,
     links.export_hub_graph,
     links.export_link_graph,
+    fields.screen_fields,
     link_tables.build_hashed_graphs,
+    link_tables.export_graph_core,
+    link_tables.explain_merges,
     link_tables.rewrite_link_log,
     link_tables.detect_daily_growth,
     link_tables.sketch_link_days,
@@ -54,6 +57,7 @@ BATCH_JOBS = (
     access.export_org_graph,
     access.find_org_communities,
     access.measure_community_efficacy,
+    access.measure_community_drift,
     access.measure_component_efficacy,
     pages.extract_transitions,
     pages.assemble_sequences,
@@ -63,6 +67,7 @@ BATCH_JOBS = (
     vectors.encode_vectors,
     vectors.score_held_out,
     vectors.flag_outliers,
+    vectors.measure_detection,
     training.train_and_evaluate,
     training.train_resumably,
     training.sweep_settings,

@@ -11,19 +11,31 @@ from pyspark.sql import functions as F
 from trailsift import storage
 from trailsift.jobs.daily import applied_days, apply_days
 from trailsift.operators import sketches
-from trailsift.operators.graph import ENTITY_AND_LINK, Graph, build_graph, require_distinct_ids
+from trailsift.operators.forest import merge_evidence
+from trailsift.operators.graph import (
+    ENTITY_AND_LINK,
+    HUB_DEGREE,
+    Graph,
+    build_graph,
+    degree_subgraph,
+    graph_size,
+    node_link_tables,
+    require_distinct_ids,
+    triplets,
+)
 from trailsift.operators.growth import GROWTH_THRESHOLD, check_threshold
 from trailsift.operators.links import entity_links, link_degrees
 from trailsift.operators.periods import split_at_day
 from trailsift.operators.resolution import canonicalize
 from trailsift.scaling import materialize, run_together
 from trailsift.sources.entity_maps import read_entity_map
-from trailsift.sources.sinks import replace_partitions, require_absent, write_table
+from trailsift.sources.sinks import replace_partitions, require_absent, write_report, write_table
 from trailsift.sources.state import JobState, StateTable
 from trailsift.sources.tables import read_checked
 from trailsift.storage import Paths
 
-SEEN_PAIRS = StateTable("seen_pairs", "link_id string, entity_id string")
+SEEN_PAIRS = StateTable("seen_pairs", "link_id string, entity_id string", found_by=("link_id", "entity_id"))
+LINK_DEGREES = StateTable("link_degrees", "link_id string, link_degree bigint", key=("link_id",))
 DAILY_ALERTS = "log_day date, link_id string, prior_degree bigint, new_entities bigint"
 ENTITY_SKETCHES = "link_id string, sketch binary, log_day date"
 PAIR_FILTER = "block bigint, words array<bigint>, n_blocks bigint"
@@ -54,6 +66,35 @@ def build_hashed_graphs(spark: SparkSession, log: Paths, detection_start: date,
     return baseline.union(detection).withColumnsRenamed({"src_name": "entity_id", "dst_name": "link_id"})
 
 
+def export_graph_core(
+    spark: SparkSession, log: Paths, detection_start: date, output: str, threshold: int = HUB_DEGREE
+) -> DataFrame:
+    """Export the baseline's entities and links with over ``threshold`` edges for plotting, and return these nodes.
+
+    Writes JSON ``nodes``, the weighted ``links`` among them with the names of both ends, and ``graph_size.json``.
+    """
+    require_absent(spark, output)
+    baseline, _ = split_at_day(read_daily_links(spark, log), detection_start)
+    core = degree_subgraph(build_graph(baseline, "hash", ENTITY_AND_LINK), threshold, direction="both")
+    require_distinct_ids(core.vertices)
+    nodes, links = node_link_tables(core)
+    drawn = Graph(nodes.select(F.col("node_id").alias("id"), "name"), links.toDF("src", "dst", "weight"))
+    run_together(
+        spark,
+        lambda: nodes.orderBy("node_id").write.json(f"{output}/nodes"),
+        lambda: triplets(drawn).toDF(*links.columns, "entity_id", "link_id").write.json(f"{output}/links"),
+        lambda: write_report(spark, f"{output}/graph_size.json", graph_size(drawn).first().asDict()),
+    )
+    return nodes
+
+
+def explain_merges(spark: SparkSession, log: Paths, detection_start: date, output: str) -> DataFrame:
+    """Store the baseline sightings that best explain each group of entities, at most two for each member."""
+    require_absent(spark, output)
+    baseline, _ = split_at_day(read_daily_links(spark, log), detection_start)
+    return write_table(merge_evidence(baseline), output)
+
+
 def rewrite_link_log(spark: SparkSession, saved_map: str, log: Paths, output: str) -> DataFrame:
     """Rewrite a link log with each entity's representative from a saved map, laid out by ``log_day``."""
     require_absent(spark, output)
@@ -65,24 +106,26 @@ def rewrite_link_log(spark: SparkSession, saved_map: str, log: Paths, output: st
 def detect_daily_growth(spark: SparkSession, log: Paths, output: str, threshold: int = GROWTH_THRESHOLD) -> DataFrame:
     """Run the growth detector on each new day against all earlier days. The very first day is only history.
 
-    Keeps the pairs seen so far in ``history``, and the ``alerts`` laid out by ``log_day``.
+    Keeps the pairs and degrees so far in ``history``, and the ``alerts`` laid out by ``log_day``.
     """
     check_threshold(threshold)
     state, alerts_path = JobState(spark, f"{output}/history"), f"{output}/alerts"
     storage.make_folder(spark, alerts_path)
 
     def changes_of(day: date, pairs: DataFrame) -> dict[StateTable, DataFrame]:
-        earlier = applied_days(state)
+        earlier = list(applied_days(state))
         if not earlier:
-            return {SEEN_PAIRS: pairs}
+            return {SEEN_PAIRS: pairs, LINK_DEGREES: link_degrees(pairs)}
         if day < earlier[-1]:
             raise ValueError(f"{day} comes too late: the history already holds {earlier[-1]}")
         new_pairs = materialize(state.unseen(SEEN_PAIRS, pairs))
-        grown = link_degrees(new_pairs).toDF("link_id", "new_entities").where(F.col("new_entities") >= threshold)
-        prior = link_degrees(state.read(SEEN_PAIRS, grown.select("link_id"))).toDF("link_id", "prior_degree")
-        alerts = grown.join(prior, "link_id", "left").fillna(0).withColumn("log_day", F.lit(day))
+        gained = link_degrees(new_pairs)
+        degrees = materialize(state.accumulated(LINK_DEGREES, gained))
+        grown = gained.toDF("link_id", "new_entities").where(F.col("new_entities") >= threshold)
+        prior = (F.col("link_degree") - F.col("new_entities")).alias("prior_degree")
+        alerts = grown.join(degrees, "link_id").select(*grown.columns, prior, F.lit(day).alias("log_day"))
         replace_partitions(alerts, alerts_path, "log_day", [day])
-        return {SEEN_PAIRS: new_pairs}
+        return {SEEN_PAIRS: new_pairs, LINK_DEGREES: degrees}
 
     apply_days(state, read_daily_links(spark, log).distinct(), "log_day", changes_of)
     alerts = spark.read.schema(DAILY_ALERTS).parquet(alerts_path)

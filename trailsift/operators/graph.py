@@ -148,16 +148,9 @@ def vertex_components(graph: Graph) -> DataFrame:
     return graph.vertices.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
 
 
-def entity_map(components: DataFrame) -> DataFrame:
-    """From ``vertex_components``: each name as ``entity_id``, with its component's name as ``canonical_id``."""
-    roots = components.where(F.col("id") == F.col("component")).select("component", "name")
-    named = lookup(components, materialize(roots.toDF("component", "canonical_id")), "component")
-    return named.select(F.col("name").alias("entity_id"), "canonical_id")
-
-
 def node_link_tables(graph: Graph) -> tuple[DataFrame, DataFrame]:
-    """What a force-layout plot reads: nodes renumbered from 0 with their ``component``, and links between them."""
-    nodes = number_rows(graph.vertices.withColumnRenamed("id", "vertex_id"), ["vertex_id"], "id", start=0)
+    """What a force-layout plot reads: nodes numbered from 0 by name with their ``component``, and their links."""
+    nodes = number_rows(graph.vertices.withColumnRenamed("id", "vertex_id"), ["name", "kind"], "id", start=0)
     edges = graph.edges
     for end, position in (("src", "source"), ("dst", "target")):
         edges = lookup(edges, nodes.select("vertex_id", "id").toDF(end, position), end, like=graph.edges)

@@ -50,11 +50,16 @@ def link_graph_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_graph_core(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline's entities and links with over ten edges, as plot nodes with the component that they form.
 
-    The whole graph is too large to draw; this is the part that holds its giant clusters together.
+    The whole graph is too large to draw. The job also writes the links among these nodes.
     """
-    whole = graph.build_graph(_baseline(spark, data_dir), kinds=graph.ENTITY_AND_LINK)
-    nodes, _ = graph.node_link_tables(graph.degree_subgraph(whole, direction="both"))
-    return nodes
+    log = table_path(data_dir, "link_log")
+    return link_tables.export_graph_core(spark, log, DETECTION_START, scratch_path(spark, "core"))
+
+
+def merge_evidence_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best-attested baseline sightings that explain each merge: one chain between any two members of a group."""
+    log = table_path(data_dir, "link_log")
+    return link_tables.explain_merges(spark, log, DETECTION_START, scratch_path(spark, "evidence"))
 
 
 def link_graph_sizes(spark: SparkSession, data_dir: str) -> DataFrame:

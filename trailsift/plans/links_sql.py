@@ -194,3 +194,9 @@ SELECT a.entity_id AS entity_a, b.entity_id AS entity_b, count(*) AS shared_link
 FROM sized a JOIN sized b USING (link_id) WHERE a.entity_id < b.entity_id
 GROUP BY a.entity_id, b.entity_id, a.n, b.n HAVING similarity >= 0.5
 """
+
+RANKED_SIGHTINGS = f"""
+WITH {LINK_TABLES}
+SELECT entity_id, link_id, count(*) AS weight FROM used WHERE in_baseline
+GROUP BY ALL ORDER BY weight DESC, entity_id, link_id
+"""

@@ -30,10 +30,10 @@ def test_any_text_gets_the_ids_of_the_library(both, texts):
     assert_same_ids(*both, texts)
 
 
-def test_a_full_cache_starts_afresh(both, monkeypatch):
-    monkeypatch.setattr(tokenizing, "CACHE_BYTES", 2000)
+def test_a_full_cache_starts_afresh(both):
+    encoder = tokenizing.CachingEncoder(both[0].to_str(), cache_bytes=2000)
     for seed in (1, 2, 1, 3):
-        assert_same_ids(*both, [made_up_text(seed, 50)])
+        assert_same_ids(both[0], encoder, [made_up_text(seed, 50)])
 
 
 def test_a_tokenizer_that_marks_the_start_of_a_text_gets_whole_texts():

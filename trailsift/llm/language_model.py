@@ -19,8 +19,8 @@ from pyspark.sql.types import StructType
 from trailsift.llm import bloom
 from trailsift.llm.arrays import GOLDEN, mix, pack_cells, ragged_range, run_bounds, tally, unpack_cells
 from trailsift.llm.sharded import BROADCAST_BYTES, ShardedModel, shard_of
-from trailsift.llm.words import Words, text_batches
-from trailsift.scaling import lookup, materialize, rebatch, spread
+from trailsift.llm.words import Words, for_workers, text_batches
+from trailsift.scaling import lookup, materialize, rebatch
 
 ORDER = 2
 
@@ -128,7 +128,7 @@ def fit_ngram_model(documents: DataFrame, order: int = ORDER) -> NgramModel:
     texts = documents.select("text")
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_shards = max(MIN_SHARDS, math.ceil(order * n_bytes / COUNT_BYTES))
-    counts = _count_ngrams(spread(texts), order, n_shards).groupBy("shard")
+    counts = _count_ngrams(for_workers(texts), order, n_shards).groupBy("shard")
     schema = "shard int, levels binary, word_counts binary, n_tokens bigint, n_types bigint"
     shards = materialize(counts.applyInArrow(_build_shard, schema))
     readers = {"levels": _read_levels, "word_counts": _read_word_counts}
@@ -173,7 +173,7 @@ def _sum_over_tokens(
 
         return np.concatenate(ngrams.keys), finish
 
-    return table.consult(spread(documents.select("doc_id", "text")), enquire, schema, broadcast_bytes)
+    return table.consult(for_workers(documents.select("doc_id", "text")), enquire, schema, broadcast_bytes)
 
 
 def score_texts(documents: DataFrame, model: NgramModel, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:

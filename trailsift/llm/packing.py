@@ -20,10 +20,14 @@ from trailsift.frames import local_table
 from trailsift.llm.arrays import bounds_of, pack_cells, ragged_range
 from trailsift.llm.joins import columns_of, lookup_numbers
 from trailsift.llm.tokenizing import SharedTokenizer
-from trailsift.scaling import materialize, spread
+from trailsift.llm.words import for_workers
+from trailsift.scaling import materialize
 
 CAPACITY = 2048
 
+# The ids of this much text go back to the JVM at once.
+BATCH_BYTES = 2 << 20
+
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
 # The pieces of one length from one rank on fill the same places in ``n_sequences`` consecutive sequences.
@@ -41,7 +45,7 @@ def cut_into_pieces(documents: DataFrame, tokenizer: SharedTokenizer, capacity:
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, ids, bounds in tokenizer.encode_batches(batches):
+        for batch, ids, bounds in tokenizer.encode_batches(batches, BATCH_BYTES):
             n_full, rest = np.divmod(np.diff(bounds) - 1, capacity)
             row, piece = np.repeat(np.arange(len(batch)), n_full + 1), ragged_range(n_full + 1)
             lengths = np.where(piece == 0, rest[row] + 1, capacity)
@@ -49,7 +53,7 @@ def cut_into_pieces(documents: DataFrame, tokenizer: SharedTokenizer, capacity:
             places = {"piece": piece.astype(np.int32), "start": cuts[:-1] - bounds[row], "length": lengths}
             yield pa.record_batch({"doc_id": batch["doc_id"].take(row), **places, "ids": pack_cells(ids, cuts)})
 
-    return spread(documents.select(F.col("doc_id").cast("bigint"), "text")).mapInArrow(cut, PIECES)
+    return for_workers(documents.select(F.col("doc_id").cast("bigint"), "text")).mapInArrow(cut, PIECES)
 
 
 def fullest_combination(available: Mapping[int, int], lengths: list[int], room: int) -> list[int]:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from trailsift.llm.disguises import MAY_BE_DISGUISED, Undisguised
-from trailsift.scaling import spread
+from trailsift.llm.words import for_workers
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -114,7 +114,7 @@ def find_personal_data(documents: DataFrame, name: str = "spans") -> DataFrame:
     Each row is searched whole and on its own, so repeated rows stay and other columns may hold anything. A null or
     empty text has no spans. Spans of different kinds may overlap, and so may a plain span and a disguised one.
     """
-    return spread(documents).withColumn(name, F.arrow_udf(_find_in_batch, from_arrow_type(_SPANS))("text"))
+    return for_workers(documents).withColumn(name, F.arrow_udf(_find_in_batch, from_arrow_type(_SPANS))("text"))
 
 
 def redact_personal_data(documents: DataFrame) -> DataFrame:
@@ -122,4 +122,4 @@ def redact_personal_data(documents: DataFrame) -> DataFrame:
 
     Overlapping spans become one tag, that of the first. Every other character stays, and a null text stays null.
     """
-    return spread(documents).withColumn("text", F.arrow_udf(_redact_batch, "string")("text"))
+    return for_workers(documents).withColumn("text", F.arrow_udf(_redact_batch, "string")("text"))

@@ -87,8 +87,6 @@ def _by_broadcast(
     contents = texts.sparkSession.sparkContext.broadcast(dict(shards.toLocalIterator(prefetchPartitions=True)))
 
     def consult_copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Make room for the copy: a reused worker may still hold the buffers of earlier tasks.
-        pa.default_memory_pool().release_unused()
         for batch in text_batches(batches, BATCH_BYTES):
             keys, finish = enquire(batch)
             asked = _Questions(keys, n_shards)

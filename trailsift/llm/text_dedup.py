@@ -26,9 +26,9 @@ from trailsift.llm.arrays import distinct, unpack_rows
 from trailsift.llm.hamming_join import MultiIndex, bucket_members, hamming_join
 from trailsift.llm.joins import columns_of, lookup_numbers
 from trailsift.llm.minhash import SYMBOL, OverlapBounds, shingle_sets, sketch_texts
-from trailsift.llm.words import text_batches
+from trailsift.llm.words import for_workers, text_batches
 from trailsift.operators.components import connected_components
-from trailsift.scaling import first_per_group, lookup, materialize, materialize_alone, spread
+from trailsift.scaling import first_per_group, lookup, materialize, materialize_alone
 
 PIVOT_CHUNKS = 16
 PIVOTS_TRIED = 2
@@ -108,7 +108,7 @@ def _with_component(rows: DataFrame, components: DataFrame, name: str) -> DataFr
 
 def _group_texts(documents: DataFrame, likeness: Likeness) -> DataFrame:
     texts = documents.select(F.col("doc_id").cast("bigint"), "text")
-    sketches = materialize(sketch_texts(spread(texts), likeness.shingle_words, likeness.index.length))
+    sketches = materialize(sketch_texts(for_workers(texts), likeness.shingle_words, likeness.index.length))
     linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
 
     first_of_set = (F.first(name).alias(name) for name in ("n_shingles", "signature", "parities"))

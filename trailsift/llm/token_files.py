@@ -20,6 +20,7 @@ from trailsift.frames import local_table
 from trailsift.llm.arrays import bounds_of, pack_cells, unpack_cells
 from trailsift.llm.range_coder import CorruptBlockError, decode_block, encode_block
 from trailsift.llm.tokenizing import ID, SharedTokenizer
+from trailsift.llm.words import limit_transfers
 from trailsift.scaling import lookup, rebatch
 from trailsift.sources.sinks import require_absent
 
@@ -43,6 +44,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: SharedTokenize
     """
     spark = documents.sparkSession
     require_absent(spark, path)
+    limit_transfers(spark)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenized = (

@@ -19,13 +19,15 @@ from tokenizers import Tokenizer
 
 from trailsift import storage
 from trailsift.llm.arrays import unpack_cells
-from trailsift.llm.words import text_batches
+from trailsift.llm.words import return_free_memory, text_batches
 
 # Ids are passed on as binary cells of this type.
 ID = "<u4"
 
 BATCH_BYTES = 8 << 20
-CACHE_BYTES = 96 << 20
+
+# The cache is scanned once per batch, so it starts afresh when it outgrows this many batches.
+CACHE_BATCHES = 8
 
 _LETTER = "[A-Za-zÀ-ÖØ-öø-ÿ]"
 _TRIAL = "It's a Trial,  of\xa0  café  Über-große 12.5, 1,000 ΟΔΟΣ 語 e\u0301 words...\n\n end.\t (x), 'll y.z \n"
@@ -41,10 +43,12 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
 class CachingEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``."""
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, cache_bytes: int = CACHE_BATCHES * BATCH_BYTES) -> None:
+        self._cache_bytes = cache_bytes
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._id_type = np.min_scalar_type(max(self._tokenizer.get_vocab().values()))
         self._spelling = [self._as_modelled(chr(point)) for point in range(256)]
         self._spelling[ord(" ")] = self._as_modelled(" a").removesuffix(self._as_modelled("a"))
 
@@ -60,7 +64,7 @@ class CachingEncoder:
         cuts = self._cuts(content, text_bounds)
         chunks = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content))
         coded = chunks.dictionary_encode()
-        ids = self._recall(coded.dictionary).take(coded.indices)
+        ids = self._recall(coded.dictionary.cast(pa.string())).take(coded.indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)].astype(np.int64)
 
     def _cuts(self, content: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
@@ -78,7 +82,7 @@ class CachingEncoder:
         return np.flatnonzero(is_cut)
 
     def _recall(self, chunks: pa.Array) -> pa.ListArray:
-        if self._chunks.nbytes + self._ids.nbytes > CACHE_BYTES:
+        if self._chunks.nbytes + self._ids.nbytes > self._cache_bytes:
             self._forget()
         asked_as = pc.index_in(self._chunks, chunks)
         places = np.full(len(chunks), -1)
@@ -97,7 +101,7 @@ class CachingEncoder:
         for chunk, is_plain in zip(chunks.to_numpy(zero_copy_only=False), plain.tolist()):
             ids.fromlist([token.id for token in merge(chunk.translate(spelling))] if is_plain else self._whole(chunk))
             bounds.append(len(ids))
-        return pa.ListArray.from_arrays(np.asarray(bounds), np.asarray(ids))
+        return pa.ListArray.from_arrays(np.asarray(bounds), np.asarray(ids).astype(self._id_type))
 
     def _whole(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
@@ -108,7 +112,7 @@ class CachingEncoder:
         return text if splitter is None else "".join(piece for piece, _ in splitter.pre_tokenize_str(text))
 
     def _forget(self) -> None:
-        self._chunks, self._ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.uint32()))
+        self._chunks, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.from_numpy_dtype(self._id_type)))
 
 
 class SharedTokenizer:
@@ -119,14 +123,15 @@ class SharedTokenizer:
         self._shared = spark.sparkContext.broadcast({"definition": storage.read_bytes(spark, path).decode()})
 
     def encode_batches(
-        self, batches: Iterable[pa.RecordBatch]
+        self, batches: Iterable[pa.RecordBatch], batch_bytes: int = BATCH_BYTES
     ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
         """Inside a task: batches of rows, each with the ids of its texts end to end and their bounds."""
         # A worker keeps a broadcast value between tasks, and with it the words that its encoder has seen.
         shared = self._shared.value
         if "encoder" not in shared:
-            shared["encoder"] = CachingEncoder(shared["definition"])
-        for batch in text_batches(batches, BATCH_BYTES):
+            shared["encoder"] = CachingEncoder(shared["definition"], CACHE_BATCHES * batch_bytes)
+        for batch in text_batches(batches, batch_bytes):
             ids, bounds = shared["encoder"].encode(batch["text"])
-            ended = np.insert(ids, bounds[1:], self._end_id).astype(ID, copy=False)
+            ended = np.insert(ids.astype(ID), bounds[1:], self._end_id)
+            return_free_memory()
             yield batch, ended, bounds + np.arange(len(bounds))

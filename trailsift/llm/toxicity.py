@@ -23,7 +23,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from trailsift.llm.arrays import GOLDEN, distinct, mix, pack_rows, run_bounds, unpack_cells
 from trailsift.llm.joins import lookup_numbers
 from trailsift.llm.logistic import Input, fit_weights, sigmoid
-from trailsift.llm.words import Words, text_batches
+from trailsift.llm.words import Words, for_workers, text_batches
 from trailsift.scaling import materialize, release, spread
 
 MAX_EXAMPLES = 20_000
@@ -125,7 +125,7 @@ def split_label(examples: DataFrame, label: str, words: Mapping[str, Sequence[st
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_batches(batches, 4 << 20):
+    for batch in text_batches(batches):
         rows, hashes = map(np.concatenate, zip(*_features(batch["text"])))
         coded = pa.array(hashes.view(np.int64)).dictionary_encode()
         features, rows = np.divmod(distinct(coded.indices.to_numpy().astype(np.int64) << 32 | rows), 1 << 32)
@@ -189,7 +189,7 @@ def fit_chain(
     labels = (F.max((F.col(name).cast("int") > 0).cast("int")).alias(f"label_{n}") for n, name in enumerate(categories))
     texts = materialize(spread(examples).groupBy(F.coalesce("text", F.lit("")).alias("text")).agg(*labels))
     draws = texts.select(F.xxhash64("text").alias("draw")).orderBy("draw").limit(max_examples)
-    sample = spread(texts.where(F.xxhash64("text") <= F.lit(draws.agg(F.max("draw")).first()[0])))
+    sample = for_workers(texts.where(F.xxhash64("text") <= F.lit(draws.agg(F.max("draw")).first()[0])))
     vocabulary = _choose_vocabulary(sample, max_features)
     features, labels = _collect_sample(sample, vocabulary)
     release(texts)
@@ -219,9 +219,9 @@ def score_toxicity(documents: DataFrame, chain: Chain, name: str = "toxicity") -
 
     Each row is scored on its whole text alone, so repeated rows stay and other columns may hold anything.
     """
-    return spread(documents).withColumn(name, chain.probabilities())
+    return for_workers(documents).withColumn(name, chain.probabilities())
 
 
 def drop_toxic(documents: DataFrame, chain: Chain, threshold: float = THRESHOLD) -> DataFrame:
     """The rows, unchanged, whose probability of the chain's last category is below ``threshold``."""
-    return spread(documents).where(chain.probabilities()[chain.categories[-1]] < threshold)
+    return for_workers(documents).where(chain.probabilities()[chain.categories[-1]] < threshold)

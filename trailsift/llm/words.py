@@ -7,17 +7,40 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 
 from trailsift.llm.arrays import GOLDEN, mix, ragged_range, unpack_cells
-from trailsift.scaling import rebatch
+from trailsift.scaling import rebatch, spread
 
 BATCH_BYTES = 1 << 20
 
+# The JVM and the worker each hold a batch in transfer several times over, so texts go in small ones.
+TRANSFER_SETTING, TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
+
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
+def limit_transfers(spark: SparkSession) -> None:
+    """Have the session send at most about ``TRANSFER_BYTES`` to a worker at once, unless it has a limit of its own."""
+    if spark.conf.get(TRANSFER_SETTING, None) is None:
+        spark.conf.set(TRANSFER_SETTING, TRANSFER_BYTES)
+
+
+def for_workers(texts: DataFrame) -> DataFrame:
+    """``texts`` made ready for heavy work in Python: dealt over all cores, and with ``limit_transfers``."""
+    limit_transfers(texts.sparkSession)
+    return spread(texts)
+
+
+def return_free_memory() -> None:
+    """Give back what this worker's allocators hold in reserve. A reused worker would keep its largest task's peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def text_batches(batches: Iterable[pa.RecordBatch], n_bytes: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches with about ``n_bytes`` in column ``text``. No text is cut."""
+    return_free_memory()
     return rebatch(batches, n_bytes, lambda batch: pc.binary_length(batch["text"]).fill_null(0).to_numpy() + 16)
 
 

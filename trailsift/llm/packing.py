@@ -116,7 +116,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     pieces = pieces.drop("sequence_id", "offset")
     rows = pieces.select(F.struct(*columns_of(pieces)).alias("row"), F.col("length").cast("bigint"))
     numbers = {"part": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
-    rows = materialize(rows.sortWithinPartitions("length").withColumns(numbers))
+    # Longest first: Parquet sizes a page by the rows before it, so growing rows would make huge pages.
+    rows = materialize(rows.sortWithinPartitions(F.desc("length")).withColumns(numbers))
 
     runs = rows.groupBy("length", "part").agg(F.count("*").alias("n_pieces"), F.min("serial").alias("first_serial"))
     n_earlier = F.sum("n_pieces").over(Window.partitionBy("length").orderBy("part")) - F.col("n_pieces")

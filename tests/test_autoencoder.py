@@ -139,6 +139,14 @@ def test_a_draw_is_exact_repeatable_and_bounded_by_the_vectors(spark):
     assert [reconstruction.draw_vectors(vectors, n).count() for n in (0, 200, 500)] == [0, 200, 200]
 
 
+def test_a_draw_that_ends_inside_a_bucket_takes_the_lowest_hashes(spark, monkeypatch):
+    monkeypatch.setattr(reconstruction, "BUCKET_BITS", 2)
+    vectors = spark.range(200).toDF("vector_id")
+    by_lot = vectors.orderBy(F.xxhash64(F.lit(0), F.lit("draw"), "vector_id")).collect()
+    for n in (1, 77, 199):
+        assert_rows(reconstruction.draw_vectors(vectors, n), by_lot[:n])
+
+
 def test_a_stored_network_comes_back_and_must_fit_the_vectors(spark, tmp_path):
     network = tiny_network()
     table = network_table(spark, network)

@@ -5,7 +5,9 @@ Vectors are in the column ``features``, dense or sparse; every other column is p
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Callable, Iterator, Sequence
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from trailsift.functions.vectors import UNUSABLE_STATUSES, vector_status
 from trailsift.operators.network import Network
-from trailsift.scaling import materialize, number_rows, spread
+from trailsift.scaling import materialize, number_rows, release, spread
 
 # Vectors go through the network this many at a time, which keeps the activations in the processor's cache.
 CHUNK_ROWS = 512
@@ -23,6 +25,9 @@ CHUNK_ROWS = 512
 # A calibrated cutoff lies within one part in this many of the wanted position among the training errors.
 CUTOFF_ACCURACY = 10_000
 
+# A draw counts its lots by this many leading bits.
+BUCKET_BITS = 12
+
 
 def _is_sparse(vectors: DataFrame) -> bool:
     return isinstance(vectors.schema["features"].dataType, StructType)
@@ -148,13 +153,19 @@ def classify_vectors(vectors: DataFrame, network: Network, threshold: float) ->
 def draw_vectors(vectors: DataFrame, n: int, key: str = "vector_id", seed: int = 0) -> DataFrame:
     """Exactly ``n`` of the vectors, or all if there are fewer, each equally likely and the same for a seed.
 
-    They are those whose unique ``key`` hashes lowest. Only keys are sorted; the vectors are merely filtered.
+    They are those whose unique ``key`` hashes lowest. Hashes are counted by bucket, and only the keys of the bucket
+    in which the draw ends are sorted; the vectors are merely filtered.
     """
     lot = F.xxhash64(F.lit(seed), F.lit("draw"), key)
-    numbered = number_rows(materialize(vectors.select(lot.alias("lot"), key)), ["lot", key], "place")
-    first_left_out = numbered.where(F.col("place") == n + 1).first()
-    if first_left_out is None:
+    lots, bucket = materialize(vectors.select(lot.alias("lot"), key)), F.shiftright("lot", 64 - BUCKET_BITS)
+    histogram = sorted(lots.groupBy(bucket).count().collect())
+    n_before = [0, *accumulate(count for _, count in histogram)]
+    if n >= n_before[-1]:
         return vectors
+    last = bisect_right(n_before, n) - 1
+    numbered = number_rows(lots.where(bucket == histogram[last][0]), ["lot", key], "place", start=n_before[last])
+    first_left_out = numbered.where(F.col("place") == n).first()
+    release(lots)
     wins_tie = (lot == first_left_out.lot) & (F.col(key) < first_left_out[key])
     return vectors.where((lot < first_left_out.lot) | wins_tie)
 

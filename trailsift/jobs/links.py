@@ -145,16 +145,14 @@ def export_hub_graph(
     Returns the nodes, each with the ``targets`` of its links.
     """
     require_absent(spark, output)
-    graph = resolution.hub_graph(_scan_pairs(spark, logs, [], output, layout), threshold)
-    nodes, links = run_together(spark, *(partial(materialize, table) for table in graph))
+    nodes = materialize(resolution.hub_graph(_scan_pairs(spark, logs, [], output, layout), threshold))
+    links = nodes.select(F.col("node_id").alias("source"), F.explode("targets").alias("target"))
     run_together(
         spark,
-        lambda: nodes.orderBy("node_id").write.json(f"{output}/nodes"),
+        lambda: nodes.drop("targets").orderBy("node_id").write.json(f"{output}/nodes"),
         lambda: links.write.json(f"{output}/links"),
     )
-    targets = links.groupBy("source").agg(F.sort_array(F.collect_list("target"))).toDF("node_id", "targets")
-    listed = nodes.join(targets, "node_id", "left")
-    return listed.select(*nodes.columns, F.coalesce("targets", F.array()).alias("targets"))
+    return nodes
 
 
 def export_link_graph(spark: SparkSession, logs: Paths, output: str, layout: LinkLayout = DEFAULT_LAYOUT) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from tests.llm.support import TEXTS, made_up_text, read_rows, words_of
 from tests.support import assert_rows, executed_plan, frame
 from trailsift.llm import bloom, language_model, queries, sharded
-from trailsift.llm.arrays import fixed_randoms
+from trailsift.llm.arrays import bounds_of, fixed_randoms
 from trailsift.llm.words import Words
 
 END = " "
@@ -99,3 +99,14 @@ def test_language_model_scores_beat_the_baseline_on_held_out_texts(spark, larger
     assert {s.doc_id for s in scores if not s.held_out} == set(training)
     assert {s.train_tokens for s in scores} == {sum(len(tokens_of(text)) for text in training.values())}
     assert sum(s.score - s.base_score for s in scores if s.held_out) > 0
+
+
+def test_filters_laid_end_to_end_answer_as_they_do_apart():
+    keys = fixed_randoms(4000, seed=5)
+    shards, counts = sharded.shard_of(keys, 4), np.arange(1, 4001)
+    filters = [bloom.build_filter(keys[shards == shard], counts[shards == shard]) for shard in range(3)]
+    contents = sharded.Contents(np.concatenate(filters), bounds_of([*map(len, filters), 0]))
+    levels = bloom.probe_levels(contents.words, keys, contents.extents(keys))
+    for shard, words in enumerate(filters):
+        assert np.array_equal(levels[shards == shard], bloom.probe_levels(words, keys[shards == shard]))
+    assert not levels[shards == 3].any()

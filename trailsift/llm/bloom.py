@@ -2,29 +2,30 @@
 
 A count is quantised to its number of binary digits, its *level*, and the key is inserted once for each level up to
 that. Reading probes the levels in turn until one is absent. A level is thus never too low, and one too high about
-once in a hundred. All bits of one insertion lie in one 64-bit word, so a probe is a single memory access.
+once in a hundred. An insertion sets one of a table of bit patterns in one 64-bit word, so a probe is a single access
+to the filter (Putze, Sanders and Singler, "Cache-, hash- and space-efficient Bloom filters", WEA 2007).
 """
 
 from __future__ import annotations
 
 import numpy as np
 
-from trailsift.llm.arrays import GOLDEN, mix
+from trailsift.llm.arrays import GOLDEN, fixed_randoms, mix
 
 BITS_PER_INSERTION = 12
 BITS_PER_PROBE = 5
+N_PATTERNS = 1 << 14
 MAX_LEVEL = 63
 
 # The middle of the counts that each level stands for: 0, 1, 2-3, 4-7 and so on.
 LEVEL_COUNTS = np.array([0.0, *((3 * 2.0 ** (level - 1) - 1) / 2 for level in range(1, MAX_LEVEL + 1))])
 
+_PATTERNS = np.bitwise_or.reduce(1 << (fixed_randoms(BITS_PER_PROBE * N_PATTERNS, seed=2) & 63).reshape(-1, N_PATTERNS))
 
-def _places(keys: np.ndarray, level: int, n_words: int) -> tuple[np.ndarray, np.ndarray]:
+
+def _places(keys: np.ndarray, level: int, n_words: int | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     hashes = mix(keys + level * GOLDEN % 2**64)
-    masks = np.zeros_like(hashes)
-    for probe in range(BITS_PER_PROBE):
-        masks |= 1 << (hashes >> 6 * probe & 63)
-    return ((hashes >> 32) * n_words >> 32).view(np.int64), masks
+    return ((hashes >> 32) * n_words >> 32).view(np.int64), _PATTERNS[hashes.view(np.int64) & N_PATTERNS - 1]
 
 
 def build_filter(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -37,12 +38,18 @@ def build_filter(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return words
 
 
-def probe_levels(words: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """The level of each key, 0 if it is absent."""
-    levels, present = np.zeros(len(keys), np.uint8), np.arange(len(keys))
+def probe_levels(
+    words: np.ndarray, keys: np.ndarray, extents: tuple[np.ndarray, np.ndarray] | None = None
+) -> np.ndarray:
+    """The level of each key, 0 if it is absent.
+
+    ``words`` may be several filters end to end. ``extents`` then gives the start and the size of each key's filter.
+    """
+    starts, sizes = extents or (np.zeros(len(keys), np.int64), np.full(len(keys), len(words), np.int64))
+    levels, present = np.zeros(len(keys), np.uint8), np.flatnonzero(sizes)
     for level in range(1, MAX_LEVEL + 1):
-        places, masks = _places(keys[present], level, len(words))
-        present = present[words[places] & masks == masks]
+        places, masks = _places(keys[present], level, sizes[present].view(np.uint64))
+        present = present.compress(words[starts[present] + places] & masks == masks)
         if not len(present):
             break
         levels[present] = level

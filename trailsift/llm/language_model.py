@@ -12,14 +12,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trailsift.llm import bloom
 from trailsift.llm.arrays import GOLDEN, mix, pack_cells, ragged_range, run_bounds, tally, unpack_cells
-from trailsift.llm.sharded import BROADCAST_BYTES, ShardedModel, shard_of
-from trailsift.llm.words import Words, for_workers, text_batches
+from trailsift.llm.sharded import BROADCAST_BYTES, Contents, ShardedModel, shard_of
+from trailsift.llm.words import TRANSFER_BYTES, Words, for_workers, text_batches
 from trailsift.scaling import lookup, materialize, rebatch
 
 ORDER = 2
@@ -31,8 +32,11 @@ WORD_PRIOR = 0.1
 CONTEXT_WEIGHT = 0.3
 CONTEXT_PRIOR = 2.0
 
-# Counts are combined over this much text before they are shuffled, and a shard gets about as much text's n-grams.
-COUNT_BYTES = 16 << 20
+# Counts are combined over this much text before they are shuffled.
+COUNT_BYTES = 8 << 20
+
+# A shard gets about as many n-grams as this much text has tokens.
+SHARD_BYTES = 16 << 20
 MIN_SHARDS = 32
 
 # The key of the end token: any even number that no word hashes to.
@@ -88,7 +92,8 @@ def _count_ngrams(texts: DataFrame, order: int, n_shards: int) -> DataFrame:
                 shards = shard_of(keys, n_shards)
                 bounds = run_bounds(shards)
                 cells = {"keys": pack_cells(keys, bounds), "counts": pack_cells(counts.astype(np.uint32), bounds)}
-                yield pa.record_batch({"shard": shards[bounds[:-1]], **cells})
+                counted = pa.record_batch({"shard": shards[bounds[:-1]], **cells})
+                yield from rebatch([counted], TRANSFER_BYTES, lambda rows: pc.binary_length(rows["keys"]).to_numpy())
 
     return texts.mapInArrow(count, "shard int, keys binary, counts binary")
 
@@ -101,18 +106,21 @@ def _build_shard(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch])
     words = np.flatnonzero(keys & 1 == 0)
     contents = {
         "levels": [bloom.build_filter(keys, counts).tobytes()],
-        "word_counts": [keys[words].tobytes() + counts[words].tobytes()],
+        "word_counts": [np.column_stack([keys[words], counts[words].view(np.uint64)]).tobytes()],
     }
     totals = {"n_tokens": [int(counts[words].sum())], "n_types": [len(words)]}
     yield pa.record_batch({"shard": pa.array([key[0]]), **contents, **totals})
 
 
-def _read_levels(content: bytes, keys: np.ndarray) -> np.ndarray:
-    return bloom.probe_levels(np.frombuffer(content, np.uint64), keys).astype(np.int64)
+def _read_levels(contents: Contents, keys: np.ndarray) -> np.ndarray:
+    return bloom.probe_levels(contents.words, keys, contents.extents(keys)).astype(np.int64)
 
 
-def _read_word_counts(content: bytes, keys: np.ndarray) -> np.ndarray:
-    words, counts = np.frombuffer(content, np.uint64).reshape(2, -1)
+def _read_word_counts(contents: Contents, keys: np.ndarray) -> np.ndarray:
+    """Shards hold ascending ranges of keys, so end to end they are one sorted list."""
+    words, counts = contents.words.reshape(-1, 2).T
+    if not len(words):
+        return np.zeros(len(keys), np.int64)
     places = np.searchsorted(words, keys, side="right") - 1
     return np.where(words[places] == keys, counts[places].view(np.int64), 0)
 
@@ -127,7 +135,7 @@ def fit_ngram_model(documents: DataFrame, order: int = ORDER) -> NgramModel:
         raise ValueError("order must be at least 1")
     texts = documents.select("text")
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_shards = max(MIN_SHARDS, math.ceil(order * n_bytes / COUNT_BYTES))
+    n_shards = max(MIN_SHARDS, math.ceil(order * n_bytes / SHARD_BYTES))
     counts = _count_ngrams(for_workers(texts), order, n_shards).groupBy("shard")
     schema = "shard int, levels binary, word_counts binary, n_tokens bigint, n_types bigint"
     shards = materialize(counts.applyInArrow(_build_shard, schema))

@@ -10,7 +10,6 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from trailsift.llm.arrays import pack_cells, run_bounds, unpack_cells
+from trailsift.llm.arrays import bounds_of, pack_cells, run_bounds, unpack_cells
 from trailsift.llm.words import text_batches
 from trailsift.scaling import materialize
 
@@ -38,69 +37,92 @@ def shard_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
     return ((keys >> 32) * n_shards >> 32).astype(np.int32)
 
 
+@dataclass(frozen=True)
+class Contents:
+    """Shards end to end as 64-bit words, so that keys of all of them are looked up at once.
+
+    Shard ``i`` is ``words[bounds[i] : bounds[i + 1]]``, which is empty if the shard is missing.
+    """
+
+    words: np.ndarray
+    bounds: np.ndarray
+
+    def extents(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The start and the size of each key's shard."""
+        shards = shard_of(keys, len(self.bounds) - 1)
+        starts = self.bounds.take(shards)
+        return starts, self.bounds[1:].take(shards) - starts
+
+
+# Gives a bigint for each of some keys.
+Answer = Callable[[Contents, np.ndarray], np.ndarray]
+
+
 class _Questions:
-    """Distinct keys in the order of their shards."""
+    """Keys in the order of their shards, with equal neighbours asked only once."""
 
     def __init__(self, keys: np.ndarray, n_shards: int) -> None:
-        coded = pa.array(keys).dictionary_encode()
-        distinct_keys, self._codes = coded.dictionary.to_numpy(), coded.indices.to_numpy()
-        shards = shard_of(distinct_keys, n_shards)
-        self._order = np.argsort(shards.astype(np.min_scalar_type(n_shards)), kind="stable")
-        self.keys, self.bounds = distinct_keys[self._order], run_bounds(shards[self._order])
-        self.shards = shards[self._order[self.bounds[:-1]]]
+        # Sorting the keys with their positions in place of their lowest bits is faster than an argsort.
+        n_bits = len(keys).bit_length()
+        tagged = np.sort(keys >> n_bits << n_bits | np.arange(len(keys), dtype=np.uint64))
+        self._order = tagged.view(np.int64) & (1 << n_bits) - 1
+        ordered = keys[self._order]
+        runs = run_bounds(ordered)
+        self.keys, self._repeats = ordered[runs[:-1]], np.diff(runs)
+        shards = shard_of(self.keys, n_shards)
+        self.bounds = run_bounds(shards)
+        self.shards = shards[self.bounds[:-1]]
 
     def hand_out(self, answers: np.ndarray) -> np.ndarray:
         """The answers to ``self.keys``, rearranged to match the keys as they were given."""
-        by_code = np.empty_like(answers)
-        by_code[self._order] = answers
-        return by_code[self._codes]
+        as_given = np.empty(len(self._order), answers.dtype)
+        as_given[self._order] = np.repeat(answers, self._repeats)
+        return as_given
 
 
 @dataclass(frozen=True)
 class ShardedModel:
-    """A stored table ``(shard, content)`` of ``n_bytes`` in all, and how to read one shard.
-
-    ``answer`` gives a bigint for each of some keys. A shard that is missing or empty answers 0 to everything.
-    """
+    """A stored table ``(shard, content)`` of ``n_bytes`` in all, and how to ``answer`` from its contents."""
 
     shards: DataFrame
     n_shards: int
     n_bytes: int
-    answer: Callable[[bytes, np.ndarray], np.ndarray]
+    answer: Answer
 
     def consult(
         self, texts: DataFrame, enquire: Enquiry, schema: StructType, broadcast_bytes: int = BROADCAST_BYTES
     ) -> DataFrame:
         """The rows of ``schema`` that ``enquire`` makes for each batch of ``texts``."""
-        read = self.answer
+        with_bounds = self.n_bytes + 8 * self.n_shards
+        way = _by_broadcast if with_bounds <= broadcast_bytes else _by_shuffle
+        return way(self.shards.select("shard", "content"), self.n_shards, self.answer, texts, enquire, schema)
 
-        def answer(content: bytes | None, keys: np.ndarray) -> np.ndarray:
-            return read(content, keys) if content else np.zeros(len(keys), np.int64)
 
-        way = _by_broadcast if self.n_bytes <= broadcast_bytes else _by_shuffle
-        return way(self.shards.select("shard", "content"), self.n_shards, answer, texts, enquire, schema)
+def _gather(shards: DataFrame, n_shards: int) -> Contents:
+    fetched, joined = dict(shards.toLocalIterator(prefetchPartitions=True)), bytearray()
+    sizes = np.zeros(n_shards, np.int64)
+    for shard in sorted(fetched):
+        sizes[shard] = len(fetched[shard]) // 8
+        joined += fetched.pop(shard)
+    return Contents(np.frombuffer(joined, np.uint64), bounds_of(sizes))
 
 
 def _by_broadcast(
-    shards: DataFrame, n_shards: int, answer: Callable, texts: DataFrame, enquire: Enquiry, schema: StructType
+    shards: DataFrame, n_shards: int, answer: Answer, texts: DataFrame, enquire: Enquiry, schema: StructType
 ) -> DataFrame:
-    contents = texts.sparkSession.sparkContext.broadcast(dict(shards.toLocalIterator(prefetchPartitions=True)))
+    contents = texts.sparkSession.sparkContext.broadcast(_gather(shards, n_shards))
 
     def consult_copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches, BATCH_BYTES):
             keys, finish = enquire(batch)
             asked = _Questions(keys, n_shards)
-            answers = [
-                answer(contents.value.get(shard), asked.keys[start:stop])
-                for shard, (start, stop) in zip(asked.shards.tolist(), pairwise(asked.bounds))
-            ]
-            yield finish(asked.hand_out(np.concatenate(answers)))
+            yield finish(asked.hand_out(answer(contents.value, asked.keys)))
 
     return texts.mapInArrow(consult_copy, schema)
 
 
 def _by_shuffle(
-    shards: DataFrame, n_shards: int, answer: Callable, texts: DataFrame, enquire: Enquiry, schema: StructType
+    shards: DataFrame, n_shards: int, answer: Answer, texts: DataFrame, enquire: Enquiry, schema: StructType
 ) -> DataFrame:
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches, BATCH_BYTES):
@@ -118,7 +140,8 @@ def _by_shuffle(
 
     def reply(questions: pa.Table, shard: pa.Table) -> pa.Table:
         keys, bounds = unpack_cells(questions["keys"].combine_chunks(), np.uint64)
-        answers = answer(shard["content"][0].as_py() if len(shard) else None, keys)
+        words = np.frombuffer(b"".join(shard["content"].to_pylist()), np.uint64)
+        answers = answer(Contents(words, bounds_of([len(words)])), keys)
         return questions.select(["bundle", "shard"]).append_column("answers", pack_cells(answers, bounds))
 
     def conclude(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

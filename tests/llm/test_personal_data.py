@@ -36,6 +36,7 @@ def plain_spans(text):
 
 
 PARTS = [*"a@._+-( 10é", "b.c", "@d.e", "256", "1.2", "0000", " at ", " dot ", "[at]", "(.)", "two ", "\u200b", "１"]
+PARTS += ["&commat;", "&#49;", "&#11;", "%40", "_at_", "_dot_", " @ "]
 
 
 @settings(max_examples=600, deadline=None, database=None, derandomize=True)
@@ -53,6 +54,10 @@ def test_plain_spans_are_those_of_the_patterns_and_no_text_with_spans_is_skipped
         ("email", "jo [at] example [dot] org"),
         ("email", "Jo DOT Doe AT mail dot example dot org"),
         ("email", "jo(at)example.org"),
+        ("email", "jo_at_example_dot_org"),
+        ("email", "jo @ example.org"),
+        ("email", "&#106;o&commat;example&#x2E;or&#103;"),
+        ("email", "jo%40example%2Eorg"),
         ("email", "jо@еxample.org"),
         ("email", "jo＠exam\u200bple．org"),
         ("ip", "one nine two dot zero dot 2 dot seven"),
@@ -94,3 +99,8 @@ def test_personal_data_spans(spark, larger_sample_dir):
         counts = [sum(span[0] == kind for span in spans) for kind in KINDS]
         expected.append((doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))
     assert_rows(queries.personal_data_spans(spark, larger_sample_dir), expected)
+
+
+@pytest.mark.parametrize("text", ["lunch @ 12.30 today", "created_at_utc.max", "up 5%40 times", "Q&amp;A &#8212; done"])
+def test_ordinary_uses_of_escapes_and_at_signs_are_left_alone(text):
+    assert spans_in(text) == []

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import html
 import re
 import unicodedata
 from bisect import bisect_right
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
+from urllib.parse import unquote
 
 # Cyrillic and Greek letters, dashes and stops, each above the ASCII character that it passes for.
 LOOK_ALIKES = (
@@ -19,11 +21,13 @@ DIGIT_NAMES = ("zero", "one", "two", "three", "four", "five", "six", "seven", "e
 
 _DIGIT_NAME = rf"\b(?:{'|'.join(DIGIT_NAMES)})\b"
 _OPEN, _CLOSE = r"[\[({<] ?", r" ?[\])}>]"
-_DOT = rf"(?: ?{_OPEN}(?:dot|\.){_CLOSE} ?| dot )"
+_DOT = rf"(?: ?{_OPEN}(?:dot|\.){_CLOSE} ?| dot |_dot_)"
+_HOST = "[a-z0-9.-]{1,253}"
+_ENTITY = "&(?:#[0-9]{2,6}|#x[0-9a-f]{2,5}|commat|period|plus);"
 _UNUSUAL = "[^\x00-\x7f\xc0-\xff]"
 
 # Without a match of this, no transducer can bring a digit or an at sign into a text. Python and RE2 read it alike.
-MAY_BE_DISGUISED = rf"{_UNUSUAL}|(?i:{_DIGIT_NAME}| dot |{_OPEN}(?:at|dot|\.))"
+MAY_BE_DISGUISED = rf"{_UNUSUAL}|(?i:{_DIGIT_NAME}|{_ENTITY}| dot |_dot_|{_OPEN}(?:at|dot|\.))"
 
 
 class Edit(NamedTuple):
@@ -69,6 +73,8 @@ def _ascii_forms() -> dict[int, str]:
 _ASCII_FORMS = _ascii_forms()
 
 CASCADE = (
+    Transducer(_ENTITY, html.unescape),
+    Transducer("%(?:40|2b|2e)", unquote),
     Transducer("[\xad\u200b-\u200f\u2060\ufeff]+", lambda invisible: ""),
     Transducer(f"{_UNUSUAL}+", lambda run: run.translate(_ASCII_FORMS)),
     Transducer(
@@ -76,9 +82,11 @@ CASCADE = (
         lambda name: str(DIGIT_NAMES.index(name.strip(" -").lower())),
     ),
     Transducer(r"\bplus ?(?=[0-9])", lambda word: "+"),
-    # A bare "at" is an ordinary word, unless a domain with a disguised dot follows.
+    # A bare "at" is an ordinary word, unless a domain with a disguised dot follows. A lone "@" needs any domain.
     Transducer(
-        rf" ?{_OPEN}(?:at|@){_CLOSE} ?|(?<=[a-z0-9]) at (?!(?:the|an?) )(?=[a-z0-9.-]{{1,253}}{_DOT}[a-z]{{2}})",
+        rf" ?{_OPEN}(?:at|@){_CLOSE} ?"
+        rf"|(?<=[a-z0-9])(?: at |_at_)(?!(?:the|an?) )(?={_HOST}{_DOT}[a-z]{{2}})"
+        rf"|(?<=[a-z0-9]) @ (?={_HOST}(?:\.|{_DOT})[a-z]{{2}})",
         lambda disguise: "@",
     ),
     Transducer(rf"(?<=[a-z0-9]){_DOT}(?=[a-z0-9])", lambda disguise: "."),

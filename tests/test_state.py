@@ -1,8 +1,11 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import Stopped, assert_rows, executed_plan, frame, stop_at_call
 from trailsift import storage
+from trailsift.scaling import materialize
 from trailsift.sources import state as state_module
 from trailsift.sources.state import JobState, StateTable
 
@@ -64,3 +67,23 @@ def test_a_step_too_large_to_broadcast_shuffles_only_its_own_rows(spark, tmp_pat
         plan = executed_plan(result)
         assert "Bucketed: true" in plan and plan.count("Exchange ") == 1
         assert_rows(result, [expected])
+
+
+def test_a_step_with_few_keys_reads_only_their_buckets(spark, tmp_path, monkeypatch):
+    state, names = JobState(spark, str(tmp_path)), frame(spark, SEEN.schema, ("7",), ("it's new",), (None,))
+    state.commit("one", step(spark, *((str(n), n) for n in range(100))))
+    state.commit("two", step(spark, ("8", 0)))
+    plan = executed_plan(state.read(TOTALS, names))
+    assert "In(name, [" in plan and re.search("SelectedBucketsCount: [12] out of 8", plan)
+    assert_rows(state.read(TOTALS, names.limit(0)), [])
+    for pushed_keys in (2, 1):
+        monkeypatch.setattr(state_module, "PUSHED_KEYS", pushed_keys)
+        assert_rows(state.read(TOTALS, names), [("7", 7)])
+        assert_rows(state.unseen(TOTALS, names), [("it's new",), (None,)])
+
+
+def test_a_key_that_is_not_valid_text_is_found_again(spark, tmp_path):
+    # A corrupted identifier, made up for the test. It is stored, since Spark itself would push down a literal.
+    state, rows = JobState(spark, str(tmp_path)), materialize(spark.sql("select string(x'61ff') as name, 1L as n"))
+    state.commit("one", {TOTALS: rows})
+    assert_rows(state.accumulated(TOTALS, rows).select("n"), [(2,)])

@@ -3,7 +3,8 @@
 A step writes only its new and changed rows, into folders of its own, and then a small file that lists the
 folders making up each table. That file is the commit: a stopped step leaves nothing that a reader sees, and
 all the tables of a job move on together. Tables are bucketed by the columns that steps look them up by, so a step of
-any size shuffles only its own rows and never the history.
+any size shuffles only its own rows and never the history. A step with few keys also skips the files and pages that
+cannot hold them.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from itertools import chain, takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from trailsift import storage
 from trailsift.frames import local_table
@@ -28,6 +29,9 @@ from trailsift.sources.buckets import read_buckets, write_buckets
 # and the times that a row is written grow only with the logarithm of the number of steps.
 TIER_FOLDERS = 16
 
+# Up to this many keys of a step are pushed into the scan of the history. It has no bearing on the result.
+PUSHED_KEYS = 256
+
 _VERSION = "_version"
 
 
@@ -78,7 +82,8 @@ class JobState:
         """The current rows of ``table``, or only those that match a row of ``keys`` in its columns."""
         folders = self._folders(table)
         rows = self._versioned(table, folders)
-        if keys is not None:
+        if keys is not None and folders:
+            rows = _pruned(table, rows, keys)
             join = rows.join if set(keys.columns) == set(table.bucket_columns) else partial(lookup, rows)
             rows = join(keys, keys.columns, "left_semi").select(*rows.columns)
         if len(folders) > 1:
@@ -98,7 +103,7 @@ class JobState:
             return rows
         known = self.read_with_replaced(table)
         if fits_broadcast(rows):
-            known = lookup(known, rows, rows.columns, "left_semi")
+            known = lookup(_pruned(table, known, rows), rows, rows.columns, "left_semi")
         return rows.join(known, rows.columns, "left_anti")
 
     def accumulated(self, table: StateTable, deltas: DataFrame, **merge: Callable[[str], Column]) -> DataFrame:
@@ -139,5 +144,17 @@ class JobState:
         return [*([] for _ in full), [*receiving, folder], *higher]
 
 
+def _pruned(table: StateTable, stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """``stored``, narrowed to the ``keys`` in the text column that its files are sorted by, if they are few."""
+    leading = next(iter(table.bucket_columns), None)
+    if leading not in keys.columns or keys.schema[leading].dataType != StringType() or not fits_broadcast(keys):
+        return stored
+    values = [value for (value,) in keys.select(leading).dropna().take(PUSHED_KEYS + 1)]
+    # Bytes that are not valid UTF-8 become U+FFFD in a pushed filter, which would then miss their rows.
+    if len(values) > PUSHED_KEYS or any("\ufffd" in value for value in values):
+        return stored
+    return stored.where(F.col(leading).isin(values))
+
+
 def _newest(table: StateTable, rows: DataFrame) -> DataFrame:
     return first_per_group(rows, table.key, [F.desc(_VERSION)], 1) if table.key else rows

@@ -1,4 +1,5 @@
 import re
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -82,6 +83,18 @@ def test_a_step_with_few_keys_reads_only_their_buckets(spark, tmp_path, monkeypa
         assert_rows(state.unseen(TOTALS, names), [("it's new",), (None,)])
 
 
+def test_files_of_earlier_days_are_skipped_in_a_timed_table(spark, tmp_path):
+    state, visits = JobState(spark, str(tmp_path)), StateTable("visits", "at timestamp_ntz", timed_by="at")
+    for day in (1, 2, 3):
+        times = [(datetime(2025, 3, day, hour),) for hour in (6, 18)]
+        state.commit(str(day), {visits: frame(spark, visits.schema, *times).coalesce(1)})
+    recent = state.read_since(visits, frame(spark, visits.schema, times[1], (None,)))
+    assert recent.collect() == [times[1]]
+    scan = recent._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == len(times)
+    assert_rows(state.read_since(visits, frame(spark, visits.schema)), [])
+
+
 def test_a_key_that_is_not_valid_text_is_found_again(spark, tmp_path):
     # A corrupted identifier, made up for the test. It is stored, since Spark itself would push down a literal.
     state, rows = JobState(spark, str(tmp_path)), materialize(spark.sql("select string(x'61ff') as name, 1L as n"))

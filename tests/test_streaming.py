@@ -3,8 +3,10 @@
 The log lines, broken ones included, are made up for the tests.
 """
 
-from datetime import date, datetime
+import random
+from datetime import date, datetime, timedelta
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -67,6 +69,20 @@ def test_a_late_event_splits_the_transition_that_it_falls_into(spark, deliver):
     assert state.read(sessions.INCOMPLETE_EVENTS).count() == 1
 
 
+def test_transitions_survive_long_pauses_ties_and_any_order_of_arrival(spark, deliver):
+    rng, pauses = random.Random(0), [timedelta(0), timedelta(microseconds=1), timedelta(hours=5), timedelta(days=40)]
+    rows, expected = [], []
+    for session in range(60):
+        time, numbers = at(0), range(len(rows), len(rows) + rng.randint(1, 6))
+        rows += [(number, f"s{session}", "p", time := time + rng.choice(pauses), at(23), None) for number in numbers]
+        expected += pairwise(numbers)
+    rows += rng.sample(rows, 20)
+    rng.shuffle(rows)
+    for batch in range(3):
+        state = deliver(partial(sessions.track_page_transitions, spark), tables.PAGE_EVENTS, *rows[batch::3])
+    assert_rows(state.read(sessions.TRANSITIONS).select("event_id", "next_event_id"), expected)
+
+
 def test_a_score_is_revised_when_its_session_continues(spark, deliver, tmp_path):
     model = frame(spark, "bigram string, unigram string, cp double", ("a b", "a", 0.25), ("b a", "b", 1.0))
     model.write.parquet(f"{tmp_path}/model")

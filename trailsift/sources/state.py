@@ -34,18 +34,23 @@ PUSHED_KEYS = 256
 
 _VERSION = "_version"
 
+# Spark skips Parquet files by a date but not by a zoneless time, so a timed table stores each row's day as well.
+_DAY = "_day"
+
 
 @dataclass(frozen=True)
 class StateTable:
     """A table of a job's state. A row replaces earlier ones with the same ``key``; without one, rows add up.
 
-    A table without a key may name the columns that it is ``found_by``, in which few rows may be equal.
+    A table without a key may name the columns that it is ``found_by``, in which few rows may be equal, or the
+    zoneless time that it is ``timed_by``, if steps read only its recent rows.
     """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
     found_by: tuple[str, ...] = ()
+    timed_by: str | None = None
 
     @property
     def bucket_columns(self) -> tuple[str, ...]:
@@ -88,11 +93,17 @@ class JobState:
             rows = join(keys, keys.columns, "left_semi").select(*rows.columns)
         if len(folders) > 1:
             rows = _newest(table, rows)
-        return rows.drop(_VERSION)
+        return rows.drop(_VERSION, _DAY)
+
+    def read_since(self, table: StateTable, times: DataFrame) -> DataFrame:
+        """The rows of a timed table from the earliest time in the one column of ``times`` on; none if it has none."""
+        earliest = F.lit(times.toDF("time").agg(F.min("time").cast("string")).first()[0]).cast("timestamp_ntz")
+        is_recent = (F.col(_DAY) >= earliest.cast("date")) & (F.col(table.timed_by) >= earliest)
+        return self._versioned(table, self._folders(table)).where(is_recent).drop(_VERSION, _DAY)
 
     def read_with_replaced(self, table: StateTable) -> DataFrame:
         """The current rows of ``table`` along with some that they replaced. It takes no shuffle."""
-        return self._versioned(table, self._folders(table)).drop(_VERSION)
+        return self._versioned(table, self._folders(table)).drop(_VERSION, _DAY)
 
     def unseen(self, table: StateTable, rows: DataFrame) -> DataFrame:
         """Those ``rows`` that, in their own columns, equal no row that ``table`` has had.
@@ -118,7 +129,7 @@ class JobState:
         return [folder for tier in self._tiers.get(table.name, []) for folder in tier]
 
     def _versioned(self, table: StateTable, folders: list[str]) -> DataFrame:
-        schema = f"{table.schema}, {_VERSION} int"
+        schema = f"{table.schema}, {_VERSION} int" + (f", {_DAY} date" if table.timed_by else "")
         parent = f"{self.path}/{table.name}"
         if not folders:
             return local_table(self.spark, [], schema)
@@ -131,6 +142,8 @@ class JobState:
         version = len(self.steps)
         columns = [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(table.schema)]
         rows = rows.select(*columns, F.lit(version).alias(_VERSION))
+        if table.timed_by:
+            rows = rows.withColumn(_DAY, F.col(table.timed_by).cast("date"))
         tiers = self._tiers.get(table.name, [])
         full = list(takewhile(lambda tier: len(tier) + 1 >= TIER_FOLDERS, tiers))
         if full:
@@ -139,7 +152,8 @@ class JobState:
         if table.bucket_columns:
             write_buckets(rows, f"{self.path}/{table.name}/{folder}", table.bucket_columns, self._n_buckets)
         else:
-            rows.write.parquet(f"{self.path}/{table.name}/{folder}")
+            by_day = rows.sortWithinPartitions(_DAY) if table.timed_by else rows
+            by_day.write.parquet(f"{self.path}/{table.name}/{folder}")
         receiving, *higher = tiers[len(full) :] or [[]]
         return [*([] for _ in full), [*receiving, folder], *higher]
 

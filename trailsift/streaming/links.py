@@ -14,7 +14,7 @@ from trailsift.jobs.link_tables import read_daily_links
 from trailsift.operators.growth import GROWTH_THRESHOLD, check_threshold
 from trailsift.operators.links import distinct_links, entity_links, link_degrees
 from trailsift.operators.periods import split_at_day
-from trailsift.scaling import materialize, scratch_scope
+from trailsift.scaling import lookup, materialize, scratch_scope
 from trailsift.sources.state import JobState, StateTable
 from trailsift.sources.tables import LINK_LOG
 from trailsift.storage import Paths
@@ -26,7 +26,9 @@ LINK_DEGREES = StateTable("degrees", _DEGREES, key=("link_id",))
 GROWTH_ALERTS = StateTable("alerts", _DEGREES, key=("link_id",))
 GROWTH_NOTICES = StateTable("notices", f"{_DEGREES}, batch_no bigint")
 
-HOURLY_PAIRS = StateTable("hourly_pairs", "hour_start timestamp_ntz, link_id string, entity_id string, n_rows bigint")
+HOURLY_PAIRS = StateTable(
+    "hourly_pairs", "hour_start timestamp_ntz, link_id string, entity_id string, n_rows bigint", timed_by="hour_start"
+)
 SHARED_HOURS = StateTable(
     "shared_hours",
     "hour_start timestamp_ntz, link_id string, n_entities bigint, n_rows bigint",
@@ -75,10 +77,8 @@ def watch_hourly_sharing(spark: SparkSession, inbox: str, output: str, min_entit
     def changes_of(state: JobState, links: DataFrame, _number: int) -> Changes:
         hourly = links.groupBy(hour_start(F.col("logged_at")).alias("hour_start"), "link_id", "entity_id")
         arrived = materialize(hourly.agg(F.count("*").alias("n_rows")), spark)
-        # The bound lets Parquet statistics skip every stored file that ends before the batch's earliest hour.
-        earliest = arrived.agg(F.min("hour_start").cast("string")).first()[0]
-        is_recent = F.col("hour_start") >= F.lit(earliest).cast("timestamp_ntz")
-        stored = state.read(HOURLY_PAIRS, arrived.select(*SHARED_HOURS.key).distinct()).where(is_recent)
+        recent = state.read_since(HOURLY_PAIRS, arrived.select("hour_start"))
+        stored = lookup(recent, arrived.select(*SHARED_HOURS.key).distinct(), SHARED_HOURS.key, "left_semi")
         hours = stored.unionByName(arrived).groupBy(*SHARED_HOURS.key).agg(
             F.count_distinct("entity_id").alias("n_entities"), F.sum("n_rows").alias("n_rows")
         )

@@ -17,7 +17,11 @@ from trailsift.streaming.runner import Changes, read_arrivals, start_upserts
 
 SCORES = StateTable("scores", "session_key string, n_pairs bigint, score double", key=("session_key",))
 
-EVENTS = StateTable("events", "session_key string, event_time timestamp_ntz, event_id bigint, page string")
+_EVENT = "event_time timestamp_ntz, event_id bigint, page string"
+EVENTS = StateTable("events", f"session_key string, {_EVENT}", timed_by="event_time")
+SESSION_ENDS = StateTable(
+    "session_ends", f"session_key string, last_event struct<{_EVENT}>, longest_lapse double", key=("session_key",)
+)
 TRANSITIONS = StateTable("transitions", PAGE_TRANSITIONS, key=("event_id",))
 INCOMPLETE_EVENTS = StateTable("quarantine", PAGE_EVENTS)
 
@@ -39,22 +43,39 @@ def track_page_transitions(spark: SparkSession, inbox: str, output: str) -> Stre
 
     def changes_of(state: JobState, events: DataFrame, _number: int) -> Changes:
         arrived = materialize(usable_events(events).distinct(), spark)
-        stretch = materialize(_stored_around(state.read(EVENTS), arrived)).unionByName(arrived)
+        ends = F.min("event_time").alias("start"), F.max(F.struct(*EVENT)).alias("last_event")
+        spans = materialize(arrived.groupBy("session_key").agg(*ends))
+        stretch = arrived.unionByName(materialize(_stored_neighbours(state, spans))) if state.steps else arrived
+        transitions = materialize(session_transitions(stretch))
+        lapses = transitions.groupBy("session_key").agg(F.max("lapse_seconds").alias("longest_lapse"))
+        deltas = spans.drop("start").join(lapses, "session_key", "left")
         return {
             EVENTS: arrived,
-            TRANSITIONS: session_transitions(stretch),
+            SESSION_ENDS: state.accumulated(SESSION_ENDS, deltas, last_event=F.max, longest_lapse=F.max),
+            TRANSITIONS: transitions,
             INCOMPLETE_EVENTS: events.where(~is_usable_event()),
         }
 
     return start_upserts(read_arrivals(spark, inbox, PAGE_EVENTS), output, changes_of)
 
 
-def _stored_around(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The stored events in the time span of their session's arrivals, and the nearest one on either side.
+def _stored_neighbours(state: JobState, spans: DataFrame) -> DataFrame:
+    """The stored events that form an unbroken stretch with each session's arrivals from ``start`` to ``last_event``.
 
-    With the arrivals they form an unbroken stretch, so an endless session's past is never put in order again.
+    A session that simply goes on needs only its last event. A late arrival's predecessor lies no further back than
+    the session's longest lapse, so the stored events are read from there on, and not at all if nothing is late.
     """
-    spans = arrived.groupBy("session_key").agg(F.min("event_time").alias("start"), F.max("event_time").alias("end"))
+    spans = spans.select("session_key", "start", F.col("last_event.event_time").alias("end"))
+    known = materialize(state.read(SESSION_ENDS, spans.select("session_key")).join(spans, "session_key"))
+    is_late = F.col("start") <= F.col("last_event.event_time")
+    continued, late = known.where(~is_late).select("session_key", "last_event.*"), known.where(is_late)
+    reach = F.make_dt_interval(secs=F.ceil(F.coalesce("longest_lapse", F.lit(0))))
+    recent = state.read_since(EVENTS, late.select(F.col("start") - reach))
+    return continued.unionByName(_stored_around(recent, late.select(*spans.columns)))
+
+
+def _stored_around(stored: DataFrame, spans: DataFrame) -> DataFrame:
+    """The stored events from their session's ``start`` to its ``end``, and the nearest one on either side."""
     is_before, is_after = F.col("event_time") < F.col("start"), F.col("event_time") > F.col("end")
     inner_id = F.when(~is_before & ~is_after, F.col("event_id"))
     nearest = F.when(F.col("is_before"), F.max(F.struct(*EVENT))).otherwise(F.min(F.struct(*EVENT)))

@@ -4,7 +4,7 @@ from collections import defaultdict
 
 from tests.llm.support import made_up_text, read_rows
 from tests.support import assert_rows, executed_plan, frame
-from trailsift.llm import queries, threads
+from trailsift.llm import queries, quotes, threads
 
 MESSAGES = "conv_id bigint, turn bigint, role string, text string"
 LINKS = ("conv_id", "turn", "text", "position", "depth", "reply_to", "linked_by")
@@ -64,6 +64,24 @@ def test_a_large_tree_is_read_depth_first(spark, as_if_huge, many_partitions):
     assert_rows(linked, [(position, *step) for position, step in enumerate(walk(0, 0))])
 
 
+def test_short_and_long_trees_are_each_read_to_their_end(spark):
+    sizes, rows, expected = (2, 3, 4, 5, 6, 17, 18), [], []
+    for size in sizes:
+        parents = [None, *range(size - 2), 0]
+        rows += [(size, turn, "user", f"> Message {parent}\nMessage {turn}") for turn, parent in enumerate(parents)]
+        expected += [(size, turn, turn, 1 if parent == 0 else turn) for turn, parent in enumerate(parents)]
+    linked = threads.link_replies(frame(spark, MESSAGES, *rows))
+    assert_rows(linked.select("conv_id", "turn", "position", "depth"), expected)
+
+
+def test_passages_ignore_case_punctuation_and_wrapping(spark):
+    texts = ["Ça va, Zoë?\tIt's v1.2 now! Fine", "Sam writes: \r\n> ÇA VA\r\n> ZOË. its V12\r\n> now\r\n>\r\n> (fine)"]
+    levels = quotes.passage_hashes(frame(spark, "id int, text string", *enumerate(texts)), "id").collect()
+    found = {(row.id, row.level): set(row.passages) for row in levels}
+    assert sorted(passage.n_chars for passage in found[0, 0] & found[1, 1]) == [4, 7, 9]
+    assert (1, 0) not in found
+
+
 def test_no_messages_give_no_conversations(spark):
     assert_rows(threads.format_conversations(threads.link_replies(frame(spark, MESSAGES))), [])
 

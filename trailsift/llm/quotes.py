@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _MARKS = r"^[ \t>]*>"
 _QUOTED_LINE = r"(?md)^[ \t]*>.*\n?"
 
-# A line such as "On Monday, Sam wrote:" belongs to the quote that it introduces.
-_ATTRIBUTION = r"(?md)^.{0,200}\b(?:wrote|writes):[ \t\r]*\n(?=(?:[ \t\r]*\n)?[ \t]*>)"
+# A line such as "On Monday, Sam wrote:" belongs to the quote that it introduces. Testing its last character first
+# spares most lines the search.
+_ATTRIBUTION = r"(?md)^(?=.*+(?<=[: \t\r])).{0,200}\b(?:wrote|writes):[ \t\r]*\n(?=(?:[ \t\r]*\n)?[ \t]*>)"
+
+# Any character but a letter, a digit, a space, a line end or the stop that ends a sentence.
+_NOISE = r"[^a-z \n\p{L}\p{N}](?<![.!?](?=\s))"
 
 
 def _has_quote(text: Column) -> Column:
@@ -27,22 +33,35 @@ def without_quotes(text: Column) -> Column:
     return F.when(_has_quote(text), F.btrim(own_lines, F.lit(" \t\r\n"))).otherwise(text)
 
 
+def _replaced(text: Column, changes: Mapping[str, str]) -> Column:
+    for old, new in changes.items():
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text
+
+
+def _level(line: Column) -> Column:
+    return F.length(_replaced(F.regexp_extract(line, _MARKS, 0), {" ": "", "\t": ""}))
+
+
 def passage_hashes(messages: DataFrame, key: str) -> DataFrame:
-    """``key``, quote ``level``, hash ``passage`` and ``n_chars`` of each passage of each ``text``. Own text is level 0.
+    """Per ``key`` and quote ``level`` of its ``text``, the ``passages``: each a hash ``passage`` and its ``n_chars``.
 
-    Passages are the lines and the sentences of a level, so a quote matches whether it was cut short or wrapped
-    anew. They are reduced to their letters and digits in lower case.
+    Own text is level 0. Passages are the lines and the sentences of a level, so a quote matches whether it was cut
+    short or wrapped anew. They are reduced to their letters and digits in lower case, and empty ones are left out.
     """
+    lines = messages.select(key, F.split(_without_attributions(F.col("text")), "\n").alias("lines"))
+    lines = lines.withColumn("levels", F.transform("lines", _level))
+    of_level = F.zip_with("lines", "levels", lambda line, level: F.when(level == F.col("level"), line).otherwise(""))
+
+    # A level is normalised once, keeping its line ends and stops, and only then cut in both ways.
+    words = F.regexp_replace(F.lower(F.array_join(of_level, "\n")), _NOISE, "")
+    body = _replaced(words, {" ": "", "!": ".", "?": "."}).alias("body")
+    bodies = lines.withColumn("level", F.explode(F.array_distinct("levels"))).select(key, "level", body)
+    by_line = F.split(_replaced(F.col("body"), {".": ""}), "\n")
+    by_sentence = F.split(_replaced(F.col("body"), {"\n\n": ".", "\n": ""}), r"\.")
+
+    def digest(passage: Column) -> Column:
+        return F.struct(F.xxhash64(passage).alias("passage"), F.length(passage).alias("n_chars"))
 
-    def parse(line: Column) -> Column:
-        level = F.length(F.translate(F.regexp_extract(line, _MARKS, 0), " \t", ""))
-        return F.struct(level.alias("level"), F.btrim(line, F.lit(" \t\r>")).alias("body"))
-
-    lines = messages.select(key, F.transform(F.split(_without_attributions(F.col("text")), "\n"), parse).alias("lines"))
-    levels = lines.withColumn("level", F.explode(F.array_distinct("lines.level")))
-    bodies = F.transform("lines", lambda line: F.when(line["level"] == F.col("level"), line["body"]).otherwise(""))
-    levels = levels.select(key, "level", F.concat(F.array_join(bodies, "\n"), F.lit("\n")).alias("body"))
-    passages = F.array_union(F.split("body", r"[.!?]?\n"), F.split("body", r"[.!?]\s|\n\n"))
-    passages = levels.select(key, "level", F.explode(passages).alias("passage"))
-    plain = F.regexp_replace(F.lower("passage"), r"[^\p{L}\p{N}]+", "")
-    return passages.select(key, "level", F.xxhash64(plain).alias("passage"), F.length(plain).alias("n_chars"))
+    passages = F.array_remove(F.array_union(by_line, by_sentence), "")
+    return bodies.select(key, "level", F.transform(passages, digest).alias("passages"))

@@ -7,6 +7,8 @@ all replies to one message, in one task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,23 +24,25 @@ _PLACE = ["conversation", "place"]
 
 
 def _identified(messages: DataFrame) -> DataFrame:
-    return messages.select(*MESSAGE_COLUMNS, F.unhex(F.md5(F.to_json(F.struct(*MESSAGE_COLUMNS)))).alias("message"))
+    identity = F.to_json(F.struct("conv_id", "turn", "role", F.xxhash64("text").alias("text")))
+    return messages.select(*MESSAGE_COLUMNS, F.unhex(F.md5(identity)).alias("message"))
 
 
 def _places(messages: DataFrame) -> DataFrame:
     conversation = F.to_json(F.array("conv_id")).alias("conversation")
     listed = materialize(messages.select(conversation, "turn", "message").distinct())
     ranked = rank_within(listed, ["conversation"], [F.asc_nulls_last("turn"), "message"])
-    return materialize(ranked.select("conversation", F.col("n_before").alias("place"), "turn", "message"))
+    last_place = (F.col("n_before") + F.col("n_after")).alias("last_place")
+    return materialize(ranked.select("conversation", F.col("n_before").alias("place"), last_place, "turn", "message"))
 
 
 def _quoted_parents(messages: DataFrame, places: DataFrame) -> DataFrame:
     """The ``parent`` of each message for which quotes tell one, and whether a ``nested`` quote told it."""
-    passages = materialize(lookup(passage_hashes(spread(messages), "message"), places, "message", like=messages))
-    passages = passages.where(F.col("n_chars") > 0)
+    levels = lookup(passage_hashes(spread(messages), "message"), places, "message", like=messages)
+    passages = materialize(levels.select(*_PLACE, "level", "passages")).select(*_PLACE, "level", F.inline("passages"))
     quotes, own = passages.where(F.col("level") > 0), passages.where(F.col("level") == 0)
-    originals = own.groupBy("conversation", "passage").agg(F.min("place").alias("source"))
-    matches = lookup(quotes, originals, ["conversation", "passage"]).where(F.col("source") < F.col("place"))
+    originals = own.groupBy("passage", "conversation").agg(F.min("place").alias("source"))
+    matches = lookup(quotes, originals, ["passage", "conversation"]).where(F.col("source") < F.col("place"))
     votes = matches.groupBy(*_PLACE, "level", "source").agg(F.sum("n_chars").alias("n_chars"))
     sources = votes.groupBy(*_PLACE, "level").agg(F.max(F.struct("n_chars", "source"))["source"].alias("parent"))
 
@@ -76,20 +80,33 @@ def _tour(replies: DataFrame) -> DataFrame:
 
     down = step(_stop("place", F.lit(0)), _stop("parent", F.col("n_before")), 1, 1)
     up = step(_stop("parent", F.col("n_before") + 1), _stop("place", F.col("n_replies")), 0, -1)
-    return replies.select("conversation", F.inline(F.array(down, up)))
+    n_passes = F.length(F.bin(2 * F.col("last_place") - 1)).alias("n_passes")
+    return replies.select("conversation", F.inline(F.array(down, up)), n_passes)
+
+
+def _doubled(steps: DataFrame) -> DataFrame:
+    """Each step joined with the one before it, unless it reaches back to the start already."""
+    at_start = F.col("after") == _stop(F.lit(0), F.lit(0))
+    earlier = steps.drop("n_passes").toDF("conversation", "after", "further", "more_position", "more_depth")
+    joined = steps.where(~at_start).join(earlier, ["conversation", "after"])
+    sums = (F.col(name) + F.col(f"more_{name}") for name in ("position", "depth"))
+    return steps.where(at_start).union(joined.select("conversation", "stop", "further", *sums, "n_passes"))
 
 
 def _depth_first(replies: DataFrame) -> DataFrame:
-    """The ``position`` and ``depth`` of each reply: sums along the tour, whose steps double with each pass."""
-    steps, at_start = materialize(_tour(replies)), F.col("after") == _stop(F.lit(0), F.lit(0))
-    while not steps.where(~at_start).isEmpty():
-        earlier = steps.toDF("conversation", "after", "further", "more_position", "more_depth")
-        doubled = steps.where(~at_start).join(earlier, ["conversation", "after"])
-        sums = (F.col(name) + F.col(f"more_{name}") for name in ("position", "depth"))
-        doubled = doubled.select("conversation", "stop", "further", *sums)
-        spent, steps = steps, materialize(steps.where(at_start).union(doubled))
-        release(spent)
-    arrivals = steps.where(F.col("stop")[1] == 0)
+    """The ``position`` and ``depth`` of each reply: sums along the tour, whose steps double with each pass.
+
+    A conversation leaves the loop after its own ``n_passes``, so one long thread does not keep the others in it.
+    """
+    steps, finished = materialize(_tour(replies)), []
+    last_passes = {n_passes for (n_passes,) in steps.select("n_passes").distinct().collect()}
+    for n_done in range(max(last_passes, default=0)):
+        spent, steps = steps, materialize(_doubled(steps.where(F.col("n_passes") > n_done)))
+        if n_done in last_passes:
+            finished.append(spent.where(F.col("n_passes") == n_done))
+        else:
+            release(spent)
+    arrivals = reduce(DataFrame.union, finished, steps).where(F.col("stop")[1] == 0)
     return arrivals.select("conversation", F.col("stop")[0].alias("place"), "position", "depth")
 
 
@@ -97,7 +114,8 @@ def _arrange(messages: DataFrame) -> DataFrame:
     tree = _reply_tree(messages)
     # Where every message answers the one before, the order of turns is the order of replies already.
     branching = tree.where(F.col("parent") < F.col("place") - 1).select("conversation").distinct()
-    replies = lookup(tree.where(F.col("place") > 0).select(*_PLACE, "parent"), branching, "conversation", "left_semi")
+    replies = tree.where(F.col("place") > 0).select(*_PLACE, "last_place", "parent")
+    replies = lookup(replies, branching, "conversation", "left_semi")
     parents = tree.select("conversation", F.col("place").alias("parent"), F.col("turn").alias("reply_to"))
     arranged = lookup(tree, parents, ["conversation", "parent"], "left").join(_depth_first(replies), _PLACE, "left")
     numbers = (F.coalesce(name, "place").alias(name) for name in ("position", "depth"))

@@ -11,6 +11,7 @@ from tests.support import assert_rows, executed_plan, frame
 from trailsift.llm import bloom, language_model, queries, sharded
 from trailsift.llm.arrays import bounds_of, fixed_randoms
 from trailsift.llm.words import Words
+from trailsift.scaling import scratch_scope
 
 END = " "
 
@@ -85,6 +86,16 @@ def test_odd_rows_score_alike_with_the_model_broadcast_or_not(spark, monkeypatch
     assert_rows(broadcast.drop("score"), base_scores([text for i, text, _ in rows[1:] if i < 30], rows))
 
 
+def test_a_stored_model_outlives_its_scratch_tables_and_scores_as_before(spark, tmp_path):
+    texts = frame(spark, TEXTS, *((n, made_up_text(n % 7, 30)) for n in range(10)), (10, None))
+    with scratch_scope(spark):
+        model = language_model.fit_ngram_model(texts.where("doc_id < 5"), order=3)
+        expected = language_model.score_with_baseline(texts, model).collect()
+        language_model.save_ngram_model(model, f"{tmp_path}/model")
+    loaded = language_model.load_ngram_model(spark, f"{tmp_path}/model")
+    assert_rows(language_model.score_with_baseline(texts, loaded), expected)
+
+
 def test_a_model_of_nothing_knows_no_token(spark):
     model = language_model.fit_ngram_model(frame(spark, TEXTS))
     assert_rows(language_model.score_with_baseline(frame(spark, TEXTS, (1, "a b")), model), [(1, 3, 0, 0.0, 0.0)])

@@ -38,6 +38,17 @@ def test_later_models_use_earlier_categories_only(chain):
     assert (chain.category_weights[2, :2] > 0).any()
 
 
+def test_a_stored_chain_judges_as_before(spark, chain, tmp_path):
+    texts = pa.array([None, *(example(seed)[0] for seed in range(1000, 1050))])
+    for name, fitted in {"full": chain, "empty": toxicity.fit_chain(frame(spark, EXAMPLES), CATEGORIES)}.items():
+        toxicity.save_chain(spark, fitted, f"{tmp_path}/{name}")
+        loaded = toxicity.load_chain(spark, f"{tmp_path}/{name}")
+        assert loaded.categories == fitted.categories
+        assert np.array_equal(loaded.predict(texts), fitted.predict(texts))
+    with pytest.raises(FileExistsError):
+        toxicity.save_chain(spark, chain, f"{tmp_path}/full")
+
+
 def test_a_model_that_only_memorised_is_not_trusted_by_the_next(spark):
     noise = [(made_up_text(seed // 2, 3) + "." * (seed % 2), *[int(seed % 8 < 2)] * 3, "") for seed in range(200)]
     chain = toxicity.fit_chain(frame(spark, EXAMPLES, *noise), CATEGORIES[:2], folds=1, penalty=0.1)

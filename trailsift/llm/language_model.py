@@ -6,6 +6,7 @@ of the training texts is counted and none is pruned. Words are told apart by a 6
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -13,15 +14,17 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from trailsift import storage
 from trailsift.llm import bloom
 from trailsift.llm.arrays import GOLDEN, mix, pack_cells, ragged_range, run_bounds, tally, unpack_cells
 from trailsift.llm.sharded import BROADCAST_BYTES, Contents, ShardedModel, shard_of
 from trailsift.llm.words import TRANSFER_BYTES, Words, for_workers, text_batches
 from trailsift.scaling import lookup, materialize, rebatch
+from trailsift.sources.sinks import require_absent, write_report
 
 ORDER = 2
 
@@ -125,6 +128,9 @@ def _read_word_counts(contents: Contents, keys: np.ndarray) -> np.ndarray:
     return np.where(words[places] == keys, counts[places].view(np.int64), 0)
 
 
+_READERS = {"levels": _read_levels, "word_counts": _read_word_counts}
+
+
 def fit_ngram_model(documents: DataFrame, order: int = ORDER) -> NgramModel:
     """Count the n-grams of up to ``order`` tokens in every ``text``, and store them in shards of a bounded size.
 
@@ -139,16 +145,35 @@ def fit_ngram_model(documents: DataFrame, order: int = ORDER) -> NgramModel:
     counts = _count_ngrams(for_workers(texts), order, n_shards).groupBy("shard")
     schema = "shard int, levels binary, word_counts binary, n_tokens bigint, n_types bigint"
     shards = materialize(counts.applyInArrow(_build_shard, schema))
-    readers = {"levels": _read_levels, "word_counts": _read_word_counts}
-    totals = shards.agg(F.sum("n_tokens"), F.sum("n_types"), *(F.sum(F.length(name)) for name in readers)).first()
+    totals = shards.agg(F.sum("n_tokens"), F.sum("n_types"), *(F.sum(F.length(name)) for name in _READERS)).first()
     n_tokens, n_types, *sizes = (total or 0 for total in totals)
     tables = (
         ShardedModel(shards.select("shard", F.col(name).alias("content")), n_shards, size, read)
-        for (name, read), size in zip(readers.items(), sizes)
+        for (name, read), size in zip(_READERS.items(), sizes)
     )
     return NgramModel(order, n_tokens, n_types, *tables)
 
 
+def save_ngram_model(model: NgramModel, path: str) -> None:
+    """Keep a model beyond the application that fitted it, in the new folder ``path``. Its summary is written last."""
+    spark, tables = model.levels.shards.sparkSession, {name: getattr(model, name) for name in _READERS}
+    require_absent(spark, path)
+    for name, table in tables.items():
+        table.shards.write.parquet(f"{path}/{name}")
+    sizes = {name: {"n_shards": table.n_shards, "n_bytes": table.n_bytes} for name, table in tables.items()}
+    totals = {"order": model.order, "n_tokens": model.n_tokens, "n_types": model.n_types}
+    write_report(spark, f"{path}/summary.json", totals | sizes)
+
+
+def load_ngram_model(spark: SparkSession, path: str) -> NgramModel:
+    """A model that ``save_ngram_model`` stored. Its shards stay where they are until texts are scored."""
+    summary = json.loads(storage.read_bytes(spark, f"{path}/summary.json"))
+    for name, read in _READERS.items():
+        shards = spark.read.schema("shard int, content binary").parquet(f"{path}/{name}")
+        summary[name] = ShardedModel(shards, **summary[name], answer=read)
+    return NgramModel(**summary)
+
+
 def _interpolate(ngrams: _Ngrams, levels: np.ndarray, word_mass: float) -> np.ndarray:
     """Each token's probability, mixing ever longer contexts into that of the word alone."""
     counts = bloom.LEVEL_COUNTS[levels[0]]

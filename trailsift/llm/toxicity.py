@@ -16,15 +16,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from trailsift.frames import local_table
 from trailsift.llm.arrays import GOLDEN, distinct, mix, pack_rows, run_bounds, unpack_cells
 from trailsift.llm.joins import lookup_numbers
 from trailsift.llm.logistic import Input, fit_weights, sigmoid
 from trailsift.llm.words import Words, for_workers, text_batches
 from trailsift.scaling import materialize, release, spread
+from trailsift.sources.sinks import require_absent
 
 MAX_EXAMPLES = 20_000
 MAX_FEATURES = 2048
@@ -41,6 +43,11 @@ CATEGORY_WORDS = {
 
 _SIEVE_BITS = 18
 
+_STORED_LINKS = (
+    "link int, category string, vocabulary binary, intercept double, "
+    "feature_weights array<double>, category_weights array<double>"
+)
+
 
 def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The text number and hash of every word, and then of every word beginning."""
@@ -214,6 +221,21 @@ def fit_chain(
     return Chain(tuple(categories), vocabulary[in_use], intercepts.ravel(), by_feature[:, in_use], by_category)
 
 
+def save_chain(spark: SparkSession, chain: Chain, path: str) -> None:
+    """Store a chain as the new Parquet table ``path``, with a row per category, to judge later corpora alike."""
+    require_absent(spark, path)
+    vocabulary = chain.vocabulary.astype("<u8").tobytes()
+    links = zip(chain.categories, chain.intercepts, chain.feature_weights, chain.category_weights)
+    rows = [(link, category, vocabulary, *weights) for link, (category, *weights) in enumerate(links)]
+    local_table(spark, rows, _STORED_LINKS).write.parquet(path)
+
+
+def load_chain(spark: SparkSession, path: str) -> Chain:
+    """A chain that ``save_chain`` stored."""
+    _, categories, vocabularies, *weights = zip(*sorted(spark.read.schema(_STORED_LINKS).parquet(path).collect()))
+    return Chain(categories, np.frombuffer(vocabularies[0], "<u8"), *map(np.array, weights))
+
+
 def score_toxicity(documents: DataFrame, chain: Chain, name: str = "toxicity") -> DataFrame:
     """Add the struct column ``name``, or replace it, with each category's probability.
 

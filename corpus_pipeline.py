@@ -4,6 +4,8 @@ Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the d
 Parquet and read again as the next stage's ``docs``. All but the last return the columns of the documents.
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_DIR OUTPUT
+
+The command keeps every stage's result under ``OUTPUT``, so after a stop it goes on from the last finished one.
 """
 
 from __future__ import annotations
@@ -16,9 +18,10 @@ from pyspark.sql import functions as F
 
 from trailsift.llm import packing, personal_data, recipe, text_dedup, toxicity
 from trailsift.llm.tables import load_corpus_table
-from trailsift.scaling import materialize_alone, release
+from trailsift.scaling import materialize_alone, release, scratch_scope
 from trailsift.session import build_session
-from trailsift.sources.sinks import require_absent
+from trailsift.sources.sinks import claim_folder, stored_once
+from trailsift.sources.tables import table_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,15 +68,31 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def build_sequences(spark: SparkSession, data_dir: str, output: str) -> dict[str, int]:
+    """Store each stage's result in a folder of its name under ``output``, then a row per sequence in ``sequences``.
+
+    Returns the number of rows in each. Finished folders are kept when the job is run again, and an ``output`` that
+    was begun with other documents or labels is refused.
+    """
+    claim_folder(spark, output, {name: table_path(data_dir, name) for name in ("documents", "labels")})
+    docs, n_rows = load_corpus_table(spark, data_dir, "documents"), {}
+    for name, stage in STAGES:
+        with scratch_scope(spark):
+            docs = stored_once(spark, f"{output}/{name}", partial(stage, spark, docs, data_dir))
+        n_rows[name] = docs.count()
+    sequences = stored_once(spark, f"{output}/sequences", partial(packing.assemble_sequences, docs))
+    return n_rows | {"sequences": sequences.count()}
+
+
 def main() -> None:
     """Run the pipeline from the command line."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
-    parser.add_argument("output", help="the Parquet table to write, with a row per sequence")
+    parser.add_argument("output", help="the folder for the stages' results and the sequences")
     arguments = parser.parse_args()
     spark = build_session("corpus-pipeline")
-    require_absent(spark, arguments.output)
-    packing.assemble_sequences(run(spark, arguments.data_dir)).write.parquet(arguments.output)
+    for name, n_rows in build_sequences(spark, arguments.data_dir, arguments.output).items():
+        print(f"{name}: {n_rows:,} rows")
 
 
 if __name__ == "__main__":

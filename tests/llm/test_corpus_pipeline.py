@@ -1,10 +1,14 @@
 # The documents, with their insults and addresses, are made up for the tests.
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from tests.llm.support import as_bytes, ids_of, made_up_text, plain_tokenizer
-from tests.support import frame
+from tests.support import Stopped, frame, stop_at_call
+from trailsift.llm import personal_data, toxicity
 from trailsift.llm.tables import SCHEMAS
+from trailsift.sources.sinks import ChangedInputError
 
 
 def write_tables(spark, folder, rows, labels):
@@ -39,6 +43,22 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     assert [row.ids for row in results["packing"] if row.doc_id == 303] == [redacted] * 2
 
 
+def test_a_stopped_build_goes_on_from_its_last_stage_unless_the_input_changed(spark, tmp_path, monkeypatch):
+    write_tables(spark, tmp_path, [(n, made_up_text(n // 2, 10), "s") for n in range(20)], [(0, 0)])
+    paths = str(tmp_path), str(tmp_path / "out")
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        stop_at_call(patch, personal_data, "redact_personal_data", 1)
+        corpus_pipeline.build_sequences(spark, *paths)
+
+    stop_at_call(monkeypatch, toxicity, "fit_chain", 1)
+    n_rows = {"toxicity": 20, "near_dedup": 10, "pii": 10, "mixing": 15, "packing": 15, "sequences": 1}
+    assert corpus_pipeline.build_sequences(spark, *paths) == n_rows
+
+    frame(spark, SCHEMAS["labels"], (1, 1)).write.mode("append").parquet(str(tmp_path / "labels.parquet"))
+    with pytest.raises(ChangedInputError, match="labels"):
+        corpus_pipeline.build_sequences(spark, *paths)
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     write_tables(spark, tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

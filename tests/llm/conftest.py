@@ -14,3 +14,11 @@ def small_tiles(monkeypatch):
 def no_broadcasts(as_if_huge, monkeypatch):
     """Shuffle and salt every join, as with tables of any size."""
     monkeypatch.setattr(joins, "BROADCAST_CELLS", -1)
+
+
+@pytest.fixture
+def small_batches(spark):
+    """Hand each task its rows in many batches."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    yield
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")

@@ -27,3 +27,11 @@ def lookup_numbers(rows: DataFrame, table: DataFrame, on: str | Sequence[str], h
 def columns_of(rows: DataFrame) -> list[Column]:
     """The columns of ``rows`` by name and in order, even those with dots in their names."""
     return [F.col(f"`{name.replace('`', '``')}`") for name in rows.columns]
+
+
+def unused_name(rows: DataFrame, stem: str) -> str:
+    """A lower-case ``stem`` with as many underscores before it as it takes to differ from all columns of ``rows``."""
+    taken = {name.lower() for name in rows.columns}
+    while stem in taken:
+        stem = f"_{stem}"
+    return stem

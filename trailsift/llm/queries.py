@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from trailsift.llm import (
     embedding_dedup,
+    hard_negatives,
     language_model,
+    line_dedup,
     packing,
     personal_data,
+    prefix_trie,
     text_dedup,
     threads,
     token_files,
@@ -94,3 +97,21 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix of one and a half times the corpus takes of each document, beside its source's target."""
     return plan_source_mix(load_corpus_table(spark, data_dir, "documents")).report(MIX_BUDGET)
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's lines, how many it loses because an earlier document has them, and a digest of the rest."""
+    cleaned = line_dedup.drop_repeated_lines(load_corpus_table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def describe_prefixes(messages: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """The nodes of the messages' prefix trie, each with a digest of the conversations that end there."""
+    trie = prefix_trie.build_prefix_trie(messages, conversations)
+    nodes = trie.nodes.join(prefix_trie.digest_ends(trie.ends), "node", "left").drop("node")
+    return nodes.withColumn("ends_sha256", F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)))
+
+
+def mine_every_hundredth(vectors: DataFrame) -> DataFrame:
+    """The hard negatives, among all rows, of the anchors whose id is divisible by 100."""
+    return hard_negatives.mine_hard_negatives(vectors, vectors.where(F.col("vec_id") % 100 == 0))

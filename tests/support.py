@@ -119,3 +119,17 @@ def stop_at_call(monkeypatch, owner: object, name: str, number: int) -> None:
         return original(*args, **kwargs)
 
     monkeypatch.setattr(owner, name, stopping)
+
+
+def plan_metric(result: DataFrame, node_name: str, metric: str) -> int:
+    """Run ``result``, and add up a metric over the nodes of its physical plan whose names start with ``node_name``."""
+
+    def total(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):
+            return total(node.executedPlan() if kind == "AdaptiveSparkPlanExec" else node.plan())
+        own = node.metrics().apply(metric).value() if node.nodeName().startswith(node_name) else 0
+        return own + sum(total(node.children().apply(index)) for index in range(node.children().size()))
+
+    result.collect()
+    return total(result._jdf.queryExecution().executedPlan())

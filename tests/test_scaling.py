@@ -50,6 +50,13 @@ def test_lookup_broadcasts_only_a_small_table(spark):
     assert "Broadcast" not in executed_plan(lookup(rows, spark.range(10**9).toDF("key"), "key", "left"))
 
 
+def test_a_table_that_is_small_only_on_storage_is_not_broadcast(spark):
+    table = materialize(spark.range(120_000).select(F.concat(F.lit("x" * 1200), "id").alias("key")))
+    assert sum(Path(urlparse(file).path).stat().st_size for file in table.inputFiles()) < 10 << 20
+    assert "Broadcast" not in executed_plan(lookup(table, table, "key", "left_semi"))
+    assert "BroadcastHashJoin" in executed_plan(lookup(table, table.where("key LIKE '%00'"), "key", "left_semi"))
+
+
 def test_only_frequent_keys_are_hot(spark):
     rows = skewed(spark, 300_000)
     assert_rows(rows.where(hot_key_test(rows, ["key"])).distinct(), [(0,)])

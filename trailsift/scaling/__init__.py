@@ -4,7 +4,7 @@ from trailsift.scaling.batches import rebatch
 from trailsift.scaling.concurrency import run_together
 from trailsift.scaling.lineage import materialize, materialize_alone, release, scratch_path, scratch_scope
 from trailsift.scaling.ordering import first_per_group, number_rows, rank_within, top_rows
-from trailsift.scaling.skew import fits_broadcast, hot_key_test, lookup, shuffle_width, spread, tiled_join
+from trailsift.scaling.skew import fits_broadcast, hot_key_test, lookup, part_counts, shuffle_width, spread, tiled_join
 
 __all__ = [
     "first_per_group",
@@ -14,6 +14,7 @@ __all__ = [
     "materialize",
     "materialize_alone",
     "number_rows",
+    "part_counts",
     "rank_within",
     "rebatch",
     "release",

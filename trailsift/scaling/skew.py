@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from trailsift.scaling.lineage import materialize
 
@@ -26,8 +27,14 @@ MIN_TASK_BYTES = 256 << 10
 # Where a key has many rows on both sides of a join, they meet in tiles of about this many by this many.
 TILE_ROWS = 256
 
+# In memory, a broadcast table may take this many times the limit on its files. Only one that would stay within that
+# even at the second ratio, three times the most that Snappy can compress, goes unmeasured.
+ALLOWED_INFLATION = 6
+UNMEASURED_INFLATION = 64
+
 _SALT = "_salt"
 
+_known_plain_bytes: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 _known_hot_keys: WeakKeyDictionary[DataFrame, dict[tuple, dict[int, float]]] = WeakKeyDictionary()
 
 
@@ -40,10 +47,31 @@ def _estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def _broadcast_limit(table: DataFrame) -> int:
+    return table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _plain_bytes(table: DataFrame) -> int:
+    """About what ``table`` takes in memory: a word per value, and the bytes of those whose length varies."""
+    sizes, columns = [F.lit(8 * len(table.columns))], table.toDF(*(f"c{n}" for n in range(len(table.columns))))
+    for field in columns.schema:
+        if isinstance(field.dataType, (StringType, BinaryType, ArrayType, MapType, StructType)):
+            sizes.append(F.coalesce(F.octet_length(F.col(field.name).cast("string")).cast("bigint"), F.lit(0)))
+    return columns.agg(F.sum(sum(sizes))).first()[0] or 0
+
+
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether ``table``, going by the files it reads, is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _estimated_bytes(table) <= limit
+    """Whether ``table`` is small enough to broadcast.
+
+    The files that it reads have to be within ``spark.sql.autoBroadcastJoinThreshold``. Unless they are far below that,
+    it is also measured, since text with long common parts can take many times its stored size in memory.
+    """
+    stored, limit = _estimated_bytes(table), _broadcast_limit(table)
+    if stored > limit or stored * UNMEASURED_INFLATION <= limit * ALLOWED_INFLATION:
+        return stored <= limit
+    if table not in _known_plain_bytes:
+        _known_plain_bytes[table] = _plain_bytes(table)
+    return _known_plain_bytes[table] <= limit * ALLOWED_INFLATION
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -89,6 +117,12 @@ def _salt_count(keys: Sequence[str], hot: dict[int, float], partitions: int) ->
     return F.when(key_hash.isin(list(hot)), F.expr(f"map({entries})")[key_hash]).otherwise(1)
 
 
+def part_counts(rows: DataFrame, key: str, weight: str | None = None) -> Callable[[str], Column]:
+    """For a column that holds values of ``key``: into how many parts to cut each, by its share of ``rows``."""
+    hot, partitions = _hot_keys(rows, [key], weight), shuffle_width(rows.sparkSession)
+    return lambda column: _salt_count([column], hot, partitions) if hot else F.lit(1)
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -113,17 +147,21 @@ def lookup(
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
 
+    def shuffled(side: DataFrame) -> DataFrame:
+        # Left to itself, Spark would go by the stored size and broadcast the table after all.
+        return side.hint("merge") if _estimated_bytes(table) <= _broadcast_limit(table) else side
+
     sampled = rows if like is None else like
     hot = {} if sampled.isStreaming else _hot_keys(sampled, keys, weight)
     if not hot:
-        return rows.join(table, keys, how)
+        return rows.join(shuffled(table), keys, how)
 
     # The input partition as salt also spreads identical rows, and is the same when a lost task runs again.
     n_salts = _salt_count(keys, hot, shuffle_width(rows.sparkSession))
     salted = rows.withColumn(_SALT, F.spark_partition_id() % n_salts)
     hashed_alike = table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
     copied = hashed_alike.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return salted.join(copied, [*keys, _SALT], how).drop(_SALT)
+    return salted.join(shuffled(copied), [*keys, _SALT], how).drop(_SALT)
 
 
 def tiled_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:

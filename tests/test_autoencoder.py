@@ -11,6 +11,7 @@ from trailsift.jobs import pages
 from trailsift.jobs import training as jobs
 from trailsift.operators import reconstruction, sessions, shards, training, vectorize
 from trailsift.operators.network import Network, count_parameters
+from trailsift.operators.shards import Sharding
 from trailsift.operators.training import Settings
 from trailsift.sources.sinks import ChangedInputError
 from trailsift.sources.tables import SESSION_VECTORS, SchemaError, table_path
@@ -33,8 +34,8 @@ def tiny_network() -> Network:
     return Network.random(WIDTH, hidden=(3, 2), seed=5)
 
 
-def fit(vectors, settings, n_shards=shards.SHARDS, **shape) -> training.TrainingState:
-    with shards.sharded(vectors, WIDTH, n_shards=n_shards) as dealt:
+def fit(vectors, settings, sharding=shards.DEFAULT_SHARDING, **shape) -> training.TrainingState:
+    with shards.sharded(vectors, WIDTH, settings.batch_size, sharding) as dealt:
         return training.fit_shards(dealt, settings, **shape)
 
 
@@ -84,9 +85,9 @@ def test_sparse_and_dense_vectors_score_alike(spark):
     assert_rows(reconstruction.reconstruction_error(sparse, tiny_network()), from_dense)
 
 
-def test_refinement_over_many_shards_follows_the_numeric_gradient(spark, monkeypatch):
-    monkeypatch.setattr(shards, "BLOCK_ROWS", 2)
-    inputs, network = habits(30), tiny_network()
+def test_refinement_over_many_partitions_follows_the_numeric_gradient(spark, monkeypatch):
+    monkeypatch.setattr(training, "CHUNK_ROWS", 2)
+    inputs, network = habits(50), tiny_network()
     parameters, mean_square, losses = network.parameters, 0, []
     for _ in range(4):
         losses.append(plain_loss(network.widths, parameters, inputs))
@@ -94,8 +95,8 @@ def test_refinement_over_many_shards_follows_the_numeric_gradient(spark, monkeyp
         mean_square = 0.9 * mean_square + 0.1 * gradient**2
         final, parameters = parameters, parameters - 0.01 * gradient / np.sqrt(mean_square + 1e-10)
 
-    with shards.sharded(frame(spark, VECTORS, *enumerate(inputs)), WIDTH, n_shards=20) as dealt:
-        state = training.refine(dealt, network, steps=3, rate=0.01)
+    state, n_vectors = training.refine(frame(spark, VECTORS, *enumerate(inputs)).repartition(20), network, 3, 0.01)
+    assert n_vectors == 50
     assert state.losses == pytest.approx(losses, rel=1e-12)
     assert state.network.parameters == pytest.approx(final, rel=1e-9)
 
@@ -103,7 +104,7 @@ def test_refinement_over_many_shards_follows_the_numeric_gradient(spark, monkeyp
 def test_training_is_the_same_whatever_the_row_order_and_finds_planted_anomalies(spark):
     rows, settings = list(enumerate(habits(600))), Settings(0.01, 6, 16)
     one, other = (
-        fit(vectors, settings, hidden=(16, 8), n_shards=3)
+        fit(vectors, settings, Sharding(2, 7), hidden=(16, 8))
         for vectors in (frame(spark, VECTORS, *rows), frame(spark, VECTORS, *rows[::-1]).repartition(5))
     )
     assert np.array_equal(one.network.parameters, other.network.parameters)
@@ -122,13 +123,30 @@ def test_the_largest_finite_cells_leave_the_network_finite(spark):
     assert np.isfinite(state.network.parameters).all()
 
 
-def test_losing_the_cached_shards_changes_nothing(spark):
-    start = training.TrainingState.starting_from(Network.random(WIDTH, hidden=(4, 2)))
-    with shards.sharded(frame(spark, VECTORS, *enumerate(habits(200))), WIDTH, n_shards=3) as dealt:
-        cached = training.train_epoch(dealt, start, QUICK)
-        spark.catalog.clearCache()
-        recomputed = training.train_epoch(dealt, start, QUICK)
-    assert np.array_equal(cached.network.parameters, recomputed.network.parameters)
+def test_every_vector_is_used_once_an_epoch_in_batches_of_the_stated_size(spark, monkeypatch):
+    batches, learn = [], Network.loss_and_gradient
+
+    def in_this_process(stints, _n_parts, work, shared):
+        _, weights, totals = zip(*work(stints.toArrow().to_batches(), shared))
+        return sum(weights), sum(totals) / sum(weights)
+
+    start, inputs = training.TrainingState.starting_from(tiny_network()), habits(1000)
+    with shards.sharded(frame(spark, VECTORS, *enumerate(inputs)), WIDTH, 16, Sharding(10, 3)) as dealt:
+        distributed = training.train_epoch(dealt, start, QUICK)
+        monkeypatch.setattr(shards, "tree_mean", in_this_process)
+        monkeypatch.setattr(Network, "loss_and_gradient", lambda *given: batches.append(given[1]) or learn(*given))
+        local = training.train_epoch(dealt, start, QUICK)
+    assert (len(dealt.rounds), dealt.n_busy) == (3, 7)
+    assert local.network.parameters == pytest.approx(distributed.network.parameters)
+    assert sorted(np.concatenate(batches).tolist()) == sorted(inputs.tolist())
+    assert max(map(len, batches)) == 16 and sum(len(batch) < 16 for batch in batches) <= 21
+
+
+def test_momentum_between_rounds_lowers_the_loss(spark, monkeypatch):
+    vectors, settings = frame(spark, VECTORS, *enumerate(habits(2000))), Settings(0.001, 5, 16)
+    with_momentum = fit(vectors, settings, Sharding(4, 16), hidden=(16, 8))
+    monkeypatch.setattr(training, "MOMENTUM", 0)
+    assert with_momentum.losses[-1] < 0.95 * fit(vectors, settings, Sharding(4, 16), hidden=(16, 8)).losses[-1]
 
 
 def test_a_draw_is_exact_repeatable_and_bounded_by_the_vectors(spark):
@@ -172,21 +190,25 @@ def test_a_run_stores_its_losses_errors_and_summary_under_its_tag(spark, vector_
     quarantine = spark.read.parquet(f"{output}/quarantine")
     assert_rows(quarantine.select("vector_id", "status"), [(-1, "missing"), (-2, "bad_cell")])
     summary = spark.read.parquet(f"{output}/runs").select("width", "n_shards", "n_train", "n_test", "test_rmse")
-    assert_rows(summary, [(WIDTH, shards.SHARDS, 80, 20, errors.agg(F.avg("rmse")).first()[0])])
+    assert_rows(summary, [(WIDTH, shards.DEFAULT_SHARDING.n_shards, 80, 20, errors.agg(F.avg("rmse")).first()[0])])
     with pytest.raises(ValueError, match="no usable training vector"):
         jobs.train_and_evaluate(spark, vector_files, vector_files, f"{tmp_path}/other", QUICK, WIDTH + 1)
 
 
 def test_a_stopped_training_goes_on_from_its_last_epoch_to_the_same_result(spark, vector_files, tmp_path, monkeypatch):
-    unbroken = jobs.train_resumably(spark, vector_files, f"{tmp_path}/unbroken", QUICK, WIDTH).collect()
-    stop_at_call(monkeypatch, training, "train_epoch", 3)
+    def train(folder, sharding=Sharding(2, 2)):
+        return jobs.train_resumably(spark, vector_files, f"{tmp_path}/{folder}", QUICK, WIDTH, sharding=sharding)
+
+    monkeypatch.setattr(training, "WARM_UP_STEPS", 4)
+    unbroken = train("unbroken").collect()
+    stop_at_call(monkeypatch, training, "train_round", 6)
     with pytest.raises(Stopped):
-        jobs.train_resumably(spark, vector_files, f"{tmp_path}/stopped", QUICK, WIDTH)
+        train("stopped")
     stop_at_call(monkeypatch, training, "train_epoch", 2)
-    assert jobs.train_resumably(spark, vector_files, f"{tmp_path}/stopped", QUICK, WIDTH).collect() == unbroken
+    assert train("stopped").collect() == unbroken
     assert load_network(spark, f"{tmp_path}/stopped/networks/run_tag={QUICK.tag}", WIDTH).widths[1:4] == (256, 128, 256)
-    with pytest.raises(ChangedInputError, match="n_shards was 8 and is 2"):
-        jobs.train_resumably(spark, vector_files, f"{tmp_path}/stopped", QUICK, WIDTH, n_shards=2)
+    with pytest.raises(ChangedInputError, match="n_shards was 2 and is 3"):
+        train("stopped", Sharding.parse("3,2"))
 
 
 def test_a_sweep_skips_finished_runs_and_repeats_only_those_asked_for(spark, vector_files, tmp_path):

@@ -3,7 +3,10 @@ from statistics import fmean, stdev
 import pytest
 
 from tests.support import assert_matches_sql, assert_near_position, assert_rows, query_name, run_sql
+from trailsift.jobs.training import train_and_evaluate
+from trailsift.operators.shards import Sharding
 from trailsift.plans import vectors, vectors_sql
+from trailsift.sources.tables import table_path
 
 EXACT = [
     (vectors.validate_session_vectors, vectors_sql.VECTOR_STATUSES),
@@ -47,6 +50,17 @@ def test_trained_autoencoder_beats_the_mean_vector_on_held_out_vectors(spark, sa
     assert fmean(row.rmse for row in rows) < 0.9 * fmean(row.plain_rmse for row in rows)
 
 
+def test_sixty_four_shards_still_beat_the_mean_vector(spark, samples, tmp_path):
+    path, output = table_path(str(samples / "sf0.1"), "session_vectors"), f"{tmp_path}/out"
+    # Twice the vectors under new ids, so that over sixty shards get a stint of three batches.
+    rows = spark.read.parquet(path)
+    rows.union(rows.withColumn("vector_id", -1 - rows.vector_id)).write.parquet(f"{tmp_path}/train")
+    errors = train_and_evaluate(spark, f"{tmp_path}/train", path, output, sharding=Sharding(64, 3)).collect()
+    (run,) = spark.read.parquet(f"{output}/runs").collect()
+    assert run.n_rounds == 1 and run.n_train > 61 * 3 * 256
+    assert fmean(row.rmse for row in errors) < 0.9 * fmean(row.plain_rmse for row in errors)
+
+
 def test_loss_history_falls_and_uses_every_vector(spark, data_dir):
     n_train = len(run_sql(data_dir, vectors_sql.TRAINING_ERRORS))
     rows = sorted(vectors.autoencoder_loss_history(spark, data_dir).collect())

@@ -14,6 +14,13 @@ from pyspark.sql import functions as F
 UNUSABLE_STATUSES = ("missing", "wrong_width", "bad_cell")
 
 
+def hashed_cell(first: str, second: str, width: int) -> Column:
+    """The cell of a transition among ``width``: the CRC-32 of its two texts, joined by a space, modulo that."""
+    if width < 1:
+        raise ValueError(f"a vector needs at least one cell, not {width}")
+    return F.crc32(F.concat(first, F.lit(" "), second).cast("binary")) % width
+
+
 def sparse_vector(width: int, cells: Column) -> Column:
     """A sparse vector of ``width`` cells from an array of ``(cell, cell_value)`` in any order."""
     ordered = F.sort_array(cells)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from dataclasses import asdict
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from trailsift import storage
 from trailsift.functions.vectors import dense_vector
 from trailsift.jobs.training import is_finished, run_and_evaluate
 from trailsift.operators import sessions, vectorize
-from trailsift.operators.shards import SHARDS
+from trailsift.operators.shards import DEFAULT_SHARDING, Sharding
 from trailsift.operators.training import DEFAULT_SETTINGS, Settings
 from trailsift.scaling import materialize, run_together
 from trailsift.sources.sinks import claim_folder, require_absent, stored_once, write_once, write_table
@@ -36,13 +38,22 @@ def _store_transitions(spark: SparkSession, events: Paths, output: str) -> DataF
 
 
 def store_vectors(
-    transitions: DataFrame, test_start: date, output: str, measure: str = "mean_lapse", dense: bool = False
+    transitions: DataFrame,
+    test_start: date,
+    output: str,
+    measure: str = "mean_lapse",
+    dense: bool = False,
+    folded_width: int = 0,
 ) -> DataFrame:
     """Write the ``vocabulary``, then from that the ``vectors`` laid out by ``split``. Returns their cells."""
     spark = transitions.sparkSession
     profiles = materialize(sessions.transition_profiles(transitions, test_start))
-    vocabulary = stored_once(spark, f"{output}/vocabulary", lambda: vectorize.fit_vocabulary(profiles, measure))
-    cells = vectorize.scale_cells(profiles, vocabulary, measure)
+    fit, scale = vectorize.fit_vocabulary, vectorize.scale_cells
+    if folded_width:
+        fit = partial(vectorize.fit_folded_vocabulary, width=folded_width)
+        scale = partial(vectorize.scale_folded_cells, width=folded_width)
+    vocabulary = stored_once(spark, f"{output}/vocabulary", lambda: fit(profiles, measure))
+    cells = scale(profiles, vocabulary, measure)
     vectors = vectorize.assemble_vectors(cells, vocabulary.count())
     if dense:
         vectors = vectors.withColumn("features", dense_vector(F.col("features")))
@@ -74,14 +85,17 @@ def build_vectors(
     output: str,
     measure: str = "mean_lapse",
     dense: bool = False,
+    folded_width: int = 0,
 ) -> DataFrame:
     """Turn stored transitions into a ``vocabulary``, and into train and test ``vectors`` of equal width.
 
     Sessions that start before ``test_start`` train. A cell measures ``mean_lapse`` or ``n_transitions``. Vectors
-    list their non-zero cells, or with ``dense`` all of them.
+    list their non-zero cells, or with ``dense`` all of them. Each training transition has a cell of its own, unless
+    all transitions are to be hashed into ``folded_width`` cells; the vocabulary then says how many share each.
     """
     require_absent(spark, output)
-    return store_vectors(read_checked(spark, transitions, PAGE_TRANSITIONS), test_start, output, measure, dense)
+    stored = read_checked(spark, transitions, PAGE_TRANSITIONS)
+    return store_vectors(stored, test_start, output, measure, dense, folded_width)
 
 
 def detect_odd_sessions(
@@ -90,21 +104,24 @@ def detect_odd_sessions(
     test_start: date,
     output: str,
     settings: Settings = DEFAULT_SETTINGS,
-    n_shards: int = SHARDS,
+    sharding: Sharding = DEFAULT_SHARDING,
+    folded_width: int = 0,
 ) -> DataFrame:
     """From page views, train an autoencoder on the sessions before ``test_start`` and score the later ones.
 
     Transitions, vectors and the run are stored in turn; after a stop, the job goes on from the last finished stage.
-    A folder that was begun with other events, another ``test_start`` or another number of shards is refused.
+    A site with too many transitions for a cell each needs a ``folded_width``, as in ``build_vectors``. Only
+    ``settings`` may differ from what the folder was begun with.
     """
-    claim_folder(spark, output, {"events": events}, test_start=test_start, n_shards=n_shards)
+    parameters = {"test_start": test_start, "folded_width": folded_width, **asdict(sharding)}
+    claim_folder(spark, output, {"events": events}, **parameters)
     if not is_finished(spark, output, settings):
         if not storage.exists(spark, f"{output}/vectors"):
-            store_vectors(_store_transitions(spark, events, output), test_start, output)
+            store_vectors(_store_transitions(spark, events, output), test_start, output, folded_width=folded_width)
         width = spark.read.parquet(f"{output}/vocabulary").count()
         if width == 0:
             raise ValueError(f"the vocabulary is empty: no session with a transition starts before {test_start}")
         vectors = spark.read.parquet(f"{output}/vectors")
         train, test = (vectors.where(F.col("split") == split).drop("split") for split in ("train", "test"))
-        run_and_evaluate(train, test, width, output, [settings], "session_key", n_shards)
+        run_and_evaluate(train, test, width, output, [settings], "session_key", sharding)
     return spark.read.schema(SESSION_ERRORS).parquet(f"{output}/test_errors/run_tag={settings.tag}")

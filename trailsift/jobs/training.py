@@ -2,13 +2,14 @@
 
 The tables ``losses``, ``networks``, ``test_errors``, ``in_bag_errors`` and ``runs`` of an output folder are laid
 out by ``run_tag``, so many runs can share it and repeating one replaces only its own rows. The runs of a folder
-have the same vectors and the same ``n_shards``, the number of tasks that train side by side; others are refused.
+have the same vectors and the same ``sharding``; others are refused.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from dataclasses import asdict, astuple
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,10 +18,11 @@ from pyspark.sql import functions as F
 from trailsift import storage
 from trailsift.frames import local_table
 from trailsift.operators import reconstruction, training
+from trailsift.operators.network import count_parameters, mirrored_widths
 from trailsift.operators.reconstruction import unusable_vectors, usable_vectors
-from trailsift.operators.shards import SHARDS, Shards, sharded
+from trailsift.operators.shards import DEFAULT_SHARDING, Sharding, Shards, sharded
 from trailsift.operators.training import DEFAULT_SETTINGS, Settings, TrainingState
-from trailsift.scaling import run_together
+from trailsift.scaling import run_together, spread
 from trailsift.sources.sinks import claim_folder, replace_partitions, require_absent, write_once
 from trailsift.sources.vectors import (
     VECTOR_WIDTH,
@@ -37,8 +39,8 @@ log = logging.getLogger(__name__)
 SWEEP = (Settings(0.01, 20, 256), Settings(0.001, 20, 256), Settings(0.01, 10, 128))
 
 RUNS = (
-    "width int, n_shards int, n_train bigint, n_test bigint, first_loss double, last_loss double, "
-    "test_rmse double, in_bag_rmse double, run_tag string"
+    "width int, n_shards int, local_steps int, n_rounds int, n_train bigint, n_test bigint, "
+    "first_loss double, last_loss double, test_rmse double, in_bag_rmse double, run_tag string"
 )
 
 
@@ -56,37 +58,39 @@ def is_finished(spark: SparkSession, output: str, settings: Settings) -> bool:
 
 
 def run_and_evaluate(
-    train: DataFrame, test: DataFrame, width: int, output: str, runs: Sequence[Settings], key: str, n_shards: int
+    train: DataFrame, test: DataFrame, width: int, output: str, runs: Sequence[Settings], key: str, sharding: Sharding
 ) -> list[DataFrame]:
     """Train a fresh network under each of ``runs`` on usable vectors, and return each one's test errors.
 
-    The runs share the cached training shards and the drawn in-bag vectors, and go side by side.
+    The runs go side by side, and share the mean vector and the drawn in-bag vectors.
     """
     spark = train.sparkSession
-    with sharded(train, width, key, n_shards=n_shards) as shards:
-        mean, (n_test, in_bag) = run_together(
-            spark, lambda: training.mean_vector(shards), lambda: _count_and_draw(test, train, key)
-        )
-        log.info("%d training and %d test vectors of %d cells", shards.n_vectors, n_test, width)
-
-        def run(settings: Settings) -> DataFrame:
+    log.info("the network has %d parameters", count_parameters(mirrored_widths(width)))
+    mean, (n_test, in_bag) = run_together(
+        spark, lambda: training.mean_vector(train, width), lambda: _count_and_draw(test, train, key)
+    )
+
+    def run(settings: Settings) -> DataFrame:
+        with sharded(train, width, settings.batch_size, sharding, key) as shards:
+            log.info("%d training and %d test vectors of %d cells", shards.n_vectors, n_test, width)
+            log.info("an epoch of %s takes %d rounds on %d shards", settings.tag, len(shards.rounds), shards.n_busy)
             state = training.fit_shards(shards, settings)
-            results = {
-                "test_errors": reconstruction.reconstruction_error(test, state.network, mean),
-                "in_bag_errors": reconstruction.reconstruction_error(in_bag, state.network),
-                "losses": _losses(spark, state, shards),
-                "networks": network_table(spark, state.network),
-            }
-            writes = [partial(write_run_metrics, rows, output, table, settings) for table, rows in results.items()]
-            test_errors, in_bag_errors, *_ = run_together(spark, *writes)
-            means = [errors.agg(F.avg("rmse")).first()[0] for errors in (test_errors, in_bag_errors)]
-            log.info("run %s has a mean test error of %s and a mean in-bag error of %s", settings.tag, *means)
-            sizes = width, n_shards, shards.n_vectors, n_test
-            figures = (*sizes, state.losses[0], state.losses[-1], *means, settings.tag)
-            write_run_metrics(local_table(spark, [figures], RUNS), output, "runs", settings)
-            return test_errors
-
-        return run_together(spark, *(partial(run, settings) for settings in runs))
+        results = {
+            "test_errors": reconstruction.reconstruction_error(test, state.network, mean),
+            "in_bag_errors": reconstruction.reconstruction_error(in_bag, state.network),
+            "losses": _losses(spark, state, shards),
+            "networks": network_table(spark, state.network),
+        }
+        writes = [partial(write_run_metrics, rows, output, table, settings) for table, rows in results.items()]
+        test_errors, in_bag_errors, *_ = run_together(spark, *writes)
+        means = [errors.agg(F.avg("rmse")).first()[0] for errors in (test_errors, in_bag_errors)]
+        log.info("run %s has a mean test error of %s and a mean in-bag error of %s", settings.tag, *means)
+        sizes = width, *astuple(sharding), len(shards.rounds), shards.n_vectors, n_test
+        figures = (*sizes, state.losses[0], state.losses[-1], *means, settings.tag)
+        write_run_metrics(local_table(spark, [figures], RUNS), output, "runs", settings)
+        return test_errors
+
+    return run_together(spark, *(partial(run, settings) for settings in runs))
 
 
 def _count_and_draw(test: DataFrame, train: DataFrame, key: str) -> tuple[int, DataFrame]:
@@ -114,12 +118,12 @@ def train_and_evaluate(
     settings: Settings = DEFAULT_SETTINGS,
     width: int = VECTOR_WIDTH,
     key: str = "vector_id",
-    n_shards: int = SHARDS,
+    sharding: Sharding = DEFAULT_SHARDING,
 ) -> DataFrame:
     """Train an autoencoder, give each held-out vector its error, and store the run's losses and errors."""
-    claim_folder(spark, output, {"train": train, "test": test}, width=width, key=key, n_shards=n_shards)
+    claim_folder(spark, output, {"train": train, "test": test}, width=width, key=key, **asdict(sharding))
     splits = _read_splits(spark, train, test, output, width, key)
-    return run_and_evaluate(*splits, width, output, [settings], key, n_shards)[0]
+    return run_and_evaluate(*splits, width, output, [settings], key, sharding)[0]
 
 
 def sweep_settings(
@@ -131,14 +135,14 @@ def sweep_settings(
     repeat: bool = False,
     width: int = VECTOR_WIDTH,
     key: str = "vector_id",
-    n_shards: int = SHARDS,
+    sharding: Sharding = DEFAULT_SHARDING,
 ) -> DataFrame:
     """Train under several settings and compare the runs. Finished runs are skipped, unless asked to ``repeat``."""
-    claim_folder(spark, output, {"train": train, "test": test}, width=width, key=key, n_shards=n_shards)
+    claim_folder(spark, output, {"train": train, "test": test}, width=width, key=key, **asdict(sharding))
     pending = [settings for settings in dict.fromkeys(runs) if repeat or not is_finished(spark, output, settings)]
     if pending:
-        run_and_evaluate(*_read_splits(spark, train, test, output, width, key), width, output, pending, key, n_shards)
-    summaries = spark.read.schema(RUNS).parquet(f"{output}/runs").drop("width", "n_shards")
+        run_and_evaluate(*_read_splits(spark, train, test, output, width, key), width, output, pending, key, sharding)
+    summaries = spark.read.schema(RUNS).parquet(f"{output}/runs").drop("width", "n_rounds", *asdict(sharding))
     wanted = summaries.where(F.col("run_tag").isin([settings.tag for settings in runs]))
     return wanted.select("run_tag", *summaries.columns[:-1])
 
@@ -150,13 +154,13 @@ def train_resumably(
     settings: Settings = DEFAULT_SETTINGS,
     width: int = VECTOR_WIDTH,
     key: str = "vector_id",
-    n_shards: int = SHARDS,
+    sharding: Sharding = DEFAULT_SHARDING,
 ) -> DataFrame:
     """Run a long training that saves its state after each epoch and goes on from there after a stop."""
     states = f"{output}/states/{settings.tag}"
-    claim_folder(spark, states, {"train": train}, width=width, key=key, n_shards=n_shards)
+    claim_folder(spark, states, {"train": train}, width=width, key=key, **asdict(sharding))
     vectors = usable_vectors(read_vectors(spark, train, "train", key), width)
-    with sharded(vectors, width, key, n_shards=n_shards) as shards:
+    with sharded(vectors, width, settings.batch_size, sharding, key) as shards:
         state = load_training_state(spark, states) or training.fresh_state(shards)
         while len(state.losses) < settings.epochs:
             state = training.train_epoch(shards, state, settings)
@@ -176,18 +180,14 @@ def refine_network(
     rate: float = 0.01,
     width: int = VECTOR_WIDTH,
     key: str = "vector_id",
-    n_shards: int = SHARDS,
 ) -> DataFrame:
     """Adapt a stored network to the training vectors with a few exact updates, and store it as a new one.
 
     Returns the loss after each number of updates. Without usable vectors the network is stored as it was.
     """
     require_absent(spark, output)
-    state, n_vectors = TrainingState.starting_from(load_network(spark, network, width)), 0
-    vectors = usable_vectors(read_vectors(spark, train, "train", key), width)
-    if not vectors.isEmpty():
-        with sharded(vectors, width, key, n_shards=n_shards) as shards:
-            state, n_vectors = training.refine(shards, state.network, steps, rate), shards.n_vectors
+    vectors = spread(usable_vectors(read_vectors(spark, train, "train", key), width))
+    state, n_vectors = training.refine(vectors, load_network(spark, network, width), steps, rate)
     network_table(spark, state.network).write.parquet(output)
     rows = [(step, n_vectors, loss) for step, loss in enumerate(state.losses)]
     return local_table(spark, rows, "step_no int, n_vectors bigint, loss double")

@@ -20,11 +20,17 @@ START_GAIN = 3.0
 MAX_PARAMETERS = 32_000_000
 
 
+def mirrored_widths(width: int, hidden: Sequence[int] = HIDDEN_WIDTHS) -> tuple[int, ...]:
+    """The layer widths of an autoencoder for vectors of ``width`` cells, input first."""
+    return width, *hidden, *hidden[-2::-1], width
+
+
 def count_parameters(widths: Sequence[int]) -> int:
     """The weights and biases of a network with these layer widths, which must be few enough to broadcast."""
     count = sum((n_in + 1) * n_out for n_in, n_out in pairwise(widths))
     if count > MAX_PARAMETERS:
-        raise ValueError(f"layers of {list(widths)} cells take {count} parameters, over the {MAX_PARAMETERS} allowed")
+        excess = f"layers of {list(widths)} cells take {count} parameters, over the {MAX_PARAMETERS} allowed"
+        raise ValueError(f"{excess}; fold the vectors into fewer cells")
     return count
 
 
@@ -55,7 +61,7 @@ class Network:
         cls, width: int, hidden: Sequence[int] = HIDDEN_WIDTHS, seed: int = 0, gain: float = START_GAIN
     ) -> Network:
         """A fresh autoencoder for vectors of ``width`` cells, with normal start values."""
-        widths = (width, *hidden, *hidden[-2::-1], width)
+        widths = mirrored_widths(width, hidden)
         network = cls(widths, np.random.default_rng(seed).standard_normal(count_parameters(widths)))
         for weights, biases in network.layers():
             deviation = min(1.0, gain / len(weights) ** 0.5)

@@ -1,132 +1,112 @@
-"""Training vectors dealt into shards, over which a computation is run many times and averaged.
+"""Training vectors dealt into stints: what one shard learns from between two averagings.
 
-Which shard a vector goes to, its place there and the order in which shards are summed follow from the data and a
-seed alone. So results are the same whatever the size of the cluster, and when a lost task is run again.
+An epoch goes through the stints in rounds, with one stint to a shard. More vectors make more rounds, and too few to
+fill a round leave some shards idle, so a stint is about as long at every size. Which stint a vector goes to and its
+place there follow from its key and a seed alone, never from the cluster. Each stint is a file on shared storage: a
+round reads only its own, and a lost executor takes nothing with it.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel, TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailsift.scaling import rebatch
+from trailsift import storage
+from trailsift.operators.averaging import tree_mean
+from trailsift.scaling.lineage import shared_folder
 
-# A shard is cached, and streamed through its task, in blocks of this many vectors.
-BLOCK_ROWS = 8192
+# A task holds one stint at a time.
+MAX_STINT_ROWS = 1 << 18
 
-# Each shard is one task. More of them use more of a cluster but make fewer updates per epoch, so the number is a
-# setting of the run and never follows from the data or the cluster. A shard should get several batches.
-SHARDS = 8
+_STINTS = "shard int, vectors binary"
 
-# Results are summed in a tree, this many at a time.
-FAN_IN = 8
 
-_RESULTS = "part int, n_vectors bigint, total binary"
+@dataclass(frozen=True)
+class Sharding:
+    """How many shards train side by side, and about how many mini-batches each runs before they are averaged.
+
+    Both shape the network. An epoch takes a Spark job per ``n_shards * local_steps`` batches, so raise them for large
+    inputs: ``n_shards`` to the cores at hand, and ``local_steps`` until an epoch has a few dozen rounds.
+    """
+
+    n_shards: int = 64
+    local_steps: int = 12
+
+    def __post_init__(self) -> None:
+        if min(self.n_shards, self.local_steps) < 1:
+            raise ValueError(f"{self} needs at least one shard and one step")
+
+    @classmethod
+    def parse(cls, text: str) -> Sharding:
+        """From ``shards`` or ``shards,steps``, such as ``2000,256``."""
+        return cls(*map(int, text.split(",")))
 
-Blocks = Iterator[pa.Array]
-ShardWork = Callable[[int, Blocks, np.ndarray], np.ndarray]
+
+DEFAULT_SHARDING = Sharding()
 
 
 @dataclass(frozen=True)
 class Shards:
-    """Cached ``blocks`` of vectors of ``width`` cells, one shard to a partition."""
+    """Stored stints of ``n_vectors`` vectors of ``width`` cells, in a folder for each of an epoch's ``rounds``."""
 
-    blocks: DataFrame
+    spark: SparkSession
+    rounds: tuple[str, ...]
     width: int
     n_vectors: int
-    n_shards: int
-
-    def average(self, work: ShardWork, shared: np.ndarray) -> np.ndarray:
-        """The mean of ``work(shard number, its blocks of features, shared)``, weighted by the shards' vectors."""
-        broadcast = self.blocks.sparkSession.sparkContext.broadcast(shared)
-
-        def work_on_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            shard, sizes = TaskContext.get().partitionId(), []
-            blocks = _unpack(batches, sizes)
-            if (first := next(blocks, None)) is not None:
-                result = work(shard, chain([first], blocks), broadcast.value)
-                yield _result(shard, sum(sizes), result * sum(sizes))
-
-        dtype = shared.dtype
-        results, n_parts = self.blocks.mapInArrow(work_on_shard, _RESULTS), self.n_shards
-        while n_parts > FAN_IN:
-            groups = results.groupBy(F.floor(F.col("part") / FAN_IN))
-            results = groups.applyInArrow(lambda parts: pa.table(_add(parts, dtype)), _RESULTS)
-            n_parts = math.ceil(n_parts / FAN_IN)
-        try:
-            summed = _add(results.toArrow(), dtype)
-        finally:
-            broadcast.destroy()
-        if summed["n_vectors"][0].as_py() != self.n_vectors:
-            raise RuntimeError("the training vectors changed during the run")
-        return np.frombuffer(summed["total"][0].as_buffer(), dtype) / self.n_vectors
-
-
-def weighted_mean(terms: Iterable[tuple[int, np.ndarray]]) -> np.ndarray:
-    """The mean of ``(weight, value)`` terms, taken one at a time."""
-    total, count = 0, 0
-    for weight, value in terms:
-        total, count = total + weight * value, count + weight
-    return total / count
+    n_busy: int
+
+    def average(
+        self, round_no: int, work: Callable[[int, pa.Array, np.ndarray], np.ndarray], shared: np.ndarray
+    ) -> tuple[int, np.ndarray]:
+        """A round's vectors, and the mean of ``work(shard number, its features, shared)`` weighted by them."""
+
+        def work_on_stints(batches: Iterator[pa.RecordBatch], shared: np.ndarray) -> Iterator[tuple]:
+            for batch in batches:
+                for shard, stint in zip(batch["shard"].to_pylist(), batch["vectors"], strict=True):
+                    features = pa.ipc.open_stream(stint.as_buffer()).read_next_batch()["features"]
+                    yield shard, len(features), len(features) * work(shard, features, shared)
+
+        stints = self.spark.read.schema(_STINTS).parquet(self.rounds[round_no])
+        return tree_mean(stints, self.n_busy, work_on_stints, shared)
 
 
 @contextmanager
 def sharded(
-    vectors: DataFrame, width: int, key: str = "vector_id", seed: int = 0, n_shards: int = SHARDS
+    vectors: DataFrame,
+    width: int,
+    batch_size: int,
+    sharding: Sharding = DEFAULT_SHARDING,
+    key: str = "vector_id",
+    seed: int = 0,
 ) -> Iterator[Shards]:
-    """Deal usable vectors with a unique ``key`` at random into shards, which stay cached inside the block."""
-    if n_shards < 1:
-        raise ValueError(f"training needs at least one shard, not {n_shards}")
-    n_vectors = vectors.count()
-    if n_vectors == 0:
+    """Deal usable vectors with a unique ``key`` at random into stints, which stay stored inside the block."""
+    spark, stint_rows = vectors.sparkSession, batch_size * sharding.local_steps
+    if stint_rows > MAX_STINT_ROWS:
+        raise ValueError(f"{sharding.local_steps} batches of {batch_size} are over {MAX_STINT_ROWS} vectors to a stint")
+    if (n_vectors := vectors.count()) == 0:
         raise ValueError("there is no usable training vector")
-    lot = F.xxhash64(F.lit(seed), key)
-    blocks = (
-        vectors.select(key, "features")
-        .repartitionById(n_shards, F.pmod(lot, F.lit(n_shards)).cast("int"))
-        .sortWithinPartitions(lot, key)
-        .select("features")
-        .mapInArrow(_pack, "block binary")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    try:
-        yield Shards(blocks, width, n_vectors, n_shards)
-    finally:
-        blocks.unpersist()
-
-
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Blocks of ``BLOCK_ROWS`` vectors as single values, which later passes get without converting each cell."""
-    for rows in rebatch(batches, BLOCK_ROWS):
-        sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, rows.schema) as stream:
-            stream.write_batch(rows)
-        yield pa.record_batch({"block": [sink.getvalue().to_pybytes()]})
-
-
-def _unpack(batches: Iterator[pa.RecordBatch], sizes: list[int]) -> Blocks:
-    for batch in batches:
-        for block in batch["block"]:
-            features = pa.ipc.open_stream(block.as_buffer()).read_next_batch()["features"]
-            sizes.append(len(features))
-            yield features
-
-
-def _result(part: int, n_vectors: int, total: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"part": pa.array([part], pa.int32()), "n_vectors": [n_vectors], "total": [total.tobytes()]})
-
-
-def _add(parts: pa.Table, dtype: np.dtype) -> pa.RecordBatch:
-    """The sum of up to ``FAN_IN`` results, taken in the order of their numbers."""
-    numbers = parts["part"].to_numpy()
-    total = sum(np.frombuffer(parts["total"][row].as_buffer(), dtype) for row in np.argsort(numbers))
-    return _result(numbers[0] // FAN_IN, sum(parts["n_vectors"].to_pylist()), total)
+    n_stints = math.ceil(n_vectors / stint_rows)
+    n_rounds = math.ceil(n_stints / sharding.n_shards)
+
+    def pack(stint: pa.Table) -> pa.Table:
+        features, sink = stint.sort_by("key").select(["features"]).combine_chunks(), pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, features.schema) as stream:
+            stream.write_table(features)
+        shard, round_no = (np.int32([number]) for number in divmod(stint["stint"][0].as_py(), n_rounds))
+        return pa.table({"shard": shard, "vectors": [sink.getvalue().to_pybytes()], "round": round_no})
+
+    lot = F.pmod(F.xxhash64(F.lit(seed), key), F.lit(n_stints))
+    stints = vectors.select(lot.alias("stint"), F.col(key).alias("key"), "features").groupBy("stint")
+    with storage.TemporaryFolder(spark, shared_folder(spark)) as folder:
+        path = f"{folder.path}/stints"
+        writer = stints.applyInArrow(pack, f"{_STINTS}, round int").write.option("maxRecordsPerFile", 1)
+        writer.partitionBy("round").parquet(path)
+        rounds = tuple(f"{path}/{name}" for name in storage.list_names(spark, path))
+        yield Shards(spark, rounds, width, n_vectors, math.ceil(n_stints / n_rounds))

@@ -1,25 +1,34 @@
-"""Distributed autoencoder training with RMSProp.
+"""Distributed autoencoder training: RMSProp within shards, and averaging with momentum between them.
 
-One Spark job per mini-batch would be nearly all overhead. Instead, in each epoch every shard runs its own
-mini-batches from the shared network, and the resulting networks and optimiser states are averaged (McMahan et
-al., "Communication-efficient learning of deep networks from decentralized data", 2017). Averaging n shards cuts the
-noise of their updates by the root of n, so each makes its batches that much smaller and gets more updates per epoch.
+One Spark job per mini-batch would be nearly all overhead. Instead, in each round every shard runs a stint of
+mini-batches from the shared network, and the resulting networks and optimiser states are averaged. That cancels noise
+but moves no further than one shard did, so the next round starts ahead of the average, along the way that it came (Chen
+and Huo, "Scalable training of deep learning machines by incremental block training with intra-block parallel
+optimization and blockwise model-update filtering", 2016).
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from trailsift.frames import local_table
+from trailsift.operators.averaging import mean_over_rows
 from trailsift.operators.network import HIDDEN_WIDTHS, Network, to_matrix
 from trailsift.operators.reconstruction import CHUNK_ROWS
-from trailsift.operators.shards import BLOCK_ROWS, Blocks, Shards, weighted_mean
+from trailsift.operators.shards import Shards
+
+MAX_BATCH_SIZE = 8192
+
+# A round starts this share of the last round's movement ahead. The first updates are large and saturate the sigmoids
+# if they are carried on, so there is no momentum for ``WARM_UP_STEPS`` mini-batches, and it builds up over as many
+# more.
+MOMENTUM = 0.85
+WARM_UP_STEPS = 32
 
 # RMSProp's memory of squared gradients, and what keeps its divisor from 0.
 DECAY = 0.9
@@ -28,15 +37,15 @@ EPSILON = 1e-10
 
 @dataclass(frozen=True)
 class Settings:
-    """The learning rate, number of epochs and largest mini-batch of a training run."""
+    """The learning rate, number of epochs and mini-batch size of a training run."""
 
     rate: float = 0.01
     epochs: int = 20
     batch_size: int = 256
 
     def __post_init__(self) -> None:
-        if not (self.rate > 0 and self.epochs >= 1 and 1 <= self.batch_size <= BLOCK_ROWS):
-            raise ValueError(f"{self} needs a positive rate, an epoch, and batches of 1 to {BLOCK_ROWS} vectors")
+        if not (self.rate > 0 and self.epochs >= 1 and 1 <= self.batch_size <= MAX_BATCH_SIZE):
+            raise ValueError(f"{self} needs a positive rate, an epoch, and batches of 1 to {MAX_BATCH_SIZE} vectors")
 
     @classmethod
     def parse(cls, text: str) -> Settings:
@@ -55,16 +64,27 @@ DEFAULT_SETTINGS = Settings()
 
 @dataclass(frozen=True, eq=False)
 class TrainingState:
-    """All that training needs to go on: the network, RMSProp's mean squared gradients, and each epoch's loss."""
+    """All that training needs to go on.
+
+    Beside the network these are RMSProp's mean squared gradients, how far the last round moved the parameters, how
+    many mini-batches a shard has run on average, and each finished epoch's loss.
+    """
 
     network: Network
     mean_square: np.ndarray
+    movement: np.ndarray
+    n_steps: float = 0.0
     losses: tuple[float, ...] = ()
 
     @classmethod
     def starting_from(cls, network: Network) -> TrainingState:
         """The state before the first update."""
-        return cls(network, np.zeros_like(network.parameters))
+        return cls(network, np.zeros_like(network.parameters), np.zeros_like(network.parameters))
+
+    @property
+    def momentum(self) -> float:
+        """The share of ``movement`` by which the next round starts ahead."""
+        return MOMENTUM * min(max(self.n_steps / WARM_UP_STEPS - 1, 0), 1)
 
 
 def fresh_state(shards: Shards, hidden: Sequence[int] = HIDDEN_WIDTHS, seed: int = 0) -> TrainingState:
@@ -73,7 +93,7 @@ def fresh_state(shards: Shards, hidden: Sequence[int] = HIDDEN_WIDTHS, seed: int
 
 
 def rmsprop_update(parameters: np.ndarray, mean_square: np.ndarray, gradient: np.ndarray, rate: float) -> None:
-    """Move ``parameters`` and ``mean_square`` one step, in place. ``gradient`` is used up."""
+    """Update ``parameters`` and ``mean_square`` in place. ``gradient`` becomes the step that was subtracted."""
     buffer = np.square(gradient)
     buffer *= 1 - DECAY
     mean_square *= DECAY
@@ -83,30 +103,48 @@ def rmsprop_update(parameters: np.ndarray, mean_square: np.ndarray, gradient: np
     parameters -= gradient
 
 
-def train_epoch(shards: Shards, state: TrainingState, settings: Settings, seed: int = 0) -> TrainingState:
-    """Use every vector once. The epoch's loss measures each vector at the moment it is used."""
-    widths, epoch = state.network.widths, len(state.losses)
-    batch_size = math.ceil(settings.batch_size / math.sqrt(shards.n_shards))
+def mini_batches(n_vectors: int, batch_size: int, seed: Sequence[int]) -> list[np.ndarray]:
+    """The numbers of a stint's vectors, shuffled into batches of ``batch_size``. A remainder goes first."""
+    order = np.random.default_rng(seed).permutation(n_vectors)
+    return np.split(order, range((n_vectors - 1) % batch_size + 1, n_vectors, batch_size))
+
 
-    def train_shard(shard: int, blocks: Blocks, shared: np.ndarray) -> np.ndarray:
-        parameters, mean_square = moving = shared.copy()
-        network, shuffler = Network(widths, parameters), np.random.default_rng([seed, epoch, shard])
+def train_round(
+    shards: Shards, round_no: int, state: TrainingState, settings: Settings, seed: int = 0
+) -> tuple[TrainingState, float]:
+    """The state after one round, and the sum of its vectors' losses, each measured at the moment it is used."""
+    widths, epoch = state.network.widths, len(state.losses)
 
-        def step(features: pa.Array) -> tuple[int, float]:
-            loss, gradient = network.loss_and_gradient(network.inputs(features))
-            rmsprop_update(parameters, mean_square, gradient, settings.rate)
-            return len(features), loss
+    def train_stint(shard: int, features: pa.Array, shared: np.ndarray) -> np.ndarray:
+        result = np.append(shared, [0, 0])
+        (parameters, mean_square), totals = result[:-2].reshape(2, -1), result[-2:]
+        network = Network(widths, parameters)
+        for rows in mini_batches(len(features), settings.batch_size, [seed, epoch, round_no, shard]):
+            loss, step = network.loss_and_gradient(network.inputs(features.take(rows)))
+            if len(rows) < min(settings.batch_size, len(features)):
+                # The vectors of a remainder weigh no more than those of a full batch.
+                step *= len(rows) / settings.batch_size
+            rmsprop_update(parameters, mean_square, step, settings.rate)
+            totals += 1, loss * len(rows) / len(features)
+        # RMSProp zigzags across valleys, and all shards in time with each other. Half a step back lies near the floor.
+        parameters += step / 2
+        return result
+
+    before = state.network.parameters
+    start = np.stack([before + state.momentum * state.movement, state.mean_square])
+    n_vectors, mean = shards.average(round_no, train_stint, start)
+    (after, mean_square), (n_steps, loss) = mean[:-2].reshape(2, -1), mean[-2:].tolist()
+    moved = TrainingState(Network(widths, after), mean_square, after - before, state.n_steps + n_steps, state.losses)
+    return moved, n_vectors * loss
 
-        loss = weighted_mean(
-            step(block.take(rows))
-            for block in blocks
-            for rows in np.array_split(shuffler.permutation(len(block)), math.ceil(len(block) / batch_size))
-        )
-        return np.append(moving, shared.dtype.type(loss))
 
-    result = shards.average(train_shard, np.stack([state.network.parameters, state.mean_square]))
-    parameters, mean_square = result[:-1].reshape(2, -1)
-    return TrainingState(Network(widths, parameters), mean_square, (*state.losses, float(result[-1])))
+def train_epoch(shards: Shards, state: TrainingState, settings: Settings, seed: int = 0) -> TrainingState:
+    """Use every vector once, round by round, and add their mean loss to the state."""
+    total = 0.0
+    for round_no in range(len(shards.rounds)):
+        state, loss = train_round(shards, round_no, state, settings, seed)
+        total += loss
+    return replace(state, losses=(*state.losses, total / shards.n_vectors))
 
 
 def fit_shards(
@@ -124,39 +162,33 @@ def loss_history(spark: SparkSession, state: TrainingState) -> DataFrame:
     return local_table(spark, enumerate(state.losses, 1), "epoch int, loss double")
 
 
-def _chunks(blocks: Blocks) -> Blocks:
-    return (block.slice(start, CHUNK_ROWS) for block in blocks for start in range(0, len(block), CHUNK_ROWS))
-
-
-def mean_vector(shards: Shards) -> np.ndarray:
-    """The mean of all vectors: the best reconstruction that ignores its input."""
-    width = shards.width
+def mean_vector(vectors: DataFrame, width: int) -> np.ndarray | None:
+    """The mean of usable vectors, if there are any: the best reconstruction that ignores its input."""
 
-    def shard_mean(_shard: int, blocks: Blocks, _shared: np.ndarray) -> np.ndarray:
-        matrices = (to_matrix(chunk, width) for chunk in _chunks(blocks))
-        return weighted_mean((len(matrix), matrix.mean(axis=0)) for matrix in matrices)
+    def chunk_mean(chunk: pa.RecordBatch, _shared: np.ndarray) -> np.ndarray:
+        return to_matrix(chunk["features"], width).mean(axis=0)
 
-    return shards.average(shard_mean, np.zeros(0))
+    return mean_over_rows(vectors.select("features"), CHUNK_ROWS, chunk_mean, np.zeros(0))[1]
 
 
-def refine(shards: Shards, network: Network, steps: int, rate: float) -> TrainingState:
-    """Make ``steps`` updates, each along the exact gradient over all vectors.
+def refine(vectors: DataFrame, network: Network, steps: int, rate: float) -> tuple[TrainingState, int]:
+    """Make ``steps`` updates, each along the exact gradient over all usable ``vectors``, and count those.
 
-    The state's losses are those before the first update and after each.
+    The gradient is a plain sum, so every partition of the input works on it. The state's losses are those before the
+    first update and after each; without vectors there are none.
     """
-    widths = network.widths
+    widths, features = network.widths, vectors.select("features")
 
-    def shard_gradient(_shard: int, blocks: Blocks, shared: np.ndarray) -> np.ndarray:
+    def chunk_gradient(chunk: pa.RecordBatch, shared: np.ndarray) -> np.ndarray:
         local = Network(widths, shared)
-        return weighted_mean(
-            (len(chunk), np.hstack(local.loss_and_gradient(local.inputs(chunk)))) for chunk in _chunks(blocks)
-        )
+        return np.hstack(local.loss_and_gradient(local.inputs(chunk["features"])))
 
-    parameters = network.parameters.copy()
-    mean_square, losses = np.zeros_like(parameters), []
+    state = TrainingState.starting_from(Network(widths, network.parameters.copy()))
     for step in range(steps + 1):
-        result = shards.average(shard_gradient, parameters)
-        losses.append(float(result[0]))
+        n_vectors, mean = mean_over_rows(features, CHUNK_ROWS, chunk_gradient, state.network.parameters)
+        if not n_vectors:
+            break
+        state = replace(state, losses=(*state.losses, float(mean[0])))
         if step < steps:
-            rmsprop_update(parameters, mean_square, result[1:], rate)
-    return TrainingState(Network(widths, parameters), mean_square, tuple(losses))
+            rmsprop_update(state.network.parameters, state.mean_square, mean[1:], rate)
+    return state, n_vectors

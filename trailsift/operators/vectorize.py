@@ -2,34 +2,65 @@
 
 A cell holds a column of ``sessions.transition_profiles``, ``mean_lapse`` or ``n_transitions``, scaled to [0, 1]
 by its largest value in any training session. That is the range an autoencoder with sigmoid outputs can reach.
+
+A site of 250 pages can have more transitions than a network has room for. They can then be folded into a chosen number
+of cells instead, as in ``folding``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailsift.functions.vectors import sparse_vector
+from trailsift.functions.vectors import hashed_cell, sparse_vector
+from trailsift.operators.folding import cell_loads
 from trailsift.scaling import lookup, number_rows
 
 TRANSITION = ("from_page", "to_page")
 MEASURES = ("mean_lapse", "n_transitions")
 
 
-def fit_vocabulary(profiles: DataFrame, measure: str) -> DataFrame:
-    """Each training transition with its ``cell``, numbered from 0 in page order, and its ``train_max``."""
+def _training_maxima(profiles: DataFrame, measure: str, *by: str) -> DataFrame:
     if measure not in MEASURES:
         raise ValueError(f"a cell holds {' or '.join(MEASURES)}, not {measure}")
     train = profiles.where(F.col("split") == "train")
-    maxima = train.groupBy(*TRANSITION).agg(F.max(measure).cast("double").alias("train_max"))
-    return number_rows(maxima, TRANSITION, "cell", start=0)
+    return train.groupBy(*by).agg(F.max(measure).cast("double").alias("train_max"))
+
+
+def _scaled(measure: str) -> Column:
+    share = F.least(F.col(measure) / F.col("train_max"), F.lit(1.0))
+    return F.when(F.col("train_max") > 0, share).when(F.col("train_max") == 0, 0.0)
+
+
+def fit_vocabulary(profiles: DataFrame, measure: str) -> DataFrame:
+    """Each training transition with its ``cell``, numbered from 0 in page order, and its ``train_max``."""
+    return number_rows(_training_maxima(profiles, measure, *TRANSITION), TRANSITION, "cell", start=0)
 
 
 def scale_cells(profiles: DataFrame, vocabulary: DataFrame, measure: str) -> DataFrame:
     """Add ``cell`` and ``cell_value``. Both are null for a transition outside the vocabulary."""
-    scaled = F.least(F.col(measure) / F.col("train_max"), F.lit(1.0))
-    value = F.when(F.col("train_max") > 0, scaled).when(F.col("train_max") == 0, 0.0)
-    return lookup(profiles, vocabulary, TRANSITION, "left").select(*profiles.columns, "cell", value.alias("cell_value"))
+    placed = lookup(profiles, vocabulary, TRANSITION, "left")
+    return placed.select(*profiles.columns, "cell", _scaled(measure).alias("cell_value"))
+
+
+def fold_profiles(profiles: DataFrame, width: int) -> DataFrame:
+    """Each session's ``n_transitions`` and ``mean_lapse`` per hashed ``cell``, over all transitions that fall there."""
+    n_transitions, all_lapses = F.sum("n_transitions"), F.sum(F.col("n_transitions") * F.col("mean_lapse"))
+    by_cell = profiles.groupBy("session_key", "split", hashed_cell(*TRANSITION, width).alias("cell"))
+    return by_cell.agg(n_transitions.alias("n_transitions"), (all_lapses / n_transitions).alias("mean_lapse"))
+
+
+def fit_folded_vocabulary(profiles: DataFrame, measure: str, width: int) -> DataFrame:
+    """Every ``cell`` with the distinct training transitions that share it as ``n_pairs``, and its ``train_max``."""
+    known = profiles.where(F.col("split") == "train").select(*TRANSITION).distinct()
+    loads = cell_loads(known.withColumn("cell", hashed_cell(*TRANSITION, width)), width)
+    return loads.join(_training_maxima(fold_profiles(profiles, width), measure, "cell"), "cell", "left")
+
+
+def scale_folded_cells(profiles: DataFrame, vocabulary: DataFrame, measure: str, width: int) -> DataFrame:
+    """``fold_profiles`` with each ``cell_value``. A cell that no training session reached is 1, so nothing is lost."""
+    placed = lookup(fold_profiles(profiles, width), vocabulary.select("cell", "train_max"), "cell")
+    return placed.withColumn("cell_value", _scaled(measure).otherwise(1.0)).drop("train_max")
 
 
 def assemble_vectors(cells: DataFrame, width: int) -> DataFrame:

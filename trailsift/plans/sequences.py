@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailsift.jobs import sequences as jobs
+from trailsift.jobs.wide_site import detect_odd_sequences
 from trailsift.operators import evidence, sequences
 from trailsift.scaling import materialize, run_together, scratch_path
 from trailsift.sources.tables import load_table, table_path
@@ -114,3 +115,9 @@ def transition_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_score_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores that would flag 0.1%, 1%, 5% and half of the test sessions, to set an alert budget."""
     return evidence.score_cutoffs(session_scores(spark, data_dir))
+
+
+def wide_site_session_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each test session's error under an autoencoder over its pairs folded into 1,024 cells, and their collisions."""
+    splits = (table_path(data_dir, name) for name in ("training_seqs", "testing_seqs"))
+    return detect_odd_sequences(spark, *splits, scratch_path(spark, "detector"))

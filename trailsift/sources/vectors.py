@@ -76,18 +76,26 @@ def network_table(spark: SparkSession, network: Network) -> DataFrame:
     return local_table(spark, rows, NETWORK_LAYERS)
 
 
+def encode_training_state(state: TrainingState) -> bytes:
+    """``state`` as the content of a NumPy archive."""
+    content, others = io.BytesIO(), {name: value for name, value in vars(state).items() if name != "network"}
+    np.savez(content, **vars(state.network), **others)
+    return content.getvalue()
+
+
+def decode_training_state(content: bytes) -> TrainingState:
+    """The state that ``encode_training_state`` was given."""
+    arrays = np.load(io.BytesIO(content))
+    network, losses = Network(tuple(arrays["widths"].tolist()), arrays["parameters"]), tuple(arrays["losses"].tolist())
+    return TrainingState(network, arrays["mean_square"], arrays["movement"], float(arrays["n_steps"]), losses)
+
+
 def save_training_state(spark: SparkSession, folder: str, state: TrainingState) -> None:
     """Keep ``state`` as a file named by its number of epochs."""
-    content = io.BytesIO()
-    np.savez(content, **vars(state.network), mean_square=state.mean_square, losses=state.losses)
-    storage.write_bytes(spark, f"{folder}/epoch-{len(state.losses):08d}.npz", content.getvalue())
+    storage.write_bytes(spark, f"{folder}/epoch-{len(state.losses):08d}.npz", encode_training_state(state))
 
 
 def load_training_state(spark: SparkSession, folder: str) -> TrainingState | None:
     """The last state saved in ``folder``, if any."""
     saved = storage.list_names(spark, folder)
-    if not saved:
-        return None
-    arrays = np.load(io.BytesIO(storage.read_bytes(spark, f"{folder}/{saved[-1]}")))
-    network = Network(tuple(arrays["widths"].tolist()), arrays["parameters"])
-    return TrainingState(network, arrays["mean_square"], tuple(arrays["losses"].tolist()))
+    return decode_training_state(storage.read_bytes(spark, f"{folder}/{saved[-1]}")) if saved else None

@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-import numpy as np
+from dataclasses import astuple, replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trailsift.frames import local_table
-from trailsift.operators.network import Network
 from trailsift.operators.reconstruction import classify_vectors, reconstruction_error, unusable_vectors, usable_vectors
-from trailsift.operators.shards import SHARDS, sharded
+from trailsift.operators.shards import DEFAULT_SHARDING, Sharding, sharded
 from trailsift.operators.training import Settings, TrainingState, train_epoch
 from trailsift.sources.state import JobState, StateTable
 from trailsift.sources.tables import SESSION_VECTORS
-from trailsift.sources.vectors import VECTOR_WIDTH, load_network
+from trailsift.sources.vectors import VECTOR_WIDTH, decode_training_state, encode_training_state, load_network
 from trailsift.streaming.runner import Changes, read_arrivals, start_upserts
 
 VERDICTS = "vector_id bigint, features array<float>, rmse double, verdict string"
@@ -22,9 +22,7 @@ VERDICTS = "vector_id bigint, features array<float>, rmse double, verdict string
 ONLINE_ERRORS = StateTable("errors", "vector_id bigint, batch_no bigint, n_learned bigint, rmse double")
 UNUSABLE_VECTORS = StateTable("quarantine", f"{SESSION_VECTORS}, status string")
 LEARNER = StateTable(
-    "learner",
-    "name string, n_learned bigint, n_shards int, widths array<int>, parameters binary, mean_square binary",
-    key=("name",),
+    "learner", "name string, n_learned bigint, n_shards int, local_steps int, state binary", key=("name",)
 )
 
 
@@ -49,10 +47,7 @@ def read_verdicts(spark: SparkSession, output: str) -> DataFrame:
 def current_learner(state: JobState) -> tuple[TrainingState, int] | None:
     """The training state of ``learn_from_arrivals`` and how many vectors it has learned from, if from any."""
     row = state.read(LEARNER).first()
-    if row is None:
-        return None
-    network = Network(tuple(row.widths), np.frombuffer(row.parameters))
-    return TrainingState(network, np.frombuffer(row.mean_square)), row.n_learned
+    return row and (decode_training_state(row.state), row.n_learned)
 
 
 def learn_from_arrivals(
@@ -63,7 +58,7 @@ def learn_from_arrivals(
     rate: float = 0.001,
     batch_size: int = 256,
     width: int = VECTOR_WIDTH,
-    n_shards: int = SHARDS,
+    sharding: Sharding = DEFAULT_SHARDING,
 ) -> StreamingQuery:
     """Keep training a stored autoencoder on arriving vectors, scoring each before it is learned from.
 
@@ -79,10 +74,9 @@ def learn_from_arrivals(
             return {UNUSABLE_VECTORS: rejected}
         before, n_learned = current_learner(state) or (initial, 0)
         errors = reconstruction_error(usable, before.network)
-        with sharded(usable, width, n_shards=n_shards) as shards:
-            after = train_epoch(shards, before, settings, seed=number)
-        arrays = after.network.parameters.tobytes(), after.mean_square.tobytes()
-        learner = ("autoencoder", n_learned + shards.n_vectors, n_shards, after.network.widths, *arrays)
+        with sharded(usable, width, batch_size, sharding) as shards:
+            after = replace(train_epoch(shards, before, settings, seed=number), losses=())
+        learner = ("autoencoder", n_learned + shards.n_vectors, *astuple(sharding), encode_training_state(after))
         return {
             ONLINE_ERRORS: errors.withColumns({"batch_no": F.lit(number), "n_learned": F.lit(n_learned)}),
             UNUSABLE_VECTORS: rejected,

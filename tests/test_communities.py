@@ -1,14 +1,17 @@
 from collections import Counter, defaultdict
 from datetime import date
+from itertools import islice
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.support import assert_rows, frame, link_frame, stop_at_call
+from tests.support import assert_rows, frame, link_frame, plan_metric, stop_at_call
 from trailsift.operators import communities, crowds, efficacy, periods, propagation
 from trailsift.operators.components import NotConvergedError
 from trailsift.operators.links import typed_links
 from trailsift.scaling import skew
+from trailsift.sources import buckets
 
 SIGN_INS = "org_id string, ip string, browser_id string"
 TYPED_LINKS = "entity_id string, link_kind string, link_id string"
@@ -47,7 +50,7 @@ def test_two_orgs_with_one_browser_swap_labels_until_settled(spark):
     assert_rows(communities.settled_communities(links).drop("label_kind"), [("A", "A"), ("B", "A"), ("C", "C")])
 
 
-@pytest.mark.parametrize(("seed", "n_rounds"), [(1, 1), (2, 2), (3, 3)])
+@pytest.mark.parametrize(("seed", "n_rounds"), [(1, 1), (2, 2), (3, 5)])
 def test_votes_over_crowded_links_equal_those_along_listed_edges(spark, small_crowds, seed, n_rounds):
     rows = [
         (f"{org}/{part}", kind, f"{link}/{part}")
@@ -98,6 +101,47 @@ def test_ties_go_to_the_smallest_label_and_edges_are_sampled_once(spark, as_if_h
     assert_rows(propagation.labels_after(ballots, 5), [(1, 3), (2, 3), (3, 1), (4, 6), (5, 6), (6, 5)])
 
 
+def ballots_of(spark, pairs):
+    votes = defaultdict(Counter)
+    for a, b in pairs:
+        votes[a][b] = votes[b][a] = 1
+    edges = [(a, b, 1, 1) for a in votes for b in votes[a]]
+    return votes, propagation.Ballots.of(frame(spark, "src int, dst int, votes bigint, first_votes bigint", *edges))
+
+
+def test_shuffled_rows_fall_with_the_frontier(spark, as_if_huge, monkeypatch):
+    # Cliques agree at once and couples swap for ever, while labels creep along chains for as long as these are.
+    cliques = [(a, b) for a in range(1200) for b in range(a - a % 6, a)]
+    couples = [(a, a + 1) for a in range(2000, 2400, 2)]
+    chains = [(a, a + 1) for length in range(3, 12) for a in range(3000 + 100 * length, 3000 + 101 * length)]
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 100)
+    monkeypatch.setattr(buckets, "MAX_ADDITIONS", 2)
+    votes, ballots = ballots_of(spark, cliques + couples + chains)
+    shuffled, frontiers, write = [0], [], buckets.write_buckets
+
+    def measured(rows, folder, columns, n_buckets):
+        shuffled[-1] += plan_metric(rows.repartition(n_buckets, *columns), "Exchange", "shuffleRecordsWritten")
+        write(rows, folder, columns, n_buckets)
+
+    monkeypatch.setattr(buckets, "write_buckets", measured)
+    for expected, standing in zip(brute_force.label_history(votes, 9)[1:], propagation.standings(ballots)):
+        assert dict(standing.labels().collect()) == expected
+        frontiers.append(standing.frontier.count())
+        shuffled.append(0)
+    assert frontiers[1] == len(votes) and shuffled[1] > len(cliques)
+    assert frontiers[3:] == sorted(set(frontiers[3:]), reverse=True)
+    assert all(0 < n_rows <= 12 * n_moved for n_moved, n_rows in zip(frontiers[3:], shuffled[4:-1]))
+
+
+def test_a_vertex_with_a_third_of_the_edges_is_spread_over_the_buckets(spark, as_if_huge, monkeypatch):
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 100)
+    votes, ballots = ballots_of(spark, [*((999, n) for n in range(600)), *((n, n + 1) for n in range(0, 600, 2))])
+    sizes = [size for _, size in ballots.edges.groupBy(F.input_file_name()).count().collect()]
+    assert max(sizes) < sum(sizes) / 4
+    for expected, labels in zip(brute_force.label_history(votes, 5)[1:], islice(propagation.label_rounds(ballots), 5)):
+        assert dict(labels.collect()) == expected
+
+
 @pytest.mark.parametrize(("duration", "n_baseline"), [(0, 1), (1, 3), (9, 4)])
 def test_the_seed_file_is_in_every_baseline(spark, duration, n_baseline):
     names = ["baseline.df", "a", "a", "z"]

@@ -15,12 +15,13 @@ from itertools import islice
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trailsift.operators.ballots import Ballots
 from trailsift.operators.cooccurrence import cooccurrence_edges
 from trailsift.operators.crowds import find_crowds, is_crowded
 from trailsift.operators.graph import vertices_of_kind
 from trailsift.operators.links import ORG, shared_memberships, weighted_links
-from trailsift.operators.propagation import MAX_ROUNDS, ROUNDS, Ballots, label_rounds, labels_after, settled_labels
-from trailsift.scaling import lookup, materialize, number_rows, run_together
+from trailsift.operators.propagation import MAX_ROUNDS, ROUNDS, label_rounds, labels_after, settled_labels
+from trailsift.scaling import lookup, materialize, number_rows
 
 LABEL = ("label_name", "label_kind")
 
@@ -129,10 +130,8 @@ def _voting_graph(links: DataFrame, by: Sequence[str], entity_kind: str) -> _Vot
         .select("entity", "id", "degree", "copies")
         .toDF("entity_id", "link_id", "link_degree", "copies")
     )
-    edges, crowds = run_together(
-        links.sparkSession, lambda: materialize(_listed_edges(members)), lambda: find_crowds(members)
-    )
-    return _VotingGraph(vertices.drop("degree"), Ballots.of(edges, crowds))
+    ballots = Ballots.of(_listed_edges(members), find_crowds(members), _edge_counts(members))
+    return _VotingGraph(vertices.drop("degree"), ballots)
 
 
 def _numbered_vertices(pairs: DataFrame, by: Sequence[str], entity_kind: str) -> DataFrame:
@@ -168,6 +167,12 @@ def _listed_edges(members: DataFrame) -> DataFrame:
     return members.select(F.inline(to_links)).union(neighbours.select(F.inline(between)))
 
 
+def _edge_counts(members: DataFrame) -> DataFrame:
+    """Rows of ``vertex`` and ``n_edges`` that add up to at least each vertex's ``_listed_edges``."""
+    of_entities = members.select("entity_id", F.when(is_crowded(), 1).otherwise(F.col("link_degree")))
+    return of_entities.union(members.where(is_crowded()).select("link_id", F.lit(1))).toDF("vertex", "n_edges")
+
+
 def _named_labels(graph: _VotingGraph, labels: DataFrame, by: Sequence[str], entity_kind: str) -> DataFrame:
     entities = vertices_of_kind(graph.vertices, entity_kind).select(*by, "id", F.col("name").alias("entity_id"))
     names = graph.vertices.select("id", "name", "kind").toDF("label", *LABEL)

@@ -1,22 +1,26 @@
-"""Label propagation (Raghavan, Albert and Kumara, 2007) in simultaneous rounds.
+"""Label propagation (Raghavan, Albert and Kumara, 2007) in simultaneous rounds, driven by the labels that move.
 
 Every vertex starts with its own id as label and, in each round, takes the label with most votes among its
 neighbours. Ties go to the smallest label, so a result never depends on partitioning.
+
+The tallies are stored. Only the *frontier*, the vertices whose label moved, shifts its votes, and only the vertices
+that this reaches are elected again. Under simultaneous rounds many labels swing back and forth for ever, so odd and
+even rounds are kept apart and a label counts as moved if it differs from two rounds before. The frontier then dies out.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import reduce
+from itertools import cycle, islice, pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trailsift.operators.ballots import TALLY_KEY, Ballots, summed
 from trailsift.operators.components import NotConvergedError, connected_components
-from trailsift.operators.crowds import Crowds
-from trailsift.scaling import first_per_group, lookup, materialize, release, tiled_join
+from trailsift.scaling import lookup, materialize, materialize_alone
+from trailsift.sources.buckets import BucketedLog
 
 log = logging.getLogger(__name__)
 
@@ -26,52 +30,71 @@ ROUNDS = 5
 MAX_ROUNDS = 1000
 
 
-@dataclass(frozen=True)
-class Ballots:
-    """Who votes for whom.
-
-    Along each stored edge, ``src`` casts ``votes`` for its label at vertex ``id``, or ``first_votes`` in the first
-    round. In ``crowds``, every two members of a link cast one vote at each other without an edge being listed.
-    """
-
-    edges: DataFrame
-    crowds: Crowds | None
-
-    @classmethod
-    def of(cls, edges: DataFrame, crowds: Crowds | None = None) -> Ballots:
-        """From stored distinct directed edges ``(src, dst, votes, first_votes)``."""
-        edges = edges.withColumnRenamed("dst", "id")
-        return cls(materialize(_with_crowd(edges, crowds)) if crowds else edges, crowds)
+class Standing:
+    """Labels, and the tallies of the votes that they cast. Both are stored as their first state and its changes."""
+
+    def __init__(self, ballots: Ballots) -> None:
+        spark = ballots.edges.sparkSession
+        self._ballots = ballots
+        self._moves = BucketedLog(spark, ["id"], merge=_latest)
+        self._tally = BucketedLog(spark, TALLY_KEY, merge=summed)
+        self._n_updates = 0
+        self.frontier: DataFrame | None = None
+
+    def labels(self) -> DataFrame:
+        """Each ``id`` with its ``label`` as it stands now."""
+        return _latest(self._moves.read()).select("id", "label")
+
+    def update(self, labels: DataFrame) -> None:
+        """Give some vertices these labels. Those that it moves are the new ``frontier``."""
+        moves = labels.withColumn("before", F.lit(None).cast(labels.schema["label"].dataType))
+        if self._n_updates:
+            moves = labels.join(self.labels().toDF("id", "before"), "id").where(F.col("label") != F.col("before"))
+        self._n_updates += 1
+        self.frontier = self._moves.append(moves.withColumn("version", F.lit(self._n_updates)))
+
+    def elect(self, keep_on_tie: bool = False) -> DataFrame:
+        """Shift the frontier's votes, and return the winning labels wherever they may have changed.
+
+        It is called once after each update. From the second on, ``keep_on_tie`` lets a vertex's own label win a tie.
+        """
+        ballots = self._ballots
+        changed = self._tally.append(ballots.shifted_votes(self.frontier), merged=True).select("id")
+        tally = self._tally.read()
+        if self._n_updates == 1:
+            return ballots.winners(tally, tally)
+        affected = ballots.affected_by(changed.union(self.frontier.select("id")) if keep_on_tie else changed)
+        counted = tally.join(ballots.in_every_part(affected), list(TALLY_KEY), "left_semi")
+        if keep_on_tie:
+            own = self.labels().join(affected, "id", "left_semi").withColumn("votes", F.lit(0.5))
+            counted = counted.unionByName(ballots.tally_rows(own))
+        return ballots.winners(summed(counted), tally, affected)
+
+
+def _latest(moves: DataFrame) -> DataFrame:
+    return moves.groupBy("id").agg(*(F.max_by(name, "version").alias(name) for name in moves.columns[1:]))
+
+
+def standings(ballots: Ballots) -> Iterator[Standing]:
+    """The standing after the first round, the second, and so on without end. Each one is updated two rounds later."""
+    winners = ballots.winners(ballots.first_tally(), ballots.first_tally())
+    for standing in cycle([Standing(ballots), Standing(ballots)]):
+        standing.update(winners)
+        yield standing
+        winners = standing.elect()
 
 
 def label_rounds(ballots: Ballots) -> Iterator[DataFrame]:
     """The stored ``(id, label)`` after the first round, the second, and so on without end."""
-    own_labels = ballots.crowds and ballots.crowds.entities.select("entity_id", "entity_id").toDF("id", "label")
-    cast = ballots.edges.withColumns({"label": F.col("src"), "votes": F.col("first_votes")})
-    labels = _elect(cast, ballots.crowds, own_labels, is_tallied=True)
-    while True:
-        yield labels
-        labels = next_labels(ballots, labels)
+    return map(Standing.labels, standings(ballots))
 
 
 def labels_after(ballots: Ballots, n_rounds: int) -> DataFrame:
     """The stored ``(id, label)`` after exactly ``n_rounds``, settled or not."""
     if n_rounds < 1:
         raise ValueError(f"labels need at least one round, not {n_rounds}")
-    rounds = label_rounds(ballots)
-    labels = next(rounds)
-    for _ in range(n_rounds - 1):
-        spent, labels = labels, next(rounds)
-        release(spent)
-    return labels
-
-
-def next_labels(ballots: Ballots, labels: DataFrame, keep_on_tie: bool = False) -> DataFrame:
-    """The stored labels one round after ``labels``. With ``keep_on_tie``, only an outvoted label changes."""
-    cast = lookup(ballots.edges, labels.toDF("src", "label"), "src").drop("src", "first_votes")
-    if keep_on_tie:
-        cast = cast.unionByName(_with_crowd(labels, ballots.crowds).withColumn("votes", F.lit(0.5)))
-    return _elect(cast, ballots.crowds, labels)
+    last = islice(standings(ballots), n_rounds - 1, None)
+    return materialize_alone(ballots.edges.sparkSession, lambda: next(last).labels())
 
 
 def settled_labels(ballots: Ballots, max_rounds: int = MAX_ROUNDS) -> DataFrame:
@@ -82,97 +105,28 @@ def settled_labels(ballots: Ballots, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     change its label merges the two labels instead. Communities then only grow, so vertices that swapped labels stay
     together, and each merge leaves fewer labels, so this ends.
     """
-    rounds = label_rounds(ballots)
-    labels, after = next(rounds), next(rounds)
-    for number in range(3, max_rounds + 1):
-        before, labels, after = labels, after, next(rounds)
-        swings = _differences(before, after).isEmpty()
-        release(before)
-        if swings:
-            log.info("labels swing between two states from round %d on", number)
-            break
-    else:
-        raise NotConvergedError(f"labels still spread after {max_rounds} rounds")
-    while not (changes := _differences(labels, after)).isEmpty():
-        spent = labels, after
-        merged = lookup(labels, connected_components(changes.distinct()).toDF("label", "merged"), "label", "left")
-        labels = materialize(merged.select("id", F.coalesce("merged", "label").alias("label")))
-        after = next_labels(ballots, labels, keep_on_tie=True)
-        release(*spent)
-    release(after)
-    return labels
-
-
-def _differences(labels: DataFrame, others: DataFrame) -> DataFrame:
-    """For each vertex that two states label differently, the two labels as ``src`` and ``dst``."""
-    paired = labels.toDF("id", "src").join(others.toDF("id", "dst"), "id")
-    return paired.where(F.col("src") != F.col("dst")).drop("id")
-
-
-def _with_crowd(rows: DataFrame, crowds: Crowds | None) -> DataFrame:
-    """If there are crowds, add the ``crowd`` and ``main_link`` of vertex ``id``, null for one outside them."""
-    if not crowds:
-        return rows
-    return lookup(rows, crowds.entities.select(F.col("entity_id").alias("id"), "crowd", "main_link"), "id", "left")
-
 
-def _elect(cast: DataFrame, crowds: Crowds | None, labels: DataFrame | None, is_tallied: bool = False) -> DataFrame:
-    """Each vertex's winning label, stored. ``is_tallied`` says that ``cast`` has no label twice for a vertex."""
-    tally = cast.where(F.col("crowd").isNull()) if crowds else cast
-    if not is_tallied:
-        tally = tally.groupBy("id", "label").agg(F.sum("votes").alias("votes"))
-    if crowds:
-        inside = _tally_in_crowds(cast.where(F.col("crowd").isNotNull()), crowds, labels)
-        tally = tally.select(*inside.columns).union(inside)
-    return materialize(tally.groupBy("id").agg(F.min(F.struct(-F.col("votes"), "label"))["label"].alias("label")))
+    def settle() -> DataFrame:
+        standing, winners = _swing(ballots, max_rounds)
+        while not (changes := materialize(_differences(standing.labels(), winners))).isEmpty():
+            merged = connected_components(changes).toDF("label", "merged")
+            standing.update(lookup(standing.labels(), merged, "label").select("id", F.col("merged").alias("label")))
+            winners = standing.elect(keep_on_tie=True)
+        return standing.labels()
 
+    return materialize_alone(ballots.edges.sparkSession, settle)
 
-def _two_leading(tally: DataFrame, group: str) -> DataFrame:
-    """The two labels with most votes in each group, as candidates that bring no votes of their own."""
-    leading = first_per_group(tally, [group], [F.desc("votes"), "label"], 2)
-    return leading.select(group, "label", F.lit(0).alias("votes"))
 
+def _swing(ballots: Ballots, max_rounds: int) -> tuple[Standing, DataFrame]:
+    """Once the frontier is empty: the standing of the round before, and the labels that it elects."""
+    for number, (before, after) in enumerate(pairwise(islice(standings(ballots), max_rounds)), 2):
+        if after.frontier.isEmpty():
+            log.info("labels swing between two states from round %d on", number)
+            return before, after.labels()
+    raise NotConvergedError(f"labels still spread after {max_rounds} rounds")
 
-def _tally_in_crowds(cast: DataFrame, crowds: Crowds, labels: DataFrame) -> DataFrame:
-    """For the vertices in crowds: the votes ``cast`` plus those over crowded links, for every label that can win.
 
-    A label that gets no listed vote can only win as the one that leads the crowd's votes, or as the runner-up
-    when the leader is the vertex's own label and loses its own votes. So two more candidates per vertex make the
-    election exact.
-    """
-    held = lookup(crowds.members, labels.toDF("entity_id", "label"), "entity_id")
-    link_votes = materialize(held.groupBy("link_id", "label").agg(F.count("*").alias("votes")))
-    group, leading = "main_link", _two_leading(link_votes, "link_id").withColumnRenamed("link_id", "main_link")
-    if crowds.side_links is not None:
-        group, leading = "crowd", _leading_in_crowds(link_votes, leading, crowds)
-
-    voters = crowds.entities.withColumnRenamed("entity_id", "id")
-    proposals = lookup(voters, leading, group, like=crowds.entities)
-    own_votes = voters.join(labels, "id").withColumn("votes", -F.col("n_crowded_links"))
-    candidate = ("id", "crowd", "main_link", "label")
-    terms = reduce(DataFrame.union, (rows.select(*candidate, "votes") for rows in (cast, proposals, own_votes)))
-    candidates = materialize(terms.groupBy(*candidate).agg(F.sum("votes").alias("votes")))
-    counted = _plus_votes(candidates, link_votes, "main_link")
-    if crowds.side_links is not None:
-        asked = materialize(tiled_join(candidates.select("crowd", "label").distinct(), crowds.side_links, "crowd"))
-        side_votes = lookup(asked, link_votes, ["link_id", "label"]).groupBy("crowd", "label").agg(F.sum("votes"))
-        counted = _plus_votes(counted, materialize(side_votes), "crowd", like=candidates)
-    return counted.select("id", "label", "votes")
-
-
-def _plus_votes(rows: DataFrame, tally: DataFrame, key: str, like: DataFrame | None = None) -> DataFrame:
-    """Raise each row's ``votes`` by those that ``tally``, a table of key, label and votes, has for it."""
-    joined = lookup(rows, tally.toDF(key, "label", "more"), [key, "label"], "left", like=like)
-    return joined.withColumn("votes", F.col("votes") + F.coalesce("more", F.lit(0))).drop("more")
-
-
-def _leading_in_crowds(link_votes: DataFrame, leading_on_main: DataFrame, crowds: Crowds) -> DataFrame:
-    """The two labels with most votes over all the links of each crowd. Only these are stored.
-
-    They are among the labels on its side links and the two that lead its main link: any other has votes on the main
-    link only, and fewer than those two.
-    """
-    mains = lookup(crowds.entities.select("crowd", "main_link").distinct(), leading_on_main, "main_link")
-    on_sides = tiled_join(link_votes, crowds.side_links, "link_id").drop("link_id")
-    side_votes = on_sides.unionByName(mains).groupBy("crowd", "main_link", "label").agg(F.sum("votes").alias("votes"))
-    return materialize(_two_leading(_plus_votes(side_votes, link_votes, "main_link"), "crowd"))
+def _differences(labels: DataFrame, others: DataFrame) -> DataFrame:
+    """The distinct pairs of labels, as ``src`` and ``dst``, that two states give to one vertex."""
+    paired = labels.toDF("id", "src").join(others.toDF("id", "dst"), "id")
+    return paired.where(F.col("src") != F.col("dst")).drop("id").distinct()

@@ -7,12 +7,16 @@ takes to write it or to plan its scan; dropping such an entry leaves the files a
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from trailsift import storage
+from trailsift.scaling import scratch_path, shuffle_width
+
+# A log's additions are merged into one folder when there are this many.
+MAX_ADDITIONS = 8
 
 
 @contextmanager
@@ -42,3 +46,41 @@ def read_buckets(
     with _passing_name(spark) as name:
         spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet {layout} LOCATION '{literal}'")
         return spark.table(name)
+
+
+class BucketedLog:
+    """An intermediate table that grows by additions, all in the same buckets, for a loop that changes few of its rows.
+
+    ``merge`` reduces rows to fewer that mean the same, by grouping on the bucket columns and maybe more. Now and then
+    it is applied to all additions but the first, so that readers open few folders and the bulk is never written again.
+    What was read earlier stays valid.
+    """
+
+    def __init__(
+        self, spark: SparkSession, columns: Sequence[str], merge: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> None:
+        self._spark, self._columns, self._merge = spark, columns, merge
+        self._path, self._n_buckets = scratch_path(spark, "log"), shuffle_width(spark)
+        self._folders: list[str] = []
+        self._schema = ""
+
+    def append(self, rows: DataFrame, merged: bool = False) -> DataFrame:
+        """Add ``rows``, if asked ``merged`` within the one shuffle that buckets them, and return them as stored."""
+        if len(self._folders) > MAX_ADDITIONS:
+            self._folders[1:] = [self._write(self._merge(self._read(self._folders[1:])))]
+        self._schema = ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
+        dealt = rows.repartition(self._n_buckets, *self._columns)
+        self._folders.append(self._write(self._merge(dealt) if merged else rows))
+        return self._read(self._folders[-1:])
+
+    def read(self) -> DataFrame:
+        """All rows so far, after at least one addition."""
+        return self._read(self._folders)
+
+    def _write(self, rows: DataFrame) -> str:
+        folder = uuid.uuid4().hex
+        write_buckets(rows, f"{self._path}/{folder}", self._columns, self._n_buckets)
+        return folder
+
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        return read_buckets(self._spark, self._path, folders, self._schema, self._columns, self._n_buckets)

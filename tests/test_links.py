@@ -1,12 +1,14 @@
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.support import assert_rows, frame, link_frame
-from trailsift.operators import cooccurrence, growth, links, resolution, similarity, sketches
+from trailsift.operators import cooccurrence, growth, links, neighbour_sets, resolution, similarity, sketches
+from trailsift.scaling import lineage
 
 BASELINE = "A:l1 A:l1 B:l1 A:l2 B:l2 B:l3 C:l3 D:l4"
 DETECTION = "A:l5 B:l5 C:l5 A:l6 D:l6 E:l6 A:l1 C:l1"
@@ -40,8 +42,9 @@ def test_similarity_can_require_several_shared_links(spark):
     assert_rows(cooccurrence.entity_similarity(link_frame(spark, BASELINE), min_shared=2), [("A", "B", 2, 2, 3)])
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_degrees_over_crowded_links_equal_those_from_listed_pairs(spark, small_crowds, seed):
+@pytest.mark.parametrize(("seed", "block_bits"), [(1, neighbour_sets.BLOCK_BITS), (2, 11)])
+def test_degrees_over_crowded_links_equal_those_from_listed_pairs(spark, small_crowds, monkeypatch, seed, block_bits):
+    monkeypatch.setattr(neighbour_sets, "BLOCK_BITS", block_bits)
     pairs = brute_force.skewed_links(seed)
     out_degree, in_degree = (Counter(ends) for ends in zip(*brute_force.shared_links(pairs)))
     expected = [(entity, in_degree[entity], out_degree[entity]) for entity in brute_force.links_by_entity(pairs)]
@@ -154,6 +157,22 @@ def test_entities_on_two_popular_links_each_get_their_degrees_without_a_list_of_
     assert max(table.count() for table in stored) <= grid(spark, 30).count()
 
 
+def test_entities_on_four_popular_links_get_exact_degrees_without_a_row_per_neighbour(spark, monkeypatch):
+    # An entity's links are the four digits of its number modulo 625 in base 5, so it meets most of the others.
+    n_entities, stored, store = 40_000, [], lineage._store
+    monkeypatch.setattr(lineage, "_store", lambda *given: stored.append(store(*given)) or stored[-1])
+    own_links = F.array(*(F.expr(f"concat('{place}/', id div {5**place} % 5)") for place in range(4)))
+    table = spark.range(n_entities).select(F.format_string("%05d", "id"), F.explode(own_links))
+    degrees = cooccurrence.cooccurrence_degrees(table.toDF("entity_id", "link_id"))
+
+    digits, expected = np.arange(n_entities)[:, None] // 5 ** np.arange(4) % 5, []
+    for first in range(625):
+        n_met = (digits == digits[first]).any(axis=1).cumsum().tolist()
+        expected += [(f"{n:05d}", n_met[n] - 1, n_met[-1] - n_met[n]) for n in range(first, n_entities, 625)]
+    assert sorted(map(tuple, degrees.drop("degree", "is_hub").collect())) == sorted(expected)
+    assert max(rows.count() for rows in stored) <= table.count()
+
+
 @pytest.mark.parametrize("threshold", [0.3, 0.5])
 def test_matching_on_two_popular_links_misses_no_similar_pair(spark, monkeypatch, threshold):
     monkeypatch.setattr(similarity, "POPULAR_DEGREE", 5)

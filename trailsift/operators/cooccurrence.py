@@ -11,10 +11,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailsift.operators.crowds import Crowds, find_crowds, is_crowded
+from trailsift.operators.crowds import find_crowds, is_crowded
 from trailsift.operators.graph import HUB_DEGREE
-from trailsift.operators.links import distinct_links, entity_degrees, link_degrees, link_key, shared_memberships
-from trailsift.scaling import first_per_group, lookup, materialize, rank_within, shuffle_width, tiled_join
+from trailsift.operators.links import distinct_links, entity_degrees, link_key, shared_memberships
+from trailsift.operators.neighbour_sets import NeighbourSets
+from trailsift.scaling import first_per_group, lookup, materialize, shuffle_width
 
 # A link's entities are paired in tiles of about this many by this many.
 TILE_ENTITIES = 256
@@ -90,7 +91,10 @@ def find_hubs(memberships: DataFrame, threshold: int = HUB_DEGREE) -> DataFrame:
 
 
 def neighbour_counts(memberships: DataFrame) -> DataFrame:
-    """From ``shared_memberships``: each entity's smaller neighbours as ``in_degree``, larger as ``out_degree``."""
+    """From ``shared_memberships``: each entity's smaller neighbours as ``in_degree``, larger as ``out_degree``.
+
+    Neighbours on crowded links are counted in bitmaps. Only the others are listed, a bounded number per membership.
+    """
     edges = member_pairs(memberships.where(~is_crowded())).select("entity_a", "entity_b").distinct()
     both_ways = [
         F.struct(F.col(own).alias("entity_id"), F.col(other).alias("neighbour"))
@@ -99,7 +103,8 @@ def neighbour_counts(memberships: DataFrame) -> DataFrame:
     listed = edges.select(F.inline(F.array(*both_ways)))
     counts = []
     if crowds := find_crowds(memberships):
-        listed, counts = _count_by_rank(materialize(listed), crowds)
+        met = NeighbourSets.of(crowds)
+        listed, counts = met.not_met(materialize(listed)), met.counts()
     is_smaller = (F.col("neighbour") < F.col("entity_id")).cast("bigint")
     counts.append(listed.select("entity_id", is_smaller.alias("n_before"), (1 - is_smaller).alias("n_after")))
     return (
@@ -121,59 +126,3 @@ def cooccurrence_degrees(links: DataFrame, hub_threshold: int = HUB_DEGREE) -> D
         .withColumn("degree", F.col("in_degree") + F.col("out_degree"))
         .withColumn("is_hub", F.col("in_degree") > hub_threshold)
     )
-
-
-def _count_by_rank(listed: DataFrame, crowds: Crowds) -> tuple[DataFrame, list[DataFrame]]:
-    """The ``listed`` neighbours that are met on no crowded link, and terms that sum to the count of those that are.
-
-    On an entity's main link, its rank says how many neighbours are smaller and larger. Its second link adds its rank
-    there, less its rank among the entities on both. Only neighbours met on still further links are ever listed: they
-    add its rank when its crowd is sorted in among them, less its rank within the crowd alone.
-    """
-    ranked = rank_within(crowds.members, ["link_id"], ["entity_id"])
-    entities, counted_links = crowds.entities, ["main_link"]
-    if crowds.side_links is not None:
-        entities, counted_links = _with_second_links(crowds), ["main_link", "second_link"]
-    own_links = entities.select("entity_id", F.explode(F.array_compact(F.array(*counted_links))).alias("link_id"))
-    terms = [ranked.join(own_links, own_links.columns, "left_semi")]
-
-    def uncounted(neighbours: DataFrame) -> DataFrame:
-        remaining = neighbours
-        for link in counted_links:
-            on_link = crowds.members.toDF("neighbour", link)
-            remaining = lookup(remaining, on_link, on_link.columns, "left_anti", like=neighbours)
-        return remaining
-
-    placed = materialize(lookup(listed, entities.drop("n_crowded_links"), "entity_id", "left"))
-    remaining, negated = uncounted(placed), {name: -F.col(name) for name in ("n_before", "n_after")}
-    if crowds.side_links is not None:
-        terms.append(_rank_on_both_links(entities, crowds.members).withColumns(negated))
-
-    own = entities.where(F.col("n_crowded_links") > 2)
-    if not own.isEmpty():
-        seconds = own.select("crowd", "second_link").distinct()
-        further_links = lookup(crowds.side_links, seconds, "crowd").where(F.col("link_id") != F.col("second_link"))
-        met = tiled_join(crowds.members.toDF("neighbour", "link_id"), further_links, "link_id").drop("link_id")
-        further = materialize(uncounted(met.distinct()).select("crowd", "neighbour"))
-        remaining = lookup(remaining, further, further.columns, "left_anti", like=placed)
-        own = own.select("crowd", "entity_id")
-        mixed = own.withColumn("is_own", F.lit(True)).union(further.withColumn("is_own", F.lit(False)))
-        among_all, among_own = (rank_within(rows, ["crowd"], ["entity_id"]) for rows in (mixed, own))
-        terms += [among_all.where("is_own"), among_own.withColumns(negated)]
-    return remaining, [term.select("entity_id", "n_before", "n_after") for term in terms]
-
-
-def _with_second_links(crowds: Crowds) -> DataFrame:
-    """The entities of crowds with their ``second_link``: their most popular side link, if they have one."""
-    sized = lookup(crowds.side_links, link_degrees(crowds.members), "link_id")
-    seconds = sized.groupBy("crowd").agg(F.max(F.struct("link_degree", "link_id"))["link_id"].alias("second_link"))
-    return materialize(lookup(crowds.entities, seconds, "crowd", "left"))
-
-
-def _rank_on_both_links(entities: DataFrame, members: DataFrame) -> DataFrame:
-    """Each entity's rank among all those that are on its main link and on its second."""
-    both = ["main_link", "second_link"]
-    own = entities.dropna(subset="second_link").select("entity_id", *both)
-    link_pairs = tiled_join(*(members.toDF("entity_id", link) for link in both), "entity_id")
-    on_both = materialize(lookup(link_pairs, own.select(*both).distinct(), both, "left_semi", like=own))
-    return rank_within(on_both, both, ["entity_id"]).join(own, own.columns, "left_semi")

@@ -1,10 +1,10 @@
 import re
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import Stopped, assert_rows, executed_plan, frame, stop_at_call
+from tests.support import Stopped, assert_rows, executed_plan, frame, plan_metric, stop_at_call
 from trailsift import storage
 from trailsift.scaling import materialize
 from trailsift.sources import state as state_module
@@ -83,16 +83,23 @@ def test_a_step_with_few_keys_reads_only_their_buckets(spark, tmp_path, monkeypa
         assert_rows(state.unseen(TOTALS, names), [("it's new",), (None,)])
 
 
-def test_files_of_earlier_days_are_skipped_in_a_timed_table(spark, tmp_path):
-    state, visits = JobState(spark, str(tmp_path)), StateTable("visits", "at timestamp_ntz", timed_by="at")
+def test_a_straggler_reads_only_its_own_part_of_an_old_day(spark, tmp_path, many_partitions):
+    visits = StateTable("visits", "name string, at timestamp_ntz", timed_by=("name", "at"))
+    state, n_names = JobState(spark, str(tmp_path)), 4000
     for day in (1, 2, 3):
-        times = [(datetime(2025, 3, day, hour),) for hour in (6, 18)]
-        state.commit(str(day), {visits: frame(spark, visits.schema, *times).coalesce(1)})
-    recent = state.read_since(visits, frame(spark, visits.schema, times[1], (None,)))
-    assert recent.collect() == [times[1]]
-    scan = recent._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert scan.metrics().apply("numOutputRows").value() == len(times)
-    assert_rows(state.read_since(visits, frame(spark, visits.schema)), [])
+        rows = spark.range(n_names).selectExpr("string(id) name", f"timestamp_ntz '2025-03-0{day} 12:00:00' at")
+        state.commit(str(day), {visits: rows})
+    wanted = [("77", date(2025, 3, 1)), *((str(n), date(2025, 3, 3)) for n in range(1000))]
+    found = state.read_days(visits, frame(spark, "name string, day date", *wanted))
+    assert n_names < plan_metric(found, "Scan", "numOutputRows") < 1.25 * n_names
+    assert_rows(found.where("day(at) < 3"), [("77", datetime(2025, 3, 1, 12))])
+    assert_rows(state.read_days(visits, frame(spark, "name string, day date")), [])
+
+
+def test_state_of_another_format_is_refused(spark, tmp_path):
+    storage.write_bytes(spark, f"{tmp_path}/commits/0000000000_batch-0.json", b'{"n_buckets": 8, "tiers": {}}')
+    with pytest.raises(state_module.StateFormatError, match="build it again"):
+        JobState(spark, str(tmp_path))
 
 
 def test_a_key_that_is_not_valid_text_is_found_again(spark, tmp_path):

@@ -13,13 +13,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame
-from trailsift.jobs.entity_map import ENTITY_MAP
+from trailsift.jobs.entity_groups import current_entity_map
 from trailsift.operators import sequences
 from trailsift.sources import tables
-from trailsift.sources.sequences import load_transitions, save_transitions
+from trailsift.sources.sequences import save_transitions
 from trailsift.sources.state import JobState
 from trailsift.streaming import access, links, sessions, vectors
-from trailsift.streaming.runner import drain, read_arrivals
+from trailsift.streaming.runner import drain
 
 BASELINE_DAY, DETECTION_DAY = date(2025, 3, 9), date(2025, 3, 10)
 
@@ -83,6 +83,26 @@ def test_transitions_survive_long_pauses_ties_and_any_order_of_arrival(spark, de
     assert_rows(state.read(sessions.TRANSITIONS).select("event_id", "next_event_id"), expected)
 
 
+def test_a_very_late_event_reads_only_nearby_days_of_its_own_session(spark, deliver, monkeypatch):
+    def view(number, key, day):
+        return number, key, "p", datetime(2025, 1, day, number % 24), at(23), None
+
+    send = partial(deliver, partial(sessions.track_page_transitions, spark), tables.PAGE_EVENTS)
+    send(*(view(100 * n + day, f"s{n}", day) for n in range(5) for day in (1, 2, 6, 7, 8)))
+    fetched, read_days = [], JobState.read_days
+
+    def noted(*given):
+        rows = read_days(*given)
+        fetched.extend(rows.collect())
+        return rows
+
+    monkeypatch.setattr(JobState, "read_days", noted)
+    state = send(view(4, "s0", 4), view(9, "s0", 9), view(109, "s1", 9))
+    assert sorted(row.event_id for row in fetched) == [2, 6]
+    own = state.read(sessions.TRANSITIONS).where("session_key = 's0'")
+    assert_rows(own.select("event_id", "next_event_id"), pairwise([1, 2, 4, 6, 7, 8, 9]))
+
+
 def test_a_score_is_revised_when_its_session_continues(spark, deliver, tmp_path):
     model = frame(spark, "bigram string, unigram string, cp double", ("a b", "a", 0.25), ("b a", "b", 1.0))
     model.write.parquet(f"{tmp_path}/model")
@@ -113,9 +133,9 @@ def test_late_rows_revise_their_hour(spark, deliver):
 
 def test_earlier_members_follow_when_their_group_merges(spark, deliver):
     send = partial(deliver, partial(links.track_entity_map, spark), tables.LINK_LOG)
-    assert_rows(send(*sightings("d:1 e:1 c:2 z:z")).read(ENTITY_MAP), zip("decz", "ddcz"))
-    assert_rows(send(*sightings("f:1 f:2")).read(ENTITY_MAP), zip("cdefz", "ccccz"))
-    assert_rows(send(*sightings("a:1")).read(ENTITY_MAP), zip("acdefz", "aaaaaz"))
+    assert_rows(current_entity_map(send(*sightings("d:1 e:1 c:2 z:z"))), zip("decz", "ddcz"))
+    assert_rows(current_entity_map(send(*sightings("f:1 f:2"))), zip("cdefz", "ccccz"))
+    assert_rows(current_entity_map(send(*sightings("a:1"))), zip("acdefz", "aaaaaz"))
 
 
 def test_a_browser_alerts_once_a_second_community_uses_it(spark, deliver, tmp_path):
@@ -153,15 +173,19 @@ def test_a_repeated_batch_is_not_learned_twice(spark, deliver, sample_dir):
     assert_rows(state.read(vectors.UNUSABLE_VECTORS), [(2, "train", [], "wrong_width")])
 
 
-def test_a_pair_that_holds_a_third_of_a_batch_is_spread_over_tasks(spark, tmp_path, as_if_huge, many_partitions):
-    second = F.when(F.col("id") % 3 == 0, "hot").otherwise(F.col("id").cast("string"))
-    rows = spark.range(0, 9000, numPartitions=8).select(F.array(F.lit("start"), second).alias("token"))
+def test_an_unseen_pair_with_a_third_of_a_batch_is_spread(spark, tmp_path, as_if_huge, monkeypatch, many_partitions):
+    second = F.when(F.col("id") % 3 == 0, "flood").otherwise(F.col("id").cast("string"))
+    rows = spark.range(0, 9000, numPartitions=8).select(F.lit("s"), F.array(F.lit("start"), second))
+    rows = rows.toDF("session_key", "token")
     rows.write.parquet(f"{tmp_path}/inbox")
-    save_transitions(sequences.fit_transitions(rows), f"{tmp_path}/model")
+    save_transitions(sequences.fit_transitions(rows.where("token[1] != 'flood'")), f"{tmp_path}/model")
+    sizes, sum_up = [], sequences.session_likelihood
+
+    def measured(scored_pairs):
+        sizes.extend(size for _, size in scored_pairs.groupBy(F.spark_partition_id()).count().collect())
+        return sum_up(scored_pairs)
 
-    pairs = sequences.bigrams(read_arrivals(spark, f"{tmp_path}/inbox", "token array<string>"))
-    scored = sequences.lookup_transitions(pairs, load_transitions(spark, f"{tmp_path}/model", with_counts=True))
-    writer = scored.select(F.spark_partition_id().alias("task")).writeStream
-    drain(writer.start(f"{tmp_path}/out", checkpointLocation=f"{tmp_path}/checkpoint"))
-    sizes = [row["count"] for row in spark.read.parquet(f"{tmp_path}/out").groupBy("task").count().collect()]
+    monkeypatch.setattr(sequences, "session_likelihood", measured)
+    drain(sessions.score_arriving_sessions(spark, f"{tmp_path}/model", f"{tmp_path}/inbox", f"{tmp_path}/out"))
     assert sum(sizes) == 9000 and max(sizes) < 9000 / 4
+    assert_rows(JobState(spark, f"{tmp_path}/out").read(sessions.SCORES), [("s", 9000, (1e-6 / 6000**2) ** (1 / 3))])

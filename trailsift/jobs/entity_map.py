@@ -1,7 +1,7 @@
 """An entity map that is kept up to date as link rows come in, daily or as a stream.
 
-Beside the map, the state holds one entity of each link seen so far. That is all a later row needs to find the
-link's group, so earlier logs are never read again.
+Beside the groups of ``entity_groups``, the state holds one entity of each link seen so far. That is all a later row
+needs to find the link's group, so earlier logs are never read again.
 """
 
 from __future__ import annotations
@@ -10,15 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailsift.jobs.daily import apply_days
+from trailsift.jobs.entity_groups import current_entity_map, unite
 from trailsift.jobs.link_tables import read_daily_links
-from trailsift.operators.resolution import resolve_edges
-from trailsift.scaling import fits_broadcast, lookup, materialize
+from trailsift.scaling import lookup, materialize
 from trailsift.sources.entity_maps import read_entity_map
 from trailsift.sources.sinks import claim_folder
 from trailsift.sources.state import JobState, StateTable
 from trailsift.storage import Paths
 
-ENTITY_MAP = StateTable("entity_map", "entity_id string, canonical_id string", key=("entity_id",))
 LINK_ANCHORS = StateTable("link_anchors", "link_id string, anchor string", found_by=("link_id",))
 SAVED_ENTRIES = StateTable("saved_entries", "entity_id string, canonical_id string")
 
@@ -26,42 +25,19 @@ _LOAD_STEP = "saved-map"
 
 
 def merge_links(state: JobState, pairs: DataFrame) -> dict[StateTable, DataFrame]:
-    """What stored distinct ``pairs`` change in the state: new entities, new links and groups that merge.
-
-    Components are found among the new rows and the groups that they touch, never over the whole map.
-    """
-    stored = state.read(LINK_ANCHORS, pairs.select("link_id") if fits_broadcast(pairs) else None)
+    """What stored distinct ``pairs`` change in the state: new entities, new links and groups that merge."""
+    smallest = pairs.groupBy("link_id").agg(F.min("entity_id").alias("smallest"), F.count("*").alias("degree"))
     anchor = F.coalesce("anchor", "smallest")
-    links = materialize(
-        pairs.groupBy("link_id")
-        .agg(F.min("entity_id").alias("smallest"), F.count("*").alias("degree"))
-        .join(stored, "link_id", "left")
-        .select(
-            "link_id",
-            anchor.alias("anchor"),
-            F.col("anchor").isNull().alias("is_new"),
-            ((F.col("degree") > 1) | (anchor != F.col("smallest"))).alias("is_shared"),
-        )
-        .where(F.col("is_new") | F.col("is_shared"))
+    links = state.attach(LINK_ANCHORS, smallest).select(
+        "link_id",
+        anchor.alias("anchor"),
+        F.col("anchor").isNull().alias("is_new"),
+        ((F.col("degree") > 1) | (anchor != F.col("smallest"))).alias("is_shared"),
     )
-    edges = lookup(pairs, links.where("is_shared"), "link_id").select("entity_id", "anchor")
-
-    # A group's smallest entity only ever falls, so the current one is the least that an entity ever had.
-    history = state.read_with_replaced(ENTITY_MAP)
-    ends = edges.select(F.explode(F.array(*edges.columns)).alias("entity_id")).distinct()
-    touched = history.join(ends, "entity_id", "left_semi")
-    current = materialize(touched.groupBy("entity_id").agg(F.min("canonical_id").alias("canonical_id")))
-    components = resolve_edges(edges.union(current).toDF("src", "dst").distinct())
-    merges = components.toDF("canonical_id", "merged_id").where(F.col("canonical_id") != F.col("merged_id"))
-
-    # Only current rows name the head of a current group, so the replaced ones match no merge.
-    heads = current.select("canonical_id").distinct()
-    moved = lookup(history, materialize(merges.join(heads, "canonical_id", "left_semi")), "canonical_id")
-    entities = pairs.select("entity_id").distinct()
-    newcomers = state.unseen(ENTITY_MAP, entities).withColumn("canonical_id", F.col("entity_id"))
-    inserted = newcomers.join(merges, "canonical_id", "left").select("entity_id", F.coalesce("merged_id", "entity_id"))
-    changed = moved.select("entity_id", "merged_id").union(inserted).toDF("entity_id", "canonical_id")
-    return {ENTITY_MAP: changed, LINK_ANCHORS: links.where("is_new")}
+    links = materialize(links.where(F.col("is_new") | F.col("is_shared")))
+    anchored = lookup(pairs, links.where("is_shared"), "link_id", "left")
+    edges = materialize(anchored.select("entity_id", F.coalesce("anchor", "entity_id")).toDF("src", "dst").distinct())
+    return unite(state, edges) | {LINK_ANCHORS: links.where("is_new")}
 
 
 def update_entity_map(spark: SparkSession, saved_map: str, log: Paths, state_path: str) -> DataFrame:
@@ -73,12 +49,12 @@ def update_entity_map(spark: SparkSession, saved_map: str, log: Paths, state_pat
     state = JobState(spark, state_path)
     if _LOAD_STEP not in state.steps:
         entries = read_entity_map(spark, saved_map).select("entity_id", "canonical_id")
-        state.commit(_LOAD_STEP, {SAVED_ENTRIES: entries, ENTITY_MAP: resolve_edges(entries.toDF("src", "dst"))})
+        state.commit(_LOAD_STEP, {SAVED_ENTRIES: entries} | unite(state, entries.toDF("src", "dst")))
     apply_days(state, read_daily_links(spark, log).distinct(), "log_day", lambda _, pairs: merge_links(state, pairs))
     saved_id = F.col("saved_id")
     change = F.when(saved_id.isNull(), "inserted").when(saved_id == F.col("canonical_id"), "unchanged")
     return (
-        state.read(ENTITY_MAP)
+        current_entity_map(state)
         .join(state.read(SAVED_ENTRIES).toDF("entity_id", "saved_id"), "entity_id", "left")
         .select("entity_id", "canonical_id", change.otherwise("updated").alias("change_kind"))
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trailsift.jobs.access import find_org_communities
-from trailsift.jobs.entity_map import ENTITY_MAP
+from trailsift.jobs.entity_groups import current_entity_map
 from trailsift.operators.periods import split_at_day, split_periods
 from trailsift.plans.raw_links import DETECTION_START
 from trailsift.plans.sequences import stored_model
@@ -71,7 +71,7 @@ def stream_hourly_shared_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_entity_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every entity's representative, with groups merged as arriving link rows connect them."""
     log = load_table(spark, data_dir, "link_log")
-    return _replayed(log, F.unix_date("log_day"), links.track_entity_map).read(ENTITY_MAP)
+    return current_entity_map(_replayed(log, F.unix_date("log_day"), links.track_entity_map))
 
 
 def stream_shared_browser_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

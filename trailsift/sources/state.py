@@ -4,7 +4,7 @@ A step writes only its new and changed rows, into folders of its own, and then a
 folders making up each table. That file is the commit: a stopped step leaves nothing that a reader sees, and
 all the tables of a job move on together. Tables are bucketed by the columns that steps look them up by, so a step of
 any size shuffles only its own rows and never the history. A step with few keys also skips the files and pages that
-cannot hold them.
+cannot hold them. A timed table, in which one key may have most of the rows, lies in sorted ranges and a folder per day.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain, takewhile
+from itertools import accumulate, chain, takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,30 +33,40 @@ TIER_FOLDERS = 16
 PUSHED_KEYS = 256
 
 _VERSION = "_version"
-
-# Spark skips Parquet files by a date but not by a zoneless time, so a timed table stores each row's day as well.
 _DAY = "_day"
 
+# Raised whenever the layout or a job's tables change, so that an older folder is refused rather than misread.
+FORMAT = 3
+
+
+class StateFormatError(ValueError):
+    """A folder holds state that another release of the library wrote."""
+
 
 @dataclass(frozen=True)
 class StateTable:
     """A table of a job's state. A row replaces earlier ones with the same ``key``; without one, rows add up.
 
-    A table without a key may name the columns that it is ``found_by``, in which few rows may be equal, or the
-    zoneless time that it is ``timed_by``, if steps read only its recent rows.
+    A table without a key may name the columns that it is ``found_by``, in which few rows may be equal. Or it may be
+    ``timed_by`` a text column and a zoneless time, if steps read only certain days of certain values.
     """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
     found_by: tuple[str, ...] = ()
-    timed_by: str | None = None
+    timed_by: tuple[str, str] | None = None
 
     @property
     def bucket_columns(self) -> tuple[str, ...]:
         """The columns that its files are bucketed by, if any."""
         return self.key or self.found_by
 
+    @property
+    def leading_column(self) -> str | None:
+        """The first column that its files are sorted by, if any."""
+        return next(iter(self.bucket_columns or self.timed_by or ()), None)
+
 
 class JobState:
     """The tables under one folder, as of its last commit. One job at a time may write to it."""
@@ -67,6 +77,8 @@ class JobState:
         commits = storage.list_names(spark, f"{path}/commits")
         self.steps = [name.removesuffix(".json").partition("_")[2] for name in commits]
         last = json.loads(storage.read_bytes(spark, f"{path}/commits/{commits[-1]}")) if commits else None
+        if last and last.get("format") != FORMAT:
+            raise StateFormatError(f"{path} is not in state format {FORMAT}; build it again in a new folder")
         self._tiers: dict[str, list[list[str]]] = last["tiers"] if last else {}
         self._n_buckets: int = last["n_buckets"] if last else shuffle_width(spark)
 
@@ -78,7 +90,7 @@ class JobState:
         written = zip(changes, run_together(self.spark, *writes), strict=True)
         tiers = self._tiers | {table.name: folders for table, folders in written}
         commit_file = f"{self.path}/commits/{len(self.steps):010d}_{step}.json"
-        content = json.dumps({"n_buckets": self._n_buckets, "tiers": tiers})
+        content = json.dumps({"format": FORMAT, "n_buckets": self._n_buckets, "tiers": tiers})
         storage.write_bytes(self.spark, commit_file, content.encode())
         self.steps.append(step)
         self._tiers = tiers
@@ -88,38 +100,53 @@ class JobState:
         folders = self._folders(table)
         rows = self._versioned(table, folders)
         if keys is not None and folders:
-            rows = _pruned(table, rows, keys)
+            rows = _pruned(rows, keys, table.leading_column)
             join = rows.join if set(keys.columns) == set(table.bucket_columns) else partial(lookup, rows)
             rows = join(keys, keys.columns, "left_semi").select(*rows.columns)
         if len(folders) > 1:
             rows = _newest(table, rows)
         return rows.drop(_VERSION, _DAY)
 
-    def read_since(self, table: StateTable, times: DataFrame) -> DataFrame:
-        """The rows of a timed table from the earliest time in the one column of ``times`` on; none if it has none."""
-        earliest = F.lit(times.toDF("time").agg(F.min("time").cast("string")).first()[0]).cast("timestamp_ntz")
-        is_recent = (F.col(_DAY) >= earliest.cast("date")) & (F.col(table.timed_by) >= earliest)
-        return self._versioned(table, self._folders(table)).where(is_recent).drop(_VERSION, _DAY)
+    def has(self, table: StateTable) -> bool:
+        """Whether any step has written to ``table``."""
+        return table.name in self._tiers
+
+    def attach(self, table: StateTable, rows: DataFrame) -> DataFrame:
+        """``rows``, distinct in the bucket columns of ``table``, with its other columns; null where it has no match."""
+        on = list(table.bucket_columns)
+        return rows.join(self.read(table, rows.select(*on) if fits_broadcast(rows) else None), on, "left")
 
-    def read_with_replaced(self, table: StateTable) -> DataFrame:
-        """The current rows of ``table`` along with some that they replaced. It takes no shuffle."""
-        return self._versioned(table, self._folders(table)).drop(_VERSION, _DAY)
+    def read_days(self, table: StateTable, wanted: DataFrame) -> DataFrame:
+        """At least those rows of a timed table whose text column and ``day`` equal a row of the stored ``wanted``.
+
+        Other days are not opened. The values wanted from the days with fewest of them are pushed into the scan, so a
+        straggler reads only its own pages of an old day, whatever else its step needs.
+        """
+        stored, day = self._versioned(table, self._folders(table)), F.col(_DAY)
+        if not self.has(table):
+            return stored.drop(_VERSION, _DAY)
+        wanted = wanted.select(table.leading_column, "day").distinct()
+        days = sorted(wanted.groupBy("day").count().collect(), key=lambda row: row["count"])
+        n_sparse = sum(total <= PUSHED_KEYS for total in accumulate(row["count"] for row in days))
+        sparse, dense = ([row.day for row in rows] for rows in (days[:n_sparse], days[n_sparse:]))
+        stragglers = _pruned(stored, wanted.where(F.col("day").isin(sparse)), table.leading_column)
+        return stored.where(day.isin(dense)).union(stragglers.where(day.isin(sparse))).drop(_VERSION, _DAY)
 
     def unseen(self, table: StateTable, rows: DataFrame) -> DataFrame:
         """Those ``rows`` that, in their own columns, equal no row that ``table`` has had.
 
         For a small step the stored rows are first narrowed to the given ones, so they need no sorting.
         """
-        if table.name not in self._tiers:
+        if not self.has(table):
             return rows
-        known = self.read_with_replaced(table)
+        known = self._versioned(table, self._folders(table))
         if fits_broadcast(rows):
-            known = lookup(_pruned(table, known, rows), rows, rows.columns, "left_semi")
+            known = lookup(_pruned(known, rows, table.leading_column), rows, rows.columns, "left_semi")
         return rows.join(known, rows.columns, "left_anti")
 
     def accumulated(self, table: StateTable, deltas: DataFrame, **merge: Callable[[str], Column]) -> DataFrame:
         """``deltas``, one per key, merged with the stored rows: by sum, or as ``merge`` says for a column."""
-        if table.name not in self._tiers:
+        if not self.has(table):
             return deltas
         stored = self.read(table, deltas.select(*table.key))
         values = [merge.get(name, F.sum)(name).alias(name) for name in stored.columns if name not in table.key]
@@ -135,7 +162,8 @@ class JobState:
             return local_table(self.spark, [], schema)
         if table.bucket_columns:
             return read_buckets(self.spark, parent, folders, schema, table.bucket_columns, self._n_buckets)
-        return self.spark.read.schema(schema).parquet(*(f"{parent}/{folder}" for folder in folders))
+        paths = (f"{parent}/{folder}" for folder in folders)
+        return self.spark.read.schema(schema).option("basePath", parent).parquet(*paths).drop("step")
 
     def _write(self, table: StateTable, rows: DataFrame) -> list[list[str]]:
         """Write a step's rows along with the tiers that they fill up, and return the table's new tiers."""
@@ -143,24 +171,26 @@ class JobState:
         columns = [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(table.schema)]
         rows = rows.select(*columns, F.lit(version).alias(_VERSION))
         if table.timed_by:
-            rows = rows.withColumn(_DAY, F.col(table.timed_by).cast("date"))
+            rows = rows.withColumn(_DAY, F.col(table.timed_by[1]).cast("date"))
         tiers = self._tiers.get(table.name, [])
         full = list(takewhile(lambda tier: len(tier) + 1 >= TIER_FOLDERS, tiers))
         if full:
             rows = _newest(table, rows.unionByName(self._versioned(table, list(chain(*full)))))
-        folder = f"{version:010d}-{uuid.uuid4().hex}"
+        folder = f"step={version:010d}-{uuid.uuid4().hex}"
+        path = f"{self.path}/{table.name}/{folder}"
         if table.bucket_columns:
-            write_buckets(rows, f"{self.path}/{table.name}/{folder}", table.bucket_columns, self._n_buckets)
+            write_buckets(rows, path, table.bucket_columns, self._n_buckets)
+        elif table.timed_by:
+            order = list(dict.fromkeys([_DAY, *table.timed_by, *rows.columns]))
+            rows.repartitionByRange(*order).sortWithinPartitions(*order).write.partitionBy(_DAY).parquet(path)
         else:
-            by_day = rows.sortWithinPartitions(_DAY) if table.timed_by else rows
-            by_day.write.parquet(f"{self.path}/{table.name}/{folder}")
+            rows.write.parquet(path)
         receiving, *higher = tiers[len(full) :] or [[]]
         return [*([] for _ in full), [*receiving, folder], *higher]
 
 
-def _pruned(table: StateTable, stored: DataFrame, keys: DataFrame) -> DataFrame:
+def _pruned(stored: DataFrame, keys: DataFrame, leading: str | None) -> DataFrame:
     """``stored``, narrowed to the ``keys`` in the text column that its files are sorted by, if they are few."""
-    leading = next(iter(table.bucket_columns), None)
     if leading not in keys.columns or keys.schema[leading].dataType != StringType() or not fits_broadcast(keys):
         return stored
     values = [value for (value,) in keys.select(leading).dropna().take(PUSHED_KEYS + 1)]

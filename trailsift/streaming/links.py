@@ -27,7 +27,9 @@ GROWTH_ALERTS = StateTable("alerts", _DEGREES, key=("link_id",))
 GROWTH_NOTICES = StateTable("notices", f"{_DEGREES}, batch_no bigint")
 
 HOURLY_PAIRS = StateTable(
-    "hourly_pairs", "hour_start timestamp_ntz, link_id string, entity_id string, n_rows bigint", timed_by="hour_start"
+    "hourly_pairs",
+    "hour_start timestamp_ntz, link_id string, entity_id string, n_rows bigint",
+    timed_by=("link_id", "hour_start"),
 )
 SHARED_HOURS = StateTable(
     "shared_hours",
@@ -77,7 +79,7 @@ def watch_hourly_sharing(spark: SparkSession, inbox: str, output: str, min_entit
     def changes_of(state: JobState, links: DataFrame, _number: int) -> Changes:
         hourly = links.groupBy(hour_start(F.col("logged_at")).alias("hour_start"), "link_id", "entity_id")
         arrived = materialize(hourly.agg(F.count("*").alias("n_rows")), spark)
-        recent = state.read_since(HOURLY_PAIRS, arrived.select("hour_start"))
+        recent = state.read_days(HOURLY_PAIRS, arrived.withColumn("day", F.to_date("hour_start")))
         stored = lookup(recent, arrived.select(*SHARED_HOURS.key).distinct(), SHARED_HOURS.key, "left_semi")
         hours = stored.unionByName(arrived).groupBy(*SHARED_HOURS.key).agg(
             F.count_distinct("entity_id").alias("n_entities"), F.sum("n_rows").alias("n_rows")
@@ -89,7 +91,7 @@ def watch_hourly_sharing(spark: SparkSession, inbox: str, output: str, min_entit
 
 
 def track_entity_map(spark: SparkSession, inbox: str, output: str) -> StreamingQuery:
-    """Resolve entities continuously. After each batch, ``jobs.entity_map.ENTITY_MAP`` is a complete map."""
+    """Resolve entities continuously. After each batch, ``entity_groups.current_entity_map`` is a complete map."""
 
     def changes_of(state: JobState, links: DataFrame, _number: int) -> Changes:
         return merge_links(state, materialize(distinct_links(links), spark))

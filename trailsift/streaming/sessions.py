@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trailsift.functions.tokens import geometric_mean
-from trailsift.operators.sequences import bigrams, lookup_transitions
+from trailsift.operators.sequences import score_sequences
 from trailsift.operators.sessions import EVENT, is_usable_event, session_transitions, usable_events
 from trailsift.scaling import lookup, materialize
 from trailsift.sources.sequences import load_transitions
@@ -18,21 +18,30 @@ from trailsift.streaming.runner import Changes, read_arrivals, start_upserts
 SCORES = StateTable("scores", "session_key string, n_pairs bigint, score double", key=("session_key",))
 
 _EVENT = "event_time timestamp_ntz, event_id bigint, page string"
-EVENTS = StateTable("events", f"session_key string, {_EVENT}", timed_by="event_time")
-SESSION_ENDS = StateTable(
-    "session_ends", f"session_key string, last_event struct<{_EVENT}>, longest_lapse double", key=("session_key",)
+EVENTS = StateTable("events", f"session_key string, {_EVENT}", timed_by=("session_key", "event_time"))
+SESSION_INDEX = StateTable(
+    "session_index", f"session_key string, last_event struct<{_EVENT}>, days array<date>", key=("session_key",)
 )
 TRANSITIONS = StateTable("transitions", PAGE_TRANSITIONS, key=("event_id",))
 INCOMPLETE_EVENTS = StateTable("quarantine", PAGE_EVENTS)
 
 
 def score_arriving_sessions(spark: SparkSession, model: str, inbox: str, output: str) -> StreamingQuery:
-    """Score sessions against a stored model as they arrive, revising a score when its session continues."""
-    pairs = bigrams(read_arrivals(spark, inbox, DAILY_SEQUENCES).select("session_key", "token")).drop("pos")
-    scores = lookup_transitions(pairs, load_transitions(spark, model, with_counts=True)).groupBy("session_key").agg(
-        F.count("*").alias("n_pairs"), geometric_mean(F.sum(F.log2("cp")), F.count("*")).alias("score")
-    )
-    return start_upserts(scores, output, lambda _state, revised, _number: {SCORES: revised})
+    """Score sessions against a stored model as they arrive, revising a score when its session continues.
+
+    Each batch is scored as a table of its own, so its frequent pairs are found and spread whether or not the model
+    knows them.
+    """
+    transitions = load_transitions(spark, model)
+
+    def pooled(score: str) -> Column:
+        return geometric_mean(F.sum(F.col("n_pairs") * F.log2(score)), F.sum("n_pairs"))
+
+    def changes_of(state: JobState, sessions: DataFrame, _number: int) -> Changes:
+        scores = materialize(score_sequences(sessions, transitions).drop("n_unseen"), spark)
+        return {SCORES: state.accumulated(SCORES, scores, score=pooled)}
+
+    return start_upserts(read_arrivals(spark, inbox, DAILY_SEQUENCES).drop("batch_day"), output, changes_of)
 
 
 def track_page_transitions(spark: SparkSession, inbox: str, output: str) -> StreamingQuery:
@@ -41,48 +50,54 @@ def track_page_transitions(spark: SparkSession, inbox: str, output: str) -> Stre
     A transition is keyed by its earlier event, so an event that falls inside one replaces it and adds another.
     """
 
+    def all_days(days: str) -> Column:
+        return F.array_distinct(F.flatten(F.collect_list(days)))
+
     def changes_of(state: JobState, events: DataFrame, _number: int) -> Changes:
         arrived = materialize(usable_events(events).distinct(), spark)
-        ends = F.min("event_time").alias("start"), F.max(F.struct(*EVENT)).alias("last_event")
-        spans = materialize(arrived.groupBy("session_key").agg(*ends))
-        stretch = arrived.unionByName(materialize(_stored_neighbours(state, spans))) if state.steps else arrived
-        transitions = materialize(session_transitions(stretch))
-        lapses = transitions.groupBy("session_key").agg(F.max("lapse_seconds").alias("longest_lapse"))
-        deltas = spans.drop("start").join(lapses, "session_key", "left")
+        by_day = arrived.groupBy("session_key", F.to_date("event_time").alias("day"))
+        spans = materialize(by_day.agg(F.min("event_time").alias("start"), F.max(F.struct(*EVENT)).alias("end")))
+        ends = spans.groupBy("session_key").agg(F.max("end").alias("last_event"), F.collect_list("day").alias("days"))
         return {
             EVENTS: arrived,
-            SESSION_ENDS: state.accumulated(SESSION_ENDS, deltas, last_event=F.max, longest_lapse=F.max),
-            TRANSITIONS: transitions,
+            SESSION_INDEX: state.accumulated(SESSION_INDEX, ends, last_event=F.max, days=all_days),
+            TRANSITIONS: _revised_transitions(state, arrived, spans) if state.steps else session_transitions(arrived),
             INCOMPLETE_EVENTS: events.where(~is_usable_event()),
         }
 
     return start_upserts(read_arrivals(spark, inbox, PAGE_EVENTS), output, changes_of)
 
 
+def _revised_transitions(state: JobState, arrived: DataFrame, spans: DataFrame) -> DataFrame:
+    """The transitions into, within and out of each span, which is a session's arrivals of one day."""
+    neighbours = materialize(_stored_neighbours(state, spans))
+    transitions = session_transitions(arrived.unionByName(neighbours.drop("only_follows")))
+    # The event after one that only follows a span was not fetched, so its stored transition stands.
+    return transitions.join(neighbours.where("only_follows"), "event_id", "left_anti")
+
+
 def _stored_neighbours(state: JobState, spans: DataFrame) -> DataFrame:
-    """The stored events that form an unbroken stretch with each session's arrivals from ``start`` to ``last_event``.
+    """The stored events inside each span and the nearest on either side, and whether one ``only_follows`` spans.
 
-    A session that simply goes on needs only its last event. A late arrival's predecessor lies no further back than
-    the session's longest lapse, so the stored events are read from there on, and not at all if nothing is late.
+    A span after all stored events needs only the last of them. Any other needs its own day and the session's active
+    days next to that, which the index names; so however late it is, it reads at most three days of one session.
     """
-    spans = spans.select("session_key", "start", F.col("last_event.event_time").alias("end"))
-    known = materialize(state.read(SESSION_ENDS, spans.select("session_key")).join(spans, "session_key"))
-    is_late = F.col("start") <= F.col("last_event.event_time")
-    continued, late = known.where(~is_late).select("session_key", "last_event.*"), known.where(is_late)
-    reach = F.make_dt_interval(secs=F.ceil(F.coalesce("longest_lapse", F.lit(0))))
-    recent = state.read_since(EVENTS, late.select(F.col("start") - reach))
-    return continued.unionByName(_stored_around(recent, late.select(*spans.columns)))
-
-
-def _stored_around(stored: DataFrame, spans: DataFrame) -> DataFrame:
-    """The stored events from their session's ``start`` to its ``end``, and the nearest one on either side."""
-    is_before, is_after = F.col("event_time") < F.col("start"), F.col("event_time") > F.col("end")
-    inner_id = F.when(~is_before & ~is_after, F.col("event_id"))
-    nearest = F.when(F.col("is_before"), F.max(F.struct(*EVENT))).otherwise(F.min(F.struct(*EVENT)))
-    return (
-        lookup(stored, spans, "session_key")
-        .withColumn("is_before", is_before)
-        .groupBy("session_key", "is_before", inner_id)
-        .agg(nearest.alias("event"))
-        .select("session_key", "event.*")
+    known = materialize(spans.join(state.read(SESSION_INDEX, spans.select("session_key")), "session_key"))
+    is_late, day = F.col("start") <= F.col("last_event.event_time"), F.col("day")
+    continued = known.where(~is_late).select("session_key", "last_event.*", F.lit(False).alias("follows"))
+    earlier, later = F.filter("days", lambda other: other < day), F.filter("days", lambda other: other > day)
+    nearby = F.explode(F.array_intersect(F.array(F.array_max(earlier), day, F.array_min(later)), "days"))
+    wanted = known.where(is_late).select("session_key", "start", "end", nearby.alias("day"))
+
+    stored = state.read_days(EVENTS, wanted).withColumn("day", F.to_date("event_time"))
+    follows, event = F.col("event_time") > F.col("end.event_time"), F.struct(*EVENT)
+    inner_id = F.when((F.col("event_time") >= F.col("start")) & ~follows, F.col("event_id"))
+    around = (
+        lookup(stored, wanted, ["session_key", "day"])
+        .withColumn("follows", follows)
+        .groupBy("session_key", "start", "follows", inner_id)
+        .agg(F.when(F.col("follows"), F.min(event)).otherwise(F.max(event)).alias("event"))
+        .select("session_key", "event.*", "follows")
     )
+    by_event = continued.unionByName(around).groupBy("session_key", *EVENT)
+    return by_event.agg(F.bool_and("follows").alias("only_follows"))

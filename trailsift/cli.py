@@ -12,7 +12,19 @@ from typing import Any, get_args, get_origin, get_type_hints
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from trailsift.jobs import access, entity_map, fields, ingest, link_tables, links, pages, sequences, training, vectors
+from trailsift.jobs import (
+    access,
+    entity_map,
+    fields,
+    ingest,
+    link_tables,
+    links,
+    pages,
+    sequences,
+    training,
+    vectors,
+    wide_site,
+)
 from trailsift.plans.catalog import list_queries
 from trailsift.session import build_session
 from trailsift.sources.sinks import require_absent, write_table
@@ -40,12 +52,14 @@ BATCH_JOBS = (
     links.resolve_entities,
     links.detect_resolved_growth,
     links.detect_with_saved_map,
+    links.trace_alerts,
     links.export_hub_graph,
     links.export_link_graph,
     fields.screen_fields,
     link_tables.build_hashed_graphs,
     link_tables.export_graph_core,
     link_tables.explain_merges,
+    link_tables.audit_merges,
     link_tables.rewrite_link_log,
     link_tables.detect_daily_growth,
     link_tables.sketch_link_days,
@@ -63,6 +77,7 @@ BATCH_JOBS = (
     pages.assemble_sequences,
     pages.build_vectors,
     pages.detect_odd_sessions,
+    wide_site.detect_odd_sequences,
     vectors.validate_vectors,
     vectors.encode_vectors,
     vectors.score_held_out,

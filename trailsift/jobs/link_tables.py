@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from trailsift import storage
 from trailsift.jobs.daily import applied_days, apply_days
 from trailsift.operators import sketches
+from trailsift.operators.critical_links import critical_links
 from trailsift.operators.forest import merge_evidence
 from trailsift.operators.graph import (
     ENTITY_AND_LINK,
@@ -25,6 +26,7 @@ from trailsift.operators.graph import (
 )
 from trailsift.operators.growth import GROWTH_THRESHOLD, check_threshold
 from trailsift.operators.links import entity_links, link_degrees
+from trailsift.operators.paths import MAX_ROUNDS
 from trailsift.operators.periods import split_at_day
 from trailsift.operators.resolution import canonicalize
 from trailsift.scaling import materialize, run_together
@@ -95,6 +97,18 @@ def explain_merges(spark: SparkSession, log: Paths, detection_start: date, outpu
     return write_table(merge_evidence(baseline), output)
 
 
+def audit_merges(
+    spark: SparkSession, log: Paths, detection_start: date, output: str, max_rounds: int = MAX_ROUNDS
+) -> DataFrame:
+    """Write for review every baseline link that alone holds a group together, and how many entities hang on it.
+
+    The job fails rather than deliver groups that are unfinished after ``max_rounds``.
+    """
+    require_absent(spark, output)
+    baseline, _ = split_at_day(read_daily_links(spark, log), detection_start)
+    return write_table(critical_links(baseline, max_rounds), output)
+
+
 def rewrite_link_log(spark: SparkSession, saved_map: str, log: Paths, output: str) -> DataFrame:
     """Rewrite a link log with each entity's representative from a saved map, laid out by ``log_day``."""
     require_absent(spark, output)

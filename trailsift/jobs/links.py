@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from trailsift.jobs.ingest import read_map_with_quarantine
 from trailsift.operators import growth, resolution
+from trailsift.operators.exposure import trace_exposure
 from trailsift.operators.graph import ENTITY_AND_LINK, HUB_DEGREE, build_graph
 from trailsift.operators.growth import GROWTH_THRESHOLD
 from trailsift.operators.links import combine_periods, entity_links, link_graph_size
+from trailsift.operators.paths import MAX_ROUNDS
 from trailsift.scaling import materialize, run_together
 from trailsift.sources.entity_maps import read_entity_map, write_entity_map
 from trailsift.sources.link_logs import DEFAULT_LAYOUT, LinkLayout, parse_link_lines, read_link_lines, read_link_log
@@ -137,22 +139,43 @@ def detect_with_saved_map(
     return write_table(alerts, f"{output}/alerts")
 
 
+def trace_alerts(
+    spark: SparkSession,
+    baseline: Paths,
+    detection: Paths,
+    output: str,
+    threshold: int = GROWTH_THRESHOLD,
+    layout: LinkLayout = DEFAULT_LAYOUT,
+    max_rounds: int = MAX_ROUNDS,
+) -> DataFrame:
+    """Follow the growth alerts outward: which entities are tied to an alerted link, how closely and through whom.
+
+    Writes the ``alerts`` and the ``entities`` reached over the links of both periods. The job fails rather than
+    deliver a trace that is unfinished after ``max_rounds``.
+    """
+    require_absent(spark, output)
+    pairs = _scan_pairs(spark, baseline, detection, output, layout)
+    alerts = write_table(growth.growing_links(growth.period_degrees(pairs), threshold), f"{output}/alerts")
+    return write_table(trace_exposure(pairs, alerts, max_rounds), f"{output}/entities")
+
+
 def export_hub_graph(
     spark: SparkSession, logs: Paths, output: str, threshold: int = HUB_DEGREE, layout: LinkLayout = DEFAULT_LAYOUT
 ) -> DataFrame:
     """Export the graph among hub entities for plotting, as JSON ``nodes`` and ``links``.
 
-    Returns the nodes, each with the ``targets`` of its links.
+    Returns the nodes, each with the ``targets`` of its links. The files don't depend on those lists fitting a row.
     """
     require_absent(spark, output)
-    nodes = materialize(resolution.hub_graph(_scan_pairs(spark, logs, [], output, layout), threshold))
-    links = nodes.select(F.col("node_id").alias("source"), F.explode("targets").alias("target"))
+    nodes, links = resolution.hub_graph(_scan_pairs(spark, logs, [], output, layout), threshold)
     run_together(
         spark,
-        lambda: nodes.drop("targets").orderBy("node_id").write.json(f"{output}/nodes"),
+        lambda: nodes.orderBy("node_id").write.json(f"{output}/nodes"),
         lambda: links.write.json(f"{output}/links"),
     )
-    return nodes
+    targets = links.groupBy("source").agg(F.sort_array(F.collect_list("target"))).toDF("node_id", "targets")
+    listed = nodes.join(targets, "node_id", "left")
+    return listed.select(*nodes.columns, F.coalesce("targets", F.array()).alias("targets"))
 
 
 def export_link_graph(spark: SparkSession, logs: Paths, output: str, layout: LinkLayout = DEFAULT_LAYOUT) -> DataFrame:

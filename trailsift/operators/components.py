@@ -13,6 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,15 +34,37 @@ def connected_components(edges: DataFrame, max_passes: int = MAX_PASSES, batch_e
 
     Direction is ignored, and an edge to itself lists a vertex that has no other. The result is stored.
     """
+    return _follow_leaders(_contract_fully(edges, max_passes, batch_edges))
+
+
+def component_layout(edges: DataFrame, max_passes: int = MAX_PASSES, batch_edges: int = BATCH_EDGES) -> DataFrame:
+    """``connected_components``, with a ``place`` by which vertices that are near each other sort close together.
+
+    Vertices that merge in a pass are ranked depth first, which keeps a chain in order. A place lists the ranks of all
+    that a vertex was merged into, last first.
+    """
+    *earlier, last = _contract_fully(edges, max_passes, batch_edges, ranked=True)
+    top = F.array(F.xxhash64("leader"))
+    layout = last.select("vertex", "leader", F.array_append(top, F.col("rank")))
+    for leaders in reversed(earlier):
+        merged = lookup(leaders, layout.toDF("leader", "component", "place"), "leader", "left")
+        component, place = F.coalesce("component", "leader"), F.array_append(F.coalesce("place", top), F.col("rank"))
+        spent, layout = layout, materialize(merged.select("vertex", component.alias("leader"), place.alias("place")))
+        release(spent, leaders)
+    return layout.toDF("vertex", "component", "place")
+
+
+def _contract_fully(edges: DataFrame, max_passes: int, batch_edges: int, ranked: bool = False) -> list[DataFrame]:
+    """Each pass's stored ``vertex`` and the ``leader`` that it merged into, and if ``ranked`` its ``rank`` there."""
     edges = materialize(edges.select("src", "dst"))
     contractions = []
     for seed in range(max_passes):
-        contractions.append(materialize(_choose_leaders(edges, seed, batch_edges)))
+        contractions.append(materialize(_choose_leaders(edges, seed, batch_edges, ranked)))
         spent, edges = edges, materialize(_contract(edges, contractions[-1]))
         release(spent)
         if edges.isEmpty():
             release(edges)
-            return _follow_leaders(contractions)
+            return contractions
     raise NotConvergedError(f"components are unfinished after {max_passes} passes")
 
 
@@ -57,24 +80,42 @@ def smallest_reachable(left: np.ndarray, right: np.ndarray, n_vertices: int) ->
     return root
 
 
-def _choose_leaders(edges: DataFrame, seed: int, batch_edges: int) -> DataFrame:
+def _depth_first_ranks(left: np.ndarray, right: np.ndarray, n_vertices: int) -> np.ndarray:
+    ends = np.concatenate([left, right])
+    neighbours = np.concatenate([right, left])[np.argsort(ends)].tolist()
+    bounds = [0, *np.bincount(ends, minlength=n_vertices).cumsum().tolist()]
+    visited, waiting = {}, list(range(n_vertices))
+    while waiting:
+        if (vertex := waiting.pop()) not in visited:
+            visited[vertex] = None
+            waiting += neighbours[bounds[vertex] : bounds[vertex + 1]]
+    return np.argsort(list(visited))
+
+
+def _choose_leaders(edges: DataFrame, seed: int, batch_edges: int, ranked: bool) -> DataFrame:
     """No offer exceeds its vertex, so the smallest vertex of a component leads itself to the end."""
 
     def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first_rank = TaskContext.get().partitionId() << 40
         for batch in rebatch(batches, batch_edges):
             vertices = pc.unique(pa.chunked_array(batch.columns)).sort()
             left, right = (pc.index_in(ends, vertices).to_numpy() for ends in batch.columns)
-            leaders = vertices.take(smallest_reachable(left, right, len(vertices)))
-            yield pa.record_batch({"vertex": vertices, "leader": leaders})
+            offers = {"vertex": vertices, "leader": vertices.take(smallest_reachable(left, right, len(vertices)))}
+            if ranked:
+                offers["rank"] = first_rank + _depth_first_ranks(left, right, len(vertices))
+                first_rank += len(vertices)
+            yield pa.record_batch(offers)
 
-    offers = edges.mapInArrow(offer, edges.toDF("vertex", "leader").schema)
-    return offers.groupBy("vertex").agg(F.min_by("leader", F.xxhash64(F.lit(seed), "leader")).alias("leader"))
+    schema = edges.toDF("vertex", "leader").schema
+    offers = edges.mapInArrow(offer, schema.add("rank", "long") if ranked else schema)
+    drawn = (F.min_by(name, F.xxhash64(F.lit(seed), "leader")).alias(name) for name in offers.columns[1:])
+    return offers.groupBy("vertex").agg(*drawn)
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     moved = edges
     for end in ("src", "dst"):
-        moved = lookup(moved, leaders.toDF(end, f"new_{end}"), end, like=edges)
+        moved = lookup(moved, leaders.select("vertex", "leader").toDF(end, f"new_{end}"), end, like=edges)
     ends = F.least("new_src", "new_dst").alias("src"), F.greatest("new_src", "new_dst").alias("dst")
     return moved.where(F.col("new_src") != F.col("new_dst")).select(*ends).distinct()
 

@@ -20,6 +20,9 @@ ORG = "Org"
 # The kinds of link in an access log, and the columns that hold them.
 ACCESS_LINKS = {"browserId": "browser_id", "IP": "ip"}
 
+# Put before their names where entities and links are vertices of one graph. Entities then sort first.
+ENTITY_MARK, LINK_MARK = "e", "l"
+
 
 def link_key(links: DataFrame) -> list[str]:
     """The columns that identify a link in ``links``."""
@@ -104,6 +107,17 @@ def shared_memberships(pairs: DataFrame) -> DataFrame:
     return materialize(lookup(pairs.select("entity_id", *key), shared, key))
 
 
+def bipartite_edges(pairs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Each pair as an edge from its marked entity ``src`` to its marked link ``dst``, with the columns ``keep``."""
+    entity, link = F.concat(F.lit(ENTITY_MARK), "entity_id"), F.concat(F.lit(LINK_MARK), "link_id")
+    return pairs.select(entity.alias("src"), link.alias("dst"), *keep)
+
+
+def marked_names(rows: DataFrame, mark: str) -> DataFrame:
+    """The rows whose ``vertex`` bears ``mark``, with its plain name again."""
+    return rows.where(F.col("vertex").startswith(mark)).withColumn("vertex", F.substr("vertex", F.lit(len(mark) + 1)))
+
+
 def link_triplets(links: DataFrame) -> DataFrame:
     """Each pair with its ``weight`` and the degrees of both its ends."""
     edges, key = materialize(weighted_links(links)), link_key(links)

@@ -155,25 +155,21 @@ def cluster_profiles(links: DataFrame) -> DataFrame:
     return sized.select("canonical_id", F.coalesce("count", F.lit(1)).alias("n_entities"), *clusters.columns[1:])
 
 
-def hub_graph(pairs: DataFrame, threshold: int = HUB_DEGREE) -> DataFrame:
-    """From stored distinct pairs: the co-occurrence graph among the hubs, as a row per node.
+def hub_graph(pairs: DataFrame, threshold: int = HUB_DEGREE) -> tuple[DataFrame, DataFrame]:
+    """From stored distinct pairs: the nodes and the edges of the co-occurrence graph among the hubs.
 
-    Nodes have ``entity_id``, ``node_id`` from 0, ``in_degree`` in the whole graph, ``component``, and their higher
-    neighbours as ``targets``. Hubs are picked and numbered first, so only the edges to be drawn are listed, and
-    those are shuffled once.
+    Nodes have ``entity_id``, ``node_id`` from 0, ``in_degree`` in the whole graph and ``component``; edges lead from a
+    ``source`` to a higher ``target``. Hubs are picked and numbered first, so only the edges to be drawn are listed.
     """
     members = shared_memberships(pairs)
     hubs = neighbour_counts(members).where(F.col("in_degree") > threshold).select("entity_id", "in_degree")
     nodes = number_rows(hubs, ["entity_id"], "node_id", start=0)
     numbered = lookup(members, nodes.drop("in_degree"), "entity_id")
     hub_members = materialize(numbered.select(F.col("node_id").alias("entity_id"), "link_id", "link_degree"))
-    components = resolve_entities(hub_members).toDF("node_id", "component")
-    targets = member_pairs(hub_members).groupBy("entity_a").agg(F.sort_array(F.collect_set("entity_b")))
-    listed = nodes.join(components, "node_id", "left").join(targets.toDF("node_id", "targets"), "node_id", "left")
-    return listed.select(
-        "entity_id",
-        "node_id",
-        "in_degree",
-        F.coalesce("component", "node_id").alias("component"),
-        F.coalesce("targets", F.array()).alias("targets"),
+    components, edges = run_together(
+        pairs.sparkSession,
+        lambda: resolve_entities(hub_members).toDF("node_id", "component"),
+        lambda: materialize(member_pairs(hub_members).drop("link_id").distinct().toDF("source", "target")),
     )
+    component = F.coalesce("component", "node_id").alias("component")
+    return nodes.join(components, "node_id", "left").select("entity_id", "node_id", "in_degree", component), edges

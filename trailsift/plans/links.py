@@ -137,3 +137,9 @@ def approx_link_growth_screen(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_similar_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of entities that have at least half of their links in common, likely the same actor."""
     return similarity.similar_entities(_all_links(spark, data_dir))
+
+
+def critical_merge_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The baseline links that alone hold a group together, and how many entities would come loose without each."""
+    log = table_path(data_dir, "link_log")
+    return link_tables.audit_merges(spark, log, DETECTION_START, scratch_path(spark, "critical"))

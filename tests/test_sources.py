@@ -7,13 +7,14 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tests.support import assert_rows, frame, write_lines
+from trailsift import storage
 from trailsift.jobs import ingest
 from trailsift.jobs.links import detect_growth
 from trailsift.plans import access, raw_links
 from trailsift.sources import archive
 from trailsift.sources.access_logs import read_access_lines, read_access_log
 from trailsift.sources.entity_maps import read_entity_map, write_entity_map
-from trailsift.sources.link_logs import LinkLayout, read_link_log
+from trailsift.sources.link_logs import LinkLayout, read_link_lines, read_link_log
 from trailsift.sources.tables import SCHEMAS, SchemaError, table_path
 
 DAY_1, DAY_2 = date(2025, 3, 1), date(2025, 3, 2)
@@ -115,11 +116,25 @@ def test_an_entity_map_survives_saving_or_is_refused(spark, tmp_path):
 def test_archived_files_come_back_under_any_name_and_stay_inside_their_folder(spark, tmp_path):
     names = ["a[1]", "a:b", "k=v/part-1", " back\\slash ", "x/*", "x", "../outside", "/absolute", "_hidden", "", "/"]
     rows = [(name, name) for name in [*names, "a+/=b%2F", "x/part+00000.txt", "é" * 600]]
-    paths = archive.restore_access_files(frame(spark, "file_name string, raw_line string", *rows), f"{tmp_path}/logs")
-    assert_rows(read_access_lines(spark, paths, archived=True), rows)
+    folder = archive.restore_access_files(frame(spark, "file_name string, raw_line string", *rows), f"{tmp_path}/logs")
+    assert_rows(read_access_lines(spark, folder, archived=True), rows)
     assert [path.name for path in tmp_path.iterdir()] == ["logs"]
 
 
+def test_restoring_many_parts_takes_no_storage_call_for_each(spark, tmp_path, monkeypatch):
+    calls, locate = [], storage._locate
+    monkeypatch.setattr(storage, "_locate", lambda *given: calls.append(given[1]) or locate(*given))
+    columns = "string(id) raw_line", "string(id % 10) file_name", "date '2025-03-01' + int(id % 2) log_day"
+    lines = spark.range(0, 240, numPartitions=24).selectExpr(*columns)
+
+    folder = archive.restore_access_files(lines, f"{tmp_path}/access")
+    assert_rows(read_access_lines(spark, folder, archived=True), ((str(n % 10), str(n)) for n in range(240)))
+    second_day = read_link_lines(spark, archive.restore_link_files(lines, f"{tmp_path}/links")[DAY_2])
+    assert_rows(second_day, ((DAY_2, "links-2025-03-02.csv.gz", str(n)) for n in range(1, 240, 2)))
+    assert [path[-3:] for path in second_day.inputFiles()] == [".gz"] * 24
+    assert calls == [f"{tmp_path}/links"]
+
+
 def test_a_line_keeps_its_byte_order_mark_even_if_it_opens_a_restored_file(spark, tmp_path):
     mark, day = archive.BYTE_ORDER_MARK, date(2025, 3, 10)
     links = [(n, day, "v1", f"{mark}l,t,v,e{n}") for n in range(20)] + [(20, day, "v1", mark * 2), (21, day, "v1", "")]

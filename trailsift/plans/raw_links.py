@@ -21,8 +21,8 @@ DETECTION_START = date(2025, 3, 10)
 def _period_files(spark: SparkSession, data_dir: str, by_layout: bool = False) -> tuple[list[str], list[str]]:
     lines = load_table(spark, data_dir, "link_lines")
     files = archive.restore_link_files(lines, scratch_path(spark, "logs"), by_layout)
-    baseline = [path for day, paths in files.items() if day < DETECTION_START for path in paths]
-    detection = [path for day, paths in files.items() if day >= DETECTION_START for path in paths]
+    baseline = [pattern for day, pattern in files.items() if day < DETECTION_START]
+    detection = [pattern for day, pattern in files.items() if day >= DETECTION_START]
     return baseline, detection
 
 
@@ -54,6 +54,11 @@ def saved_map_degree_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return links.detect_with_saved_map(spark, saved_map, *periods, scratch_path(spark, "growth"))
 
 
+def trace_alert_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every entity that shared links tie to a link with a growth alert: in how many hops, and through whom."""
+    return links.trace_alerts(spark, *_period_files(spark, data_dir), scratch_path(spark, "exposure"))
+
+
 def hub_graph_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline's hub entities with their component and the hubs that their edges point to."""
     baseline, _ = _period_files(spark, data_dir)
@@ -69,7 +74,7 @@ def baseline_graph_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def screen_link_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every named field tried as the link: its values, how widely they are shared, and the alerts they would raise."""
     headers = archive.restore_headers(load_table(spark, data_dir, "link_headers"), scratch_path(spark, "headers"))
-    by_folder = {archive.layout_folder(layout): path for layout, path in headers.items()}
+    by_folder = {archive.layout_key(layout): path for layout, path in headers.items()}
     periods = _period_files(spark, data_dir, by_layout=True)
     return fields.screen_fields(spark, *periods, by_folder, scratch_path(spark, "fields"))
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from trailsift import storage
 from trailsift.frames import local_table
 from trailsift.functions.fields import backtick_fields, computed_once
-from trailsift.sources.archive import archived_name
+from trailsift.sources.archive import read_restored_access_lines
 from trailsift.sources.malformed import handle_malformed
 from trailsift.storage import Paths
 
@@ -23,14 +23,14 @@ def read_access_lines(spark: SparkSession, paths: Paths, archived: bool = False)
     """Each ``raw_line`` of the given files, folders and patterns, with its ``file_name``.
 
     The name starts at the last part of the given path before any wildcard: ``/logs/testing`` and ``/logs/testing/*``
-    both give names such as ``testing/2025-03-05``. Logs that ``archive.restore_access_files`` wrote are ``archived``:
-    their parts take the name of the file that they were archived under.
+    both give names such as ``testing/2025-03-05``. Folders from ``archive.restore_access_files`` are ``archived``:
+    their parts take the names that their manifest has for them.
     """
-    frames = [_read_path(spark, path, archived) for path in storage.as_list(paths)]
+    frames = [(read_restored_access_lines if archived else _read_path)(spark, path) for path in storage.as_list(paths)]
     return reduce(DataFrame.union, frames) if frames else local_table(spark, [], "file_name string, raw_line string")
 
 
-def _read_path(spark: SparkSession, path: str, archived: bool) -> DataFrame:
+def _read_path(spark: SparkSession, path: str) -> DataFrame:
     uri, absolute = F.col("_metadata.file_path"), storage.absolute_path(spark, path)
     before_wildcard = re.match(r"(?:\\.|[^*?\[{])*", absolute)[0]
     depth = max(1, before_wildcard.count("/") - (before_wildcard != absolute))
@@ -38,7 +38,6 @@ def _read_path(spark: SparkSession, path: str, archived: bool) -> DataFrame:
     relative = F.replace(uri, F.concat(parents.otherwise(F.substring_index(uri, "/", depth)), F.lit("/")))
     # In a path, unlike in a form, a plus sign stands for itself.
     file_name = F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))
-    file_name = archived_name(file_name) if archived else file_name
     lines = spark.read.text(path, recursiveFileLookup=True)
     return lines.select(file_name.alias("file_name"), F.col("value").alias("raw_line"))
 

@@ -2,28 +2,28 @@
 
 Lines read back exactly as they were archived. A text reader takes a byte-order mark that opens a file for the file's
 own, so a file whose first line starts with one is given another in front. A large file comes back in parts, one for
-each task that holds some of its lines.
+each task that holds some of its lines. Parts stay where their tasks wrote them and get their names from their paths, so
+the driver neither lists nor moves them one by one.
 """
 
 from __future__ import annotations
 
 import hashlib
-import re
+from collections.abc import Mapping
 from datetime import date
-from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trailsift import storage
-from trailsift.scaling import scratch_path
+from trailsift.scaling import lookup, run_together
 
 MAX_LAYOUTS = 10_000
 
 BYTE_ORDER_MARK = "\ufeff"
 
-# File systems limit a name to 255 bytes.
-_NAME_CHARS = 200
+# The levels of folders above a restored part.
+LOG_LEVEL, _LAYOUT_LEVEL, _FILE_LEVEL = "restored_log", "restored_layout", "restored_file"
 
 
 def _opened_safely(is_first: Column) -> Column:
@@ -31,69 +31,69 @@ def _opened_safely(is_first: Column) -> Column:
     return F.concat(F.when(needs_mark, BYTE_ORDER_MARK).otherwise(""), "raw_line").alias("raw_line")
 
 
-def _write_lines_by(lines: DataFrame, file_key: Column, compression: str) -> dict[str, list[str]]:
-    """Write ``raw_line`` into scratch files and return them by ``file_key``, which must be fit for a folder name."""
-    spark = lines.sparkSession
-    keyed, is_marked = lines.select(file_key.alias("key"), "raw_line"), F.col("raw_line").startswith(BYTE_ORDER_MARK)
+def _write_parts(lines: DataFrame, folder: str, keys: Mapping[str, Column], compression: str) -> None:
+    """Write ``raw_line`` in a level of folders for each of ``keys``. The last one's name may end in ``~<number>``."""
+    *_, last = names = list(keys)
+    keyed = lines.select(*keys.values(), "raw_line").toDF(*names, "raw_line")
+    is_marked = F.col("raw_line").startswith(BYTE_ORDER_MARK)
     # The rare lines with a mark go to parts of their own, whose first line is known.
-    place = F.row_number().over(Window.partitionBy("key").orderBy("raw_line"))
-    marked = keyed.where(is_marked).withColumn("key", F.concat_ws("~", "key", F.spark_partition_id().cast("string")))
+    place = F.row_number().over(Window.partitionBy(*names).orderBy("raw_line"))
+    marked = keyed.where(is_marked).withColumn(last, F.concat_ws("~", last, F.spark_partition_id().cast("string")))
     placed = keyed.where(~is_marked).withColumn("place", F.lit(0)).union(marked.withColumn("place", place))
-    opened = placed.sortWithinPartitions("key", "place").select("key", _opened_safely(F.col("place") == 1))
-    root = scratch_path(spark, "lines")
-    opened.write.partitionBy("key").text(root, compression=compression)
+    opened = placed.sortWithinPartitions(*names, "place").select(*names, _opened_safely(F.col("place") == 1))
+    opened.write.partitionBy(*names).text(folder, compression=compression)
 
-    parts: dict[str, list[str]] = {}
-    for folder in storage.list_names(spark, root):
-        found = (f"{root}/{folder}/{name}" for name in storage.list_names(spark, f"{root}/{folder}"))
-        parts.setdefault(folder.removeprefix("key=").partition("~")[0], []).extend(found)
-    return parts
 
+def _folder_key(path: Column, level: str) -> Column:
+    """The key of a restored part's folder at ``level``, or null for any other path."""
+    after = F.substring_index(path, f"/{level}=", -1)
+    return F.when(path.contains(f"/{level}="), F.substring_index(F.substring_index(after, "/", 1), "~", 1))
 
-def layout_folder(layout: str) -> str:
-    """The name of the folder that ``restore_link_files`` keeps a layout's files in."""
+
+def layout_key(layout: str) -> str:
+    """The name under which ``restore_link_files`` keeps a layout."""
     return hashlib.sha256(layout.encode()).hexdigest()
 
 
-def restore_link_files(lines: DataFrame, folder: str, by_layout: bool = False) -> dict[date, list[str]]:
-    """Write archived link lines as ``links-<day>-<part>.csv.gz``, and return each day's files.
+def restored_link_names(path: Column) -> tuple[Column, Column]:
+    """The log's name and the ``layout_key`` of a part that ``restore_link_files`` wrote; null for any other path."""
+    return _folder_key(path, LOG_LEVEL), _folder_key(path, _LAYOUT_LEVEL)
 
-    With ``by_layout``, each file has lines of one layout and lies in its ``layout_folder``.
-    """
-    subfolder = F.sha2("layout", 256) if by_layout else F.lit("all")
-    files: dict[date, list[str]] = {}
-    for key, parts in _write_lines_by(lines, F.concat_ws("_", subfolder, "log_day"), "gzip").items():
-        layout, day = key.split("_")
-        for number, part in enumerate(parts):
-            path = f"{folder}/{layout}/links-{day}-{number:05d}.csv.gz"
-            storage.rename(lines.sparkSession, part, path)
-            files.setdefault(date.fromisoformat(day), []).append(path)
-    return files
 
+def restore_link_files(lines: DataFrame, folder: str, by_layout: bool = False) -> dict[date, str]:
+    """Write archived link lines as the gzip parts of ``links-<day>.csv.gz``, and return a pattern for each day's.
 
-def _escaped_name(name: str) -> str:
-    """Any text as a relative path of visible folders. It has no ``=`` of its own, so that can serve as padding."""
-    steps = (quote(step, safe="").replace("_", "%5F") for step in name.split("/"))
-    visible = (f"={step}" if step[:1] in ("", ".") else step for step in steps)
-    return "/".join(re.sub(f".{{{_NAME_CHARS}}}(?=.)", r"\g<0>+/=", step) for step in visible)
+    With ``by_layout``, each part has lines of one layout.
+    """
+    layout = F.sha2("layout", 256) if by_layout else F.lit("all")
+    name = F.concat(F.lit("links-"), F.col("log_day").cast("string"), F.lit(".csv.gz"))
+    _write_parts(lines, folder, {LOG_LEVEL: name, _LAYOUT_LEVEL: layout}, "gzip")
+    logs = storage.list_names(lines.sparkSession, folder)
+    days = (log.removeprefix(f"{LOG_LEVEL}=links-").removesuffix(".csv.gz") for log in logs)
+    return {date.fromisoformat(day): f"{folder}/{log}/*" for day, log in zip(days, logs, strict=True)}
 
 
-def archived_name(path: Column) -> Column:
-    """The ``file_name`` that a part written by ``restore_access_files`` belongs to, from its path in that folder."""
-    return F.url_decode(F.regexp_replace(path, r"/[^/]*$|\+/|=", ""))
+def restore_access_files(lines: DataFrame, folder: str) -> str:
+    """Write archived access lines into ``folder``, for readers that are told that it is ``archived``, and return it.
 
+    A ``file_name`` may be any text, so its parts lie under its digest, and a manifest table holds the names.
+    """
+    digest = F.sha2("file_name", 256)
+    manifest = lines.select("file_name").distinct().select(digest.alias("digest"), "file_name")
+    run_together(
+        lines.sparkSession,
+        lambda: _write_parts(lines, f"{folder}/parts", {_FILE_LEVEL: digest}, "none"),
+        lambda: manifest.write.parquet(f"{folder}/manifest"),
+    )
+    return folder
 
-def restore_access_files(lines: DataFrame, folder: str) -> list[str]:
-    """Write archived access lines under their ``file_name``, and return the paths right inside ``folder``.
 
-    Each file becomes a folder of parts with an escaped name, so readers must be told that the logs are ``archived``.
-    """
-    spark, file_key = lines.sparkSession, F.sha2("file_name", 256)
-    names = dict(lines.select("file_name").distinct().select(file_key, "file_name").collect())
-    for key, parts in _write_lines_by(lines, file_key, "none").items():
-        for number, part in enumerate(parts):
-            storage.rename(spark, part, f"{folder}/{_escaped_name(names[key])}/part+{number:05d}.txt")
-    return [f"{folder}/{name}" for name in storage.list_names(spark, folder)]
+def read_restored_access_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_name`` and ``raw_line`` of all that ``restore_access_files`` wrote into ``folder``."""
+    manifest = spark.read.schema("digest string, file_name string").parquet(f"{folder}/manifest")
+    digest = _folder_key(F.col("_metadata.file_path"), _FILE_LEVEL).alias("digest")
+    lines = spark.read.text(f"{folder}/parts", recursiveFileLookup=True).select(digest, "value")
+    return lookup(lines, manifest, "digest", "left").select("file_name", F.col("value").alias("raw_line"))
 
 
 def restore_entity_map(lines: DataFrame, folder: str) -> str:

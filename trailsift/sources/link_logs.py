@@ -14,6 +14,7 @@ from trailsift import storage
 from trailsift.frames import local_table
 from trailsift.functions.fields import comma_fields, computed_once, is_well_quoted, quoted_field, starts_plainly
 from trailsift.scaling import lookup
+from trailsift.sources.archive import LOG_LEVEL, restored_link_names
 from trailsift.sources.malformed import handle_malformed
 from trailsift.sources.tables import SchemaError
 from trailsift.storage import Paths
@@ -65,18 +66,23 @@ DEFAULT_LAYOUT = LinkLayout()
 
 
 def day_of_file(path: str) -> date:
-    """The day that a log file is named by."""
-    found = re.search(_DAY_PATTERN, path.rpartition("/")[2])
+    """The day that a log file, or the log of a restored part, is named by."""
+    restored = f"/{LOG_LEVEL}="
+    found = re.search(_DAY_PATTERN, path.rpartition(restored if restored in path else "/")[2])
     if not found:
         raise ValueError(f"{path} is not named by a day, as in links-2025-03-06.csv.gz")
     return date.fromisoformat(found.group())
 
 
+def _file_name() -> Column:
+    return F.coalesce(restored_link_names(F.col("_metadata.file_path"))[0], "_metadata.file_name")
+
+
 def read_link_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     """Each ``raw_line`` with its ``source_file`` and ``log_day``: the date in that file's name, if it has one."""
     if not paths:
         return local_table(spark, [], "log_day date, source_file string, raw_line string")
-    file_name = F.col("_metadata.file_name")
+    file_name = _file_name()
     day = F.regexp_extract(file_name, _DAY_PATTERN, 0).try_cast("date")
     lines = spark.read.text(storage.as_list(paths))
     return lines.select(day.alias("log_day"), file_name.alias("source_file"), F.col("value").alias("raw_line"))
@@ -87,8 +93,9 @@ def read_layout_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     if not paths:
         return local_table(spark, [], "layout string, source_file string, raw_line string")
     folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-    layout = F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B")))
-    lines = spark.read.text(storage.as_list(paths)).select(layout, "_metadata.file_name", "value")
+    _, restored = restored_link_names(F.col("_metadata.file_path"))
+    layout = F.coalesce(restored, F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B"))))
+    lines = spark.read.text(storage.as_list(paths)).select(layout, _file_name(), "value")
     return lines.toDF("layout", "source_file", "raw_line")
 
 

@@ -97,6 +97,7 @@ def as_if_huge(spark, monkeypatch):
     monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 3)
     monkeypatch.setattr(skew, "MAX_HOT_KEYS", 20)
+    monkeypatch.setattr(skew, "FULL_TASK_BYTES", 1)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from dataclasses import asdict, astuple
 from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +23,7 @@ from trailsift.operators.network import count_parameters, mirrored_widths
 from trailsift.operators.reconstruction import unusable_vectors, usable_vectors
 from trailsift.operators.shards import DEFAULT_SHARDING, Sharding, Shards, sharded
 from trailsift.operators.training import DEFAULT_SETTINGS, Settings, TrainingState
-from trailsift.scaling import run_together, spread
+from trailsift.scaling import meanwhile, run_together, spread
 from trailsift.sources.sinks import claim_folder, replace_partitions, require_absent, write_once
 from trailsift.sources.vectors import (
     VECTOR_WIDTH,
@@ -66,15 +67,17 @@ def run_and_evaluate(
     """
     spark = train.sparkSession
     log.info("the network has %d parameters", count_parameters(mirrored_widths(width)))
-    mean, (n_test, in_bag) = run_together(
-        spark, lambda: training.mean_vector(train, width), lambda: _count_and_draw(test, train, key)
-    )
+
+    def measure() -> tuple[np.ndarray | None, int, DataFrame]:
+        n_test = test.count()
+        return training.mean_vector(train, width), n_test, reconstruction.draw_vectors(train, n_test, key)
 
     def run(settings: Settings) -> DataFrame:
         with sharded(train, width, settings.batch_size, sharding, key) as shards:
-            log.info("%d training and %d test vectors of %d cells", shards.n_vectors, n_test, width)
             log.info("an epoch of %s takes %d rounds on %d shards", settings.tag, len(shards.rounds), shards.n_busy)
             state = training.fit_shards(shards, settings)
+        mean, n_test, in_bag = yardsticks.result()
+        log.info("%d training and %d test vectors of %d cells", shards.n_vectors, n_test, width)
         results = {
             "test_errors": reconstruction.reconstruction_error(test, state.network, mean),
             "in_bag_errors": reconstruction.reconstruction_error(in_bag, state.network),
@@ -90,12 +93,8 @@ def run_and_evaluate(
         write_run_metrics(local_table(spark, [figures], RUNS), output, "runs", settings)
         return test_errors
 
-    return run_together(spark, *(partial(run, settings) for settings in runs))
-
-
-def _count_and_draw(test: DataFrame, train: DataFrame, key: str) -> tuple[int, DataFrame]:
-    n_test = test.count()
-    return n_test, reconstruction.draw_vectors(train, n_test, key)
+    with meanwhile(spark, measure) as yardsticks:
+        return run_together(spark, *(partial(run, settings) for settings in runs))
 
 
 def _losses(spark: SparkSession, state: TrainingState, shards: Shards) -> DataFrame:

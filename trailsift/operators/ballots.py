@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailsift.operators.crowds import Crowds
-from trailsift.scaling import first_per_group, lookup, materialize, part_counts, tiled_join
+from trailsift.scaling import first_per_group, lookup, materialize, part_counts, task_count, tiled_join
 from trailsift.sources.buckets import BucketedLog
 
 TALLY_KEY = ("id", "part")
@@ -30,6 +30,7 @@ class Ballots:
     edges: DataFrame
     crowds: Crowds | None
     n_parts: Callable[[str], Column]
+    max_buckets: int
 
     @classmethod
     def of(cls, edges: DataFrame, crowds: Crowds | None = None, degrees: DataFrame | None = None) -> Ballots:
@@ -40,13 +41,15 @@ class Ballots:
         """
         ends = edges.select(F.explode(F.array("src", "dst")).alias("vertex"))
         n_parts = part_counts(ends, "vertex") if degrees is None else part_counts(degrees, "vertex", "n_edges")
+        max_buckets = task_count(edges if degrees is None else degrees)
         edges = edges.select("src", F.col("dst").alias("id"), "votes", "first_votes")
         if crowds:
             # A member finds its own vote in the tally of each of its links, and takes those back.
             own_votes = -F.col("n_crowded_links")
             edges = edges.union(crowds.entities.select("entity_id", "entity_id", own_votes, own_votes))
         parted = edges.withColumn("part", F.pmod(F.hash("id"), n_parts("src")))
-        return cls(BucketedLog(edges.sparkSession, ["src", "part"]).append(parted), crowds, n_parts)
+        stored = BucketedLog(edges.sparkSession, ["src", "part"], max_buckets).append(parted)
+        return cls(stored, crowds, n_parts, max_buckets)
 
     def in_every_part(self, rows: DataFrame, vertex: str = "id") -> DataFrame:
         """A copy of each row for every ``part`` of its ``vertex``."""

@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailsift.scaling import lookup, materialize, rebatch, release
+from trailsift.scaling import lookup, materialize, rebatch, release, task_count
 
 # Bounds a task's memory. It has no bearing on the result.
 BATCH_EDGES = 500_000
@@ -107,7 +107,8 @@ def _choose_leaders(edges: DataFrame, seed: int, batch_edges: int, ranked: bool)
             yield pa.record_batch(offers)
 
     schema = edges.toDF("vertex", "leader").schema
-    offers = edges.mapInArrow(offer, schema.add("rank", "long") if ranked else schema)
+    # The fuller a batch, the more of its edges meet in it.
+    offers = edges.coalesce(task_count(edges)).mapInArrow(offer, schema.add("rank", "long") if ranked else schema)
     drawn = (F.min_by(name, F.xxhash64(F.lit(seed), "leader")).alias(name) for name in offers.columns[1:])
     return offers.groupBy("vertex").agg(*drawn)
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailsift.operators.components import NotConvergedError, component_layout
-from trailsift.scaling import lookup, materialize, number_rows, release, run_together
+from trailsift.scaling import lookup, materialize, number_rows, release, run_together, task_count
 from trailsift.sources.buckets import BucketedLog
 
 # Bounds a task's memory. It has no bearing on the result.
@@ -44,7 +44,8 @@ class BlockedGraph:
         numbered = number_rows(placed, ["place", "src", "dst"], "number", start=0)
         blocked = numbered.select(F.floor(F.col("number") / BLOCK_EDGES).alias("block"), "src", "dst")
         seats = blocked.select("block", F.explode(F.array("src", "dst")).alias("vertex")).distinct()
-        stored = run_together(spark, lambda: BucketedLog(spark, ["block"]).append(blocked), lambda: materialize(seats))
+        by_block = BucketedLog(spark, ["block"], task_count(numbered))
+        stored = run_together(spark, lambda: by_block.append(blocked), lambda: materialize(seats))
         return cls(*stored, layout.drop("place"))
 
     def nearest(self, starts: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:

@@ -36,14 +36,14 @@ class Standing:
     def __init__(self, ballots: Ballots) -> None:
         spark = ballots.edges.sparkSession
         self._ballots = ballots
-        self._moves = BucketedLog(spark, ["id"], merge=_latest)
-        self._tally = BucketedLog(spark, TALLY_KEY, merge=summed)
+        self._moves = BucketedLog(spark, ["id"], ballots.max_buckets, merge=_latest)
+        self._tally = BucketedLog(spark, TALLY_KEY, ballots.max_buckets, merge=summed)
         self._n_updates = 0
         self.frontier: DataFrame | None = None
 
     def labels(self) -> DataFrame:
         """Each ``id`` with its ``label`` as it stands now."""
-        return _latest(self._moves.read()).select("id", "label")
+        return self._moves.read_merged().select("id", "label")
 
     def update(self, labels: DataFrame) -> None:
         """Give some vertices these labels. Those that it moves are the new ``frontier``."""

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
 
@@ -19,3 +20,12 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(copy_context().run, inherit(action)) for action in actions]
         return [future.result() for future in running]
+
+
+@contextmanager
+def meanwhile(spark: SparkSession, action: Callable[[], Any]) -> Iterator[Future]:
+    """Run ``action`` like ``run_together`` during a block, which may wait for its result and ends no sooner than it."""
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+        yield running
+        running.result()

@@ -24,6 +24,9 @@ SALTS_PER_PARTITION = 8
 MIN_SPLIT_BYTES = 4 << 20
 MIN_TASK_BYTES = 256 << 10
 
+# A task of light work pays from this size.
+FULL_TASK_BYTES = 2 << 20
+
 # Where a key has many rows on both sides of a join, they meet in tiles of about this many by this many.
 TILE_ROWS = 256
 
@@ -43,7 +46,8 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size of ``rows``, which for a stored table goes by its files."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
@@ -66,7 +70,7 @@ def fits_broadcast(table: DataFrame) -> bool:
     The files that it reads have to be within ``spark.sql.autoBroadcastJoinThreshold``. Unless they are far below that,
     it is also measured, since text with long common parts can take many times its stored size in memory.
     """
-    stored, limit = _estimated_bytes(table), _broadcast_limit(table)
+    stored, limit = estimated_bytes(table), _broadcast_limit(table)
     if stored > limit or stored * UNMEASURED_INFLATION <= limit * ALLOWED_INFLATION:
         return stored <= limit
     if table not in _known_plain_bytes:
@@ -74,11 +78,16 @@ def fits_broadcast(table: DataFrame) -> bool:
     return _known_plain_bytes[table] <= limit * ALLOWED_INFLATION
 
 
+def task_count(rows: DataFrame) -> int:
+    """How many tasks, or buckets, the stored size of ``rows`` is worth at most."""
+    return min(max(1, math.ceil(estimated_bytes(rows) / FULL_TASK_BYTES)), 2**31 - 1)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Before work that is heavy per row, deal out an input too small for Spark to give each core a split."""
     if rows.isStreaming:
         return rows
-    cores, size = rows.sparkSession.sparkContext.defaultParallelism, _estimated_bytes(rows)
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows)
     wanted = min(cores, size // MIN_TASK_BYTES)
     return rows.repartition(wanted) if wanted > max(1, size // MIN_SPLIT_BYTES) else rows
 
@@ -149,7 +158,7 @@ def lookup(
 
     def shuffled(side: DataFrame) -> DataFrame:
         # Left to itself, Spark would go by the stored size and broadcast the table after all.
-        return side.hint("merge") if _estimated_bytes(table) <= _broadcast_limit(table) else side
+        return side.hint("merge") if estimated_bytes(table) <= _broadcast_limit(table) else side
 
     sampled = rows if like is None else like
     hot = {} if sampled.isStreaming else _hot_keys(sampled, keys, weight)

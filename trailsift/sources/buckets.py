@@ -57,11 +57,16 @@ class BucketedLog:
     """
 
     def __init__(
-        self, spark: SparkSession, columns: Sequence[str], merge: Callable[[DataFrame], DataFrame] = lambda rows: rows
+        self,
+        spark: SparkSession,
+        columns: Sequence[str],
+        max_buckets: int,
+        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> None:
         self._spark, self._columns, self._merge = spark, columns, merge
-        self._path, self._n_buckets = scratch_path(spark, "log"), shuffle_width(spark)
+        self._path, self._n_buckets = scratch_path(spark, "log"), min(max_buckets, shuffle_width(spark))
         self._folders: list[str] = []
+        self._newest: DataFrame | None = None
         self._schema = ""
 
     def append(self, rows: DataFrame, merged: bool = False) -> DataFrame:
@@ -71,11 +76,16 @@ class BucketedLog:
         self._schema = ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
         dealt = rows.repartition(self._n_buckets, *self._columns)
         self._folders.append(self._write(self._merge(dealt) if merged else rows))
-        return self._read(self._folders[-1:])
+        self._newest = self._read(self._folders[-1:])
+        return self._newest
 
     def read(self) -> DataFrame:
         """All rows so far, after at least one addition."""
-        return self._read(self._folders)
+        return self._read(self._folders) if len(self._folders) > 1 else self._newest
+
+    def read_merged(self) -> DataFrame:
+        """All rows so far, merged. The first addition is taken to be merged already."""
+        return self._merge(self.read()) if len(self._folders) > 1 else self.read()
 
     def _write(self, rows: DataFrame) -> str:
         folder = uuid.uuid4().hex

@@ -22,15 +22,17 @@ from pyspark.sql.types import StringType, StructType
 
 from trailsift import storage
 from trailsift.frames import local_table
-from trailsift.scaling import first_per_group, fits_broadcast, lookup, run_together, shuffle_width
+from trailsift.scaling import estimated_bytes, first_per_group, fits_broadcast, lookup, run_together, shuffle_width
 from trailsift.sources.buckets import read_buckets, write_buckets
 
 # This many folders of one tier are written again as one folder of the next. So both the folders that a reader opens
 # and the times that a row is written grow only with the logarithm of the number of steps.
 TIER_FOLDERS = 16
 
-# Up to this many keys of a step are pushed into the scan of the history. It has no bearing on the result.
+# Up to this many keys of a step of at most this size are pushed into the scan of the history. Neither has any bearing
+# on the result.
 PUSHED_KEYS = 256
+SMALL_STEP_BYTES = 32 << 10
 
 _VERSION = "_version"
 _DAY = "_day"
@@ -100,7 +102,7 @@ class JobState:
         folders = self._folders(table)
         rows = self._versioned(table, folders)
         if keys is not None and folders:
-            rows = _pruned(rows, keys, table.leading_column)
+            rows = _pruned(rows, keys, table.leading_column) if _is_small(keys) else rows
             join = rows.join if set(keys.columns) == set(table.bucket_columns) else partial(lookup, rows)
             rows = join(keys, keys.columns, "left_semi").select(*rows.columns)
         if len(folders) > 1:
@@ -114,7 +116,7 @@ class JobState:
     def attach(self, table: StateTable, rows: DataFrame) -> DataFrame:
         """``rows``, distinct in the bucket columns of ``table``, with its other columns; null where it has no match."""
         on = list(table.bucket_columns)
-        return rows.join(self.read(table, rows.select(*on) if fits_broadcast(rows) else None), on, "left")
+        return rows.join(self.read(table, rows.select(*on) if _is_small(rows) else None), on, "left")
 
     def read_days(self, table: StateTable, wanted: DataFrame) -> DataFrame:
         """At least those rows of a timed table whose text column and ``day`` equal a row of the stored ``wanted``.
@@ -140,8 +142,10 @@ class JobState:
         if not self.has(table):
             return rows
         known = self._versioned(table, self._folders(table))
+        if _is_small(rows):
+            known = _pruned(known, rows, table.leading_column)
         if fits_broadcast(rows):
-            known = lookup(_pruned(known, rows, table.leading_column), rows, rows.columns, "left_semi")
+            known = lookup(known, rows, rows.columns, "left_semi")
         return rows.join(known, rows.columns, "left_anti")
 
     def accumulated(self, table: StateTable, deltas: DataFrame, **merge: Callable[[str], Column]) -> DataFrame:
@@ -189,9 +193,13 @@ class JobState:
         return [*([] for _ in full), [*receiving, folder], *higher]
 
 
+def _is_small(step: DataFrame) -> bool:
+    return estimated_bytes(step) <= SMALL_STEP_BYTES
+
+
 def _pruned(stored: DataFrame, keys: DataFrame, leading: str | None) -> DataFrame:
     """``stored``, narrowed to the ``keys`` in the text column that its files are sorted by, if they are few."""
-    if leading not in keys.columns or keys.schema[leading].dataType != StringType() or not fits_broadcast(keys):
+    if leading not in keys.columns or keys.schema[leading].dataType != StringType():
         return stored
     values = [value for (value,) in keys.select(leading).dropna().take(PUSHED_KEYS + 1)]
     # Bytes that are not valid UTF-8 become U+FFFD in a pushed filter, which would then miss their rows.

@@ -2,9 +2,11 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 
 from tests.support import assert_matches_sql, assert_rows, executed_plan, frame
 from trailsift.llm import bit_slices, queries, queries_sql, top_k
+from trailsift.llm.tables import SCHEMAS
 
 VECTORS = "vec_id bigint, embedding array<double>, score string"
 
@@ -32,7 +34,8 @@ def test_search_over_many_blocks_with_ties_and_odd_rows(spark):
     rng = np.random.default_rng(0)
     usable = {i: (rng.integers(-2, 3, 4) / 200).tolist() for i in range(-5, 150)}
     usable |= {200: [0.0] * 4, 201: [], 202: [0.5], 203: [1.0, -1.0, 0.25, 0.5, 900.0], 204: [-1e6, 1e6]}
-    unusable = [(300, None), (301, [1.0, None]), (302, [math.nan]), (303, [-math.inf]), (304, [1e300]), (None, [9.0])]
+    usable |= {205: [0.01, 0.0, 0.0, 0.0, 0.0, -1e20]}
+    unusable = [(300, None), (301, [1.0, None]), (302, [math.nan]), (303, [-math.inf]), (None, [9.0])]
     rows = [*usable.items(), *unusable, (7, usable[7]), (202, [0.75])]
     vectors = top_k.quantise(frame(spark, VECTORS, *((*row, "clash") for row in rows)))
     found = top_k.search_index(top_k.build_index(vectors, block_rows=50), vectors, k=5, block_queries=40)
@@ -46,5 +49,19 @@ def test_a_query_gets_all_other_rows_if_they_are_few(spark, vectors):
     assert_rows(top_k.top_inner_products(table, table, k=5), best_by_trying_all(vectors, vectors, 5))
 
 
+def test_large_finite_vectors_take_part(spark, tmp_path):
+    vectors = {0: [1.0, 0.0], 1: [2e7, 0.0], 2: [0.5, 0.5], 50: [0.0, 2e7]}
+    rows = ((i, vector, None) for i, vector in vectors.items())
+    frame(spark, SCHEMAS["embeddings"], *rows).write.parquet(f"{tmp_path}/embeddings.parquet")
+    assert_rows(queries.best_matching_vectors(spark, str(tmp_path)), best_by_trying_all(vectors, [0, 50], 5))
+
+
+def test_only_a_reported_score_beyond_a_bigint_fails_the_job(spark):
+    table = frame(spark, VECTORS, (0, [1e9], None), (1, [1.0], None), (2, [-1e9], None))
+    assert_rows(top_k.top_inner_products(table, table.limit(1), k=1), [(0, 1, 1, 256 * 256 * 10**9)])
+    with pytest.raises(PySparkException, match="score of 2 under 0 does not fit"):
+        top_k.top_inner_products(table, table.limit(1), k=2).collect()
+
+
 def test_best_matching_vectors(spark, sample_dir):
     assert_matches_sql(queries.best_matching_vectors(spark, sample_dir), sample_dir, queries_sql.BEST_MATCHES)

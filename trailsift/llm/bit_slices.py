@@ -67,7 +67,7 @@ def weighted_sums(slices: np.ndarray, weights: np.ndarray) -> tuple[Sliced, np.n
         if n_terms := used.sum(axis=1).max():
             picks = np.sort(np.where(used, operand_of, zero))[:, :n_terms].T
             total[bit:] = add(total[bit:], add_up([bitmaps.take(picks, axis=0) for bitmaps in operands]))
-    return total, (2**n_slices - 1) * np.where(weights < 0, magnitudes, 0).sum(axis=1)
+    return total, (2**n_slices - 1) * np.where(weights < 0, magnitudes, 0).sum(axis=1).astype(object)
 
 
 def select_top(numbers: Sliced, eligible: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -86,9 +86,9 @@ def select_top(numbers: Sliced, eligible: np.ndarray, k: int) -> tuple[np.ndarra
 
 
 def read_values(numbers: Sliced, sums: np.ndarray, items: np.ndarray) -> np.ndarray:
-    """The values at the positions ``(sums, items)``, modulo 2^64."""
+    """The values at the positions ``(sums, items)``, as Python integers of any size."""
     words, shifts = items // 64, (items % 64).astype(np.uint64)
-    values = np.zeros(len(items), np.uint64)
-    for bit, bitmaps in enumerate(numbers[:64]):
-        values |= (bitmaps[sums, words] >> shifts & 1) << bit
-    return values.view(np.int64)
+    values = np.zeros(len(items), object)
+    for bit, bitmaps in enumerate(numbers):
+        values += (bitmaps[sums, words] >> shifts & 1).astype(object) << bit
+    return values

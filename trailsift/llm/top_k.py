@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailsift.llm import bit_slices
@@ -19,34 +19,47 @@ from trailsift.llm.arrays import ragged_range
 from trailsift.scaling import materialize, rebatch, shuffle_width
 
 SCALE = 256
+
+# A block of the index and one of queries are about equally large, which copies least of both.
 BLOCK_ROWS = 16_384
-BLOCK_QUERIES = 256
+BLOCK_QUERIES = 2048
 
 # Queries are evaluated together until a bitmap has this many words: enough to hide call costs, few enough to cache.
 WORDS_AT_ONCE = 2048
 
-INDEX = "ids array<bigint>, minima array<bigint>, slices binary"
+INDEX = "ids array<bigint>, minima array<double>, slices binary"
+
+# A score of this size or more, either way, is passed on as just this size, and cannot be reported.
+SCORE_LIMIT = 2**63 - 1
 
 
 def quantise(vectors: DataFrame, scale: int = SCALE) -> DataFrame:
     """``vec_id`` and ``cells``, which has ``floor(scale * x)`` for each component ``x`` of ``embedding``.
 
-    Left out are rows without an id, vectors that are null or hold a null or non-finite component, and vectors so
-    long (3e9 after scaling) that an inner product might not fit a bigint. Of the usable rows that share an id, the
-    smallest vector counts. Other columns are ignored.
+    Cells are whole numbers held as doubles, so no finite vector is too large. Left out are only rows without an id, and
+    vectors that are null or hold a null or non-finite component. Of the usable rows that share an id, the smallest
+    vector counts. Other columns are ignored.
     """
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    usable = F.col("vec_id").isNotNull() & (F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x) < 9e18)
-    cells = F.transform(scaled, lambda x: F.floor(x))
+
+    def floored(x: Column) -> Column:
+        scaled = x.cast("double") * scale
+        return F.when(F.abs(scaled) < 2.0**53, F.floor(scaled).cast("double")).otherwise(scaled)
+
+    usable = F.col("vec_id").isNotNull() & F.forall("embedding", lambda x: F.abs(x) < math.inf)
     by_id = vectors.where(usable).groupBy(F.col("vec_id").cast("bigint").alias("vec_id"))
-    return by_id.agg(F.min(cells).alias("cells"))
+    return by_id.agg(F.min(F.transform("embedding", floored)).alias("cells"))
+
+
+def _unbounded(values: np.ndarray) -> np.ndarray:
+    return np.frompyfunc(int, 1, 1)(values)
 
 
 def _matrix(cells: pa.ListArray, min_width: int = 1) -> np.ndarray:
+    """The rows as 64-bit integers, or as Python's own where sums of them might not fit those."""
     widths = cells.value_lengths().to_numpy()
-    matrix = np.zeros((len(cells), widths.max(initial=min_width)), np.int64)
+    matrix = np.zeros((len(cells), widths.max(initial=min_width)))
     matrix[np.repeat(np.arange(len(cells)), widths), ragged_range(widths)] = cells.flatten().to_numpy()
-    return matrix
+    return matrix.astype(np.int64) if np.abs(matrix).max() < 2**31 else _unbounded(matrix)
 
 
 def build_index(quantised: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -58,7 +71,8 @@ def build_index(quantised: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame
             values = _matrix(block["cells"])
             minima = values.min(axis=0)
             slices = bit_slices.slice_values(values - minima).tobytes()
-            yield pa.record_batch({"ids": [block["vec_id"].to_numpy()], "minima": [minima], "slices": [slices]})
+            ids = block["vec_id"].to_numpy()
+            yield pa.record_batch({"ids": [ids], "minima": [minima.astype(float)], "slices": [slices]})
 
     return quantised.mapInArrow(index_blocks, INDEX)
 
@@ -75,7 +89,8 @@ def _search_block(block: pa.StructScalar, k: int, exclude_own: bool) -> Iterator
         sums, excess = bit_slices.weighted_sums(slices, weights)
         eligible = bit_slices.to_bitmaps((ids != query_ids[:, None]) | (not exclude_own))
         query, row = bit_slices.select_top(sums, eligible, k)
-        scores = bit_slices.read_values(sums, query, row) + (weights @ minima - excess)[query]
+        exact = bit_slices.read_values(sums, query, row) + (weights @ _unbounded(minima) - excess)[query]
+        scores = np.clip(exact, -SCORE_LIMIT, SCORE_LIMIT).astype(np.int64)
         yield pa.record_batch({"query_id": query_ids[query], "vec_id": ids[row], "score": scores})
 
 
@@ -101,7 +116,9 @@ def search_index(
 
     found = tiles.mapInArrow(search_tiles, "query_id bigint, vec_id bigint, score bigint")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    best = found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    too_large = F.raise_error(F.format_string("the score of %s under %s does not fit a bigint", "vec_id", "query_id"))
+    return best.withColumn("score", F.when(F.abs("score") < SCORE_LIMIT, F.col("score")).otherwise(too_large))
 
 
 def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int, scale: int = SCALE) -> DataFrame:
@@ -109,6 +126,7 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int, scale: in
 
     Both tables have ``vec_id`` and ``embedding``; ``quantise`` says which rows take part. Ties go to the smaller
     id, and the shorter of two vectors is filled up with zeros. With fewer than ``k`` other vectors a query gets
-    them all, so an empty table on either side gives no rows.
+    them all, so an empty table on either side gives no rows. The job fails if a score that it has to report does not
+    fit a bigint.
     """
     return search_index(materialize(build_index(quantise(vectors, scale))), quantise(queries, scale), k)

@@ -1,6 +1,8 @@
 # All messages in this file are made up for the tests.
 import random
-from collections import defaultdict
+import re
+import textwrap
+from collections import Counter, defaultdict
 
 from tests.llm.support import made_up_text, read_rows
 from tests.support import assert_rows, executed_plan, frame
@@ -50,6 +52,62 @@ def test_quotes_link_replies_and_are_taken_out(spark):
     assert not any(word in executed_plan(parts) for word in ("Python", "Arrow", "Pandas"))
 
 
+def test_code_and_comparisons_are_not_quotes(spark):
+    own = [
+        "Try this:\n```python\n>>> 1 + 1\nSam wrote:\n> 2\n```\n",
+        ">= 5 to pass.\n",
+        "~~~~\n~~~\n> still code\n~~~~~\nDone.",
+        "Kim wrote:\n>= 3\n```\n> never closed",
+    ]
+    texts = {text: text for text in own} | {f"> ```\n> >= 1\n{text}": text.strip() for text in own}
+    texts |= {f"{own[0]}> after the code": own[0].strip(), "```inline``` only\n> quoted": "```inline``` only"}
+    table = frame(spark, "text string", *zip(texts))
+    assert_rows(table.select("text", quotes.without_quotes(table.text)), texts.items())
+    levels = quotes.passage_hashes(table.withColumn("id", table.text), "id").where("level > 0").select("id", "level")
+    assert_rows(levels, ((text, 1) for text in texts if text not in own))
+
+
+def plain_parents(texts):
+    """The place that each message of one conversation answers, by trying every earlier message."""
+
+    def passages(text, level):
+        lines = [line.lstrip("> ") if line.count(">") == level else "" for line in text.lower().split("\n")]
+        sentences = re.split(r"[.!?](?=\s)|\n\n", "\n".join(lines))
+        return {re.sub("[^a-z0-9]", "", part) for part in lines + sentences} - {""}
+
+    claims = defaultdict(list)
+    for place, text in enumerate(texts):
+        sources = {}
+        for level in (1, 2, 3):
+            votes = Counter()
+            for passage in passages(text, level):
+                if writers := [earlier for earlier in range(place) if passage in passages(texts[earlier], 0)]:
+                    votes[writers[-1]] += len(passage)
+            if votes:
+                source = max(votes, key=lambda writer: (votes[writer], writer))
+                child = sources.get(level - 1, -1) if sources else place
+                claims[child] += [(not sources, source)] * (source < child)
+                sources[level] = source
+    return [None, *(max(claims[place], default=(None, place - 1))[1] for place in range(1, len(texts)))]
+
+
+def test_nested_rewrapped_and_repeated_quotes_link_as_in_a_plain_search(spark, monkeypatch):
+    monkeypatch.setattr(threads, "BLOCK_MESSAGES", 6)
+    rng, rows, expected = random.Random(3), [], []
+    for conv_id in range(25):
+        sentences, own, texts = [f"{made_up_text(rng.random(), 6).capitalize()}." for _ in range(14)], [], []
+        for _ in range(rng.randint(2, 16)):
+            quoted = [(level, rng.choice(own)) for level in (3, 2, 1) if own and rng.random() < 0.55]
+            lines = ["> " * level + line for level, text in quoted for line in textwrap.wrap(text, rng.randint(15, 90))]
+            own.append(rng.choice(" \n").join(rng.sample(sentences, rng.randint(1, 3))))
+            texts.append("\n".join([*lines, own[-1]]))
+        rows += [(conv_id, turn, "user", text) for turn, text in enumerate(texts)]
+        expected += [(conv_id, turn, *row) for turn, row in enumerate(zip(own, plain_parents(texts)))]
+    linked = threads.link_replies(frame(spark, MESSAGES, *rows))
+    assert_rows(linked.select("conv_id", "turn", "text", "reply_to"), expected)
+    assert plain_parents(["Go on.", "No.", "Go on.", "Why?", "> Go on.\nFine."])[-1] == 2
+
+
 def test_a_large_tree_is_read_depth_first(spark, as_if_huge, many_partitions):
     rng, replies = random.Random(0), defaultdict(list)
     rows = [(1, 0, "user", "Message 0")]

@@ -1,4 +1,7 @@
-"""Quoted lines in messages, as in e-mail and Markdown: a line's leading ``>`` marks give its level."""
+"""Quoted lines in messages, as in e-mail and Markdown: a line's leading ``>`` marks give its level.
+
+Lines in fenced code and lines that start with ``>=`` are the author's own.
+"""
 
 from __future__ import annotations
 
@@ -7,30 +10,49 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_MARKS = r"^[ \t>]*>"
-_QUOTED_LINE = r"(?md)^[ \t]*>.*\n?"
+_MARKS = r"^[ \t>]*>(?!=)"
+_QUOTED_LINE = r"^[ \t]*>(?!=).*\n?"
+
+# A fenced code block, up to a fence at least as long or else to the end of the text. It is the pattern's first group.
+_CODE = r"(^[ \t]*(`{3,}+|~{3,}+)[^`\n]*\n(?s:.*?)(?:^[ \t]*\2[`~]*[ \t\r]*$|\z))"
 
 # A line such as "On Monday, Sam wrote:" belongs to the quote that it introduces. Testing its last character first
 # spares most lines the search.
-_ATTRIBUTION = r"(?md)^(?=.*+(?<=[: \t\r])).{0,200}\b(?:wrote|writes):[ \t\r]*\n(?=(?:[ \t\r]*\n)?[ \t]*>)"
+_ATTRIBUTION = r"^(?=.*+(?<=[: \t\r])).{0,200}\b(?:wrote|writes):[ \t\r]*\n(?=(?:[ \t\r]*\n)?[ \t]*>(?!=))"
 
 # Any character but a letter, a digit, a space, a line end or the stop that ends a sentence.
 _NOISE = r"[^a-z \n\p{L}\p{N}](?<![.!?](?=\s))"
 
 
 def _has_quote(text: Column) -> Column:
-    return text.contains(">") & text.rlike(_QUOTED_LINE)
+    return text.contains(">") & text.rlike(f"(?md){_QUOTED_LINE}")
+
+
+def _removed_outside_code(text: Column, line: str) -> Column:
+    return F.regexp_replace(text, f"(?md){_CODE}|{line}", "$1")
 
 
 def _without_attributions(text: Column) -> Column:
     introduces = text.contains("wrote:") | text.contains("writes:")
-    return F.when(introduces, F.regexp_replace(text, _ATTRIBUTION, "")).otherwise(text)
+    return F.when(introduces, _removed_outside_code(text, _ATTRIBUTION)).otherwise(text)
 
 
 def without_quotes(text: Column) -> Column:
     """The author's own lines, without the blank space that quotes leave at either end. Other texts are unchanged."""
-    own_lines = F.regexp_replace(_without_attributions(text), _QUOTED_LINE, "")
-    return F.when(_has_quote(text), F.btrim(own_lines, F.lit(" \t\r\n"))).otherwise(text)
+
+    def trimmed(own_lines: Column) -> Column:
+        return F.when(own_lines != text, F.btrim(own_lines, F.lit(" \t\r\n"))).otherwise(text)
+
+    # Passing the lines through an array has them worked out only once.
+    own_lines = F.array(_removed_outside_code(_without_attributions(text), _QUOTED_LINE))
+    return F.when(_has_quote(text), F.transform(own_lines, trimmed)[0]).otherwise(text)
+
+
+def _lines(text: Column) -> Column:
+    """The lines of a text, with a block of code as one."""
+    has_code = text.contains("```") | text.contains("~~~")
+    text = _without_attributions(text)
+    return F.when(has_code, F.regexp_extract_all(text, F.lit(f"(?md){_CODE}|^.*"), 0)).otherwise(F.split(text, "\n"))
 
 
 def _replaced(text: Column, changes: Mapping[str, str]) -> Column:
@@ -49,7 +71,7 @@ def passage_hashes(messages: DataFrame, key: str) -> DataFrame:
     Own text is level 0. Passages are the lines and the sentences of a level, so a quote matches whether it was cut
     short or wrapped anew. They are reduced to their letters and digits in lower case, and empty ones are left out.
     """
-    lines = messages.select(key, F.split(_without_attributions(F.col("text")), "\n").alias("lines"))
+    lines = messages.select(key, _lines(F.col("text")).alias("lines"))
     lines = lines.withColumn("levels", F.transform("lines", _level))
     of_level = F.zip_with("lines", "levels", lambda line, level: F.when(level == F.col("level"), line).otherwise(""))
 

@@ -1,6 +1,6 @@
 """Chat formatting by quotation linking: who answers whom, in reply order, with the quotes taken out.
 
-A quoted passage is joined by its hash to the message that first wrote it. That makes each conversation a tree of
+A quoted passage is joined by its hash to the message that last wrote it. That makes each conversation a tree of
 replies, which is read depth first. Only Spark's own functions are used, and no step holds a whole conversation, or
 all replies to one message, in one task.
 """
@@ -19,6 +19,9 @@ MESSAGE_COLUMNS = ("conv_id", "turn", "role", "text")
 MESSAGE_TEMPLATE = "<|%s|>\n%s\n"
 PART_MESSAGES = 256
 
+# Sources are sought among this many messages at a time. It has no bearing on the result.
+BLOCK_MESSAGES = 4096
+
 # A message is known by its conversation and by its place there in the order of turns.
 _PLACE = ["conversation", "place"]
 
@@ -36,13 +39,30 @@ def _places(messages: DataFrame) -> DataFrame:
     return materialize(ranked.select("conversation", F.col("n_before").alias("place"), last_place, "turn", "message"))
 
 
+def _nearest_sources(passages: DataFrame) -> DataFrame:
+    """Each quoted passage with the nearest earlier ``source`` that has it as its own text, if there is one.
+
+    The search runs in blocks of places. A block of a longer conversation is handed the last source before it.
+    """
+    passages = passages.withColumn("block", F.floor(F.col("place") / BLOCK_MESSAGES))
+    same_passage, own_place = ["passage", "conversation"], F.when(F.col("level") == 0, F.col("place"))
+
+    def latest_before(place: Column, order: str, *within: str) -> Column:
+        earlier = Window.partitionBy(*same_passage, *within).orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
+        return F.max(place).over(earlier)
+
+    blocks = passages.where(F.col("last_place") >= BLOCK_MESSAGES).groupBy(*same_passage, "block")
+    handed_on = blocks.agg(F.max(own_place).alias("place")).withColumn("place", latest_before(F.col("place"), "block"))
+    rows = passages.unionByName(handed_on.dropna().withColumn("level", F.lit(0)), allowMissingColumns=True)
+    sourced = rows.withColumn("source", latest_before(own_place, "place", "block"))
+    return sourced.where(F.col("level") > 0).dropna(subset="source")
+
+
 def _quoted_parents(messages: DataFrame, places: DataFrame) -> DataFrame:
     """The ``parent`` of each message for which quotes tell one, and whether a ``nested`` quote told it."""
     levels = lookup(passage_hashes(spread(messages), "message"), places, "message", like=messages)
-    passages = materialize(levels.select(*_PLACE, "level", "passages")).select(*_PLACE, "level", F.inline("passages"))
-    quotes, own = passages.where(F.col("level") > 0), passages.where(F.col("level") == 0)
-    originals = own.groupBy("passage", "conversation").agg(F.min("place").alias("source"))
-    matches = lookup(quotes, originals, ["passage", "conversation"]).where(F.col("source") < F.col("place"))
+    kept = (*_PLACE, "last_place", "level")
+    matches = _nearest_sources(materialize(levels.select(*kept, "passages")).select(*kept, F.inline("passages")))
     votes = matches.groupBy(*_PLACE, "level", "source").agg(F.sum("n_chars").alias("n_chars"))
     sources = votes.groupBy(*_PLACE, "level").agg(F.max(F.struct("n_chars", "source"))["source"].alias("parent"))
 
@@ -127,7 +147,8 @@ def link_replies(messages: DataFrame) -> DataFrame:
 
     ``reply_to`` is the turn that it answers, and ``linked_by`` says how that is known:
 
-    - ``quote``: it is the earlier message that wrote most of the outermost quote found, the later one on a tie;
+    - ``quote``: it is the earlier message that wrote most of the outermost quote found, the later one on a tie, where
+      a passage that several wrote counts for the nearest;
     - ``nested quote``: a later message quotes both, one within the other;
     - ``order``: nothing tells, so it is the message before.
 

@@ -36,7 +36,7 @@ def plain_spans(text):
 
 
 PARTS = [*"a@._+-( 10é", "b.c", "@d.e", "256", "1.2", "0000", " at ", " dot ", "[at]", "(.)", "two ", "\u200b", "１"]
-PARTS += ["&commat;", "&#49;", "&#11;", "%40", "_at_", "_dot_", " @ "]
+PARTS += ["&commat;", "&#49;", "&#11;", "%40", "_at_", "_dot_", " @ ", "-at-", "-dot-", "org", "oh ", "\n"]
 
 
 @settings(max_examples=600, deadline=None, database=None, derandomize=True)
@@ -54,6 +54,10 @@ def test_plain_spans_are_those_of_the_patterns_and_no_text_with_spans_is_skipped
         ("email", "jo [at] example [dot] org"),
         ("email", "Jo DOT Doe AT mail dot example dot org"),
         ("email", "jo(at)example.org"),
+        ("email", "jo  [at]  example\n[ dot ]\r\norg"),
+        ("email", "jo-at-example-dot-org"),
+        ("email", "jo at my-example dot co dot uk"),
+        ("email", "jo at example dot it"),
         ("email", "jo_at_example_dot_org"),
         ("email", "jo @ example.org"),
         ("email", "&#106;o&commat;example&#x2E;or&#103;"),
@@ -65,6 +69,7 @@ def test_plain_spans_are_those_of_the_patterns_and_no_text_with_spans_is_skipped
         ("card", "four one one one 1111-1111 111 ONE"),
         ("card", "４１１１ １１１１ 𝟏𝟏𝟏𝟏 ١١١١"),
         ("phone", "plus one (202) five five five-zero one four two"),
+        ("phone", "plus one two oh two five five five oh one Oh oh"),
     ],
 )
 def test_a_disguised_span_covers_exactly_its_source_characters(kind, disguise):
@@ -72,8 +77,26 @@ def test_a_disguised_span_covers_exactly_its_source_characters(kind, disguise):
     assert [(span.kind, text[span.start : span.end]) for span in spans_in(text) if span.disguised] == [(kind, disguise)]
 
 
+@pytest.mark.parametrize("identifier", ["４１１１ １１１１ １１１１ １１１１", "+1 202 555 0142", "192[.]0[.]2[.]77"])
+@pytest.mark.parametrize("sentence", ["{} two days ago", "number one {}", "{} oh well"])
+def test_a_number_word_beside_an_identifier_neither_hides_it_nor_goes_with_it(sentence, identifier):
+    text = sentence.format(identifier)
+    assert [text[span.start : span.end] for span in spans_in(text)] == [identifier]
+
+
 @pytest.mark.parametrize(
-    "text", ["meet me at home. Then at two", "look at example.org", "at the dot com party", "we sat at the dot com"]
+    "text",
+    [
+        "meet me at home. Then at two",
+        "look at example.org",
+        "at the dot com party",
+        "we sat at the dot com",
+        "look at that dot product",
+        "good at computing dot products",
+        "stare at each dot on the page",
+        "aim at red dot in the middle",
+        "a look-at-polka-dot-dress day",
+    ],
 )
 def test_ordinary_prose_has_no_spans(text):
     assert spans_in(text) == []

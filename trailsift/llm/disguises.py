@@ -6,7 +6,7 @@ import html
 import re
 import unicodedata
 from bisect import bisect_right
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -19,15 +19,25 @@ LOOK_ALIKES = (
 )
 DIGIT_NAMES = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
 
+# Where both "at" and "dot" are bare words: the domain endings that are believed beside those of two letters, English
+# words of two letters that are believed only at the end of a clause, and words that are not believed as a host.
+DOMAIN_ENDINGS = ("app", "biz", "com", "dev", "edu", "example", "gov", "info", "int", "mil", "net", "org", "xyz")
+SHORT_WORDS = "am an as at be by do go he if in is it me my no of on or so to up us we".split()
+DETERMINERS = "a an any each every her his its my one our some that the their these this those your".split()
+
 _DIGIT_NAME = rf"\b(?:{'|'.join(DIGIT_NAMES)})\b"
-_OPEN, _CLOSE = r"[\[({<] ?", r" ?[\])}>]"
-_DOT = rf"(?: ?{_OPEN}(?:dot|\.){_CLOSE} ?| dot |_dot_)"
+_GAP = r"\s{0,4}"
+_OPEN, _CLOSE = rf"[\[({{<]{_GAP}", rf"{_GAP}[\])}}>]"
+_MARKED_DOT, _BARE_DOT = rf"(?:{_GAP}{_OPEN}(?:dot|\.){_CLOSE}{_GAP}|_dot_)", "(?: dot |-dot-)"
+_DOT = f"(?:{_MARKED_DOT}|{_BARE_DOT})"
 _HOST = "[a-z0-9.-]{1,253}"
+_ENDING = rf"(?:{'|'.join(DOMAIN_ENDINGS)}|(?!(?:{'|'.join(SHORT_WORDS)})[\s'-]\w)[a-z]{{2}})\b"
+_SPELLED_DOMAIN = rf"{_HOST}(?: dot {_HOST}){{0,5}}(?:{_MARKED_DOT}[a-z]{{2}}|{_BARE_DOT}{_ENDING})"
 _ENTITY = "&(?:#[0-9]{2,6}|#x[0-9a-f]{2,5}|commat|period|plus);"
 _UNUSUAL = "[^\x00-\x7f\xc0-\xff]"
 
 # Without a match of this, no transducer can bring a digit or an at sign into a text. Python and RE2 read it alike.
-MAY_BE_DISGUISED = rf"{_UNUSUAL}|(?i:{_DIGIT_NAME}|{_ENTITY}| dot |_dot_|{_OPEN}(?:at|dot|\.))"
+MAY_BE_DISGUISED = rf"{_UNUSUAL}|(?i:{_DIGIT_NAME}|{_ENTITY}|{_BARE_DOT}|_dot_|{_OPEN}(?:at|dot|\.))"
 
 
 class Edit(NamedTuple):
@@ -72,20 +82,29 @@ def _ascii_forms() -> dict[int, str]:
 
 _ASCII_FORMS = _ascii_forms()
 
-CASCADE = (
+CHARACTERS = (
     Transducer(_ENTITY, html.unescape),
     Transducer("%(?:40|2b|2e)", unquote),
     Transducer("[\xad\u200b-\u200f\u2060\ufeff]+", lambda invisible: ""),
     Transducer(f"{_UNUSUAL}+", lambda run: run.translate(_ASCII_FORMS)),
+)
+SPELLED_DIGITS = (
     Transducer(
         rf"(?:(?<=[0-9])[ -])?{_DIGIT_NAME}(?:[ -](?=[0-9]|{_DIGIT_NAME}))?",
         lambda name: str(DIGIT_NAMES.index(name.strip(" -").lower())),
     ),
+    # "Oh" is a zero only beside a digit.
+    Transducer(
+        r"(?<=[0-9])(?:[ -]oh\b){1,15}(?:[ -](?=[0-9]))?|\b(?:oh[ -]){1,15}(?=[0-9])",
+        lambda run: "0" * run.lower().count("oh"),
+    ),
+)
+MARKS = (
     Transducer(r"\bplus ?(?=[0-9])", lambda word: "+"),
     # A bare "at" is an ordinary word, unless a domain with a disguised dot follows. A lone "@" needs any domain.
     Transducer(
-        rf" ?{_OPEN}(?:at|@){_CLOSE} ?"
-        rf"|(?<=[a-z0-9])(?: at |_at_)(?!(?:the|an?) )(?={_HOST}{_DOT}[a-z]{{2}})"
+        rf"{_GAP}{_OPEN}(?:at|@){_CLOSE}{_GAP}"
+        rf"|(?<=[a-z0-9])(?: at |_at_|-at-)(?!(?:{'|'.join(DETERMINERS)})[ -]dot)(?={_SPELLED_DOMAIN})"
         rf"|(?<=[a-z0-9]) @ (?={_HOST}(?:\.|{_DOT})[a-z]{{2}})",
         lambda disguise: "@",
     ),
@@ -103,17 +122,34 @@ def _source_of(edits: list[Edit], position: int) -> tuple[int, int]:
     return position, position + 1
 
 
-class Undisguised:
-    """A text after the whole cascade, with the way back to its source."""
+@dataclass(frozen=True)
+class Reading:
+    """A text after some transducers, with each one's ``edits`` as the way back to its source."""
+
+    text: str
+    edits: tuple[list[Edit], ...] = ()
 
-    def __init__(self, source: str) -> None:
-        self.text, self._edits = source, []
-        for transducer in CASCADE:
-            self.text, edits = transducer.apply(self.text)
-            self._edits.append(edits)
+    def after(self, transducers: Sequence[Transducer]) -> Reading:
+        """This reading passed through more transducers."""
+        text, edits = self.text, list(self.edits)
+        for transducer in transducers:
+            text, made = transducer.apply(text)
+            edits.append(made)
+        return Reading(text, tuple(edits))
 
     def source_span(self, start: int, end: int) -> tuple[int, int]:
         """The code points of the source that gave ``text[start:end]``, which must not be empty."""
-        for edits in reversed(self._edits):
+        for edits in reversed(self.edits):
             start, end = _source_of(edits, start)[0], _source_of(edits, end - 1)[1]
         return start, end
+
+
+def readings(source: str) -> Iterator[Reading]:
+    """``source`` without disguises, first with number words left as words, then with them as digits if it has any.
+
+    Both are needed, since a number word beside an identifier may be part of it or of the sentence.
+    """
+    plain = Reading(source).after(CHARACTERS)
+    yield plain.after(MARKS)
+    if (spelled := plain.after(SPELLED_DIGITS)).text != plain.text:
+        yield spelled.after(MARKS)

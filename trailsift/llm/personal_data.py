@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from trailsift.llm.disguises import MAY_BE_DISGUISED, Undisguised
+from trailsift.llm.disguises import MAY_BE_DISGUISED, readings
 from trailsift.llm.words import for_workers
 
 KINDS = ("email", "ip", "card", "phone")
@@ -29,6 +29,8 @@ IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
+_NEXT_WORD = re.compile(" [A-Za-z]")
+
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "disguised": pa.bool_()}))
 
 
@@ -73,12 +75,19 @@ def _detect(text: str) -> Iterator[tuple[str, int, int]]:
         yield from ((kind, *match.span()) for match in pattern.finditer(text) if is_valid(match[0]))
 
 
+def _runs_into_prose(text: str, span: tuple[str, int, int], found: set[tuple[str, int, int]]) -> bool:
+    """Whether ``span`` is a phone number already ``found`` and one more word, as in "+1 202 555 0142 two days ago"."""
+    kind, start, end = span
+    return kind == "phone" and (kind, start, text.rfind(" ", start, end)) in found and bool(_NEXT_WORD.match(text, end))
+
+
 def spans_in(text: str) -> list[Span]:
     """All identifiers in one text, by start, then by kind as in ``KINDS``, then by end."""
-    plain, undisguised = set(_detect(text)), Undisguised(text)
+    plain = set(_detect(text))
     found = set(plain)
-    if undisguised.text != text:
-        found.update((kind, *undisguised.source_span(start, end)) for kind, start, end in _detect(undisguised.text))
+    for reading in (reading for reading in readings(text) if reading.text != text):
+        mapped = ((kind, *reading.source_span(start, end)) for kind, start, end in _detect(reading.text))
+        found |= {span for span in mapped if not _runs_into_prose(text, span, found)}
     spans = (Span(*span, disguised=span not in plain) for span in found)
     return sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind), span.end))
 
@@ -112,7 +121,8 @@ def find_personal_data(documents: DataFrame, name: str = "spans") -> DataFrame:
     """Add column ``name``, or replace it, with the ``Span`` of each identifier in ``text``.
 
     Each row is searched whole and on its own, so repeated rows stay and other columns may hold anything. A null or
-    empty text has no spans. Spans of different kinds may overlap, and so may a plain span and a disguised one.
+    empty text has no spans. Spans of different kinds may overlap, and so may a plain span and a disguised one. An
+    empty table gives no rows.
     """
     return for_workers(documents).withColumn(name, F.arrow_udf(_find_in_batch, from_arrow_type(_SPANS))("text"))
 
@@ -121,5 +131,6 @@ def redact_personal_data(documents: DataFrame) -> DataFrame:
     """The same rows and columns, with each identifier in ``text`` replaced by a tag such as ``<EMAIL>``.
 
     Overlapping spans become one tag, that of the first. Every other character stays, and a null text stays null.
+    Texts of any length are read whole, repeated rows stay repeated, and an empty table gives no rows.
     """
     return for_workers(documents).withColumn("text", F.arrow_udf(_redact_batch, "string")("text"))

@@ -1,14 +1,15 @@
 # The texts and their "toxic" words are made up for the tests.
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.support import TEXTS, made_up_text
+from tests.llm.support import TEXTS, made_up_text, read_rows
 from tests.support import assert_rows, frame
-from trailsift.llm import toxicity
+from trailsift.llm import queries, toxicity
 from trailsift.llm.tables import load_corpus_table
 
 EXAMPLES = "text string, rude int, menacing int, toxic int, draw string"
@@ -38,6 +39,44 @@ def test_later_models_use_earlier_categories_only(chain):
     assert (chain.category_weights[2, :2] > 0).any()
 
 
+def dense_chain(texts, labels, folds=4):
+    """The texts' probabilities under a chain on a full matrix of all features, fitted by proximal gradient steps."""
+    words = [re.findall("[a-z]+", text.lower()) for text in texts]
+    own = [{*row, *(f"{word[:n]}-" for word in row for n in range(4, min(len(word), 8) + 1))} for row in words]
+    features = sorted(set().union(*own))
+    seen = scored = np.array([[1, *(feature in row for feature in features)] for row in own], float)
+
+    def fit(inputs, positive):
+        rate, weights = 4 / np.linalg.norm(inputs, 2) ** 2, np.zeros(inputs.shape[1])
+        ahead, shrink = weights, rate * (np.arange(len(weights)) > 0)
+        for step in range(3000):
+            moved = ahead + rate * inputs.T @ (positive - 1 / (1 + np.exp(-inputs @ ahead)))
+            before, weights = weights, np.sign(moved) * np.maximum(np.abs(moved) - shrink, 0)
+            ahead = weights + step / (step + 3) * (weights - before)
+        return lambda rows: 1 / (1 + np.exp(-rows @ weights))
+
+    for positive in np.array(labels, float):
+        out_of_fold = np.zeros(len(texts))
+        for unseen in (np.arange(len(texts)) % folds == fold for fold in range(folds)):
+            out_of_fold[unseen] = fit(seen[~unseen], positive[~unseen])(seen[unseen])
+        scored = np.column_stack([scored, fit(seen, positive)(scored)])
+        seen = np.column_stack([seen, out_of_fold])
+    return scored[:, -len(labels) :].T
+
+
+def test_without_a_cap_the_chain_equals_a_dense_one_and_learns_words_that_excuse(spark, monkeypatch):
+    rng, rows, words = random.Random(0), [], [*made_up_text(0, 30).split(), "zap", "vex", "fun"]
+    for _ in range(300):
+        chosen = rng.sample(words, 9)
+        rude, menacing = "zap" in chosen and "fun" not in chosen, "vex" in chosen
+        rows.append((" ".join(chosen), int(rude), int(menacing), int(rude or menacing), ""))
+    examples = frame(spark, EXAMPLES, *rows)
+    monkeypatch.setattr(toxicity, "MAX_FEATURES", 4)
+    chain = toxicity.fit_chain(examples, CATEGORIES, max_features=None)
+    texts, *labels, _ = zip(*examples.orderBy(F.xxhash64("text", *CATEGORIES)).collect())
+    assert chain.predict(pa.array(texts)) == pytest.approx(dense_chain(texts, labels), abs=0.02)
+
+
 def test_a_stored_chain_judges_as_before(spark, chain, tmp_path):
     texts = pa.array([None, *(example(seed)[0] for seed in range(1000, 1050))])
     for name, fitted in {"full": chain, "empty": toxicity.fit_chain(frame(spark, EXAMPLES), CATEGORIES)}.items():
@@ -81,11 +120,21 @@ def test_the_sample_is_bounded_and_one_label_is_split_by_words(spark):
     assert toxicity.labelled_sample(documents, labels, ["toxic"], max_examples=2).count() == 2
 
 
-def test_held_out_accuracy_on_the_sample_corpus(spark, samples):
+def test_toxicity_scores(spark, larger_sample_dir):
+    # Some of the sample's toxic labels are on texts without any insult, so the texts themselves are the yardstick.
+    insults = {word for words in toxicity.CATEGORY_WORDS.values() for word in words}
+    flagged, by_truth = dict(queries.toxicity_scores(spark, larger_sample_dir)["doc_id", "toxic"].collect()), ([], [])
+    for doc_id, text in read_rows(larger_sample_dir, "documents", "doc_id", "text"):
+        by_truth[not insults.isdisjoint(re.findall(r"\w+", text.lower()))].append(flagged.pop(doc_id))
+    assert not flagged and np.mean(by_truth[True]) > 0.9 and np.mean(by_truth[False]) < 0.01
+
+
+@pytest.mark.parametrize("max_features", [toxicity.MAX_FEATURES, None])
+def test_held_out_accuracy_on_the_sample_corpus(spark, samples, max_features):
     documents, labels = (load_corpus_table(spark, str(samples / "sf0.1"), name) for name in ("documents", "labels"))
     held_out = F.col("doc_id") % 4 == 0
     examples = toxicity.split_label(toxicity.labelled_sample(documents, labels.where(~held_out), ["toxic"]), "toxic")
-    chain = toxicity.fit_chain(examples, examples.columns[1:])
+    chain = toxicity.fit_chain(examples, examples.columns[1:], max_features=max_features)
     scored = toxicity.score_toxicity(documents.join(labels.where(held_out), "doc_id"), chain)
     flagged = dict(scored.groupBy("toxic").agg(F.avg((F.col("toxicity.toxic") >= 0.5).cast("int"))).collect())
     assert flagged[1] > 0.9 and flagged[0] < 0.01, flagged

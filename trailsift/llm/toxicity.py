@@ -5,7 +5,9 @@ probabilities of the categories before it. In training those probabilities come
 example, so a later model learns how far an earlier one can be trusted on new texts.
 
 Spark counts all features of a bounded sample and keeps the most telling. The models are then fitted in memory on at
-most ``max_examples * max_features`` bits, and scoring is one narrow pass over the whole of every text.
+most ``max_examples * max_features`` bits, and scoring is one narrow pass over the whole of every text. Without
+``max_features``, Spark goes on to hold all other features against the models' errors, and any that would get a weight
+joins the next fit.
 """
 
 from __future__ import annotations
@@ -139,26 +141,49 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         bounds = run_bounds(features)
         counts = {"feature": coded.dictionary, "n_texts": np.diff(bounds)}
         for name in batch.schema.names[1:]:
-            counts[name] = np.add.reduceat(batch[name].fill_null(0).to_numpy()[rows], bounds[:-1], dtype=np.int64)
+            counts[name] = np.add.reduceat(batch[name].fill_null(0).to_numpy()[rows], bounds[:-1], dtype=float)
         yield pa.record_batch(counts)
 
 
+def _sum_by_feature(texts: DataFrame) -> DataFrame:
+    """Per ``feature``: its ``n_texts``, and over those the sum of each column after ``text``."""
+    values = texts.columns[1:]
+    schema = ", ".join(["feature bigint, n_texts bigint", *(f"{name} double" for name in values)])
+    counts = texts.mapInArrow(_count_features, schema).groupBy("feature")
+    return counts.agg(*(F.sum(name).alias(name) for name in ("n_texts", *values)))
+
+
+def _leading_features(counts: DataFrame, merit: Column, limit: int) -> np.ndarray:
+    """The sorted hashes of up to ``limit`` features with the highest positive ``merit``."""
+    deserving = counts.select("feature", merit.alias("merit")).where("merit > 0")
+    chosen = deserving.orderBy(F.desc("merit"), "feature").take(limit)
+    return np.sort(np.array([row.feature for row in chosen], np.int64).view(np.uint64))
+
+
 def _choose_vocabulary(examples: DataFrame, max_features: int) -> np.ndarray:
     """The features that some category's examples have most in excess of chance, by a Poisson likelihood ratio."""
     labels = examples.columns[1:]
     shares = examples.agg(*(F.avg(F.coalesce(name, F.lit(0))) for name in labels)).first()
-    schema = ", ".join(f"{name} bigint" for name in ("feature", "n_texts", *labels))
-    counts = examples.mapInArrow(_count_features, schema).groupBy("feature")
-    counts = counts.agg(*(F.sum(name).alias(name) for name in ("n_texts", *labels)))
 
     def excess(observed: Column, expected: Column) -> Column:
         ratio = observed * F.log(observed / expected) - observed + expected
         return F.when((observed > 1) & (observed > expected), ratio)
 
     excesses = (excess(F.col(name), F.col("n_texts") * share) for name, share in zip(labels, shares) if share)
-    telling = counts.select("feature", F.array_max(F.array(F.lit(0.0), *excesses)).alias("excess")).where("excess > 0")
-    chosen = telling.orderBy(F.desc("excess"), "feature").take(max_features)
-    return np.sort(np.array([row.feature for row in chosen], np.int64).view(np.uint64))
+    return _leading_features(_sum_by_feature(examples), F.array_max(F.array(F.lit(0.0), *excesses)), max_features)
+
+
+def _missed_features(examples: DataFrame, errors: np.ndarray, vocabulary: np.ndarray, penalty: float) -> np.ndarray:
+    """Features outside ``vocabulary`` whose examples some model gets wrong, either way, by more than the penalty.
+
+    ``errors`` has a row per model, in the order of ``_collect_sample``.
+    """
+    drawn, names = examples.withColumn("draw", F.xxhash64(*examples.columns)), [f"e{n}" for n in range(len(errors))]
+    draws = drawn.select("draw").toArrow()["draw"].sort()
+    by_draw = examples.sparkSession.createDataFrame(pa.table([draws, *errors], ["draw", *names]))
+    sums = _sum_by_feature(lookup_numbers(drawn, by_draw, "draw").select("text", *names))
+    merit = F.array_max(F.array(*map(F.abs, names))) - penalty
+    return np.setdiff1d(_leading_features(sums, merit, len(vocabulary) + MAX_FEATURES), vocabulary)
 
 
 def _collect_sample(examples: DataFrame, vocabulary: np.ndarray) -> tuple[list[Input], np.ndarray]:
@@ -185,40 +210,64 @@ def fit_chain(
     folds: int = 4,
     penalty: float = 1.0,
     max_examples: int = MAX_EXAMPLES,
-    max_features: int = MAX_FEATURES,
+    max_features: int | None = MAX_FEATURES,
 ) -> Chain:
     """Fit a chain on ``text`` and the 0/1 columns ``categories``, in that order, of up to ``max_examples`` rows.
 
     Equal texts count once, so that no copy leaks into another fold; where their labels disagree, 1 wins. A null
     label leaves the example out of that category alone. A category without any positive example, as with an empty
     table, gets a probability of 0 for every text.
+
+    With ``max_features=None`` every feature of the sample can get a weight, for or against. That takes a few more
+    passes, and on noisy labels memory in proportion to the features that memorise the noise.
     """
     labels = (F.max((F.col(name).cast("int") > 0).cast("int")).alias(f"label_{n}") for n, name in enumerate(categories))
     texts = materialize(spread(examples).groupBy(F.coalesce("text", F.lit("")).alias("text")).agg(*labels))
     draws = texts.select(F.xxhash64("text").alias("draw")).orderBy("draw").limit(max_examples)
     sample = for_workers(texts.where(F.xxhash64("text") <= F.lit(draws.agg(F.max("draw")).first()[0])))
-    vocabulary = _choose_vocabulary(sample, max_features)
-    features, labels = _collect_sample(sample, vocabulary)
-    release(texts)
+    vocabulary = _choose_vocabulary(sample, max_features or MAX_FEATURES)
+    while True:
+        chain, errors = _fit_links(categories, vocabulary, *_collect_sample(sample, vocabulary), folds, penalty)
+        if max_features or not errors.size or not len(missed := _missed_features(sample, errors, vocabulary, penalty)):
+            release(texts)
+            return chain
+        vocabulary = np.union1d(vocabulary, missed)
 
+
+def _fit_links(
+    categories: Sequence[str],
+    vocabulary: np.ndarray,
+    features: list[Input],
+    labels: np.ndarray,
+    folds: int,
+    penalty: float,
+) -> tuple[Chain, np.ndarray]:
+    """The chain over these features, and for each model fitted on the way its errors on the examples that it saw."""
     n_examples = labels.shape[1]
-    fold_of = np.arange(n_examples) % folds
+    fold_of, errors = np.arange(n_examples) % folds, []
     inputs = [Input(slice(None), np.ones(n_examples)), *features]
+
+    def fit(positive: np.ndarray, used: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        fitted, probabilities = fit_weights(inputs, positive, used, penalty)
+        errors.append((positive - probabilities) * used)
+        return fitted, probabilities
+
     weights = np.zeros((len(categories), len(inputs) + len(categories)))
     for link, label in enumerate(labels):
         known, positive, out_of_fold = ~np.isnan(label), (label == 1).astype(float), np.zeros(n_examples)
         if positive.any():
-            weights[link, : len(inputs)], _ = fit_weights(inputs, positive, known, penalty)
+            weights[link, : len(inputs)], _ = fit(positive, known)
         else:
             weights[link, 0] = -np.inf
         if positive.any() and link + 1 < len(categories):
             for unseen in (fold_of == fold for fold in range(folds)):
-                out_of_fold[unseen] = fit_weights(inputs, positive, known & ~unseen, penalty)[1][unseen]
+                out_of_fold[unseen] = fit(positive, known & ~unseen)[1][unseen]
         inputs.append(Input(slice(None), out_of_fold))
 
     intercepts, by_feature, by_category = np.split(weights, [1, 1 + len(features)], axis=1)
     in_use = by_feature.any(axis=0)
-    return Chain(tuple(categories), vocabulary[in_use], intercepts.ravel(), by_feature[:, in_use], by_category)
+    chain = Chain(tuple(categories), vocabulary[in_use], intercepts.ravel(), by_feature[:, in_use], by_category)
+    return chain, np.array(errors)
 
 
 def save_chain(spark: SparkSession, chain: Chain, path: str) -> None:
@@ -245,5 +294,9 @@ def score_toxicity(documents: DataFrame, chain: Chain, name: str = "toxicity") -
 
 
 def drop_toxic(documents: DataFrame, chain: Chain, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows, unchanged, whose probability of the chain's last category is below ``threshold``."""
+    """The rows, unchanged, whose probability of the chain's last category is below ``threshold``.
+
+    A row exactly on it goes. Each is judged on its whole text alone, a null text as an empty one, so repeated rows
+    stay or go together and other columns may hold anything. An empty table gives no rows.
+    """
     return for_workers(documents).where(chain.probabilities()[chain.categories[-1]] < threshold)

@@ -6,8 +6,8 @@ import pytest
 
 from tests.llm.support import TEXTS, made_up_text, made_up_words, text_groups
 from tests.support import assert_matches_sql, assert_rows, frame
-from trailsift.llm import queries, queries_sql, text_dedup
-from trailsift.llm.hamming_join import MultiIndex, hamming_join
+from trailsift.llm import hamming_join, queries, queries_sql, text_dedup
+from trailsift.llm.hamming_join import HammingJoin, MultiIndex
 from trailsift.llm.minhash import SYMBOL
 
 
@@ -27,13 +27,31 @@ def test_signatures_share_a_bucket_however_evenly_their_errors_fall(index):
         assert wrong.sum() == index.radius and np.sum(one == other) == 1
 
 
-def test_the_join_gives_each_close_pair_of_different_labels_once(spark, small_tiles, no_broadcasts):
-    index, signatures = MultiIndex(2, 4, 1), np.random.default_rng(0).integers(2, size=(120, 8)).astype(SYMBOL)
-    labels = [min(i, 60) for i in range(120)]
-    rows = [(i, labels[i], signature.tobytes()) for i, signature in enumerate(signatures)]
-    pairs = hamming_join(frame(spark, "doc_id bigint, label bigint, signature binary", *rows), index).collect()
-    close = [(i, j) for i, j in combinations(range(120), 2) if np.sum(signatures[i] != signatures[j]) <= index.radius]
-    assert_rows(map(sorted, pairs), [(i, j) for i, j in close if labels[i] != labels[j]])
+@pytest.mark.parametrize("n_symbols", [2, 4], ids=["crowded buckets", "mostly small buckets"])
+def test_the_join_gives_only_close_pairs_and_all_of_different_labels(spark, small_tiles, no_broadcasts, n_symbols):
+    index, signatures = MultiIndex(2, 4, 1), np.random.default_rng(0).integers(n_symbols, size=(120, 8)).astype(SYMBOL)
+    join = HammingJoin(frame(spark, "doc_id bigint, signature binary", *enumerate(map(bytes, signatures))), index)
+    labels = frame(spark, "doc_id bigint, label bigint", *((i, 60) for i in range(60, 120)))
+    steps = [[tuple(sorted(pair)) for pair in p.collect()] for p in (join.first_pairs(), join.remaining_pairs(labels))]
+    close = {(i, j) for i, j in combinations(range(120), 2) if np.sum(signatures[i] != signatures[j]) <= index.radius}
+    assert {pair for pair in close if pair[0] < 60} <= {*steps[0], *steps[1]} <= close
+    assert all(len(set(pairs)) == len(pairs) for pairs in steps) and all(i < 60 for i, _ in steps[1])
+
+
+def test_shared_boilerplate_makes_no_pairs_and_hides_no_copy(spark, monkeypatch):
+    n_pairs, deal, passage = [], hamming_join.deal_tiles, made_up_text(0, 60)
+
+    def counted(members, *given):
+        n_pairs.append(sum(size**2 // 2 for _, size in members.groupBy("bucket").count().collect()))
+        return deal(members, *given)
+
+    monkeypatch.setattr(hamming_join, "deal_tiles", counted)
+    rows = [(n, f"{passage} {made_up_text(n, 60)}") for n in range(1, 3001)]
+    rows += [(5000 + n, f"{passage} {made_up_text(n, 58)}") for n in range(1, 21)]
+    rows += [(6000 + n, f"{passage} {made_up_text(6000 + n, n)}") for n in range(1, 31)]
+    expected = text_groups(rows[:20] + rows[3000:]) + [(n, 116, n, True) for n in range(21, 3001)]
+    assert_rows(text_dedup.group_similar_texts(frame(spark, TEXTS, *rows)), expected)
+    assert n_pairs[0] < 30 * len(rows)
 
 
 def test_groups_equal_those_of_all_pairs(spark, small_tiles):
@@ -57,7 +75,7 @@ def test_a_crowd_is_joined_without_trying_its_pairs_and_one_row_stays(spark, mon
     others = [("no id", None, "same"), ("no id", None, "same"), ("empty", 700, None), ("own", 701, "its own words")]
     documents = frame(spark, f"`row.note` string, {TEXTS}", *crowd, crowd[0], *others)
     assert_rows(text_dedup.drop_near_duplicates(documents), [crowd[0], *others])
-    assert sum(n_tried) <= text_dedup.PIVOTS_TRIED * 600
+    assert sum(n_tried) <= hamming_join.REPRESENTATIVES_TRIED * 600
 
 
 def test_no_documents_give_no_groups(spark):

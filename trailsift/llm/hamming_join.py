@@ -10,22 +10,33 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailsift.llm.arrays import fixed_randoms, unpack_rows
 from trailsift.llm.joins import lookup_numbers
 from trailsift.llm.minhash import SYMBOL
 from trailsift.llm.tiles import deal_tiles, tile_pairs, whole_tiles
-from trailsift.scaling import lookup, materialize
+from trailsift.scaling import first_per_group, lookup, materialize
 
 # A task makes about this many bucket keys, so that they are aggregated without spilling.
 KEYS_PER_TASK = 1_000_000
 
+# The next three decide only in which step a pair is found, never whether. A bucket with more members than the first is
+# crowded; one with more than the last outside its most common label is sieved.
+SMALL_BUCKET = 3
+REPRESENTATIVES_TRIED = 2
+SIEVED_ANCHORS = 64
+
+PAIRS = "src bigint, dst bigint"
+
+_SMALL_MEMBERS = ("low", "middle", "high")
+
 # Given a batch of rows: a test of pairs of their row numbers.
 PairTest = Callable[[pa.RecordBatch], Callable[[np.ndarray, np.ndarray], np.ndarray]]
 
@@ -71,36 +82,125 @@ def bucket_members(signatures: DataFrame, index: MultiIndex, n_rows: int) -> Dat
     return signatures.repartition(n_tasks).mapInArrow(list_members, schema)
 
 
-def hamming_join(signatures: DataFrame, index: MultiIndex, also: PairTest | None = None) -> DataFrame:
-    """``(src, dst)`` once for every two rows of different ``label`` whose signatures are within ``index.radius``.
+class HammingJoin:
+    """The pairs ``(src, dst)`` of a stored table of ``doc_id`` and ``signature`` that lie within ``index.radius``.
 
-    ``signatures`` is a stored table with ``doc_id``, ``label`` and ``signature``. Rows that share a label are taken
-    as joined already, and in a large bucket those of its most common label never meet, so a crowd of near copies
-    costs no more than its size. ``also`` is a further condition on the pairs, tested before the distance.
+    A crowd of near copies has pairs in the square of its size, and needs only enough of them to be connected. So the
+    pairs come in two steps. ``first_pairs`` has all those of small buckets, and ties each member of a crowded bucket to
+    representatives. Told which rows that has joined, ``remaining_pairs`` has every other pair that joins any more.
+    ``also`` is a further condition on the pairs, tested before the distance.
     """
-    n_rows = signatures.count()
-    labels = bucket_members(signatures.select("label", "signature"), index, n_rows).groupBy("bucket")
-    mixed = materialize(labels.agg((F.min("label") < F.max("label")).alias("mixed")).where("mixed").select("bucket"))
-    members = bucket_members(signatures.select("doc_id", "label", "signature"), index, n_rows)
-    members = materialize(lookup_numbers(members, mixed, "bucket", "left_semi"))
+
+    def __init__(self, signatures: DataFrame, index: MultiIndex, also: PairTest | None = None) -> None:
+        self._signatures, self._index, self._also = signatures, index, also
+        members = bucket_members(signatures.select("doc_id", "signature"), index, signatures.count())
+        # Up to three ids follow from their least, their greatest and their exclusive or, which have a fixed size.
+        low, high, size = F.min("doc_id"), F.max("doc_id"), F.count("*")
+        middle = F.when(size == SMALL_BUCKET, F.bit_xor("doc_id").bitwiseXOR(low).bitwiseXOR(high))
+        shared = members.groupBy("bucket").agg(size, low, middle, high).toDF("bucket", "size", *_SMALL_MEMBERS)
+        shared = materialize(shared.where(F.col("low") < F.col("high")))
+        self._small, self._crowded = shared.where(F.col("size") <= SMALL_BUCKET), None
+        if not (crowded := shared.where(F.col("size") > SMALL_BUCKET).select("bucket")).isEmpty():
+            self._crowded = materialize(lookup_numbers(members, crowded, "bucket", "left_semi"))
+
+    @property
+    def has_crowds(self) -> bool:
+        """Whether ``first_pairs`` can leave any pair out."""
+        return self._crowded is not None
+
+    def first_pairs(self) -> DataFrame:
+        """The close pairs that share a small bucket, and those of each crowded row with its representatives, once."""
+        ends = (F.struct(F.col(a).alias("src"), F.col(b).alias("dst")) for a, b in combinations(_SMALL_MEMBERS, 2))
+        pairs = self._small.select(F.inline(F.array(*ends)))
+        pairs = pairs.union(_with_representatives(self._crowded)) if self.has_crowds else pairs
+        is_close, sketch = partial(_closeness, self._index, self._also), F.struct(*self._signatures.columns)
+
+        def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in filter(len, batches):
+                both = pa.RecordBatch.from_struct_array(pa.concat_arrays([batch["sketch"], batch["other"]]))
+                yield batch.select(["src", "dst"]).filter(is_close(both)(*np.arange(len(both)).reshape(2, -1)))
+
+        sketches = self._signatures.select("doc_id", sketch.alias("sketch"))
+        return with_both_ends(pairs.where("src < dst").distinct(), sketches, "sketch").mapInArrow(measure, PAIRS)
+
+    def remaining_pairs(self, labels: DataFrame, sieve: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """Every close pair of crowded rows with different labels that shares no small bucket, and maybe some that do.
+
+        ``labels`` is a stored table of ``doc_id`` and ``label``; a row without one is labelled by its id. A bucket's
+        members of its most common label never meet, so a crowd costs no more than its size. Where a bucket has very
+        many others, ``sieve`` is given the ``doc_id`` and ``label`` of its members, and returns a stored ``doc_id`` for
+        those that are to meet none of them.
+        """
+        index, is_close = self._index, partial(_closeness, self._index, self._also)
+        members = _contested(with_label(self._crowded, labels))
+        thronged = members.where("anchor").groupBy("bucket").count().where(F.col("count") > SIEVED_ANCHORS)
+        if sieve and not (thronged := materialize(thronged.select("bucket"))).isEmpty():
+            suspects, others = (lookup_numbers(members, thronged, "bucket", how) for how in ("left_semi", "left_anti"))
+            loners = sieve(materialize(suspects.select("doc_id", "label").distinct()))
+            members = others.unionByName(_contested(lookup_numbers(suspects, loners, "doc_id", "left_anti")))
+
+        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in whole_tiles(batches):
+                ids, label, here = (batch[name].to_numpy() for name in ("doc_id", "label", "bucket"))
+                buckets, passes = index.buckets(unpack_rows(batch["signature"], SYMBOL)), is_close(batch)
+                for left, right in tile_pairs(batch):
+                    near = (label[left] != label[right]) & passes(left, right)
+                    left, right = left[near], right[near]
+                    # A pair is reported only from the first bucket that it shares.
+                    first = buckets[left, (buckets[left] == buckets[right]).argmax(axis=1)] == here[left]
+                    if first.any():
+                        yield pa.record_batch({"src": ids[left[first]], "dst": ids[right[first]]})
+
+        seats = deal_tiles(members.drop("label"), with_label(self._signatures, labels), "doc_id")
+        return seats.mapInArrow(compare, PAIRS)
+
+
+def with_label(rows: DataFrame, labels: DataFrame, name: str = "label") -> DataFrame:
+    """Add column ``name`` from a stored table of ``doc_id`` and label; a row that it lacks is labelled by its id."""
+    joined = lookup_numbers(rows, labels.toDF("doc_id", name), "doc_id", "left")
+    return joined.withColumn(name, F.coalesce(name, "doc_id"))
+
+
+def with_both_ends(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
+    """The pairs ``(src, dst)`` with the value of ``column`` for ``src``, and as ``other`` that for ``dst``."""
+    ends = materialize(pairs.withColumn("doc_id", F.explode(F.array("src", "dst"))))
+    wanted = lookup_numbers(table.select("doc_id", column), ends.select("doc_id"), "doc_id", "left_semi")
+    values = {end: F.collect_set(F.when(F.col("doc_id") == F.col(end), F.col(column))) for end in ("src", "dst")}
+    both = lookup(ends, wanted, "doc_id").groupBy("src", "dst")
+    both = both.agg(values["src"].alias(column), values["dst"].alias("other"))
+    return both.withColumn(column, F.explode(column)).withColumn("other", F.explode("other"))
+
+
+def _closeness(
+    index: MultiIndex, also: PairTest | None, batch: pa.RecordBatch
+) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    symbols, passes = unpack_rows(batch["signature"], SYMBOL), also and also(batch)
+
+    def is_close(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        close = passes(left, right) if passes else np.ones(len(left), bool)
+        close[close] = np.count_nonzero(symbols[left[close]] != symbols[right[close]], axis=1) <= index.radius
+        return close
+
+    return is_close
+
+
+def _with_representatives(members: DataFrame) -> DataFrame:
+    """Each member with the representatives of its buckets that it shares most buckets with, smaller id first.
+
+    A bucket's representative is the member with most company over all its buckets. In a crowd that is the least
+    edited copy, which is within reach of more members than any other.
+    """
+    sized = lookup(members, materialize(members.groupBy("bucket").count()), "bucket")
+    standing = F.struct(F.sum("count").over(Window.partitionBy("doc_id")), F.xxhash64("doc_id"))
+    chosen = sized.withColumn("standing", standing).groupBy("bucket").agg(F.max_by("doc_id", "standing").alias("other"))
+    met = lookup(members, materialize(chosen), "bucket").where("doc_id != other").groupBy("doc_id", "other").count()
+    likeliest = first_per_group(met, ["doc_id"], [F.desc("count"), "other"], REPRESENTATIVES_TRIED)
+    return likeliest.select(F.least("doc_id", "other"), F.greatest("doc_id", "other"))
+
+
+def _contested(members: DataFrame) -> DataFrame:
+    """The stored members of buckets with several labels. One is an ``anchor`` unless it has the most common label."""
     crowds = members.groupBy("bucket", "label").count().groupBy("bucket")
-    crowds = crowds.agg(F.max(F.struct("count", "label"))["label"].alias("crowd"))
-    anchor = (F.col("label") != F.col("crowd")).alias("anchor")
-    members = materialize(lookup(members, crowds, "bucket").select("bucket", "doc_id", anchor))
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in whole_tiles(batches):
-            ids, label, here = (batch[name].to_numpy() for name in ("doc_id", "label", "bucket"))
-            symbols, passes = unpack_rows(batch["signature"], SYMBOL), also and also(batch)
-            buckets = index.buckets(symbols)
-            for left, right in tile_pairs(batch):
-                due = (label[left] != label[right]) & (passes(left, right) if passes else True)
-                left, right = left[due], right[due]
-                near = np.count_nonzero(symbols[left] != symbols[right], axis=1) <= index.radius
-                left, right = left[near], right[near]
-                # A pair is reported only from the first bucket that it shares.
-                first = buckets[left, (buckets[left] == buckets[right]).argmax(axis=1)] == here[left]
-                if first.any():
-                    yield pa.record_batch({"src": ids[left[first]], "dst": ids[right[first]]})
-
-    return deal_tiles(members, signatures, "doc_id").mapInArrow(compare, "src bigint, dst bigint")
+    crowds = crowds.agg(F.max(F.struct("count", "label"))["label"].alias("crowd"), F.count("*").alias("n_labels"))
+    placed = lookup(members, materialize(crowds.where(F.col("n_labels") > 1)), "bucket")
+    return materialize(placed.select("bucket", "doc_id", "label", (F.col("label") != F.col("crowd")).alias("anchor")))

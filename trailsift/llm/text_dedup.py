@@ -3,9 +3,9 @@
 Groups need only enough links to be connected, so the work goes from cheap to thorough:
 
 1. Documents with the same set are linked to the first of them, which alone goes on.
-2. Each document tries the two likeliest of a few pivots that share a chunk of its signature. That gathers a crowd
-   of near copies with a number of links in proportion to its size.
-3. The Hamming join finds every pair within its radius that is still in different groups.
+2. The join gives all close pairs of small buckets, and gathers each crowd around a few representatives.
+3. It then gives every close pair that is still in different groups. Documents that crowd a bucket only because they
+share    boilerplate are ruled out beforehand, exactly, by the shingles that no other group has.
 
 With the default index the radius is 47 of 120 symbols. A pair with a similarity of exactly 75% lies beyond it about
 twice in 10,000 times, and one of 80% less than once in a million. Shingles are compared by their 64-bit hashes.
@@ -19,19 +19,16 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailsift.llm.arrays import distinct, unpack_rows
-from trailsift.llm.hamming_join import MultiIndex, bucket_members, hamming_join
+from trailsift.llm.arrays import bounds_of, distinct
+from trailsift.llm.hamming_join import PAIRS, HammingJoin, MultiIndex, with_both_ends, with_label
 from trailsift.llm.joins import columns_of, lookup_numbers
-from trailsift.llm.minhash import SYMBOL, OverlapBounds, shingle_sets, sketch_texts
+from trailsift.llm.minhash import OverlapBounds, shingle_sets, sketch_texts
 from trailsift.llm.words import for_workers, text_batches
 from trailsift.operators.components import connected_components
-from trailsift.scaling import first_per_group, lookup, materialize, materialize_alone
-
-PIVOT_CHUNKS = 16
-PIVOTS_TRIED = 2
+from trailsift.scaling import lookup, materialize, materialize_alone
 
 
 @dataclass(frozen=True)
@@ -46,16 +43,6 @@ class Likeness:
     index: MultiIndex = MultiIndex()
 
 
-def _with_both_ends(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
-    """The pairs ``(src, dst)`` with the value of ``column`` for ``src``, and as ``other`` that for ``dst``."""
-    ends = materialize(pairs.withColumn("doc_id", F.explode(F.array("src", "dst"))))
-    wanted = lookup_numbers(table.select("doc_id", column), ends.select("doc_id"), "doc_id", "left_semi")
-    values = {end: F.collect_set(F.when(F.col("doc_id") == F.col(end), F.col(column))) for end in ("src", "dst")}
-    both = lookup(ends, wanted, "doc_id").groupBy("src", "dst")
-    both = both.agg(values["src"].alias(column), values["dst"].alias("other"))
-    return both.withColumn(column, F.explode(column)).withColumn("other", F.explode("other"))
-
-
 def _confirm(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """The pairs whose full sets are similar enough, stored."""
 
@@ -67,43 +54,37 @@ def _confirm(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFram
             similar = (n_union > 0) & (100 * (n_both - n_union) >= likeness.percent * n_union)
             yield batch.select(["src", "dst"]).filter(similar)
 
-    return materialize(_with_both_ends(pairs, texts, "text").mapInArrow(compare, "src bigint, dst bigint"))
+    return materialize(with_both_ends(pairs, texts, "text").mapInArrow(compare, PAIRS))
 
 
-def _pivot_pairs(sketches: DataFrame, likeness: Likeness) -> DataFrame:
-    """Each document with its nearest pivots.
+def _loners(texts: DataFrame, likeness: Likeness, suspects: DataFrame) -> DataFrame:
+    """The stored ``doc_id`` of ``suspects`` that share too few shingles with all those of other labels together."""
 
-    A bucket's pivot is the member with most company over all its buckets. In a crowd that is the least edited copy,
-    which is within reach of more members than any other.
-    """
-    chunks = MultiIndex(min(PIVOT_CHUNKS, likeness.index.chunks), likeness.index.chunk_length, chunk_errors=0)
-    members = materialize(bucket_members(sketches.select("doc_id", "signature"), chunks, sketches.count()))
-    members = materialize(lookup(members, members.groupBy("bucket").count().where("count > 1"), "bucket"))
-    company = F.sum("count").over(Window.partitionBy("doc_id"))
-    standing = members.withColumn("standing", F.struct(company, F.xxhash64("bucket", "doc_id")))
-    pivots = standing.groupBy("bucket").agg(F.max_by("doc_id", "standing").alias("dst"))
-    pairs = lookup(members, pivots, "bucket").select(F.col("doc_id").alias("src"), "dst").where("src != dst").distinct()
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            both = pa.RecordBatch.from_struct_array(pa.concat_arrays([batch["sketch"], batch["other"]]))
-            left, right = np.arange(len(both)).reshape(2, -1)
-            symbols = unpack_rows(both["signature"], SYMBOL)
-            distances = pa.array(np.count_nonzero(symbols[left] != symbols[right], axis=1))
-            possible = OverlapBounds(both).may_reach(likeness.percent, left, right)
-            yield batch.select(["src", "dst"]).append_column("distance", distances).filter(possible)
-
-    packed = sketches.select("doc_id", F.struct("n_shingles", "signature", "parities").alias("sketch"))
-    measured = _with_both_ends(pairs, packed, "sketch")
-    measured = measured.mapInArrow(measure, "src bigint, dst bigint, distance bigint")
-    near = measured.where(F.col("distance") <= likeness.index.radius)
-    nearest = first_per_group(near, ["src"], ["distance", "dst"], PIVOTS_TRIED)
-    return nearest.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct()
-
-
-def _with_component(rows: DataFrame, components: DataFrame, name: str) -> DataFrame:
-    joined = lookup_numbers(rows, components.toDF("doc_id", name), "doc_id", "left")
-    return joined.withColumn(name, F.coalesce(name, "doc_id"))
+    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_batches(batches):
+            sets = shingle_sets(batch["text"], likeness.shingle_words)
+            shingles = pa.ListArray.from_arrays(bounds_of(list(map(len, sets))), np.concatenate(sets).view(np.int64))
+            yield batch.select(["doc_id", "label"]).append_column("shingles", shingles)
+
+    schema = "doc_id bigint, label bigint, shingles array<bigint>"
+    sets = materialize(lookup_numbers(texts, suspects, "doc_id").mapInArrow(list_shingles, schema))
+    sizes = sets.where(F.size("shingles") > 0).groupBy("doc_id").agg(F.min(F.size("shingles")).alias("size"))
+    shingles = sets.select("doc_id", "label", F.explode("shingles").alias("shingle"))
+    common = shingles.groupBy("shingle").agg((F.min("label") < F.max("label")).alias("is_common")).where("is_common")
+    shared = lookup(shingles, materialize(common.select("shingle")), "shingle", "left_semi").groupBy("doc_id").count()
+    counted = sizes.join(shared, "doc_id", "left").fillna(0)
+    shares_too_few = 100 * F.col("count") < likeness.percent * F.col("size").cast("bigint")
+    return materialize(counted.where(shares_too_few).select("doc_id"))
+
+
+def _links_between_sets(sets: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """Enough confirmed links between the distinct ``sets`` to connect all that the join's pairs would."""
+    join = HammingJoin(sets, likeness.index, lambda batch: partial(OverlapBounds(batch).may_reach, likeness.percent))
+    links = _confirm(join.first_pairs(), texts, likeness)
+    if not join.has_crowds:
+        return links
+    groups = connected_components(links)
+    return _confirm(join.remaining_pairs(groups, partial(_loners, texts, likeness)), texts, likeness).union(groups)
 
 
 def _group_texts(documents: DataFrame, likeness: Likeness) -> DataFrame:
@@ -117,15 +98,9 @@ def _group_texts(documents: DataFrame, likeness: Likeness) -> DataFrame:
     copied = sets.where(F.col("n_rows") > 1).select("digest", F.col("doc_id").alias("dst"))
     copies = lookup(linkable.select("digest", F.col("doc_id").alias("src")), copied, "digest").select("src", "dst")
 
-    sets = sets.drop("digest", "n_rows")
-    crowds = connected_components(_confirm(_pivot_pairs(sets, likeness), texts, likeness))
-    labelled = _with_component(sets, crowds, "label")
-    candidates = hamming_join(
-        labelled, likeness.index, also=lambda batch: partial(OverlapBounds(batch).may_reach, likeness.percent)
-    )
-    links = copies.union(crowds).union(_confirm(candidates, texts, likeness)).where("src != dst").distinct()
-
-    grouped = _with_component(sketches.select("doc_id", "n_shingles"), connected_components(links), "component_id")
+    links = copies.union(_links_between_sets(sets.drop("digest", "n_rows"), texts, likeness))
+    components = connected_components(links.where("src != dst").distinct())
+    grouped = with_label(sketches.select("doc_id", "n_shingles"), components, "component_id")
     return grouped.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 

@@ -7,11 +7,11 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.support import TEXTS, made_up_text, read_rows, words_of
-from tests.support import assert_rows, executed_plan, frame
+from tests.support import assert_rows, executed_plan, frame, plan_metric
 from trailsift.llm import bloom, language_model, queries, sharded
 from trailsift.llm.arrays import bounds_of, fixed_randoms
 from trailsift.llm.words import Words
-from trailsift.scaling import scratch_scope
+from trailsift.scaling import scratch_scope, skew
 
 END = " "
 
@@ -74,18 +74,28 @@ def test_a_filter_without_false_positives_scores_like_a_dictionary(spark, monkey
 
 def test_odd_rows_score_alike_with_the_model_broadcast_or_not(spark, monkeypatch):
     monkeypatch.setattr(sharded, "BATCH_BYTES", 300)
-    monkeypatch.setattr(sharded, "MAX_BATCHES_PER_COPY", 5)
+    monkeypatch.setattr(sharded, "QUESTION_BYTES", 100)
     texts = [(None, "no id"), (1, None), (2, ""), (3, "Twice"), (3, "Twice"), (4, made_up_text(0, 200_000))]
     rows = [(*row, "clash") for row in [*texts, *((n, made_up_text(n % 9, n)) for n in range(10, 50))]]
     documents = frame(spark, f"{TEXTS}, score string", *rows)
     model = language_model.fit_ngram_model(documents.where("doc_id < 30"))
     broadcast, shuffled = (language_model.score_texts(documents, model, limit) for limit in (1 << 30, 0))
-    assert "CoGroups" in executed_plan(shuffled) and "CoGroups" not in executed_plan(broadcast)
+    assert "hashpartitioning(shard" in executed_plan(shuffled) and "hashpartitioning" not in executed_plan(broadcast)
     broadcast, shuffled = (language_model.score_with_baseline(documents, model, limit) for limit in (1 << 30, 0))
     assert_rows(shuffled, broadcast.collect())
     assert_rows(broadcast.drop("score"), base_scores([text for i, text, _ in rows[1:] if i < 30], rows))
 
 
+def test_only_the_shards_of_common_words_are_copied_however_many_batches_ask(spark, as_if_huge, monkeypatch):
+    monkeypatch.setattr(sharded, "BATCH_BYTES", 1)
+    texts = frame(spark, TEXTS, *((n, f"the {made_up_text(n, 2)}") for n in range(3000)))
+    model = language_model.fit_ngram_model(texts)
+    shuffled = language_model.score_texts(texts, model, broadcast_bytes=0)
+    n_shards = model.levels.shards.count()
+    assert n_shards < plan_metric(shuffled, "Generate", "numOutputRows") <= n_shards + 8 * skew.SALTS_PER_PARTITION
+    assert_rows(shuffled, language_model.score_texts(texts, model).collect())
+
+
 def test_a_stored_model_outlives_its_scratch_tables_and_scores_as_before(spark, tmp_path):
     texts = frame(spark, TEXTS, *((n, made_up_text(n % 7, 30)) for n in range(10)), (10, None))
     with scratch_scope(spark):

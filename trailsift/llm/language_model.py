@@ -38,6 +38,9 @@ CONTEXT_PRIOR = 2.0
 # Counts are combined over this much text before they are shuffled.
 COUNT_BYTES = 8 << 20
 
+# A shard takes in about these many bytes of keys before it adds up their counts.
+MERGE_BYTES = 32 << 20
+
 # A shard gets about as many n-grams as this much text has tokens.
 SHARD_BYTES = 16 << 20
 MIN_SHARDS = 32
@@ -82,6 +85,10 @@ class _Ngrams:
         return self._n_before >= length - 2
 
 
+def _key_bytes(rows: pa.RecordBatch) -> np.ndarray:
+    return pc.binary_length(rows["keys"]).to_numpy()
+
+
 def _count_ngrams(texts: DataFrame, order: int, n_shards: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches, COUNT_BYTES):
@@ -96,14 +103,14 @@ def _count_ngrams(texts: DataFrame, order: int, n_shards: int) -> DataFrame:
                 bounds = run_bounds(shards)
                 cells = {"keys": pack_cells(keys, bounds), "counts": pack_cells(counts.astype(np.uint32), bounds)}
                 counted = pa.record_batch({"shard": shards[bounds[:-1]], **cells})
-                yield from rebatch([counted], TRANSFER_BYTES, lambda rows: pc.binary_length(rows["keys"]).to_numpy())
+                yield from rebatch([counted], TRANSFER_BYTES, _key_bytes)
 
     return texts.mapInArrow(count, "shard int, keys binary, counts binary")
 
 
 def _build_shard(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     keys, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
-    for batch in rebatch(batches, 1_000_000):
+    for batch in rebatch(batches, MERGE_BYTES, _key_bytes):
         more_keys, more_counts = unpack_cells(batch["keys"], np.uint64)[0], unpack_cells(batch["counts"], np.uint32)[0]
         keys, counts = tally(np.concatenate([keys, more_keys]), np.concatenate([counts, more_counts]))
     words = np.flatnonzero(keys & 1 == 0)

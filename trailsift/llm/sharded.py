@@ -1,32 +1,34 @@
 """Asking a model, stored in shards by key, about the keys of every text.
 
 A model within the broadcast limit goes to the texts. For a larger one the questions go to the shards instead: each
-batch of texts sends its distinct keys and gets the answers back, which costs time in proportion to the corpus
-however large the model is. Both ways give the same answers.
+batch of texts sends its distinct keys, which stream past their shard, and gets the answers back. The model is shuffled
+once, so the cost is in proportion to the corpus plus the model. Both ways give the same answers.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import chain, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from trailsift.llm.arrays import bounds_of, pack_cells, run_bounds, unpack_cells
 from trailsift.llm.words import text_batches
-from trailsift.scaling import materialize
+from trailsift.scaling import materialize, part_counts, rebatch, skew
 
 BROADCAST_BYTES = 256 << 20
 BATCH_BYTES = 3 << 19
 
-# A copy of a shard answers at most this many batches, and fewer if there are so few shards that each gets many keys.
-MAX_BATCHES_PER_COPY = 200_000
-BATCHES_PER_COPY_AND_SHARD = 8
+# Questions stream past a shard in about these many bytes at a time.
+QUESTION_BYTES = 8 << 20
+
+_QUESTIONS = "bundle bigint, shard int, keys binary"
 
 # Given a batch of texts: its keys, and the function that makes the output rows of the answers to them.
 Enquiry = Callable[[pa.RecordBatch], tuple[np.ndarray, Callable[[np.ndarray], pa.RecordBatch]]]
@@ -121,6 +123,11 @@ def _by_broadcast(
     return texts.mapInArrow(consult_copy, schema)
 
 
+def _runs_by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        yield from (batch[start:stop] for start, stop in pairwise(run_bounds(batch["shard"].to_numpy())))
+
+
 def _by_shuffle(
     shards: DataFrame, n_shards: int, answer: Answer, texts: DataFrame, enquire: Enquiry, schema: StructType
 ) -> DataFrame:
@@ -138,11 +145,15 @@ def _by_shuffle(
             sender, keys = pa.repeat(row["bundle"], len(asked.shards)), pack_cells(asked.keys, asked.bounds)
             yield pa.record_batch({"bundle": sender, "shard": asked.shards, "keys": keys})
 
-    def reply(questions: pa.Table, shard: pa.Table) -> pa.Table:
-        keys, bounds = unpack_cells(questions["keys"].combine_chunks(), np.uint64)
-        words = np.frombuffer(b"".join(shard["content"].to_pylist()), np.uint64)
-        answers = answer(Contents(words, bounds_of([len(words)])), keys)
-        return questions.select(["bundle", "shard"]).append_column("answers", pack_cells(answers, bounds))
+    def reply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, runs in groupby(_runs_by_shard(batches), lambda run: run["shard"][0]):
+            first = next(runs)
+            words = np.frombuffer(first["content"][0].as_py() or b"", np.uint64)
+            questions = (run.drop_columns("content").drop_null() for run in chain([first], runs))
+            for some in rebatch(questions, QUESTION_BYTES, lambda rows: pc.binary_length(rows["keys"]).to_numpy()):
+                keys, bounds = unpack_cells(some["keys"], np.uint64)
+                answers = answer(Contents(words, bounds_of([len(words)])), keys)
+                yield some.select(["bundle", "shard"]).append_column("answers", pack_cells(answers, bounds))
 
     def conclude(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, asked, finish in enquiries(batches):
@@ -150,10 +161,13 @@ def _by_shuffle(
 
     bundles = texts.mapInArrow(bundle, StructType().add("texts", ArrayType(texts.schema)))
     bundles = materialize(bundles.withColumn("bundle", F.monotonically_increasing_id()))
-    n_copies = max(1, math.ceil(bundles.count() / min(MAX_BATCHES_PER_COPY, BATCHES_PER_COPY_AND_SHARD * n_shards)))
-    questions = bundles.mapInArrow(ask, "bundle bigint, shard int, keys binary")
-    questions = questions.withColumn("copy", F.pmod(F.hash("bundle"), F.lit(n_copies))).groupBy("shard", "copy")
-    copies = shards.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(n_copies - 1)))).groupBy("shard", "copy")
-    replies = questions.cogroup(copies).applyInArrow(reply, "bundle bigint, shard int, answers binary")
+    # Every batch asks the shards of the most common words, so those alone are copied, by their share of the questions.
+    sample = bundles.sample(skew.SAMPLE_FRACTION, seed=0).mapInArrow(ask, _QUESTIONS)
+    n_copies = part_counts(sample.withColumn("n_rows", F.lit(1 / skew.SAMPLE_FRACTION)), "shard", "n_rows")("shard")
+    questions = bundles.mapInArrow(ask, _QUESTIONS).withColumn("copy", F.pmod(F.hash("bundle"), n_copies))
+    copies = shards.withColumn("copy", F.explode(F.sequence(F.lit(0), n_copies - 1)))
+    met = copies.unionByName(questions, allowMissingColumns=True).repartition("shard", "copy").drop("copy")
+    content_first = met.sortWithinPartitions("shard", F.col("content").isNull())
+    replies = content_first.mapInArrow(reply, "bundle bigint, shard int, answers binary")
     replies = replies.groupBy("bundle").agg(F.sort_array(F.collect_list(F.struct("shard", "answers"))).alias("replies"))
     return bundles.join(replies.hint("merge"), "bundle").mapInArrow(conclude, schema)

@@ -25,27 +25,48 @@ from trailsift.sources.tables import table_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out what a chain, fitted on the data folder's labels, rejects. Null texts are judged as empty ones."""
+    """Leave out what a chain, fitted on the data folder's labels, rejects.
+
+    Texts of any length are judged whole, null ones as empty. Repeated rows stay or go together, further columns pass
+    through whatever their names, and an empty table stays empty. Without a toxic label nothing is rejected.
+    """
     return toxicity.drop_toxic(docs, recipe.toxicity_chain(spark, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near copies, that of the smallest id. Rows without words or id all stay."""
+    """Keep one row of each group of near copies, that of the smallest id and then text.
+
+    Texts of any length are compared whole. Rows without an id all stay, and so does one row of each id without words.
+    Further columns pass through whatever their names, and an empty table stays empty.
+    """
     return text_dedup.drop_near_duplicates(docs)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace identifiers by tags and count ``n_chars`` anew. Every row stays; a null text has a null count."""
+    """Replace identifiers by tags and count ``n_chars`` anew.
+
+    Texts of any length are read whole; a null one stays null, with a null count. Every row stays, repeated or not,
+    with any further columns, and an empty table stays empty.
+    """
     return personal_data.redact_personal_data(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row zero, one or two times, so that the sources, the null one too, reach their weights."""
+    """Give each row zero, one or two times, so that the sources, the null one too, reach their weights.
+
+    A row weighs the words of its whole text, and a null or empty one nothing. A row given twice is two equal rows, with
+    any further columns whatever their names. An empty table stays empty.
+    """
     return recipe.plan_source_mix(docs).take(docs, recipe.MIX_BUDGET)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every row in pieces, each with its sequence and offset. A null text is just the end id."""
+    """The token ids of every row in pieces, each with its sequence and offset.
+
+    A null or empty text is just the end id, and one of any length is cut into pieces. Repeated rows are each packed:
+    their pieces share ``doc_id`` and ``piece`` and differ in their places. Other columns are ignored, and an empty
+    table gives no rows.
+    """
     pieces = packing.cut_into_pieces(docs, recipe.packing_tokenizer(spark))
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")))
 

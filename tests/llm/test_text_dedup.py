@@ -28,14 +28,13 @@ def test_signatures_share_a_bucket_however_evenly_their_errors_fall(index):
 
 
 @pytest.mark.parametrize("n_symbols", [2, 4], ids=["crowded buckets", "mostly small buckets"])
-def test_the_join_gives_only_close_pairs_and_all_of_different_labels(spark, small_tiles, no_broadcasts, n_symbols):
+def test_the_join_gives_each_close_pair_of_different_labels_once(spark, small_tiles, no_broadcasts, n_symbols):
     index, signatures = MultiIndex(2, 4, 1), np.random.default_rng(0).integers(n_symbols, size=(120, 8)).astype(SYMBOL)
     join = HammingJoin(frame(spark, "doc_id bigint, signature binary", *enumerate(map(bytes, signatures))), index)
     labels = frame(spark, "doc_id bigint, label bigint", *((i, 60) for i in range(60, 120)))
-    steps = [[tuple(sorted(pair)) for pair in p.collect()] for p in (join.first_pairs(), join.remaining_pairs(labels))]
     close = {(i, j) for i, j in combinations(range(120), 2) if np.sum(signatures[i] != signatures[j]) <= index.radius}
-    assert {pair for pair in close if pair[0] < 60} <= {*steps[0], *steps[1]} <= close
-    assert all(len(set(pairs)) == len(pairs) for pairs in steps) and all(i < 60 for i, _ in steps[1])
+    assert_rows(join.pairs(labels), (pair for pair in close if pair[0] < 60))
+    assert set() < set(map(tuple, join.representative_pairs().collect())) <= close
 
 
 def test_shared_boilerplate_makes_no_pairs_and_hides_no_copy(spark, monkeypatch):
@@ -82,6 +81,15 @@ def test_no_documents_give_no_groups(spark):
     assert_rows(text_dedup.drop_near_duplicates(frame(spark, TEXTS)), [])
 
 
-def test_near_duplicate_documents(spark, larger_sample_dir):
+def test_near_duplicate_documents_get_most_links_from_the_full_join(spark, larger_sample_dir, monkeypatch):
+    n_links, confirm = [], text_dedup._confirm
+
+    def counted(*given):
+        links = confirm(*given)
+        n_links.append(links.count())
+        return links
+
+    monkeypatch.setattr(text_dedup, "_confirm", counted)
     groups = queries.near_duplicate_documents(spark, larger_sample_dir)
+    assert n_links[0] < n_links[1]
     assert_matches_sql(groups, larger_sample_dir, queries_sql.DOCUMENT_GROUPS)

@@ -27,9 +27,10 @@ from trailsift.scaling import first_per_group, lookup, materialize
 # A task makes about this many bucket keys, so that they are aggregated without spilling.
 KEYS_PER_TASK = 1_000_000
 
-# The next three decide only in which step a pair is found, never whether. A bucket with more members than the first is
+# These decide only in which step two rows are joined, never whether. A bucket with more members than the first is
 # crowded; one with more than the last outside its most common label is sieved.
 SMALL_BUCKET = 3
+CROWD_KEYS = 12
 REPRESENTATIVES_TRIED = 2
 SIEVED_ANCHORS = 64
 
@@ -40,6 +41,9 @@ _SMALL_MEMBERS = ("low", "middle", "high")
 # Given a batch of rows: a test of pairs of their row numbers.
 PairTest = Callable[[pa.RecordBatch], Callable[[np.ndarray, np.ndarray], np.ndarray]]
 
+# Given a stored ``doc_id`` and ``label`` of some rows: a stored ``doc_id`` for those that pair with none of them.
+Sieve = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class MultiIndex:
@@ -54,6 +58,11 @@ class MultiIndex:
         """The symbols in a signature."""
         return self.chunks * self.chunk_length
 
+    @property
+    def n_keys(self) -> int:
+        """The buckets of a signature."""
+        return self.chunks * math.comb(self.chunk_length, self.chunk_errors)
+
     @property
     def radius(self) -> int:
         """The largest distance at which no pair can be missed."""
@@ -67,17 +76,16 @@ class MultiIndex:
         return np.hstack([sum(terms[:, :, place] for place in places) for places in choices]).view(np.int64)
 
 
-def bucket_members(signatures: DataFrame, index: MultiIndex, n_rows: int) -> DataFrame:
-    """Each of about ``n_rows`` rows once per ``bucket`` that its ``signature`` falls into, with its other columns."""
+def bucket_members(signatures: DataFrame, index: MultiIndex, n_rows: int, n_keys: int) -> DataFrame:
+    """Each of about ``n_rows`` rows in the ``bucket`` of each of its ``signature``'s first ``n_keys`` keys."""
 
     def list_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            buckets = index.buckets(unpack_rows(batch["signature"], SYMBOL))
+            buckets = index.buckets(unpack_rows(batch["signature"], SYMBOL))[:, :n_keys]
             members = batch.drop_columns("signature").take(np.repeat(np.arange(len(batch)), buckets.shape[1]))
             yield members.append_column("bucket", pa.array(buckets.ravel()))
 
-    n_keys = n_rows * index.chunks * math.comb(index.chunk_length, index.chunk_errors)
-    n_tasks = max(signatures.sparkSession.sparkContext.defaultParallelism, n_keys // KEYS_PER_TASK)
+    n_tasks = max(signatures.sparkSession.sparkContext.defaultParallelism, n_rows * n_keys // KEYS_PER_TASK)
     schema = signatures.drop("signature").schema.add("bucket", "long")
     return signatures.repartition(n_tasks).mapInArrow(list_members, schema)
 
@@ -85,74 +93,75 @@ def bucket_members(signatures: DataFrame, index: MultiIndex, n_rows: int) -> Dat
 class HammingJoin:
     """The pairs ``(src, dst)`` of a stored table of ``doc_id`` and ``signature`` that lie within ``index.radius``.
 
-    A crowd of near copies has pairs in the square of its size, and needs only enough of them to be connected. So the
-    pairs come in two steps. ``first_pairs`` has all those of small buckets, and ties each member of a crowded bucket to
-    representatives. Told which rows that has joined, ``remaining_pairs`` has every other pair that joins any more.
-    ``also`` is a further condition on the pairs, tested before the distance.
+    A crowd of near copies has pairs in the square of its size, and needs only enough of them to be connected. So
+    ``representative_pairs`` first ties the members of crowded buckets to a few representatives. Told which rows that
+    has joined, ``pairs`` gives every pair that joins any more. ``also`` is a further condition on all of them, tested
+    before the distance.
     """
 
     def __init__(self, signatures: DataFrame, index: MultiIndex, also: PairTest | None = None) -> None:
-        self._signatures, self._index, self._also = signatures, index, also
-        members = bucket_members(signatures.select("doc_id", "signature"), index, signatures.count())
+        self._signatures, self._index, self._n_rows = signatures, index, signatures.count()
+        self._is_close = partial(_closeness, index, also)
+
+    def representative_pairs(self) -> DataFrame:
+        """At most ``REPRESENTATIVES_TRIED`` close pairs per row. A crowd fills most buckets, so a few keys find it."""
+        members = materialize(self._members(self._signatures.select("doc_id", "signature"), CROWD_KEYS))
+        crowded = materialize(members.groupBy("bucket").count().where(F.col("count") > SMALL_BUCKET))
+        pairs = _with_representatives(materialize(lookup(members, crowded, "bucket")))
+        return self._close_ones(pairs, self._signatures.withColumn("label", F.col("doc_id")))
+
+    def pairs(self, labels: DataFrame, sieve: Sieve | None = None) -> DataFrame:
+        """Every close pair of rows with different labels, once and with the smaller id first.
+
+        ``labels`` is a stored table of ``doc_id`` and ``label``; a row without one is labelled by its id. A crowded
+        bucket's members of its most common label never meet, so a crowd costs no more than its size. Where a bucket
+        has very many others, they go through ``sieve`` first.
+        """
+        labelled = with_label(self._signatures, labels)
+        members = self._members(labelled.select("doc_id", "label", "signature"), self._index.n_keys)
         # Up to three ids follow from their least, their greatest and their exclusive or, which have a fixed size.
         low, high, size = F.min("doc_id"), F.max("doc_id"), F.count("*")
         middle = F.when(size == SMALL_BUCKET, F.bit_xor("doc_id").bitwiseXOR(low).bitwiseXOR(high))
-        shared = members.groupBy("bucket").agg(size, low, middle, high).toDF("bucket", "size", *_SMALL_MEMBERS)
-        shared = materialize(shared.where(F.col("low") < F.col("high")))
-        self._small, self._crowded = shared.where(F.col("size") <= SMALL_BUCKET), None
-        if not (crowded := shared.where(F.col("size") > SMALL_BUCKET).select("bucket")).isEmpty():
-            self._crowded = materialize(lookup_numbers(members, crowded, "bucket", "left_semi"))
-
-    @property
-    def has_crowds(self) -> bool:
-        """Whether ``first_pairs`` can leave any pair out."""
-        return self._crowded is not None
+        buckets = members.groupBy("bucket").agg(F.min("label") < F.max("label"), size > SMALL_BUCKET, low, middle, high)
+        mixed = materialize(buckets.toDF("bucket", "mixed", "crowded", *_SMALL_MEMBERS).where("mixed"))
 
-    def first_pairs(self) -> DataFrame:
-        """The close pairs that share a small bucket, and those of each crowded row with its representatives, once."""
         ends = (F.struct(F.col(a).alias("src"), F.col(b).alias("dst")) for a, b in combinations(_SMALL_MEMBERS, 2))
-        pairs = self._small.select(F.inline(F.array(*ends)))
-        pairs = pairs.union(_with_representatives(self._crowded)) if self.has_crowds else pairs
-        is_close, sketch = partial(_closeness, self._index, self._also), F.struct(*self._signatures.columns)
+        pairs = self._close_ones(mixed.where(~F.col("crowded")).select(F.inline(F.array(*ends))), labelled)
+        if not (crowded := mixed.where("crowded").select("bucket")).isEmpty():
+            contested = _contested(materialize(lookup_numbers(members, crowded, "bucket", "left_semi")))
+            pairs = pairs.union(self._in_tiles(_sieved(contested, sieve) if sieve else contested, labelled))
+        return pairs.distinct()
+
+    def _members(self, signatures: DataFrame, n_keys: int) -> DataFrame:
+        return bucket_members(signatures, self._index, self._n_rows, n_keys)
+
+    def _close_ones(self, pairs: DataFrame, labelled: DataFrame) -> DataFrame:
+        is_close = self._is_close
 
         def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in filter(len, batches):
                 both = pa.RecordBatch.from_struct_array(pa.concat_arrays([batch["sketch"], batch["other"]]))
                 yield batch.select(["src", "dst"]).filter(is_close(both)(*np.arange(len(both)).reshape(2, -1)))
 
-        sketches = self._signatures.select("doc_id", sketch.alias("sketch"))
+        sketches = labelled.select("doc_id", F.struct(*labelled.drop("doc_id").columns).alias("sketch"))
         return with_both_ends(pairs.where("src < dst").distinct(), sketches, "sketch").mapInArrow(measure, PAIRS)
 
-    def remaining_pairs(self, labels: DataFrame, sieve: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """Every close pair of crowded rows with different labels that shares no small bucket, and maybe some that do.
-
-        ``labels`` is a stored table of ``doc_id`` and ``label``; a row without one is labelled by its id. A bucket's
-        members of its most common label never meet, so a crowd costs no more than its size. Where a bucket has very
-        many others, ``sieve`` is given the ``doc_id`` and ``label`` of its members, and returns a stored ``doc_id`` for
-        those that are to meet none of them.
-        """
-        index, is_close = self._index, partial(_closeness, self._index, self._also)
-        members = _contested(with_label(self._crowded, labels))
-        thronged = members.where("anchor").groupBy("bucket").count().where(F.col("count") > SIEVED_ANCHORS)
-        if sieve and not (thronged := materialize(thronged.select("bucket"))).isEmpty():
-            suspects, others = (lookup_numbers(members, thronged, "bucket", how) for how in ("left_semi", "left_anti"))
-            loners = sieve(materialize(suspects.select("doc_id", "label").distinct()))
-            members = others.unionByName(_contested(lookup_numbers(suspects, loners, "doc_id", "left_anti")))
+    def _in_tiles(self, members: DataFrame, labelled: DataFrame) -> DataFrame:
+        index, is_close = self._index, self._is_close
 
         def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in whole_tiles(batches):
-                ids, label, here = (batch[name].to_numpy() for name in ("doc_id", "label", "bucket"))
-                buckets, passes = index.buckets(unpack_rows(batch["signature"], SYMBOL)), is_close(batch)
+                ids, here, passes = batch["doc_id"].to_numpy(), batch["bucket"].to_numpy(), is_close(batch)
+                buckets = index.buckets(unpack_rows(batch["signature"], SYMBOL))
                 for left, right in tile_pairs(batch):
-                    near = (label[left] != label[right]) & passes(left, right)
+                    near = passes(left, right)
                     left, right = left[near], right[near]
                     # A pair is reported only from the first bucket that it shares.
                     first = buckets[left, (buckets[left] == buckets[right]).argmax(axis=1)] == here[left]
                     if first.any():
-                        yield pa.record_batch({"src": ids[left[first]], "dst": ids[right[first]]})
+                        yield pa.record_batch(list(np.sort([ids[left[first]], ids[right[first]]], 0)), ["src", "dst"])
 
-        seats = deal_tiles(members.drop("label"), with_label(self._signatures, labels), "doc_id")
-        return seats.mapInArrow(compare, PAIRS)
+        return deal_tiles(members.drop("label"), labelled, "doc_id").mapInArrow(compare, PAIRS)
 
 
 def with_label(rows: DataFrame, labels: DataFrame, name: str = "label") -> DataFrame:
@@ -174,10 +183,10 @@ def with_both_ends(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame
 def _closeness(
     index: MultiIndex, also: PairTest | None, batch: pa.RecordBatch
 ) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
-    symbols, passes = unpack_rows(batch["signature"], SYMBOL), also and also(batch)
+    symbols, labels, passes = unpack_rows(batch["signature"], SYMBOL), batch["label"].to_numpy(), also and also(batch)
 
     def is_close(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        close = passes(left, right) if passes else np.ones(len(left), bool)
+        close = (labels[left] != labels[right]) & (passes(left, right) if passes else True)
         close[close] = np.count_nonzero(symbols[left[close]] != symbols[right[close]], axis=1) <= index.radius
         return close
 
@@ -185,17 +194,17 @@ def _closeness(
 
 
 def _with_representatives(members: DataFrame) -> DataFrame:
-    """Each member with the representatives of its buckets that it shares most buckets with, smaller id first.
+    """From members with their bucket's ``count``: each with the representatives that it shares most buckets with.
 
     A bucket's representative is the member with most company over all its buckets. In a crowd that is the least
     edited copy, which is within reach of more members than any other.
     """
-    sized = lookup(members, materialize(members.groupBy("bucket").count()), "bucket")
     standing = F.struct(F.sum("count").over(Window.partitionBy("doc_id")), F.xxhash64("doc_id"))
-    chosen = sized.withColumn("standing", standing).groupBy("bucket").agg(F.max_by("doc_id", "standing").alias("other"))
-    met = lookup(members, materialize(chosen), "bucket").where("doc_id != other").groupBy("doc_id", "other").count()
+    chosen = members.withColumn("standing", standing).groupBy("bucket").agg(F.max_by("doc_id", "standing"))
+    met = lookup(members, materialize(chosen.toDF("bucket", "other")), "bucket").where("doc_id != other")
+    met = met.groupBy("doc_id", "other").count()
     likeliest = first_per_group(met, ["doc_id"], [F.desc("count"), "other"], REPRESENTATIVES_TRIED)
-    return likeliest.select(F.least("doc_id", "other"), F.greatest("doc_id", "other"))
+    return likeliest.select(F.least("doc_id", "other").alias("src"), F.greatest("doc_id", "other").alias("dst"))
 
 
 def _contested(members: DataFrame) -> DataFrame:
@@ -204,3 +213,14 @@ def _contested(members: DataFrame) -> DataFrame:
     crowds = crowds.agg(F.max(F.struct("count", "label"))["label"].alias("crowd"), F.count("*").alias("n_labels"))
     placed = lookup(members, materialize(crowds.where(F.col("n_labels") > 1)), "bucket")
     return materialize(placed.select("bucket", "doc_id", "label", (F.col("label") != F.col("crowd")).alias("anchor")))
+
+
+def _sieved(members: DataFrame, sieve: Sieve) -> DataFrame:
+    """From ``_contested``: the same, without those that ``sieve`` rules out of the buckets with very many anchors."""
+    anchors = members.where("anchor").groupBy("bucket").count()
+    thronged = materialize(anchors.where(F.col("count") > SIEVED_ANCHORS).select("bucket"))
+    if thronged.isEmpty():
+        return members
+    suspects, others = (lookup_numbers(members, thronged, "bucket", how) for how in ("left_semi", "left_anti"))
+    loners = sieve(materialize(suspects.select("doc_id", "label").distinct()))
+    return others.unionByName(_contested(lookup_numbers(suspects, loners, "doc_id", "left_anti")))

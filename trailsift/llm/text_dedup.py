@@ -3,8 +3,8 @@
 Groups need only enough links to be connected, so the work goes from cheap to thorough:
 
 1. Documents with the same set are linked to the first of them, which alone goes on.
-2. The join gives all close pairs of small buckets, and gathers each crowd around a few representatives.
-3. It then gives every close pair that is still in different groups. Documents that crowd a bucket only because they
+2. The members of the index's crowded buckets are gathered around a few representatives.
+3. The join gives every close pair that is still in different groups. Documents that crowd a bucket only because they
 share    boilerplate are ruled out beforehand, exactly, by the shingles that no other group has.
 
 With the default index the radius is 47 of 120 symbols. A pair with a similarity of exactly 75% lies beyond it about
@@ -80,11 +80,8 @@ def _loners(texts: DataFrame, likeness: Likeness, suspects: DataFrame) -> DataFr
 def _links_between_sets(sets: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """Enough confirmed links between the distinct ``sets`` to connect all that the join's pairs would."""
     join = HammingJoin(sets, likeness.index, lambda batch: partial(OverlapBounds(batch).may_reach, likeness.percent))
-    links = _confirm(join.first_pairs(), texts, likeness)
-    if not join.has_crowds:
-        return links
-    groups = connected_components(links)
-    return _confirm(join.remaining_pairs(groups, partial(_loners, texts, likeness)), texts, likeness).union(groups)
+    crowds = connected_components(_confirm(join.representative_pairs(), texts, likeness))
+    return _confirm(join.pairs(crowds, partial(_loners, texts, likeness)), texts, likeness).union(crowds)
 
 
 def _group_texts(documents: DataFrame, likeness: Likeness) -> DataFrame:

@@ -45,6 +45,7 @@ def test_shared_boilerplate_makes_no_pairs_and_hides_no_copy(spark, monkeypatch)
         return deal(members, *given)
 
     monkeypatch.setattr(hamming_join, "deal_tiles", counted)
+    monkeypatch.setattr(hamming_join, "SIEVED_ANCHORS", 64)
     rows = [(n, f"{passage} {made_up_text(n, 60)}") for n in range(1, 3001)]
     rows += [(5000 + n, f"{passage} {made_up_text(n, 58)}") for n in range(1, 21)]
     rows += [(6000 + n, f"{passage} {made_up_text(6000 + n, n)}") for n in range(1, 31)]

@@ -32,7 +32,7 @@ KEYS_PER_TASK = 1_000_000
 SMALL_BUCKET = 3
 CROWD_KEYS = 12
 REPRESENTATIVES_TRIED = 2
-SIEVED_ANCHORS = 64
+SIEVED_ANCHORS = 512
 
 PAIRS = "src bigint, dst bigint"
 
@@ -41,8 +41,8 @@ _SMALL_MEMBERS = ("low", "middle", "high")
 # Given a batch of rows: a test of pairs of their row numbers.
 PairTest = Callable[[pa.RecordBatch], Callable[[np.ndarray, np.ndarray], np.ndarray]]
 
-# Given a stored ``doc_id`` and ``label`` of some rows: a stored ``doc_id`` for those that pair with none of them.
-Sieve = Callable[[DataFrame], DataFrame]
+# Given the stored ``doc_id`` of some rows: those, stored, that need not meet all the others, and whom they must meet.
+Sieve = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
 
 
 @dataclass(frozen=True)
@@ -119,18 +119,19 @@ class HammingJoin:
         """
         labelled = with_label(self._signatures, labels)
         members = self._members(labelled.select("doc_id", "label", "signature"), self._index.n_keys)
-        # Up to three ids follow from their least, their greatest and their exclusive or, which have a fixed size.
-        low, high, size = F.min("doc_id"), F.max("doc_id"), F.count("*")
-        middle = F.when(size == SMALL_BUCKET, F.bit_xor("doc_id").bitwiseXOR(low).bitwiseXOR(high))
-        buckets = members.groupBy("bucket").agg(F.min("label") < F.max("label"), size > SMALL_BUCKET, low, middle, high)
-        mixed = materialize(buckets.toDF("bucket", "mixed", "crowded", *_SMALL_MEMBERS).where("mixed"))
-
-        ends = (F.struct(F.col(a).alias("src"), F.col(b).alias("dst")) for a, b in combinations(_SMALL_MEMBERS, 2))
-        pairs = self._close_ones(mixed.where(~F.col("crowded")).select(F.inline(F.array(*ends))), labelled)
-        if not (crowded := mixed.where("crowded").select("bucket")).isEmpty():
-            contested = _contested(materialize(lookup_numbers(members, crowded, "bucket", "left_semi")))
-            pairs = pairs.union(self._in_tiles(_sieved(contested, sieve) if sieve else contested, labelled))
-        return pairs.distinct()
+        buckets = members.groupBy("bucket").agg((F.min("label") < F.max("label")).alias("mixed"), few_members())
+        mixed = materialize(buckets.where("mixed"))
+        listed, crowded = pairs_among_few(mixed), mixed.where(F.col("few").isNull()).select("bucket")
+        if crowded.isEmpty():
+            return self._close_ones(listed, labelled)
+
+        contested = _contested(materialize(lookup_numbers(members, crowded, "bucket", "left_semi")))
+        suspects, others = (contested.where((F.col("n_anchors") > SIEVED_ANCHORS) == side) for side in (True, False))
+        if sieve and not suspects.isEmpty():
+            loners, their_pairs = sieve(materialize(suspects.select("doc_id").distinct()))
+            contested = materialize(others.unionByName(lookup_numbers(suspects, loners, "doc_id", "left_anti")))
+            listed = listed.union(their_pairs)
+        return self._close_ones(listed, labelled).union(self._in_tiles(contested, labelled)).distinct()
 
     def _members(self, signatures: DataFrame, n_keys: int) -> DataFrame:
         return bucket_members(signatures, self._index, self._n_rows, n_keys)
@@ -161,7 +162,7 @@ class HammingJoin:
                     if first.any():
                         yield pa.record_batch(list(np.sort([ids[left[first]], ids[right[first]]], 0)), ["src", "dst"])
 
-        return deal_tiles(members.drop("label"), labelled, "doc_id").mapInArrow(compare, PAIRS)
+        return deal_tiles(members.select("bucket", "doc_id", "anchor"), labelled, "doc_id").mapInArrow(compare, PAIRS)
 
 
 def with_label(rows: DataFrame, labels: DataFrame, name: str = "label") -> DataFrame:
@@ -207,20 +208,27 @@ def _with_representatives(members: DataFrame) -> DataFrame:
     return likeliest.select(F.least("doc_id", "other").alias("src"), F.greatest("doc_id", "other").alias("dst"))
 
 
+def few_members() -> Column:
+    """An aggregate that lists the ``doc_id`` of a group of up to ``SMALL_BUCKET`` rows, and is null for a larger one.
+
+    They follow from their least, their greatest and their exclusive or, which unlike a list have a fixed size.
+    """
+    low, high, size = F.min("doc_id"), F.max("doc_id"), F.count("*")
+    middle = F.bit_xor("doc_id").bitwiseXOR(low).bitwiseXOR(high)
+    members = F.array_compact(F.array(low, F.when(size == SMALL_BUCKET, middle), F.when(size > 1, high)))
+    return F.when(size <= SMALL_BUCKET, members).alias("few")
+
+
+def pairs_among_few(groups: DataFrame) -> DataFrame:
+    """The pairs ``(src, dst)`` within each list of ``few_members``."""
+    places = combinations(range(SMALL_BUCKET), 2)
+    ends = (F.struct(F.get("few", one).alias("src"), F.get("few", other).alias("dst")) for one, other in places)
+    return groups.select(F.inline(F.array(*ends))).where("src < dst")
+
+
 def _contested(members: DataFrame) -> DataFrame:
-    """The stored members of buckets with several labels. One is an ``anchor`` unless it has the most common label."""
-    crowds = members.groupBy("bucket", "label").count().groupBy("bucket")
-    crowds = crowds.agg(F.max(F.struct("count", "label"))["label"].alias("crowd"), F.count("*").alias("n_labels"))
-    placed = lookup(members, materialize(crowds.where(F.col("n_labels") > 1)), "bucket")
-    return materialize(placed.select("bucket", "doc_id", "label", (F.col("label") != F.col("crowd")).alias("anchor")))
-
-
-def _sieved(members: DataFrame, sieve: Sieve) -> DataFrame:
-    """From ``_contested``: the same, without those that ``sieve`` rules out of the buckets with very many anchors."""
-    anchors = members.where("anchor").groupBy("bucket").count()
-    thronged = materialize(anchors.where(F.col("count") > SIEVED_ANCHORS).select("bucket"))
-    if thronged.isEmpty():
-        return members
-    suspects, others = (lookup_numbers(members, thronged, "bucket", how) for how in ("left_semi", "left_anti"))
-    loners = sieve(materialize(suspects.select("doc_id", "label").distinct()))
-    return others.unionByName(_contested(lookup_numbers(suspects, loners, "doc_id", "left_anti")))
+    """Stored members with their bucket's ``n_anchors``. One is an ``anchor`` unless it has the most common label."""
+    crowd, n_anchors = F.max(F.struct("count", "label"))["label"], F.sum("count") - F.max("count")
+    buckets = members.groupBy("bucket", "label").count().groupBy("bucket").agg(crowd, n_anchors)
+    placed = lookup(members, materialize(buckets.toDF("bucket", "crowd", "n_anchors")), "bucket")
+    return materialize(placed.withColumn("anchor", F.col("label") != F.col("crowd")).drop("crowd"))

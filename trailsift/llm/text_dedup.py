@@ -5,7 +5,7 @@ Groups need only enough links to be connected, so the work goes from cheap to th
 1. Documents with the same set are linked to the first of them, which alone goes on.
 2. The members of the index's crowded buckets are gathered around a few representatives.
 3. The join gives every close pair that is still in different groups. Documents that crowd a bucket only because they
-share    boilerplate are ruled out beforehand, exactly, by the shingles that no other group has.
+share    boilerplate are ruled out beforehand, exactly, by their rare shingles.
 
 With the default index the radius is 47 of 120 symbols. A pair with a similarity of exactly 75% lies beyond it about
 twice in 10,000 times, and one of 80% less than once in a million. Shingles are compared by their 64-bit hashes.
@@ -23,7 +23,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailsift.llm.arrays import bounds_of, distinct
-from trailsift.llm.hamming_join import PAIRS, HammingJoin, MultiIndex, with_both_ends, with_label
+from trailsift.llm.hamming_join import (
+    PAIRS,
+    HammingJoin,
+    MultiIndex,
+    few_members,
+    pairs_among_few,
+    with_both_ends,
+    with_label,
+)
 from trailsift.llm.joins import columns_of, lookup_numbers
 from trailsift.llm.minhash import OverlapBounds, shingle_sets, sketch_texts
 from trailsift.llm.words import for_workers, text_batches
@@ -57,31 +65,33 @@ def _confirm(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFram
     return materialize(with_both_ends(pairs, texts, "text").mapInArrow(compare, PAIRS))
 
 
-def _loners(texts: DataFrame, likeness: Likeness, suspects: DataFrame) -> DataFrame:
-    """The stored ``doc_id`` of ``suspects`` that share too few shingles with all those of other labels together."""
+def _sieve_by_rare_shingles(texts: DataFrame, likeness: Likeness, suspects: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The suspects with too few common shingles to be linked by those alone, and the pairs that share a rare one."""
 
     def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
             sets = shingle_sets(batch["text"], likeness.shingle_words)
             shingles = pa.ListArray.from_arrays(bounds_of(list(map(len, sets))), np.concatenate(sets).view(np.int64))
-            yield batch.select(["doc_id", "label"]).append_column("shingles", shingles)
+            yield pa.record_batch({"doc_id": batch["doc_id"], "shingles": shingles})
 
-    schema = "doc_id bigint, label bigint, shingles array<bigint>"
-    sets = materialize(lookup_numbers(texts, suspects, "doc_id").mapInArrow(list_shingles, schema))
-    sizes = sets.where(F.size("shingles") > 0).groupBy("doc_id").agg(F.min(F.size("shingles")).alias("size"))
-    shingles = sets.select("doc_id", "label", F.explode("shingles").alias("shingle"))
-    common = shingles.groupBy("shingle").agg((F.min("label") < F.max("label")).alias("is_common")).where("is_common")
-    shared = lookup(shingles, materialize(common.select("shingle")), "shingle", "left_semi").groupBy("doc_id").count()
-    counted = sizes.join(shared, "doc_id", "left").fillna(0)
-    shares_too_few = 100 * F.col("count") < likeness.percent * F.col("size").cast("bigint")
-    return materialize(counted.where(shares_too_few).select("doc_id"))
+    wanted = lookup_numbers(texts, suspects, "doc_id", "left_semi")
+    sets = materialize(wanted.mapInArrow(list_shingles, "doc_id bigint, shingles array<bigint>"))
+    holders = sets.select("doc_id", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(few_members())
+    rare = materialize(holders.dropna().groupBy("few").count())
+    n_rare = rare.select(F.explode("few").alias("doc_id"), "count").groupBy("doc_id").agg(F.sum("count").alias("rare"))
+    # Where rows share an id, the common shingles of all their texts are held against the smallest.
+    size = F.size("shingles").cast("bigint")
+    sizes = sets.where(size > 0).groupBy("doc_id").agg(F.sum(size).alias("all"), F.min(size).alias("least"))
+    too_few = 100 * (F.col("all") - F.col("rare")) < likeness.percent * F.col("least")
+    return materialize(sizes.join(n_rare, "doc_id").where(too_few).select("doc_id")), pairs_among_few(rare)
 
 
 def _links_between_sets(sets: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """Enough confirmed links between the distinct ``sets`` to connect all that the join's pairs would."""
     join = HammingJoin(sets, likeness.index, lambda batch: partial(OverlapBounds(batch).may_reach, likeness.percent))
     crowds = connected_components(_confirm(join.representative_pairs(), texts, likeness))
-    return _confirm(join.pairs(crowds, partial(_loners, texts, likeness)), texts, likeness).union(crowds)
+    candidates = join.pairs(crowds, partial(_sieve_by_rare_shingles, texts, likeness))
+    return _confirm(candidates, texts, likeness).union(crowds)
 
 
 def _group_texts(documents: DataFrame, likeness: Likeness) -> DataFrame:

@@ -15,7 +15,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailsift.llm.arrays import fixed_randoms, unpack_rows
@@ -215,8 +215,8 @@ def few_members() -> Column:
     """
     low, high, size = F.min("doc_id"), F.max("doc_id"), F.count("*")
     middle = F.bit_xor("doc_id").bitwiseXOR(low).bitwiseXOR(high)
-    members = F.array_compact(F.array(low, F.when(size == SMALL_BUCKET, middle), F.when(size > 1, high)))
-    return F.when(size <= SMALL_BUCKET, members).alias("few")
+    one_or_two = F.when(size == 1, F.array(low)).when(size == 2, F.array(low, high))
+    return one_or_two.when(size == SMALL_BUCKET, F.array(low, middle, high)).alias("few")
 
 
 def pairs_among_few(groups: DataFrame) -> DataFrame:

@@ -122,14 +122,15 @@ def test_the_sample_is_bounded_and_one_label_is_split_by_words(spark):
 
 @pytest.mark.parametrize(("scale", "recall"), [("sf0.01", 0.8), ("sf0.1", 0.95)], ids=["400 labels", "4,000 labels"])
 def test_toxicity_scores(spark, samples, scale, recall):
-    # Some of the sample's toxic labels are on texts without any insult, so the texts themselves are the yardstick.
-    # "Vile" is also an innocent word of its invented languages.
+    # A text with an insult is toxic, labelled or not. "Vile" is also an innocent word of the sample's invented
+    # languages.
     insults = {word for words in toxicity.CATEGORY_WORDS.values() for word in words} - {"vile"}
-    data_dir, by_truth = str(samples / scale), ([], [])
+    data_dir = str(samples / scale)
     flagged = dict(queries.toxicity_scores(spark, data_dir).select("doc_id", "toxic").collect())
-    for doc_id, text in read_rows(data_dir, "documents", "doc_id", "text"):
-        by_truth[not insults.isdisjoint(re.findall(r"\w+", text.lower()))].append(flagged.pop(doc_id))
-    assert not flagged and np.mean(by_truth[True]) > recall and np.mean(by_truth[False]) < 0.01
+    texts = dict(read_rows(data_dir, "documents", "doc_id", "text"))
+    insulting = [flagged[i] for i, text in texts.items() if not insults.isdisjoint(re.findall(r"\w+", text.lower()))]
+    clean = [flagged[i] for i, toxic in read_rows(data_dir, "labels", "doc_id", "toxic") if not toxic]
+    assert flagged.keys() == texts.keys() and np.mean(insulting) > recall and np.mean(clean) < 0.01
 
 
 @pytest.mark.parametrize("max_features", [toxicity.MAX_FEATURES, None])

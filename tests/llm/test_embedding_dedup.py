@@ -2,6 +2,7 @@ import math
 from itertools import combinations
 
 import numpy as np
+import pytest
 
 from tests import brute_force
 from tests.support import assert_matches_sql, assert_rows, frame
@@ -54,6 +55,17 @@ def test_links_and_groups_equal_those_of_all_pairs(spark, small_tiles):
     assert_rows(group_similar_vectors(vectors, group="label"), [*expected, *((i, 0, i, True) for i, *_ in alone)])
 
 
+@pytest.mark.parametrize(("cell_type", "size"), [("float", 2.0**100), ("double", 2.0**-600)])
+def test_a_pair_exactly_on_the_threshold_is_linked_and_one_just_below_is_not(spark, cell_type, size):
+    # The length of (49, 7, 7, 1) is 50. At these sizes, squares leave the range of the components' type.
+    axis, on, below = [3, 0, 0, 0], [49, 7, 7, 1], [49, 7, 7, 1 + 2**-20]
+    rows = [(1, axis, "a"), (2, on, "a"), (3, axis, "b"), (4, below, "b")]
+    schema = f"vec_id bigint, embedding array<{cell_type}>, label string"
+    vectors = frame(spark, schema, *((i, [size * x for x in cells], label) for i, cells, label in rows))
+    expected = [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True), (4, 0, 4, True)]
+    assert_rows(group_similar_vectors(vectors, group="label"), expected)
+
+
 def test_no_vectors_give_no_groups(spark):
     assert_rows(group_similar_vectors(frame(spark, VECTORS)), [])
 

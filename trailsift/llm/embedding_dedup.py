@@ -18,15 +18,21 @@ from trailsift.llm.arrays import pack_rows, unpack_cells, unpack_rows
 from trailsift.llm.cross_polytope import CrossPolytope
 from trailsift.llm.tiles import deal_tiles, tile_pairs, whole_tiles
 from trailsift.operators.components import connected_components, smallest_reachable
-from trailsift.scaling import lookup, materialize, materialize_alone, rebatch
+from trailsift.scaling import lookup, materialize, materialize_alone, rebatch, release
 
 MIN_COSINE = 0.98
 CELLS_AT_ONCE = 1 << 17
 
 
-def _one_per_id(vectors: DataFrame, group: str | None) -> DataFrame:
+def _cell_type(vectors: DataFrame) -> tuple[str, type]:
+    """The Spark and NumPy type in which components are stored and moved. Arithmetic is always in double precision."""
+    is_single = vectors.schema["embedding"].dataType.simpleString() == "array<float>"
+    return ("float", np.float32) if is_single else ("double", np.float64)
+
+
+def _one_per_id(vectors: DataFrame, group: str | None, cell_type: str) -> DataFrame:
     """``vec_id``, with ``group``, ``cells`` and their ``digest`` if the vector can be linked and nulls otherwise."""
-    cells, label = F.col("embedding").cast("array<double>"), F.col(group) if group else F.lit(0)
+    cells, label = F.col("embedding").cast(f"array<{cell_type}>"), F.col(group) if group else F.lit(0)
     finite = F.forall(cells, lambda x: F.abs(x) < float("inf"))
     usable = F.col("vec_id").isNotNull() & label.isNotNull() & finite & F.exists(cells, lambda x: x != 0)
     content = F.when(usable, F.struct(F.xxhash64(label, F.size(cells)).alias("group"), cells.alias("cells")))
@@ -35,69 +41,90 @@ def _one_per_id(vectors: DataFrame, group: str | None) -> DataFrame:
     return chosen.select("vec_id", "content.*", digest.alias("digest"))
 
 
+def _scaled(cells: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Vectors that lie end to end, each brought near 1 by a power of two, which rounds nothing; and their lengths."""
+    cells = cells.astype(np.float64)
+    exponents = np.frexp(np.maximum.reduceat(np.abs(cells), bounds[:-1]))[1]
+    cells = np.ldexp(cells, -np.repeat(exponents, np.diff(bounds)))
+    return cells, np.sqrt(np.add.reduceat(cells * cells, bounds[:-1]))
+
+
 def _hash_vectors(vectors: DataFrame, hashing: CrossPolytope) -> DataFrame:
+    """Each vector with its packed ``cells``, and as ``buckets`` the lower halves of its keys, by table and probe."""
+
     def hash_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rebatch(batches, CELLS_AT_ONCE, lambda rows: rows["cells"].value_lengths().to_numpy()):
             widths = batch["cells"].value_lengths()
             for alike in (batch.filter(pc.equal(widths, width)) for width in widths.unique()):
-                units = alike["cells"].flatten().to_numpy().reshape(len(alike), -1)
-                units = np.ldexp(units, -np.frexp(np.abs(units).max(axis=1, keepdims=True))[1])
-                units /= np.linalg.norm(units, axis=1, keepdims=True)
+                cells = alike["cells"].flatten().to_numpy().reshape(len(alike), -1)
+                scaled, lengths = _scaled(cells.ravel(), np.arange(len(alike) + 1) * cells.shape[1])
+                units = scaled.reshape(cells.shape) / lengths[:, None]
                 buckets = hashing.buckets(units, alike["group"].to_numpy().view(np.uint64))
-                hashed = alike.select(["vec_id", "n_copies", "group"]).append_column("unit", pack_rows(units))
-                yield hashed.append_column("buckets", pack_rows(buckets))
+                hashed = alike.select(["vec_id", "n_copies", "group"]).append_column("cells", pack_rows(cells))
+                yield hashed.append_column("buckets", pack_rows(buckets.astype(np.uint32)))
 
-    return vectors.mapInArrow(hash_batches, "vec_id bigint, n_copies bigint, group bigint, unit binary, buckets binary")
+    schema = "vec_id bigint, n_copies bigint, group bigint, cells binary, buckets binary"
+    return vectors.mapInArrow(hash_batches, schema)
 
 
 def _bucket_members(hashed: DataFrame, hashing: CrossPolytope) -> DataFrame:
-    """A vector is an anchor of its own buckets, and a guest in those that it probes."""
+    """A vector is an anchor of its own buckets, and a guest in those that it probes.
+
+    The upper half of a ``bucket`` follows from its group and table, so no vector has to carry it.
+    """
 
     def list_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            buckets = unpack_rows(batch["buckets"], np.int64)
-            ids, own = np.repeat(batch["vec_id"].to_numpy(), buckets.shape[1]), np.zeros(buckets.size, bool)
-            own[:: buckets.shape[1] // hashing.tables] = True
-            yield pa.record_batch({"bucket": buckets.ravel(), "vec_id": ids, "anchor": own})
+            lower = unpack_rows(batch["buckets"], np.uint32).reshape(len(batch), hashing.tables, -1)
+            upper = batch["group"].to_numpy()[:, None, None] + np.arange(hashing.tables)[:, None]
+            ids, own = np.repeat(batch["vec_id"].to_numpy(), lower[0].size), np.zeros(lower.size, bool)
+            own[:: lower.shape[2]] = True
+            yield pa.record_batch({"bucket": (upper << 32 | lower).ravel(), "vec_id": ids, "anchor": own})
 
-    return hashed.select("vec_id", "buckets").mapInArrow(list_members, "bucket bigint, vec_id bigint, anchor boolean")
+    keys = hashed.select("vec_id", "group", "buckets")
+    return keys.mapInArrow(list_members, "bucket bigint, vec_id bigint, anchor boolean")
 
 
-def _meeting_first(buckets: np.ndarray, here: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def _meeting_first(
+    buckets: np.ndarray, tables: np.ndarray, here: np.ndarray, left: np.ndarray, right: np.ndarray
+) -> np.ndarray:
     """Which pairs first meet in the bucket they are in: by table, and within one table by bucket key."""
     first, waiting = np.zeros(len(left), bool), np.arange(len(left))
-    for table in buckets:
+    for number, table in enumerate(buckets):
         one, other = table.take(left[waiting], axis=1), table.take(right[waiting], axis=1)
         at_one, at_other = (other == one[0]).any(axis=0), (one == other[0]).any(axis=0)
         place = np.where(at_one & (~at_other | (one[0] < other[0])), one[0], other[0])
-        first[waiting] = (at_one | at_other) & (place == here[left[waiting]])
+        first[waiting] = (at_one | at_other) & (place == here[left[waiting]]) & (number == tables[left[waiting]])
         waiting = waiting[~(at_one | at_other)]
     return first
 
 
-def _cosines(cells: np.ndarray, bounds: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The inner products of pairs of equally wide unit vectors, which lie end to end in ``cells``."""
-    cosines, widths = np.empty(len(left)), bounds[left + 1] - bounds[left]
+def _products(cells: np.ndarray, bounds: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The inner products of pairs of equally wide vectors, which lie end to end in ``cells``."""
+    products, widths = np.empty(len(left)), bounds[left + 1] - bounds[left]
     for width in np.unique(widths):
         windows, alike = np.lib.stride_tricks.sliding_window_view(cells, width), np.flatnonzero(widths == width)
         for some in np.array_split(alike, len(alike) * width // CELLS_AT_ONCE + 1):
-            cosines[some] = np.einsum("ij,ij->i", windows[bounds[left[some]]], windows[bounds[right[some]]])
-    return cosines
+            products[some] = np.einsum("ij,ij->i", windows[bounds[left[some]]], windows[bounds[right[some]]])
+    return products
 
 
-def _confirm_links(tiles: DataFrame, hashing: CrossPolytope, min_cosine: float) -> DataFrame:
+def _confirm_links(tiles: DataFrame, hashing: CrossPolytope, min_cosine: float, dtype: type) -> DataFrame:
     """For each vector with links in a tile: how many, and a vector ``reached`` that keeps the tile's groups whole."""
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_tiles(batches):
-            ids, n_copies, groups, here = (batch[n].to_numpy() for n in ("vec_id", "n_copies", "group", "bucket"))
-            buckets = unpack_rows(batch["buckets"], np.int64).T.reshape(hashing.tables, -1, len(batch)).copy()
-            cells, bounds = unpack_cells(batch["unit"], np.float64)
+            ids, n_copies, groups = (batch[name].to_numpy() for name in ("vec_id", "n_copies", "group"))
+            buckets = unpack_rows(batch["buckets"], np.uint32).T.reshape(hashing.tables, -1, len(batch)).copy()
+            here = batch["bucket"].to_numpy()
+            tables, here = ((here >> 32) - groups).astype(np.uint32), here.astype(np.uint32)
+            cells, bounds = unpack_cells(batch["cells"], dtype)
+            cells, lengths = _scaled(cells, bounds)
             n_links, roots = np.zeros(len(batch), np.int64), np.arange(len(batch))
             for left, right in tile_pairs(batch):
-                due = _meeting_first(buckets, here, left, right) & (groups[left] == groups[right])
+                due = _meeting_first(buckets, tables, here, left, right) & (groups[left] == groups[right])
                 left, right = left[due], right[due]
-                close = _cosines(cells, bounds, left, right) >= min_cosine
+                close = _products(cells, bounds, left, right) / (lengths[left] * lengths[right]) >= min_cosine
                 left, right = left[close], right[close]
                 np.add.at(n_links, left, n_copies[right])
                 np.add.at(n_links, right, n_copies[left])
@@ -108,13 +135,17 @@ def _confirm_links(tiles: DataFrame, hashing: CrossPolytope, min_cosine: float)
 
 
 def _group_vectors(vectors: DataFrame, min_cosine: float, group: str | None, hashing: CrossPolytope) -> DataFrame:
-    vectors = materialize(_one_per_id(vectors, group))
+    cell_type, dtype = _cell_type(vectors)
+    vectors = materialize(_one_per_id(vectors, group, cell_type))
     classes = vectors.where(F.col("digest").isNotNull()).groupBy("digest")
     classes = materialize(classes.agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("n_copies")))
     hashed = materialize(_hash_vectors(vectors.drop("digest").join(classes.drop("digest"), "vec_id"), hashing))
+    digests = materialize(vectors.select("vec_id", "digest"))
+    release(vectors)
 
     tiles = deal_tiles(_bucket_members(hashed, hashing), hashed, "vec_id")
-    links = materialize(_confirm_links(tiles, hashing, min_cosine))
+    links = materialize(_confirm_links(tiles, hashing, min_cosine, dtype))
+    release(hashed)
     components = connected_components(links.select("vec_id", "reached").distinct().toDF("src", "dst"))
 
     classes = classes.join(links.groupBy("vec_id").agg(F.sum("n_links").alias("n_links")), "vec_id", "left")
@@ -124,7 +155,7 @@ def _group_vectors(vectors: DataFrame, min_cosine: float, group: str | None, has
         F.coalesce("component", "vec_id").alias("component"),
     )
     component = F.coalesce("component", "vec_id")
-    return lookup(vectors.select("vec_id", "digest"), classes, "digest", "left").select(
+    return lookup(digests, classes, "digest", "left").select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component.alias("component_id"),

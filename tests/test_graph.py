@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.support import assert_rows, frame, link_frame
+from tests.support import assert_rows, frame, link_frame, stop_at_call
 from trailsift.operators import components, graph
 from trailsift.operators.cooccurrence import shared_link_pairs
 
@@ -81,6 +81,14 @@ def test_contraction_finishes_a_graph_whose_edges_never_share_a_batch(spark, as_
     assert_rows(labels, brute_force.components(edges).items())
 
 
+@pytest.mark.parametrize("batch_edges", [components.BATCH_EDGES, 1])
+def test_edges_are_not_contracted_once_all_batches_agree(spark, monkeypatch, batch_edges):
+    stars = [(n - n % 10, n) for n in range(50)]
+    stop_at_call(monkeypatch, components, "_contract", 1)
+    labels = components.connected_components(frame(spark, "src int, dst int", *stars), batch_edges=batch_edges)
+    assert_rows(labels, brute_force.components(stars).items())
+
+
 def test_unfinished_components_are_never_returned(spark):
     chain = frame(spark, EDGES, *pairwise(map(str, range(100))))
     with pytest.raises(components.NotConvergedError):

@@ -3,7 +3,8 @@
 The method follows Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020), with a
 map-side step. In every pass each batch of edges offers its vertices the smallest vertex that they reach within the
 batch, and each vertex merges into one of its offers, drawn at random. The draw shrinks a chain of millions about
-as fast as a star, and the graph never grows on the way. Passes go on until no edge is left.
+as fast as a star, and the graph never grows on the way. Both ends of an edge get the same offer from its batch, so a
+pass in which no vertex is torn between different offers leaves no edge, and is the last.
 """
 
 from __future__ import annotations
@@ -59,10 +60,11 @@ def _contract_fully(edges: DataFrame, max_passes: int, batch_edges: int, ranked:
     edges = materialize(edges.select("src", "dst"))
     contractions = []
     for seed in range(max_passes):
-        contractions.append(materialize(_choose_leaders(edges, seed, batch_edges, ranked)))
-        spent, edges = edges, materialize(_contract(edges, contractions[-1]))
-        release(spent)
-        if edges.isEmpty():
+        contractions.append(leaders := materialize(_choose_leaders(edges, seed, batch_edges, ranked)))
+        if some_torn := not leaders.where("is_torn").isEmpty():
+            spent, edges = edges, materialize(_contract(edges, leaders))
+            release(spent)
+        if not some_torn or edges.isEmpty():
             release(edges)
             return contractions
     raise NotConvergedError(f"components are unfinished after {max_passes} passes")
@@ -110,7 +112,7 @@ def _choose_leaders(edges: DataFrame, seed: int, batch_edges: int, ranked: bool)
     # The fuller a batch, the more of its edges meet in it.
     offers = edges.coalesce(task_count(edges)).mapInArrow(offer, schema.add("rank", "long") if ranked else schema)
     drawn = (F.min_by(name, F.xxhash64(F.lit(seed), "leader")).alias(name) for name in offers.columns[1:])
-    return offers.groupBy("vertex").agg(*drawn)
+    return offers.groupBy("vertex").agg(*drawn, (F.min("leader") != F.max("leader")).alias("is_torn"))
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -124,7 +126,7 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
 def _follow_leaders(contractions: list[DataFrame]) -> DataFrame:
     *earlier, labels = contractions
     for leaders in reversed(earlier):
-        merged = lookup(leaders, labels.toDF("leader", "component"), "leader", "left")
+        merged = lookup(leaders, labels.select("vertex", "leader").toDF("leader", "component"), "leader", "left")
         spent, labels = labels, materialize(merged.select("vertex", F.coalesce("component", "leader").alias("leader")))
         release(spent, leaders)
-    return labels.toDF("vertex", "component")
+    return labels.select("vertex", F.col("leader").alias("component"))

@@ -177,9 +177,18 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the job that ``argv`` names."""
-    arguments = vars(build_parser().parse_args(argv))
+def batch_parser(program: str, description: str, jobs: Sequence[Callable]) -> argparse.ArgumentParser:
+    """A parser of other batch ``jobs``, each a function of a session and annotated parameters."""
+    parser = argparse.ArgumentParser(program, description=description)
+    commands = parser.add_subparsers(required=True, metavar="JOB")
+    for job in jobs:
+        _add_show_option(_add_job(commands, job))
+    return parser
+
+
+def main(argv: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
+    """Run the job that ``argv`` names, among those of ``parser`` or else the log jobs."""
+    arguments = vars((parser or build_parser()).parse_args(argv))
     job, settings, show, once = (arguments.pop(name, None) for name in ("job", "conf", "show", "once"))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("trailsift").setLevel(logging.INFO)

@@ -109,6 +109,13 @@ def ballots_of(spark, pairs):
     return votes, propagation.Ballots.of(frame(spark, "src int, dst int, votes bigint, first_votes bigint", *edges))
 
 
+@pytest.mark.parametrize("n_rounds", [3, 4])
+def test_the_last_round_stores_no_frontier(spark, monkeypatch, n_rounds):
+    votes, ballots = ballots_of(spark, [*((n, n + 1) for n in range(9)), (20, 21), (30, 31), (31, 32), (30, 32)])
+    stop_at_call(monkeypatch, propagation.Standing, "update", n_rounds)
+    assert_rows(propagation.labels_after(ballots, n_rounds), brute_force.label_history(votes, n_rounds)[-1].items())
+
+
 def test_shuffled_rows_fall_with_the_frontier(spark, as_if_huge, monkeypatch):
     # Cliques agree at once and couples swap for ever, while labels creep along chains for as long as these are.
     cliques = [(a, b) for a in range(1200) for b in range(a - a % 6, a)]

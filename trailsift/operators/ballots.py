@@ -59,9 +59,10 @@ class Ballots:
         """Rows of ``id``, ``label`` and ``votes``, with the ``part`` of the vertex that counts this label."""
         return votes.select("id", F.pmod(F.hash("label"), self.n_parts("id")).alias("part"), "label", "votes")
 
-    def first_tally(self) -> DataFrame:
-        """The tally rows of the first round, in which every label is its vertex's id."""
-        return self.tally_rows(self.edges.withColumns({"label": F.col("src"), "votes": F.col("first_votes")}))
+    def first_winners(self) -> DataFrame:
+        """The ``winners`` of the first round, before which every label is its vertex's id."""
+        tally = self.tally_rows(self.edges.withColumns({"label": F.col("src"), "votes": F.col("first_votes")}))
+        return self.winners(tally, tally)
 
     def shifted_votes(self, moves: DataFrame) -> DataFrame:
         """The tally rows that shift the votes of each ``id`` from its label ``before``, if it had one, to ``label``."""

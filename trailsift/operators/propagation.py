@@ -11,6 +11,7 @@ even rounds are kept apart and a label counts as moved if it differs from two ro
 from __future__ import annotations
 
 import logging
+from collections import deque
 from collections.abc import Iterator
 from itertools import cycle, islice, pairwise
 
@@ -45,6 +46,11 @@ class Standing:
         """Each ``id`` with its ``label`` as it stands now."""
         return self._moves.read_merged().select("id", "label")
 
+    def labels_with(self, winners: DataFrame) -> DataFrame:
+        """The ``labels`` as an ``update`` by ``winners`` would leave them, without storing any move."""
+        elected = self.labels().join(winners.toDF("id", "winner"), "id", "left")
+        return elected.select("id", F.coalesce("winner", "label").alias("label"))
+
     def update(self, labels: DataFrame) -> None:
         """Give some vertices these labels. Those that it moves are the new ``frontier``."""
         moves = labels.withColumn("before", F.lit(None).cast(labels.schema["label"].dataType))
@@ -77,7 +83,7 @@ def _latest(moves: DataFrame) -> DataFrame:
 
 def standings(ballots: Ballots) -> Iterator[Standing]:
     """The standing after the first round, the second, and so on without end. Each one is updated two rounds later."""
-    winners = ballots.winners(ballots.first_tally(), ballots.first_tally())
+    winners = ballots.first_winners()
     for standing in cycle([Standing(ballots), Standing(ballots)]):
         standing.update(winners)
         yield standing
@@ -93,8 +99,14 @@ def labels_after(ballots: Ballots, n_rounds: int) -> DataFrame:
     """The stored ``(id, label)`` after exactly ``n_rounds``, settled or not."""
     if n_rounds < 1:
         raise ValueError(f"labels need at least one round, not {n_rounds}")
-    last = islice(standings(ballots), n_rounds - 1, None)
-    return materialize_alone(ballots.edges.sparkSession, lambda: next(last).labels())
+
+    def last_round() -> DataFrame:
+        # No votes are shifted after this round, so it needs no frontier.
+        before = deque(islice(standings(ballots), n_rounds - 1), maxlen=2)
+        winners = before.pop().elect() if before else ballots.first_winners()
+        return before.pop().labels_with(winners) if before else winners
+
+    return materialize_alone(ballots.edges.sparkSession, last_round)
 
 
 def settled_labels(ballots: Ballots, max_rounds: int = MAX_ROUNDS) -> DataFrame:

@@ -113,15 +113,19 @@ class Network:
         # A batch of sparse vectors touches few of the first layer's rows.
         filled = np.flatnonzero(inputs.any(axis=0))
         outputs, layers = self.activations(inputs, filled=filled), self.layers()
-        gradient = Network(self.widths, np.zeros_like(self.parameters))
-        gaps = outputs[-1] - inputs
-        slope = gaps * (2 / gaps.size)
+        gradient = Network(self.widths, np.empty_like(self.parameters))
+        slope = outputs[-1] - inputs
+        loss = float(np.vdot(slope, slope)) / slope.size
+        slope *= 2 / slope.size
         for index, (by_weight, by_bias) in reversed(list(enumerate(gradient.layers()))):
-            slope *= outputs[index + 1] * (1 - outputs[index + 1])
+            spent = outputs.pop()
+            slope *= spent
+            slope *= np.subtract(1, spent, out=spent)
             slope.sum(axis=0, out=by_bias)
             if index:
                 np.matmul(outputs[index].T, slope, out=by_weight)
                 slope = slope @ layers[index][0].T
             else:
+                by_weight.fill(0)
                 by_weight[filled] = inputs[:, filled].T @ slope
-        return float(np.square(gaps).mean()), gradient.parameters
+        return loss, gradient.parameters

@@ -34,6 +34,9 @@ WARM_UP_STEPS = 32
 DECAY = 0.9
 EPSILON = 1e-10
 
+# An update makes all its passes over this many parameters at a time, which stay in the processor's cache meanwhile.
+UPDATE_BLOCK = 1 << 14
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -94,13 +97,15 @@ def fresh_state(shards: Shards, hidden: Sequence[int] = HIDDEN_WIDTHS, seed: int
 
 def rmsprop_update(parameters: np.ndarray, mean_square: np.ndarray, gradient: np.ndarray, rate: float) -> None:
     """Update ``parameters`` and ``mean_square`` in place. ``gradient`` becomes the step that was subtracted."""
-    buffer = np.square(gradient)
-    buffer *= 1 - DECAY
-    mean_square *= DECAY
-    mean_square += buffer
-    gradient /= np.sqrt(np.add(mean_square, EPSILON, out=buffer), out=buffer)
-    gradient *= rate
-    parameters -= gradient
+    for start in range(0, len(parameters), UPDATE_BLOCK):
+        values, squares, step = (whole[start : start + UPDATE_BLOCK] for whole in (parameters, mean_square, gradient))
+        buffer = np.square(step)
+        buffer *= 1 - DECAY
+        squares *= DECAY
+        squares += buffer
+        step /= np.sqrt(np.add(squares, EPSILON, out=buffer), out=buffer)
+        step *= rate
+        values -= step
 
 
 def mini_batches(n_vectors: int, batch_size: int, seed: Sequence[int]) -> list[np.ndarray]:

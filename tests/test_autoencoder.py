@@ -101,6 +101,18 @@ def test_refinement_over_many_partitions_follows_the_numeric_gradient(spark, mon
     assert state.network.parameters == pytest.approx(final, rel=1e-9)
 
 
+@pytest.mark.parametrize("largest", [0, 1, 50, 1e20, 3e38])
+def test_a_mini_batch_gradient_is_close_to_the_exact_one_however_large_its_cells(largest):
+    inputs, network = habits(16), tiny_network()
+    inputs[3] *= largest
+    exact_loss, exact = network.loss_and_gradient(inputs.astype(np.float64))
+    loss, gradient = network.loss_and_gradient(inputs.astype(training.BATCH_PRECISION))
+    assert loss == pytest.approx(exact_loss, rel=1e-6)
+    assert gradient == pytest.approx(exact, abs=1e-5 * np.abs(exact).max())
+    if largest <= 50:
+        assert exact == pytest.approx(numeric_gradient(network.widths, network.parameters, inputs), rel=1e-9)
+
+
 def test_training_is_the_same_whatever_the_row_order_and_finds_planted_anomalies(spark):
     rows, settings = list(enumerate(habits(600))), Settings(0.01, 6, 16)
     one, other = (
@@ -123,17 +135,22 @@ def test_the_largest_finite_cells_leave_the_network_finite(spark):
     assert np.isfinite(state.network.parameters).all()
 
 
+def test_a_cell_beyond_the_range_of_a_float_stops_the_training(spark):
+    with pytest.raises(OverflowError, match="range of a float"):
+        fit(frame(spark, "vector_id bigint, features array<double>", (1, [1e200] * WIDTH)), QUICK)
+
+
 def test_every_vector_is_used_once_an_epoch_in_batches_of_the_stated_size(spark, monkeypatch):
     batches, learn = [], Network.loss_and_gradient
 
-    def in_this_process(stints, _n_parts, work, shared):
+    def in_this_process(stints, _n_values, work, shared):
         _, weights, totals = zip(*work(stints.toArrow().to_batches(), shared))
         return sum(weights), sum(totals) / sum(weights)
 
     start, inputs = training.TrainingState.starting_from(tiny_network()), habits(1000)
     with shards.sharded(frame(spark, VECTORS, *enumerate(inputs)), WIDTH, 16, Sharding(10, 3)) as dealt:
         distributed = training.train_epoch(dealt, start, QUICK)
-        monkeypatch.setattr(shards, "tree_mean", in_this_process)
+        monkeypatch.setattr(shards, "mean_of_results", in_this_process)
         monkeypatch.setattr(Network, "loss_and_gradient", lambda *given: batches.append(given[1]) or learn(*given))
         local = training.train_epoch(dealt, start, QUICK)
     assert (len(dealt.rounds), dealt.n_busy) == (3, 7)

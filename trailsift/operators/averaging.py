@@ -1,57 +1,79 @@
 """Means of large arrays over many tasks, such as networks or gradients.
 
-Results are summed in a tree, in the order of their numbers. So the driver gets only a few of them, and the mean is the
-same whichever task finishes first or has to run again.
+Every task's result is cut into slices, and the terms of a slice are added in the order of their results' numbers. So
+the mean is the same whichever task finishes first or has to run again, and wherever the adding is done. Unless all
+results together are small, executors share out the slices in one shuffle, and only a single array is collected.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from trailsift.scaling import rebatch
 
-# Results are summed this many at a time.
-FAN_IN = 8
+SLICE_VALUES = 1 << 15
 
-_RESULTS = "part int, weight bigint, total binary"
+# Results of about this size in all are collected as they are. It has no bearing on the mean.
+MAX_COLLECTED_BYTES = 128 << 20
+
+_SLICES = "start bigint, part bigint, weight bigint, total binary"
 
 # From a task's batches and the shared array: results of a number, a weight and a total.
 Work = Callable[[Iterator[pa.RecordBatch], np.ndarray], Iterable[tuple[int, int, np.ndarray]]]
 
 
-def tree_mean(rows: DataFrame, n_parts: int, work: Work, shared: np.ndarray) -> tuple[int, np.ndarray | None]:
-    """The weight of all results of ``work``, whose numbers differ and are below ``n_parts``, and their mean, if any."""
-    broadcast = rows.sparkSession.sparkContext.broadcast(shared)
+class _Slice(NamedTuple):
+    """The values from ``start`` on of the total of result number ``part``."""
+
+    start: int
+    part: int
+    weight: int
+    total: np.ndarray
+
+
+def mean_of_results(rows: DataFrame, n_values: int, work: Work, shared: np.ndarray) -> tuple[int, np.ndarray | None]:
+    """The weight of all results of ``work``, and their mean, if there are any.
+
+    The results differ in their numbers and hold about ``n_values`` doubles in all.
+    """
+    broadcast, step = rows.sparkSession.sparkContext.broadcast(shared), SLICE_VALUES
 
     def work_on_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_result(*result) for result in work(batches, broadcast.value))
+        for part, weight, total in work(batches, broadcast.value):
+            yield from _packed(_Slice(at, part, weight, total[at : at + step]) for at in range(0, len(total), step))
 
-    results = rows.mapInArrow(work_on_task, _RESULTS)
-    while n_parts > FAN_IN:
-        groups = results.groupBy(F.floor(F.col("part") / FAN_IN))
-        results = groups.applyInArrow(lambda parts: pa.table(_result(*_add(parts))), _RESULTS)
-        n_parts = math.ceil(n_parts / FAN_IN)
+    slices = rows.mapInArrow(work_on_task, _SLICES)
+    if 8 * n_values > MAX_COLLECTED_BYTES:
+        in_order = slices.repartition("start").sortWithinPartitions("start", "part")
+        slices = in_order.mapInArrow(lambda batches: _packed(_added(_unpacked(batches))), _SLICES)
     try:
-        last_parts = results.toArrow()
+        collected = slices.toArrow().to_batches()
     finally:
         broadcast.destroy()
-    if not len(last_parts):
+    sums = list(_added(sorted(_unpacked(collected), key=lambda term: (term.start, term.part))))
+    if not sums:
         return 0, None
-    _, weight, total = _add(last_parts)
-    return weight, total / weight
+    return sums[0].weight, np.concatenate([piece.total / piece.weight for piece in sums])
 
 
 def mean_over_rows(
-    rows: DataFrame, chunk_rows: int, measure: Callable[[pa.RecordBatch, np.ndarray], np.ndarray], shared: np.ndarray
+    rows: DataFrame,
+    chunk_rows: int,
+    measure: Callable[[pa.RecordBatch, np.ndarray], np.ndarray],
+    length: int,
+    shared: np.ndarray,
 ) -> tuple[int, np.ndarray | None]:
-    """The number of ``rows``, and the mean of what ``measure`` averages over each chunk, on their own partitions."""
+    """The number of ``rows``, and the mean of the ``length`` values that ``measure`` averages over each chunk.
+
+    The rows are measured on their own partitions.
+    """
 
     def add_chunks(batches: Iterator[pa.RecordBatch], shared: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
         n_rows, total = 0, 0
@@ -60,14 +82,26 @@ def mean_over_rows(
         if n_rows:
             yield TaskContext.get().partitionId(), n_rows, total
 
-    return tree_mean(rows, rows.rdd.getNumPartitions(), add_chunks, shared)
+    return mean_of_results(rows, length * rows.rdd.getNumPartitions(), add_chunks, shared)
+
+
+def _packed(slices: Iterable[_Slice]) -> Iterator[pa.RecordBatch]:
+    for *numbers, total in slices:
+        yield pa.record_batch([*np.int64(numbers)[:, None], [total.tobytes()]], _Slice._fields)
 
 
-def _result(part: int, weight: int, total: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"part": pa.array([part], pa.int32()), "weight": [weight], "total": [total.tobytes()]})
+def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[_Slice]:
+    for batch in batches:
+        *numbers, totals = batch.columns
+        values = (np.frombuffer(total.as_buffer()) for total in totals)
+        yield from map(_Slice, *(column.to_pylist() for column in numbers), values)
 
 
-def _add(parts: pa.Table) -> tuple[int, int, np.ndarray]:
-    numbers = parts["part"].to_numpy()
-    total = sum(np.frombuffer(parts["total"][row].as_buffer()) for row in np.argsort(numbers))
-    return numbers[0] // FAN_IN, sum(parts["weight"].to_pylist()), total
+def _added(in_order: Iterable[_Slice]) -> Iterator[_Slice]:
+    """One slice for each run of terms with the same start, which are never held together."""
+    for start, terms in groupby(in_order, lambda term: term.start):
+        weight, total = 0, 0
+        for term in terms:
+            weight += term.weight
+            total += term.total
+        yield _Slice(start, 0, weight, total)

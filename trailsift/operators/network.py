@@ -34,13 +34,13 @@ def count_parameters(widths: Sequence[int]) -> int:
     return count
 
 
-def to_matrix(features: pa.Array, width: int) -> np.ndarray:
-    """An Arrow column of usable dense or sparse vectors as a double-precision matrix with a row for each."""
+def to_matrix(features: pa.Array, width: int, precision: type = np.float64) -> np.ndarray:
+    """An Arrow column of usable dense or sparse vectors as a matrix with a row for each."""
     if not pa.types.is_struct(features.type):
-        return features.flatten().to_numpy().astype(np.float64, copy=False).reshape(len(features), width)
+        return features.flatten().to_numpy().astype(precision, copy=False).reshape(len(features), width)
     indices, values = features.field("indices"), features.field("values")
     rows = np.repeat(np.arange(len(features)), np.diff(indices.offsets))
-    matrix = np.zeros((len(features), width))
+    matrix = np.zeros((len(features), width), precision)
     matrix[rows, indices.flatten().to_numpy()] = values.flatten().to_numpy()
     return matrix
 
@@ -87,18 +87,9 @@ class Network:
         """An Arrow column of vectors as a matrix of the network's width."""
         return to_matrix(features, self.width)
 
-    def activations(
-        self, inputs: np.ndarray, n_layers: int | None = None, filled: np.ndarray | slice = slice(None)
-    ) -> list[np.ndarray]:
-        """``inputs``, which are 0 outside the ``filled`` cells, and the outputs of all layers or ``n_layers``."""
-        outputs = [inputs]
-        for index, (weights, biases) in enumerate(self.layers()[:n_layers]):
-            values = outputs[-1] @ weights if index else inputs[:, filled] @ weights[filled]
-            with np.errstate(over="ignore"):
-                np.exp(np.subtract(-biases, values, out=values), out=values)
-            values += 1
-            outputs.append(np.reciprocal(values, out=values))
-        return outputs
+    def activations(self, inputs: np.ndarray, n_layers: int | None = None) -> list[np.ndarray]:
+        """``inputs``, and the outputs of all layers or of the first ``n_layers``."""
+        return _activations(inputs, self.layers()[:n_layers])
 
     def encode(self, inputs: np.ndarray) -> np.ndarray:
         """The outputs of the middle layer."""
@@ -109,23 +100,53 @@ class Network:
         return self.activations(inputs)[-1]
 
     def loss_and_gradient(self, inputs: np.ndarray) -> tuple[float, np.ndarray]:
-        """The mean squared reconstruction error over all cells, and its gradient laid out like ``parameters``."""
+        """The mean squared reconstruction error over all cells, and its gradient laid out like ``parameters``.
+
+        The layers are computed in the precision of ``inputs``. So that large cells don't overflow it, vectors and
+        errors are brought within about 1 on the way in, and the results are scaled back as doubles (Micikevicius et
+        al., "Mixed precision training", 2018).
+        """
         # A batch of sparse vectors touches few of the first layer's rows.
-        filled = np.flatnonzero(inputs.any(axis=0))
-        outputs, layers = self.activations(inputs, filled=filled), self.layers()
-        gradient = Network(self.widths, np.empty_like(self.parameters))
-        slope = outputs[-1] - inputs
-        loss = float(np.vdot(slope, slope)) / slope.size
-        slope *= 2 / slope.size
+        filled = np.flatnonzero((inputs != 0).any(axis=0))
+        units = inputs.take(filled, axis=1)
+        sizes = np.abs(units).max(axis=1, keepdims=True, initial=1)
+        units /= sizes
+
+        layers = Network(self.widths, self.parameters.astype(inputs.dtype, copy=False)).layers()
+        sums = units @ layers[0][0][filled]
+        with np.errstate(over="ignore"):
+            sums *= sizes
+        outputs = _activations(_sigmoid(sums, layers[0][1]), layers[1:])
+        slope, largest = outputs[-1] - inputs, float(sizes.max())
+        slope /= largest
+        loss = float(np.vdot(slope, slope)) / inputs.size * largest**2
+
+        gradient = Network(self.widths, np.empty(len(self.parameters), inputs.dtype))
         for index, (by_weight, by_bias) in reversed(list(enumerate(gradient.layers()))):
             spent = outputs.pop()
             slope *= spent
             slope *= np.subtract(1, spent, out=spent)
             slope.sum(axis=0, out=by_bias)
             if index:
-                np.matmul(outputs[index].T, slope, out=by_weight)
+                np.matmul(outputs[-1].T, slope, out=by_weight)
                 slope = slope @ layers[index][0].T
             else:
+                slope *= sizes
                 by_weight.fill(0)
-                by_weight[filled] = inputs[:, filled].T @ slope
-        return loss, gradient.parameters
+                by_weight[filled] = units.T @ slope
+        return loss, np.multiply(gradient.parameters, 2 * largest / inputs.size, dtype=np.float64)
+
+
+def _sigmoid(sums: np.ndarray, biases: np.ndarray) -> np.ndarray:
+    """A layer's outputs, in the place of its weighted ``sums``."""
+    with np.errstate(over="ignore"):
+        np.exp(np.subtract(-biases, sums, out=sums), out=sums)
+    sums += 1
+    return np.reciprocal(sums, out=sums)
+
+
+def _activations(inputs: np.ndarray, layers: Sequence[tuple[np.ndarray, np.ndarray]]) -> list[np.ndarray]:
+    outputs = [inputs]
+    for weights, biases in layers:
+        outputs.append(_sigmoid(outputs[-1] @ weights, biases))
+    return outputs

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailsift import storage
-from trailsift.operators.averaging import tree_mean
+from trailsift.operators.averaging import mean_of_results
 from trailsift.scaling.lineage import shared_folder
 
 # A task holds one stint at a time.
@@ -65,7 +65,10 @@ class Shards:
     def average(
         self, round_no: int, work: Callable[[int, pa.Array, np.ndarray], np.ndarray], shared: np.ndarray
     ) -> tuple[int, np.ndarray]:
-        """A round's vectors, and the mean of ``work(shard number, its features, shared)`` weighted by them."""
+        """A round's vectors, and the mean of ``work(shard number, its features, shared)`` weighted by them.
+
+        A result is about as large as ``shared``.
+        """
 
         def work_on_stints(batches: Iterator[pa.RecordBatch], shared: np.ndarray) -> Iterator[tuple]:
             for batch in batches:
@@ -74,7 +77,7 @@ class Shards:
                     yield shard, len(features), len(features) * work(shard, features, shared)
 
         stints = self.spark.read.schema(_STINTS).parquet(self.rounds[round_no])
-        return tree_mean(stints, self.n_busy, work_on_stints, shared)
+        return mean_of_results(stints, self.n_busy * shared.size, work_on_stints, shared)
 
 
 @contextmanager

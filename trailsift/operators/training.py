@@ -24,6 +24,10 @@ from trailsift.operators.shards import Shards
 
 MAX_BATCH_SIZE = 8192
 
+# Every mini-batch passes through the layers in this precision, whose rounding is far below the noise of drawing it.
+# Parameters, their updates and their means are always doubles.
+BATCH_PRECISION = np.float32
+
 # A round starts this share of the last round's movement ahead. The first updates are large and saturate the sigmoids
 # if they are carried on, so there is no momentum for ``WARM_UP_STEPS`` mini-batches, and it builds up over as many
 # more.
@@ -125,7 +129,7 @@ def train_round(
         (parameters, mean_square), totals = result[:-2].reshape(2, -1), result[-2:]
         network = Network(widths, parameters)
         for rows in mini_batches(len(features), settings.batch_size, [seed, epoch, round_no, shard]):
-            loss, step = network.loss_and_gradient(network.inputs(features.take(rows)))
+            loss, step = network.loss_and_gradient(to_matrix(features.take(rows), network.width, BATCH_PRECISION))
             if len(rows) < min(settings.batch_size, len(features)):
                 # The vectors of a remainder weigh no more than those of a full batch.
                 step *= len(rows) / settings.batch_size
@@ -139,6 +143,8 @@ def train_round(
     start = np.stack([before + state.momentum * state.movement, state.mean_square])
     n_vectors, mean = shards.average(round_no, train_stint, start)
     (after, mean_square), (n_steps, loss) = mean[:-2].reshape(2, -1), mean[-2:].tolist()
+    if not np.isfinite(loss):
+        raise OverflowError("the loss is not finite; scale the vectors into the range of a float")
     moved = TrainingState(Network(widths, after), mean_square, after - before, state.n_steps + n_steps, state.losses)
     return moved, n_vectors * loss
 
@@ -173,7 +179,7 @@ def mean_vector(vectors: DataFrame, width: int) -> np.ndarray | None:
     def chunk_mean(chunk: pa.RecordBatch, _shared: np.ndarray) -> np.ndarray:
         return to_matrix(chunk["features"], width).mean(axis=0)
 
-    return mean_over_rows(vectors.select("features"), CHUNK_ROWS, chunk_mean, np.zeros(0))[1]
+    return mean_over_rows(vectors.select("features"), CHUNK_ROWS, chunk_mean, width, np.zeros(0))[1]
 
 
 def refine(vectors: DataFrame, network: Network, steps: int, rate: float) -> tuple[TrainingState, int]:
@@ -188,12 +194,13 @@ def refine(vectors: DataFrame, network: Network, steps: int, rate: float) -> tup
         local = Network(widths, shared)
         return np.hstack(local.loss_and_gradient(local.inputs(chunk["features"])))
 
-    state = TrainingState.starting_from(Network(widths, network.parameters.copy()))
+    parameters = network.parameters.copy()
+    state = TrainingState.starting_from(Network(widths, parameters))
     for step in range(steps + 1):
-        n_vectors, mean = mean_over_rows(features, CHUNK_ROWS, chunk_gradient, state.network.parameters)
+        n_vectors, mean = mean_over_rows(features, CHUNK_ROWS, chunk_gradient, 1 + len(parameters), parameters)
         if not n_vectors:
             break
         state = replace(state, losses=(*state.losses, float(mean[0])))
         if step < steps:
-            rmsprop_update(state.network.parameters, state.mean_square, mean[1:], rate)
+            rmsprop_update(parameters, state.mean_square, mean[1:], rate)
     return state, n_vectors

@@ -140,6 +140,31 @@ def test_shuffled_rows_fall_with_the_frontier(spark, as_if_huge, monkeypatch):
     assert all(0 < n_rows <= 12 * n_moved for n_moved, n_rows in zip(frontiers[3:], shuffled[4:-1]))
 
 
+def test_a_crowd_that_has_agreed_is_not_elected_again_when_a_few_members_move(spark, monkeypatch):
+    # Labels travel down a heavy chain to member 39. Member 38 is torn between it and the crowd.
+    members, link = range(40), 1000
+    listed = [(n, link, 1) for n in members] + [(38, 39, 37), (39, 100, 90), *((n, n + 1, n) for n in range(100, 108))]
+    edges = [(a, b, n, n) for *ends, n in listed for a, b in (ends, ends[::-1])]
+    votes = defaultdict(Counter, {a: Counter(b for b in members if b != a) for a in members})
+    for a, b, n, _ in edges:
+        votes[a][b] += n
+    monkeypatch.setattr(crowds, "CROWDED_DEGREE", 10)
+    crowd = frame(spark, "entity_id int, link_id int, link_degree int", *((n, link, len(members)) for n in members))
+    edges = frame(spark, "src int, dst int, votes bigint, first_votes bigint", *edges)
+    reopened, find = [], propagation.Ballots.unsettled_members
+
+    def recorded(*given):
+        found = find(*given)
+        reopened.append({member for (member,) in found.collect()})
+        return found
+
+    monkeypatch.setattr(propagation.Ballots, "unsettled_members", recorded)
+    rounds = propagation.label_rounds(propagation.Ballots.of(edges, crowds.find_crowds(crowd)))
+    for expected, labels in zip(brute_force.label_history(votes, 6)[1:], rounds):
+        assert dict(labels.collect()) == expected
+    assert reopened == [{38, 39}] * 3
+
+
 def test_a_vertex_with_a_third_of_the_edges_is_spread_over_the_buckets(spark, as_if_huge, monkeypatch):
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 100)
     votes, ballots = ballots_of(spark, [*((999, n) for n in range(600)), *((n, n + 1) for n in range(0, 600, 2))])

@@ -24,11 +24,13 @@ class Ballots:
     """Along each edge, ``src`` casts ``votes`` for its label at vertex ``id``, or ``first_votes`` in the first round.
 
     In ``crowds``, every two members of a link cast one vote at each other without an edge being listed. The link has to
-    be a vertex that gets one vote from each member and no other, so that its tally holds these votes.
+    be a vertex that gets one vote from each member and no other, so that its tally holds these votes. ``seats`` is
+    bucketed by member ``id`` and has each of its crowded links, with the most that its edges can ``sway`` an election.
     """
 
     edges: DataFrame
     crowds: Crowds | None
+    seats: DataFrame | None
     n_parts: Callable[[str], Column]
     max_buckets: int
 
@@ -49,7 +51,7 @@ class Ballots:
             edges = edges.union(crowds.entities.select("entity_id", "entity_id", own_votes, own_votes))
         parted = edges.withColumn("part", F.pmod(F.hash("id"), n_parts("src")))
         stored = BucketedLog(edges.sparkSession, ["src", "part"], max_buckets).append(parted)
-        return cls(stored, crowds, n_parts, max_buckets)
+        return cls(stored, crowds, crowds and _store_seats(stored, crowds, max_buckets), n_parts, max_buckets)
 
     def in_every_part(self, rows: DataFrame, vertex: str = "id") -> DataFrame:
         """A copy of each row for every ``part`` of its ``vertex``."""
@@ -62,7 +64,7 @@ class Ballots:
     def first_winners(self) -> DataFrame:
         """The ``winners`` of the first round, before which every label is its vertex's id."""
         tally = self.tally_rows(self.edges.withColumns({"label": F.col("src"), "votes": F.col("first_votes")}))
-        return self.winners(tally, tally)
+        return self.winners(tally, self.link_votes(tally))
 
     def shifted_votes(self, moves: DataFrame) -> DataFrame:
         """The tally rows that shift the votes of each ``id`` from its label ``before``, if it had one, to ``label``."""
@@ -71,27 +73,49 @@ class Ballots:
         shifted = cast.select("id", F.inline(F.array(F.struct("label", "votes"), taken)))
         return self.tally_rows(shifted.dropna(subset="label"))
 
-    def affected_by(self, changed: DataFrame) -> DataFrame:
-        """Each ``id`` whose winner may differ once the tallies of the vertices ``changed`` do."""
-        vertices = changed.select("id").distinct()
+    def link_votes(self, tally: DataFrame) -> DataFrame | None:
+        """The stored ``votes`` for each ``label`` on each crowded ``link_id``, if there are crowds."""
         if not self.crowds:
-            return vertices
-        members = lookup(self.crowds.members, vertices.toDF("link_id"), "link_id", "left_semi")
-        return materialize(vertices.union(members.select("entity_id")).distinct())
+            return None
+        links = self.in_every_part(self.crowds.members.select(F.col("link_id").alias("id")).distinct())
+        on_links = summed(tally.join(links, list(TALLY_KEY), "left_semi"))
+        return materialize(on_links.select(F.col("id").alias("link_id"), "label", "votes"))
 
-    def winners(self, totals: DataFrame, tally: DataFrame, vertices: DataFrame | None = None) -> DataFrame:
-        """The winning ``label`` of all vertices, or of some. ``totals`` is ``summed`` from their rows of ``tally``."""
+    def unsettled_members(self, changed: DataFrame, link_votes: DataFrame, labels: DataFrame) -> DataFrame:
+        """Each ``id`` on a crowded link among the distinct vertices ``changed`` that may lose the label it holds.
+
+        A member keeps its label if, over all its crowded links, that leads by more than the member's edges can sway.
+        ``labels`` are bucketed like the seats, so a crowd that has agreed is passed over where it lies.
+        """
+        most, lead = F.max("votes").alias("most"), (2 * F.max("votes") - F.sum("votes")).alias("lead")
+        leading = first_per_group(link_votes, ["link_id"], [F.desc("votes"), "label"], 2).groupBy("link_id")
+        leads = leading.agg(_best_label().alias("leader"), most, lead)
+        marks = changed.select(F.col("id").alias("link_id"), F.lit(True).alias("has_changed"))
+        seats = lookup(self.seats, materialize(leads.join(marks, "link_id", "left")), "link_id").join(labels, "id")
+        advantage = F.when(F.col("label") == F.col("leader"), F.col("lead")).otherwise(-F.col("most"))
+        is_open = F.bool_or("has_changed") & (F.sum(advantage) <= F.max("sway"))
+        return seats.groupBy("id").agg(is_open.alias("is_open")).where("is_open").select("id")
+
+    def winners(self, totals: DataFrame, link_votes: DataFrame | None, vertices: DataFrame | None = None) -> DataFrame:
+        """The winning ``label`` of all vertices, or of some. ``totals`` is ``summed`` from their rows of the tally."""
         candidates = totals.drop("part")
         if crowds := self.crowds:
-            links = self.in_every_part(crowds.members.select(F.col("link_id").alias("id")).distinct())
-            on_links = summed(tally.join(links, list(TALLY_KEY), "left_semi"))
-            link_votes = materialize(on_links.select(F.col("id").alias("link_id"), "label", "votes"))
             voters = crowds.entities.select(F.col("entity_id").alias("id"), "crowd", "main_link")
             voters = voters if vertices is None else voters.join(vertices, "id", "left_semi")
             listed = totals.join(self.in_every_part(voters), list(TALLY_KEY)).drop("part")
             # Votes over crowded links only ever raise a label, so its row without them does no harm.
             candidates = candidates.union(_tally_in_crowds(voters, listed, link_votes, crowds))
-        return candidates.groupBy("id").agg(F.min(F.struct(-F.col("votes"), "label"))["label"].alias("label"))
+        return candidates.groupBy("id").agg(_best_label().alias("label"))
+
+
+def _best_label() -> Column:
+    return F.min(F.struct(-F.col("votes"), "label"))["label"]
+
+
+def _store_seats(edges: DataFrame, crowds: Crowds, max_buckets: int) -> DataFrame:
+    sways = edges.groupBy("id").agg(F.sum(F.abs("votes")).alias("sway"))
+    seats = crowds.members.withColumnRenamed("entity_id", "id").join(sways, "id")
+    return BucketedLog(edges.sparkSession, ["id"], max_buckets).append(seats)
 
 
 def summed(tally: DataFrame) -> DataFrame:

@@ -11,7 +11,6 @@ even rounds are kept apart and a label counts as moved if it differs from two ro
 from __future__ import annotations
 
 import logging
-from collections import deque
 from collections.abc import Iterator
 from itertools import cycle, islice, pairwise
 
@@ -59,22 +58,27 @@ class Standing:
         self._n_updates += 1
         self.frontier = self._moves.append(moves.withColumn("version", F.lit(self._n_updates)))
 
-    def elect(self, keep_on_tie: bool = False) -> DataFrame:
-        """Shift the frontier's votes, and return the winning labels wherever they may have changed.
+    def elect(self, holders: Standing | None, keep_on_tie: bool = False) -> DataFrame:
+        """Shift the frontier's votes, and return the winning labels wherever they may differ from those of ``holders``.
 
-        It is called once after each update. From the second on, ``keep_on_tie`` lets a vertex's own label win a tie.
+        It is called once after each update. The first time, all vertices are elected and no ``holders`` are needed.
+        From the second on, ``keep_on_tie`` lets a vertex's own label win a tie.
         """
         ballots = self._ballots
         changed = self._tally.append(ballots.shifted_votes(self.frontier), merged=True).select("id")
         tally = self._tally.read()
+        link_votes = ballots.link_votes(tally)
         if self._n_updates == 1:
-            return ballots.winners(tally, tally)
-        affected = ballots.affected_by(changed.union(self.frontier.select("id")) if keep_on_tie else changed)
+            return ballots.winners(tally, link_votes)
+        affected = (changed.union(self.frontier.select("id")) if keep_on_tie else changed).distinct()
+        if ballots.crowds:
+            members = ballots.unsettled_members(affected, link_votes, holders.labels())
+            affected = materialize(affected.union(members).distinct())
         counted = tally.join(ballots.in_every_part(affected), list(TALLY_KEY), "left_semi")
         if keep_on_tie:
             own = self.labels().join(affected, "id", "left_semi").withColumn("votes", F.lit(0.5))
             counted = counted.unionByName(ballots.tally_rows(own))
-        return ballots.winners(summed(counted), tally, affected)
+        return ballots.winners(summed(counted), link_votes, affected)
 
 
 def _latest(moves: DataFrame) -> DataFrame:
@@ -84,10 +88,10 @@ def _latest(moves: DataFrame) -> DataFrame:
 def standings(ballots: Ballots) -> Iterator[Standing]:
     """The standing after the first round, the second, and so on without end. Each one is updated two rounds later."""
     winners = ballots.first_winners()
-    for standing in cycle([Standing(ballots), Standing(ballots)]):
+    for standing, following in pairwise(cycle([Standing(ballots), Standing(ballots)])):
         standing.update(winners)
         yield standing
-        winners = standing.elect()
+        winners = standing.elect(following)
 
 
 def label_rounds(ballots: Ballots) -> Iterator[DataFrame]:
@@ -102,9 +106,9 @@ def labels_after(ballots: Ballots, n_rounds: int) -> DataFrame:
 
     def last_round() -> DataFrame:
         # No votes are shifted after this round, so it needs no frontier.
-        before = deque(islice(standings(ballots), n_rounds - 1), maxlen=2)
-        winners = before.pop().elect() if before else ballots.first_winners()
-        return before.pop().labels_with(winners) if before else winners
+        *_, holders, voting = None, None, *islice(standings(ballots), n_rounds - 1)
+        winners = voting.elect(holders) if voting else ballots.first_winners()
+        return holders.labels_with(winners) if holders else winners
 
     return materialize_alone(ballots.edges.sparkSession, last_round)
 
@@ -123,7 +127,7 @@ def settled_labels(ballots: Ballots, max_rounds: int = MAX_ROUNDS) -> DataFrame:
         while not (changes := materialize(_differences(standing.labels(), winners))).isEmpty():
             merged = connected_components(changes).toDF("label", "merged")
             standing.update(lookup(standing.labels(), merged, "label").select("id", F.col("merged").alias("label")))
-            winners = standing.elect(keep_on_tie=True)
+            winners = standing.elect(standing, keep_on_tie=True)
         return standing.labels()
 
     return materialize_alone(ballots.edges.sparkSession, settle)

@@ -17,6 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trailsift.storage import ScratchPath, TemporaryFolder
 
+# Writer options for a table that is only read once its write has returned, and so needs no ``_SUCCESS`` file.
+NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 _scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
 _stored_at: WeakKeyDictionary[DataFrame, ScratchPath] = WeakKeyDictionary()
 
@@ -63,7 +66,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 def _store(rows: DataFrame, spark: SparkSession, place: ScratchPath) -> DataFrame:
-    rows.write.parquet(place.path)
+    rows.write.options(**NO_SUCCESS_FILE).parquet(place.path)
     table = spark.read.schema(rows.schema).parquet(place.path)
     _stored_at[table] = place
     return table

@@ -16,6 +16,8 @@ DEFAULT_SETTINGS = {
     # Iterative jobs build the same plans many times: keep their compiled code, and record no Python call sites.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Spark describes a plan anew after each of its stages, even without a web page to show it on.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 

@@ -20,8 +20,9 @@ from trailsift.scaling import rebatch
 
 SLICE_VALUES = 1 << 15
 
-# Results of about this size in all are collected as they are. It has no bearing on the mean.
-MAX_COLLECTED_BYTES = 128 << 20
+# Results of about this size in all are collected as they are, which a training does anew in each of its rounds. It has
+# no bearing on the mean.
+MAX_COLLECTED_BYTES = 16 << 20
 
 _SLICES = "start bigint, part bigint, weight bigint, total binary"
 

@@ -1,9 +1,10 @@
 """Training vectors dealt into stints: what one shard learns from between two averagings.
 
-An epoch goes through the stints in rounds, with one stint to a shard. More vectors make more rounds, and too few to
-fill a round leave some shards idle, so a stint is about as long at every size. Which stint a vector goes to and its
-place there follow from its key and a seed alone, never from the cluster. Each stint is a file on shared storage: a
-round reads only its own, and a lost executor takes nothing with it.
+An epoch goes through the stints in rounds, with one stint to a shard. Too few vectors for a round leave some shards
+idle. Every stint ends by sending off a whole network, so beyond a few rounds more vectors make the stints longer rather
+than more (Stich, "Local SGD converges fast and communicates little", 2019). Which stint a vector goes to and its place
+there follow from its key and a seed alone, never from the cluster. Each stint is a file on shared storage: a round
+reads only its own, and a lost executor takes nothing with it.
 """
 
 from __future__ import annotations
@@ -20,10 +21,15 @@ from pyspark.sql import functions as F
 
 from trailsift import storage
 from trailsift.operators.averaging import mean_of_results
+from trailsift.operators.reconstruction import cell_values
 from trailsift.scaling.lineage import shared_folder
 
-# A task holds one stint at a time.
+# A task holds one stint at a time, so none is lengthened beyond about this many vectors or stored cells.
 MAX_STINT_ROWS = 1 << 18
+MAX_STINT_CELLS = 1 << 23
+
+# An epoch takes more rounds than this only when its stints cannot be lengthened any further.
+EPOCH_ROUNDS = 3
 
 _STINTS = "shard int, vectors binary"
 
@@ -32,8 +38,8 @@ _STINTS = "shard int, vectors binary"
 class Sharding:
     """How many shards train side by side, and about how many mini-batches each runs before they are averaged.
 
-    Both shape the network. An epoch takes a Spark job per ``n_shards * local_steps`` batches, so raise them for large
-    inputs: ``n_shards`` to the cores at hand, and ``local_steps`` until an epoch has a few dozen rounds.
+    Both shape the network. Where ``local_steps`` would give an epoch more than a few rounds, the shards run more steps
+    at a time. Raise ``n_shards`` to the cores at hand.
     """
 
     n_shards: int = 64
@@ -48,6 +54,12 @@ class Sharding:
         """From ``shards`` or ``shards,steps``, such as ``2000,256``."""
         return cls(*map(int, text.split(",")))
 
+    def count_stints(self, n_vectors: int, n_cells: int, batch_size: int) -> int:
+        """Into how many stints an epoch is cut, given its vectors and the cells that they store in all."""
+        n_short = math.ceil(n_vectors / (batch_size * self.local_steps))
+        n_longest = max(n_vectors / MAX_STINT_ROWS, n_cells / MAX_STINT_CELLS)
+        return min(n_short, self.n_shards * max(EPOCH_ROUNDS, math.ceil(n_longest / self.n_shards)))
+
 
 DEFAULT_SHARDING = Sharding()
 
@@ -90,12 +102,13 @@ def sharded(
     seed: int = 0,
 ) -> Iterator[Shards]:
     """Deal usable vectors with a unique ``key`` at random into stints, which stay stored inside the block."""
-    spark, stint_rows = vectors.sparkSession, batch_size * sharding.local_steps
-    if stint_rows > MAX_STINT_ROWS:
+    spark = vectors.sparkSession
+    if batch_size * sharding.local_steps > MAX_STINT_ROWS:
         raise ValueError(f"{sharding.local_steps} batches of {batch_size} are over {MAX_STINT_ROWS} vectors to a stint")
-    if (n_vectors := vectors.count()) == 0:
+    n_vectors, n_cells = vectors.agg(F.count("*"), F.sum(F.size(cell_values(vectors)))).first()
+    if n_vectors == 0:
         raise ValueError("there is no usable training vector")
-    n_stints = math.ceil(n_vectors / stint_rows)
+    n_stints = sharding.count_stints(n_vectors, n_cells, batch_size)
     n_rounds = math.ceil(n_stints / sharding.n_shards)
 
     def pack(stint: pa.Table) -> pa.Table:

@@ -69,3 +69,11 @@ def test_each_run_of_a_sweep_collects_three_states_an_epoch(spark, vector_files,
     swept = jobs.sweep_settings(spark, vector_files, vector_files, str(tmp_path), runs, width=WIDTH, sharding=SHARDING)
     assert [run.n_train for run in swept.collect()] == [N_VECTORS] * 2
     assert collected_bytes() == [STATE_BYTES] * 6
+
+
+def test_a_resumable_training_collects_three_states_an_epoch(spark, vector_files, collected_bytes, tmp_path):
+    settings = Settings(0.01, 2, BATCH_SIZE)
+    losses = jobs.train_resumably(spark, vector_files, str(tmp_path), settings, WIDTH, sharding=SHARDING)
+    first, last = sorted(losses.collect())
+    assert first.n_vectors == last.n_vectors == N_VECTORS
+    assert collected_bytes() == [STATE_BYTES] * 6

@@ -77,3 +77,11 @@ def test_a_resumable_training_collects_three_states_an_epoch(spark, vector_files
     first, last = sorted(losses.collect())
     assert first.n_vectors == last.n_vectors == N_VECTORS
     assert collected_bytes() == [STATE_BYTES] * 6
+
+
+def test_an_evaluated_training_collects_three_states_an_epoch(spark, vector_files, collected_bytes, tmp_path):
+    settings, held_out, output = Settings(0.01, 1, BATCH_SIZE), f"{tmp_path}/held_out", f"{tmp_path}/out"
+    spark.read.parquet(vector_files).where("vector_id < 9").drop("split").write.parquet(held_out)
+    errors = jobs.train_and_evaluate(spark, vector_files, held_out, output, settings, WIDTH, sharding=SHARDING)
+    assert errors.count() == 9
+    assert collected_bytes() == [STATE_BYTES] * 3

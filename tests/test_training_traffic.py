@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from trailsift.jobs import training as jobs
@@ -85,3 +86,14 @@ def test_an_evaluated_training_collects_three_states_an_epoch(spark, vector_file
     errors = jobs.train_and_evaluate(spark, vector_files, held_out, output, settings, WIDTH, sharding=SHARDING)
     assert errors.count() == 9
     assert collected_bytes() == [STATE_BYTES] * 3
+
+
+def test_each_long_stint_gets_a_task_of_its_own(spark, vector_files, monkeypatch):
+    def task_of(shard, _features, shared):
+        return (np.arange(len(shared)) == shard) * np.array([[1.0], [TaskContext.get().partitionId()]])
+
+    monkeypatch.setattr(shards, "LONG_STINT_ROWS", 50)
+    with shards.sharded(spark.read.parquet(vector_files), WIDTH, BATCH_SIZE, Sharding(20, 4)) as dealt:
+        _, mean = dealt.average(0, lambda *given: task_of(*given).ravel(), np.zeros(20))
+    shares, weighted_tasks = mean.reshape(2, -1)
+    assert len(set(np.rint(weighted_tasks / shares))) == 20

@@ -13,6 +13,7 @@ import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,9 @@ MAX_STINT_CELLS = 1 << 23
 # An epoch takes more rounds than this only when its stints cannot be lengthened any further.
 EPOCH_ROUNDS = 3
 
+# A stint of this many vectors is worth a task of its own. It has no bearing on the network.
+LONG_STINT_ROWS = 1 << 14
+
 _STINTS = "shard int, vectors binary"
 
 
@@ -88,8 +92,17 @@ class Shards:
                     features = pa.ipc.open_stream(stint.as_buffer()).read_next_batch()["features"]
                     yield shard, len(features), len(features) * work(shard, features, shared)
 
-        stints = self.spark.read.schema(_STINTS).parquet(self.rounds[round_no])
-        return mean_of_results(stints, self.n_busy * shared.size, work_on_stints, shared)
+        return mean_of_results(self._stints(round_no), self.n_busy * shared.size, work_on_stints, shared)
+
+    def _stints(self, round_no: int) -> DataFrame:
+        folder, reader = self.rounds[round_no], self.spark.read.schema(_STINTS)
+        if self.n_vectors < LONG_STINT_ROWS * self.n_busy * len(self.rounds):
+            return reader.parquet(folder)
+        # Spark packs many files into about a task per core, and one task too many would nearly double a round's time.
+        # A scan of no more files than cores leaves them apart.
+        files = [f"{folder}/{name}" for name in storage.list_names(self.spark, folder)]
+        n_scans = math.ceil(len(files) / self.spark.sparkContext.defaultParallelism)
+        return reduce(DataFrame.union, (reader.parquet(*files[scan::n_scans]) for scan in range(n_scans)))
 
 
 @contextmanager

@@ -3,6 +3,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from trailsift.functions.vectors import sparse_vector
 from trailsift.jobs import training as jobs
 from trailsift.operators import shards
 from trailsift.operators.network import Network
@@ -97,3 +98,11 @@ def test_each_long_stint_gets_a_task_of_its_own(spark, vector_files, monkeypatch
         _, mean = dealt.average(0, lambda *given: task_of(*given).ravel(), np.zeros(20))
     shares, weighted_tasks = mean.reshape(2, -1)
     assert len(set(np.rint(weighted_tasks / shares))) == 20
+
+
+@pytest.mark.parametrize(("width", "n_rounds"), [(WIDTH, 3), (8000, 1)])
+def test_a_wide_network_is_averaged_once_an_epoch(spark, width, n_rounds):
+    cell = F.struct((F.col("id") % width).alias("cell"), F.lit(1).alias("cell_value"))
+    vectors = spark.range(N_VECTORS).withColumn("features", sparse_vector(width, F.array(cell)))
+    with shards.sharded(vectors, width, BATCH_SIZE, Sharding(4, 1), key="id") as dealt:
+        assert (len(dealt.rounds), dealt.n_busy, dealt.n_vectors) == (n_rounds, 4, N_VECTORS)

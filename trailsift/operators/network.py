@@ -25,9 +25,14 @@ def mirrored_widths(width: int, hidden: Sequence[int] = HIDDEN_WIDTHS) -> tuple[
     return width, *hidden, *hidden[-2::-1], width
 
 
+def network_size(widths: Sequence[int]) -> int:
+    """The weights and biases of a network with these layer widths."""
+    return sum((n_in + 1) * n_out for n_in, n_out in pairwise(widths))
+
+
 def count_parameters(widths: Sequence[int]) -> int:
-    """The weights and biases of a network with these layer widths, which must be few enough to broadcast."""
-    count = sum((n_in + 1) * n_out for n_in, n_out in pairwise(widths))
+    """The ``network_size``, which must be small enough to broadcast."""
+    count = network_size(widths)
     if count > MAX_PARAMETERS:
         excess = f"layers of {list(widths)} cells take {count} parameters, over the {MAX_PARAMETERS} allowed"
         raise ValueError(f"{excess}; fold the vectors into fewer cells")

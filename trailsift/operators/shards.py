@@ -10,7 +10,7 @@ reads only its own, and a lost executor takes nothing with it.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from trailsift import storage
 from trailsift.operators.averaging import mean_of_results
+from trailsift.operators.network import HIDDEN_WIDTHS, mirrored_widths, network_size
 from trailsift.operators.reconstruction import cell_values
 from trailsift.scaling.lineage import shared_folder
 
@@ -29,8 +30,10 @@ from trailsift.scaling.lineage import shared_folder
 MAX_STINT_ROWS = 1 << 18
 MAX_STINT_CELLS = 1 << 23
 
-# An epoch takes more rounds than this only when its stints cannot be lengthened any further.
+# An epoch takes more rounds than this only when its stints cannot be lengthened any further. It takes fewer, down to
+# one, if the networks that its stints send off would else hold more than this many parameters in all.
 EPOCH_ROUNDS = 3
+EPOCH_PARAMETERS = 32_000_000
 
 # A stint of this many vectors is worth a task of its own. It has no bearing on the network.
 LONG_STINT_ROWS = 1 << 14
@@ -58,11 +61,12 @@ class Sharding:
         """From ``shards`` or ``shards,steps``, such as ``2000,256``."""
         return cls(*map(int, text.split(",")))
 
-    def count_stints(self, n_vectors: int, n_cells: int, batch_size: int) -> int:
-        """Into how many stints an epoch is cut, given its vectors and the cells that they store in all."""
+    def count_stints(self, n_vectors: int, n_cells: int, batch_size: int, n_parameters: int = 1) -> int:
+        """Into how many stints an epoch is cut, given its vectors, the cells they store, and the network's size."""
         n_short = math.ceil(n_vectors / (batch_size * self.local_steps))
         n_longest = max(n_vectors / MAX_STINT_ROWS, n_cells / MAX_STINT_CELLS)
-        return min(n_short, self.n_shards * max(EPOCH_ROUNDS, math.ceil(n_longest / self.n_shards)))
+        n_rounds = min(EPOCH_ROUNDS, EPOCH_PARAMETERS // (self.n_shards * n_parameters))
+        return min(n_short, self.n_shards * max(n_rounds, math.ceil(n_longest / self.n_shards)))
 
 
 DEFAULT_SHARDING = Sharding()
@@ -113,15 +117,19 @@ def sharded(
     sharding: Sharding = DEFAULT_SHARDING,
     key: str = "vector_id",
     seed: int = 0,
+    hidden: Sequence[int] = HIDDEN_WIDTHS,
 ) -> Iterator[Shards]:
-    """Deal usable vectors with a unique ``key`` at random into stints, which stay stored inside the block."""
+    """Deal usable vectors with a unique ``key`` at random into stints, which stay stored inside the block.
+
+    The larger the network of ``width`` cells and these ``hidden`` layers, the fewer rounds it is averaged in.
+    """
     spark = vectors.sparkSession
     if batch_size * sharding.local_steps > MAX_STINT_ROWS:
         raise ValueError(f"{sharding.local_steps} batches of {batch_size} are over {MAX_STINT_ROWS} vectors to a stint")
     n_vectors, n_cells = vectors.agg(F.count("*"), F.sum(F.size(cell_values(vectors)))).first()
     if n_vectors == 0:
         raise ValueError("there is no usable training vector")
-    n_stints = sharding.count_stints(n_vectors, n_cells, batch_size)
+    n_stints = sharding.count_stints(n_vectors, n_cells, batch_size, network_size(mirrored_widths(width, hidden)))
     n_rounds = math.ceil(n_stints / sharding.n_shards)
 
     def pack(stint: pa.Table) -> pa.Table:

@@ -9,6 +9,10 @@ from trailsift.operators import shards
 from trailsift.operators.network import Network
 from trailsift.operators.shards import Sharding
 from trailsift.operators.training import Settings
+from trailsift.sources.state import JobState
+from trailsift.sources.vectors import network_table
+from trailsift.streaming.runner import drain
+from trailsift.streaming.vectors import current_learner, learn_from_arrivals
 
 WIDTH, N_VECTORS, BATCH_SIZE = 12, 1600, 20
 
@@ -106,3 +110,11 @@ def test_a_wide_network_is_averaged_once_an_epoch(spark, width, n_rounds):
     vectors = spark.range(N_VECTORS).withColumn("features", sparse_vector(width, F.array(cell)))
     with shards.sharded(vectors, width, BATCH_SIZE, Sharding(4, 1), key="id") as dealt:
         assert (len(dealt.rounds), dealt.n_busy, dealt.n_vectors) == (n_rounds, 4, N_VECTORS)
+
+
+def test_a_large_arrival_is_learned_from_three_collected_states(spark, vector_files, collected_bytes, tmp_path):
+    network, output = f"{tmp_path}/network", f"{tmp_path}/out"
+    network_table(spark, Network.random(WIDTH)).write.parquet(network)
+    drain(learn_from_arrivals(spark, network, vector_files, output, 0.001, BATCH_SIZE, WIDTH, SHARDING))
+    assert current_learner(JobState(spark, output))[1] == N_VECTORS
+    assert collected_bytes() == [STATE_BYTES] * 3

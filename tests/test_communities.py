@@ -186,3 +186,26 @@ def test_periods_can_be_days(spark):
     days = [(date(2025, 3, day),) for day in (2, 1, 3)]
     baseline, _ = periods.split_periods(frame(spark, "day date", *days), duration=2, column="day")
     assert_rows(baseline, days[:2])
+
+
+def test_baseline_lengths_spend_nothing_on_links_of_a_single_org(spark, monkeypatch):
+    rows = [(org, f"i{org}", f"b{org}", "baseline.df") for org in "ABCD"]
+    rows += [*((org, "office", None, "day2") for org in "ABC"), *((org, None, f"b{org}", "day3") for org in "ABCD")]
+    rows += [(org, None, browser, "day3") for org, browser in ["Bx", "Cx", "Ay", "Dy", "Cz"]]
+    rows += [("D", None, "z", "day2")]
+    seen, compare, propagate = {}, efficacy.compare_fanout, communities.labels_after
+
+    def compared(links, *given, **options):
+        seen["browsers"] = {row.link_id for row in links.collect()}
+        return compare(links, *given, **options)
+
+    def propagated(ballots, n_rounds):
+        seen["n_vertices"] = ballots.edges.select("id").distinct().count()
+        return propagate(ballots, n_rounds)
+
+    monkeypatch.setattr(efficacy, "compare_fanout", compared)
+    monkeypatch.setattr(communities, "labels_after", propagated)
+    counts = efficacy.efficacy_by_duration(frame(spark, f"{SIGN_INS}, file_name string", *rows), (0, 1))
+    assert_rows(counts, [(0, 3, 3, 0), (1, 2, 1, 1)])
+    # Each graph has four orgs and one vertex for each one's own links, and the second also has the office.
+    assert seen == {"browsers": set("xyz"), "n_vertices": 8 + 9}

@@ -54,13 +54,18 @@ def entity_link_graph(links: DataFrame, entity_kind: str = ORG) -> tuple[DataFra
 
 
 def entity_communities(
-    links: DataFrame, iterations: int = ROUNDS, by: Sequence[str] = (), entity_kind: str = ORG
+    links: DataFrame,
+    iterations: int = ROUNDS,
+    by: Sequence[str] = (),
+    entity_kind: str = ORG,
+    are_distinct: bool = False,
 ) -> DataFrame:
     """Each ``entity_id`` of a typed link table with its ``label_name`` and ``label_kind`` after fixed rounds.
 
-    Every value of ``by`` is a graph of its own, and all of them are labelled in the same passes.
+    Every value of ``by`` is a graph of its own, and all of them are labelled in the same passes. Links that
+    ``are_distinct`` within each graph, and cheap to read again, are used as they are.
     """
-    graph = _voting_graph(links, by, entity_kind)
+    graph = _voting_graph(links, by, entity_kind, are_distinct)
     return _named_labels(graph, labels_after(graph.ballots, iterations), by, entity_kind)
 
 
@@ -97,7 +102,7 @@ def community_overlap(communities: DataFrame) -> DataFrame:
 
 def label_changes(links: DataFrame, iterations: int = ROUNDS, entity_kind: str = ORG) -> DataFrame:
     """Per ``round_no`` and ``kind``: the vertices, their labels, and how many changed or swung back."""
-    graph = _voting_graph(links, (), entity_kind)
+    graph = _voting_graph(links, (), entity_kind, kinds_apart=True)
     states = [graph.vertices.select("id", F.col("id").alias("label")), *islice(label_rounds(graph.ballots), iterations)]
     history = reduce(DataFrame.union, (state.withColumn("round_no", F.lit(n)) for n, state in enumerate(states)))
     in_order = Window.partitionBy("id").orderBy("round_no")
@@ -119,14 +124,17 @@ def label_changes(links: DataFrame, iterations: int = ROUNDS, entity_kind: str =
     )
 
 
-def _voting_graph(links: DataFrame, by: Sequence[str], entity_kind: str) -> _VotingGraph:
-    pairs = materialize(links.select(*by, "entity_id", "link_kind", "link_id").distinct())
-    vertices = _numbered_vertices(pairs, by, entity_kind)
+def _voting_graph(
+    links: DataFrame, by: Sequence[str], entity_kind: str, are_distinct: bool = False, kinds_apart: bool = False
+) -> _VotingGraph:
+    pairs = links.select(*by, "entity_id", "link_kind", "link_id")
+    pairs = pairs if are_distinct else materialize(pairs.distinct())
+    vertices = _numbered_vertices(pairs, by, entity_kind, kinds_apart)
     entity_ids = vertices_of_kind(vertices, entity_kind).select(*by, "name", "id").toDF(*by, "entity_id", "entity")
     link_ids = vertices.dropna(subset="degree").withColumnsRenamed({"name": "link_id", "kind": "link_kind"})
-    with_link_ids = lookup(pairs, link_ids, [*by, "link_kind", "link_id"])
+    with_link_ids = lookup(pairs, link_ids, ["link_id", "link_kind", *by])
     members = materialize(
-        lookup(with_link_ids, entity_ids, [*by, "entity_id"], like=pairs)
+        lookup(with_link_ids, entity_ids, ["entity_id", *by], like=pairs)
         .select("entity", "id", "degree", "copies")
         .toDF("entity_id", "link_id", "link_degree", "copies")
     )
@@ -134,23 +142,25 @@ def _voting_graph(links: DataFrame, by: Sequence[str], entity_kind: str) -> _Vot
     return _VotingGraph(vertices.drop("degree"), ballots)
 
 
-def _numbered_vertices(pairs: DataFrame, by: Sequence[str], entity_kind: str) -> DataFrame:
+def _numbered_vertices(pairs: DataFrame, by: Sequence[str], entity_kind: str, kinds_apart: bool) -> DataFrame:
     """The vertices with an ``id`` that sorts like ``(name, kind)``, their ``copies`` and, for links, ``degree``.
 
-    Most links have one entity, and from the first round on all such links of an entity hold the same label. Per
-    kind they are folded into their smallest, which casts a vote for each of its copies. In the first round it
-    casts one: the others would then vote for larger labels of their own, which cannot win.
+    Most links have one entity, and from the first round on all such links of an entity hold the same label. They are
+    folded into their smallest, with ``kinds_apart`` that of each kind, which casts a vote for each of its copies. In
+    the first round it casts one: the others would then vote for larger labels of their own, which cannot win.
     """
     folded_under = F.when(F.col("degree") == 1, F.col("owner")).otherwise(F.col("link_id"))
+    own_kind = F.when((F.col("degree") > 1) | F.lit(kinds_apart), F.col("kind"))
+    # Names lead every key, because a sort is fastest when its first column tells most rows apart.
     links = (
-        pairs.groupBy(*by, F.col("link_kind").alias("kind"), "link_id")
+        pairs.groupBy("link_id", F.col("link_kind").alias("kind"), *by)
         .agg(F.count("*").alias("degree"), F.min("entity_id").alias("owner"))
-        .groupBy(*by, "kind", "degree", folded_under)
-        .agg(F.min("link_id").alias("name"), F.count("*").alias("copies"))
-        .select(*by, "name", "kind", "copies", "degree")
+        .groupBy(folded_under, own_kind, "degree", *by)
+        .agg(F.min(F.struct(F.col("link_id").alias("name"), "kind")).alias("smallest"), F.count("*").alias("copies"))
+        .select(*by, "smallest.*", "copies", "degree")
     )
     entities = pairs.select(*by, "entity_id").distinct().select("*", F.lit(entity_kind), F.lit(1), F.lit(None))
-    return number_rows(links.union(entities), [*by, "name", "kind"], "id")
+    return number_rows(links.union(entities), ["name", "kind", *by], "id")
 
 
 def _listed_edges(members: DataFrame) -> DataFrame:

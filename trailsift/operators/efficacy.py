@@ -75,7 +75,7 @@ def compare_fanout(links: DataFrame, groups: DataFrame, by: Sequence[str] = ())
 
     ``groups`` has one row per entity, whose other columns name its group.
     """
-    key = [*by, "entity_id"]
+    key = ["entity_id", *by]
     grouped = lookup(links.select(*key, "link_id").distinct(), groups, key, like=links)
     per_group = grouped.groupBy(*(name for name in grouped.columns if name != "entity_id")).count()
     return per_group.groupBy(*by, "link_id").agg(F.sum("count").alias("n_entities"), F.count("*").alias("n_groups"))
@@ -123,9 +123,15 @@ def efficacy_by_duration(log: DataFrame, durations: Sequence[int] = (1, 3, 5, 7,
         typed_links(log.withColumn("entry", entry), keep=["entry"])
         .groupBy("entity_id", "link_kind", "link_id")
         .agg(F.min("entry").alias("first_entry"), F.max("entry").alias("last_entry"))
-    ).withColumn("duration", F.explode(F.lit(durations)))
-    communities = entity_communities(pairs.where(F.col("first_entry") <= F.col("duration")), by=["duration"])
-    browsers = pairs.where((F.col("link_kind") == "browserId") & (F.col("last_entry") > F.col("duration")))
+    )
+    each_duration = F.explode(F.lit(durations))
+    baselines = pairs.withColumn("duration", each_duration).where(F.col("first_entry") <= F.col("duration"))
+    communities = entity_communities(baselines, by=["duration"], are_distinct=True)
+    # A browser with one org even in the longest detection period is in none of the counts.
+    seen = pairs.where((F.col("link_kind") == "browserId") & (F.col("last_entry") > durations[0]))
+    shared = materialize(seen.groupBy("link_id").count().where(F.col("count") > 1).select("link_id"))
+    browsers = lookup(seen, shared, "link_id", "left_semi").withColumn("duration", each_duration)
+    browsers = materialize(browsers.where(F.col("last_entry") > F.col("duration")))
     comparison = compare_fanout(browsers, communities, by=["duration"])
     without_alerts = local_table(log.sparkSession, [(n,) for n in durations], "duration int")
     return efficacy_summary(comparison.unionByName(without_alerts, allowMissingColumns=True), by=["duration"])

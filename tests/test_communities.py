@@ -209,3 +209,15 @@ def test_baseline_lengths_spend_nothing_on_links_of_a_single_org(spark, monkeypa
     assert_rows(counts, [(0, 3, 3, 0), (1, 2, 1, 1)])
     # Each graph has four orgs and one vertex for each one's own links, and the second also has the office.
     assert seen == {"browsers": set("xyz"), "n_vertices": 8 + 9}
+
+
+def test_an_update_merges_the_history_of_its_own_vertices_only(spark, monkeypatch):
+    n_merged, latest = [], propagation._latest
+    monkeypatch.setattr(propagation, "_latest", lambda moves: n_merged.append(moves.count()) or latest(moves))
+    _, ballots = ballots_of(spark, [(n, n + 1) for n in range(99)])
+    standing = propagation.Standing(ballots)
+    for labels in ([(n, n) for n in range(100)], [(n, 0) for n in range(50)], [(1, 0), (2, 2), (70, 5)]):
+        standing.update(frame(spark, "id int, label int", *labels))
+    assert_rows(standing.frontier.select("id", "before", "label"), [(2, 0, 2), (70, 70, 5)])
+    assert n_merged == [5]
+    assert_rows(standing.labels(frame(spark, "id int", (1,), (2,), (2,), (99,))), [(1, 0), (2, 2), (99, 99)])

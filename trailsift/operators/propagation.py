@@ -41,20 +41,27 @@ class Standing:
         self._n_updates = 0
         self.frontier: DataFrame | None = None
 
-    def labels(self) -> DataFrame:
-        """Each ``id`` with its ``label`` as it stands now."""
-        return self._moves.read_merged().select("id", "label")
+    def labels(self, among: DataFrame | None = None) -> DataFrame:
+        """Each ``id``, or each one ``among`` some rows, with its ``label`` as it stands now."""
+        return self._moves.read_merged(among).select("id", "label")
 
     def labels_with(self, winners: DataFrame) -> DataFrame:
         """The ``labels`` as an ``update`` by ``winners`` would leave them, without storing any move."""
         elected = self.labels().join(winners.toDF("id", "winner"), "id", "left")
         return elected.select("id", F.coalesce("winner", "label").alias("label"))
 
+    def moves_to(self, labels: DataFrame) -> DataFrame:
+        """Those of some vertices' ``labels`` that differ from what they hold now, which is added as ``before``."""
+        # Joined first, only these vertices have their earlier moves merged.
+        held = labels.join(self._moves.read().select("id", F.col("label").alias("before"), "version"), "id")
+        held = _latest(held) if self._n_updates > 1 else held
+        return held.drop("version").where(F.col("label") != F.col("before"))
+
     def update(self, labels: DataFrame) -> None:
         """Give some vertices these labels. Those that it moves are the new ``frontier``."""
         moves = labels.withColumn("before", F.lit(None).cast(labels.schema["label"].dataType))
         if self._n_updates:
-            moves = labels.join(self.labels().toDF("id", "before"), "id").where(F.col("label") != F.col("before"))
+            moves = self.moves_to(labels)
         self._n_updates += 1
         self.frontier = self._moves.append(moves.withColumn("version", F.lit(self._n_updates)))
 
@@ -72,11 +79,11 @@ class Standing:
             return ballots.winners(tally, link_votes)
         affected = (changed.union(self.frontier.select("id")) if keep_on_tie else changed).distinct()
         if ballots.crowds:
-            members = ballots.unsettled_members(affected, link_votes, holders.labels())
+            members = ballots.unsettled_members(affected, link_votes, holders.labels(ballots.seats))
             affected = materialize(affected.union(members).distinct())
         counted = tally.join(ballots.in_every_part(affected), list(TALLY_KEY), "left_semi")
         if keep_on_tie:
-            own = self.labels().join(affected, "id", "left_semi").withColumn("votes", F.lit(0.5))
+            own = self.labels(affected).withColumn("votes", F.lit(0.5))
             counted = counted.unionByName(ballots.tally_rows(own))
         return ballots.winners(summed(counted), link_votes, affected)
 
@@ -124,7 +131,7 @@ def settled_labels(ballots: Ballots, max_rounds: int = MAX_ROUNDS) -> DataFrame:
 
     def settle() -> DataFrame:
         standing, winners = _swing(ballots, max_rounds)
-        while not (changes := materialize(_differences(standing.labels(), winners))).isEmpty():
+        while not (changes := materialize(_differences(standing, winners))).isEmpty():
             merged = connected_components(changes).toDF("label", "merged")
             standing.update(lookup(standing.labels(), merged, "label").select("id", F.col("merged").alias("label")))
             winners = standing.elect(standing, keep_on_tie=True)
@@ -142,7 +149,6 @@ def _swing(ballots: Ballots, max_rounds: int) -> tuple[Standing, DataFrame]:
     raise NotConvergedError(f"labels still spread after {max_rounds} rounds")
 
 
-def _differences(labels: DataFrame, others: DataFrame) -> DataFrame:
-    """The distinct pairs of labels, as ``src`` and ``dst``, that two states give to one vertex."""
-    paired = labels.toDF("id", "src").join(others.toDF("id", "dst"), "id")
-    return paired.where(F.col("src") != F.col("dst")).drop("id").distinct()
+def _differences(standing: Standing, winners: DataFrame) -> DataFrame:
+    """The distinct pairs of a label that some vertex holds, as ``src``, and another that it elects, as ``dst``."""
+    return standing.moves_to(winners).select("before", "label").toDF("src", "dst").distinct()

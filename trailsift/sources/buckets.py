@@ -83,9 +83,13 @@ class BucketedLog:
         """All rows so far, after at least one addition."""
         return self._read(self._folders) if len(self._folders) > 1 else self._newest
 
-    def read_merged(self) -> DataFrame:
-        """All rows so far, merged. The first addition is taken to be merged already."""
-        return self._merge(self.read()) if len(self._folders) > 1 else self.read()
+    def read_merged(self, among: DataFrame | None = None) -> DataFrame:
+        """All rows so far, or those whose bucket columns occur ``among`` some rows, merged.
+
+        The first addition is taken to be merged already.
+        """
+        rows = self.read() if among is None else self.read().join(among, list(self._columns), "left_semi")
+        return self._merge(rows) if len(self._folders) > 1 else rows
 
     def _write(self, rows: DataFrame) -> str:
         folder = uuid.uuid4().hex

@@ -6,7 +6,7 @@ import pytest
 
 from tests.llm.support import TEXTS, made_up_text, made_up_words, text_groups
 from tests.support import assert_matches_sql, assert_rows, frame
-from trailsift.llm import hamming_join, queries, queries_sql, text_dedup
+from trailsift.llm import hamming_join, queries, queries_sql, text_dedup, tiles
 from trailsift.llm.hamming_join import HammingJoin, MultiIndex
 from trailsift.llm.minhash import SYMBOL
 
@@ -54,6 +54,20 @@ def test_shared_boilerplate_makes_no_pairs_and_hides_no_copy(spark, monkeypatch)
     assert n_pairs[0] < 30 * len(rows)
 
 
+@pytest.mark.parametrize(("sieved_anchors", "seats_each"), [(512, 6), (32, 2)], ids=["pooled", "sieved too"])
+def test_copies_just_out_of_reach_do_not_meet_their_crowd_in_every_bucket(
+    spark, monkeypatch, sieved_anchors, seats_each
+):
+    n_seats, deal, original = [], hamming_join.deal_tiles, made_up_words(1, 150)
+    monkeypatch.setattr(hamming_join, "deal_tiles", lambda *given: n_seats.append(deal(*given).count()) or deal(*given))
+    monkeypatch.setattr(hamming_join, "SIEVED_ANCHORS", sieved_anchors)
+    monkeypatch.setattr(tiles, "STRIPE_ROWS", 64)
+    rows = [(n, edited(original, n, (1, 4, 6)[n % 3])) for n in range(300)]
+    assert_rows(text_dedup.group_similar_texts(frame(spark, TEXTS, *rows)), text_groups(rows))
+    # Of its 120 buckets a row is dealt to one pool of up to six stripes, in which the sieve leaves hardly an anchor.
+    assert n_seats[-1] <= seats_each * len(rows)
+
+
 def test_groups_equal_those_of_all_pairs(spark, small_tiles):
     original, passage, long = made_up_words(1, 150), made_up_text(2, 70), made_up_words(3, 60_000)
     texts = [edited(original, seed, seed % 7) for seed in range(70)]

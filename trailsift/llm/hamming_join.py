@@ -41,7 +41,7 @@ _SMALL_MEMBERS = ("low", "middle", "high")
 # Given a batch of rows: a test of pairs of their row numbers.
 PairTest = Callable[[pa.RecordBatch], Callable[[np.ndarray, np.ndarray], np.ndarray]]
 
-# Given the stored ``doc_id`` of some rows: those, stored, that need not meet all the others, and whom they must meet.
+# Given the stored members of some buckets: those that still have to meet there, and the pairs due for the others.
 Sieve = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
 
 
@@ -114,8 +114,8 @@ class HammingJoin:
         """Every close pair of rows with different labels, once and with the smaller id first.
 
         ``labels`` is a stored table of ``doc_id`` and ``label``; a row without one is labelled by its id. A crowded
-        bucket's members of its most common label never meet, so a crowd costs no more than its size. Where a bucket
-        has very many others, they go through ``sieve`` first.
+        bucket's members of its most common label never meet, so a crowd costs no more than its size, and it meets
+        the others once for all its buckets. Where those are very many, they go through ``sieve`` first.
         """
         labelled = with_label(self._signatures, labels)
         members = self._members(labelled.select("doc_id", "label", "signature"), self._index.n_keys)
@@ -125,11 +125,11 @@ class HammingJoin:
         if crowded.isEmpty():
             return self._close_ones(listed, labelled)
 
-        contested = _contested(materialize(lookup_numbers(members, crowded, "bucket", "left_semi")))
+        contested = _pooled(_contested(materialize(lookup_numbers(members, crowded, "bucket", "left_semi"))))
         suspects, others = (contested.where((F.col("n_anchors") > SIEVED_ANCHORS) == side) for side in (True, False))
         if sieve and not suspects.isEmpty():
-            loners, their_pairs = sieve(materialize(suspects.select("doc_id").distinct()))
-            contested = materialize(others.unionByName(lookup_numbers(suspects, loners, "doc_id", "left_anti")))
+            remaining, their_pairs = sieve(suspects)
+            contested = materialize(others.unionByName(remaining))
             listed = listed.union(their_pairs)
         return self._close_ones(listed, labelled).union(self._in_tiles(contested, labelled)).distinct()
 
@@ -154,11 +154,13 @@ class HammingJoin:
             for batch in whole_tiles(batches):
                 ids, here, passes = batch["doc_id"].to_numpy(), batch["bucket"].to_numpy(), is_close(batch)
                 buckets = index.buckets(unpack_rows(batch["signature"], SYMBOL))
+                in_pool = (buckets != here[:, None]).all(axis=1)
                 for left, right in tile_pairs(batch):
                     near = passes(left, right)
                     left, right = left[near], right[near]
-                    # A pair is reported only from the first bucket that it shares.
+                    # A pair is reported only from the first bucket that it shares, or a pool that may stand for it.
                     first = buckets[left, (buckets[left] == buckets[right]).argmax(axis=1)] == here[left]
+                    first |= in_pool[left]
                     if first.any():
                         yield pa.record_batch(list(np.sort([ids[left[first]], ids[right[first]]], 0)), ["src", "dst"])
 
@@ -227,8 +229,23 @@ def pairs_among_few(groups: DataFrame) -> DataFrame:
 
 
 def _contested(members: DataFrame) -> DataFrame:
-    """Stored members with their bucket's ``n_anchors``. One is an ``anchor`` unless it has the most common label."""
+    """Stored members with their bucket's most common label, ``crowd``, and its ``n_anchors`` with any other."""
     crowd, n_anchors = F.max(F.struct("count", "label"))["label"], F.sum("count") - F.max("count")
     buckets = members.groupBy("bucket", "label").count().groupBy("bucket").agg(crowd, n_anchors)
     placed = lookup(members, materialize(buckets.toDF("bucket", "crowd", "n_anchors")), "bucket")
-    return materialize(placed.withColumn("anchor", F.col("label") != F.col("crowd")).drop("crowd"))
+    return materialize(placed.withColumn("anchor", F.col("label") != F.col("crowd")).drop("label"))
+
+
+def _pooled(contested: DataFrame) -> DataFrame:
+    """The stored ``_contested`` members, with all buckets of a crowd made one wherever that leaves fewer pairs.
+
+    Near copies share most of their buckets, and would else be dealt out and compared again in each of them.
+    """
+    members = materialize(contested.groupBy("crowd", "doc_id", "anchor").agg(F.sum("n_anchors").alias("n_met")))
+    n_anchors = F.count_if("anchor")
+    pays = F.count("*") * n_anchors < F.sum("n_met")
+    pools = members.groupBy("crowd").agg(n_anchors.alias("n_anchors"), pays.alias("pays"))
+    pools = materialize(pools.where("pays").drop("pays"))
+    pooled = lookup_numbers(members, pools, "crowd").withColumn("bucket", F.xxhash64("crowd")).drop("n_met")
+    apart = lookup_numbers(contested, pools.select("crowd"), "crowd", "left_anti")
+    return materialize(apart.unionByName(pooled).drop("crowd"))

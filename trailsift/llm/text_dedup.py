@@ -5,7 +5,7 @@ Groups need only enough links to be connected, so the work goes from cheap to th
 1. Documents with the same set are linked to the first of them, which alone goes on.
 2. The members of the index's crowded buckets are gathered around a few representatives.
 3. The join gives every close pair that is still in different groups. Documents that crowd a bucket only because they
-share    boilerplate are ruled out beforehand, exactly, by their rare shingles.
+   share boilerplate, or are copies with too many edits, are ruled out beforehand, exactly, by their rare shingles.
 
 With the default index the radius is 47 of 120 symbols. A pair with a similarity of exactly 75% lies beyond it about
 twice in 10,000 times, and one of 80% less than once in a million. Shingles are compared by their 64-bit hashes.
@@ -66,7 +66,7 @@ def _confirm(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFram
 
 
 def _sieve_by_rare_shingles(texts: DataFrame, likeness: Likeness, suspects: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The suspects with too few common shingles to be linked by those alone, and the pairs that share a rare one."""
+    """The suspects that common shingles alone could link within their bucket, and the pairs that share a rare one."""
 
     def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
@@ -74,7 +74,7 @@ def _sieve_by_rare_shingles(texts: DataFrame, likeness: Likeness, suspects: Data
             shingles = pa.ListArray.from_arrays(bounds_of(list(map(len, sets))), np.concatenate(sets).view(np.int64))
             yield pa.record_batch({"doc_id": batch["doc_id"], "shingles": shingles})
 
-    wanted = lookup_numbers(texts, suspects, "doc_id", "left_semi")
+    wanted = lookup_numbers(texts, materialize(suspects.select("doc_id").distinct()), "doc_id", "left_semi")
     sets = materialize(wanted.mapInArrow(list_shingles, "doc_id bigint, shingles array<bigint>"))
     holders = sets.select("doc_id", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(few_members())
     rare = materialize(holders.dropna().groupBy("few").count())
@@ -82,8 +82,14 @@ def _sieve_by_rare_shingles(texts: DataFrame, likeness: Likeness, suspects: Data
     # Where rows share an id, the common shingles of all their texts are held against the smallest.
     size = F.size("shingles").cast("bigint")
     sizes = sets.where(size > 0).groupBy("doc_id").agg(F.sum(size).alias("all"), F.min(size).alias("least"))
-    too_few = 100 * (F.col("all") - F.col("rare")) < likeness.percent * F.col("least")
-    return materialize(sizes.join(n_rare, "doc_id").where(too_few).select("doc_id")), pairs_among_few(rare)
+    sizes = sizes.join(n_rare, "doc_id", "left").withColumn("common", F.col("all") - F.coalesce("rare", F.lit(0)))
+    percent, common, least = likeness.percent, F.col("common"), F.col("least")
+    sizes = materialize(sizes.where(100 * common >= percent * least).select("doc_id", "common", "least"))
+    able = materialize(lookup_numbers(suspects, sizes, "doc_id"))
+    # A link takes an overlap in proportion to both sizes, and no partner is smaller than the bucket's smallest.
+    smallest = materialize(able.groupBy("bucket").agg(F.min(least).alias("smallest")))
+    enough = (100 + percent) * common >= percent * (least + F.col("smallest"))
+    return lookup_numbers(able, smallest, "bucket").where(enough).select(*suspects.columns), pairs_among_few(rare)
 
 
 def _links_between_sets(sets: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:

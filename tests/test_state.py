@@ -59,6 +59,22 @@ def test_the_folders_of_many_steps_are_merged_tier_by_tier(spark, tmp_path, monk
     assert_rows(state.read(SEEN), zip(names))
 
 
+def test_staged_rows_are_written_once_and_seen_only_when_committed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(state_module, "TIER_FOLDERS", 2)
+    state = JobState(spark, str(tmp_path))
+    first = state.stage(SEEN, frame(spark, SEEN.schema, ("a",)))
+    assert_rows(state.read(SEEN), [])
+    state.commit("one", {SEEN: first})
+    assert state.read(SEEN).inputFiles() == first.inputFiles()
+
+    second = state.stage(SEEN, frame(spark, SEEN.schema, ("b",)))
+    assert_rows(second, [("b",)])
+    state.commit("merged with one", {SEEN: second})
+    state.stage(SEEN, frame(spark, SEEN.schema, ("never committed",)))
+    state.commit("three", {SEEN: frame(spark, SEEN.schema, ("c",))})
+    assert_rows(JobState(spark, str(tmp_path)).read(SEEN), zip("abc"))
+
+
 def test_a_step_too_large_to_broadcast_shuffles_only_its_own_rows(spark, tmp_path, as_if_huge):
     state, found = JobState(spark, f"{tmp_path}/it's here"), StateTable("found", "name string", found_by=("name",))
     for n, name in enumerate("aba"):

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows, frame
 from trailsift.jobs.entity_groups import current_entity_map
 from trailsift.operators import sequences
+from trailsift.scaling import skew
 from trailsift.sources import tables
 from trailsift.sources.sequences import save_transitions
 from trailsift.sources.state import JobState
@@ -103,6 +104,40 @@ def test_a_very_late_event_reads_only_nearby_days_of_its_own_session(spark, deli
     assert_rows(own.select("event_id", "next_event_id"), pairwise([1, 2, 4, 6, 7, 8, 9]))
 
 
+def test_page_views_are_stored_once_and_neither_sampled_nor_looked_up_twice(spark, deliver, monkeypatch):
+    send = partial(deliver, partial(sessions.track_page_transitions, spark), tables.PAGE_EVENTS)
+    send((1, "s", "p", at(1), at(23), None))
+    paired, searched, looked_up = [], [], []
+
+    def note(calls, owner, name):
+        original = getattr(owner, name)
+        monkeypatch.setattr(owner, name, lambda *given: calls.append(given) or original(*given))
+
+    note(paired, sessions, "session_transitions")
+    note(searched, skew, "_find_hot_keys")
+    note(looked_up, JobState, "read")
+    state = send((2, "s", "p", at(2), at(23), None))
+
+    assert [table for _, table, *_ in looked_up] == [sessions.SESSION_INDEX]
+    stored = set(state.read(sessions.EVENTS).inputFiles())
+    assert [bool(stored & set(events.inputFiles())) for events, *_ in paired] == [True]
+    assert [bool(stored & set(rows.inputFiles())) for rows, *_ in searched] == [False]
+
+
+def test_hot_sessions_copies_empty_texts_and_a_batch_without_usable_views(spark, deliver, as_if_huge):
+    def send(*views):
+        rows = [(*view, at(23), None) for view in views]
+        return deliver(partial(sessions.track_page_transitions, spark), tables.PAGE_EVENTS, *rows)
+
+    incomplete = [(20, None, "p", at(1)), (20, None, "p", at(1)), (21, "hot", None, at(1)), (22, "hot", "p", None)]
+    assert_rows(send(*incomplete).read(sessions.TRANSITIONS), [])
+    send(*((n, "hot", "p", at(4, n)) for n in (1, 3, 3, 4, 6)), (10, "", "", at(5)))
+    state = send(*((n, "hot", "p", at(4, n)) for n in (2, 4, 5)), (11, "", "", at(5)), (11, "", "", at(5)))
+    expected = [*((n, n + 1, "hot", "p", "p", 60.0) for n in range(1, 6)), (10, 11, "", "", "", 0.0)]
+    assert_rows(state.read(sessions.TRANSITIONS).drop("event_time"), expected)
+    assert_rows(state.read(sessions.INCOMPLETE_EVENTS).drop("received_at", "agent"), incomplete)
+
+
 def test_a_score_is_revised_when_its_session_continues(spark, deliver, tmp_path):
     model = frame(spark, "bigram string, unigram string, cp double", ("a b", "a", 0.25), ("b a", "b", 1.0))
     model.write.parquet(f"{tmp_path}/model")

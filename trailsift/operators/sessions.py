@@ -36,13 +36,16 @@ def usable_events(events: DataFrame) -> DataFrame:
     return events.where(is_usable_event()).select("session_key", *EVENT)
 
 
-def session_transitions(events: DataFrame) -> DataFrame:
+def session_transitions(events: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
     """One row per two consecutive events of a session, with the ``lapse_seconds`` between them.
 
     Ordinary sessions take a single shuffle. The events of hot ones are numbered and cut into slices that overlap
     by one, so that every pair lies within a slice, even if all the events bear the same time.
+
+    ``sizes`` is a tally of ``n_events`` by ``session_key``, in any number of rows each. If one is at hand, it tells the
+    hot sessions and so spares a pass over the events. It has no bearing on the result.
     """
-    ordinary, hot = _split_hot_sessions(events)
+    ordinary, hot = _split_hot_sessions(events, sizes)
     pairs = _consecutive(ordinary, ["session_key"])
     if hot is not None:
         slices = F.sequence(_slice_of(F.col("place") - 1), _slice_of(F.col("place")))
@@ -59,10 +62,11 @@ def session_transitions(events: DataFrame) -> DataFrame:
     )
 
 
-def _split_hot_sessions(events: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+def _split_hot_sessions(events: DataFrame, sizes: DataFrame | None = None) -> tuple[DataFrame, DataFrame | None]:
     """The usable events of ordinary sessions, and the distinct ones of hot sessions with their ``place`` in order."""
     usable = usable_events(events)
-    is_hot = hot_key_test(usable, ["session_key"])
+    counted, weight = (usable, None) if sizes is None else (sizes, "n_events")
+    is_hot = hot_key_test(counted, ["session_key"], weight)
     if is_hot is None:
         return usable, None
     return usable.where(~is_hot), number_rows(usable.where(is_hot).distinct(), ["session_key", *EVENT], "place")

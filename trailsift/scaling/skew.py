@@ -112,9 +112,12 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -
     return found[question]
 
 
-def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A predicate on the columns ``keys`` that holds for their most frequent values, or None without any."""
-    hot = _hot_keys(rows, keys)
+def hot_key_test(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> Column | None:
+    """A predicate on the columns ``keys`` that holds for their most frequent values, or None without any.
+
+    ``weight`` is the column of counts if ``rows`` is a tally.
+    """
+    hot = _hot_keys(rows, keys, weight)
     return F.xxhash64(*keys).isin(list(hot)) if hot else None
 
 

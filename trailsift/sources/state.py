@@ -83,6 +83,18 @@ class JobState:
             raise StateFormatError(f"{path} is not in state format {FORMAT}; build it again in a new folder")
         self._tiers: dict[str, list[list[str]]] = last["tiers"] if last else {}
         self._n_buckets: int = last["n_buckets"] if last else shuffle_width(spark)
+        self._staged: dict[str, tuple[DataFrame, str]] = {}
+
+    def stage(self, table: StateTable, rows: DataFrame) -> DataFrame:
+        """Write the next step's ``rows`` of ``table`` ahead of its commit, and return them as stored.
+
+        A step that works on from these rows needs no intermediate copy of them. Readers see them only once the result
+        is among the changes of a commit, which then takes over their folder.
+        """
+        folder = self._write_folder(table, self._stamped(table, rows))
+        staged = self._versioned(table, [folder]).drop(_VERSION, _DAY)
+        self._staged[table.name] = staged, folder
+        return staged
 
     def commit(self, step: str, changes: Mapping[StateTable, DataFrame]) -> None:
         """Upsert ``changes`` and record ``step`` as applied, all of it or nothing."""
@@ -96,6 +108,7 @@ class JobState:
         storage.write_bytes(self.spark, commit_file, content.encode())
         self.steps.append(step)
         self._tiers = tiers
+        self._staged.clear()
 
     def read(self, table: StateTable, keys: DataFrame | None = None) -> DataFrame:
         """The current rows of ``table``, or only those that match a row of ``keys`` in its columns."""
@@ -148,11 +161,17 @@ class JobState:
             known = lookup(known, rows, rows.columns, "left_semi")
         return rows.join(known, rows.columns, "left_anti")
 
-    def accumulated(self, table: StateTable, deltas: DataFrame, **merge: Callable[[str], Column]) -> DataFrame:
-        """``deltas``, one per key, merged with the stored rows: by sum, or as ``merge`` says for a column."""
+    def accumulated(
+        self, table: StateTable, deltas: DataFrame, stored: DataFrame | None = None, **merge: Callable[[str], Column]
+    ) -> DataFrame:
+        """``deltas``, one per key, merged with the stored rows: by sum, or as ``merge`` says for a column.
+
+        A step that has read the ``stored`` rows of these keys already passes them, so the history is scanned once.
+        """
         if not self.has(table):
             return deltas
-        stored = self.read(table, deltas.select(*table.key))
+        if stored is None:
+            stored = self.read(table, deltas.select(*table.key))
         values = [merge.get(name, F.sum)(name).alias(name) for name in stored.columns if name not in table.key]
         return stored.unionByName(deltas).groupBy(*table.key).agg(*values)
 
@@ -171,16 +190,24 @@ class JobState:
 
     def _write(self, table: StateTable, rows: DataFrame) -> list[list[str]]:
         """Write a step's rows along with the tiers that they fill up, and return the table's new tiers."""
-        version = len(self.steps)
-        columns = [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(table.schema)]
-        rows = rows.select(*columns, F.lit(version).alias(_VERSION))
-        if table.timed_by:
-            rows = rows.withColumn(_DAY, F.col(table.timed_by[1]).cast("date"))
         tiers = self._tiers.get(table.name, [])
         full = list(takewhile(lambda tier: len(tier) + 1 >= TIER_FOLDERS, tiers))
+        staged, folder = self._staged.get(table.name, (None, None))
         if full:
-            rows = _newest(table, rows.unionByName(self._versioned(table, list(chain(*full)))))
-        folder = f"step={version:010d}-{uuid.uuid4().hex}"
+            merged = self._stamped(table, rows).unionByName(self._versioned(table, list(chain(*full))))
+            folder = self._write_folder(table, _newest(table, merged))
+        elif rows is not staged:
+            folder = self._write_folder(table, self._stamped(table, rows))
+        receiving, *higher = tiers[len(full) :] or [[]]
+        return [*([] for _ in full), [*receiving, folder], *higher]
+
+    def _stamped(self, table: StateTable, rows: DataFrame) -> DataFrame:
+        columns = [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(table.schema)]
+        rows = rows.select(*columns, F.lit(len(self.steps)).alias(_VERSION))
+        return rows.withColumn(_DAY, F.col(table.timed_by[1]).cast("date")) if table.timed_by else rows
+
+    def _write_folder(self, table: StateTable, rows: DataFrame) -> str:
+        folder = f"step={len(self.steps):010d}-{uuid.uuid4().hex}"
         path = f"{self.path}/{table.name}/{folder}"
         if table.bucket_columns:
             write_buckets(rows, path, table.bucket_columns, self._n_buckets)
@@ -189,8 +216,7 @@ class JobState:
             rows.repartitionByRange(*order).sortWithinPartitions(*order).write.partitionBy(_DAY).parquet(path)
         else:
             rows.write.parquet(path)
-        receiving, *higher = tiers[len(full) :] or [[]]
-        return [*([] for _ in full), [*receiving, folder], *higher]
+        return folder
 
 
 def _is_small(step: DataFrame) -> bool:

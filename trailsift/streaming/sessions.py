@@ -54,35 +54,47 @@ def track_page_transitions(spark: SparkSession, inbox: str, output: str) -> Stre
         return F.array_distinct(F.flatten(F.collect_list(days)))
 
     def changes_of(state: JobState, events: DataFrame, _number: int) -> Changes:
-        arrived = materialize(usable_events(events).distinct(), spark)
-        by_day = arrived.groupBy("session_key", F.to_date("event_time").alias("day"))
-        spans = materialize(by_day.agg(F.min("event_time").alias("start"), F.max(F.struct(*EVENT)).alias("end")))
+        arrived = state.stage(EVENTS, usable_events(events).distinct())
+        spans = materialize(_spans(arrived))
         ends = spans.groupBy("session_key").agg(F.max("end").alias("last_event"), F.collect_list("day").alias("days"))
+        if state.steps:
+            indexed = materialize(state.read(SESSION_INDEX, spans.select("session_key")))
+            transitions = _revised_transitions(state, arrived, spans, indexed)
+        else:
+            indexed, transitions = None, session_transitions(arrived, spans)
         return {
             EVENTS: arrived,
-            SESSION_INDEX: state.accumulated(SESSION_INDEX, ends, last_event=F.max, days=all_days),
-            TRANSITIONS: _revised_transitions(state, arrived, spans) if state.steps else session_transitions(arrived),
+            SESSION_INDEX: state.accumulated(SESSION_INDEX, ends, indexed, last_event=F.max, days=all_days),
+            TRANSITIONS: transitions,
             INCOMPLETE_EVENTS: events.where(~is_usable_event()),
         }
 
     return start_upserts(read_arrivals(spark, inbox, PAGE_EVENTS), output, changes_of)
 
 
-def _revised_transitions(state: JobState, arrived: DataFrame, spans: DataFrame) -> DataFrame:
-    """The transitions into, within and out of each span, which is a session's arrivals of one day."""
-    neighbours = materialize(_stored_neighbours(state, spans))
-    transitions = session_transitions(arrived.unionByName(neighbours.drop("only_follows")))
+def _spans(arrived: DataFrame) -> DataFrame:
+    """A span is a session's arrivals of one ``day``: its ``start`` time, the event at its ``end``, and ``n_events``."""
+    return arrived.groupBy("session_key", F.to_date("event_time").alias("day")).agg(
+        F.min("event_time").alias("start"), F.max(F.struct(*EVENT)).alias("end"), F.count("*").alias("n_events")
+    )
+
+
+def _revised_transitions(state: JobState, arrived: DataFrame, spans: DataFrame, indexed: DataFrame) -> DataFrame:
+    """The transitions into, within and out of each span, given what the index holds of the spans' sessions."""
+    neighbours = materialize(_stored_neighbours(state, spans, indexed))
+    sizes = spans.select("session_key", "n_events").union(neighbours.select("session_key", F.lit(1)))
+    transitions = session_transitions(arrived.unionByName(neighbours.drop("only_follows")), sizes)
     # The event after one that only follows a span was not fetched, so its stored transition stands.
     return transitions.join(neighbours.where("only_follows"), "event_id", "left_anti")
 
 
-def _stored_neighbours(state: JobState, spans: DataFrame) -> DataFrame:
+def _stored_neighbours(state: JobState, spans: DataFrame, indexed: DataFrame) -> DataFrame:
     """The stored events inside each span and the nearest on either side, and whether one ``only_follows`` spans.
 
     A span after all stored events needs only the last of them. Any other needs its own day and the session's active
     days next to that, which the index names; so however late it is, it reads at most three days of one session.
     """
-    known = materialize(spans.join(state.read(SESSION_INDEX, spans.select("session_key")), "session_key"))
+    known = materialize(spans.join(indexed, "session_key"))
     is_late, day = F.col("start") <= F.col("last_event.event_time"), F.col("day")
     continued = known.where(~is_late).select("session_key", "last_event.*", F.lit(False).alias("follows"))
     earlier, later = F.filter("days", lambda other: other < day), F.filter("days", lambda other: other > day)

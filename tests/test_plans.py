@@ -4,10 +4,12 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import executed_plan
+from tests.support import executed_plan, plan_metric
 from trailsift.operators import growth, links, periods, sequences, sessions
 from trailsift.plans.sequences import train_transition_model
+from trailsift.scaling import materialize, skew
 from trailsift.sources.link_logs import parse_link_lines
 from trailsift.sources.tables import load_table
 
@@ -45,6 +47,32 @@ def test_scoring_shuffles_only_the_partial_sums_of_sessions(spark, sample_dir):
     assert "Python" not in plan
 
 
+def owned_sessions(spark):
+    """400 sessions of 100 owners, with 20 different pairs each."""
+    token = "transform(sequence(0, 20), n -> string(id % 7 + n)) token"
+    return materialize(spark.range(400).selectExpr("concat(id % 100, '-', id) session_key", token))
+
+
+def test_ordinary_owners_are_fitted_after_one_shuffle_of_their_sessions(spark, as_if_huge):
+    owner_models = sequences.fit_owner_transitions(owned_sessions(spark))
+    assert plan_metric(owner_models, "Exchange", "shuffleRecordsWritten") == 400
+
+
+def test_ordinary_owners_sessions_are_not_scattered_by_scoring(spark, as_if_huge, monkeypatch, many_partitions):
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 1000)
+    rows = owned_sessions(spark)
+    model = materialize(sequences.fit_transitions(rows))
+    owner_models = materialize(sequences.fit_owner_transitions(rows))
+    scores = sequences.score_against_owners(rows, model, owner_models)
+    pairs_and_models = 2 * 8000 + model.count() + owner_models.count()
+    assert plan_metric(scores, "Exchange", "shuffleRecordsWritten") <= pairs_and_models + 3 * 400
+
+
+def test_only_an_owner_too_large_for_one_task_is_set_apart(spark):
+    sizes = spark.range(1500).select(F.greatest("id", F.lit(500)).alias("owner"), F.lit(5).alias("size"))
+    assert sizes.where(skew.oversized_key_test(sizes, "owner", "size")).distinct().collect() == [(500, 5)]
+
+
 def test_ordinary_sessions_are_deduplicated_and_ordered_in_one_shuffle(spark, sample_dir):
     plan = executed_plan(sessions.session_transitions(load_table(spark, sample_dir, "page_events")))
     assert n_shuffles(plan) == 1

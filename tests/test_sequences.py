@@ -6,6 +6,7 @@ from tests.support import Stopped, assert_rows, frame, stop_at_call, text_lines
 from trailsift import storage
 from trailsift.jobs import sequences as jobs
 from trailsift.operators import evidence, sequences
+from trailsift.scaling import materialize, skew
 from trailsift.sources.tables import DAILY_SEQUENCES, SchemaError, table_path
 
 SEQUENCES = "session_key string, token array<string>"
@@ -49,6 +50,34 @@ def test_sessions_of_one_owner_keep_their_own_evidence(spark, model):
     assert_rows(evidence.owner_evidence(testing, model), expected)
 
 
+@pytest.mark.parametrize("share", [0, 4, 1000], ids=["all owners large", "one large", "none large"])
+def test_owners_of_any_size_with_odd_keys_and_repeated_rows(spark, model, as_if_huge, monkeypatch, share):
+    monkeypatch.setattr(skew, "WHOLE_KEY_SHARE", share)
+    big, gap = ("big-1", list("abac")), ["a", None, "b"]
+    training = [big, big, ("big-2", list("ab")), ("", list("ac")), ("o-1", gap), ("o-2", None), (None, list("ab"))]
+    owner_models = sequences.fit_owner_transitions(frame(spark, SEQUENCES, *training)).drop("bigram")
+    fitted = [("big", "a", "b", 3, 0.6), ("big", "a", "c", 2, 0.4), ("big", "b", "a", 2, 1.0), ("", "a", "c", 1, 1.0)]
+    assert_rows(owner_models, fitted)
+
+    twice = ("big-3", list("ab"))
+    testing = [twice, twice, ("big-3", list("bc")), ("-1", list("ac")), ("o", list("ca")), (None, list("ab"))]
+    testing += [("big-4", gap), ("big-5", []), ("big-6", None)]
+    expected = [
+        ("big-3", "big", (2 / 9) ** (1 / 3), 7, (0.36 * 1e-6) ** (1 / 3)),
+        ("-1", "", 1 / 3, 1, 1.0),
+        ("o", "o", 1e-6, 0, None),
+        (None, None, 2 / 3, 0, None),
+    ]
+    scores = sequences.score_against_owners(frame(spark, SEQUENCES, *testing), model, materialize(owner_models))
+    assert_rows(scores, expected)
+
+
+def test_owner_scores_without_any_training(spark, model, as_if_huge):
+    owner_models = sequences.fit_owner_transitions(frame(spark, SEQUENCES))
+    scores = sequences.score_against_owners(frame(spark, SEQUENCES, ("o-1", list("ab"))), model, owner_models)
+    assert_rows(scores, [("o-1", "o", 2 / 3, 0, None)])
+
+
 def test_scores_are_written_in_rank_order_and_nothing_is_overwritten(spark, sample_dir, tmp_path):
     training, testing = (table_path(sample_dir, name) for name in ("training_seqs", "testing_seqs"))
     stored, scores = str(tmp_path / "model"), tmp_path / "scores"

Keep each ordinary owner in one task in owner_model_scores

Symptom: owner_model_scores shuffled 276 MB for 8 MB of sessions.
Evidence: Every step had its own shuffle key. Training pairs moved once to be counted and twice more to get their shares. Test pairs were joined by owner and pair, which scattered each session and left 546,188 partial sums for 92,367 sessions.
Fix: Rows are partitioned by owner, so one shuffle of the packed sessions fits the models, and a session's pairs are summed where they meet their owner's model. Owners too large for one task keep the salted joins. No growing table is broadcast without its size check.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 595 -> 464 s, shuffle 2.57 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.40 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 336 -> 105 MB; at 6 GB of input CPU 1883 -> 943 s, shuffle 12.52 -> 4.93 GB, spill 0.00 -> 0.00 GB, read 3.03 -> 2.24 GB, longest task 24 -> 6 s, peak JVM execution memory of a task 772 -> 206 MB; with hot keys, at 1 GB of input CPU 759 -> 397 s, shuffle 2.57 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.40 GB, longest task 9 -> 2 s, peak JVM execution memory of a task 336 -> 105 MB.

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailsift.functions.tokens import (
@@ -18,9 +18,19 @@ from trailsift.functions.tokens import (
     geometric_mean,
     session_owner,
 )
-from trailsift.scaling import lookup, materialize, run_together, spread, top_rows
+from trailsift.scaling import (
+    fits_broadcast,
+    lookup,
+    materialize,
+    oversized_key_test,
+    run_together,
+    shuffle_width,
+    spread,
+    top_rows,
+)
 
 PAIR = ("unigram", "next_token")
+OWNER_PAIR = ("owner_id", *PAIR)
 
 # The probability given to a pair that the model never saw.
 UNSEEN_PROBABILITY = 0.000001
@@ -29,11 +39,14 @@ UNSEEN_PROBABILITY = 0.000001
 RANK_DECIMALS = 9
 
 
-def bigrams(sequences: DataFrame) -> DataFrame:
-    """One row per occurrence of a pair: ``pos``, ``unigram`` and ``next_token`` in place of ``token``."""
+def bigrams(sequences: DataFrame, spread_first: bool = True) -> DataFrame:
+    """One row per occurrence of a pair: ``pos``, ``unigram`` and ``next_token`` in place of ``token``.
+
+    ``spread_first`` deals a small input out to all cores. A caller that shuffles the rows itself can do without.
+    """
     others = [name for name in sequences.columns if name != "token"]
     return (
-        spread(sequences)
+        (spread(sequences) if spread_first else sequences)
         .select(*others, F.posexplode(adjacent_pairs("token")).alias("pos", "pair"))
         .select(*others, "pos", "pair.*")
         .where(F.col("unigram").isNotNull() & F.col("next_token").isNotNull())
@@ -129,9 +142,46 @@ def add_one_scores(sequences: DataFrame, training: DataFrame) -> DataFrame:
     return session_likelihood(matched.withColumns({"cp": cp, "is_seen": F.col("n_pairs").isNotNull()}))
 
 
+def _by_owner(rows: DataFrame) -> DataFrame:
+    # The partition count is fixed because these rows compress too well for their size to be a measure of the work.
+    return rows.repartition(shuffle_width(rows.sparkSession), "owner_id")
+
+
+def _owner_sizes(owned: DataFrame) -> DataFrame:
+    return owned.select("owner_id", F.array_size("token").alias("size"))
+
+
 def fit_owner_transitions(sequences: DataFrame) -> DataFrame:
-    """One model for each ``owner_id``, from that owner's sessions only."""
-    return fit_transitions(sequences.withColumn("owner_id", session_owner()), by=["owner_id"])
+    """One model for each ``owner_id``, from that owner's sessions only.
+
+    An ordinary owner's sessions are shuffled once, and its model is fitted where they meet. The pairs of an owner that
+    is too large for one task are counted over all of them.
+    """
+    owned = sequences.select(session_owner().alias("owner_id"), "token").dropna(subset="owner_id")
+    is_large = oversized_key_test(_owner_sizes(owned), "owner_id", "size")
+    counts = bigram_counts(bigrams(_by_owner(owned.where(~is_large)), spread_first=False), ["owner_id"])
+    cp = F.col("n_pairs") / F.sum("n_pairs").over(Window.partitionBy("owner_id", "unigram"))
+    ordinary = counts.withColumns({"cp": cp, "bigram": bigram_text()})
+    return ordinary.unionByName(fit_transitions(owned.where(is_large), by=["owner_id"]))
+
+
+def _join_owner_cp(owned: DataFrame, model: DataFrame, own_cp: DataFrame, floor: float) -> DataFrame:
+    """Each pair with its ``cp`` and, if its owner's model has it, its ``owner_cp``. Owners may be of any size."""
+    pairs = bigrams(owned).drop("pos")
+    return lookup(lookup_transitions(pairs, model, floor), own_cp, OWNER_PAIR, "left", like=pairs)
+
+
+def _gather_owner_cp(owned: DataFrame, model: DataFrame, own_cp: DataFrame, floor: float) -> DataFrame:
+    """The rows of ``_join_owner_cp`` for ordinary owners, with each owner's pairs and model in one task.
+
+    A join would shuffle by owner and pair, and so scatter every session. A window makes do with a shuffle by owner,
+    after which a session's pairs are summed up where they are.
+    """
+    pairs = bigrams(owned.drop("owner_id"), spread_first=False).drop("pos")
+    scored = lookup_transitions(pairs, model, floor).withColumn("owner_id", session_owner())
+    both = _by_owner(scored.unionByName(own_cp, allowMissingColumns=True))
+    matched = both.withColumn("owner_cp", F.max("owner_cp").over(Window.partitionBy(*OWNER_PAIR)))
+    return matched.where(F.col("cp").isNotNull())
 
 
 def score_against_owners(
@@ -141,16 +191,22 @@ def score_against_owners(
 
     ``owner_pairs`` tells how many pairs that model was fitted on. Without any there is no ``owner_score``.
     """
-    pairs = bigrams(sequences.select("session_key", session_owner().alias("owner_id"), "token")).drop("pos")
-    own_cp = owner_models.select("owner_id", *PAIR, F.col("cp").alias("owner_cp"))
-    matched = lookup(lookup_transitions(pairs, model, floor), own_cp, ["owner_id", *PAIR], "left", like=pairs)
+    owned = sequences.select("session_key", session_owner().alias("owner_id"), "token")
+    own_cp = owner_models.select(*OWNER_PAIR, F.col("cp").alias("owner_cp"))
+    history = materialize(
+        owner_models.groupBy("owner_id").agg(F.sum("n_pairs").alias("owner_pairs"), F.count("*").alias("size"))
+    )
+    if fits_broadcast(own_cp):
+        matched = _join_owner_cp(owned, model, own_cp, floor)
+    else:
+        is_large = oversized_key_test(_owner_sizes(owned).union(history.select("owner_id", "size")), "owner_id", "size")
+        ordinary = _gather_owner_cp(owned.where(~is_large), model, own_cp.where(~is_large), floor)
+        matched = ordinary.unionByName(_join_owner_cp(owned.where(is_large), model, own_cp.where(is_large), floor))
     scores = matched.groupBy("session_key", "owner_id").agg(
         geometric_mean(F.sum(F.log2("cp")), F.count("*")).alias("score"),
         geometric_mean(F.sum(F.log2(F.coalesce("owner_cp", F.lit(floor)))), F.count("*")).alias("owner_score"),
     )
-    history = owner_models.groupBy("owner_id").agg(F.sum("n_pairs").alias("owner_pairs"))
-    owners = sequences.select(session_owner().alias("owner_id"))
-    return lookup(scores, history, "owner_id", "left", like=owners).select(
+    return lookup(scores, history.drop("size"), "owner_id", "left", like=owned).select(
         "session_key",
         "owner_id",
         "score",

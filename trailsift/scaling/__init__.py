@@ -9,6 +9,7 @@ from trailsift.scaling.skew import (
     fits_broadcast,
     hot_key_test,
     lookup,
+    oversized_key_test,
     part_counts,
     shuffle_width,
     spread,
@@ -26,6 +27,7 @@ __all__ = [
     "materialize_alone",
     "meanwhile",
     "number_rows",
+    "oversized_key_test",
     "part_counts",
     "rank_within",
     "rebatch",

@@ -20,6 +20,9 @@ MAX_HOT_KEYS = 4096
 # The hot keys of a join share about this many salts for each shuffle partition, in proportion to their rows.
 SALTS_PER_PARTITION = 8
 
+# A key's rows may be kept together if they are at most this share of an average shuffle partition.
+WHOLE_KEY_SHARE = 1 / 8
+
 # Spark cuts no file split below the first size; a task of heavy work pays from the second.
 MIN_SPLIT_BYTES = 4 << 20
 MIN_TASK_BYTES = 256 << 10
@@ -121,6 +124,19 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str], weight: str | None = None
     return F.xxhash64(*keys).isin(list(hot)) if hot else None
 
 
+def oversized_key_test(rows: DataFrame, key: str, weight: str) -> Column:
+    """A predicate on column ``key`` for the values that would unbalance a shuffle if one task got each whole.
+
+    Column ``weight`` says how much work each of ``rows`` stands for. At most ``MAX_HOT_KEYS`` values are named.
+    """
+    sums = rows.select(F.xxhash64(key).alias("hash"), weight).rollup("hash").agg(F.sum(weight).alias("n_rows"))
+    largest = dict(sums.where(F.col("n_rows") > 0).orderBy(F.desc("n_rows")).take(MAX_HOT_KEYS + 1))
+    # No hash is null, so that key is the rollup's grand total.
+    total = largest.pop(None, 0)
+    limit = WHOLE_KEY_SHARE * total / shuffle_width(rows.sparkSession)
+    return F.xxhash64(key).isin([key_hash for key_hash, n_rows in largest.items() if n_rows > limit])
+
+
 def _salt_count(keys: Sequence[str], hot: dict[int, float], partitions: int) -> Column:
     """Over how many partitions a row's key is spread: the hotter, the more, and 1 for any other key."""
     rows_per_salt = sum(hot.values()) / (SALTS_PER_PARTITION * partitions)
